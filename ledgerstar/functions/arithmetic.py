@@ -1,0 +1,47 @@
+"""Units and ratios. Amounts are added and subtracted as decimals, and only divided as doubles."""
+
+from ledgerstar.functions.expressions import Sql, literal
+
+AMOUNT_SUM = "decimal(30,4)"
+
+
+def amount_sum(amount: Sql) -> Sql:
+    """Aggregate: an exact sum whose type stays the same however often it is summed again."""
+    return f"CAST(sum({amount}) AS {AMOUNT_SUM})"
+
+
+def billions(millions: Sql) -> Sql:
+    # Narrowing first keeps the product under 38 digits, above which Spark gives up decimal places.
+    return f"CAST(CAST({millions} AS {AMOUNT_SUM}) * 0.001 AS decimal(30,7))"
+
+
+def fraction(per_cent: Sql) -> Sql:
+    return f"double(({per_cent}) * 0.01)"
+
+
+def ratio(numerator: Sql, denominator: Sql) -> Sql:
+    """Null if either side is null or the denominator is zero."""
+    return f"try_divide(double({numerator}), double({denominator}))"
+
+
+def stable_ratio(numerator: Sql, denominator: Sql) -> Sql:
+    """A ratio of amounts for comparing with others: 1.1 / 11 and 1.21 / 12.1 give the very same double.
+
+    Both sides are scaled to whole numbers, which doubles hold exactly, so the only rounding is the division.
+    """
+    return ratio(f"rint(double({numerator}) * 10000)", f"rint(double({denominator}) * 10000)")
+
+
+def growth(now: Sql, earlier: Sql) -> Sql:
+    """The change as a fraction of the earlier value."""
+    return ratio(f"({now}) - ({earlier})", earlier)
+
+
+def is_close(left: Sql, right: Sql, tolerance: float) -> Sql:
+    """Both null, or less than ``tolerance`` apart. Null is never close to zero."""
+    return f"coalesce(abs({left} - {right}) < {literal(tolerance)}, {left} <=> {right})"
+
+
+def hundredths_between(upper: Sql, lower: Sql) -> Sql:
+    """Percentage points between two fractions, or basis points between two percentages."""
+    return f"((({upper}) - ({lower})) * 100)"

@@ -1,0 +1,83 @@
+"""Reading spreadsheet cell text as identifiers, numbers and dates. Unreadable text gives null, never an error."""
+
+from datetime import date
+
+from ledgerstar.functions.expressions import Sql, literal
+
+AMOUNT = "decimal(20,4)"
+RATIO = "decimal(18,6)"
+
+# Spreadsheet dates count days from this epoch, up to 9999-12-31.
+SERIAL_EPOCH = date(1899, 12, 30)
+LAST_SERIAL = 2_958_465
+
+# Spaces and no-break spaces pad a cell; tabs and line breaks are content.
+_PADDING = " \N{NO-BREAK SPACE}"
+
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?[0-9]++)?"
+# A decimal cast rejects 0e50 and stalls on 1e-999999999, so extreme exponents are settled by pattern.
+_VANISHING = rf"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{6,}}"
+_CASTABLE = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})?"
+
+
+def trimmed(cell: Sql) -> Sql:
+    return f"btrim({cell}, '{_PADDING}')"
+
+
+def blank_to_null(cell: Sql) -> Sql:
+    return f"nullif({trimmed(cell)}, '')"
+
+
+def is_blank(cell: Sql) -> Sql:
+    return f"({cell} IS NULL OR {trimmed(cell)} = '')"
+
+
+def matches(text: Sql, pattern: str) -> Sql:
+    """Whether the whole text matches; unlike ``^...$``, a trailing line break does not."""
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+
+
+def _matches_padded(cell: Sql, pattern: str) -> Sql:
+    return matches(cell, f"[{_PADDING}]*+(?:{pattern})[{_PADDING}]*+")
+
+
+def is_written_as_number(cell: Sql) -> Sql:
+    """Optional sign, ASCII digits with an optional point, optional exponent; of any size."""
+    return _matches_padded(cell, _NUMBER)
+
+
+def is_digits(cell: Sql) -> Sql:
+    return _matches_padded(cell, "[0-9]++")
+
+
+def number(cell: Sql, decimal_type: str = RATIO) -> Sql:
+    """The cell rounded half away from zero to ``decimal_type``; null if blank, malformed or too large.
+
+    The text goes straight to decimal, so float tails such as 1.3180000000000001 round exactly. Plain cells,
+    nearly all of them, take the first branch.
+    """
+    text = (
+        f"CASE WHEN {matches(cell, '[0-9.]++')} THEN {cell}"
+        f" WHEN {_matches_padded(cell, _VANISHING)} THEN '0'"
+        f" WHEN {_matches_padded(cell, _CASTABLE)} THEN {trimmed(cell)} END"
+    )
+    return f"try_cast({text} AS {decimal_type})"
+
+
+def serial_date(cell: Sql) -> Sql:
+    """The date of any number that rounds to a serial in range, as the bank panels write dates."""
+    return _date_of(cell, number(cell, "decimal(7,0)"))
+
+
+def digits_date(cell: Sql) -> Sql:
+    """The date of a serial in range that is written in digits only, as the rate and price sheets do."""
+    return _date_of(cell, f"if({is_digits(cell)}, try_cast({trimmed(cell)} AS int), NULL)")
+
+
+def _date_of(cell: Sql, serial: Sql) -> Sql:
+    days = (
+        f"CASE WHEN {matches(cell, '[0-9]{1,6}+')} THEN try_cast({cell} AS int)"
+        f" WHEN {serial} BETWEEN 0 AND {LAST_SERIAL} THEN int({serial}) END"
+    )
+    return f"date_add({literal(SERIAL_EPOCH)}, {days})"

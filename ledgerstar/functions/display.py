@@ -1,0 +1,22 @@
+"""Display text for reports. It goes beside the numeric columns and never replaces them."""
+
+from ledgerstar.functions.expressions import Sql, literal
+
+MISSING_TEXT = "BLANK"
+
+
+def amount_text(amount: Sql) -> Sql:
+    """A decimal like ``1,204.50``. It is rounded first, because ``format_number`` rounds halves to even."""
+    return f"coalesce(format_number(round({amount}, 2), 2), {literal(MISSING_TEXT)})"
+
+
+def percent_text(numerator: Sql, denominator: Sql) -> Sql:
+    """The quotient of two amounts like ``-3.51%``, rounded half away from zero.
+
+    The rounding is a whole-number division of decimals, since a double can fall on the wrong side of a half.
+    """
+    top, bottom = (f"CAST({amount} AS decimal(28,4))" for amount in (numerator, denominator))
+    dividend, divisor = f"(abs({top}) * 20000 + abs({bottom}))", f"(abs({bottom}) * 2)"
+    hundredths = f"CAST(try_divide({dividend} - try_mod({dividend}, {divisor}), {divisor}) AS decimal(32,0))"
+    per_cent = f"{hundredths} * if(({top} < 0) = ({bottom} < 0), 0.01, -0.01)"
+    return f"coalesce(concat(string({per_cent}), '%'), {literal(MISSING_TEXT)})"

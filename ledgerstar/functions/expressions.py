@@ -1,0 +1,82 @@
+"""Literals, predicates and the two helpers that apply named expressions to a DataFrame."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Sql = str
+
+
+def literal(value: str | int | float | date | None) -> Sql:
+    """A Python value as a SQL literal. A ``datetime`` should carry its time zone."""
+    match value:
+        case None:
+            return "NULL"
+        case datetime():
+            return f"TIMESTAMP '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case float():
+            return f"{value!r}D"
+    return str(value)
+
+
+def listed(expressions: Iterable[Sql]) -> Sql:
+    return ", ".join(expressions)
+
+
+def any_of(predicates: Iterable[Sql]) -> Sql:
+    return "(" + (" OR ".join(f"({predicate})" for predicate in predicates) or "false") + ")"
+
+
+def all_of(predicates: Iterable[Sql]) -> Sql:
+    return "(" + (" AND ".join(f"({predicate})" for predicate in predicates) or "true") + ")"
+
+
+def any_column(columns: Iterable[str], test: str) -> Sql:
+    """Whether a row has a column that meets ``test``, such as ``IS NULL`` or ``<= 0``."""
+    return any_of(f"{column} {test}" for column in columns)
+
+
+def differs(left: Sql, right: Sql) -> Sql:
+    """Inequality under which null equals only null."""
+    return f"(NOT ({left}) <=> ({right}))"
+
+
+def first_label(cases: Mapping[str, Sql], otherwise: Sql = "NULL") -> Sql:
+    """The first label whose predicate holds."""
+    branches = " ".join(f"WHEN {predicate} THEN {literal(label)}" for label, predicate in cases.items())
+    return f"CASE {branches} ELSE {otherwise} END"
+
+
+def pass_if(*predicates: Sql) -> Sql:
+    """PASS if every predicate holds; a false or null one gives FAIL."""
+    return f"if({all_of(predicates)}, 'PASS', 'FAIL')"
+
+
+def count_where(predicate: Sql, weight: Sql = "1") -> Sql:
+    """Aggregate: the rows that meet ``predicate``, each standing for ``weight`` rows. Never null."""
+    return f"count_if({predicate})" if weight == "1" else total(f"if({predicate}, {weight}, 0)")
+
+
+def total(value: Sql) -> Sql:
+    """Aggregate: a sum that is 0, not null, over no rows."""
+    return f"coalesce(sum({value}), 0)"
+
+
+def record(fields: Mapping[str, Sql]) -> Sql:
+    return f"named_struct({listed(f'{literal(name)}, {value}' for name, value in fields.items())})"
+
+
+def project(rows: DataFrame, /, *kept: Sql, **named: Sql) -> DataFrame:
+    """Select the ``kept`` columns (``*`` for all), followed by the ``named`` expressions."""
+    return rows.selectExpr(*kept, *(f"{value} AS `{name}`" for name, value in named.items()))
+
+
+def aggregate(rows: DataFrame, by: Sequence[str] = (), /, **named: Sql) -> DataFrame:
+    """Group on ``by`` and compute the ``named`` aggregates. Without ``by`` there is always exactly one row."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{value} AS `{name}`") for name, value in named.items()))

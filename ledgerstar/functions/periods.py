@@ -1,0 +1,113 @@
+"""Months and calendar quarters: their ends, numbers and labels."""
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+from enum import Enum
+
+from ledgerstar.functions.expressions import Sql, literal
+
+
+class Grain(Enum):
+    """A reporting frequency; the value is its length in months."""
+
+    MONTH = 1
+    QUARTER = 3
+
+    def end(self, day: Sql) -> Sql:
+        """The last day of the period that holds ``day``."""
+        if self is Grain.MONTH:
+            return f"last_day({day})"
+        return shift_month_end(f"trunc({day}, 'quarter')", 2)
+
+    def is_end(self, day: Sql) -> Sql:
+        return f"({day} = {self.end(day)})"
+
+    def number(self, day: Sql) -> Sql:
+        """A running period number; the difference of two counts the period boundaries between them."""
+        return f"((year({day}) * 12 + month({day}) - 1) div {self.value})"
+
+    def count(self, first: Sql, last: Sql) -> Sql:
+        """How many periods run from that of ``first`` to that of ``last``, both included."""
+        return f"({self.number(last)} - {self.number(first)} + 1)"
+
+
+def shift_month_end(day: Sql, months: int | Sql) -> Sql:
+    """The month end ``months`` later, or earlier if negative: 2021-02-28 and -12 give 2020-02-29."""
+    return f"last_day(add_months({day}, {months}))"
+
+
+def months_of_quarter(day: Sql) -> list[Sql]:
+    """The three month ends of the quarter that holds ``day``."""
+    return [shift_month_end(f"trunc({day}, 'quarter')", month) for month in range(3)]
+
+
+def is_month_start(day: Sql) -> Sql:
+    return f"(day({day}) = 1)"
+
+
+def is_quarter_label(day: Sql) -> Sql:
+    """Price sheets date a quarter on the first day of its last month."""
+    return f"(day({day}) = 1 AND month({day}) IN (3, 6, 9, 12))"
+
+
+def year_month(day: Sql) -> Sql:
+    return f"date_format({day}, 'yyyy-MM')"
+
+
+def year_quarter(day: Sql) -> Sql:
+    return f"concat(year({day}), ' Q', quarter({day}))"
+
+
+def year_month_sort(day: Sql) -> Sql:
+    return f"(year({day}) * 100 + month({day}))"
+
+
+def year_quarter_sort(day: Sql) -> Sql:
+    return f"(year({day}) * 10 + quarter({day}))"
+
+
+def utc_date(instant: Sql) -> Sql:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
+def regime_label(day: Sql, cutover: date, before: str, after: str) -> Sql:
+    """Which side of a rule change a date is on. An unknown date takes the current rules."""
+    return f"if({day} < {literal(cutover)}, {literal(before)}, {literal(after)})"
+
+
+def month_end(day: date, months_later: int = 0) -> date:
+    """``shift_month_end`` for a date that is known while planning."""
+    year, month = divmod(day.year * 12 + day.month + months_later, 12)
+    return date(year, month + 1, 1) - timedelta(days=1)
+
+
+@dataclass(frozen=True)
+class Span:
+    """The days from ``first`` to ``last``, both included."""
+
+    first: date
+    last: date
+
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"a span cannot start on {self.first} and end on {self.last}")
+
+    @property
+    def days(self) -> int:
+        return (self.last - self.first).days + 1
+
+    def period_ends(self, grain: Grain) -> list[date]:
+        months = (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
+        ends = (month_end(self.first, later) for later in range(months))
+        return [end for end in ends if end <= self.last and end.month % grain.value == 0]
+
+    def periods(self, grain: Grain) -> int:
+        return len(self.period_ends(grain))
+
+    def holds(self, day: Sql) -> Sql:
+        return f"({day} >= {literal(self.first)} AND {day} <= {literal(self.last)})"
+
+    def wrong_ends(self, first: Sql, last: Sql) -> Sql:
+        """How many of two observed ends are not this span's: 0, 1 or 2. A null end is wrong."""
+        return f"(2 - int({first} <=> {literal(self.first)}) - int({last} <=> {literal(self.last)}))"

@@ -1,0 +1,27 @@
+"""Every job of the package by name, for the command line and for schedulers."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from ledgerstar import plans, streaming
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``plans`` and ``streaming`` that need nothing but ``(spark, data_dir)``."""
+    jobs = {}
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(found.name)).items():
+                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
+                    jobs[name] = member
+    return jobs
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -1,0 +1 @@
+"""The banking model: what each table holds, how it is derived, and the measures defined over it."""

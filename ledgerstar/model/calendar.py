@@ -1,0 +1,68 @@
+"""The daily calendar that all facts share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions import periods
+from ledgerstar.functions.expressions import Sql, aggregate, any_column, any_of, count_where, differs, literal, project
+from ledgerstar.functions.periods import Grain, Span
+from ledgerstar.operators.checks import Check, check_report
+
+
+def attributes(day: Sql) -> dict[str, Sql]:
+    """Every calendar column, computed from a date."""
+    return {
+        "calendar_date": day,
+        "calendar_year": f"smallint(year({day}))",
+        "quarter_number": f"tinyint(quarter({day}))",
+        "month_number": f"tinyint(month({day}))",
+        "month_name": f"date_format({day}, 'MMMM')",
+        "year_quarter": periods.year_quarter(day),
+        "year_quarter_sort": periods.year_quarter_sort(day),
+        "year_month": periods.year_month(day),
+        "year_month_sort": periods.year_month_sort(day),
+        "month_end_date": Grain.MONTH.end(day),
+        "quarter_end_date": Grain.QUARTER.end(day),
+        "is_month_end": Grain.MONTH.is_end(day),
+        "is_quarter_end": Grain.QUARTER.is_end(day),
+    }
+
+
+def build_calendar(spark: SparkSession, span: Span) -> DataFrame:
+    days = project(spark.range(span.days, numPartitions=1), day=f"date_add({literal(span.first)}, int(id))")
+    return project(days, **attributes("day"))
+
+
+def audit_calendar(calendar: DataFrame, span: Span) -> DataFrame:
+    """Thirteen checks of a stored calendar: size, keys, gaps, ends, and each column against its date."""
+    due = attributes("calendar_date")
+
+    def wrong(*columns: str) -> Sql:
+        return count_where(any_of(f"{column} <> {due[column]}" for column in columns))
+
+    flags = ("is_month_end", "is_quarter_end")
+    row_counts = {
+        "date_attribute_mismatches": wrong("calendar_year", "quarter_number", "month_number"),
+        "label_mismatches": wrong("month_name", "year_quarter", "year_month"),
+        "sort_key_mismatches": wrong("year_quarter_sort", "year_month_sort"),
+        "period_end_date_mismatches": wrong("month_end_date", "quarter_end_date"),
+        "period_end_flag_mismatches": count_where(any_of(differs(flag, due[flag]) for flag in flags)),
+        "null_attribute_rows": count_where(any_column(due, "IS NULL")),
+        "month_end_rows": count_where("is_month_end"),
+        "quarter_end_rows": count_where("is_quarter_end"),
+        "leap_day_rows": count_where("date_format(calendar_date, 'MM-dd') = '02-29'"),
+    }
+    features = {
+        "month_end_rows": span.periods(Grain.MONTH),
+        "quarter_end_rows": span.periods(Grain.QUARTER),
+        "leap_day_rows": sum(end.day == 29 for end in span.period_ends(Grain.MONTH)),
+    }
+    first, last = "min(calendar_date)", "max(calendar_date)"
+    counts = aggregate(
+        aggregate(calendar, ["calendar_date"], copies="count(*)", **row_counts),
+        row_count_difference=f"abs(coalesce(sum(copies), 0) - {span.days})",
+        duplicate_date_keys=count_where("copies > 1"),
+        missing_dates_in_span=f"coalesce(datediff({last}, {first}) + 1 - count(calendar_date), 1)",
+        boundary_mismatches=span.wrong_ends(first, last),
+        **{name: f"coalesce(sum({name}), 0)" for name in row_counts},
+    )
+    return check_report(counts, (Check(name, expected=features.get(name, 0)) for name in counts.columns))

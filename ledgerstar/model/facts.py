@@ -1,0 +1,98 @@
+"""From staging rows to the four facts, and the rows that each of them refuses."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.expressions import aggregate, first_label, project
+from ledgerstar.functions.periods import Grain
+from ledgerstar.model.layout import BANK_KEY, CPI_QUARTERLY, RATES, RECENCY, Panel, period_end_rule
+from ledgerstar.model.staging import Staging
+from ledgerstar.operators.constraints import Constraints
+from ledgerstar.operators.conversion import as_text, faults, has_fault, names
+from ledgerstar.operators.history import quarter_means
+from ledgerstar.operators.joins import join_by_date
+from ledgerstar.operators.ranking import latest_per_key
+
+RATE_COLUMNS = names(RATES.values)
+RATE_MEAN_COLUMNS = tuple(column.replace("_pct", "_qtr_mean_pct") for column in RATE_COLUMNS)
+
+
+def qualified_rows(staged: DataFrame, panel: Panel, recency: Sequence[str] = RECENCY) -> DataFrame:
+    """The staged rows that may enter the fact, cut to its columns and their ``recency``."""
+    return staged.where(panel.constraints.admits).selectExpr(*panel.fact_columns, *recency)
+
+
+def bank_fact(staged: DataFrame, panel: Panel, recency: Sequence[str] = RECENCY) -> DataFrame:
+    """One whole row per bank and period end: the most recent one that qualifies."""
+    return latest_per_key(qualified_rows(staged, panel, recency), BANK_KEY, recency)
+
+
+def refused_deliveries(deliveries: Staging, panel: Panel) -> DataFrame:
+    """The mapped raw rows that can never enter the fact, unreadable or unqualified, as text with a ``reason``."""
+    reason = f"if({has_fault(deliveries.fields)}, {faults(deliveries.fields)}, {panel.constraints.refusal})"
+    return as_text(project(deliveries.parsed, "*", reason=reason).where("reason IS NOT NULL"), deliveries.fields)
+
+
+def unloaded_rows(staged: DataFrame, fact: DataFrame, panel: Panel, recency: Sequence[str] = RECENCY) -> DataFrame:
+    """The staged rows that are not in the fact, unqualified or SUPERSEDED, with a ``reason``.
+
+    They are found by their load stamps, not by their key, so a key with many deliveries is no hot spot.
+    """
+    stamp = ["bank_code", *recency]
+    left_out = staged.join(fact.selectExpr(*stamp), stamp, "left_anti")
+    return project(left_out, *staged.columns, reason=f"coalesce({panel.constraints.refusal}, 'SUPERSEDED')")
+
+
+@dataclass(frozen=True)
+class MacroAlignment:
+    """Rates and prices on exactly the ``dates`` of a bank fact. Nothing is carried forward or interpolated."""
+
+    dates: DataFrame
+    rates: DataFrame
+    prices: DataFrame
+    constraints: Constraints
+
+    @property
+    def columns(self) -> list[str]:
+        return list(dict.fromkeys(self.rates.columns + self.prices.columns))
+
+    def combinations(self) -> DataFrame:
+        """Every date once per combination of its rate and price rows, before any rule is applied."""
+        return self.dates.join(self.rates, "report_date", "left").join(self.prices, "report_date", "left")
+
+    def judged(self) -> DataFrame:
+        """One row per date, with the ``reason`` for refusing it, if any. Repeats are never merged."""
+        aligned = self.dates
+        for name, series in (("rate_rows", self.rates), ("price_rows", self.prices)):
+            values = {column: f"max({column})" for column in series.columns if column != "report_date"}
+            aligned = join_by_date(aligned, aggregate(series, ["report_date"], **values, **{name: "count(*)"}), "left")
+        repeats = {"REPEATED_RATE_ROWS": "rate_rows > 1", "REPEATED_PRICE_ROWS": "price_rows > 1"}
+        return project(aligned, *self.columns, reason=first_label(repeats, self.constraints.refusal))
+
+
+def accepted_dates(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NULL").drop("reason")
+
+
+def refused_dates(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NOT NULL").select("report_date", "reason")
+
+
+def quarterly_rates(rates: DataFrame) -> DataFrame:
+    """One row per quarter with a staged rate row, dated at its end, with the guarded mean of each rate."""
+    means = {mean: f"{rate}_mean" for mean, rate in zip(RATE_MEAN_COLUMNS, RATE_COLUMNS)}
+    return project(quarter_means(rates, RATE_COLUMNS), report_date="quarter_end", **means)
+
+
+def align_monthly(dates: DataFrame, rates: DataFrame, prices: DataFrame) -> MacroAlignment:
+    """Monthly rates are required. Monthly prices have a short history and may be missing."""
+    constraints = Constraints(("report_date",), RATE_COLUMNS, period_end_rule(Grain.MONTH))
+    return MacroAlignment(dates, rates, prices, constraints)
+
+
+def align_quarterly(dates: DataFrame, rates: DataFrame, prices: DataFrame) -> MacroAlignment:
+    """Quarterly prices are required. The mean of an incomplete quarter of rates is missing."""
+    constraints = Constraints(("report_date",), names(CPI_QUARTERLY.values), period_end_rule(Grain.QUARTER))
+    return MacroAlignment(dates, quarterly_rates(rates), prices, constraints)

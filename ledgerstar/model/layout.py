@@ -1,0 +1,219 @@
+"""The columns, types and rules of the bank panels and of the national rate and price sheets."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import date
+
+from ledgerstar.functions.cells import AMOUNT, digits_date
+from ledgerstar.functions.expressions import Sql, literal
+from ledgerstar.functions.periods import Grain, is_month_start, is_quarter_label, month_end, regime_label
+from ledgerstar.model.release import Release
+from ledgerstar.operators.constraints import Constraints
+from ledgerstar.operators.conversion import Field, date_field, names, number_field
+from ledgerstar.sources.raw import MONTHLY_HEADERS, QUARTERLY_HEADERS
+
+BANK_COLUMNS = ("bank_code", "bank_abn", "bank_name")
+BANK_KEY = ("bank_code", "report_date")
+LOAD_STAMPS = ("row_id", "source_file", "loaded_at")
+# Of several deliveries of one key, the one that is greatest in these columns counts.
+RECENCY = ("loaded_at", "row_id")
+
+HOUSING_LOANS = "owner_occupied_loans_million + investment_loans_million"
+LIQUIDITY_RATIOS = {"LCR": "lcr_ratio", "NSFR": "nsfr_ratio", "MLH": "mlh_ratio"}
+REPORTED_RATIOS = ("cet1_ratio", "lcr_ratio", "nsfr_ratio")
+
+# The capital rules changed on this date; the two labels are the published names of the frameworks.
+CAPITAL_FRAMEWORK = regime_label(
+    "report_date", date(2023, 1, 1), before="Basel III (2013-2022)", after="ADI capital framework (2023+)"
+)
+
+
+def period_end_rule(grain: Grain) -> dict[str, Sql]:
+    return {"NOT_PERIOD_END": grain.is_end("report_date")}
+
+
+@dataclass(frozen=True, eq=False)
+class Panel:
+    """A bank panel, from its workbook to its fact. ``optional`` values may be null in the fact."""
+
+    name: str
+    grain: Grain
+    headers: Mapping[str, str]
+    dates: tuple[Field, ...]
+    values: tuple[Field, ...]
+    optional: tuple[str, ...] = ()
+    labels: Mapping[str, Sql] = field(default_factory=dict)
+
+    @property
+    def kind(self) -> str:
+        return f"bank_{self.name}"
+
+    @property
+    def raw(self) -> str:
+        return f"raw_{self.kind}"
+
+    @property
+    def stage(self) -> str:
+        return f"stage_{self.kind}"
+
+    @property
+    def fact(self) -> str:
+        return f"fact_{self.kind}"
+
+    @property
+    def macro_fact(self) -> str:
+        return f"fact_macro_{self.name}"
+
+    @property
+    def fields(self) -> tuple[Field, ...]:
+        return self.dates + self.values
+
+    @property
+    def required_values(self) -> tuple[str, ...]:
+        return tuple(name for name in names(self.values) if name not in self.optional)
+
+    @property
+    def fact_columns(self) -> tuple[str, ...]:
+        return ("bank_code", *names(self.fields), *self.labels)
+
+    @property
+    def constraints(self) -> Constraints:
+        return Constraints(BANK_KEY, names(self.dates[1:]) + self.required_values, period_end_rule(self.grain))
+
+
+def _amounts(*sources: str, blank_reason: str | None = None) -> tuple[Field, ...]:
+    return tuple(number_field(source, f"{source}_million", AMOUNT, blank_reason) for source in sources)
+
+
+def _ratios(*sources: str) -> tuple[Field, ...]:
+    return tuple(number_field(source, source) for source in sources)
+
+
+PERIOD = date_field("period", "report_date")
+
+MONTHLY = Panel(
+    "monthly",
+    Grain.MONTH,
+    MONTHLY_HEADERS,
+    dates=(PERIOD,),
+    values=_amounts(
+        "assets",
+        "loans",
+        "deposits",
+        "business_loans",
+        "owner_occupied_loans",
+        "investment_loans",
+        "household_deposits",
+        blank_reason="EMPTY_AMOUNT",
+    ),
+)
+QUARTERLY = Panel(
+    "quarterly",
+    Grain.QUARTER,
+    QUARTERLY_HEADERS,
+    dates=(PERIOD, date_field("entity_quarter_end", "entity_quarter_end")),
+    values=(
+        *_amounts("cet1_capital", "tier1_capital", "total_capital", "rwa"),
+        *_ratios("cet1_ratio", "tier1_ratio", "total_capital_ratio", *LIQUIDITY_RATIOS.values()),
+    ),
+    optional=tuple(LIQUIDITY_RATIOS.values()),
+    labels={"capital_framework": CAPITAL_FRAMEWORK},
+)
+PANELS = (MONTHLY, QUARTERLY)
+
+MONTHLY_AMOUNTS = names(MONTHLY.values)
+HEADLINE_AMOUNTS = ("assets_million", "loans_million", "deposits_million")
+
+
+def month_end_of_label(cell: Sql) -> Sql:
+    """A price label moved to its month end; not its quarter end, so a label in the wrong month stays visible."""
+    return Grain.MONTH.end(digits_date(cell))
+
+
+SHEET_DATE = date_field("period_raw", "report_date", digits_date)
+SHEET_MONTH_END = date_field("period_raw", "report_date", month_end_of_label)
+
+
+@dataclass(frozen=True, eq=False)
+class Sheet:
+    """A national sheet with one row per period, whose raw date should meet ``is_label``."""
+
+    name: str
+    grain: Grain
+    is_label: Callable[[Sql], Sql]
+    staged_date: Field
+    values: tuple[Field, ...]
+
+    @property
+    def raw(self) -> str:
+        return f"raw_{self.name}"
+
+    @property
+    def stage(self) -> str:
+        return f"stage_{self.name}"
+
+    @property
+    def gaps_if_undated(self) -> int | None:
+        """The gap count of a sheet without a single date: one for quarters, unknown for months."""
+        return 1 if self.grain is Grain.QUARTER else None
+
+
+def _series(**sources: str) -> tuple[Field, ...]:
+    return tuple(number_field(source, name) for name, source in sources.items())
+
+
+RATES = Sheet(
+    "rates",
+    Grain.MONTH,
+    Grain.MONTH.is_end,
+    SHEET_DATE,
+    _series(cash_rate_target_pct="mm_target", interbank_cash_rate_pct="mm_interbank", bank_bill_3m_pct="mm_bill_3m"),
+)
+CPI_MONTHLY = Sheet(
+    "cpi_monthly",
+    Grain.MONTH,
+    is_month_start,
+    SHEET_MONTH_END,
+    _series(cpi_index="index_all", cpi_yoy_pct="yoy_all", cpi_mom_pct="mom_all"),
+)
+CPI_QUARTERLY = Sheet(
+    "cpi_quarterly",
+    Grain.QUARTER,
+    is_quarter_label,
+    SHEET_MONTH_END,
+    _series(cpi_index="index_all", cpi_qoq_pct="qoq_all"),
+)
+SHEETS = (RATES, CPI_MONTHLY, CPI_QUARTERLY)
+
+DETAIL_STAGE = "stage_cpi_detail"
+STAGES = (*(source.stage for source in (*PANELS, *SHEETS)), DETAIL_STAGE)
+
+# The tables of the star schema, with their keys.
+STAR_KEYS = {
+    "dim_bank": ("bank_code",),
+    "dim_date": ("calendar_date",),
+    **{panel.fact: BANK_KEY for panel in PANELS},
+    **{panel.macro_fact: ("report_date",) for panel in PANELS},
+}
+
+
+def prices_due(sheet: Sheet, release: Release, raw_labels: bool = False) -> dict[str, Sql]:
+    """On which ``report_date`` each series of a price sheet should have a value: a change needs its base period.
+
+    Dates are month ends, or with ``raw_labels`` the first days by which the raw sheets label their periods.
+    """
+
+    def label(months_after_first: int) -> Sql:
+        end = month_end(release.span_of(sheet.stage).first, months_after_first)
+        return literal(end.replace(day=1) if raw_labels else end)
+
+    if sheet is CPI_MONTHLY:
+        return {"cpi_yoy_pct": f"report_date >= {label(12)}", "cpi_mom_pct": f"report_date >= {label(1)}"}
+    if sheet is CPI_QUARTERLY:
+        return {"cpi_qoq_pct": f"report_date <> {label(0)}"}
+    return {}
+
+
+def aligned_prices_due(release: Release) -> dict[str, Sql]:
+    """``prices_due`` for monthly prices aligned to the bank months, which begin long before the index does."""
+    return {"cpi_index": f"report_date >= {literal(release.cpi_monthly.first)}", **prices_due(CPI_MONTHLY, release)}

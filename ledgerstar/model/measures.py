@@ -1,0 +1,193 @@
+"""The seventeen report measures, and their evaluation under one selection.
+
+All are closing values: each output group is read at its own latest date, and nothing is added across dates. On
+a ragged panel the rows of single banks therefore need not add up to the row of all banks.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerstar.functions.arithmetic import amount_sum, billions, fraction, growth, ratio
+from ledgerstar.functions.expressions import Sql, aggregate, listed, project
+from ledgerstar.functions.periods import Grain, Span, month_end, shift_month_end
+from ledgerstar.model.calendar import attributes
+from ledgerstar.model.layout import MONTHLY, QUARTERLY, REPORTED_RATIOS
+from ledgerstar.model.release import Release
+from ledgerstar.model.star import Model
+from ledgerstar.operators.ranking import latest_per_key
+
+HEADLINE_BALANCES = ("total_assets", "total_loans", "total_deposits")
+LENDING_BALANCES = ("housing_loans", "business_loans", "household_deposits")
+CAPITAL_BALANCES = ("cet1_capital", "risk_weighted_assets")
+MACRO_MEASURES = ("cash_rate_target", "interbank_cash_rate", "bank_bill_3m", "cpi_yoy")
+
+
+@dataclass(frozen=True)
+class Measure:
+    """``value`` over the ``inputs`` of ``fact`` on the closing date.
+
+    Inputs that are ``additive`` are summed over banks first; others mean something for one bank only. With
+    ``looks_back``, the value also uses ``prior_<input>``, as of exactly twelve month ends earlier.
+    """
+
+    fact: str
+    inputs: tuple[str, ...]
+    value: Sql
+    additive: bool = True
+    looks_back: bool = False
+
+
+def _balance(fact: str, *amounts: str) -> Measure:
+    return Measure(fact, amounts, billions(" + ".join(amounts)))
+
+
+MEASURES = {
+    "total_assets": _balance(MONTHLY.fact, "assets_million"),
+    "total_loans": _balance(MONTHLY.fact, "loans_million"),
+    "total_deposits": _balance(MONTHLY.fact, "deposits_million"),
+    "housing_loans": _balance(MONTHLY.fact, "owner_occupied_loans_million", "investment_loans_million"),
+    "business_loans": _balance(MONTHLY.fact, "business_loans_million"),
+    "household_deposits": _balance(MONTHLY.fact, "household_deposits_million"),
+    "loan_to_deposit": Measure(
+        MONTHLY.fact, ("loans_million", "deposits_million"), ratio("loans_million", "deposits_million")
+    ),
+    "assets_yoy": Measure(
+        MONTHLY.fact, ("assets_million",), growth("assets_million", "prior_assets_million"), looks_back=True
+    ),
+    **{name: Measure(MONTHLY.macro_fact, (f"{name}_pct",), fraction(f"{name}_pct")) for name in MACRO_MEASURES},
+    "cet1_capital": _balance(QUARTERLY.fact, "cet1_capital_million"),
+    "risk_weighted_assets": _balance(QUARTERLY.fact, "rwa_million"),
+    **{name: Measure(QUARTERLY.fact, (name,), name, additive=False) for name in REPORTED_RATIOS},
+}
+
+
+def inputs_of(measures: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(column for name in measures for column in MEASURES[name].inputs))
+
+
+def values_of(measures: Sequence[str]) -> dict[str, Sql]:
+    return {name: MEASURES[name].value for name in measures}
+
+
+def month_label(day: date) -> str:
+    return f"{day:%Y-%m}"
+
+
+def quarter_label(day: date) -> str:
+    return f"{day.year} Q{(day.month + 2) // 3}"
+
+
+@dataclass(frozen=True)
+class Selection:
+    """A reader's filters. None means no filter; an empty list of ``banks`` selects no bank."""
+
+    banks: Sequence[str] | None = None
+    calendar_year: int | None = None
+    year_quarter: str | None = None
+    year_month: str | None = None
+
+    @classmethod
+    def of_month(cls, release: Release, month: str | None, banks: Sequence[str] | None = None) -> "Selection":
+        """A month like 2026-07, by default the last one of the release."""
+        return cls(banks, year_month=month or month_label(release.bank_monthly.last))
+
+    @classmethod
+    def of_quarter(cls, release: Release, quarter: str | None, banks: Sequence[str] | None = None) -> "Selection":
+        """A quarter like 2026 Q1, by default the last one of the release."""
+        return cls(banks, year_quarter=quarter or quarter_label(release.bank_quarterly.last))
+
+    @property
+    def has_period(self) -> bool:
+        return self != self.for_all_dates()
+
+    def for_all_dates(self) -> "Selection":
+        return replace(self, calendar_year=None, year_quarter=None, year_month=None)
+
+    def month_ends(self, calendar: Span) -> list[date]:
+        """The month ends of the calendar that meet every period filter; they are always consecutive."""
+        return [
+            end
+            for end in calendar.period_ends(Grain.MONTH)
+            if self.calendar_year in (None, end.year)
+            and self.year_quarter in (None, quarter_label(end))
+            and self.year_month in (None, month_label(end))
+        ]
+
+    def period_end(self, calendar: Span) -> date:
+        """The last selected month end. Raises ``ValueError`` if the filters name no period of the calendar."""
+        months = self.month_ends(calendar)
+        if not months:
+            raise ValueError(f"{self} names no period from {calendar.first} to {calendar.last}")
+        return months[-1]
+
+    def of_banks(self, rows: DataFrame) -> DataFrame:
+        """Apply the bank filter, which leaves a table without banks alone."""
+        if self.banks is None or "bank_code" not in rows.columns:
+            return rows
+        return rows.where(F.col("bank_code").isin(list(self.banks)))
+
+
+def evaluate(
+    model: Model, measures: Sequence[str], selection: Selection = Selection(), by: Sequence[str] = ()
+) -> DataFrame:
+    """Measures of one fact per group of ``by``: ``bank_code`` and any calendar columns.
+
+    Gives the groups that have facts, each with its closing ``report_date`` and one column per measure. Without
+    ``by`` there is always one row, of nulls if nothing is selected. A published ratio is null unless the group
+    has exactly one bank in the dimension, even if two banks agree or only one of them reports.
+    """
+    chosen = [MEASURES[name] for name in measures]
+    if len({measure.fact for measure in chosen}) != 1:
+        raise ValueError(f"measures evaluated together must share one fact: {listed(measures)}")
+    calendar = model.release.calendar
+    bank = ["bank_code"] if "bank_code" in by else []
+    labels = {name: attributes("report_date")[name] for name in by if name not in bank}
+    months = selection.month_ends(calendar) if selection.has_period or labels else None
+
+    history = _history(selection.of_banks(model.table(chosen[0].fact)), chosen, bank)
+    visible = history.where(_among(months))
+    if any(measure.looks_back for measure in chosen):
+        visible = _with_prior_year(visible, history.where(calendar.holds("report_date")), bank, months)
+
+    visible = project(visible, "*", **labels)
+    if not by:
+        visible = aggregate(visible, closing="max_by(struct(*), report_date)").select("closing.*")
+    elif not ({"calendar_date", "month_end_date", "year_month"} & set(by) or (months is not None and len(months) < 2)):
+        visible = latest_per_key(visible, by, ["report_date"])
+
+    values = values_of(measures)
+    if not bank and not all(measure.additive for measure in chosen):
+        is_single = aggregate(selection.of_banks(model.table("dim_bank")), one="min(bank_code) = max(bank_code)")
+        visible = visible.withColumn("is_single_bank", is_single.scalar())
+        values |= {name: f"if(is_single_bank, {values[name]}, NULL)" for name in measures if not MEASURES[name].additive}
+    return project(visible, *by, "report_date", **values)
+
+
+def _history(fact: DataFrame, measures: Sequence[Measure], bank: Sequence[str]) -> DataFrame:
+    """The inputs of the measures with one row per date, and per bank if the result is."""
+    additive = {column: measure.additive for measure in measures for column in measure.inputs}
+    if bank or "bank_code" not in fact.columns:
+        return fact.selectExpr(*bank, "report_date", *additive)
+    combined = {column: amount_sum(column) if adds else f"max({column})" for column, adds in additive.items()}
+    return aggregate(fact, ["report_date"], **combined)
+
+
+def _among(months: Sequence[date] | None, shift: int = 0) -> Sql:
+    """A range predicate for the selected month ends, which a scan can use to skip data."""
+    if months is None:
+        return "true"
+    return Span(month_end(months[0], shift), month_end(months[-1], shift)).holds("report_date") if months else "false"
+
+
+def _with_prior_year(
+    visible: DataFrame, history: DataFrame, bank: Sequence[str], months: Sequence[date] | None
+) -> DataFrame:
+    """Add the values of a year earlier, which lie outside the selected period but obey the bank filter."""
+    priors = {f"prior_{column}": column for column in history.columns if column not in (*bank, "report_date")}
+    before = history.where(_among(months, shift=-12))
+    moved_up = project(before, *bank, report_date=shift_month_end("report_date", 12), **priors)
+    return visible.join(moved_up, [*bank, "report_date"], "left")

@@ -1,0 +1,133 @@
+"""The wide sheets of prices by category: ten header rows, then one row per quarter and one column per series."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.cells import blank_to_null
+from ledgerstar.functions.expressions import Sql, aggregate, first_label, literal, project
+from ledgerstar.model.layout import SHEET_DATE, SHEET_MONTH_END
+from ledgerstar.model.staging import Staging
+from ledgerstar.operators.conversion import number_field, parse
+from ledgerstar.operators.joins import lookup
+
+SHEET = ("workbook", "sheet")
+COLUMN = (*SHEET, "column_no")
+FIRST_SHEET, SECOND_SHEET = "Data1", "Data2"
+NATIONAL_WORKBOOK = "national"
+HEADLINE_CATEGORY = "All items"
+
+INDEX, CHANGE, CONTRIBUTION = "cpi_index", "cpi_qoq_pct", "cpi_contribution_index_points"
+# For each metric family: the word that starts its descriptions, its unit, and the sheets that may hold it.
+FAMILY_MEASURES = {INDEX: "Index", CHANGE: "Quarterly change", CONTRIBUTION: "Contribution"}
+FAMILY_UNITS = {INDEX: "Index Numbers", CHANGE: "Percent", CONTRIBUTION: "Index Points"}
+FAMILY_SHEETS = {INDEX: (FIRST_SHEET,), CHANGE: (FIRST_SHEET, SECOND_SHEET), CONTRIBUTION: (SECOND_SHEET,)}
+UNASSIGNED = "unassigned"
+
+CELL = number_field("raw_value", "metric_value")
+
+_DESCRIPTION_ROW, _UNIT_ROW, _ID_ROW = 1, 2, 10
+IS_DATA_ROW = f"row_no > {_ID_ROW}"
+# A sheet row becomes up to a few hundred cells, so a hot sheet is cut into smaller pieces than other keys.
+_SHEET_ROWS_PER_SALT = 5_000
+
+
+def cell_at(column_no: Sql | int) -> Sql:
+    return f"get(cells, {column_no} - 1)"
+
+
+def data_rows(detail: DataFrame) -> DataFrame:
+    """The rows below the headers, with the text of their date cell as ``period_raw``."""
+    return project(detail.where(IS_DATA_ROW), "*", period_raw=cell_at(1))
+
+
+def dated_rows(detail: DataFrame) -> DataFrame:
+    """``data_rows`` with their unmoved date as ``report_date``, null if it is invalid."""
+    return parse(data_rows(detail), [SHEET_DATE])
+
+
+def series_columns(detail: DataFrame) -> DataFrame:
+    """Every column after the dates that has a series id: ``workbook, sheet, column_no, series_id``."""
+    ids = project(detail.where(f"row_no = {_ID_ROW}"), *SHEET, "posexplode(cells) AS (place, id)")
+    columns = project(ids, *SHEET, column_no="place + 1", series_id=blank_to_null("id"))
+    return columns.where("column_no > 1 AND series_id IS NOT NULL")
+
+
+def described_columns(detail: DataFrame) -> DataFrame:
+    """``series_columns`` with ``category_name, place, metric, unit`` from the headers.
+
+    A description reads ``measure ; category ; place ;``. Where an id heads several columns of a sheet, all take
+    the headers of the leftmost one, whose position is ``described_by``.
+    """
+    header_rows = {"descriptions": _DESCRIPTION_ROW, "units": _UNIT_ROW, "id_cells": _ID_ROW}
+    headers = aggregate(
+        detail.where(f"row_no IN {tuple(header_rows.values())}"),
+        SHEET,
+        **{name: f"max(if(row_no = {row_no}, cells, NULL))" for name, row_no in header_rows.items()},
+    )
+    headers = project(headers, "*", ids=f"transform(id_cells, (id, at) -> if(at > 0, {blank_to_null('id')}, NULL))")
+    columns = project(headers, "*", "posexplode(ids) AS (at, series_id)").where("series_id IS NOT NULL")
+    columns = project(columns, "*", column_no="at + 1", described_by="int(array_position(ids, series_id))")
+
+    def piece(number: int) -> Sql:
+        return blank_to_null(f"split_part(get(descriptions, described_by - 1), ';', {number})")
+
+    return project(
+        columns,
+        *SHEET,
+        "series_id",
+        "column_no",
+        "described_by",
+        category_name=piece(2),
+        place=piece(3),
+        metric=first_label({metric: f"{piece(1)} = {literal(word)}" for metric, word in FAMILY_MEASURES.items()}),
+        unit=blank_to_null("get(units, described_by - 1)"),
+    )
+
+
+def catalog(detail: DataFrame) -> DataFrame:
+    """One row per workbook, sheet and series id."""
+    return described_columns(detail).where("column_no = described_by").drop("described_by")
+
+
+def column_families(detail: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``series_columns`` once per ``metric`` of the pinned blocks that hold them, whatever their headers say."""
+    columns, blocks = series_columns(detail), blocks.distinct()
+    same_sheet = [columns[name] == blocks[name] for name in SHEET]
+    placed = columns.join(blocks, [*same_sheet, columns.column_no.between(blocks.first_col, blocks.last_col)], "left")
+    placed = placed.select(columns["*"], blocks.metric)
+    return project(placed, *COLUMN, "series_id", metric=f"coalesce(metric, {literal(UNASSIGNED)})").distinct()
+
+
+def cells_under(detail: DataFrame, columns: DataFrame) -> DataFrame:
+    """The cell of every data row under each of ``columns``, blank or not, as ``period_raw`` and ``raw_value``."""
+    crossed = lookup(data_rows(detail), columns, SHEET, spread_by=["row_no"], rows_per_salt=_SHEET_ROWS_PER_SALT)
+    return project(crossed, "* EXCEPT (cells)", raw_value=cell_at("column_no"))
+
+
+def filled_cells(rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """The parsed non-null cells of data rows by ``column_no``. Counting per column needs no join with the headers."""
+    cells = project(rows, *SHEET, *kept, "posexplode(cells) AS (at, raw_value)")
+    filled = cells.where("at > 0 AND raw_value IS NOT NULL")
+    return parse(project(filled, "* EXCEPT (at)", column_no="at + 1"), [CELL])
+
+
+def stage_detail(detail: DataFrame) -> Staging:
+    """One typed row per data row and series column. Blank cells stay, and a bad cell takes only itself out."""
+    fields = (SHEET_MONTH_END, CELL)
+    cells = cells_under(detail, described_columns(detail).drop("described_by", "place"))
+    columns = ("workbook", "report_date", "series_id", "category_name", "metric", "unit", "sheet AS source_sheet")
+    return Staging(parse(cells, fields), fields, (*columns, CELL.name))
+
+
+def with_headline_values(rows: DataFrame, detail: DataFrame) -> DataFrame:
+    """Add to data rows one number per metric family: that of their sheet's leftmost headline column, or null."""
+    headlines = aggregate(
+        catalog(detail).where(f"category_name = {literal(HEADLINE_CATEGORY)}"),
+        SHEET,
+        **{f"{metric}_at": f"min(if(metric = {literal(metric)}, column_no, NULL))" for metric in FAMILY_MEASURES},
+    )
+    placed = lookup(rows, headlines, SHEET, "left", spread_by=["row_no"])
+    kept = (column for column in rows.columns if column != "cells")
+    texts = project(placed, *kept, **{metric: cell_at(f"{metric}_at") for metric in FAMILY_MEASURES})
+    return parse(texts, [number_field(metric, metric) for metric in FAMILY_MEASURES])

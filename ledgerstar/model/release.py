@@ -1,0 +1,56 @@
+"""What one release of the published data should hold. Checks compare with it and reports take their dates from it."""
+
+import json
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
+
+from pyspark.sql import SparkSession
+
+from ledgerstar.functions.periods import Span
+from ledgerstar.sources.filesystem import FileSystem, join_path
+
+
+@dataclass(frozen=True)
+class Release:
+    """The span of the calendar and of each staging table, and two dates. The defaults are those of July 2026."""
+
+    calendar: Span = Span(date(2013, 1, 1), date(2026, 12, 31))
+    bank_monthly: Span = Span(date(2019, 3, 31), date(2026, 7, 31))
+    bank_quarterly: Span = Span(date(2013, 3, 31), date(2026, 3, 31))
+    rates: Span = Span(date(1969, 6, 30), date(2026, 8, 31))
+    cpi_monthly: Span = Span(date(2024, 4, 30), date(2026, 7, 31))
+    cpi_quarterly: Span = Span(date(1948, 9, 30), date(2026, 6, 30))
+    cpi_detail: Span = Span(date(1948, 9, 30), date(2026, 6, 30))
+    # Banks publish their liquidity coverage and stable funding ratios from this date.
+    liquidity_from: date = date(2018, 1, 1)
+    # Rows loaded before this instant make up the previous snapshot.
+    snapshot_cutoff: datetime = datetime(2026, 1, 1, tzinfo=UTC)
+
+    def span_of(self, stage: str) -> Span:
+        """The first and last period end expected in a staging table."""
+        return getattr(self, stage.removeprefix("stage_"))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Release":
+        """Read overrides such as ``{"bank_monthly": ["2019-03-31", "2026-08-31"]}``. Instants default to UTC."""
+
+        def value(name: str, given: str | list[str]) -> Span | date:
+            default = getattr(cls, name, None)
+            if isinstance(default, Span):
+                return Span(*map(date.fromisoformat, given))
+            if isinstance(default, datetime):
+                instant = datetime.fromisoformat(given)
+                return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+            if isinstance(default, date):
+                return date.fromisoformat(given)
+            raise ValueError(f"a release has no setting named {name}")
+
+        return cls(**{name: value(name, given) for name, given in json.loads(text).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str) -> "Release":
+        """The release that ``release.json`` beside the input tables describes, or the default one."""
+        location = join_path(data_dir, "release.json")
+        if not FileSystem(spark, location).exists(location):
+            return cls()
+        return cls.from_json(spark.read.text(location, wholetext=True).first().value)

@@ -1,0 +1,155 @@
+"""Evaluating a whole table of saved selections at once.
+
+Selections and banks both grow, so no plan here pairs every selection with every bank or every date:
+
+* Selections of all banks read totals that are computed once per date.
+* The period filters of a selection come down to one month, quarter or year, or to all dates: its period key.
+* A bank can only have a fact on a selection's closing date if that is the bank's own last date in the period.
+  So each listed bank is joined to one row, its closing row for that period key.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerstar.functions import periods
+from ledgerstar.functions.cells import matches
+from ledgerstar.functions.expressions import Sql, aggregate, all_of, differs, listed, literal, project
+from ledgerstar.functions.periods import Grain, Span, shift_month_end
+from ledgerstar.model.layout import BANK_KEY
+from ledgerstar.operators.history import totals_by_date
+from ledgerstar.operators.joins import join_by_date, lookup
+from ledgerstar.operators.ranking import latest_per_key
+from ledgerstar.operators.reshape import union_all
+
+_ALL_DATES = 0
+# Joined to its whole history, a listed bank becomes about a hundred rows.
+_MEMBERS_PER_SALT = 5_000
+
+
+def _period_keys(day: Sql) -> dict[str, Sql]:
+    """The keys of the month, quarter and year of a date, by the filter that selects each: 202603, 20261, 2026."""
+    return {
+        "year_month": periods.year_month_sort(day),
+        "year_quarter": periods.year_quarter_sort(day),
+        "calendar_year": f"year({day})",
+    }
+
+
+class SavedSelections:
+    """Rows of ``selection_id, bank_codes, calendar_year, year_quarter, year_month`` over a ``calendar``."""
+
+    def __init__(self, selections: DataFrame, calendar: Span) -> None:
+        self._calendar = calendar
+        self._selections = _with_period_key(selections)
+
+    def closing_totals(self, fact: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """Every selection with the latest ``report_date`` that it sees and the sums on that date, or nulls."""
+        closing = self._bank_closings(fact.selectExpr(*BANK_KEY, *amounts))
+        members = lookup(_members(self._selections), closing, ["bank_code", "period_key"], spread_by=["selection_id"])
+        candidates = [
+            totals_by_date(members, amounts, by=["selection_id"]),
+            self._latest_of(self._selections.where("bank_codes IS NULL"), totals_by_date(fact, amounts)),
+            self._selections.where("bank_codes IS NOT NULL").select("selection_id"),
+        ]
+        return latest_per_key(union_all(candidates), ["selection_id"], ["report_date"]).drop("entity_count")
+
+    def latest_rows(self, series: DataFrame) -> DataFrame:
+        """Every selection with the latest row that it sees of a table with one row per date. Banks play no role."""
+        return self._latest_of(self._selections, series)
+
+    def with_prior_year(self, closing: DataFrame, fact: DataFrame, amount: str) -> DataFrame:
+        """Add ``prior_date`` and ``prior_<amount>`` to closing totals: the same banks, twelve month ends earlier."""
+        dated = project(closing, "*", prior_date=shift_month_end("report_date", -12))
+        wanted = project(dated, "selection_id", report_date="prior_date").where(self._calendar.holds("report_date"))
+        wanted = wanted.join(self._selections.select("selection_id", "bank_codes"), "selection_id")
+        fact = fact.selectExpr(*BANK_KEY, amount)
+        found = [
+            lookup(_members(wanted), fact, BANK_KEY, spread_by=["selection_id"]),
+            join_by_date(wanted.where("bank_codes IS NULL"), totals_by_date(fact, [amount])),
+        ]
+        priors = aggregate(union_all(found), ["selection_id"], **{f"prior_{amount}": f"sum({amount})"})
+        return dated.join(priors, "selection_id", "left")
+
+    def trends(self, fact: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """Sums and ``entity_count`` per selection and calendar month with facts; period filters play no role."""
+        fact = fact.where(self._calendar.holds("report_date")).selectExpr(*BANK_KEY, *amounts)
+        members = _members(self._selections)
+        histories = lookup(members, fact, ["bank_code"], spread_by=["selection_id"], rows_per_salt=_MEMBERS_PER_SALT)
+        months = listed(map(literal, self._calendar.period_ends(Grain.MONTH)))
+        everyone = project(
+            self._selections.where("bank_codes IS NULL"), "selection_id", report_date=f"explode(array({months}))"
+        )
+        return union_all(
+            [totals_by_date(histories, amounts, by=["selection_id"]), join_by_date(everyone, totals_by_date(fact, amounts))]
+        )
+
+    def single_bank_rows(self, banks: DataFrame, fact: DataFrame) -> DataFrame:
+        """Every selection with its number of ``selected_banks`` and, only if that is 1, that bank's closing row.
+
+        Banks are counted in the dimension ``banks``, whether or not they report.
+        """
+        codes = banks.where("bank_code IS NOT NULL").select("bank_code").distinct()
+        known = lookup(_members(self._selections), codes, ["bank_code"], spread_by=["selection_id"])
+        tally = "struct(count(bank_code) AS selected_banks, if(count(bank_code) = 1, max(bank_code), NULL) AS bank_code)"
+        own = aggregate(known, ["selection_id"], own=tally)
+        tallied = self._selections.join(own, "selection_id", "left").withColumn("whole", aggregate(codes, n=tally).scalar())
+        chosen = project(
+            tallied,
+            "selection_id",
+            "period_key",
+            selected_banks="coalesce(if(bank_codes IS NULL, whole, own).selected_banks, 0)",
+            bank_code="if(bank_codes IS NULL, whole, own).bank_code",
+        )
+        on = ["bank_code", "period_key"]
+        return lookup(chosen, self._bank_closings(fact), on, "left", spread_by=["selection_id"]).drop(*on)
+
+    def _bank_closings(self, fact: DataFrame) -> DataFrame:
+        """Each fact row once per ``period_key`` in which it is the last row of its bank."""
+        following = project(fact, "*", next_date="lead(report_date) OVER (PARTITION BY bank_code ORDER BY report_date)")
+        in_calendar = self._calendar.holds("report_date")
+        next_keys = _period_keys(f"if({self._calendar.holds('next_date')}, next_date, NULL)")
+        closed = [f"if(next_date IS NULL, {_ALL_DATES}, NULL)"] + [
+            f"if({in_calendar} AND {differs(key, next_keys[name])}, {key}, NULL)"
+            for name, key in _period_keys("report_date").items()
+        ]
+        keyed = project(following, "* EXCEPT (next_date)", period_key=f"explode(array({listed(closed)}))")
+        return keyed.where("period_key IS NOT NULL")
+
+    def _latest_of(self, selections: DataFrame, series: DataFrame) -> DataFrame:
+        keys = listed(_period_keys("report_date").values())
+        keys = f"if({self._calendar.holds('report_date')}, array({_ALL_DATES}, {keys}), array({_ALL_DATES}))"
+        keyed = project(series, "report_date", whole_row="struct(*)", period_key=f"explode({keys})")
+        latest = aggregate(keyed, ["period_key"], latest="max_by(whole_row, report_date)")
+        # There are 17 period keys per calendar year, whatever the size of the data.
+        return selections.join(F.broadcast(latest), "period_key", "left").selectExpr("selection_id", "latest.*")
+
+
+def _members(selections: DataFrame) -> DataFrame:
+    """One row per selection and distinct code on its list."""
+    return project(selections, "* EXCEPT (bank_codes)", bank_code="explode(array_distinct(bank_codes))")
+
+
+def _with_period_key(selections: DataFrame) -> DataFrame:
+    """Replace the period filters by ``period_key``, which is null if they are malformed or contradict each other.
+
+    The narrowest filter names a day of its period, and that day must bear the label of every filter.
+    """
+    day = (
+        f"CASE WHEN {matches('year_month', '[0-9]{4}-(0[1-9]|1[0-2])')}"
+        " THEN make_date(int(left(year_month, 4)), int(right(year_month, 2)), 1)"
+        f" WHEN {matches('year_quarter', '[0-9]{4} Q[1-4]')}"
+        " THEN make_date(int(left(year_quarter, 4)), 3 * int(right(year_quarter, 1)), 1)"
+        " WHEN calendar_year BETWEEN 1000 AND 9999 THEN make_date(calendar_year, 1, 1) END"
+    )
+    labels = {
+        "year_month": periods.year_month("day"),
+        "year_quarter": periods.year_quarter("day"),
+        "calendar_year": "year(day)",
+    }
+    agree = all_of(["year(day) >= 1000", *(f"{name} IS NULL OR {name} = {label}" for name, label in labels.items())])
+    narrowest = listed(f"if({name} IS NULL, NULL, {key})" for name, key in _period_keys("day").items())
+    unfiltered = all_of(f"{name} IS NULL" for name in labels)
+    key = f"CASE WHEN {unfiltered} THEN {_ALL_DATES} WHEN {agree} THEN coalesce({narrowest}) END"
+    return project(project(selections, "*", day=day), "selection_id", "bank_codes", period_key=key)

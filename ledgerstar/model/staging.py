@@ -1,0 +1,72 @@
+"""From raw text to typed staging rows, for the bank panels and the national sheets."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.cells import trimmed
+from ledgerstar.functions.expressions import Sql, aggregate, project
+from ledgerstar.model.layout import LOAD_STAMPS, Panel, Sheet
+from ledgerstar.operators.conversion import Field, names, parse, readable_rows, unreadable_rows
+from ledgerstar.operators.joins import lookup
+
+
+@dataclass(frozen=True)
+class Staging:
+    """Parsed rows, each of which ends up either in a staging table or in its quarantine."""
+
+    parsed: DataFrame
+    fields: Sequence[Field]
+    columns: Sequence[Sql]
+
+    def rows(self) -> DataFrame:
+        return project(readable_rows(self.parsed, self.fields), *self.columns)
+
+    def quarantine(self) -> DataFrame:
+        return unreadable_rows(self.parsed, self.fields)
+
+
+def usable_mapping(mapping: DataFrame) -> DataFrame:
+    """The mapping rows that can match a panel row, with their identifier trimmed."""
+    return project(mapping, "bank_code", f"{trimmed('bank_abn')} AS bank_abn", "bank_name").where("bank_abn <> ''")
+
+
+def weighted_mapping(mapping: DataFrame, *columns: str) -> DataFrame:
+    """Each identifier once per distinct value of ``columns``, with the number of mapping rows as ``copies``.
+
+    Counting pairs by this weight spares a join from repeating panel rows for every repeated mapping row.
+    """
+    return aggregate(usable_mapping(mapping), ["bank_abn", *columns], copies="count(*)")
+
+
+def match_banks(
+    rows: DataFrame, banks: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Join panel rows to usable mapping rows on the trimmed identifier, which replaces ``abn`` as ``bank_abn``."""
+    return lookup(project(rows, "* EXCEPT (abn)", bank_abn=trimmed("abn")), banks, ["bank_abn"], how, spread_by=spread_by)
+
+
+def parsed_pairs(
+    raw: DataFrame,
+    banks: DataFrame,
+    *steps: Sequence[Field],
+    how: str = "inner",
+    stamps: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """The matched rows of a raw panel with the fields of ``steps`` parsed. ``stamps`` identify a raw row."""
+    texts = raw.selectExpr(*stamps, "abn", *(field.source for fields in steps for field in fields))
+    return parse(match_banks(texts, banks, how, spread_by=stamps), *steps)
+
+
+def stage_panel(raw: DataFrame, banks: DataFrame, panel: Panel, stamps: Sequence[str] = LOAD_STAMPS) -> Staging:
+    """One typed row per raw row and matching row of ``banks``. Nothing is moved, filled or merged."""
+    labels = (f"{value} AS {name}" for name, value in panel.labels.items())
+    columns = (*stamps, *banks.columns, *names(panel.fields), *labels)
+    return Staging(parsed_pairs(raw, banks, panel.dates, panel.values, stamps=stamps), panel.fields, columns)
+
+
+def stage_sheet(raw: DataFrame, sheet: Sheet) -> Staging:
+    """One typed row per sheet row. Published changes are kept as they are, never recomputed from the index."""
+    fields = (sheet.staged_date, *sheet.values)
+    return Staging(parse(raw, fields), fields, names(fields))

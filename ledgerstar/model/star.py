@@ -1,0 +1,166 @@
+"""Every table of the model by name, wherever it currently comes from."""
+
+import copy
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import literal
+from ledgerstar.model import facts
+from ledgerstar.model.calendar import build_calendar
+from ledgerstar.model.layout import (
+    BANK_KEY,
+    CPI_MONTHLY,
+    CPI_QUARTERLY,
+    DETAIL_STAGE,
+    MONTHLY,
+    PANELS,
+    RATES,
+    RECENCY,
+    SHEETS,
+    STAGES,
+    Panel,
+)
+from ledgerstar.model.price_sheets import stage_detail
+from ledgerstar.model.release import Release
+from ledgerstar.model.staging import Staging, stage_panel, stage_sheet, usable_mapping
+from ledgerstar.session import concurrently
+from ledgerstar.sources.raw import read_table
+from ledgerstar.sources.scratch import materialize
+from ledgerstar.sources.upserts import UpsertTable
+from ledgerstar.sources.warehouse import Warehouse
+
+_LAYERS = {"stage": "staging", "dim": "core", "fact": "mart"}
+
+
+def stored_name(table: str) -> str:
+    """Where a model table lies in a warehouse, such as ``core/dim_date``."""
+    return f"{_LAYERS[table.partition('_')[0]]}/{table}"
+
+
+class Model:
+    """The staging, core and mart layers over the raw tables in ``data_dir``.
+
+    A table that ``warehouse`` holds is read from there; any other is derived, lazily, from the layer below. So
+    the same job runs on a built warehouse, on a half-built one, and straight on the raw tables.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str | None = None) -> None:
+        self.spark = spark
+        self.data_dir = str(data_dir)
+        self.warehouse = Warehouse(spark, warehouse)
+        self._given: dict[str, DataFrame] = {}
+
+    @cached_property
+    def release(self) -> Release:
+        return Release.load(self.spark, self.data_dir)
+
+    def with_tables(self, **tables: DataFrame) -> "Model":
+        """A model in which the given DataFrames stand for the raw or model tables of those names."""
+        model = copy.copy(self)
+        model._given = self._given | tables
+        return model
+
+    def raw(self, table: str) -> DataFrame:
+        return self._given[table] if table in self._given else read_table(self.spark, self.data_dir, table)
+
+    def table(self, name: str) -> DataFrame:
+        """A staging table, dimension or fact."""
+        if name in self._given:
+            return self._given[name]
+        if not self._is_stored(name):
+            return self._derivations[name]()
+        for panel in PANELS:
+            if name == panel.fact:
+                return self.stored_fact(panel).current().selectExpr(*panel.fact_columns)
+        return self.warehouse.read(stored_name(name))
+
+    def sharing(self, columns: Mapping[Panel, Sequence[str]]) -> "Model":
+        """A model for a plan that reads the key and some ``columns`` of bank facts several times.
+
+        A fact that would have to be derived is derived once, now, and holds only those columns afterwards.
+        """
+
+        def derive(panel: Panel) -> tuple[str, DataFrame]:
+            values = [column for column in columns[panel] if column not in BANK_KEY]
+            fact = self.table(panel.fact).selectExpr(*BANK_KEY, *values) if values else self.fact_keys(panel)
+            return panel.fact, materialize(fact)
+
+        steps = [partial(derive, panel) for panel in columns if not self._is_at_hand(panel.fact)]
+        return self.with_tables(**dict(concurrently(self.spark, *steps)))
+
+    def calendar_days(self, *columns: str) -> DataFrame:
+        """The calendar with its key named ``report_date``, ready to be joined to a fact."""
+        return self.table("dim_date").selectExpr("calendar_date AS report_date", *columns)
+
+    def staging(self, name: str) -> Staging:
+        """A fresh conversion of the raw input of a staging table."""
+        if name == DETAIL_STAGE:
+            return stage_detail(self.raw("raw_cpi_detail"))
+        source = {source.stage: source for source in (*PANELS, *SHEETS)}[name]
+        if isinstance(source, Panel):
+            return stage_panel(self.raw(source.raw), usable_mapping(self.table("dim_bank")), source)
+        return stage_sheet(self.raw(source.raw), source)
+
+    def deliveries(self, panel: Panel, raw: DataFrame | None = None) -> Staging:
+        """Raw panel rows staged for a fact: once per bank code, however often the mapping repeats that code."""
+        banks = usable_mapping(self.table("dim_bank")).select("bank_code", "bank_abn").distinct()
+        return stage_panel(self.raw(panel.raw) if raw is None else raw, banks, panel)
+
+    def fact_input(self, panel: Panel) -> DataFrame:
+        """The staged rows, with their load stamps, from which a bank fact is chosen."""
+        return self.table(panel.stage) if self._is_at_hand(panel.stage) else self.deliveries(panel).rows()
+
+    def fact_keys(self, panel: Panel) -> DataFrame:
+        """The keys of a bank fact, which can be derived without choosing among the deliveries of each."""
+        if self._is_at_hand(panel.fact):
+            return self.table(panel.fact).selectExpr(*BANK_KEY)
+        return self.fact_input(panel).where(panel.constraints.admits).selectExpr(*BANK_KEY).distinct()
+
+    def fact_dates(self, panel: Panel) -> DataFrame:
+        return self.fact_keys(panel).select("report_date").distinct()
+
+    def stored_fact(self, panel: Panel) -> UpsertTable:
+        return UpsertTable(self.warehouse, stored_name(panel.fact), panel.constraints, RECENCY)
+
+    @property
+    def in_previous_snapshot(self) -> str:
+        """The predicate for raw or staged panel rows that the previous snapshot already had."""
+        return f"loaded_at < {literal(self.release.snapshot_cutoff)}"
+
+    def previous_fact(self, panel: Panel) -> DataFrame:
+        """The bank fact as it stood at the release's snapshot cut-off."""
+        return facts.bank_fact(self.fact_input(panel).where(self.in_previous_snapshot), panel)
+
+    def macro_alignment(self, panel: Panel) -> facts.MacroAlignment:
+        """The rate and price rows behind the macro fact that goes with a bank fact."""
+        dates = self.fact_dates(panel)
+        if panel is MONTHLY:
+            return facts.align_monthly(dates, self.table(RATES.stage), self.table(CPI_MONTHLY.stage))
+        return facts.align_quarterly(dates, self.table(RATES.stage), self.table(CPI_QUARTERLY.stage))
+
+    @property
+    def _derivations(self) -> dict[str, Callable[[], DataFrame]]:
+        return {
+            "dim_bank": partial(self.raw, "bank_mapping"),
+            "dim_date": lambda: build_calendar(self.spark, self.release.calendar),
+            **{stage: partial(self._staged, stage) for stage in STAGES},
+            **{panel.fact: partial(self._bank_fact, panel) for panel in PANELS},
+            **{panel.macro_fact: partial(self._macro_fact, panel) for panel in PANELS},
+        }
+
+    def _staged(self, name: str) -> DataFrame:
+        return self.staging(name).rows()
+
+    def _bank_fact(self, panel: Panel) -> DataFrame:
+        return facts.bank_fact(self.fact_input(panel), panel).drop(*RECENCY)
+
+    def _macro_fact(self, panel: Panel) -> DataFrame:
+        return facts.accepted_dates(self.macro_alignment(panel).judged())
+
+    def _is_stored(self, name: str) -> bool:
+        return self.warehouse.has(stored_name(name))
+
+    def _is_at_hand(self, name: str) -> bool:
+        return name in self._given or self._is_stored(name)

@@ -1,0 +1,62 @@
+"""Storing model tables, each with its quarantine.
+
+Every function keeps what an earlier run finished and writes the rest. With ``strict``, anything that would be
+quarantined raises ``LoadRefused`` instead, before a table is written.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.model import facts
+from ledgerstar.model.layout import RECENCY, Panel
+from ledgerstar.model.staging import Staging
+from ledgerstar.model.star import stored_name
+from ledgerstar.operators.constraints import refuse_any
+from ledgerstar.session import cached, concurrently
+from ledgerstar.sources.warehouse import Warehouse
+
+
+def quarantine_name(table: str) -> str:
+    return f"quarantine/{table}"
+
+
+def store_staging(warehouse: Warehouse, name: str, staging: Staging, strict: bool = False) -> DataFrame:
+    """Store the readable rows, and quarantine the others with their raw text."""
+    if strict:
+        refuse_any(staging.quarantine())
+    rows, _ = concurrently(
+        warehouse.spark,
+        partial(warehouse.ensure, stored_name(name), staging.rows),
+        partial(warehouse.ensure, quarantine_name(name), staging.quarantine),
+    )
+    return rows
+
+
+def store_bank_fact(
+    warehouse: Warehouse,
+    name: str,
+    staged: DataFrame,
+    panel: Panel,
+    recency: Sequence[str] = RECENCY,
+    strict: bool = False,
+) -> DataFrame:
+    """Store the latest qualifying row of each key, and quarantine the unqualified and superseded ones."""
+    if strict:
+        panel.constraints.enforce(staged)
+    fact = warehouse.ensure(stored_name(name), partial(facts.bank_fact, staged, panel, recency), panel.constraints)
+    warehouse.ensure(quarantine_name(name), partial(facts.unloaded_rows, staged, fact, panel, recency))
+    return fact
+
+
+def store_macro_fact(
+    warehouse: Warehouse, name: str, alignment: facts.MacroAlignment, strict: bool = False
+) -> DataFrame:
+    """Store the dates whose rates and prices are usable, and quarantine the others."""
+    with cached(alignment.judged()) as judged:
+        if strict:
+            refuse_any(facts.refused_dates(judged))
+        fact = warehouse.ensure(stored_name(name), partial(facts.accepted_dates, judged), alignment.constraints)
+        warehouse.ensure(quarantine_name(name), partial(facts.refused_dates, judged))
+    return fact

@@ -1,0 +1,56 @@
+"""K-means from given starting centres, which the DataFrame API of MLlib does not accept.
+
+Starting from a known partition makes the result repeatable, and never worse than that partition, because no
+step of Lloyd's algorithm raises the summed squared distance. Each step is one aggregation that returns a few
+rows per centre.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from ledgerstar.functions.expressions import Sql, aggregate, count_where, listed, literal, project
+from ledgerstar.operators.ranking import with_position
+
+Centre = Sequence[float]
+
+
+def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Sql:
+    """The index of the closest centre, the first one if several are as close; null without centres."""
+    if not centres:
+        return "int(NULL)"
+    distances = (
+        " + ".join(f"pow({feature} - {literal(at)}, 2)" for feature, at in zip(features, centre)) for centre in centres
+    )
+    return f"array_min(array({listed(f'struct({gap}, {index})' for index, gap in enumerate(distances))})).col2"
+
+
+def band_centres(points: DataFrame, features: Sequence[str], order: Sequence[Column], bands: int) -> list[Centre]:
+    """The means of equal-count bands along ``order``; earlier bands take any extra point."""
+    ranked = with_position(points, order)
+    size, extra = divmod(points.count(), bands)
+    band = " + ".join(f"int(position > {size * number + min(number, extra)})" for number in range(bands))
+    means = aggregate(project(ranked, *features, band=band), ["band"], centre=_mean(features))
+    return [centre for _, centre in sorted(means.collect())]
+
+
+def fit_centres(
+    points: DataFrame, features: Sequence[str], centres: Sequence[Centre], tolerance: float
+) -> Sequence[Centre]:
+    """Move the centres until at most the fraction ``tolerance`` of the points is nearer another group's mean."""
+    previous: Sequence[Centre] = []
+    while centres:
+        assigned = project(
+            points, *features, now=nearest_centre(features, centres), before=nearest_centre(features, previous)
+        )
+        summary = {"centre": _mean(features), "size": "count(*)", "moved": count_where("NOT now <=> before")}
+        groups = {group.now: group for group in aggregate(assigned, ["now"], **summary).collect()}
+        if previous and sum(g.moved for g in groups.values()) <= tolerance * sum(g.size for g in groups.values()):
+            break
+        previous = centres
+        centres = [groups[index].centre if index in groups else centre for index, centre in enumerate(centres)]
+    return previous
+
+
+def _mean(features: Sequence[str]) -> Sql:
+    return f"array({listed(f'avg({feature})' for feature in features)})"

@@ -1,0 +1,82 @@
+"""Connected components of members that share links, by repeated contraction.
+
+Each pass shuffles the memberships by link and merges what every chunk of rows connects into one root. A member
+or link that got different roots in different chunks is a bridge between those roots, and the bridges are the
+memberships of the next, smaller pass. Roots are drawn by a fresh hash in each pass, so even a long chain shrinks
+by a constant factor and the passes are logarithmic in its length. No pass builds pairs of members, and a hot
+link may be cut across any number of tasks.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.expressions import aggregate, project
+from ledgerstar.operators.joins import lookup
+from ledgerstar.sources.scratch import materialize
+
+CHUNK_ROWS = 1_000_000
+
+# Executors get the task code with the job, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def connected_components(memberships: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """For rows of non-null text ``member, link``: each member with its ``least_member`` and ``member_count``."""
+    rooted = _roots(memberships.select("member", "link").distinct(), chunk_rows, depth=0)
+    components = aggregate(rooted, ["root"], least_member="min(member)", member_count="count(*)")
+    return lookup(rooted, components, ["root"], spread_by=["member"]).drop("root")
+
+
+def _roots(memberships: DataFrame, chunk_rows: int, depth: int) -> DataFrame:
+    """Each ``member`` once, with a ``root`` that it shares with exactly the members it is connected to."""
+    drawn = project(memberships, "*", draw=f"xxhash64(member, {depth})")
+    by_link = drawn.hint("rebalance", "link").sortWithinPartitions("link")
+    merged = by_link.mapInArrow(partial(_merge_chunks, chunk_rows), "is_member boolean, node string, root string")
+    merged = materialize(merged)
+
+    node = ["is_member", "node"]
+    nodes = aggregate(merged, node, root="min(root)", is_bridge="min(root) <> max(root)")
+    members = project(nodes.where("is_member"), "node AS member", "root")
+    bridges = nodes.where("is_bridge").select(*node)
+    if bridges.isEmpty():
+        return members
+
+    bridged = lookup(merged, bridges, node, "left_semi", spread_by=["root"])
+    contracted = project(bridged, member="root", link="concat(int(is_member), node)").distinct()
+    upper = project(_roots(contracted, chunk_rows, depth + 1), root="member", upper_root="root")
+    joined = lookup(members, upper, ["root"], "left", spread_by=["member"])
+    return materialize(project(joined, "member", root="coalesce(upper_root, root)"))
+
+
+def _merge_chunks(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= chunk_rows:
+            yield _merge(pa.Table.from_batches(chunk))
+            chunk, size = [], 0
+    if size:
+        yield _merge(pa.Table.from_batches(chunk))
+
+
+def _merge(chunk: pa.Table) -> pa.RecordBatch:
+    """Give every member and link of the chunk, as its root, the member with the lowest draw that it reaches."""
+    chunk = chunk.sort_by("draw")
+    members, links = (chunk[name].combine_chunks().dictionary_encode() for name in ("member", "link"))
+    nodes = pa.concat_arrays([members.dictionary, links.dictionary])
+    member_count = len(members.dictionary)
+    left, right = members.indices.to_numpy(), links.indices.to_numpy() + member_count
+
+    root = np.arange(len(nodes))
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return pa.record_batch({"is_member": np.arange(len(nodes)) < member_count, "node": nodes, "root": nodes.take(root)})

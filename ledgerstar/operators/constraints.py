@@ -1,0 +1,57 @@
+"""Primary keys, required columns and row rules for tables whose storage format enforces none."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.expressions import Sql, any_column, any_of, count_where, first_label
+from ledgerstar.operators.profiles import key_profile
+
+
+class LoadRefused(Exception):
+    """A load broke a rule of its target table, which was left as it was."""
+
+
+@dataclass(frozen=True)
+class Constraints:
+    """A unique, non-null ``key``, further ``required`` columns, and ``rules`` by the reason for breaking them.
+
+    As in SQL, a rule that evaluates to null is not broken.
+    """
+
+    key: tuple[str, ...]
+    required: tuple[str, ...] = ()
+    rules: Mapping[str, Sql] = field(default_factory=dict)
+
+    @property
+    def _breaches(self) -> dict[str, Sql]:
+        return {
+            "MISSING_VALUE": any_column((*self.key, *self.required), "IS NULL"),
+            **{reason: f"({rule}) IS FALSE" for reason, rule in self.rules.items()},
+        }
+
+    @property
+    def admits(self) -> Sql:
+        """Whether a row, taken alone, may enter the table."""
+        return f"NOT {any_of(self._breaches.values())}"
+
+    @property
+    def refusal(self) -> Sql:
+        """The first reason why a row may not enter the table, or null."""
+        return first_label(self._breaches)
+
+    def enforce(self, rows: DataFrame) -> None:
+        """Raise ``LoadRefused`` unless every row is admitted and no key repeats. Takes one pass."""
+        breaches = {reason: count_where(breach) for reason, breach in self._breaches.items()}
+        counts = key_profile(rows, self.key, **breaches).first()
+        found = {reason: counts[reason] for reason in breaches} | {"REPEATED_KEY": counts["duplicate_keys"]}
+        if any(found.values()):
+            raise LoadRefused(", ".join(f"{reason}: {count}" for reason, count in found.items() if count))
+
+
+def refuse_any(quarantined: DataFrame) -> None:
+    """Strict mode: raise ``LoadRefused`` with an example if there is anything to quarantine."""
+    example = quarantined.first()
+    if example is not None:
+        raise LoadRefused(f"{example['reason']} in {example.asDict()}")

@@ -1,0 +1,105 @@
+"""Converting text columns to typed ones, and telling readable rows from unreadable ones."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions import cells
+from ledgerstar.functions.expressions import Sql, any_of, listed, literal, project
+from ledgerstar.operators.reshape import unfold
+
+
+@dataclass(frozen=True)
+class Field:
+    """How the text column ``source`` becomes the typed column ``name``.
+
+    ``reader`` gives null for text it cannot read, which is a fault called ``bad_reason``. Blank text is a fault
+    called ``blank_reason`` if there is one, and otherwise a missing value. A null cell is never a fault.
+    """
+
+    source: str
+    name: str
+    reader: Callable[[Sql], Sql]
+    bad_reason: str
+    blank_reason: str | None = None
+
+    @property
+    def text(self) -> str:
+        """The column that holds the verbatim text after ``parse``."""
+        return f"{self.source}_text"
+
+    @property
+    def is_blank(self) -> Sql:
+        return f"({self.name} IS NULL AND {cells.is_blank(self.text)})"
+
+    @property
+    def is_bad(self) -> Sql:
+        return f"({self.name} IS NULL AND NOT {cells.is_blank(self.text)})"
+
+    @property
+    def is_faulty(self) -> Sql:
+        return f"({self.name} IS NULL AND {self.text} IS NOT NULL)" if self.blank_reason else self.is_bad
+
+    @property
+    def fault(self) -> Sql:
+        """The reason why the cell is refused, or null."""
+        reason = f"if({self.is_bad}, {literal(self.bad_reason)}, {literal(self.blank_reason)})"
+        return f"if({self.is_faulty}, {reason}, NULL)"
+
+
+def date_field(source: str, name: str, reader: Callable[[Sql], Sql] = cells.serial_date) -> Field:
+    return Field(source, name, reader, "INVALID_DATE", "INVALID_DATE")
+
+
+def number_field(source: str, name: str, decimal_type: str = cells.RATIO, blank_reason: str | None = None) -> Field:
+    return Field(source, name, partial(cells.number, decimal_type=decimal_type), "BAD_NUMBER", blank_reason)
+
+
+def names(fields: Sequence[Field]) -> tuple[str, ...]:
+    return tuple(field.name for field in fields)
+
+
+def parse(rows: DataFrame, *steps: Sequence[Field]) -> DataFrame:
+    """Add the typed column of every field, and keep its text as ``field.text``.
+
+    Each step is computed inside a one-row generator. Catalyst would copy a plain projection into every later
+    filter and so parse each cell several times. A filter on an earlier step, such as the dates, still runs
+    before the later steps are parsed.
+    """
+    rows = rows.withColumnsRenamed({field.source: field.text for fields in steps for field in fields})
+    for fields in steps:
+        rows = unfold(rows, ["*"], [{field.name: field.reader(field.text) for field in fields}])
+    return rows
+
+
+def has_fault(fields: Sequence[Field]) -> Sql:
+    return any_of(field.is_faulty for field in fields)
+
+
+def readable_rows(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The typed rows in which no field has a fault."""
+    return parsed.where(f"NOT {has_fault(fields)}").drop(*(field.text for field in fields))
+
+
+def faults(fields: Sequence[Field]) -> Sql:
+    """All faults of a row, like ``period: INVALID_DATE; loans: BAD_NUMBER``."""
+    each = (f"concat('{field.source}: ', {field.fault})" for field in fields)
+    return f"concat_ws('; ', {listed(each)})"
+
+
+def unreadable_rows(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The rows with a fault, back as text, with their faults as ``reason``."""
+    return as_text(project(parsed.where(has_fault(fields)), "*", reason=faults(fields)), fields)
+
+
+def as_text(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Undo ``parse``."""
+    return parsed.drop(*names(fields)).withColumnsRenamed({field.text: field.source for field in fields})
+
+
+def unreadable_cells(parsed: DataFrame, fields: Sequence[Field], kept: Sequence[str]) -> DataFrame:
+    """One row per faulty cell, with ``column_name``, ``raw_value`` and ``reason``."""
+    variants = ({"column_name": literal(f.source), "raw_value": f.text, "reason": f.fault} for f in fields)
+    return unfold(parsed.where(has_fault(fields)), kept, variants).where("reason IS NOT NULL")

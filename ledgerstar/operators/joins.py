@@ -1,0 +1,122 @@
+"""Joins that hold up when one key has a large part of the rows, and joins that are only counted."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+
+from ledgerstar.functions.expressions import Sql, aggregate, any_column, count_where, listed, project, total
+
+ROWS_PER_SALT = 100_000
+_MOST_SALTS = 16_384
+# Any key beyond the hottest thousand has under a thousandth of the rows, and is joined unsalted.
+_MOST_HOT_KEYS = 1_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def lookup(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which any one key may hold most of ``rows``.
+
+    A ``side`` that is small enough is broadcast. Otherwise the keys of ``rows`` are counted first. Each hot key
+    is cut into salts of about ``rows_per_salt`` rows, and only its partners are repeated, once per salt. The
+    salt is a hash of ``spread_by``, columns that vary within a key, so a retried task salts its rows the same.
+    """
+    if fits_broadcast(side):
+        return rows.join(F.broadcast(side), list(on), how)
+
+    key = f"xxhash64({listed(on)})"
+    needed = f"least(ceil(count(*) / {rows_per_salt}), {_MOST_SALTS})"
+    hot = aggregate(project(rows, hot_key=key), ["hot_key"], salts=needed).where("salts > 1")
+    hot = F.broadcast(hot.orderBy(F.desc("salts"), "hot_key").limit(_MOST_HOT_KEYS))
+
+    def salted(frame: DataFrame, salt: Sql) -> DataFrame:
+        marked = project(frame, "*", hot_key=key).join(hot, "hot_key", "left")
+        return project(marked, "* EXCEPT (hot_key, salts)", salt=salt)
+
+    split = salted(rows, f"pmod(xxhash64({listed(spread_by)}), coalesce(salts, 1))")
+    repeated = salted(side, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return split.join(repeated, [*on, "salt"], how).drop("salt")
+
+
+def join_by_date(rows: DataFrame, per_date: DataFrame, how: str = "inner", day: str = "report_date") -> DataFrame:
+    """Join to a table that has at most one row per date.
+
+    The calendar bounds such a table however large the data grows (under 100,000 month ends, or 3 million days,
+    up to the year 9999), so it is broadcast. A shuffle would put all rows of a date into one task.
+    """
+    return rows.join(F.broadcast(per_date), day, how)
+
+
+@dataclass(frozen=True)
+class Partner:
+    """A table to left-join on the column ``on``. ``lacks`` names predicates for rows without some value."""
+
+    name: str
+    rows: DataFrame
+    on: str
+    lacks: Mapping[str, Sql] = field(default_factory=dict)
+
+
+def trial_join(rows: DataFrame, key: Sequence[str], partners: Sequence[Partner], by: Sequence[str] = ()) -> DataFrame:
+    """Count what left-joining ``rows`` to all partners would give, without building a joined row.
+
+    Both sides are reduced to counts per key and the counts are multiplied, so the fan-out that this is meant
+    to find costs nothing. Partners and ``by`` use columns of ``key``. Gives ``rows_before`` and ``rows_after``,
+    ``duplicate_joined_keys`` and, in joined rows, ``unmatched_rows`` (any partner), ``unmatched_<name>_rows``
+    and each count of ``lacks``, which includes the unmatched rows.
+    """
+    joined = aggregate(rows, key, copies="count(*)")
+    for partner in partners:
+        lacking = {name: count_where(predicate) for name, predicate in partner.lacks.items()}
+        matches = aggregate(partner.rows, [partner.on], **{f"{partner.name}_matches": "count(*)"}, **lacking)
+        if isinstance(rows.schema[partner.on].dataType, DateType):
+            joined = join_by_date(joined, matches, "left", partner.on)
+        else:
+            joined = joined.join(matches, partner.on, "left")
+
+    def fan_out(besides: Partner | None = None) -> Sql:
+        factors = (f"coalesce({partner.name}_matches, 1)" for partner in partners if partner is not besides)
+        return " * ".join(["copies", *factors])
+
+    counts = {
+        "rows_before": total("copies"),
+        "rows_after": total(fan_out()),
+        "duplicate_joined_keys": count_where(f"{fan_out()} > 1"),
+        "unmatched_rows": count_where(any_column((f"{p.name}_matches" for p in partners), "IS NULL"), fan_out()),
+    }
+    for partner in partners:
+        counts[f"unmatched_{partner.name}_rows"] = count_where(f"{partner.name}_matches IS NULL", fan_out())
+        counts |= {name: total(f"coalesce({name}, 1) * {fan_out(besides=partner)}") for name in partner.lacks}
+    return aggregate(joined, by, **counts)
+
+
+def link_profile(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row on a many-to-one link: ``child_rows, joined_rows, unmatched_rows, bad_parent_keys``.
+
+    A null key matches nothing. A parent key is bad if it is null or repeated, even if no child uses it.
+    """
+    sides = project(child, key=child_key, is_child="true").union(project(parent, key=parent_key, is_child="false"))
+    per_key = aggregate(sides, ["key"], children=count_where("is_child"), parents=count_where("NOT is_child"))
+    orphaned = "key IS NULL OR parents = 0"
+    return aggregate(
+        per_key,
+        child_rows=total("children"),
+        joined_rows=total(f"children * if({orphaned}, 1, parents)"),
+        unmatched_rows=count_where(orphaned, "children"),
+        bad_parent_keys=count_where("parents > if(key IS NULL, 0, 1)"),
+    )

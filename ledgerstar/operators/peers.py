@@ -1,0 +1,50 @@
+"""Comparing each entity of a history with all others of the same date.
+
+A window over a date would hold every entity in one task. These operators aggregate per date and join the few
+results back.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.arithmetic import amount_sum, ratio
+from ledgerstar.functions.expressions import Sql, aggregate, any_of, literal, project
+from ledgerstar.operators.joins import join_by_date
+from ledgerstar.operators.ranking import top_per_group
+from ledgerstar.operators.reshape import unfold
+
+
+def shares(history: DataFrame, entity: str, amounts: Mapping[str, Sql]) -> DataFrame:
+    """Each amount as a fraction of its date's total, under its name; null where that total is zero."""
+    totals = aggregate(history, ["report_date"], **{f"all_{n}": f"double(sum({a}))" for n, a in amounts.items()})
+    fractions = {name: ratio(amount, f"all_{name}") for name, amount in amounts.items()}
+    return project(join_by_date(history, totals), entity, "report_date", **fractions)
+
+
+def leaders(history: DataFrame, entity: str, values: Sequence[str]) -> DataFrame:
+    """Rows of ``report_date, measure, side, <entity>, value`` for all holders of the HIGHEST and LOWEST value."""
+    contests = [(value, side, best) for value in values for side, best in (("HIGHEST", "max"), ("LOWEST", "min"))]
+    extremes = aggregate(history, ["report_date"], **{f"{best}_{v}": f"{best}({v})" for v, _, best in contests})
+    holders = join_by_date(history, extremes).where(any_of(f"{v} = {best}_{v}" for v, _, best in contests))
+    variants = (
+        {"measure": literal(value), "side": literal(side), "value": value, "wins": f"{value} = {best}_{value}"}
+        for value, side, best in contests
+    )
+    entries = unfold(holders, ["report_date", entity], variants)
+    return entries.where("wins").select("report_date", "measure", "side", entity, "value")
+
+
+def concentration(history: DataFrame, entity: str, amount: str, count: int) -> DataFrame:
+    """Per date, the ``count`` largest entities, ties going to the least name, and what they hold.
+
+    Gives ``entity_count``, the list ``top_entities``, ``top_amount``, ``all_amount`` and ``top_share``.
+    """
+    totals = aggregate(history, ["report_date"], entity_count="count(*)", all_amount=amount_sum(amount))
+    largest = aggregate(
+        top_per_group(history, ["report_date"], [f"{amount} DESC", entity], count),
+        ["report_date"],
+        top_entities=f"sort_array(collect_list(struct(position, {entity}))).{entity}",
+        top_amount=amount_sum(amount),
+    )
+    return project(join_by_date(largest, totals), "*", top_share=ratio("top_amount", "all_amount"))

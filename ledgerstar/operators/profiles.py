@@ -1,0 +1,135 @@
+"""Profiles of keys, calendars and values: the counts that audits and check suites are made of.
+
+Each takes one pass. Distinct counts come from aggregating twice, first per key or period, so a hot key is
+reduced before the shuffle. Where an operator takes ``weight``, each row stands for that many equal rows; where
+it takes further ``counts``, these are additive aggregates that are carried through the same pass.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.expressions import Sql, aggregate, count_where, literal, project, total
+from ledgerstar.functions.periods import Grain, Span
+from ledgerstar.operators.conversion import Field
+from ledgerstar.operators.reshape import unfold
+
+
+def key_profile(rows: DataFrame, key: Sequence[str], *, weight: Sql = "1", **counts: Sql) -> DataFrame:
+    """One row: ``row_count``, ``key_count`` and ``duplicate_keys`` (groups, not surplus rows).
+
+    Nulls in a key group together.
+    """
+    per_key = aggregate(rows, key, row_count=f"sum({weight})", **counts)
+    return aggregate(
+        per_key,
+        key_count="count(*)",
+        duplicate_keys=count_where("row_count > 1"),
+        **{name: total(name) for name in ("row_count", *counts)},
+    )
+
+
+def calendar_profile(
+    rows: DataFrame,
+    grain: Grain,
+    by: Sequence[str] = (),
+    *,
+    day: str = "report_date",
+    is_label: Callable[[Sql], Sql] | None = None,
+    weight: Sql = "1",
+    gaps_if_undated: int | None = None,
+    **counts: Sql,
+) -> DataFrame:
+    """Whether the dates of each group form a whole calendar.
+
+    Gives ``row_count``, ``invalid_dates`` (null ones) and, over the dated rows, ``first_date``, ``last_date``,
+    ``bad_label_rows`` (failing ``is_label``; by default, off the period end), ``period_count``,
+    ``duplicate_periods`` and ``missing_periods``. The last is ``gaps_if_undated`` for a group without dates.
+    """
+    per_period = aggregate(
+        project(rows, "*", period_no=grain.number(day)),
+        [*by, "period_no"],
+        row_count=f"sum({weight})",
+        first_date=f"min({day})",
+        last_date=f"max({day})",
+        bad_label_rows=count_where(f"NOT {(is_label or grain.is_end)(day)}", weight),
+        **counts,
+    )
+    return aggregate(
+        per_period,
+        by,
+        row_count=total("row_count"),
+        invalid_dates=count_where("period_no IS NULL", "row_count"),
+        first_date="min(first_date)",
+        last_date="max(last_date)",
+        bad_label_rows=total("bad_label_rows"),
+        period_count="count(period_no)",
+        duplicate_periods=count_where("period_no IS NOT NULL AND row_count > 1"),
+        missing_periods=f"coalesce(max(period_no) - min(period_no) + 1 - count(period_no), {literal(gaps_if_undated)})",
+        **{name: total(name) for name in counts},
+    )
+
+
+def covers_exactly(span: Span, grain: Grain) -> Sql:
+    """Over a ``calendar_profile``: one row for each period of ``span`` and no other, with the span's own ends."""
+    periods = span.periods(grain)
+    return f"(row_count = {periods} AND period_count = {periods} AND {span.wrong_ends('first_date', 'last_date')} = 0)"
+
+
+def column_profiles(
+    rows: DataFrame, label: str, profiles: Mapping[str, Mapping[str, Sql]], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and profile, where each profile gives its own aggregates for the same output columns.
+
+    The input is aggregated while still wide; only the few result rows are unfolded.
+    """
+    wide = {
+        f"{name}_{index}": value for index, profile in enumerate(profiles.values()) for name, value in profile.items()
+    }
+    variants = (
+        {label: literal(title), **{name: f"{name}_{index}" for name in profile}}
+        for index, (title, profile) in enumerate(profiles.items())
+    )
+    return unfold(aggregate(rows, by, **wide), by, variants)
+
+
+def value_counts(field: Field, weight: Sql = "1") -> dict[str, Sql]:
+    """Aggregates over a parsed number field: all cells, and the blank, bad, negative and zero ones."""
+    return {
+        "rows_checked": total(weight),
+        "missing_count": count_where(field.is_blank, weight),
+        "cast_fail_count": count_where(field.is_bad, weight),
+        "negative_count": count_where(f"{field.name} < 0", weight),
+        "zero_count": count_where(f"{field.name} = 0", weight),
+    }
+
+
+def null_profile(rows: DataFrame) -> DataFrame:
+    """One row per column, also for an empty table: ``column_name, data_type, row_count, null_count``."""
+    profiles = {
+        name: {"data_type": literal(data_type), "row_count": "count(*)", "null_count": f"count(*) - count(`{name}`)"}
+        for name, data_type in rows.dtypes
+    }
+    return column_profiles(rows, "column_name", profiles)
+
+
+def breaks_pattern(is_missing: Sql, is_due: Sql) -> Sql:
+    """Missing where a value is due, or present where none is. It finds a moved blank, which no total shows."""
+    return f"(({is_missing}) = ({is_due}))"
+
+
+def availability(
+    rows: DataFrame, grain: Grain, by: Sequence[str], series: Mapping[str, str], day: str = "report_date"
+) -> DataFrame:
+    """Per group and ``metric``: the distinct dates with a value, the first and last, and the ``gaps`` between."""
+    seen = {column: f"if(count({column}) > 0, {day}, NULL)" for column in series.values()}
+    profiles = {
+        metric: {
+            "valid_dates": f"count({column})",
+            "first_date": f"min({column})",
+            "last_date": f"max({column})",
+            "gaps": f"{grain.count(f'min({column})', f'max({column})')} - count({column})",
+        }
+        for metric, column in series.items()
+    }
+    return column_profiles(aggregate(rows, [*by, day], **seen), "metric", profiles, by)

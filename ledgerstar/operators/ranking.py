@@ -1,0 +1,46 @@
+"""First, latest and ranked rows, none of which sends a whole group to one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+
+from ledgerstar.functions.expressions import Sql, listed, project
+from ledgerstar.sources.scratch import materialize
+
+# monotonically_increasing_id() keeps the row's index within its partition in its lower 33 bits.
+_INDEX_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+
+
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Sql], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in ``position``.
+
+    Spark applies the limit before the shuffle too, so a hot group sends ``count`` rows per task. The hash in
+    front of the group columns lets both sorts decide on their eight-byte prefix instead of comparing rows.
+    """
+    window = f"PARTITION BY xxhash64({listed(by)}), {listed(by)} ORDER BY {listed(order)}"
+    return project(rows, "*", position=f"row_number() OVER ({window})").where(f"position <= {count}")
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """For each key, the one whole row that is greatest in the ``recency`` columns; nulls are least."""
+    return top_per_group(rows, key, [f"{column} DESC" for column in recency], 1).drop("position")
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows of a table, numbered from 1 in a first column ``position``."""
+    return project(rows.orderBy(*order).limit(count), f"int({_INDEX_IN_PARTITION} + 1) AS position", "*")
+
+
+def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Number all rows from 1 in ``position``, by a distributed sort instead of a single-partition window.
+
+    Each sorted range numbers its own rows, and one count per range turns these into positions. The ranges are
+    sampled, so the sorted rows are written once to make the counts and the result see the same ones.
+    """
+    ranged = project(rows.orderBy(*order), "*", range_no="spark_partition_id()", range_index=_INDEX_IN_PARTITION)
+    ranged = materialize(ranged)
+    sizes = dict(ranged.groupBy("range_no").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    position = f"array({listed(f'{start}L' for start in starts)})[range_no] + range_index"
+    return project(ranged, "* EXCEPT (range_no, range_index)", position=position)

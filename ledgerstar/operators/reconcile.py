@@ -1,0 +1,63 @@
+"""Comparing two tables in both directions with one shuffle, repeats and nulls included."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.expressions import aggregate, count_where, literal, project, total
+from ledgerstar.operators.reshape import melt, union_all
+
+_SIDE_COUNTS = {"left_rows": count_where("is_left"), "right_rows": count_where("NOT is_left")}
+
+
+def _both_sides(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return union_all([project(left, *columns, is_left="true"), project(right, *columns, is_left="false")])
+
+
+def content_counts(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct content of ``columns``, with how often each side holds it: ``left_rows, right_rows``."""
+    return aggregate(_both_sides(left, right, columns), columns, **_SIDE_COUNTS)
+
+
+def surplus_rows(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bag difference: the contents that ``left`` holds more often than ``right``, with their ``surplus``."""
+    counts = content_counts(left, right, columns).where("left_rows > right_rows")
+    return project(counts, *columns, surplus="left_rows - right_rows")
+
+
+def reconcile_rows(left: DataFrame, right: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``left_rows``, ``right_rows`` and both bag differences, ``only_in_left`` and ``only_in_right``."""
+    return aggregate(
+        content_counts(left, right, [*by, *columns]),
+        by,
+        left_rows=total("left_rows"),
+        right_rows=total("right_rows"),
+        only_in_left=total("greatest(left_rows - right_rows, 0)"),
+        only_in_right=total("greatest(right_rows - left_rows, 0)"),
+    )
+
+
+def reconcile_by_key(left: DataFrame, right: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """One row on pairing both sides by ``key``, where a null key matches nothing.
+
+    Gives ``matched_pairs``, ``only_in_left``, ``only_in_right`` and ``<value>_mismatches`` for ``values`` of one
+    type. Pairs are counted and never built: those that differ are all pairs less those with equal values.
+    """
+    cells = melt(_both_sides(left, right, [key, *values]), [key, "is_left"], {name: name for name in values})
+    per_value = aggregate(cells, [key, "measure", "value"], **_SIDE_COUNTS)
+    per_key = aggregate(
+        per_value,
+        [key, "measure"],
+        left_rows="sum(left_rows)",
+        right_rows="sum(right_rows)",
+        pairs=f"if({key} IS NULL, 0, sum(left_rows) * sum(right_rows))",
+        equal_pairs=f"if({key} IS NULL, 0, sum(left_rows * right_rows))",
+    )
+    once = f"measure = {literal(values[0])}"
+    return aggregate(
+        per_key,
+        matched_pairs=count_where(once, "pairs"),
+        only_in_left=count_where(f"{once} AND pairs = 0", "left_rows"),
+        only_in_right=count_where(f"{once} AND pairs = 0", "right_rows"),
+        **{f"{name}_mismatches": count_where(f"measure = {literal(name)}", "pairs - equal_pairs") for name in values},
+    )

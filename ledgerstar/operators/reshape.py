@@ -1,0 +1,34 @@
+"""Turning columns into rows, and several tables into one."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import Sql, listed, literal, project, record
+
+
+def unfold(rows: DataFrame, kept: Sequence[Sql], variants: Iterable[Mapping[str, Sql]]) -> DataFrame:
+    """One output row per input row and variant; every variant names the same columns."""
+    return rows.selectExpr(*kept, f"inline(array({listed(record(variant) for variant in variants)}))")
+
+
+def melt(rows: DataFrame, kept: Sequence[Sql], values: Mapping[str, Sql], label: str = "measure") -> DataFrame:
+    """Long rows of ``label`` and ``value``, one per entry of ``values``. Nulls are kept."""
+    return unfold(rows, kept, ({label: literal(name), "value": value} for name, value in values.items()))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def stack_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_all`` with a first column ``tag`` that says where each row came from."""
+    return union_all(project(frame, f"{literal(name)} AS {tag}", "*") for name, frame in frames.items())
+
+
+def placeholders(spark: SparkSession, columns: Sequence[str], groups: Iterable[Sequence[str]]) -> DataFrame:
+    """One row per group that a report must show. Added before aggregating, they keep empty groups in it."""
+    values = listed(f"({listed(literal(label) for label in group)})" for group in groups)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS placeholders({listed(columns)})")

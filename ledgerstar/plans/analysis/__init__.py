@@ -1,0 +1 @@
+"""Comparisons of banks with each other and with their own past."""

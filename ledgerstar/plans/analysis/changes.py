@@ -1,0 +1,109 @@
+"""Changes over time, and the make-up of the balances. A null ``bank_code`` stands for all banks together."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.arithmetic import AMOUNT_SUM, billions, growth, hundredths_between, ratio, stable_ratio
+from ledgerstar.functions.expressions import Sql, aggregate, listed, literal, project
+from ledgerstar.functions.periods import Grain
+from ledgerstar.model.layout import (
+    BANK_KEY,
+    HEADLINE_AMOUNTS,
+    HOUSING_LOANS,
+    MONTHLY,
+    MONTHLY_AMOUNTS,
+    QUARTERLY,
+    REPORTED_RATIOS,
+)
+from ledgerstar.model.measures import MACRO_MEASURES, values_of
+from ledgerstar.model.star import Model
+from ledgerstar.operators.history import earlier, totals_by_date, with_totals
+from ledgerstar.operators.joins import join_by_date
+from ledgerstar.operators.reshape import melt, unfold, union_all
+
+_LOANS_AND_DEPOSITS = ("loans_million", "deposits_million")
+_FEWEST_OBSERVATIONS = 3
+
+
+def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Give the change in assets, loans and deposits since exactly a month and exactly a year earlier."""
+    history = with_totals(Model(spark, data_dir, warehouse).table(MONTHLY.fact), "bank_code", HEADLINE_AMOUNTS)
+    history = project(history, "*", month_no=Grain.MONTH.number("report_date"))
+    spans, amounts = {"month": 1, "year": 12}, f"struct({listed(HEADLINE_AMOUNTS)})"
+    before = {f"{span}_ago": earlier(amounts, ["bank_code"], "month_no", months) for span, months in spans.items()}
+
+    def changes(amount: str) -> dict[str, Sql]:
+        columns = {"metric": literal(amount.removesuffix("_million")), "amount_million": amount}
+        for span in spans:
+            columns[f"{span}_change_million"] = f"CAST({amount} - {span}_ago.{amount} AS {AMOUNT_SUM})"
+            columns[f"{span}_change_pct"] = f"100 * {growth(amount, f'{span}_ago.{amount}')}"
+        return columns
+
+    return unfold(project(history, "*", **before), BANK_KEY, map(changes, HEADLINE_AMOUNTS))
+
+
+def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Give the change in ratios, interest rates and inflation since the previous period, in percentage points."""
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: _LOANS_AND_DEPOSITS})
+
+    def series(history: DataFrame, grain: Grain, values: dict[str, Sql], bank: Sql = "bank_code") -> DataFrame:
+        kept = [f"{bank} AS bank_code", "report_date", f"{grain.number('report_date')} AS period_no"]
+        return melt(history, kept, {name: f"double({value})" for name, value in values.items()})
+
+    balances = with_totals(model.table(MONTHLY.fact), "bank_code", _LOANS_AND_DEPOSITS)
+    fractions = [
+        series(balances, Grain.MONTH, {"loan_to_deposit": stable_ratio(*_LOANS_AND_DEPOSITS)}),
+        series(model.table(MONTHLY.macro_fact), Grain.MONTH, values_of(MACRO_MEASURES), bank="string(NULL)"),
+        series(model.table(QUARTERLY.fact), Grain.QUARTER, values_of(REPORTED_RATIOS)),
+    ]
+    prior = earlier("value", ["bank_code", "measure"], "period_no", 1)
+    compared = project(union_all(fractions), "measure", *BANK_KEY, "value", prior_value=prior)
+    return project(compared, "*", change_points=hundredths_between("value", "prior_value"))
+
+
+def component_mix(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Split loans and deposits into their components and a remainder. Shares of all banks are shares of sums."""
+    amounts = [amount for amount in MONTHLY_AMOUNTS if amount != "assets_million"]
+    covered = f"{HOUSING_LOANS} + business_loans_million"
+    return project(
+        with_totals(Model(spark, data_dir, warehouse).table(MONTHLY.fact), "bank_code", amounts),
+        *BANK_KEY,
+        housing_share=ratio(HOUSING_LOANS, "loans_million"),
+        business_share=ratio("business_loans_million", "loans_million"),
+        covered_share=ratio(covered, "loans_million"),
+        other_share=ratio(f"loans_million - ({covered})", "loans_million"),
+        household_deposit_share=ratio("household_deposits_million", "deposits_million"),
+    )
+
+
+def measure_spread(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Show per month the gap between loans and deposits, and the bank bill rate over the target in basis points."""
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: _LOANS_AND_DEPOSITS})
+    totals = totals_by_date(model.table(MONTHLY.fact), _LOANS_AND_DEPOSITS)
+    return project(
+        join_by_date(totals, model.table(MONTHLY.macro_fact), "left"),
+        "report_date",
+        **values_of(["total_loans", "total_deposits"]),
+        loans_less_deposits=billions("loans_million - deposits_million"),
+        bill_spread_bp=f"CAST({hundredths_between('bank_bill_3m_pct', 'cash_rate_target_pct')} AS decimal(20,4))",
+    )
+
+
+def loan_rate_sensitivity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Fit each bank's monthly loan growth, in per cent, to the cash rate target. It is descriptive, not causal."""
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: ["loans_million"]})
+    loans = model.table(MONTHLY.fact).where("loans_million > 0")
+    loans = project(loans, *BANK_KEY, "loans_million", month_no=Grain.MONTH.number("report_date"))
+    paired = project(loans, "*", before=earlier("loans_million", ["bank_code"], "month_no", 1)).where("before IS NOT NULL")
+    observations = join_by_date(
+        project(paired, *BANK_KEY, y=f"100 * {stable_ratio('loans_million - before', 'before')}"),
+        project(model.table(MONTHLY.macro_fact), "report_date", x="double(cash_rate_target_pct)"),
+    )
+    can_fit = f"count(*) >= {_FEWEST_OBSERVATIONS} AND min(x) < max(x)"
+    return aggregate(
+        observations,
+        ["bank_code"],
+        observations="count(*)",
+        slope=f"if({can_fit}, regr_slope(y, x), NULL)",
+        intercept=f"if({can_fit}, regr_intercept(y, x), NULL)",
+        r_squared=f"if({can_fit} AND min(y) < max(y), regr_r2(y, x), NULL)",
+    )

@@ -1,0 +1,106 @@
+"""Each bank among the mapped banks of the same date. Shares are of those banks, not of the whole market."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerstar.functions.arithmetic import hundredths_between, stable_ratio
+from ledgerstar.functions.cells import RATIO
+from ledgerstar.functions.expressions import project
+from ledgerstar.model.layout import BANK_KEY, HOUSING_LOANS, MONTHLY, QUARTERLY, REPORTED_RATIOS
+from ledgerstar.model.measures import Selection
+from ledgerstar.model.star import Model
+from ledgerstar.operators import clustering, peers
+from ledgerstar.operators.profiles import column_profiles
+from ledgerstar.sources.scratch import materialize
+
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+# A KLL sketch of this size is exact up to that many values, and within about 0.1% of the rank beyond.
+_SKETCH_SIZE = 4096
+# Clustering stops once at most this part of the banks is nearer another group's mean than its own.
+_UNSETTLED_BANKS = 0.01
+
+
+def peer_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Give each bank its share of six balances in every month."""
+    balances = {
+        "assets_share": "assets_million",
+        "loans_share": "loans_million",
+        "deposits_share": "deposits_million",
+        "housing_share": HOUSING_LOANS,
+        "business_share": "business_loans_million",
+        "household_deposits_share": "household_deposits_million",
+    }
+    return peers.shares(Model(spark, data_dir, warehouse).table(MONTHLY.fact), "bank_code", balances)
+
+
+def measure_leaders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Name the highest and lowest bank for every balance and published ratio on every date, keeping ties."""
+    model = Model(spark, data_dir, warehouse)
+    balances = {name: f"{name}_million" for name in ("assets", "loans", "deposits", "business_loans", "household_deposits")}
+    balances["housing_loans"] = HOUSING_LOANS
+    monthly = peers.leaders(project(model.table(MONTHLY.fact), *BANK_KEY, **balances), "bank_code", list(balances))
+    quarterly = peers.leaders(model.table(QUARTERLY.fact), "bank_code", REPORTED_RATIOS)
+    return project(monthly.union(quarterly), "* EXCEPT (value)", value="CAST(value AS decimal(24,6))")
+
+
+def top_two_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Track concentration as the combined asset share of the two largest banks in every month."""
+    return project(
+        peers.concentration(Model(spark, data_dir, warehouse).table(MONTHLY.fact), "bank_code", "assets_million", 2),
+        "report_date",
+        bank_count="entity_count",
+        first_bank="get(top_entities, 0)",
+        second_bank="get(top_entities, 1)",
+        top_assets_million="top_amount",
+        all_assets_million="all_amount",
+        top_share="top_share",
+    )
+
+
+def peer_range(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Measure how far apart the banks are on each published ratio in every quarter, in percentage points."""
+    fact = Model(spark, data_dir, warehouse).table(QUARTERLY.fact)
+    extremes = {r: {"bank_count": f"count({r})", "lowest": f"min({r})", "highest": f"max({r})"} for r in REPORTED_RATIOS}
+    points = f"CAST({hundredths_between('highest', 'lowest')} AS decimal(20,4))"
+    return project(column_profiles(fact, "measure", extremes, by=["report_date"]), "*", range_points=points)
+
+
+def approx_ratio_quantiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Estimate the quartiles of each published ratio across banks in every quarter, as peer benchmarks.
+
+    Ratios are sketched as whole millionths, so that every estimate is exactly a value that some bank published.
+    """
+    fact = Model(spark, data_dir, warehouse).table(QUARTERLY.fact)
+    sketches = {
+        name: {"bank_count": f"count({name})", "sketch": f"kll_sketch_agg_bigint(bigint({name} * 1000000), {_SKETCH_SIZE})"}
+        for name in REPORTED_RATIOS
+    }
+    quartiles = {
+        name: f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.000001 AS {RATIO})"
+        for name, rank in _QUARTILES.items()
+    }
+    groups = column_profiles(fact, "measure", sketches, by=["report_date"]).where("bank_count > 0")
+    return project(groups, "* EXCEPT (sketch)", **quartiles)
+
+
+def bank_peer_clusters(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, month: str | None = None, groups: int = 4
+) -> DataFrame:
+    """Learn peer groups from the lending and funding mix of a month, so that banks are compared with their like.
+
+    K-means starts from the usual manual grouping, equal bands by housing share, and can only improve on it.
+    """
+    model = Model(spark, data_dir, warehouse)
+    day = Selection.of_month(model.release, month).period_end(model.release.calendar)
+    mix = {
+        "housing_share": stable_ratio(HOUSING_LOANS, "loans_million"),
+        "business_share": stable_ratio("business_loans_million", "loans_million"),
+        "household_share": stable_ratio("household_deposits_million", "deposits_million"),
+    }
+    active = model.table(MONTHLY.fact).where(F.col("report_date") == day).where("loans_million > 0 AND deposits_million > 0")
+    clipped = {name: f"least(greatest({share}, 0D), 1D)" for name, share in mix.items()}
+    banks, features = materialize(project(active, "bank_code", **clipped)), list(mix)
+
+    bands = clustering.band_centres(banks, features, [F.asc("housing_share"), F.asc("bank_code")], groups)
+    centres = clustering.fit_centres(banks, features, bands, _UNSETTLED_BANKS)
+    return project(banks, "*", peer_group=clustering.nearest_centre(features, centres))

@@ -1,0 +1 @@
+"""Audits of the raw tables. They only count and list; none repairs or drops a value."""

@@ -1,0 +1,77 @@
+"""Help for whoever keeps the bank mapping: what is wrong in it, what it misses, and what belongs together."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.cells import blank_to_null, is_blank
+from ledgerstar.functions.expressions import aggregate, any_of, count_where, listed, pass_if, project, total
+from ledgerstar.model.layout import BANK_COLUMNS, MONTHLY, PERIOD, RECENCY
+from ledgerstar.model.staging import match_banks, usable_mapping, weighted_mapping
+from ledgerstar.model.star import Model
+from ledgerstar.operators.components import connected_components
+from ledgerstar.operators.conversion import parse
+from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.reshape import union_all
+from ledgerstar.plans.build.star import build_dim_bank
+from ledgerstar.sources.raw import read_table
+
+
+def unmapped_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the institutions whose monthly rows match no bank in the mapping, and so never reach the model."""
+    banks = weighted_mapping(read_table(spark, data_dir, "bank_mapping"))
+    unmapped = match_banks(read_table(spark, data_dir, MONTHLY.raw), banks, "left_anti")
+    return aggregate(
+        project(parse(unmapped, [PERIOD]), "*", abn="nullif(bank_abn, '')"),
+        ["abn"],
+        row_count="count(*)",
+        first_date="min(report_date)",
+        last_date="max(report_date)",
+        latest_name=f"max_by(institution_name, struct({listed(RECENCY)}))",
+    )
+
+
+def bank_dimension_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the bank dimension, and fail each code that is repeated, incomplete or shares an identifier.
+
+    Also counts the monthly rows of each code, and those among them that bear none of its names.
+    """
+    model = Model(spark, data_dir, warehouse)
+    # Inside a struct the null code joins like any other.
+    banks = project(build_dim_bank(model), "*", code="struct(bank_code)")
+    known_names = project(banks, "code", name=blank_to_null("bank_name"), is_known="true").distinct()
+    identifiers = project(usable_mapping(banks), "bank_abn", code="struct(bank_code)").distinct()
+    shared = aggregate(identifiers, ["bank_abn"], codes="count(*)").where("codes > 1")
+
+    reported = aggregate(_named_rows(model.raw(MONTHLY.raw)), ["bank_abn", "name"], reports="count(*)")
+    reported = lookup(reported, identifiers, ["bank_abn"], spread_by=["name"])
+    evidence = [
+        project(banks, "code", has_blank=any_of(map(is_blank, BANK_COLUMNS))),
+        project(lookup(identifiers, shared, ["bank_abn"], "left", spread_by=["code"]), "code", codes="coalesce(codes, 1)"),
+        lookup(reported, known_names, ["code", "name"], "left", spread_by=["bank_abn"]),
+    ]
+    counts = aggregate(
+        project(union_all(evidence), "*", bank_code="code.bank_code"),
+        ["bank_code"],
+        mapping_rows="count(has_blank)",
+        blank_rows=count_where("has_blank"),
+        abn_count="count(codes)",
+        shared_abns=count_where("codes > 1"),
+        raw_rows=total("reports"),
+        name_drift_rows=count_where("name IS NOT NULL AND is_known IS NULL", "reports"),
+    )
+    return project(counts, "*", status=pass_if("mapping_rows = 1", "blank_rows = 0", "shared_abns = 0"))
+
+
+def institution_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group identifiers that a chain of shared names links: renamings, new registrations and typing errors."""
+    memberships = project(
+        _named_rows(read_table(spark, data_dir, MONTHLY.raw)),
+        member="bank_abn",
+        link="coalesce('name ' || name, 'only ' || bank_abn)",
+    )
+    return project(connected_components(memberships), abn="member", lineage_abn="least_member", lineage_size="member_count")
+
+
+def _named_rows(raw: DataFrame) -> DataFrame:
+    """The trimmed identifier and name of each panel row that has an identifier."""
+    named = project(raw, bank_abn=blank_to_null("abn"), name=blank_to_null("institution_name"))
+    return named.where("bank_abn IS NOT NULL")

@@ -1,0 +1,146 @@
+"""Audits of the raw monthly and quarterly bank panels."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerstar.functions import cells
+from ledgerstar.functions.expressions import aggregate, count_where, first_label, project
+from ledgerstar.functions.periods import Grain, is_month_start, is_quarter_label
+from ledgerstar.model import price_sheets
+from ledgerstar.model.layout import BANK_KEY, LIQUIDITY_RATIOS, MONTHLY, PANELS, PERIOD, QUARTERLY, RECENCY, Panel
+from ledgerstar.model.staging import parsed_pairs, weighted_mapping
+from ledgerstar.operators.checks import issue_report
+from ledgerstar.operators.conversion import Field, number_field, parse
+from ledgerstar.operators.profiles import availability, calendar_profile, column_profiles, key_profile, value_counts
+from ledgerstar.operators.ranking import top_rows
+from ledgerstar.operators.reshape import stack_tagged, union_all
+from ledgerstar.sources.raw import read_table
+
+# The quarterly audits read amounts and ratios alike, with six decimals.
+_AUDITED_VALUES = {
+    MONTHLY: MONTHLY.values,
+    QUARTERLY: tuple(number_field(field.source, field.source, "decimal(20,6)") for field in QUARTERLY.values),
+}
+# A theta sketch with 2^14 entries is exact up to that many values, and has a standard error of 0.8% beyond.
+_SKETCH_SIZE_LOG2 = 14
+
+
+def raw_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Show the most recently loaded monthly rows verbatim, to see what the conversion rules must handle."""
+    shown = ("row_id", "period", "abn", "institution_name", "loans", "deposits")
+    rows = read_table(spark, data_dir, MONTHLY.raw).selectExpr("loaded_at", *shown)
+    return top_rows(rows, [F.desc(column) for column in RECENCY], count).drop("loaded_at")
+
+
+def approx_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up the monthly panel per year and overall: exact rows and dates, estimated distinct institutions.
+
+    Only sketches are shuffled, and the overall row merges those of the years.
+    """
+    texts = project(read_table(spark, data_dir, MONTHLY.raw), "period", abn=cells.trimmed("abn")).where("abn <> ''")
+    rows = project(parse(texts, [PERIOD]).where("report_date IS NOT NULL"), "*", calendar_year="year(report_date)")
+    sketched = {"institutions": "abn", "institution_months": "xxhash64(abn, last_day(report_date))"}
+    years = aggregate(
+        rows,
+        ["calendar_year"],
+        row_count="count(*)",
+        first_date="min(report_date)",
+        last_date="max(report_date)",
+        **{name: f"theta_sketch_agg({value}, {_SKETCH_SIZE_LOG2})" for name, value in sketched.items()},
+    )
+    return aggregate(
+        project(years, "* EXCEPT (calendar_year)", calendar_year="explode(array(calendar_year, NULL))"),
+        ["calendar_year"],
+        row_count="sum(row_count)",
+        first_date="min(first_date)",
+        last_date="max(last_date)",
+        **{name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_SIZE_LOG2}))" for name in sketched},
+    )
+
+
+def top_duplicate_keys(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """List the most repeated pairs of verbatim identifier and period in the monthly panel, and count them all."""
+    keys = aggregate(read_table(spark, data_dir, MONTHLY.raw), ["abn", "period"], duplicate_count="count(*)")
+    repeated = keys.where("duplicate_count > 1")
+    worst = top_rows(repeated, [F.desc("duplicate_count"), F.asc_nulls_last("abn"), F.asc_nulls_last("period")], count)
+    return worst.withColumn("total_groups", aggregate(repeated, groups="count(*)").scalar())
+
+
+def serial_date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each distinct date text of the panels and price sheets converts, and which labels it meets."""
+    texts = {panel.name: project(read_table(spark, data_dir, panel.raw), date_text="period") for panel in PANELS}
+    detail = price_sheets.data_rows(read_table(spark, data_dir, "raw_cpi_detail"))
+    stacked = stack_tagged("source", texts | {"detail": project(detail, date_text="period_raw")})
+    counted = aggregate(stacked, ["source", "date_text"], row_count="count(*)")
+    verdicts = {
+        "BLANK": cells.is_blank("date_text"),
+        "MALFORMED": f"NOT {cells.is_written_as_number('date_text')}",
+        "OUT_OF_RANGE": "day IS NULL",
+        "DIGITS": cells.is_digits("date_text"),
+    }
+    return project(
+        project(counted, "*", day=cells.serial_date("date_text")),
+        *counted.columns,
+        verdict=first_label(verdicts, "'NUMERIC'"),
+        report_date="day",
+        month_end=Grain.MONTH.end("day"),
+        quarter_end=Grain.QUARTER.end("day"),
+        is_month_start=is_month_start("day"),
+        is_month_end=Grain.MONTH.is_end("day"),
+        is_quarter_end=Grain.QUARTER.is_end("day"),
+        is_quarter_label=is_quarter_label("day"),
+    )
+
+
+def audit_bank_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every mapped bank how many raw rows match it and whether its reporting calendar is whole."""
+    every_bank = project(read_table(spark, data_dir, "bank_mapping"), "bank_code", copies="0L")
+    calendars = {}
+    for panel in PANELS:
+        pairs = _pairs(spark, data_dir, panel, [PERIOD], "bank_code")
+        calendars[panel.name] = calendar_profile(union_all([pairs, every_bank]), panel.grain, ["bank_code"], weight="copies")
+    return stack_tagged("source", calendars).withColumnRenamed("row_count", "matched_rows")
+
+
+def audit_bank_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the blank, unreadable, negative and zero cells of each amount and ratio of the mapped banks."""
+    profiles = {}
+    for panel, fields in _AUDITED_VALUES.items():
+        counts = {field.source: value_counts(field, "copies") for field in fields}
+        profiles[panel.name] = column_profiles(_pairs(spark, data_dir, panel, fields), "metric", counts)
+    return stack_tagged("source", profiles)
+
+
+def audit_quarterly_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the publication date and the institution's own date of the quarterly panel against each other."""
+    issues = {
+        "invalid_period_dates": "report_date IS NULL",
+        "invalid_entity_dates": "entity_quarter_end IS NULL",
+        "period_not_quarter_end": f"NOT {Grain.QUARTER.is_end('report_date')}",
+        "entity_not_quarter_end": f"NOT {Grain.QUARTER.is_end('entity_quarter_end')}",
+        "period_entity_mismatch": "report_date <> entity_quarter_end",
+    }
+    counts = key_profile(
+        _pairs(spark, data_dir, QUARTERLY, QUARTERLY.dates, "bank_code"),
+        BANK_KEY,
+        weight="copies",
+        **{name: count_where(issue, "copies") for name, issue in issues.items()},
+    )
+    repeats = "duplicate_bank_period_groups"
+    return issue_report(counts.withColumnRenamed("duplicate_keys", repeats), [*issues, repeats])
+
+
+def liquidity_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each bank when each liquidity ratio was reported, and how many quarters are missing in between."""
+    ratios = [field for field in _AUDITED_VALUES[QUARTERLY] if field.source in LIQUIDITY_RATIOS.values()]
+    pairs = _pairs(spark, data_dir, QUARTERLY, [PERIOD, *ratios], "bank_code")
+    reported = availability(pairs, Grain.QUARTER, ["bank_code"], LIQUIDITY_RATIOS)
+    return reported.withColumnRenamed("valid_dates", "valid_quarters")
+
+
+def _pairs(spark: SparkSession, data_dir: str, panel: Panel, fields: Sequence[Field], *by: str) -> DataFrame:
+    """The mapped rows of a panel with ``fields`` parsed, each standing for ``copies`` pairs with a mapping row."""
+    banks = weighted_mapping(read_table(spark, data_dir, "bank_mapping"), *by)
+    return parsed_pairs(read_table(spark, data_dir, panel.raw), banks, fields)

@@ -1,0 +1,35 @@
+"""A gate on the raw tables as a whole."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import literal, pass_if, project
+from ledgerstar.operators.profiles import column_profiles
+from ledgerstar.operators.reshape import stack_tagged
+from ledgerstar.session import concurrently
+from ledgerstar.sources import raw
+
+
+def raw_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every raw table stores each declared column in its declared type, and count its nulls.
+
+    Jobs read with a declared schema, under which a column that went missing would only look empty.
+    """
+
+    def audit(table: str) -> DataFrame:
+        stored = spark.read.parquet(raw.location(data_dir, table))
+        types = dict(stored.dtypes)
+        profiles = {
+            column: {
+                "declared_type": literal(declared),
+                "stored_type": f"string({literal(types.get(column))})",
+                "row_count": "count(*)",
+                "null_count": f"count(*) - count({column if column in types else 'NULL'})",
+            }
+            for column, declared in raw.read_table(spark, data_dir, table).dtypes
+        }
+        return column_profiles(stored, "column_name", profiles)
+
+    audits = dict(zip(raw.SCHEMAS, concurrently(spark, *(partial(audit, table) for table in raw.SCHEMAS))))
+    return project(stack_tagged("table_name", audits), "*", status=pass_if("stored_type = declared_type"))

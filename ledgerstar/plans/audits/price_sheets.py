@@ -1,0 +1,212 @@
+"""Audits of the wide sheets of prices by category."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import aggregate, count_where, differs, literal, project, total
+from ledgerstar.functions.periods import Grain, Span, is_quarter_label
+from ledgerstar.model import price_sheets as sheets
+from ledgerstar.model.layout import CPI_QUARTERLY, QUARTERLY, SHEET_DATE
+from ledgerstar.model.price_sheets import CELL, CHANGE, COLUMN, CONTRIBUTION, FIRST_SHEET, INDEX, SECOND_SHEET, SHEET
+from ledgerstar.model.star import Model
+from ledgerstar.operators.checks import Check, check_report, count_issues, issue_report
+from ledgerstar.operators.conversion import parse
+from ledgerstar.operators.joins import join_by_date, lookup
+from ledgerstar.operators.profiles import calendar_profile, value_counts
+from ledgerstar.operators.ranking import top_per_group
+from ledgerstar.operators.reconcile import reconcile_by_key
+from ledgerstar.operators.reshape import unfold, union_all
+from ledgerstar.sources.raw import read_table
+from ledgerstar.sources.scratch import materialize
+
+_DECLARATION = (*SHEET, "series_id", "metric", "expected_start", "expected_end", "expected_count")
+
+
+def detail_sheet_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that both data sheets of every price workbook hold the full quarterly calendar, and the same dates."""
+    model = Model(spark, data_dir)
+    span = model.release.cpi_detail
+    labels = Span(span.first.replace(day=1), span.last.replace(day=1))
+
+    # Header rows and other sheets stay with no weight, so that every workbook reports on both sheets.
+    texts = project(model.raw("raw_cpi_detail"), *SHEET, "row_no", period_raw=sheets.cell_at(1))
+    rows_in = {s: count_where(f"{sheets.IS_DATA_ROW} AND sheet = {literal(s)}") for s in (FIRST_SHEET, SECOND_SHEET)}
+    per_date = aggregate(parse(texts, [SHEET_DATE]), ["workbook", "report_date"], **rows_in)
+    views = (
+        {"sheet": literal(own), "day": f"if({own} > 0, report_date, NULL)", "copies": own, "partners": other}
+        for own, other in ((FIRST_SHEET, SECOND_SHEET), (SECOND_SHEET, FIRST_SHEET))
+    )
+    calendars = calendar_profile(
+        unfold(per_date, ["workbook"], views),
+        Grain.QUARTER,
+        SHEET,
+        day="day",
+        is_label=is_quarter_label,
+        weight="copies",
+        gaps_if_undated=1,
+        lone_dates=count_where("day IS NOT NULL AND partners = 0"),
+    )
+    issues = {
+        "row_count_difference": f"abs(row_count - {span.periods(Grain.QUARTER)})",
+        "quarter_count_difference": f"abs(period_count - {span.periods(Grain.QUARTER)})",
+        "invalid_dates": "invalid_dates",
+        "non_quarter_label_rows": "bad_label_rows",
+        "duplicate_quarter_groups": "duplicate_periods",
+        "missing_quarters_in_span": "missing_periods",
+        "endpoint_mismatches": labels.wrong_ends("first_date", "last_date"),
+        "dates_only_in": "lone_dates",
+    }
+    across = "check_name = 'dates_only_in'"
+    return project(
+        issue_report(project(calendars, *SHEET, **issues), issues, by=SHEET),
+        "workbook",
+        scope_name=f"if({across}, 'Cross_sheet', sheet)",
+        check_name=f"if({across}, check_name || '_' || lower(sheet), check_name)",
+        issue_count="issue_count",
+    )
+
+
+def detail_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the blank, unreadable, negative and zero price cells per workbook and pinned metric family."""
+    model = Model(spark, data_dir)
+    rows = sheets.data_rows(model.raw("raw_cpi_detail"))
+    filled = aggregate(sheets.filled_cells(rows), COLUMN, **value_counts(CELL))
+    return aggregate(
+        _family_columns(model, rows, filled).where("sheet_rows > 0"),
+        ["workbook", "metric"],
+        series_count="count(DISTINCT series_id)",
+        rows_checked="sum(sheet_rows)",
+        missing_count=f"sum(sheet_rows) - {total('rows_checked - missing_count')}",
+        **{name: total(name) for name in ("cast_fail_count", "negative_count", "zero_count")},
+    )
+
+
+def detail_required_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Show per workbook and metric family how many price cells are available in the quarters that banks report."""
+    model = Model(spark, data_dir, warehouse)
+    staged = model.table(QUARTERLY.stage).where("report_date IS NOT NULL")
+    labels = project(staged, report_date=f"trunc({Grain.QUARTER.end('report_date')}, 'month')").distinct()
+    rows = join_by_date(sheets.dated_rows(model.raw("raw_cpi_detail")), labels, "left_semi")
+
+    numbers = sheets.filled_cells(rows, ["report_date"]).where(f"{CELL.name} IS NOT NULL")
+    found = aggregate(numbers, COLUMN, numbers="count(*)", quarters="count(DISTINCT report_date)")
+    families = aggregate(
+        _family_columns(model, rows, found),
+        ["workbook", "metric"],
+        series_count="count(*)",
+        matched_cells=total("sheet_rows"),
+        numeric_cells=total("numbers"),
+        available_cells=total("quarters"),
+    )
+    return project(
+        families.withColumn("required_quarters", aggregate(labels, quarters="count(*)").scalar()),
+        "workbook",
+        "metric",
+        "series_count",
+        required_cells="series_count * required_quarters",
+        matched_cells="matched_cells",
+        numeric_cells="numeric_cells",
+        unavailable_cells="series_count * required_quarters - available_cells",
+    )
+
+
+def _family_columns(model: Model, rows: DataFrame, per_column: DataFrame) -> DataFrame:
+    """Each series column and family, with its counts ``per_column`` and the ``sheet_rows`` among ``rows``."""
+    families = sheets.column_families(model.raw("raw_cpi_detail"), model.raw("sheet_blocks"))
+    heights = aggregate(rows, SHEET, sheet_rows="count(*)")
+    return families.join(heights, list(SHEET), "left").join(per_column, list(COLUMN), "left")
+
+
+def detail_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every price series with the family, coverage and blank pattern that the register declares for it."""
+    model = Model(spark, data_dir)
+    detail, register = model.raw("raw_cpi_detail"), model.raw("series_register")
+    declared = project(register, "*", series_id="explode(array_compact(series_ids))").selectExpr(*_DECLARATION).distinct()
+    families = sheets.column_families(detail, model.raw("sheet_blocks"))
+    columns = aggregate(families, [*COLUMN, "series_id"], families="collect_set(metric)")
+    matched = materialize(_full_join(declared, columns))
+
+    cells = sheets.cells_under(detail, matched.where("column_no IS NOT NULL AND metric IS NOT NULL").drop("families"))
+    is_due = "report_date >= expected_start AND report_date <= expected_end"
+    numbered = f"if({CELL.name} IS NULL, NULL, report_date)"
+    observed = aggregate(
+        union_all([parse(cells, [SHEET_DATE, CELL]), matched]),
+        _DECLARATION,
+        column_count="count(families)",
+        misplaced_columns=count_where("NOT array_contains(families, metric)"),
+        cell_count="count(row_no)",
+        number_count=f"count({CELL.name})",
+        first_number=f"min({numbered})",
+        last_number=f"max({numbered})",
+        pattern_breaks=count_where(breaks_pattern(CELL.is_blank, is_due)),
+        negatives=count_where(f"{CELL.name} < 0"),
+        zeros=count_where(f"{CELL.name} = 0"),
+    )
+
+    def declarations_with(fault: str) -> str:
+        return count_where(f"metric IS NOT NULL AND {fault}")
+
+    return count_issues(
+        union_all([observed, detail.select("workbook"), register.select("workbook")]),
+        ["workbook"],
+        missing_series_columns=declarations_with("column_count = 0"),
+        unexpected_series_columns=count_where("metric IS NULL", "column_count"),
+        series_family_mismatches=declarations_with("misplaced_columns > 0"),
+        series_row_count_mismatches=declarations_with(f"cell_count <> {model.release.cpi_detail.periods(Grain.QUARTER)}"),
+        series_numeric_count_mismatches=declarations_with("number_count <> expected_count"),
+        series_first_date_mismatches=declarations_with(differs("first_number", "expected_start")),
+        series_last_date_mismatches=declarations_with(differs("last_number", "expected_end")),
+        unexpected_null_pattern_cells=total("pattern_breaks"),
+        nonpositive_index_cells=count_where(f"metric = {literal(INDEX)}", "negatives + zeros"),
+        negative_contribution_cells=count_where(f"metric = {literal(CONTRIBUTION)}", "negatives"),
+    )
+
+
+def _full_join(declared: DataFrame, columns: DataFrame) -> DataFrame:
+    """Declarations and series columns, matched or not. It takes two joins, since a full join cannot be salted."""
+    series = [*SHEET, "series_id"]
+    undeclared = columns.join(declared.selectExpr(*series).distinct(), series, "left_anti")
+    return union_all([lookup(declared, columns, series, "left", spread_by=_DECLARATION), undeclared])
+
+
+def headline_cross_check(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check that the national category sheet and the headline publication agree, quarter by quarter."""
+    model = Model(spark, data_dir, warehouse)
+    is_national = f"workbook = {literal(sheets.NATIONAL_WORKBOOK)} AND sheet = {literal(FIRST_SHEET)}"
+    national = model.raw("raw_cpi_detail").where(is_national)
+    quarter_end = f"if({is_quarter_label('report_date')}, {Grain.QUARTER.end('report_date')}, NULL)"
+    detailed = sheets.with_headline_values(sheets.dated_rows(national), national)
+    compared = reconcile_by_key(
+        project(detailed, INDEX, CHANGE, report_date=quarter_end),
+        model.table(CPI_QUARTERLY.stage),
+        "report_date",
+        [INDEX, CHANGE],
+    )
+    checks = [
+        Check("matched_quarters", "matched_pairs", model.release.cpi_quarterly.periods(Grain.QUARTER)),
+        Check("rows_missing_in_detail", "only_in_right"),
+        Check("rows_missing_in_headline", "only_in_left"),
+        Check("index_mismatch_rows", f"{INDEX}_mismatches"),
+        Check("qoq_mismatch_rows", f"{CHANGE}_mismatches"),
+    ]
+    return check_report(compared, checks)
+
+
+def latest_headline_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Merge the two sheets of every price workbook by date, and show the headline figures of the latest dates.
+
+    Repeated rows multiply, so that a repeat is seen. A row without a partner in the other sheet stays.
+    """
+    detail = read_table(spark, data_dir, "raw_cpi_detail").where(f"sheet IN {(FIRST_SHEET, SECOND_SHEET)}")
+    rows, key = sheets.dated_rows(detail).where("report_date IS NOT NULL"), ["workbook", "report_date"]
+    latest = top_per_group(rows.selectExpr(*key).distinct(), ["workbook"], ["report_date DESC"], count)
+    recent = materialize(sheets.with_headline_values(lookup(rows, latest, key, spread_by=["row_no"]), detail))
+
+    key = [*key, "position"]
+    first = recent.where(f"sheet = {literal(FIRST_SHEET)}").selectExpr(*key, "row_no", INDEX, CHANGE)
+    second = recent.where(f"sheet = {literal(SECOND_SHEET)}").selectExpr(*key, "row_no", CONTRIBUTION)
+    merged = [
+        lookup(first, second.drop("row_no"), key, "left", spread_by=["row_no"]),
+        lookup(second, first.selectExpr(*key).distinct(), key, "left_anti", spread_by=["row_no"]),
+    ]
+    dated = ("workbook", "report_date AS source_quarter", "position AS recency")
+    return project(union_all(merged), *dated, INDEX, CHANGE, CONTRIBUTION)

@@ -1,0 +1,104 @@
+"""Audits of the raw rate and headline price sheets."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import aggregate, count_where, literal, project, total
+from ledgerstar.functions.periods import Grain, months_of_quarter
+from ledgerstar.model.layout import MONTHLY, QUARTERLY, RATES, SHEET_DATE, SHEETS, Sheet, prices_due
+from ledgerstar.model.star import Model
+from ledgerstar.operators.conversion import number_field, parse
+from ledgerstar.operators.history import quarter_means
+from ledgerstar.operators.profiles import breaks_pattern, calendar_profile, column_profiles, value_counts
+from ledgerstar.operators.reshape import melt, placeholders, stack_tagged, unfold, union_all
+from ledgerstar.plans.ingest.loads import listed_blocks
+from ledgerstar.sources.raw import read_table
+from ledgerstar.sources.workbooks import series_cells
+
+# What the bank analysis needs: the periods of a staged panel, at the grain of the sheets that must cover them.
+_SCOPES = {
+    "bank_months": (MONTHLY, Grain.MONTH),
+    "bank_quarters": (QUARTERLY, Grain.QUARTER),
+    "bank_quarter_months": (QUARTERLY, Grain.MONTH),
+}
+
+
+def audit_series_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the dates of each raw sheet for invalid values, wrong labels, repeats and gaps."""
+    calendars = {
+        sheet.raw: calendar_profile(
+            parse(read_table(spark, data_dir, sheet.raw), [SHEET_DATE]),
+            sheet.grain,
+            is_label=sheet.is_label,
+            gaps_if_undated=sheet.gaps_if_undated,
+        )
+        for sheet in SHEETS
+    }
+    return stack_tagged("source", calendars)
+
+
+def audit_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the cells of each staged series, and count the price blanks that sit in the wrong period."""
+    model = Model(spark, data_dir)
+
+    def profile(sheet: Sheet) -> DataFrame:
+        due, profiles = prices_due(sheet, model.release, raw_labels=True), {}
+        for field in sheet.values:
+            breaks = count_where(breaks_pattern(field.is_blank, due.get(field.name, "true")) + " AND report_date IS NOT NULL")
+            profiles[field.source] = value_counts(field) | {"pattern_breaks": "bigint(NULL)" if sheet is RATES else breaks}
+        return column_profiles(_parsed(model, sheet), "series", profiles)
+
+    return stack_tagged("source", {sheet.raw: profile(sheet) for sheet in SHEETS})
+
+
+def required_series_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Show how far each raw series covers the months and quarters that the staged bank panels need.
+
+    Matches are counted in rows, so that repeats show; what is required or unavailable is counted in periods.
+    """
+    model = Model(spark, data_dir, warehouse)
+    series = {grain: [f.source for sheet in SHEETS if sheet.grain is grain for f in sheet.values] for grain in Grain}
+    reported = [(scope, name) for scope, (_, grain) in _SCOPES.items() for name in series[grain]]
+    required = [placeholders(spark, ["scope_name", "series"], reported)]
+    for panel in (MONTHLY, QUARTERLY):
+        dated = model.table(panel.stage).where("report_date IS NOT NULL")
+        needs = (
+            {"scope_name": literal(scope), "series": literal(name), "grain": literal(grain.name), "period_end": end}
+            for scope, (source, grain) in _SCOPES.items()
+            if source is panel
+            for name in series[grain]
+            for end in (["staged_end"] if grain is panel.grain else months_of_quarter("staged_end"))
+        )
+        required.append(unfold(project(dated, staged_end=panel.grain.end("report_date")).distinct(), [], needs))
+
+    observed = union_all(_observations(model, sheet) for sheet in SHEETS)
+    key = ["series", "grain", "period_end"]
+    found = aggregate(observed, key, rows="count(*)", numbers="count(value)", zeros=count_where("value = 0"))
+    return aggregate(
+        union_all(required).join(found, key, "left"),
+        ["scope_name", "series"],
+        required_periods="count(period_end)",
+        matched_rows=total("rows"),
+        numeric_rows=total("numbers"),
+        zero_rows=total("zeros"),
+        unavailable_periods=f"count(period_end) - {count_where('numbers > 0')}",
+    )
+
+
+def guarded_quarter_means(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Average every monthly series of the rate workbooks by quarter, with the counts that allow or refuse a mean."""
+    cells = series_cells(listed_blocks(spark, data_dir, files, ["rates"]))
+    monthly = parse(cells, [SHEET_DATE], [number_field("raw_value", "rate")])
+    means = quarter_means(monthly, ["rate"], by=["file_name", "sheet", "series_id"])
+    return means.withColumnsRenamed({"rate_rows": "numeric_rows", "rate_mean": "mean_value"})
+
+
+def _parsed(model: Model, sheet: Sheet) -> DataFrame:
+    return parse(model.raw(sheet.raw), [SHEET_DATE, *sheet.values])
+
+
+def _observations(model: Model, sheet: Sheet) -> DataFrame:
+    """The cells of a sheet by period. Any day stands for its month, but only the label stands for a quarter."""
+    counts_for_period = "report_date IS NOT NULL" if sheet.grain is Grain.MONTH else sheet.is_label("report_date")
+    period = [f"{literal(sheet.grain.name)} AS grain", f"{sheet.grain.end('report_date')} AS period_end"]
+    values = {field.source: field.name for field in sheet.values}
+    return melt(_parsed(model, sheet).where(counts_for_period), period, values, label="series")

@@ -1,0 +1 @@
+"""Jobs that build, update and export the stored model."""

@@ -1,0 +1,134 @@
+"""Taking in new monthly deliveries without rebuilding the fact."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.arithmetic import AMOUNT_SUM
+from ledgerstar.functions.expressions import aggregate, any_column, any_of, count_where, first_label, project, total
+from ledgerstar.model import facts
+from ledgerstar.model.layout import BANK_KEY, LOAD_STAMPS, MONTHLY, MONTHLY_AMOUNTS, RECENCY
+from ledgerstar.model.staging import parsed_pairs, weighted_mapping
+from ledgerstar.model.star import Model
+from ledgerstar.model.storage import quarantine_name
+from ledgerstar.operators.conversion import has_fault
+from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.profiles import column_profiles
+from ledgerstar.operators.ranking import top_per_group
+from ledgerstar.operators.reshape import union_all
+from ledgerstar.session import concurrently
+from ledgerstar.sources.scratch import materialize
+
+DELIVERED_FACT = "mart/fact_delivered_monthly"
+
+_FAULT_COUNTS = ("unreadable_rows", "null_rows", "non_month_end_rows", "repeated_key_rows")
+
+
+def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append each delivered file to an insert-only fact, or refuse all of it, and return the verdict per file.
+
+    A file is refused for unreadable text, a null, a date off a month end, or a key that came before: in the fact,
+    or in any earlier row of any file. All files are judged together, and the accepted ones become visible as one
+    checked batch. Rows that the fact already holds are not appended again.
+    """
+    model = Model(spark, data_dir, warehouse)
+    store = model.warehouse
+    banks = weighted_mapping(model.table("dim_bank"), "bank_code")
+    pairs = parsed_pairs(model.raw(MONTHLY.raw), banks, MONTHLY.fields, how="left", stamps=LOAD_STAMPS)
+    columns = (*MONTHLY.fact_columns, *LOAD_STAMPS)
+    # Unmapped rows stay with no weight, so that a file of nothing else still gets its verdict.
+    pairs = project(pairs, *columns, copies="coalesce(copies, 0)", is_staged=f"NOT {has_fault(MONTHLY.fields)}")
+    pairs = materialize(pairs)
+    held = store.read_batches(DELIVERED_FACT)
+    verdicts = materialize(_judge_deliveries(pairs, held))
+
+    accepted = verdicts.where("verdict = 'ACCEPTED'").select("source_file")
+    fresh = lookup(pairs.where("copies > 0"), accepted, ["source_file"], "left_semi", spread_by=["row_id"])
+    if held is not None:
+        fresh = fresh.join(held, list(BANK_KEY), "left_anti")
+    store.append(DELIVERED_FACT, fresh.selectExpr(*columns), MONTHLY.constraints)
+
+    stored = aggregate(store.read_batches(DELIVERED_FACT), ["source_file"], stored_rows="count(*)")
+    return verdicts.join(stored, "source_file", "left").fillna(0, "stored_rows")
+
+
+def _judge_deliveries(pairs: DataFrame, held: DataFrame | None) -> DataFrame:
+    """Fault counts and verdict per file. A file repeats as many keys as it has keyed rows that are not first."""
+    is_keyed = f"is_staged AND NOT {any_column(BANK_KEY, 'IS NULL')}"
+    claims = [project(pairs.where(is_keyed), *BANK_KEY, *LOAD_STAMPS, is_held="false")]
+    if held is not None:
+        claims.append(project(held, *BANK_KEY, *LOAD_STAMPS, is_held="true"))
+    firsts = top_per_group(union_all(claims), BANK_KEY, ["is_held DESC", *RECENCY], 1)
+    if held is not None:
+        firsts = firsts.join(pairs, ["bank_code", "row_id"], "left_semi")
+
+    has_null = any_column(MONTHLY.fact_columns, "IS NULL")
+    counts = aggregate(
+        pairs,
+        ["source_file"],
+        staged_rows=count_where("is_staged", "copies"),
+        unreadable_rows=count_where("NOT is_staged", "copies"),
+        null_rows=count_where(f"is_staged AND {has_null}", "copies"),
+        non_month_end_rows=count_where(f"is_staged AND NOT {MONTHLY.grain.is_end('report_date')}", "copies"),
+        keyed_rows=count_where(is_keyed, "copies"),
+    ).join(aggregate(firsts, ["source_file"], first_rows="count(*)"), "source_file", "left")
+    counts = project(counts, "* EXCEPT (keyed_rows, first_rows)", repeated_key_rows="keyed_rows - coalesce(first_rows, 0)")
+    return project(counts, "*", verdict=f"if({any_column(_FAULT_COUNTS, '> 0')}, 'REFUSED', 'ACCEPTED')")
+
+
+def refresh_monthly_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the deliveries since the snapshot cut-off into the stored monthly fact, and say what that changed.
+
+    The previous snapshot is stored first if the warehouse has no monthly fact. Returns the merged fact with a
+    ``change_kind`` of INSERTED, UPDATED or UNCHANGED against that snapshot, which stays readable. Rows that
+    cannot be merged are quarantined. Running it again, also after a stop, is harmless.
+    """
+    model = Model(spark, data_dir, warehouse)
+    store, fact = model.warehouse, model.stored_fact(MONTHLY)
+    later = model.deliveries(MONTHLY, model.raw(MONTHLY.raw).where(f"NOT {model.in_previous_snapshot}"))
+
+    def merge() -> None:
+        store.ensure(fact.name, partial(model.previous_fact, MONTHLY), MONTHLY.constraints)
+        fact.merge(facts.qualified_rows(later.rows(), MONTHLY))
+
+    def quarantine() -> None:
+        table = quarantine_name(f"{MONTHLY.fact}_changes")
+        refused, known = facts.refused_deliveries(later, MONTHLY), store.read_batches(table)
+        unknown = refused if known is None else refused.join(known, "row_id", "left_anti")
+        store.append(table, unknown.selectExpr(*refused.columns))
+
+    concurrently(spark, merge, quarantine)
+    compared = _old_and_new(fact.snapshot(), fact.changed_rows())
+    is_revised = any_of(f"new.{amount} <> old.{amount}" for amount in MONTHLY_AMOUNTS)
+    kind = first_label({"INSERTED": "old IS NULL", "UPDATED": is_revised}, "'UNCHANGED'")
+    return project(compared, *BANK_KEY, "new.*", change_kind=kind)
+
+
+def snapshot_revisions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Show per month and amount how far the deliveries since the snapshot cut-off revise the published history."""
+    model = Model(spark, data_dir, warehouse)
+    later = facts.bank_fact(model.fact_input(MONTHLY).where(f"NOT {model.in_previous_snapshot}"), MONTHLY)
+    revisions = project(
+        _old_and_new(model.previous_fact(MONTHLY), later),
+        "report_date",
+        is_added="old IS NULL",
+        **{amount: f"if(new.{amount} <> old.{amount}, new.{amount} - old.{amount}, NULL)" for amount in MONTHLY_AMOUNTS},
+    )
+    profiles = {
+        amount: {
+            "matched_rows": count_where("NOT is_added"),
+            "added_rows": count_where("is_added"),
+            "revised_rows": f"count({amount})",
+            "net_revision_million": f"CAST({total(amount)} AS {AMOUNT_SUM})",
+            "largest_revision_million": f"CAST(coalesce(max(abs({amount})), 0) AS {AMOUNT_SUM})",
+        }
+        for amount in MONTHLY_AMOUNTS
+    }
+    return column_profiles(revisions, "metric", profiles, by=["report_date"])
+
+
+def _old_and_new(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each key with its amounts in the snapshot as ``old``, null for a new key, and after the changes as ``new``."""
+    amounts = f"struct({', '.join(MONTHLY_AMOUNTS)})"
+    both = project(snapshot, *BANK_KEY, old=amounts).join(project(changes, *BANK_KEY, sent=amounts), list(BANK_KEY), "full")
+    return project(both, *BANK_KEY, "old", new="coalesce(sent, old)")

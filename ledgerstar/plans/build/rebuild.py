@@ -1,0 +1,52 @@
+"""The whole model in one restartable run."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.model.layout import PANELS, STAGES, Panel
+from ledgerstar.model.star import Model
+from ledgerstar.operators.checks import require
+from ledgerstar.plans.build.staging import build_stage
+from ledgerstar.plans.build.star import build_bank_fact, build_dim_bank, build_dim_date, build_macro_fact
+from ledgerstar.plans.checks import acceptance, preflight
+from ledgerstar.session import concurrently
+
+_PREFLIGHT_REPORTS = {
+    "grain_audit": preflight.grain_report,
+    "trial_join_monthly": preflight.monthly_trial_report,
+    "trial_join_quarterly": preflight.quarterly_trial_report,
+}
+_ACCEPTANCE_REPORTS = {
+    "relationship_audit": acceptance.relationship_report,
+    "star_join_audit": acceptance.star_join_report,
+    "model_inventory": acceptance.inventory_report,
+}
+
+
+def rebuild_analysis_model(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the staging, core and mart layers with their reports, and return the inventory of the star schema.
+
+    Each layer is read back from the warehouse by the next. A finished table is never replaced, so a stopped run
+    can simply be started again; to rebuild from newer raw tables, give a new ``warehouse``. Failed checks are
+    only reported, unless ``strict`` makes them, and any row to quarantine, stop the run.
+    """
+    model = Model(spark, data_dir, warehouse)
+
+    def report(name: str, build: Callable[[Model], DataFrame]) -> DataFrame:
+        stored = model.warehouse.ensure(f"reports/{name}", partial(build, model))
+        return require(stored) if strict else stored
+
+    def build_facts(panel: Panel) -> None:
+        build_bank_fact(model, panel, strict)
+        build_macro_fact(model, panel, strict)
+
+    build_dim_bank(model)
+    concurrently(spark, *(partial(build_stage, model, stage, strict) for stage in STAGES))
+    concurrently(spark, partial(build_dim_date, model), *(partial(report, *each) for each in _PREFLIGHT_REPORTS.items()))
+    concurrently(spark, *(partial(build_facts, panel) for panel in PANELS))
+    concurrently(spark, *(partial(report, *each) for each in _ACCEPTANCE_REPORTS.items()))
+    return model.warehouse.read("reports/model_inventory")

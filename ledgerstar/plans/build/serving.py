@@ -1,0 +1,38 @@
+"""The star schema in the types that reporting tools expect."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.cells import RATIO
+from ledgerstar.functions.expressions import pass_if, project
+from ledgerstar.model.layout import PANELS, STAR_KEYS
+from ledgerstar.model.star import Model
+from ledgerstar.operators.profiles import null_profile
+from ledgerstar.operators.reshape import stack_tagged
+from ledgerstar.session import concurrently
+
+
+def serving_export(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Export the six model tables with ratios and rates as doubles, and verify their rows and nulls per column.
+
+    Amounts stay decimals, and no value is rescaled or filled. The counts are taken from the written tables.
+    """
+    model = Model(spark, data_dir, warehouse)
+    store = model.warehouse
+    model = model.sharing({panel: panel.fact_columns for panel in PANELS})
+    tables = {name: model.table(name) for name in STAR_KEYS}
+    exports = (partial(store.ensure, f"serving/{name}", partial(_retyped, rows)) for name, rows in tables.items())
+    exported = dict(zip(tables, concurrently(spark, *exports)))
+
+    def profile(frames: dict[str, DataFrame]) -> DataFrame:
+        return stack_tagged("table_name", {name: null_profile(rows) for name, rows in frames.items()})
+
+    key, written = ["table_name", "column_name"], profile(exported)
+    due = project(profile(tables), *key, due_rows="row_count", due_nulls="null_count")
+    verdict = pass_if("row_count = due_rows", "null_count = due_nulls")
+    return project(written.join(due, key, "full"), *written.columns, status=verdict)
+
+
+def _retyped(rows: DataFrame) -> DataFrame:
+    return project(rows, **{name: f"double({name})" if data_type == RATIO else name for name, data_type in rows.dtypes})

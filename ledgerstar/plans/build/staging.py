@@ -1,0 +1,75 @@
+"""The staging layer: raw text as typed rows, with repeats, zeros and missing values left as they are.
+
+Each ``stage_`` job stores its table once and quarantines unreadable rows with their raw text. With ``strict``,
+one unreadable cell refuses the whole load.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.model import price_sheets
+from ledgerstar.model.layout import CPI_MONTHLY, CPI_QUARTERLY, DETAIL_STAGE, MONTHLY, PANELS, QUARTERLY, RATES
+from ledgerstar.model.staging import parsed_pairs, weighted_mapping
+from ledgerstar.model.star import Model
+from ledgerstar.model.storage import store_staging
+from ledgerstar.operators.conversion import unreadable_cells
+from ledgerstar.operators.reshape import stack_tagged
+from ledgerstar.sources.raw import read_table
+
+
+def stage_bank_monthly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stage the seven monthly balances of the mapped banks, a row per raw row and matching mapping row."""
+    return build_stage(Model(spark, data_dir, warehouse), MONTHLY.stage, strict).drop("source_file", "loaded_at")
+
+
+def stage_bank_quarterly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stage the quarterly capital and liquidity figures of the mapped banks, labelled by capital framework."""
+    return build_stage(Model(spark, data_dir, warehouse), QUARTERLY.stage, strict).drop("source_file", "loaded_at")
+
+
+def stage_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+    """Stage the cash rate target, the interbank rate and the bank bill rate, in per cent, over their full history."""
+    return build_stage(Model(spark, data_dir, warehouse), RATES.stage, strict)
+
+
+def stage_cpi_monthly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stage the national monthly price index and its published changes, dated at month ends."""
+    return build_stage(Model(spark, data_dir, warehouse), CPI_MONTHLY.stage, strict)
+
+
+def stage_cpi_quarterly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stage the national quarterly price index and its published change."""
+    return build_stage(Model(spark, data_dir, warehouse), CPI_QUARTERLY.stage, strict)
+
+
+def stage_cpi_detail(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stage the wide category price sheets as one long table with series metadata, blank cells included."""
+    return build_stage(Model(spark, data_dir, warehouse), DETAIL_STAGE, strict)
+
+
+def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every price series with the category, place, metric and unit that its sheet headers give it."""
+    return price_sheets.catalog(read_table(spark, data_dir, "raw_cpi_detail"))
+
+
+def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each cell that keeps a mapped bank row out of staging, so that its sender can correct it."""
+    banks = weighted_mapping(read_table(spark, data_dir, "bank_mapping"))
+    rejects = {}
+    for panel in PANELS:
+        mapped = parsed_pairs(read_table(spark, data_dir, panel.raw), banks, panel.fields, how="left_semi")
+        rejects[panel.name] = unreadable_cells(mapped, panel.fields, ["row_id"])
+    return stack_tagged("source", rejects)
+
+
+def build_stage(model: Model, name: str, strict: bool = False) -> DataFrame:
+    return store_staging(model.warehouse, name, model.staging(name), strict)

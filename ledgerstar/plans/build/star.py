@@ -1,0 +1,86 @@
+"""The dimensions and facts of the star schema.
+
+Each job stores its table once, after checking key, required columns and period ends on the written rows, and
+quarantines what it leaves out with a reason. With ``strict``, anything to leave out refuses the whole load.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import aggregate
+from ledgerstar.model.calendar import audit_calendar
+from ledgerstar.model.layout import MONTHLY, PANELS, QUARTERLY, Panel
+from ledgerstar.model.star import Model, stored_name
+from ledgerstar.model.storage import store_bank_fact, store_macro_fact
+from ledgerstar.operators.checks import require
+from ledgerstar.operators.constraints import Constraints
+from ledgerstar.operators.joins import join_by_date
+from ledgerstar.operators.reshape import stack_tagged
+from ledgerstar.session import concurrently
+
+
+def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and audit the daily calendar, and report the staged bank dates that it lacks."""
+    return build_dim_date(Model(spark, data_dir, warehouse))
+
+
+def fact_bank_monthly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the monthly fact: for each bank and month end, the latest delivery that has all seven amounts."""
+    return build_bank_fact(Model(spark, data_dir, warehouse), MONTHLY, strict)
+
+
+def fact_bank_quarterly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the quarterly fact: for each bank and quarter end, the latest delivery with all capital figures."""
+    return build_bank_fact(Model(spark, data_dir, warehouse), QUARTERLY, strict)
+
+
+def fact_macro_monthly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the rates and prices of each month in the bank fact. A month needs its rates, but not its prices."""
+    return build_macro_fact(Model(spark, data_dir, warehouse), MONTHLY, strict)
+
+
+def fact_macro_quarterly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the rate means and prices of each quarter in the bank fact. A quarter needs only its prices."""
+    return build_macro_fact(Model(spark, data_dir, warehouse), QUARTERLY, strict)
+
+
+def build_dim_bank(model: Model) -> DataFrame:
+    """Store the hand-kept mapping unchanged: its faults are for the audits to report, not for a load to hide."""
+    return model.warehouse.ensure(stored_name("dim_bank"), partial(model.table, "dim_bank"))
+
+
+def build_dim_date(model: Model) -> DataFrame:
+    store, days = model.warehouse, model.table("dim_date")
+    calendar = store.ensure(stored_name("dim_date"), lambda: days, Constraints(("calendar_date",), tuple(days.columns)))
+    audit, _ = concurrently(
+        model.spark,
+        partial(store.ensure, "reports/calendar_audit", partial(audit_calendar, calendar, model.release.calendar)),
+        partial(store.ensure, "reports/uncovered_dates", partial(_uncovered_dates, model)),
+    )
+    require(audit)
+    return calendar
+
+
+def build_bank_fact(model: Model, panel: Panel, strict: bool = False) -> DataFrame:
+    staged = model.table(panel.stage) if strict else model.fact_input(panel)
+    store_bank_fact(model.warehouse, panel.fact, staged, panel, strict=strict)
+    return model.table(panel.fact)
+
+
+def build_macro_fact(model: Model, panel: Panel, strict: bool = False) -> DataFrame:
+    return store_macro_fact(model.warehouse, panel.macro_fact, model.macro_alignment(panel), strict)
+
+
+def _uncovered_dates(model: Model) -> DataFrame:
+    staged = stack_tagged("table_name", {p.stage: model.table(p.stage).select("report_date") for p in PANELS})
+    dates = aggregate(staged.where("report_date IS NOT NULL"), staged.columns, row_count="count(*)")
+    return join_by_date(dates, model.calendar_days(), "left_anti")

@@ -1,0 +1 @@
+"""Check suites for the staging tables, the facts and the star schema as a whole."""

@@ -1,0 +1,143 @@
+"""Acceptance of the star schema as a whole: its keys, its links, and that no value changed on the way in."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import aggregate, any_column, count_where, literal, pass_if, project, total
+from ledgerstar.model.layout import BANK_KEY, PANELS, STAGES, STAR_KEYS, Panel
+from ledgerstar.model.star import Model
+from ledgerstar.model.storage import quarantine_name
+from ledgerstar.operators.joins import Partner, link_profile, trial_join
+from ledgerstar.operators.reconcile import reconcile_rows
+from ledgerstar.operators.reshape import stack_tagged, union_all
+from ledgerstar.plans.build.staging import build_stage
+from ledgerstar.plans.build.star import build_bank_fact, build_macro_fact
+from ledgerstar.session import concurrently
+
+# The six links of the star: a dimension, a fact that it filters, and the fact's column that refers to it.
+_LINKS = (
+    *(("dim_bank", panel.fact, "bank_code") for panel in PANELS),
+    *(("dim_date", fact, "report_date") for panel in PANELS for fact in (panel.fact, panel.macro_fact)),
+)
+
+
+def model_inventory(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Count the rows and keys of the six model tables, without storing any; each passes if its key is unique."""
+    return inventory_report(Model(spark, data_dir, warehouse))
+
+
+def relationship_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Accept or fail each dimension-to-fact link. A bad dimension key fails it even if no fact uses that key."""
+    return relationship_report(Model(spark, data_dir, warehouse))
+
+
+def star_join_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Confirm that joining each bank fact to both dimensions and its macro fact loses and multiplies no row."""
+    return star_join_report(Model(spark, data_dir, warehouse))
+
+
+def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Compare every field of the four stored facts with their staged inputs, in both directions.
+
+    This is the only check that notices a changed amount. Facts that the warehouse lacks are stored first.
+    """
+    model = Model(spark, data_dir, warehouse)
+
+    def compare(panel: Panel) -> dict[str, DataFrame]:
+        bank_fact, macro_fact = build_bank_fact(model, panel), build_macro_fact(model, panel)
+        return {
+            panel.fact: reconcile_rows(model.table(panel.stage), bank_fact, panel.fact_columns),
+            panel.macro_fact: reconcile_rows(model.macro_alignment(panel).combinations(), macro_fact, macro_fact.columns),
+        }
+
+    monthly, quarterly = concurrently(spark, *(partial(compare, panel) for panel in PANELS))
+    return project(
+        stack_tagged("table_name", monthly | quarterly),
+        "table_name",
+        source_rows="left_rows",
+        fact_rows="right_rows",
+        only_in_source="only_in_left",
+        only_in_fact="only_in_right",
+        status=pass_if("only_in_left + only_in_right = 0"),
+    )
+
+
+def reconcile_raw_to_stage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Convert the raw tables again and compare every field with the six stored staging tables.
+
+    It finds a staging table that was altered, or that the raw data has outgrown. Tables that the warehouse lacks
+    are stored first.
+    """
+    model = Model(spark, data_dir, warehouse)
+
+    def compare(stage: str) -> DataFrame:
+        stored = build_stage(model, stage)
+        quarantined = aggregate(model.warehouse.read(quarantine_name(stage)), rows="count(*)")
+        compared = reconcile_rows(model.staging(stage).rows(), stored, stored.columns)
+        return compared.withColumn("quarantined_rows", quarantined.scalar())
+
+    compared = concurrently(spark, *(partial(compare, stage) for stage in STAGES))
+    return project(
+        stack_tagged("table_name", dict(zip(STAGES, compared))),
+        "table_name",
+        source_rows="left_rows",
+        staged_rows="right_rows",
+        quarantined_rows="quarantined_rows",
+        only_in_source="only_in_left",
+        only_in_stage="only_in_right",
+        status=pass_if("only_in_left + only_in_right = 0"),
+    )
+
+
+def inventory_report(model: Model) -> DataFrame:
+    model = model.sharing(dict.fromkeys(PANELS, BANK_KEY))
+
+    def counts(table: str) -> DataFrame:
+        lacks_key = any_column(STAR_KEYS[table], "IS NULL")
+        return aggregate(
+            aggregate(model.table(table), STAR_KEYS[table], copies="count(*)"),
+            row_count=total("copies"),
+            unique_keys=count_where(f"NOT {lacks_key}"),
+            null_key_rows=count_where(lacks_key, "copies"),
+        )
+
+    inventory = stack_tagged("table_name", {table: counts(table) for table in STAR_KEYS})
+    return project(inventory, "*", status=pass_if("row_count > 0", "row_count = unique_keys"))
+
+
+def relationship_report(model: Model) -> DataFrame:
+    model = model.sharing(dict.fromkeys(PANELS, BANK_KEY))
+    links = union_all(
+        project(
+            link_profile(model.table(fact), column, model.table(parent), *STAR_KEYS[parent]),
+            f"{literal(parent)} AS parent_name",
+            f"{literal(fact)} AS fact_name",
+            "*",
+        )
+        for parent, fact, column in _LINKS
+    ).withColumnRenamed("child_rows", "fact_rows")
+    verdict = pass_if("fact_rows > 0", "fact_rows = joined_rows", "unmatched_rows + bad_parent_keys = 0")
+    return project(links, "*", status=verdict)
+
+
+def star_join_report(model: Model) -> DataFrame:
+    model = model.sharing(dict.fromkeys(PANELS, BANK_KEY))
+
+    def trial(panel: Panel) -> DataFrame:
+        partners = [
+            Partner("bank", model.table("dim_bank"), "bank_code"),
+            Partner("day", model.calendar_days(), "report_date"),
+            Partner("macro", model.table(panel.macro_fact), "report_date"),
+        ]
+        return trial_join(model.table(panel.fact), BANK_KEY, partners)
+
+    return project(
+        stack_tagged("scope_name", {panel.name: trial(panel) for panel in PANELS}),
+        "scope_name",
+        "rows_before AS bank_rows",
+        "rows_after AS joined_rows",
+        "unmatched_rows",
+        "duplicate_joined_keys",
+        status=pass_if("rows_before > 0", "rows_before = rows_after", "unmatched_rows + duplicate_joined_keys = 0"),
+    )

@@ -1,0 +1,137 @@
+"""Check suites for the four facts. They test again what the loads enforce, since a stored table can be altered."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.cells import is_blank
+from ledgerstar.functions.expressions import Sql, aggregate, any_column, any_of, count_where, differs, project, total
+from ledgerstar.model.facts import RATE_COLUMNS, RATE_MEAN_COLUMNS
+from ledgerstar.model.layout import (
+    BANK_COLUMNS,
+    BANK_KEY,
+    CAPITAL_FRAMEWORK,
+    CPI_QUARTERLY,
+    MONTHLY,
+    PANELS,
+    QUARTERLY,
+    Panel,
+    aligned_prices_due,
+)
+from ledgerstar.model.star import Model
+from ledgerstar.operators.checks import Check, check_report, informative
+from ledgerstar.operators.joins import join_by_date
+from ledgerstar.operators.reshape import stack_tagged, union_all
+from ledgerstar.plans.checks.rules import LIQUIDITY_CHECKS, liquidity_counts, pattern_breaks
+
+
+def check_fact_bank_monthly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check the grain and signs of the monthly bank fact, its lookups, and the bank dimension behind it."""
+    return bank_fact_report(Model(spark, data_dir, warehouse), MONTHLY)
+
+
+def check_fact_bank_quarterly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check the quarterly bank fact like the monthly one, and its entity dates, liquidity and framework labels."""
+    return bank_fact_report(Model(spark, data_dir, warehouse), QUARTERLY)
+
+
+def check_macro_facts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check both macro facts against their bank facts, the calendar, and when rates and prices are due."""
+    model = Model(spark, data_dir, warehouse)
+    return stack_tagged("table_name", {panel.macro_fact: macro_fact_report(model, panel) for panel in PANELS})
+
+
+def bank_fact_report(model: Model, panel: Panel) -> DataFrame:
+    """Row rules are counted per key, then per bank, where they meet the dimension's counts for that bank."""
+    span = model.release.span_of(panel.stage)
+    incomplete = any_column(("report_date", *panel.constraints.required), "IS NULL")
+    rules = {
+        "missing_required_values_rows": count_where(f"{is_blank('bank_code')} OR {incomplete}"),
+        "non_period_end_rows": count_where(f"NOT {panel.grain.is_end('report_date')}"),
+        "unmatched_date_rows": count_where("in_calendar IS NULL"),
+        "nonpositive_amount_rows": count_where(any_column(panel.required_values, "<= 0")),
+    }
+    liquidity: dict[str, Sql] = {}
+    if panel is QUARTERLY:
+        liquidity = liquidity_counts(model.release)
+        rules |= {
+            "entity_date_mismatch_rows": count_where(differs("report_date", "entity_quarter_end")),
+            "nonpositive_liquidity_rows": count_where(any_column(panel.optional, "<= 0")),
+            "capital_framework_mismatch_rows": count_where(differs("capital_framework", CAPITAL_FRAMEWORK)),
+        }
+    carried = {name: total(name) for name in ("row_count", *rules, *liquidity)}
+
+    fact = join_by_date(model.table(panel.fact), model.calendar_days("true AS in_calendar").distinct(), "left")
+    banks = aggregate(
+        aggregate(fact, BANK_KEY, row_count="count(*)", **rules, **liquidity),
+        ["bank_code"],
+        repeated_keys=count_where("row_count > 1"),
+        expected_dates=count_where(f"{span.holds('report_date')} AND {panel.grain.is_end('report_date')}"),
+        **carried,
+    )
+    periods, is_listed = span.periods(panel.grain), "(bank_code IS NOT NULL AND mapping_rows > 0)"
+    structure = {
+        "row_count_difference": f"abs({total('row_count')} - {periods} * {count_where(is_listed)})",
+        "bank_count_difference": count_where(f"{is_listed} AND row_count IS NULL"),
+        "duplicate_keys": total("repeated_keys"),
+        "bank_calendar_mismatches": count_where(f"row_count <> {periods} OR expected_dates <> {periods}"),
+        "unmatched_bank_rows": count_where(f"{is_listed} IS NOT TRUE", "row_count"),
+        "duplicate_bank_dimension_keys": count_where("mapping_rows > 1"),
+        "invalid_bank_dimension_rows": total("blank_rows"),
+        "lookup_join_row_difference": count_where(is_listed, "row_count * (mapping_rows - 1)"),
+        "bank_attribute_mismatch_rows": total("drifted_pairs"),
+    }
+    counts = aggregate(banks.join(_dimension_health(model, panel), "bank_code", "full"), **structure, **carried)
+    report = check_report(counts, [*map(Check, structure | rules), *(LIQUIDITY_CHECKS if liquidity else ())])
+    return report if liquidity else report.drop("expected_count")
+
+
+def _dimension_health(model: Model, panel: Panel) -> DataFrame:
+    """Per code: its ``mapping_rows``, the ``blank_rows`` among them, and its ``drifted_pairs``.
+
+    Those are the pairs of a staged row and a mapping row that differ: all pairs less the equal ones.
+    """
+    sides = [
+        project(model.table("dim_bank"), *BANK_COLUMNS, is_staged="false"),
+        project(model.table(panel.stage), *BANK_COLUMNS, is_staged="true"),
+    ]
+    variants = aggregate(union_all(sides), BANK_COLUMNS, staged=count_where("is_staged"), mapped=count_where("NOT is_staged"))
+    return aggregate(
+        variants,
+        ["bank_code"],
+        mapping_rows="sum(mapped)",
+        blank_rows=count_where(any_of(map(is_blank, BANK_COLUMNS)), "mapped"),
+        drifted_pairs="if(bank_code IS NULL, 0, sum(staged) * sum(mapped) - sum(staged * mapped))",
+    )
+
+
+def macro_fact_report(model: Model, panel: Panel) -> DataFrame:
+    span, grain = model.release.span_of(panel.stage), panel.grain
+    bank_dates = project(model.fact_dates(panel), "report_date", in_bank_fact="true")
+    rows = project(model.table(panel.macro_fact), "*", own_date="report_date", in_macro_fact="true")
+    rows = rows.join(bank_dates, "report_date", "full")
+    rows = join_by_date(rows, model.calendar_days("true AS in_calendar").distinct(), "left")
+
+    rates = RATE_COLUMNS if panel is MONTHLY else RATE_MEAN_COLUMNS
+    gaps = f"{grain.count('min(own_date)', 'max(own_date)')} - count(DISTINCT {grain.number('own_date')})"
+    rules = {
+        "row_count_difference": f"abs(count(in_macro_fact) - {span.periods(grain)})",
+        "boundary_mismatches": span.wrong_ends("min(own_date)", "max(own_date)"),
+        "missing_periods_in_span": f"coalesce({gaps}, 0)",
+        "missing_bank_periods": count_where("in_macro_fact IS NULL"),
+        "extra_macro_periods": count_where("in_bank_fact IS NULL"),
+        "unmatched_date_rows": count_where("in_macro_fact AND in_calendar IS NULL"),
+        "missing_rate_rows": count_where(f"in_macro_fact AND {any_column(rates, 'IS NULL')}"),
+        "nonpositive_rate_rows": count_where(any_column(rates, "<= 0")),
+        "nonpositive_index_rows": count_where("cpi_index <= 0"),
+    }
+    tallies = {}
+    if panel is MONTHLY:
+        due = {column: f"if(in_macro_fact, {is_due}, NULL)" for column, is_due in aligned_prices_due(model.release).items()}
+        rules["unexpected_cpi_null_pattern_rows"] = pattern_breaks(due)
+        tallies = {f"{column.removesuffix('_pct')}_missing": f"count(in_macro_fact) - count({column})" for column in due}
+        tallies |= {"cpi_mom_negative": count_where("cpi_mom_pct < 0"), "cpi_mom_zero": count_where("cpi_mom_pct = 0")}
+    else:
+        priced = project(model.table(CPI_QUARTERLY.stage), "report_date", is_priced="true").distinct()
+        rows = join_by_date(rows, priced, "left")
+        rules["unmatched_cpi_quarters"] = count_where("in_bank_fact AND is_priced IS NULL")
+    checks = [*map(Check, rules), *map(informative, tallies)]
+    return check_report(aggregate(rows, **rules, **tallies), checks).drop("expected_count")

@@ -1,0 +1,177 @@
+"""Checks to run on staging before any fact is built: will the grains and joins hold?"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.cells import is_blank
+from ledgerstar.functions.expressions import aggregate, any_column, count_where, literal, pass_if, project, total
+from ledgerstar.functions.periods import Grain, months_of_quarter
+from ledgerstar.model.facts import RATE_COLUMNS, RATE_MEAN_COLUMNS, quarterly_rates
+from ledgerstar.model.layout import (
+    BANK_KEY,
+    CPI_MONTHLY,
+    CPI_QUARTERLY,
+    DETAIL_STAGE,
+    MONTHLY,
+    PANELS,
+    QUARTERLY,
+    RATES,
+    SHEETS,
+    Panel,
+    Sheet,
+    aligned_prices_due,
+)
+from ledgerstar.model.star import Model
+from ledgerstar.operators.checks import Check, check_report, informative
+from ledgerstar.operators.conversion import names
+from ledgerstar.operators.history import quarter_means
+from ledgerstar.operators.joins import Partner, join_by_date, trial_join
+from ledgerstar.operators.reshape import placeholders, stack_tagged, unfold, union_all
+
+
+def grain_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Confirm the keys, period labels and retained history of all six staging tables."""
+    return grain_report(Model(spark, data_dir, warehouse))
+
+
+def trial_join_monthly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Count the fan-out and missing values that joining the staged months to rates and prices would give."""
+    return monthly_trial_report(Model(spark, data_dir, warehouse))
+
+
+def trial_join_quarterly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Count the fan-out and missing values that joining the staged quarters to rate means and prices would give."""
+    return quarterly_trial_report(Model(spark, data_dir, warehouse))
+
+
+def rate_quarter_completeness(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Show for each quarter that banks report whether its monthly rates allow a mean, and if not, why."""
+    model = Model(spark, data_dir, warehouse)
+    dated = model.table(QUARTERLY.stage).where("report_date IS NOT NULL")
+    quarters = aggregate(project(dated, quarter_end=Grain.QUARTER.end("report_date")), ["quarter_end"], bank_rows="count(*)")
+    means = [f"{rate}_mean" for rate in RATE_COLUMNS]
+    guarded = join_by_date(quarters, quarter_means(model.table(RATES.stage), RATE_COLUMNS), "left", "quarter_end")
+    return project(guarded, "*", status=pass_if(f"NOT {any_column(means, 'IS NULL')}")).drop(*means).fillna(0)
+
+
+def date_key_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Verify that the calendar holds every date the facts will need, flagged as the right kind of period end."""
+    model = Model(spark, data_dir, warehouse)
+    required, scopes = [], {}
+    for panel in PANELS:
+        needs = [(panel.kind, "staged_date", "copies", panel.grain), (f"macro_{panel.name}", "staged_date", "1", panel.grain)]
+        if panel is QUARTERLY:
+            needs += [("quarterly_rate_inputs", month, "1", Grain.MONTH) for month in months_of_quarter("staged_date")]
+        scopes |= {scope: None for scope, *_ in needs}
+        dates = aggregate(project(model.table(panel.stage), staged_date="report_date"), ["staged_date"], copies="count(*)")
+        variants = (
+            {"scope_name": literal(scope), "report_date": day, "weight": weight, "grain": literal(grain.name)}
+            for scope, day, weight, grain in needs
+        )
+        required.append(unfold(dates, [], variants))
+    required.append(placeholders(spark, ["scope_name"], ([scope] for scope in scopes)))
+
+    days = model.calendar_days("is_month_end", "is_quarter_end", "true AS is_matched")
+    is_flagged = f"if(grain = {literal(Grain.QUARTER.name)}, is_quarter_end, is_month_end)"
+    counts = aggregate(
+        join_by_date(union_all(required), days, "left"),
+        ["scope_name"],
+        required_rows=total("weight"),
+        matched_rows=count_where("is_matched", "weight"),
+        unmatched_rows=count_where("is_matched IS NULL", "weight"),
+        wrong_period_flags=count_where(f"is_matched AND {is_flagged} IS NOT TRUE", "weight"),
+    )
+    return project(counts, "*", status=pass_if("required_rows > 0", "unmatched_rows + wrong_period_flags = 0"))
+
+
+def grain_report(model: Model) -> DataFrame:
+    inputs = [(panel.stage, panel.grain, ["bank_code"]) for panel in PANELS]
+    inputs += [(sheet.stage, sheet.grain, []) for sheet in SHEETS]
+    inputs.append((DETAIL_STAGE, Grain.QUARTER, ["workbook", "series_id"]))
+    return stack_tagged("input_name", {stage: _grain_row(model, stage, grain, entity) for stage, grain, entity in inputs})
+
+
+def _grain_row(model: Model, stage: str, grain: Grain, entity: Sequence[str]) -> DataFrame:
+    span = model.release.span_of(stage)
+    is_nameless = is_blank("bank_code") if "bank_code" in entity else "false"
+    dates = aggregate(
+        aggregate(model.table(stage), [*entity, "report_date"], copies="count(*)"),
+        ["report_date"],
+        rows="sum(copies)",
+        repeated_keys=count_where("copies > 1"),
+        nameless_rows=count_where(is_nameless, "copies"),
+    )
+    counts = aggregate(
+        dates,
+        row_count=total("rows"),
+        period_count="count(report_date)",
+        first_date="min(report_date)",
+        last_date="max(report_date)",
+        duplicate_key_groups=total("repeated_keys"),
+        invalid_key_rows=total(f"if({grain.is_end('report_date')}, nameless_rows, rows)"),
+    )
+    verdict = pass_if(
+        "duplicate_key_groups + invalid_key_rows = 0",
+        f"period_count = {span.periods(grain)}",
+        f"{span.wrong_ends('first_date', 'last_date')} = 0",
+    )
+    return project(counts, "*", status=verdict)
+
+
+def monthly_trial_report(model: Model) -> DataFrame:
+    per_date = _trial_by_date(model, MONTHLY, model.table(RATES.stage), RATE_COLUMNS, CPI_MONTHLY)
+    due = aligned_prices_due(model.release)
+    early = {f"rows_before_{column}": count_where(f"NOT {is_due}", "rows_before") for column, is_due in due.items()}
+    checks = [
+        Check("bank_rows_before", "rows_before", "rows_before"),
+        *_JOIN_CHECKS,
+        Check("unmatched_cpi_rows", expected="rows_before_cpi_index"),
+        *(Check(_unavailable(column), expected=f"rows_before_{column}") for column in due),
+    ]
+    return check_report(aggregate(per_date, **_totals(per_date), **early), checks)
+
+
+def quarterly_trial_report(model: Model) -> DataFrame:
+    rates = quarterly_rates(model.table(RATES.stage))
+    per_date = _trial_by_date(model, QUARTERLY, rates, RATE_MEAN_COLUMNS, CPI_QUARTERLY)
+    counts = aggregate(
+        per_date,
+        required_quarters="count(report_date)",
+        incomplete_rate_quarters=count_where("report_date IS NOT NULL AND missing_rate_value_rows > 0"),
+        **_totals(per_date),
+    )
+    checks = [
+        informative("required_quarters"),
+        Check("incomplete_rate_quarters"),
+        informative("bank_rows_before", "rows_before"),
+        *_JOIN_CHECKS,
+        Check("unmatched_cpi_rows"),
+        *(Check(_unavailable(column)) for column in names(CPI_QUARTERLY.values)),
+    ]
+    return check_report(counts, checks).drop("expected_count")
+
+
+_JOIN_CHECKS = (
+    Check("bank_rows_after", "rows_after", "rows_before"),
+    Check("duplicate_joined_keys"),
+    Check("unmatched_rate_rows"),
+    Check("missing_rate_value_rows"),
+)
+
+
+def _trial_by_date(model: Model, panel: Panel, rates: DataFrame, rate_columns: Sequence[str], prices: Sheet) -> DataFrame:
+    lacking_prices = {_unavailable(column): f"{column} IS NULL" for column in names(prices.values)}
+    partners = [
+        Partner("rate", rates, "report_date", {"missing_rate_value_rows": any_column(rate_columns, "IS NULL")}),
+        Partner("cpi", model.table(prices.stage), "report_date", lacking_prices),
+    ]
+    return trial_join(model.table(panel.stage), BANK_KEY, partners, by=["report_date"])
+
+
+def _unavailable(price_column: str) -> str:
+    return f"{price_column.removesuffix('_pct')}_unavailable_rows"
+
+
+def _totals(per_date: DataFrame) -> dict[str, str]:
+    return {column: total(column) for column in per_date.columns if column != "report_date"}

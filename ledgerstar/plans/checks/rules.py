@@ -1,0 +1,32 @@
+"""Rules that several check suites share."""
+
+from collections.abc import Mapping
+
+from ledgerstar.functions.expressions import Sql, any_of, count_where, literal
+from ledgerstar.model.layout import LIQUIDITY_RATIOS
+from ledgerstar.model.release import Release
+from ledgerstar.operators.checks import Check
+from ledgerstar.operators.profiles import breaks_pattern
+
+# Mapped banks publish coverage and stable funding ratios from a fixed date on, and never the holdings ratio.
+LIQUIDITY_CHECKS = (
+    Check("lcr_missing_rows", expected="rows_before_liquidity"),
+    Check("nsfr_missing_rows", expected="rows_before_liquidity"),
+    Check("mlh_missing_rows", expected="row_count"),
+    Check("unexpected_liquidity_pattern_rows"),
+)
+
+
+def liquidity_counts(release: Release) -> dict[str, Sql]:
+    """The aggregates over quarterly bank rows that ``LIQUIDITY_CHECKS`` need, besides ``row_count``."""
+    is_due = f"report_date >= {literal(release.liquidity_from)}"
+    return {
+        "rows_before_liquidity": count_where(f"NOT {is_due}"),
+        **{f"{name.lower()}_missing_rows": count_where(f"{ratio} IS NULL") for name, ratio in LIQUIDITY_RATIOS.items()},
+        "unexpected_liquidity_pattern_rows": pattern_breaks({"lcr_ratio": is_due, "nsfr_ratio": is_due}),
+    }
+
+
+def pattern_breaks(due: Mapping[str, Sql]) -> Sql:
+    """Aggregate: the rows in which any column is null though due, or filled though not."""
+    return count_where(any_of(breaks_pattern(f"{column} IS NULL", is_due) for column, is_due in due.items()))

@@ -1,0 +1,128 @@
+"""Check suites for the staging tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.cells import is_blank
+from ledgerstar.functions.expressions import (
+    aggregate,
+    any_column,
+    any_of,
+    count_where,
+    listed,
+    literal,
+    pass_if,
+    project,
+    total,
+)
+from ledgerstar.functions.periods import Grain
+from ledgerstar.model.layout import BANK_KEY, DETAIL_STAGE, MONTHLY, PANELS, RATES, SHEETS, Panel, Sheet, prices_due
+from ledgerstar.model.price_sheets import CHANGE, CONTRIBUTION, FAMILY_SHEETS, FAMILY_UNITS, INDEX
+from ledgerstar.model.star import Model
+from ledgerstar.operators.checks import Check, check_report, informative
+from ledgerstar.operators.conversion import names
+from ledgerstar.operators.profiles import calendar_profile, covers_exactly, key_profile
+from ledgerstar.operators.reshape import stack_tagged
+from ledgerstar.plans.checks.rules import LIQUIDITY_CHECKS, liquidity_counts, pattern_breaks
+
+_VALUE_TESTS = {"missing": "IS NULL", "negative": "< 0", "zero": "= 0"}
+
+
+def check_stage_banks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check both staged bank tables for repeated or missing keys, missing figures and the liquidity pattern."""
+    model = Model(spark, data_dir, warehouse)
+    return stack_tagged("table_name", {panel.stage: _bank_report(model, panel) for panel in PANELS})
+
+
+def _bank_report(model: Model, panel: Panel) -> DataFrame:
+    incomplete = "missing_amount_rows" if panel is MONTHLY else "missing_capital_rows"
+    counts = {
+        "missing_key_rows": count_where(f"{is_blank('bank_code')} OR {any_column(names(panel.dates), 'IS NULL')}"),
+        incomplete: count_where(any_column(panel.required_values, "IS NULL")),
+    }
+    checks = [Check(name) for name in ("duplicate_keys", *counts)]
+    if panel is not MONTHLY:
+        counts |= liquidity_counts(model.release)
+        checks += LIQUIDITY_CHECKS
+    return check_report(key_profile(model.table(panel.stage), BANK_KEY, **counts), checks)
+
+
+def staged_bank_histories(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Summarise each bank's staged history, and fail those that are not exactly one row per expected period.
+
+    It names the banks behind the calendar faults that the suites only count.
+    """
+    model = Model(spark, data_dir, warehouse)
+
+    def histories(panel: Panel) -> DataFrame:
+        calendars = calendar_profile(model.table(panel.stage), panel.grain, ["bank_code"])
+        is_whole = covers_exactly(model.release.span_of(panel.stage), panel.grain)
+        return project(calendars, "*", status=pass_if(is_whole, "bad_label_rows = 0"))
+
+    return stack_tagged("table_name", {panel.stage: histories(panel) for panel in PANELS})
+
+
+def check_stage_series(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check the calendars, signs and missing values of the staged rate and headline price tables."""
+    model = Model(spark, data_dir, warehouse)
+    return stack_tagged("table_name", {sheet.stage: _series_report(model, sheet) for sheet in SHEETS})
+
+
+def _series_report(model: Model, sheet: Sheet) -> DataFrame:
+    values = names(sheet.values)
+    if sheet is RATES:
+        rules = {"negative_rate_rows": count_where(any_column(values, "< 0"))}
+    else:
+        rules = {
+            "nonpositive_index_rows": count_where("cpi_index <= 0"),
+            "unexpected_null_pattern_rows": pattern_breaks(prices_due(sheet, model.release)),
+        }
+    tallies = {f"{value}_{kind}": count_where(f"{value} {test}") for value in values for kind, test in _VALUE_TESTS.items()}
+    counts = calendar_profile(
+        model.table(sheet.stage), sheet.grain, gaps_if_undated=sheet.gaps_if_undated, **rules, **tallies
+    )
+    checks = [
+        Check("duplicate_period_keys", "duplicate_periods"),
+        Check("missing_date_rows", "invalid_dates"),
+        Check("non_period_end_rows", "bad_label_rows"),
+        Check("missing_periods_in_span", "missing_periods"),
+        *map(Check, rules),
+        *map(informative, tallies),
+    ]
+    return check_report(counts, checks).drop("expected_count")
+
+
+def check_stage_cpi_detail(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Check the keys, metadata, series calendars and signs of the long price table, per workbook."""
+    model = Model(spark, data_dir, warehouse)
+
+    def values_of(metric: str, test: str) -> str:
+        return count_where(f"metric = {literal(metric)} AND metric_value {test}")
+
+    is_known_family = any_of(
+        f"metric = {literal(metric)} AND unit = {literal(unit)}"
+        f" AND source_sheet IN ({listed(map(literal, FAMILY_SHEETS[metric]))})"
+        for metric, unit in FAMILY_UNITS.items()
+    )
+    rules = {
+        "missing_metadata_rows": count_where(any_column(["category_name", "metric", "unit"], "IS NULL")),
+        "nonpositive_index_values": values_of(INDEX, "<= 0"),
+        "negative_contribution_values": values_of(CONTRIBUTION, "< 0"),
+        "invalid_metric_unit_rows": count_where(f"{is_known_family} IS NOT TRUE"),
+    }
+    tallies = {
+        "cpi_index_missing": values_of(INDEX, "IS NULL"),
+        "cpi_qoq_missing": values_of(CHANGE, "IS NULL"),
+        "cpi_contribution_missing": values_of(CONTRIBUTION, "IS NULL"),
+        "cpi_qoq_negative": values_of(CHANGE, "< 0"),
+        "cpi_qoq_zero": values_of(CHANGE, "= 0"),
+    }
+    series = calendar_profile(model.table(DETAIL_STAGE), Grain.QUARTER, ["workbook", "series_id"], **rules, **tallies)
+    calendars = {
+        "duplicate_series_quarter_keys": "sum(duplicate_periods + int(invalid_dates > 1))",
+        "missing_key_rows": "sum(invalid_dates)",
+        "non_quarter_end_rows": "sum(bad_label_rows)",
+        "series_calendar_mismatches": count_where(f"NOT {covers_exactly(model.release.cpi_detail, Grain.QUARTER)}"),
+    }
+    counts = aggregate(series, ["workbook"], **calendars, **{name: total(name) for name in rules | tallies})
+    checks = [*map(Check, calendars | rules), *map(informative, tallies)]
+    return check_report(counts, checks, by=["workbook"]).drop("expected_count")

@@ -1,0 +1 @@
+"""Jobs that verify downloaded workbooks and load them."""

@@ -1,0 +1,60 @@
+"""Checks on the downloads themselves: before they are loaded, and against what was loaded."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import Sql, first_label, listed, literal, pass_if, project
+from ledgerstar.model.layout import MONTHLY, PANELS
+from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.reconcile import reconcile_rows
+from ledgerstar.plans.ingest.loads import listed_blocks
+from ledgerstar.sources import workbooks
+from ledgerstar.sources.downloads import fingerprints, read_archive
+from ledgerstar.sources.raw import read_table
+from ledgerstar.sources.scratch import materialize
+
+
+def source_fingerprints(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Compare each download with its pinned SHA-256 digest, and find missing and unlisted files."""
+    files = read_archive(spark, data_dir) if files is None else files
+    return fingerprints(files, read_table(spark, data_dir, "source_manifest"))
+
+
+def workbook_schema_gate(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Check that every listed sheet can be read and has its required headers, none of them empty or repeated.
+
+    Extra and reordered columns pass, because loads find columns by their header.
+    """
+
+    def headers_array(*headers: str) -> Sql:
+        return f"array({listed(map(literal, headers))})"
+
+    by_kind = " ".join(f"WHEN {literal(panel.kind)} THEN {headers_array(*panel.headers.values())}" for panel in PANELS)
+    required = f"CASE kind {by_kind} ELSE {headers_array(workbooks.SERIES_DATE_HEADER)} END"
+    layout = {
+        "column_count": "array_size(headers)",
+        "data_rows": "if(problem IS NULL, last_row - header_row, NULL)",
+        "first_header": "get(headers, 0)",
+        "missing_headers": f"array_size(array_except({required}, headers))",
+    }
+    entries = project(workbooks.entry_outcomes(listed_blocks(spark, data_dir, files)), "*", **layout)
+    bad_header = "missing_headers > 0 OR array_size(array_distinct(array_compact(headers))) < column_count"
+    verdict = first_label({"BAD_HEADER": bad_header}, "'PASS'")
+    return project(entries, "file_name", "sheet", *layout, status=f"coalesce(problem, {verdict})")
+
+
+def source_rebuild_check(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Read the monthly workbooks again and compare every field with the raw table, in both directions."""
+    blocks = materialize(listed_blocks(spark, data_dir, files, [MONTHLY.kind]).where("problem IS NULL"))
+    readable = blocks.select("file_name").distinct()
+    stored = read_table(spark, data_dir, MONTHLY.raw).withColumnRenamed("source_file", "file_name")
+    stored = lookup(stored, readable, ["file_name"], "left_semi", spread_by=["row_id"])
+    compared = reconcile_rows(workbooks.panel_rows(blocks, MONTHLY.headers), stored, MONTHLY.headers, by=["file_name"])
+    return project(
+        readable.join(compared, "file_name", "left").fillna(0),
+        "file_name",
+        workbook_rows="left_rows",
+        stored_rows="right_rows",
+        only_in_workbook="only_in_left",
+        only_in_stored="only_in_right",
+        status=pass_if("only_in_left + only_in_right = 0"),
+    )

@@ -1,0 +1,89 @@
+"""Loading the sheet ranges that the manifest lists.
+
+``files`` are rows of ``file_name, content``, usually ``downloads.read_folder(spark, folder)``. Without them, the
+jobs read the archived downloads in ``data_dir``.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.model.layout import BANK_KEY, MONTHLY, MONTHLY_AMOUNTS, QUARTERLY, Panel
+from ledgerstar.model.staging import stage_panel, usable_mapping
+from ledgerstar.model.storage import store_bank_fact, store_staging
+from ledgerstar.session import cached, concurrently
+from ledgerstar.sources import workbooks
+from ledgerstar.sources.downloads import read_archive
+from ledgerstar.sources.raw import read_table
+from ledgerstar.sources.warehouse import Warehouse
+
+SERIES_KINDS = ("rates", "cpi_monthly", "cpi_quarterly", "cpi_detail")
+_SHEET_ROW = ("file_name", "sheet", "row_no")
+
+
+def load_monthly_workbooks(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Load the monthly balance workbooks into one raw table of verbatim text, a row per range row."""
+    return _load_panel(Warehouse(spark, warehouse), data_dir, files, MONTHLY)
+
+
+def load_quarterly_workbooks(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Load the quarterly capital and liquidity workbooks into one raw table of verbatim text."""
+    return _load_panel(Warehouse(spark, warehouse), data_dir, files, QUARTERLY)
+
+
+def load_series_workbooks(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Load the rate and price workbooks into one long raw table, since each has its own series columns."""
+    blocks = listed_blocks(spark, data_dir, files, SERIES_KINDS)
+    return _store_raw(Warehouse(spark, warehouse), "series_workbooks", blocks, workbooks.series_cells)
+
+
+def workbooks_to_fact(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Go from the monthly workbooks that match their pinned digest to a checked bank fact in one run.
+
+    Stores a raw table, a staging table and the fact, each with its quarantine. Of several rows for one bank and
+    month, the last by file name, sheet and row wins. A restarted run keeps the tables that were finished.
+    """
+    store = Warehouse(spark, warehouse)
+    blocks = listed_blocks(spark, data_dir, files, [MONTHLY.kind], verify_digests=True)
+    raw = _store_raw(store, "verified_monthly", blocks, partial(workbooks.panel_rows, headers=MONTHLY.headers))
+    banks = usable_mapping(read_table(spark, data_dir, "bank_mapping")).drop("bank_name").distinct()
+    staged = store_staging(store, "stage_verified_monthly", stage_panel(raw, banks, MONTHLY, _SHEET_ROW))
+    fact = store_bank_fact(store, "fact_verified_monthly", staged, MONTHLY, _SHEET_ROW)
+    return fact.selectExpr(*BANK_KEY, "file_name", *MONTHLY_AMOUNTS)
+
+
+def listed_blocks(
+    spark: SparkSession,
+    data_dir: str,
+    files: DataFrame | None,
+    kinds: Sequence[str] | None = None,
+    verify_digests: bool = False,
+) -> DataFrame:
+    """The decoded blocks of the manifest entries of some ``kinds``, or of all."""
+    entries = workbooks.manifest_entries(read_table(spark, data_dir, "source_manifest"), kinds)
+    return workbooks.read_blocks(read_archive(spark, data_dir) if files is None else files, entries, verify_digests)
+
+
+def _load_panel(store: Warehouse, data_dir: str, files: DataFrame | None, panel: Panel) -> DataFrame:
+    blocks = listed_blocks(store.spark, data_dir, files, [panel.kind])
+    return _store_raw(store, f"{panel.name}_workbooks", blocks, partial(workbooks.panel_rows, headers=panel.headers))
+
+
+def _store_raw(store: Warehouse, name: str, blocks: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the rows of the readable entries and list the others, decoding each workbook once."""
+    with cached(blocks):
+        rows, _ = concurrently(
+            store.spark,
+            partial(store.ensure, f"raw/{name}", partial(to_rows, blocks)),
+            partial(store.ensure, f"quarantine/{name}", partial(workbooks.unreadable_entries, blocks)),
+        )
+    return rows

@@ -1,0 +1 @@
+"""The data behind the reports: measures under saved selections, report pages and tables."""

@@ -1,0 +1,92 @@
+"""The data behind the four report pages, as rows of ``view_name, bank_code, report_date, measure, value``.
+
+Cards and bank comparisons obey both selectors; trends obey the banks and ignore the period. A card stays when its
+value is missing, and the other views leave such points out. The period defaults to the release's last.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import Sql, literal
+from ledgerstar.model.layout import MONTHLY, QUARTERLY, REPORTED_RATIOS
+from ledgerstar.model.measures import (
+    CAPITAL_BALANCES,
+    HEADLINE_BALANCES,
+    LENDING_BALANCES,
+    MACRO_MEASURES,
+    Selection,
+    evaluate,
+    inputs_of,
+)
+from ledgerstar.model.star import Model
+from ledgerstar.operators.reshape import melt, union_all
+
+
+def overview_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    month: str | None = None,
+    banks: Sequence[str] | None = None,
+) -> DataFrame:
+    """Report the headline balances, their ratio and growth for a ``month`` like 2026-07, by bank and over time."""
+    cards = (*HEADLINE_BALANCES, "loan_to_deposit", "assets_yoy")
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: inputs_of(cards)})
+    selection = Selection.of_month(model.release, month, banks)
+    return _page(model, selection, cards, comparisons=("total_assets", "assets_yoy"), trends=HEADLINE_BALANCES)
+
+
+def lending_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    month: str | None = None,
+    banks: Sequence[str] | None = None,
+) -> DataFrame:
+    """Report housing loans, business loans and household deposits for a ``month``, by bank and over time."""
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: inputs_of(LENDING_BALANCES)})
+    selection = Selection.of_month(model.release, month, banks)
+    return _page(model, selection, LENDING_BALANCES, comparisons=LENDING_BALANCES, trends=LENDING_BALANCES)
+
+
+def macro_report(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Report interest rates and inflation for a ``month`` and over time. They are national, so have no bank."""
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: ()})
+    page = _page(model, Selection.of_month(model.release, month), MACRO_MEASURES, trends=MACRO_MEASURES)
+    return page.drop("bank_code")
+
+
+def capital_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    quarter: str | None = None,
+    banks: Sequence[str] | None = None,
+) -> DataFrame:
+    """Report total capital for a ``quarter`` like 2026 Q1, and the published ratios by bank and over time."""
+    model = Model(spark, data_dir, warehouse).sharing({QUARTERLY: inputs_of((*CAPITAL_BALANCES, *REPORTED_RATIOS))})
+    selection = Selection.of_quarter(model.release, quarter, banks)
+    return _page(model, selection, CAPITAL_BALANCES, REPORTED_RATIOS, REPORTED_RATIOS, trends_by=["bank_code"])
+
+
+def _page(
+    model: Model,
+    selection: Selection,
+    cards: Sequence[str],
+    comparisons: Sequence[str] = (),
+    trends: Sequence[str] = (),
+    trends_by: Sequence[str] = (),
+) -> DataFrame:
+    def view(name: str, measures: Sequence[str], under: Selection, by: Sequence[str], day: Sql) -> DataFrame:
+        bank = "bank_code" if "bank_code" in by else "string(NULL) AS bank_code"
+        kept = [f"{literal(name)} AS view_name", bank, f"{day} AS report_date"]
+        return melt(evaluate(model, measures, under, by), kept, {measure: f"double({measure})" for measure in measures})
+
+    charts = [view("trend", trends, selection.for_all_dates(), [*trends_by, "calendar_date"], "report_date")]
+    if comparisons:
+        charts.append(view("comparison", comparisons, selection, ["bank_code"], "report_date"))
+    period_end = literal(selection.period_end(model.release.calendar))
+    return view("card", cards, selection, [], period_end).union(union_all(charts).where("value IS NOT NULL"))

@@ -1,0 +1,128 @@
+"""The measures under every saved selection. A selection that sees no facts gets nulls, never zeros."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.arithmetic import billions, is_close, ratio
+from ledgerstar.functions.expressions import literal, pass_if, project
+from ledgerstar.model.layout import BANK_KEY, HEADLINE_AMOUNTS, MONTHLY, QUARTERLY, REPORTED_RATIOS
+from ledgerstar.model.measures import (
+    CAPITAL_BALANCES,
+    HEADLINE_BALANCES,
+    LENDING_BALANCES,
+    MACRO_MEASURES,
+    MEASURES,
+    inputs_of,
+    values_of,
+)
+from ledgerstar.model.selections import SavedSelections
+from ledgerstar.model.star import Model
+from ledgerstar.operators.history import totals_by_date
+from ledgerstar.operators.joins import join_by_date
+from ledgerstar.operators.reshape import unfold
+from ledgerstar.session import concurrently
+from ledgerstar.sources.scratch import materialize
+
+# The gap below which a measure counts as unchanged: in billions for an amount, as a fraction for a ratio.
+_TOLERANCES = {"total_assets": 1e-8, "loan_to_deposit": 1e-10, "assets_yoy": 1e-10}
+
+
+def closing_balances(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Evaluate the six monthly balances, in billions, and the loan-to-deposit ratio under every selection."""
+    return _closing(Model(spark, data_dir, warehouse), (*HEADLINE_BALANCES, *LENDING_BALANCES, "loan_to_deposit"))
+
+
+def capital_balances(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Evaluate closing common equity capital and risk-weighted assets, in billions, under every selection."""
+    return _closing(Model(spark, data_dir, warehouse), CAPITAL_BALANCES)
+
+
+def assets_yoy(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Evaluate annual asset growth under every selection, reading the prior year from outside its period."""
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: ["assets_million"]})
+    return project(
+        _with_prior_assets(model, model.table(MONTHLY.fact), ["assets_million"]),
+        "selection_id",
+        "report_date",
+        **values_of(["total_assets"]),
+        prior_date="prior_date",
+        prior_assets=billions("prior_assets_million"),
+        **values_of(["assets_yoy"]),
+    )
+
+
+def macro_measures(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Evaluate the three interest rates and annual inflation, as fractions, under every selection.
+
+    They come from the latest selected row, even if a value there is null and an earlier one is not.
+    """
+    model = Model(spark, data_dir, warehouse)
+    latest = _saved(model).latest_rows(model.table(MONTHLY.macro_fact))
+    return project(latest, "selection_id", "report_date", **values_of(MACRO_MEASURES))
+
+
+def single_bank_ratios(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Show the published capital and liquidity ratios under every selection that has exactly one bank."""
+    model = Model(spark, data_dir, warehouse)
+    fact = model.table(QUARTERLY.fact).selectExpr(*BANK_KEY, *REPORTED_RATIOS)
+    return _saved(model).single_bank_rows(model.table("dim_bank"), fact)
+
+
+def selection_trends(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Give the full history of assets, loans and deposits behind every selection: its banks, but not its period."""
+    model = Model(spark, data_dir, warehouse)
+    trends = _saved(model).trends(model.table(MONTHLY.fact), HEADLINE_AMOUNTS)
+    return project(trends, "selection_id", "report_date", bank_count="entity_count", **values_of(HEADLINE_BALANCES))
+
+
+def selection_peer_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Give every selection its share of all mapped banks on its closing date."""
+    model = Model(spark, data_dir, warehouse)
+    fact = model.table(MONTHLY.fact)
+    everyone = project(totals_by_date(fact, HEADLINE_AMOUNTS), "report_date", everyone="struct(*)")
+    shares = {amount.replace("_million", "_share"): ratio(amount, f"everyone.{amount}") for amount in HEADLINE_AMOUNTS}
+    closing = _saved(model).closing_totals(fact, HEADLINE_AMOUNTS)
+    return project(join_by_date(closing, everyone, "left"), "selection_id", "report_date", **shares)
+
+
+def measure_assertions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Test the headline measures under every selection against their values in the previous snapshot."""
+    model = Model(spark, data_dir, warehouse)
+    amounts = inputs_of(_TOLERANCES)
+
+    def measured(side: str, fact: DataFrame) -> DataFrame:
+        closing = _with_prior_assets(model, materialize(fact.selectExpr(*BANK_KEY, *amounts)), amounts)
+        values = {f"{side}_{name}": f"double({value})" for name, value in values_of(_TOLERANCES).items()}
+        return project(closing, "selection_id", **values)
+
+    actual, expected = concurrently(
+        spark,
+        partial(measured, "actual", model.table(MONTHLY.fact)),
+        partial(measured, "expected", model.previous_fact(MONTHLY)),
+    )
+    assertions = (
+        {
+            "measure": literal(name),
+            "actual_value": f"actual_{name}",
+            "expected_value": f"expected_{name}",
+            "status": pass_if(is_close(f"actual_{name}", f"expected_{name}", tolerance)),
+        }
+        for name, tolerance in _TOLERANCES.items()
+    )
+    return unfold(actual.join(expected, "selection_id"), ["selection_id"], assertions)
+
+
+def _saved(model: Model) -> SavedSelections:
+    return SavedSelections(model.raw("report_selections"), model.release.calendar)
+
+
+def _closing(model: Model, measures: Sequence[str]) -> DataFrame:
+    closing = _saved(model).closing_totals(model.table(MEASURES[measures[0]].fact), inputs_of(measures))
+    return project(closing, "selection_id", "report_date", **values_of(measures))
+
+
+def _with_prior_assets(model: Model, fact: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    saved = _saved(model)
+    return saved.with_prior_year(materialize(saved.closing_totals(fact, amounts)), fact, "assets_million")

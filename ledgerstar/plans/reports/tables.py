@@ -1,0 +1,100 @@
+"""Report tables: a league table, a matrix with subtotals, scorecards, and the lists behind the period selectors."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerstar.functions.arithmetic import amount_sum, billions, ratio
+from ledgerstar.functions.display import amount_text, percent_text
+from ledgerstar.functions.expressions import aggregate, literal, project
+from ledgerstar.functions.periods import month_end
+from ledgerstar.model.layout import BANK_KEY, HEADLINE_AMOUNTS, MONTHLY, PANELS
+from ledgerstar.model.measures import HEADLINE_BALANCES, MEASURES, Selection, evaluate, inputs_of, values_of
+from ledgerstar.model.star import Model
+from ledgerstar.operators.history import totals_by_date, with_totals
+from ledgerstar.operators.joins import join_by_date
+from ledgerstar.operators.ranking import latest_per_key, with_position
+from ledgerstar.operators.reshape import melt, unfold, union_all
+
+# Each label of the calendar, with the column that puts it in calendar order.
+_SORT_KEYS = {"month_name": "month_number", "year_month": "year_month_sort", "year_quarter": "year_quarter_sort"}
+
+
+def asset_league_table(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Rank the banks by assets in a ``month`` like 2026-07, with peer share, annual growth and display text."""
+    model = Model(spark, data_dir, warehouse)
+    day = Selection.of_month(model.release, month).period_end(model.release.calendar)
+    now, then = literal(day), literal(month_end(day, -12))
+    banks = aggregate(
+        model.table(MONTHLY.fact).where(f"report_date IN ({now}, {then})"),
+        ["bank_code"],
+        assets_million=f"max(if(report_date = {now}, assets_million, NULL))",
+        prior_assets_million=f"max(if(report_date = {then}, assets_million, NULL))",
+    )
+    ranked = with_position(banks.where("assets_million IS NOT NULL"), [F.desc("assets_million"), F.asc("bank_code")])
+    return project(
+        ranked.withColumn("all_assets", aggregate(ranked, total=amount_sum("assets_million")).scalar()),
+        "bank_code",
+        position="int(position)",
+        assets_bn=billions("assets_million"),
+        peer_share=ratio("assets_million", "all_assets"),
+        **values_of(["assets_yoy"]),
+        assets_text=amount_text(billions("assets_million")),
+        share_text=percent_text("assets_million", "all_assets"),
+        yoy_text=percent_text("assets_million - prior_assets_million", "prior_assets_million"),
+    )
+
+
+def closing_balance_matrix(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Tabulate closing balances by bank and year, with subtotals that each close on their own latest date.
+
+    That is why this is no rollup: a bank that stopped reporting keeps its rows but adds to no later total.
+    """
+    model = Model(spark, data_dir, warehouse)
+    fact = model.table(MONTHLY.fact).where(model.release.calendar.holds("report_date"))
+    history = project(with_totals(fact, "bank_code", HEADLINE_AMOUNTS), "*", year="year(report_date)")
+    years = project(
+        latest_per_key(history, ["bank_code", "year"], ["report_date"]),
+        *BANK_KEY,
+        "year",
+        is_last="report_date = max(report_date) OVER (PARTITION BY bank_code)",
+        bank_count="entity_count",
+        **values_of((*HEADLINE_BALANCES, "loan_to_deposit")),
+    )
+    levels = [
+        {"level_name": "if(bank_code IS NULL, 'YEAR', 'BANK_YEAR')", "calendar_year": "year", "closes": "true"},
+        {"level_name": "if(bank_code IS NULL, 'TOTAL', 'BANK')", "calendar_year": "NULL", "closes": "is_last"},
+    ]
+    group = ("level_name", "bank_code", "calendar_year")
+    matrix = unfold(years, ["*"], levels).where("closes")
+    return matrix.selectExpr(*group, "report_date", "bank_count", *HEADLINE_BALANCES, "loan_to_deposit")
+
+
+def annual_scorecards(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Give all seventeen measures at the close of every year: thirteen per bank, and the four national ones."""
+    facts = {measure.fact: [n for n in MEASURES if MEASURES[n].fact == measure.fact] for measure in MEASURES.values()}
+    model = Model(spark, data_dir, warehouse).sharing({MONTHLY: inputs_of(facts[MONTHLY.fact])})
+
+    def scores(fact: str) -> DataFrame:
+        by = ["bank_code", "calendar_year"] if fact in (panel.fact for panel in PANELS) else ["calendar_year"]
+        values = {name: f"double({name})" for name in facts[fact]}
+        return melt(evaluate(model, facts[fact], by=by), [*by, "report_date"], values)
+
+    return union_all(map(scores, facts))
+
+
+def period_label_order(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """List the month and quarter labels in calendar order, never alphabetically, each with its closing assets."""
+    model = Model(spark, data_dir, warehouse)
+    month_ends = model.calendar_days("*").where("is_month_end")
+    months = join_by_date(month_ends, totals_by_date(model.table(MONTHLY.fact), ["assets_million"]), "left")
+    labels = ({"label_kind": literal(label), "label": label, "sort_key": f"int({key})"} for label, key in _SORT_KEYS.items())
+    closing = aggregate(
+        unfold(months, ["*"], labels),
+        ["label_kind", "label", "sort_key"],
+        report_date="max(if(entity_count > 0, report_date, NULL))",
+        assets_million="max_by(assets_million, if(entity_count > 0, report_date, NULL))",
+    )
+    position = "row_number() OVER (PARTITION BY label_kind ORDER BY sort_key) AS position"
+    return project(closing, "label_kind", "label", "sort_key", position, "report_date", **values_of(["total_assets"]))

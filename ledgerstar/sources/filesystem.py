@@ -1,0 +1,44 @@
+"""The few folder operations that Spark's readers and writers lack, on any file system the session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def join_path(folder: str, *parts: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *parts])
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, location: str) -> bool:
+        return self._files.exists(self._path(location))
+
+    def names_in(self, folder: str) -> list[str]:
+        if not self.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path(folder))]
+
+    def size(self, location: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path(location)).getLength()
+
+    def rename(self, source: str, target: str) -> None:
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._files.mkdirs(self._path(target).getParent())
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        self._files.delete(self._path(folder), True)
+
+    def make_temporary(self, folder: str) -> None:
+        """Create a new folder that is removed when the application ends."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))

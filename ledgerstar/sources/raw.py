@@ -1,0 +1,84 @@
+"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, read with a declared schema."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.sources.filesystem import join_path
+
+# The text columns of the two bank panels, with the header that each has in the published workbooks.
+MONTHLY_HEADERS = {
+    "period": "Period",
+    "abn": "ABN",
+    "institution_name": "Institution Name",
+    "assets": "Total residents assets",
+    "loans": "Total residents loans and finance leases",
+    "deposits": "Total residents deposits",
+    "business_loans": "Loans to non-financial businesses",
+    "owner_occupied_loans": "Loans to households: Housing: Owner-occupied",
+    "investment_loans": "Loans to households: Housing: Investment",
+    "household_deposits": "Deposits by households",
+    "cash_held": "Cash held",
+    "securities_held": "Securities held",
+    "footnote": "Footnote",
+}
+QUARTERLY_HEADERS = {
+    "period": "Period",
+    "entity_quarter_end": "Entity quarter end",
+    "abn": "ABN",
+    "institution_name": "Institution Name",
+    "sector": "Sector",
+    "cet1_capital": "Total Common Equity Tier 1 capital",
+    "tier1_capital": "Total Tier 1 capital",
+    "total_capital": "Total capital base",
+    "rwa": "Total risk-weighted assets",
+    "cet1_ratio": "Common Equity Tier 1 capital ratio",
+    "tier1_ratio": "Tier 1 capital ratio",
+    "total_capital_ratio": "Total capital ratio",
+    "lcr_ratio": "Mean Liquidity coverage ratio (LCR)",
+    "nsfr_ratio": "Net stable funding ratio (NSFR)",
+    "mlh_ratio": "Average Minimum liquidity holdings ratio (MLH)",
+}
+
+_LOAD_STAMPS = "row_id bigint, source_file string, loaded_at timestamp"
+
+
+def _text(*columns: str) -> str:
+    return ", ".join(f"{column} string" for column in columns)
+
+
+# The rate and price sheets hold more series than these; the others are never read.
+SCHEMAS = {
+    "bank_mapping": _text("bank_code", "bank_abn", "bank_name"),
+    "raw_bank_monthly": f"{_LOAD_STAMPS}, {_text(*MONTHLY_HEADERS)}",
+    "raw_bank_quarterly": f"{_LOAD_STAMPS}, {_text(*QUARTERLY_HEADERS)}",
+    "raw_rates": _text("period_raw", "mm_target", "mm_interbank", "mm_bill_3m"),
+    "raw_cpi_monthly": _text("period_raw", "index_all", "yoy_all", "mom_all"),
+    "raw_cpi_quarterly": _text("period_raw", "index_all", "qoq_all"),
+    "raw_cpi_detail": "workbook string, sheet string, row_no int, cells array<string>",
+    "series_register": (
+        "workbook string, sheet string, metric string, expected_start date, expected_end date,"
+        " expected_count int, series_ids array<string>"
+    ),
+    "sheet_blocks": "workbook string, sheet string, first_col int, last_col int, metric string",
+    "workbook_files": "file_name string, content binary",
+    "source_manifest": _text("file_name", "kind", "sheet", "cell_range", "sha256"),
+    "report_selections": (
+        "selection_id bigint, bank_codes array<string>, calendar_year int, year_quarter string, year_month string"
+    ),
+}
+
+
+def location(data_dir: str, table: str) -> str:
+    return join_path(data_dir, f"{table}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(location(data_dir, table))
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream, in which each Parquet file arrives once, also those that are added later."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a folder or a pattern. The braces make a pattern, which also matches a single file.
+    return reader.parquet(location(data_dir, f"{{{table}}}"))

@@ -1,0 +1,43 @@
+"""Scratch space in the cluster's shared checkpoint folder, where it survives the loss of any executor."""
+
+import tempfile
+import uuid
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.sources.filesystem import FileSystem, join_path
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused location that lasts until the application ends."""
+    return join_path(_session_folder(spark, _shared_folder(spark)), uuid.uuid4().hex)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, now, and read them back from scratch space.
+
+    This cuts the lineage as a checkpoint does. Being Parquet, it also lets each reader prune columns and skip
+    rows, and gives the planner the true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+@cache
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    folder = join_path(shared, f"ledgerstar-{uuid.uuid4().hex}")
+    FileSystem(spark, folder).make_temporary(folder)
+    return folder

@@ -1,0 +1,63 @@
+"""Inserts and updates on top of write-once tables."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.expressions import listed, project
+from ledgerstar.operators.constraints import Constraints
+from ledgerstar.operators.ranking import latest_per_key
+from ledgerstar.operators.reshape import union_all
+from ledgerstar.sources.warehouse import Warehouse, batch_of
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A keyed table: an optional snapshot ``name``, and batches of changed rows in ``<name>_changes``.
+
+    The row that is greatest in the ``recency`` columns is current. A merge writes only the rows that win, so it
+    costs what it changes, and whatever was stored before stays readable.
+    """
+
+    warehouse: Warehouse
+    name: str
+    constraints: Constraints
+    recency: tuple[str, ...]
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    @property
+    def _key(self) -> list[str]:
+        return list(self.constraints.key)
+
+    def snapshot(self) -> DataFrame | None:
+        return self.warehouse.read(self.name) if self.warehouse.has(self.name) else None
+
+    def changed_rows(self, before: int | None = None) -> DataFrame | None:
+        """The current row of every key that was merged since the snapshot, or None before any merge."""
+        changes = self.warehouse.read_batches(self._changes, before)
+        return None if changes is None else latest_per_key(changes, self._key, self.recency)
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """One row per key, now or just ``before`` a batch; None if nothing was stored by then."""
+        snapshot, changed = self.snapshot(), self.changed_rows(before)
+        if snapshot is None or changed is None:
+            return changed if snapshot is None else snapshot
+        return union_all([snapshot.join(changed, self._key, "left_anti"), changed])
+
+    def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Store and return the rows that are newer than the current row of their key.
+
+        Merging rows twice changes nothing. If the numbered ``batch`` is already stored, it is only returned.
+        """
+        winners = latest_per_key(rows, self._key, self.recency)
+        held = self.current(before=batch)
+        if held is not None:
+            stamp = f"struct({listed(self.recency)})"
+            compared = winners.join(project(held, *self._key, held_stamp=stamp), self._key, "left")
+            winners = compared.where(f"held_stamp IS NULL OR {stamp} > held_stamp").select(*rows.columns)
+        if batch is None:
+            return self.warehouse.append(self._changes, winners, self.constraints)
+        return self.warehouse.ensure(batch_of(self._changes, batch), lambda: winners, self.constraints)

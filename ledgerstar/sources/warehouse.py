@@ -1,0 +1,93 @@
+"""A folder of write-once Parquet tables.
+
+A table is written to a hidden draft folder, checked there and then renamed into place. So a table that exists is
+complete and checked, and a run that was stopped leaves only drafts, which readers ignore. This needs a file
+system that renames a folder in one step, and one writer per table.
+"""
+
+import logging
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerstar.operators.constraints import Constraints
+from ledgerstar.sources.filesystem import FileSystem, join_path
+from ledgerstar.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
+
+_BATCH_PREFIX = "batch="
+
+
+def batch_of(table: str, number: int) -> str:
+    """The name of one batch of a table that grows. Each batch is a write-once table of its own."""
+    return f"{table}/{_BATCH_PREFIX}{number}"
+
+
+class Warehouse:
+    """Tables named like ``mart/fact_bank_monthly`` under ``root``, or in scratch space if there is none."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = str(root) if root else scratch_folder(spark)
+        self._files = FileSystem(spark, self.root)
+        self._schemas: dict[str, StructType] = {}
+
+    def location(self, table: str) -> str:
+        return join_path(self.root, table)
+
+    def has(self, table: str) -> bool:
+        return self._files.exists(self.location(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(self._schema(table)).parquet(self.location(table))
+
+    def write(self, table: str, rows: DataFrame, constraints: Constraints | None = None) -> DataFrame:
+        """Store a new table and return it as stored.
+
+        Raises ``FileExistsError`` if it exists, and ``LoadRefused`` if the written rows break ``constraints``.
+        """
+        target = self.location(table)
+        if self.has(table):
+            raise FileExistsError(target)
+        draft = self.location(f"_drafts/{uuid.uuid4().hex}")
+        try:
+            rows.write.parquet(draft)
+            if constraints:
+                constraints.enforce(self.spark.read.schema(rows.schema).parquet(draft))
+            self._files.rename(draft, target)
+        except Exception:
+            self._files.remove(draft)
+            raise
+        log.info("stored %s", target)
+        self._schemas[table] = rows.schema
+        return self.read(table)
+
+    def ensure(self, table: str, build: Callable[[], DataFrame], constraints: Constraints | None = None) -> DataFrame:
+        """Return the stored table, building it only if no earlier run finished it."""
+        if not self.has(table):
+            return self.write(table, build(), constraints)
+        log.info("kept %s", self.location(table))
+        return self.read(table)
+
+    def batches(self, table: str) -> list[int]:
+        names = self._files.names_in(self.location(table))
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
+
+    def read_batches(self, table: str, before: int | None = None) -> DataFrame | None:
+        """The rows of all batches, or of those numbered below ``before``; None if there is no such batch."""
+        names = [batch_of(table, number) for number in self.batches(table) if before is None or number < before]
+        if not names:
+            return None
+        return self.spark.read.schema(self._schema(names[0])).parquet(*map(self.location, names))
+
+    def append(self, table: str, rows: DataFrame, constraints: Constraints | None = None) -> DataFrame:
+        """Add rows as the next batch, all or nothing, and return that batch."""
+        return self.write(batch_of(table, max(self.batches(table), default=-1) + 1), rows, constraints)
+
+    def _schema(self, table: str) -> StructType:
+        if table not in self._schemas:
+            self._schemas[table] = self.spark.read.parquet(self.location(table)).schema
+        return self._schemas[table]

@@ -1,0 +1,95 @@
+"""Unzipping one sheet of an .xlsx file into its cell texts: the one step of a load that runs in Python."""
+
+import io
+import lzma
+import posixpath
+import zipfile
+import zlib
+from collections.abc import Iterator
+from functools import cache, reduce
+from xml.etree import ElementTree
+
+# What cut-off, encrypted or otherwise damaged archives and XML parts raise.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
+
+
+class NoSuchSheet(Exception):
+    """The workbook is intact, but no sheet has exactly the name asked for."""
+
+
+def sheet_cells(content: bytes, sheet: str) -> Iterator[tuple[int, int, str]]:
+    """Yield ``(row, column, text)`` for every non-empty cell, as the file stores it and counted from 1.
+
+    Numbers keep their spelling and formulas give their stored result. Declared dimensions are ignored.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if archive.testzip():
+            raise zipfile.BadZipFile("a part fails its checksum")
+        book_part = _related_parts(archive, "")["officeDocument"]
+        book, parts = ElementTree.fromstring(archive.read(book_part)), _related_parts(archive, book_part)
+        space, _, root = book.tag.rpartition("}")
+        if root != "workbook":
+            raise ValueError("the document is not a workbook")
+        space += "}"
+
+        entry = next((entry for entry in book.iter(f"{space}sheet") if entry.get("name") == sheet), None)
+        if entry is None:
+            raise NoSuchSheet(sheet)
+        (sheet_part,) = (parts[value] for name, value in entry.items() if name.endswith("}id"))
+        strings = []
+        if "sharedStrings" in parts:
+            strings = [_joined_runs(item, space) for item in _elements(archive, parts["sharedStrings"], f"{space}si")]
+
+        row_no = 0
+        for row in _elements(archive, sheet_part, f"{space}row"):
+            row_no, column_no = int(row.get("r", row_no + 1)), 0
+            for cell in row.findall(f"{space}c"):
+                column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
+                if text := _cell_text(cell, strings, space):
+                    yield row_no, column_no, text
+
+
+def _cell_text(cell: ElementTree.Element, strings: list[str], space: str) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(_joined_runs(item, space) for item in cell.findall(f"{space}is"))
+    stored = cell.findtext(f"{space}v")
+    return strings[int(stored)] if kind == "s" and stored else stored
+
+
+def _joined_runs(item: ElementTree.Element, space: str) -> str:
+    """The text of a plain or formatted string, without its pronunciation hints."""
+    return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
+
+
+def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that ``part`` refers to, by relationship id and by the last word of the relationship type."""
+    folder, name = posixpath.split(part)
+    related = {}
+    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        related[link.attrib["Id"]] = related[posixpath.basename(link.attrib["Type"])] = target
+    return related
+
+
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag == tag:
+                yield element
+                element.clear()
+
+
+@cache
+def _column_number(letters: str) -> int:
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)

@@ -1,0 +1,36 @@
+"""Exactly-once sinks.
+
+Spark hands an unfinished micro-batch over again after a restart, with the same number and rows. Every output is a
+write-once batch under that number, computed only from those rows and from lower batches, so a repeat keeps what
+was stored and writes the rest.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerstar.functions.expressions import aggregate
+from ledgerstar.sources.warehouse import Warehouse, batch_of
+
+
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, store_batch: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything that has arrived to ``store_batch``, keeping the progress beside the tables it describes."""
+    writer = stream.writeStream.option("checkpointLocation", warehouse.location(f"_checkpoints/{name}"))
+    writer.foreachBatch(store_batch).trigger(availableNow=True).start().awaitTermination()
+
+
+def latest_totals(warehouse: Warehouse, table: str) -> DataFrame | None:
+    """The running totals after the last stored batch, or None before the first."""
+    batches = warehouse.batches(table)
+    return warehouse.read(batch_of(table, batches[-1])) if batches else None
+
+
+def add_to_totals(warehouse: Warehouse, table: str, batch: int, changes: DataFrame, by: Sequence[str]) -> None:
+    """Store as ``batch`` the totals so far plus ``changes``, all of whose columns but ``by`` are additive."""
+
+    def added() -> DataFrame:
+        previous = latest_totals(warehouse, table)
+        sums = {name: f"CAST(sum({name}) AS {data_type})" for name, data_type in changes.dtypes if name not in by}
+        return aggregate(changes if previous is None else changes.unionByName(previous), by, **sums)
+
+    warehouse.ensure(batch_of(table, batch), added)

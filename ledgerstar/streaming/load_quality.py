@@ -1,0 +1,45 @@
+"""The quality of arriving quarterly rows, per day of loading."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import aggregate, any_column, any_of, count_where, project
+from ledgerstar.functions.periods import utc_date
+from ledgerstar.model.layout import QUARTERLY, RECENCY
+from ledgerstar.model.staging import parsed_pairs, weighted_mapping
+from ledgerstar.operators.conversion import names
+from ledgerstar.sources.raw import read_table, stream_table
+from ledgerstar.sources.warehouse import Warehouse
+from ledgerstar.streaming.batches import add_to_totals, drain, latest_totals
+
+DAILY_COUNTS = "reports/load_quality"
+_DAYS_UNTIL_LATE = 90
+
+
+def stream_load_quality(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Count per UTC load day the quarterly rows that are unmapped, undated, unreadable or late.
+
+    The counts are kept in a stored table and no day is ever closed, so a row counts whenever it arrives.
+    """
+    store, mapping = Warehouse(spark, warehouse), read_table(spark, data_dir, "bank_mapping")
+
+    def store_batch(rows: DataFrame, batch: int) -> None:
+        add_to_totals(store, DAILY_COUNTS, batch, daily_quality(rows, mapping), ["load_date"])
+
+    drain(stream_table(spark, data_dir, QUARTERLY.raw, files_per_batch), store, "load_quality", store_batch)
+    return latest_totals(store, DAILY_COUNTS) or daily_quality(read_table(spark, data_dir, QUARTERLY.raw).limit(0), mapping)
+
+
+def daily_quality(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The counts for some raw quarterly rows. A row counts at most once in each."""
+    parsed = parsed_pairs(rows, weighted_mapping(mapping), QUARTERLY.fields, how="left", stamps=RECENCY)
+    return aggregate(
+        project(parsed, "*", load_date=utc_date("loaded_at")),
+        ["load_date"],
+        row_count="count(*)",
+        unmapped_rows=count_where("copies IS NULL"),
+        invalid_date_rows=count_where(any_column(names(QUARTERLY.dates), "IS NULL")),
+        bad_number_rows=count_where(any_of(field.is_bad for field in QUARTERLY.values)),
+        late_rows=count_where(f"datediff(load_date, report_date) > {_DAYS_UNTIL_LATE}"),
+    )

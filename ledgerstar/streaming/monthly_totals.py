@@ -1,0 +1,60 @@
+"""A monthly fact and its totals, kept current while deliveries and restatements arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.arithmetic import AMOUNT_SUM
+from ledgerstar.functions.expressions import project
+from ledgerstar.model import facts
+from ledgerstar.model.layout import BANK_KEY, HEADLINE_AMOUNTS, MONTHLY, RECENCY
+from ledgerstar.model.measures import values_of
+from ledgerstar.model.star import Model
+from ledgerstar.session import concurrently
+from ledgerstar.sources.raw import stream_table
+from ledgerstar.sources.upserts import UpsertTable
+from ledgerstar.sources.warehouse import Warehouse, batch_of
+from ledgerstar.streaming.batches import add_to_totals, drain, latest_totals
+
+TOTALS = "mart/live_monthly_totals"
+QUARANTINE = "quarantine/fact_live_monthly"
+
+
+def live_fact(warehouse: Warehouse) -> UpsertTable:
+    return UpsertTable(warehouse, "mart/fact_live_monthly", MONTHLY.constraints, RECENCY)
+
+
+def stream_monthly_totals(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Upsert arriving monthly rows into a stored fact, and keep its all-bank totals per month.
+
+    Load stamps, not arrival order, decide which row is current, so no row is too late. Totals move by the rows
+    that a batch brings in less those it replaces; they are never summed from the whole fact.
+    """
+    model = Model(spark, data_dir, warehouse)
+    store, fact = model.warehouse, live_fact(model.warehouse)
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        changed, held = fact.merge(rows, batch), fact.current(before=batch)
+        changes = _signed(changed, 1)
+        if held is not None:
+            changes = changes.union(_signed(held.join(changed, list(BANK_KEY), "left_semi"), -1))
+        add_to_totals(store, TOTALS, batch, changes, ["report_date"])
+
+    def store_batch(rows: DataFrame, batch: int) -> None:
+        deliveries = model.deliveries(MONTHLY, rows)
+        concurrently(
+            spark,
+            partial(upsert, facts.qualified_rows(deliveries.rows(), MONTHLY), batch),
+            partial(store.ensure, batch_of(QUARANTINE, batch), partial(facts.refused_deliveries, deliveries, MONTHLY)),
+        )
+
+    drain(stream_table(spark, data_dir, MONTHLY.raw, files_per_batch), store, "monthly_totals", store_batch)
+    totals = latest_totals(store, TOTALS) or _signed(model.table(MONTHLY.fact).limit(0), 1)
+    return project(totals, "*", **values_of(["loan_to_deposit"]))
+
+
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    amounts = {amount: f"CAST({sign} * {amount} AS {AMOUNT_SUM})" for amount in HEADLINE_AMOUNTS}
+    return project(rows, "report_date", bank_count=f"bigint({sign})", **amounts)

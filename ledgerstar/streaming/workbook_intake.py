@@ -1,0 +1,53 @@
+"""Loading workbooks as they arrive in the archive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerstar.functions.expressions import aggregate, count_where, first_label, project, total
+from ledgerstar.operators.reshape import union_all
+from ledgerstar.session import cached
+from ledgerstar.sources import workbooks
+from ledgerstar.sources.raw import read_table, stream_table
+from ledgerstar.sources.warehouse import Warehouse, batch_of
+from ledgerstar.streaming.batches import drain
+
+CELLS = "raw/workbook_cells"
+LOG = "reports/workbook_intake"
+
+
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Append the listed cells of each arriving workbook to a raw table, once, and return the log of all files.
+
+    A file whose name is already in the log is not loaded again. A damaged file is logged and stops nothing.
+    """
+    store = Warehouse(spark, warehouse)
+    entries = workbooks.manifest_entries(read_table(spark, data_dir, "source_manifest"))
+
+    def store_batch(files: DataFrame, batch: int) -> None:
+        logged = store.read_batches(LOG, before=batch)
+        if logged is not None:
+            files = files.join(logged, "file_name", "left_anti")
+        spread = files.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        with cached(workbooks.decode_entries(spread, entries)) as blocks:
+            store.ensure(batch_of(CELLS, batch), partial(workbooks.filled_cells, blocks))
+            store.ensure(batch_of(LOG, batch), partial(intake_log, files, blocks))
+
+    drain(stream_table(spark, data_dir, "workbook_files", files_per_batch), store, "workbook_intake", store_batch)
+    nothing = read_table(spark, data_dir, "workbook_files").limit(0)
+    return store.read_batches(LOG) or intake_log(nothing, workbooks.decode_entries(nothing, entries))
+
+
+def intake_log(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per file: whether it is UNLISTED, FAILED, PARTIAL or LOADED, and the sheets, rows and cells it brought."""
+    counts = {
+        "sheets_loaded": count_where("rows_before = 0 AND problem IS NULL"),
+        "rows_loaded": total("array_size(rows)"),
+        "cells_loaded": total("array_size(array_compact(flatten(rows)))"),
+    }
+    brought = aggregate(union_all([blocks, files.select("file_name")]), ["file_name"], problems="count(problem)", **counts)
+    outcomes = {"UNLISTED": "sheets_loaded + problems = 0", "FAILED": "sheets_loaded = 0", "PARTIAL": "problems > 0"}
+    status = first_label(outcomes, "'LOADED'")
+    return project(brought, "file_name", f"{status} AS status", *counts)
