@@ -1,8 +1 @@
 """Bank and macro reporting on Spark: from published workbooks to an audited star schema and its measures."""
-
-from ledgerstar.model.measures import MEASURES, Selection, evaluate
-from ledgerstar.model.release import Release
-from ledgerstar.model.star import Model
-from ledgerstar.session import build_session
-
-__all__ = ["MEASURES", "Model", "Release", "Selection", "build_session", "evaluate"]

@@ -1,3 +1,7 @@
+"""Runs the command line: ``python -m ledgerstar JOB DATA_DIR [options]``."""
+
+import sys
+
 from ledgerstar.cli import main
 
-raise SystemExit(main())
+sys.exit(main())

@@ -1,32 +1,79 @@
-"""The command line: ``python -m ledgerstar JOB DATA_DIR [options]``."""
+"""The command line: one subcommand per job, with the job's optional parameters as options."""
 
 import argparse
 import inspect
-import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
-from ledgerstar.jobs import all_jobs
-from ledgerstar.operators.checks import ChecksFailed, require
-from ledgerstar.operators.constraints import LoadRefused
-from ledgerstar.session import build_session
-from ledgerstar.sources.downloads import read_folder
-from ledgerstar.sources.scratch import materialize
+from pyspark.sql import DataFrame, SparkSession
 
-# How each optional parameter of a job is given on the command line.
-_OPTIONS = {
-    "warehouse": {"metavar": "FOLDER", "help": "where the model tables are stored"},
-    "files": {"metavar": "FOLDER", "help": "read the workbooks in this folder instead of the archived ones"},
+from ledgerstar.operators.checks import ChecksFailed, require_pass
+from ledgerstar.operators.publishing import LoadRefused
+from ledgerstar.plans import (
+    analysis,
+    bank_audits,
+    fact_checks,
+    facts,
+    measures,
+    reports,
+    series_audits,
+    staging,
+    staging_checks,
+    warehouse,
+)
+from ledgerstar.sources import workbooks
+from ledgerstar.streaming import deliveries
+
+MODULES = [
+    workbooks,
+    bank_audits,
+    series_audits,
+    staging,
+    staging_checks,
+    facts,
+    fact_checks,
+    warehouse,
+    measures,
+    reports,
+    analysis,
+    deliveries,
+]
+
+
+def _instant(text: str) -> datetime:
+    """An ISO date or time, taken as UTC unless it names its zone."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+JOB_OPTIONS = {
+    "warehouse": {"metavar": "FOLDER", "help": "where tables are stored; without it they last for this run only"},
+    "downloads": {"metavar": "FOLDER", "help": "read the workbooks in this folder instead of the archived ones"},
     "strict": {"action": "store_true", "help": "refuse the load instead of quarantining rows"},
     "month": {"help": "the report month, like 2026-07"},
     "quarter": {"help": "the report quarter, like '2026 Q1'"},
     "banks": {"nargs": "*", "metavar": "CODE", "help": "report on these banks only"},
+    "cutoff": {"type": _instant, "help": "rows loaded before this time form the earlier snapshot"},
     "count": {"type": int, "help": "how many to list"},
     "groups": {"type": int, "help": "how many peer groups to learn"},
     "files_per_batch": {"type": int, "help": "the most input files in one micro-batch"},
 }
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name: the functions that need nothing but ``spark`` and ``data_dir`` and return a DataFrame."""
+    jobs = {}
+    for module in MODULES:
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and member.__module__ == module.__name__:
+                signature = inspect.signature(member)
+                required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+                if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
+                    jobs[name] = member
+    return jobs
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerstar", description="Run one bank and macro reporting job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -35,35 +82,33 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the raw tables")
-        for parameter in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[parameter])
+        for option, settings in JOB_OPTIONS.items():
+            if option in inspect.signature(job).parameters:
+                command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
         command.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-        command.add_argument("--require-pass", action="store_true", help="exit with status 1 if any check fails")
-        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--require-pass", action="store_true", help="exit with status 1 if a check fails")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if its load is refused or a required check fails."""
     arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("ledgerstar").setLevel(logging.INFO)
-
-    spark = build_session(arguments.master)
-    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
-    if "files" in options:
-        options["files"] = read_folder(spark, options["files"])
+    spark = (
+        SparkSession.builder.appName(f"ledgerstar {arguments.job.__name__}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+    options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
     try:
         result = arguments.job(spark, arguments.data_dir, **options)
         if arguments.output:
             result.write.parquet(arguments.output)
-            result = spark.read.schema(result.schema).parquet(arguments.output)
-        elif arguments.require_pass:
-            result = materialize(result)
+            result = spark.read.parquet(arguments.output)
         result.show(arguments.show, truncate=False)
         if arguments.require_pass:
-            require(result)
-    except (LoadRefused, ChecksFailed) as refusal:
+            require_pass(result)
+    except (LoadRefused, ChecksFailed, FileExistsError) as refusal:
         print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
         return 1
     return 0

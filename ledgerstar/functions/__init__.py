@@ -1,6 +1 @@
-"""Scalar rules, as Spark SQL expression text.
-
-Each function takes column names or expressions and returns an expression for ``selectExpr``, ``where`` or
-``pyspark.sql.functions.expr``. Text reaches the JVM in one call, where the same rule built from ``Column``
-objects takes one call per node; for wide check suites that is seconds of planning per job.
-"""
+"""Column expressions that several jobs share."""

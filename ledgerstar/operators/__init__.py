@@ -1 +1 @@
-"""DataFrame operators that know nothing about banks: they take column names and rules as arguments."""
+"""Audit and publishing logic that several jobs share."""

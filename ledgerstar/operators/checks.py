@@ -1,75 +1,135 @@
-"""Check reports: named counts, each compared with what it should be."""
+"""The aggregations behind the audits. Each reads its input once and combines rows before it shuffles them.
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+Where a function takes a ``weight``, each row stands for that many rows. Audits use this to count the rows of a
+many-to-many join without producing them.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
 
-from ledgerstar.functions.expressions import Sql, aggregate, literal, pass_if, project
-from ledgerstar.operators.reshape import unfold
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_EXAMPLES_SHOWN = 10
+from ledgerstar.functions.conversions import cell_text, period_number
 
 
 class ChecksFailed(Exception):
-    """A report that had to be clean was not."""
+    """A report that had to be clean holds failed checks."""
 
 
-@dataclass(frozen=True)
-class Check:
-    """A count and its expected value. ``actual`` defaults to the column ``name``.
+def count_issues(
+    rows: DataFrame, key: Sequence[str], conditions: Mapping[str, Column], weight: Column | int = 1
+) -> DataFrame:
+    """One row of counts: ``row_count``, ``duplicate_keys`` and the rows that meet each named condition.
 
-    With ``expected=None`` the count is only reported, with status INFO.
+    ``duplicate_keys`` counts the keys that are on several rows, not the surplus rows; nulls group together.
     """
-
-    name: str
-    actual: Sql | None = None
-    expected: Sql | int | None = 0
-
-
-def informative(name: str, actual: Sql | None = None) -> Check:
-    """A count that is worth seeing but has no right value."""
-    return Check(name, actual, expected=None)
-
-
-def check_report(counts: DataFrame, checks: Iterable[Check], by: Sequence[str] = ()) -> DataFrame:
-    """Turn each row of counts into rows of ``check_name, actual_count, expected_count, status``.
-
-    A null count fails.
+    weight = F.lit(weight)
+    per_key = rows.groupBy(*key).agg(
+        F.sum(weight).alias("key_rows"),
+        *[F.sum(F.when(condition, weight)).alias(name) for name, condition in conditions.items()],
+    )
+    return per_key.agg(
+        F.sum("key_rows").alias("row_count"),
+        F.count_if(F.col("key_rows") > 1).alias("duplicate_keys"),
+        *[F.sum(name).alias(name) for name in conditions],
+    ).fillna(0)
+
+
+def audit_calendar(
+    rows: DataFrame,
+    grain: int,
+    label_day: Column,
+    by: Sequence[str] = (),
+    weight: Column | int = 1,
+    conditions: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Describe, per group, how well the ``report_date`` values of ``rows`` form a calendar of months or quarters.
+
+    ``label_day`` is the day on which a row of that period should be dated. A null date counts under
+    ``invalid_dates`` only. Without any date, ``first_date``, ``last_date`` and ``missing_periods`` are null.
+    Rows that meet the named ``conditions`` are counted in the same pass.
     """
-
-    def outcome(check: Check) -> dict[str, Sql]:
-        actual = check.actual or check.name
-        informative = check.expected is None
-        return {
-            "check_name": literal(check.name),
-            "actual_count": f"bigint({actual})",
-            "expected_count": f"bigint({'NULL' if informative else check.expected})",
-            "status": "'INFO'" if informative else pass_if(f"({actual}) = ({check.expected})"),
-        }
-
-    return unfold(counts, by, map(outcome, checks))
-
-
-def issue_report(counts: DataFrame, issues: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
-    """Turn the columns ``issues`` into rows of ``check_name, issue_count``, for audits that pass no verdict."""
-    return project(check_report(counts, map(Check, issues), by), *by, "check_name", issue_count="actual_count")
-
-
-def count_issues(rows: DataFrame, by: Sequence[str] = (), /, **issues: Sql) -> DataFrame:
-    """Compute the aggregates ``issues`` in one pass, as an issue report."""
-    return issue_report(aggregate(rows, by, **issues), issues, by)
-
-
-def require(report: DataFrame) -> DataFrame:
-    """Use a report as a gate: raise ``ChecksFailed`` if a row has a failing status or a nonzero issue count."""
-    if "status" in report.columns:
-        failing = "status NOT IN ('PASS', 'INFO', 'MATCH', 'LOADED')"
-    elif "issue_count" in report.columns:
-        failing = "NOT issue_count <=> 0"
-    else:
-        raise ValueError("only a report with a status or an issue_count column can be required to pass")
-    examples = report.where(failing).take(_EXAMPLES_SHOWN)
+    day, weight = F.col("report_date"), F.lit(weight)
+    conditions = {"invalid_dates": day.isNull(), "bad_label_rows": day != label_day, **(conditions or {})}
+    periods = rows.groupBy(*by, period_number(day, grain).alias("period_no")).agg(
+        F.sum(weight).alias("period_rows"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        *[F.sum(F.when(condition, weight)).alias(name) for name, condition in conditions.items()],
+    )
+    calendars = periods.groupBy(*by).agg(
+        F.sum("period_rows").alias("row_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.count("period_no").alias("period_count"),
+        F.count_if(F.isnotnull("period_no") & (F.col("period_rows") > 1)).alias("duplicate_periods"),
+        (F.max("period_no") - F.min("period_no") + 1 - F.count("period_no")).alias("missing_periods"),
+        *[F.sum(name).alias(name) for name in conditions],
+    )
+    return calendars.fillna(0, ["row_count", *conditions])
+
+
+def profile_cells(
+    cells: DataFrame, by: Sequence[str], weight: Column | int = 1, conditions: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Count, per group, the blank, unreadable, negative and zero cells, and those that meet ``conditions``.
+
+    ``cells`` holds each cell as text in ``raw_value`` and converted in ``number``. Both are needed, because a
+    blank cell and an unreadable one convert to the same null.
+    """
+    blank, number, weight = cell_text("raw_value").isNull(), F.col("number"), F.lit(weight)
+    conditions = {
+        "missing_count": number.isNull() & blank,
+        "cast_fail_count": number.isNull() & ~blank,
+        "negative_count": number < 0,
+        "zero_count": number == 0,
+        **(conditions or {}),
+    }
+    return cells.groupBy(*by).agg(
+        F.sum(weight).alias("rows_checked"),
+        *[F.sum(F.when(condition, weight).otherwise(0)).alias(name) for name, condition in conditions.items()],
+    )
+
+
+def compare_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Every distinct row of two tables with the same columns, and how often each side holds it.
+
+    ``only_in_source`` and ``only_in_target`` are the copies that the other side lacks. That is ``exceptAll`` in
+    both directions, null equalling null, for the price of one shuffle.
+    """
+    sides = source.withColumn("in_source", F.lit(True)).unionByName(target.withColumn("in_source", F.lit(False)))
+    copies = sides.groupBy(*source.columns).agg(
+        F.count_if("in_source").alias("source_rows"), F.count_if(~F.col("in_source")).alias("target_rows")
+    )
+    shared = F.least("source_rows", "target_rows")
+    return copies.withColumns(
+        {"only_in_source": F.col("source_rows") - shared, "only_in_target": F.col("target_rows") - shared}
+    )
+
+
+def check_report(
+    counts: DataFrame,
+    keep: Sequence[str] = (),
+    expected: Mapping[str, Column] | None = None,
+    informational: Sequence[str] = (),
+) -> DataFrame:
+    """Turn named counts into rows of ``check_name``, ``actual_count``, ``expected_count`` and ``status``.
+
+    Every column of ``counts`` is a check, except those in ``keep``. A check passes at zero unless ``expected``
+    gives it another count, which may refer to the kept columns. A null count fails. The ``informational`` counts
+    are only described, with the status INFO.
+    """
+    name = F.col("check_name")
+    exceptions = [F.when(name == check, count) for check, count in (expected or {}).items()]
+    expected_count = F.coalesce(*exceptions, F.lit(0)).cast("bigint")
+    status = F.when(name.isin(*informational), "INFO").when(F.col("actual_count") == expected_count, "PASS")
+    checks = counts.unpivot(list(keep), None, "check_name", "actual_count")
+    return checks.withColumns({"expected_count": expected_count, "status": status.otherwise("FAIL")})
+
+
+def require_pass(report: DataFrame) -> None:
+    """Raise ``ChecksFailed`` if a row of the report has the status FAIL or a positive ``issue_count``."""
+    failed = report.where(F.col("issue_count") > 0 if "issue_count" in report.columns else F.col("status") == "FAIL")
+    examples = failed.take(10)
     if examples:
-        raise ChecksFailed("\n".join(str(example.asDict()) for example in examples))
-    return report
+        raise ChecksFailed("; ".join(str(row.asDict()) for row in examples))

@@ -1,6 +1 @@
-"""The batch jobs.
-
-Each takes ``(spark, data_dir)``, where ``data_dir`` holds the raw tables, and returns a DataFrame. Jobs that use
-or store model tables also take ``warehouse``, the folder where those lie. Without it they derive what they read
-from the raw tables, and store what they write in scratch space.
-"""
+"""Batch jobs over the raw tables: staging, the star schema, audits, measures and reports."""

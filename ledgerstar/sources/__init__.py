@@ -1 +1 @@
-"""Where data comes from and goes to: raw tables, workbook files and the warehouse."""
+"""Jobs that verify and load downloaded workbooks."""

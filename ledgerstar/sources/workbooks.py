@@ -1,34 +1,62 @@
-"""Reading the listed sheet ranges of many workbooks.
+"""Verifying downloaded workbooks and loading the sheet ranges that the manifest lists.
 
-A workbook is a zip file and cannot be split, so each manifest entry is decoded by one task. It leaves that task
-as blocks of rows, each with the headers of its range; matching headers and reshaping are then plain expressions
-and need no shuffle.
+A workbook is a zip file and cannot be split, so Spark spreads the files over tasks and each task unzips its own.
+That is the only step that runs in Python. Cells come out as the text that the file stores, in blocks of rows that
+carry their headers, so matching headers and reshaping need no further shuffle. A damaged file is a finding and
+never stops the others.
+
+The loads read the files in the folder ``downloads``. Without one, they restore the archived downloads to a
+scratch folder first, so that replaying the archive takes the same path as a live load.
 """
 
+import io
+import lzma
+import posixpath
 import sys
+import uuid
+import zipfile
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import batched
 from typing import Any
+from urllib.parse import quote
+from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerstar.functions.cells import matches
-from ledgerstar.functions.expressions import Sql, first_label, listed, literal, project
-from ledgerstar.operators.reshape import unfold, union_all
-from ledgerstar.sources import xlsx
-from ledgerstar.sources.downloads import DIGEST
+from ledgerstar.functions.conversions import RATIO, parsed_once, period_end, sheet_date, to_number
+from ledgerstar.layout import (
+    BANK_KEY,
+    BANK_MAPPING,
+    MONTH,
+    MONTHLY_AMOUNTS,
+    MONTHLY_FACT_COLUMNS,
+    MONTHLY_HEADERS,
+    QUARTER,
+    QUARTERLY_HEADERS,
+    RAW_BANK_MONTHLY,
+    SOURCE_MANIFEST,
+    WORKBOOK_FILES,
+)
+from ledgerstar.operators.checks import compare_rows
+from ledgerstar.operators.publishing import is_published, publish_table, scratch_folder
+from ledgerstar.plans.facts import load_bank_fact
+from ledgerstar.plans.staging import type_bank_monthly
 
+SERIES_KINDS = ["rates", "cpi_monthly", "cpi_quarterly", "cpi_detail"]
 # In a series sheet, the column of dates stands under this header.
 SERIES_DATE_HEADER = "Series ID"
 
-_RANGE = "([A-Z]{1,3})([1-9][0-9]{0,6}):([A-Z]{1,3})([1-9][0-9]{0,6})"
-_CELLS_PER_BLOCK = 20_000
-_BLOCKS_PER_BATCH = 64
-_BLOCK = pa.schema(
+RANGE_PATTERN = r"\A([A-Z]{1,3})([1-9][0-9]{0,6}):([A-Z]{1,3})([1-9][0-9]{0,6})\z"
+CELLS_PER_BLOCK = 20_000
+BLOCKS_PER_BATCH = 64
+BLOCK_SCHEMA = pa.schema(
     {
         "file_name": pa.string(),
         "sheet": pa.string(),
@@ -36,145 +64,444 @@ _BLOCK = pa.schema(
         "header_row": pa.int32(),
         "last_row": pa.int32(),
         "first_column": pa.int32(),
-        "last_column": pa.int32(),
-        "problem": pa.string(),
+        "reason": pa.string(),
         "headers": pa.list_(pa.string()),
         "rows_before": pa.int32(),
         "rows": pa.list_(pa.list_(pa.string())),
     }
 )
+# What cut-off, encrypted or otherwise damaged archives and XML parts raise.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
-# Executors get the task code with the job, so the package need not be installed on them.
+# Tasks get this module's functions with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(xlsx)
 
 
-def manifest_entries(manifest: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
-    """Each listed file and sheet once, with the corners of its range; these are null if it is not like A2:M40."""
-    if kinds is not None:
-        manifest = manifest.where(f"kind IN ({listed(map(literal, kinds))})")
+# Inside a task: from the bytes of a workbook to blocks of cell text
 
-    def piece(number: int) -> Sql:
-        return f"if({matches('cell_range', _RANGE)}, regexp_extract(cell_range, '{_RANGE}', {number}), NULL)"
 
-    def column(letters: Sql) -> Sql:
-        digits = (f"(ascii(substr(lpad({letters}, 3, '@'), {place}, 1)) - ascii('@'))" for place in (3, 2, 1))
-        return " + ".join(f"{digit} * {26**power}" for power, digit in enumerate(digits))
+class NoSuchSheet(Exception):
+    """The workbook is intact, but no sheet has exactly the name asked for."""
 
-    return project(
-        manifest.distinct(),
-        "* EXCEPT (cell_range)",
-        header_row=f"int({piece(2)})",
-        last_row=f"int({piece(4)})",
-        first_column=column(piece(1)),
-        last_column=column(piece(3)),
-    )
 
+def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that ``part`` links to, by the id of the link and by the last word of its type."""
+    folder, name = posixpath.split(part)
+    parts = {}
+    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
+    return parts
 
-def decode_entries(files: DataFrame, entries: DataFrame, verify_digests: bool = False) -> DataFrame:
-    """Decode every entry of ``files`` into at least one block. A damaged file gives a ``problem``, not an error.
 
-    The problem is NOT_WORKBOOK, NO_SHEET or BAD_RANGE. With ``verify_digests``, a file is not even opened unless
-    it matches the entry's pin, and the problem is UNPINNED or CHANGED.
-    """
-    distrust = first_label({"UNPINNED": "sha256 IS NULL", "CHANGED": f"lower(sha256) <> {DIGEST}"})
-    present = project(files.join(entries, "file_name"), "*", problem=distrust if verify_digests else "string(NULL)")
-    return present.mapInArrow(_decode, from_arrow_schema(_BLOCK))
+def _stream_elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag == tag:
+                yield element
+                element.clear()
+
+
+def _join_runs(string: ElementTree.Element, namespace: str) -> str:
+    """The text of a plain or formatted string, without its pronunciation hints."""
+    return "".join(run.findtext(f"{namespace}t", "") for run in (string, *string.findall(f"{namespace}r")))
+
+
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("@")
+    return number
 
 
-def read_blocks(files: DataFrame, entries: DataFrame, verify_digests: bool = False) -> DataFrame:
-    """``decode_entries``, and a block with the problem NO_FILE for every entry whose file is absent."""
-    absent = entries.join(files.select("file_name"), "file_name", "left_anti").drop("sha256")
-    absent = project(absent, "*", problem="'NO_FILE'", rows_before="0")
-    return union_all([decode_entries(files, entries, verify_digests), absent])
+def _sheet_cells(content: bytes, sheet: str) -> Iterator[tuple[int, int, str]]:
+    """Yield the row, column and stored text of every non-empty cell. Declared dimensions are often wrong, so unused."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if archive.testzip():
+            raise zipfile.BadZipFile("a part fails its checksum")
+        book_part = _linked_parts(archive, "")["officeDocument"]
+        book, parts = ElementTree.fromstring(archive.read(book_part)), _linked_parts(archive, book_part)
+        if not book.tag.endswith("workbook"):
+            raise ValueError("the document is not a workbook")
+        namespace = book.tag.removesuffix("workbook")
+
+        listed = next((listed for listed in book.iter(f"{namespace}sheet") if listed.get("name") == sheet), None)
+        if listed is None:
+            raise NoSuchSheet(sheet)
+        (sheet_part,) = (parts[value] for name, value in listed.items() if name.endswith("}id"))
+        shared = []
+        if "sharedStrings" in parts:
+            strings = _stream_elements(archive, parts["sharedStrings"], f"{namespace}si")
+            shared = [_join_runs(string, namespace) for string in strings]
+
+        row_no = 0
+        for row in _stream_elements(archive, sheet_part, f"{namespace}row"):
+            row_no, column_no = int(row.get("r", row_no + 1)), 0
+            for cell in row.findall(f"{namespace}c"):
+                column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
+                text = cell.findtext(f"{namespace}v")
+                if cell.get("t") == "s" and text:
+                    text = shared[int(text)]
+                elif cell.get("t") == "inlineStr":
+                    text = "".join(_join_runs(string, namespace) for string in cell.findall(f"{namespace}is"))
+                if text:
+                    yield row_no, column_no, text
+
+
+def _entry_blocks(entry: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
+    """The range of one manifest entry as blocks of rows, or one block with the reason why it cannot be read."""
+    top, bottom, left, right = (entry[edge] for edge in ("header_row", "last_row", "first_column", "last_column"))
+    well_formed = top is not None and top <= bottom and left <= right
+    reason, filled = entry["reason"], defaultdict(dict)
+    if not reason:
+        try:
+            for row, column, text in _sheet_cells(entry["content"], entry["sheet"]):
+                if well_formed and top <= row <= bottom and left <= column <= right:
+                    filled[row][column] = text
+            reason = None if well_formed else "BAD_RANGE"
+        except NoSuchSheet:
+            reason = "NO_SHEET"
+        except DAMAGE:
+            reason = "NOT_WORKBOOK"
+    if reason:
+        yield {**entry, "reason": reason, "rows_before": 0}
+        return
+
+    headers = [filled[top].get(column) for column in range(left, right + 1)]
+    block_height = CELLS_PER_BLOCK // len(headers) + 1
+    for first in range(top + 1, max(bottom, top + 1) + 1, block_height):
+        # A row ends at its last filled cell, so that a generous range costs next to nothing.
+        block = (filled.get(row, {}) for row in range(first, min(first + block_height, bottom + 1)))
+        rows = [[cells.get(column) for column in range(left, max(cells, default=0) + 1)] for cells in block]
+        yield {**entry, "headers": headers, "rows_before": first - top - 1, "rows": rows}
 
 
-def entry_outcomes(blocks: DataFrame) -> DataFrame:
-    """One row per entry, with its ``problem`` or its ``headers``."""
-    return blocks.where("rows_before = 0").drop("rows_before", "rows")
+def _decode_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (block for batch in batches for entry in batch.to_pylist() for block in _entry_blocks(entry))
+    for some_blocks in batched(blocks, BLOCKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some_blocks, BLOCK_SCHEMA)
 
 
-def unreadable_entries(blocks: DataFrame) -> DataFrame:
-    return project(blocks.where("problem IS NOT NULL"), "file_name", "sheet", reason="problem")
+# Files and ranges as DataFrames
+
+
+def read_downloads(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
+    """The ``file_name`` and ``content`` of each file in ``downloads``, or in a restored copy of the archive."""
+    folder = downloads or scratch_folder(spark)
+    if not downloads:
+
+        def restore(archived: Iterable[Row]) -> None:
+            file_system, root = pyarrow.fs.FileSystem.from_uri(quote(folder, safe="/:@"))
+            for file_name, content in archived:
+                # Escaping keeps any archived name inside the folder and visible to Spark. Writing under another
+                # name first keeps a retried task from exposing half a file.
+                escaped = quote(file_name, safe="").replace(".", "%2E").replace("_", "%5F")
+                unfinished = f"{root}/_{uuid.uuid4().hex}"
+                with file_system.open_output_stream(unfinished, compression=None) as output:
+                    output.write(content)
+                file_system.move(unfinished, f"{root}/{escaped}")
+
+        spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet").foreachPartition(restore)
+
+    scan = spark.read.format("binaryFile").load(folder)
+    files = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    # The scan skips empty files, yet an empty download is a finding. The listing that it is planned from has them.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed_name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    empty = listing.select(listed_name.alias("file_name")).join(files.select("file_name"), "file_name", "left_anti")
+    files = files.union(empty.withColumn("content", F.lit(b"")))
+    return files if downloads else files.withColumn("file_name", F.url_decode("file_name"))
+
+
+def read_ranges(files: DataFrame, manifest: DataFrame, verify_digests: bool = False) -> DataFrame:
+    """Read every distinct manifest entry into blocks of ``rows`` below the range's ``headers``.
+
+    An entry that cannot be read gives a single block with a ``reason``: NO_FILE, NOT_WORKBOOK, NO_SHEET or
+    BAD_RANGE. With ``verify_digests``, a file is not even opened unless it matches the entry's pinned digest, and
+    the reason is UNPINNED or CHANGED.
+    """
+    corners = {}
+    for group, edge in enumerate(["first_column", "header_row", "last_column", "last_row"], start=1):
+        text = F.regexp_extract("cell_range", RANGE_PATTERN, group)
+        if edge.endswith("_row"):
+            corners[edge] = text.try_cast("int")
+        else:
+            # Column letters are digits in base 26 that start at 1, so "@", which precedes "A", pads like a zero.
+            digits = [F.ascii(F.lpad(text, 3, "@").substr(place, 1)) - ord("@") for place in (1, 2, 3)]
+            corners[edge] = (digits[0] * 26 + digits[1]) * 26 + digits[2]
+    entries = manifest.dropDuplicates(["file_name", "sheet"]).withColumns(corners)
+
+    reason = F.when(F.isnull("content"), "NO_FILE")
+    if verify_digests:
+        is_changed = F.lower("sha256") != F.sha2("content", 256)
+        reason = reason.when(F.isnull("sha256"), "UNPINNED").when(is_changed, "CHANGED")
+    # Unzipping costs far more per byte than a shuffle does, so the number of tasks is fixed here instead of being
+    # coalesced by size. The hint keeps Spark from ever broadcasting the file contents.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = files.repartition(tasks, "file_name").join(entries.hint("shuffle_hash"), "file_name", "right")
+    return listed.withColumn("reason", reason).mapInArrow(_decode_entries, from_arrow_schema(BLOCK_SCHEMA))
 
 
 def range_rows(blocks: DataFrame) -> DataFrame:
-    """Every range row below the headers, empty ones too, as ``row_no`` and its ``cells`` up to the last filled."""
-    rows = project(blocks.where("problem IS NULL"), "* EXCEPT (rows)", "posexplode(rows) AS (row_index, cells)")
-    return project(rows, "* EXCEPT (row_index)", row_no="header_row + 1 + rows_before + row_index")
+    """Every row below the headers, empty ones too, with its ``row_no`` in the sheet and its ``cells``."""
+    rows = blocks.select("*", F.posexplode("rows").alias("row_offset", "cells"))
+    row_no = F.col("header_row") + F.col("rows_before") + F.col("row_offset") + 1
+    return rows.withColumn("row_no", row_no).drop("rows")
 
 
 def panel_rows(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One text column per entry of ``headers``, from the leftmost column with exactly that header, else null."""
-    places = {f"{column}_at": _place_of(header) for column, header in headers.items()}
-    rows = range_rows(unfold(blocks, ["*"], [places]))
-    texts = {column: f"get(cells, {column}_at)" for column in headers}
-    return project(rows, "file_name", "sheet", "row_no", **texts)
+    # An absent header has the offset -1, at which no row has a cell.
+    offsets = {column: F.array_position("headers", header).cast("int") - 1 for column, header in headers.items()}
+    rows = range_rows(blocks.select("*", parsed_once(offsets)))
+    return rows.select("file_name", "sheet", "row_no", *[F.get("cells", column).alias(column) for column in headers])
 
 
 def series_cells(blocks: DataFrame) -> DataFrame:
-    """One row per range row and headed column besides the dates, for sheets whose columns are series."""
-    dated = project(blocks, "*", date_at=_place_of(SERIES_DATE_HEADER)).where("date_at >= 0")
-    crossed = project(range_rows(dated), "*", "posexplode(headers) AS (series_at, series_id)")
-    return project(
-        crossed.where("series_id IS NOT NULL AND series_at <> date_at"),
+    """One row per range row and headed column other than the dates, for sheets whose columns are series."""
+    date_offset, offset = F.col("date_offset"), F.col("offset")
+    dated = blocks.withColumn("date_offset", F.array_position("headers", SERIES_DATE_HEADER).cast("int") - 1)
+    cells = range_rows(dated.where(date_offset >= 0)).select("*", F.posexplode("headers").alias("offset", "series_id"))
+    return cells.where(F.isnotnull("series_id") & (offset != date_offset)).select(
         "file_name",
         "sheet",
         "kind",
         "row_no",
-        "first_column + series_at AS column_no",
+        (F.col("first_column") + offset).alias("column_no"),
         "series_id",
-        period_raw="get(cells, date_at)",
-        raw_value="get(cells, series_at)",
+        F.get("cells", date_offset).alias("period_raw"),
+        F.get("cells", offset).alias("raw_value"),
     )
 
 
-def filled_cells(blocks: DataFrame) -> DataFrame:
-    """One row per non-null cell below the headers, whatever the layout of its sheet."""
-    cells = project(range_rows(blocks), "*", "posexplode(cells) AS (at, raw_value)").where("raw_value IS NOT NULL")
-    place = ("file_name", "sheet", "kind", "row_no", "first_column + at AS column_no")
-    return project(cells, *place, "get(headers, at) AS header", "raw_value")
+# Checks before a load
 
 
-def _place_of(header: str) -> Sql:
-    """The index of the leftmost such header, or -1, at which ``get`` finds null."""
-    return f"int(array_position(headers, {literal(header)})) - 1"
+def source_fingerprints(spark: SparkSession, data_dir: str, downloads: str | None = None) -> DataFrame:
+    """Prove that the downloaded files are the pinned ones, and find changed, missing and unlisted files.
 
+    Contents are digested where they are read; only the digests are shuffled.
+    """
+    files = read_downloads(spark, data_dir, downloads)
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (entry | block for batch in batches for entry in batch.to_pylist() for block in _blocks(entry))
-    for group in batched(blocks, _BLOCKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(group, _BLOCK)
+    found = files.select(
+        "file_name",
+        F.length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("actual_sha256"),
+    )
+    pin = F.lower("sha256")
+    pinned = manifest.groupBy("file_name").agg(
+        F.count("*").alias("entries"), F.min(pin).alias("least_pin"), F.max(pin).alias("greatest_pin")
+    )
+    digest = F.col("actual_sha256")
+    status = (
+        F.when(digest.isNull(), "MISSING")
+        .when(F.isnull("entries"), "UNLISTED")
+        .when(F.isnull("least_pin"), "UNPINNED")
+        .when((F.col("least_pin") == digest) & (F.col("greatest_pin") == digest), "MATCH")
+        .otherwise("CHANGED")
+    )
+    return found.join(pinned, "file_name", "full").select("file_name", "size_bytes", digest, status.alias("status"))
 
 
-def _blocks(entry: dict[str, Any]) -> Iterator[dict[str, Any]]:
-    problem, filled = (entry["problem"], {}) if entry["problem"] else _read_range(entry)
-    if problem:
-        yield {"problem": problem, "rows_before": 0}
-        return
+def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: str | None = None) -> DataFrame:
+    """Check the layout and headers of every listed sheet before it is loaded.
 
-    def texts(row: int, width: int | None = None) -> list[str | None]:
-        cells = filled.get(row, {})
-        return [cells.get(column) for column in range(width or max(cells, default=-1) + 1)]
+    A sheet fails if it lacks a header that its kind needs, or has an empty or repeated one. Extra and reordered
+    columns pass, because loads find their columns by name.
+    """
+    if downloads:
+        files = read_downloads(spark, data_dir, downloads)
+    else:
+        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+
+    entries = read_ranges(files, manifest).where(F.col("rows_before") == 0)
+    kind, headers = F.col("kind"), F.col("headers")
+    required = (
+        F.when(kind == "bank_monthly", F.lit(list(MONTHLY_HEADERS.values())))
+        .when(kind == "bank_quarterly", F.lit(list(QUARTERLY_HEADERS.values())))
+        .otherwise(F.lit([SERIES_DATE_HEADER]))
+    )
+    missing = F.array_size(F.array_except(required, headers))
+    all_named_once = F.array_size(F.array_distinct(F.array_compact(headers))) == F.array_size(headers)
+    return entries.select(
+        "file_name",
+        "sheet",
+        F.array_size(headers).alias("column_count"),
+        F.when(headers.isNotNull(), F.col("last_row") - F.col("header_row")).alias("data_rows"),
+        F.get(headers, 0).alias("first_header"),
+        missing.alias("missing_headers"),
+        F.coalesce("reason", F.when((missing == 0) & all_named_once, "PASS").otherwise("BAD_HEADER")).alias("status"),
+    )
 
-    height, width = entry["last_row"] - entry["header_row"], entry["last_column"] - entry["first_column"] + 1
-    step = _CELLS_PER_BLOCK // width + 1
-    for before in range(0, max(height, 1), step):
-        rows = [texts(row + 1) for row in range(before, min(before + step, height))]
-        yield {"headers": texts(0, width), "rows_before": before, "rows": rows}
 
+# Loads
 
-def _read_range(entry: dict[str, Any]) -> tuple[str | None, dict[int, dict[int, str]]]:
-    """The entry's problem, if any, and its filled cells by row and column, counted from the top left one."""
-    top, bottom, left, right = (entry[edge] for edge in ("header_row", "last_row", "first_column", "last_column"))
-    well_formed = top is not None and top <= bottom and left <= right
-    filled = defaultdict(dict)
+
+def load_monthly_workbooks(
+    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load the listed range of every monthly balance workbook into one raw text table.
+
+    Entries that cannot be read are listed, with the reason, in the table's quarantine.
+    """
+    files = read_downloads(spark, data_dir, downloads)
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+    path = f"{warehouse or scratch_folder(spark)}/raw/bank_monthly"
+
+    blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_monthly")).persist()
+    try:
+        unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+        return publish_table(panel_rows(blocks, MONTHLY_HEADERS), path, rejected=unreadable)
+    finally:
+        blocks.unpersist()
+
+
+def load_quarterly_workbooks(
+    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load the listed range of every quarterly capital and liquidity workbook into one raw text table."""
+    files = read_downloads(spark, data_dir, downloads)
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+    path = f"{warehouse or scratch_folder(spark)}/raw/bank_quarterly"
+
+    blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_quarterly")).persist()
+    try:
+        unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+        return publish_table(panel_rows(blocks, QUARTERLY_HEADERS), path, rejected=unreadable)
+    finally:
+        blocks.unpersist()
+
+
+def load_series_workbooks(
+    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load the rate and price workbooks into one raw text table with a row per cell, since their columns differ."""
+    files = read_downloads(spark, data_dir, downloads)
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+    path = f"{warehouse or scratch_folder(spark)}/raw/series_cells"
+
+    blocks = read_ranges(files, manifest.where(F.col("kind").isin(SERIES_KINDS))).persist()
     try:
-        for row, column, text in xlsx.sheet_cells(entry["content"], entry["sheet"]):
-            if well_formed and top <= row <= bottom and left <= column <= right:
-                filled[row - top][column - left] = text
-    except xlsx.NoSuchSheet:
-        return "NO_SHEET", {}
-    except xlsx.DAMAGE:
-        return "NOT_WORKBOOK", {}
-    return (None if well_formed else "BAD_RANGE"), filled
+        unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+        return publish_table(series_cells(blocks), path, rejected=unreadable)
+    finally:
+        blocks.unpersist()
+
+
+def workbooks_to_fact(
+    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Go from downloaded monthly workbooks to a checked bank fact, trusting only files that match their digest.
+
+    The raw, staging and fact tables are all named ``verified_bank_monthly``, and each quarantines the files or rows
+    that it refuses. Workbooks carry no load time, so the last file name, sheet and row wins. Started again on the
+    same ``warehouse``, the job continues after the last finished table, and so never loads a file twice.
+    """
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    warehouse = warehouse or scratch_folder(spark)
+    raw_path, staging_path, fact_path = (
+        f"{warehouse}/{layer}/verified_bank_monthly" for layer in ["raw", "staging", "mart"]
+    )
+
+    if not is_published(spark, raw_path):
+        files = read_downloads(spark, data_dir, downloads)
+        blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_monthly"), verify_digests=True).persist()
+        try:
+            refused = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+            publish_table(panel_rows(blocks, MONTHLY_HEADERS), raw_path, rejected=refused)
+        finally:
+            blocks.unpersist()
+
+    if not is_published(spark, staging_path):
+        staged, unreadable = type_bank_monthly(spark.read.parquet(raw_path), mapping.distinct())
+        publish_table(staged, staging_path, rejected=unreadable)
+
+    if not is_published(spark, fact_path):
+        load_bank_fact(
+            spark.read.parquet(staging_path),
+            fact_path,
+            columns=[*BANK_KEY, "file_name", *MONTHLY_AMOUNTS],
+            required=MONTHLY_FACT_COLUMNS,
+            grain=MONTH,
+            order=["file_name", "sheet", "row_no"],
+        )
+    return spark.read.parquet(fact_path)
+
+
+# Going back to the archive
+
+
+def source_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-read the archived monthly workbooks and compare every field with the stored raw table, in both directions."""
+    files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+
+    # The blocks give both the rows and the list of readable files, so they are stored rather than decoded again.
+    blocks_path = f"{scratch_folder(spark)}/blocks"
+    blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_monthly")).where(F.isnull("reason"))
+    blocks.write.parquet(blocks_path)
+    blocks = spark.read.schema(blocks.schema).parquet(blocks_path)
+
+    readable = blocks.select("file_name")
+    stored = raw.select(F.col("source_file").alias("file_name"), *MONTHLY_HEADERS)
+    compared = compare_rows(
+        panel_rows(blocks, MONTHLY_HEADERS).drop("sheet", "row_no"), stored.join(readable, "file_name", "left_semi")
+    )
+    differences = (
+        compared.unionByName(readable, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.sum("source_rows").alias("workbook_rows"),
+            F.sum("target_rows").alias("stored_rows"),
+            F.sum("only_in_source").alias("only_in_workbook"),
+            F.sum("only_in_target").alias("only_in_stored"),
+        )
+        .fillna(0)
+    )
+    identical = F.greatest("only_in_workbook", "only_in_stored") == 0
+    return differences.withColumn("status", F.when(identical, "PASS").otherwise("FAIL"))
+
+
+def guarded_quarter_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every monthly series in the archived rate workbooks into quarterly means.
+
+    A quarter is only averaged if it has exactly one number on each of its three month ends. The counts beside the
+    mean show why one is missing.
+    """
+    files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+
+    day = F.col("report_date")
+    cells = series_cells(read_ranges(files, manifest.where(F.col("kind") == "rates")))
+    typed = cells.select("*", parsed_once({"report_date": sheet_date("period_raw"), "number": to_number("raw_value")}))
+    counts = {
+        "source_rows": F.count("*"),
+        # Each month sets its own bit, which counts the distinct months without a second shuffle.
+        "distinct_months": F.bit_count(F.bit_or(F.pow(F.lit(2), F.month(day)).cast("int"))).cast("bigint"),
+        "month_end_rows": F.count_if(day == F.last_day(day)),
+        "numeric_rows": F.count("number"),
+    }
+    is_complete = (F.least(*counts.values()) == 3) & (F.greatest(*counts.values()) == 3)
+    return (
+        typed.where(day.isNotNull())
+        .groupBy("file_name", "sheet", "series_id", period_end(day, QUARTER).alias("quarter_end"))
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            F.when(is_complete, F.avg("number")).cast(RATIO).alias("mean_value"),
+        )
+    )

@@ -1,5 +1 @@
-"""Jobs that follow a raw table as new Parquet files arrive in it.
-
-Each run takes in what has arrived and returns the result so far. Run it again on the same ``warehouse`` to go on
-where it ended or was stopped. ``files_per_batch`` bounds a micro-batch; no result depends on it.
-"""
+"""Structured Streaming jobs that keep tables current as deliveries arrive."""
