@@ -80,6 +80,24 @@ QUARTERLY_FACT_COLUMNS = [*QUARTERLY_REQUIRED, *LIQUIDITY_RATIOS, "capital_frame
 # Of several deliveries for one bank and date, the greatest in these columns is the current one.
 LOAD_ORDER = ["loaded_at", "row_id"]
 
+# The tables of the star schema: the warehouse layer that stores each, and its key.
+MODEL_LAYERS = {
+    "dim_bank": "core",
+    "dim_date": "core",
+    "fact_bank_monthly": "mart",
+    "fact_bank_quarterly": "mart",
+    "fact_macro_monthly": "mart",
+    "fact_macro_quarterly": "mart",
+}
+MODEL_KEYS = {
+    "dim_bank": ["bank_code"],
+    "dim_date": ["calendar_date"],
+    "fact_bank_monthly": BANK_KEY,
+    "fact_bank_quarterly": BANK_KEY,
+    "fact_macro_monthly": ["report_date"],
+    "fact_macro_quarterly": ["report_date"],
+}
+
 # Read schemas of the raw tables. Those of the national sheets leave out the series that no job uses.
 _LOAD_STAMPS = "row_id bigint, source_file string, loaded_at timestamp"
 BANK_MAPPING = "bank_code string, bank_abn string, bank_name string"

@@ -3,6 +3,8 @@
 Amounts are added and subtracted as decimals and only then divided, and a ratio of totals is never an average of
 ratios. The banks of one date are too many for one task, so they are compared with aggregates per date, which are
 broadcast. The dates of one bank are few, so its history is compared in a window.
+
+Each job reads the model stored in ``warehouse``. Without one, it derives the facts that it needs from the raw tables.
 """
 
 from collections.abc import Sequence
@@ -66,12 +68,15 @@ def _with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 # Banks against their peers
 
 
-def peer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give each bank its share of all mapped banks that report in the same month, for six balances."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping)
 
-    fact = monthly_fact_rows(raw, mapping)
     balances = {
         "assets": F.col("assets_million"),
         "loans": F.col("loans_million"),
@@ -88,16 +93,21 @@ def peer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def asset_league_table(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+def asset_league_table(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, month: str = REPORT_MONTH
+) -> DataFrame:
     """Rank all banks by their assets in one month, with their share, their annual growth and display text."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, ["assets_million"])
 
     day, month_end = F.col("report_date"), F.lit(closing_day(month))
     year_before = F.last_day(F.add_months(month_end, -12))
     banks = (
-        monthly_fact_rows(raw, mapping, ["assets_million"])
-        .where(day.isin(month_end, year_before))
+        fact.where(day.isin(month_end, year_before))
         .groupBy("bank_code")
         .agg(
             F.max(F.when(day == month_end, F.col("assets_million"))).alias("assets"),
@@ -127,12 +137,15 @@ def asset_league_table(spark: SparkSession, data_dir: str, month: str = REPORT_M
     )
 
 
-def top_two_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_two_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Track concentration as the combined asset share of the two largest banks in every month."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, ["assets_million"])
 
-    fact = monthly_fact_rows(raw, mapping, ["assets_million"])
     market = fact.groupBy("report_date").agg(
         F.count("*").alias("bank_count"), F.sum("assets_million").alias("all_assets_million")
     )
@@ -160,13 +173,19 @@ def top_two_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measure_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_leaders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Name the highest and the lowest bank for every balance and ratio on every reporting date, keeping ties."""
-    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-
-    balances = monthly_fact_rows(raw_monthly, mapping).select(
+    if warehouse:
+        monthly = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        quarterly = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        monthly = monthly_fact_rows(raw_monthly, mapping)
+        quarterly = quarterly_fact_rows(raw_quarterly, mapping, REPORTED_RATIOS)
+
+    balances = monthly.select(
         *BANK_KEY,
         F.col("assets_million").alias("assets"),
         F.col("loans_million").alias("loans"),
@@ -175,9 +194,8 @@ def measure_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("business_loans_million").alias("business_loans"),
         F.col("household_deposits_million").alias("household_deposits"),
     )
-    ratios = quarterly_fact_rows(raw_quarterly, mapping, REPORTED_RATIOS)
     values = balances.unpivot(BANK_KEY, None, "measure", "value").unionByName(
-        ratios.unpivot(BANK_KEY, None, "measure", "value")
+        quarterly.unpivot(BANK_KEY, REPORTED_RATIOS, "measure", "value")
     )
     extremes = (
         values.groupBy("report_date", "measure")
@@ -188,12 +206,16 @@ def measure_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.select("report_date", "measure", "side", "bank_code", F.col("value").cast("decimal(24,6)"))
 
 
-def peer_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_range(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Measure how far apart the banks are on each published ratio in every quarter, in percentage points."""
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-
-    ratios = quarterly_fact_rows(raw, mapping, REPORTED_RATIOS).unpivot(BANK_KEY, None, "measure", "value")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = quarterly_fact_rows(raw, mapping, REPORTED_RATIOS)
+
+    ratios = fact.unpivot(BANK_KEY, REPORTED_RATIOS, "measure", "value")
     return ratios.groupBy("report_date", "measure").agg(
         F.count("value").alias("bank_count"),
         F.min("value").alias("lowest"),
@@ -202,15 +224,19 @@ def peer_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ratio_quantiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Estimate the quartiles of each published ratio across banks in every quarter, as peer benchmarks.
 
     Each estimate is a value that some bank published, and its rank is off by a thousandth of the banks at most.
     """
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-
-    ratios = quarterly_fact_rows(raw, mapping, REPORTED_RATIOS).unpivot(BANK_KEY, None, "measure", "value")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = quarterly_fact_rows(raw, mapping, REPORTED_RATIOS)
+
+    ratios = fact.unpivot(BANK_KEY, REPORTED_RATIOS, "measure", "value")
     ratios = ratios.where(F.isnotnull("value"))
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     as_double = F.col("value").cast("double")
@@ -229,16 +255,19 @@ def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def component_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_mix(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Split loans and deposits into their components and a remainder, per bank and for all banks together.
 
     The all-bank rows have a null ``bank_code``. Nothing is clipped, so an inconsistent report shows as a share
     below 0 or above 1.
     """
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping)
 
-    fact = monthly_fact_rows(raw, mapping)
     all_banks = fact.groupBy("report_date").agg(*[F.sum(amount).alias(amount) for amount in MONTHLY_AMOUNTS])
     loans, business = F.col("loans_million"), F.col("business_loans_million")
     housing = F.col("owner_occupied_loans_million") + F.col("investment_loans_million")
@@ -265,15 +294,21 @@ def _nearest_group(means: Sequence[Row]) -> Column:
     return F.array_min(F.array(*candidates))["peer_group"]
 
 
-def bank_peer_clusters(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, groups: int = 4) -> DataFrame:
+def bank_peer_clusters(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, month: str = REPORT_MONTH, groups: int = 4
+) -> DataFrame:
     """Learn peer groups from the lending and funding mix of one month, so that like is compared with like.
 
     This is k-means, started from the rule of thumb that it should improve on: equally large bands by housing
     share. No step can raise the summed squared distance, so the groups are never looser than those bands, and the
     same data always gives the same groups. Only the group means ever reach Spark's driver.
     """
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping)
 
     loans, deposits = F.col("loans_million"), F.col("deposits_million")
     housing = F.col("owner_occupied_loans_million") + F.col("investment_loans_million")
@@ -283,7 +318,7 @@ def bank_peer_clusters(spark: SparkSession, data_dir: str, month: str = REPORT_M
         "household_share": F.col("household_deposits_million").cast("double") / deposits,
     }
     clipped = [F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)).alias(name) for name, share in shares.items()]
-    banks = monthly_fact_rows(raw, mapping).where(F.col("report_date") == closing_day(month))
+    banks = fact.where(F.col("report_date") == closing_day(month))
     banks = banks.where((loans > 0) & (deposits > 0)).select("bank_code", *clipped)
     banks = _with_position(banks, [F.asc("housing_share"), F.asc("bank_code")])
 
@@ -309,17 +344,20 @@ def bank_peer_clusters(spark: SparkSession, data_dir: str, month: str = REPORT_M
 # Changes over time
 
 
-def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give the monthly and annual change in assets, loans and deposits, per bank and for all banks together.
 
     The all-bank rows have a null ``bank_code``. A change is against exactly one or twelve month ends earlier, and
     null if that month is missing.
     """
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-
     amounts = {metric: f"{metric}_million" for metric in ["assets", "loans", "deposits"]}
-    fact = monthly_fact_rows(raw, mapping, list(amounts.values()))
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, list(amounts.values()))
+
     all_banks = fact.groupBy("report_date").agg(*[F.sum(amount).alias(amount) for amount in amounts.values()])
 
     # A range frame over month numbers is empty where a month is missing; lag would take an older row instead.
@@ -353,28 +391,34 @@ def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_metric.select(*BANK_KEY, "metric", "amount_million", *changes)
 
 
-def point_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give the change in ratios, interest rates and inflation since the previous period, in percentage points."""
-    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-
     amounts = ["loans_million", "deposits_million"]
-    fact = monthly_fact_rows(raw_monthly, mapping, amounts)
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        ratios = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        fact = monthly_fact_rows(raw_monthly, mapping, amounts)
+        ratios = quarterly_fact_rows(raw_quarterly, mapping, REPORTED_RATIOS)
+        macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
+
     all_banks = fact.groupBy("report_date").agg(*[F.sum(amount).alias(amount) for amount in amounts])
     funding = fact.unionByName(all_banks, allowMissingColumns=True).select(
         *BANK_KEY,
         F.lit("loan_to_deposit").alias("measure"),
         _exact_ratio(F.col("loans_million"), F.col("deposits_million")).alias("value"),
     )
-    macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
     national = macro.select(
         "report_date", *[(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
     ).unpivot("report_date", None, "measure", "value")
     monthly = funding.unionByName(national, allowMissingColumns=True)
-    quarterly = quarterly_fact_rows(raw_quarterly, mapping, REPORTED_RATIOS).unpivot(BANK_KEY, None, "measure", "value")
+    quarterly = ratios.unpivot(BANK_KEY, REPORTED_RATIOS, "measure", "value")
 
     series = monthly.withColumn("period_no", period_number("report_date", MONTH)).unionByName(
         quarterly.withColumns(
@@ -386,48 +430,57 @@ def point_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("change_points", (F.col("value") - F.col("prior_value")) * 100)
 
 
-def measure_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_spread(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show per month the gap between loans and deposits, beside the bank bill spread over the cash rate target."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        fact = monthly_fact_rows(raw, mapping, ["loans_million", "deposits_million"])
+        # The join below keeps bank months only, so aligning the rates to their own dates saves a pass over the panel.
+        rates = type_rates(raw_rates).accepted
+        macro = align_macro_monthly(rates, rates, type_cpi_monthly(raw_cpi).accepted).accepted
 
     loans, deposits = F.sum("loans_million"), F.sum("deposits_million")
-    fact = monthly_fact_rows(raw, mapping, ["loans_million", "deposits_million"])
     totals = fact.groupBy("report_date").agg(
         in_billions(loans).alias("total_loans"),
         in_billions(deposits).alias("total_deposits"),
         in_billions(loans - deposits).alias("loans_less_deposits"),
     )
-    # The join keeps bank months only, so the rates are aligned to their own dates, which saves a pass over the panel.
-    rates = type_rates(raw_rates).accepted
-    macro = align_macro_monthly(rates, rates, type_cpi_monthly(raw_cpi).accepted).accepted
     basis_points = (F.col("bank_bill_3m_pct") - F.col("cash_rate_target_pct")) * 100
     spreads = macro.select("report_date", basis_points.cast("decimal(20,4)").alias("bill_spread_bp"))
     return totals.join(spreads, "report_date", "left")
 
 
-def loan_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_rate_sensitivity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fit for each bank a least-squares line of its monthly loan growth, in per cent, on the cash rate target.
 
     A line needs three observations and a rate that has moved. It shows co-movement, not cause.
     """
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-
-    rates = type_rates(raw_rates).accepted
-    month_ends = rates.where(F.col("report_date") == F.last_day("report_date"))
-    macro = align_macro_monthly(month_ends, rates, type_cpi_monthly(raw_cpi).accepted).accepted
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        fact = monthly_fact_rows(raw, mapping, ["loans_million"])
+        # The join below keeps bank months only, so aligning the rates to their own dates saves a pass over the panel.
+        rates = type_rates(raw_rates).accepted
+        month_ends = rates.where(F.col("report_date") == F.last_day("report_date"))
+        macro = align_macro_monthly(month_ends, rates, type_cpi_monthly(raw_cpi).accepted).accepted
+
     targets = macro.select("report_date", F.col("cash_rate_target_pct").cast("double").alias("rate"))
 
     loans, prior = F.col("loans_million"), F.col("prior_loans")
     previous_month = Window.partitionBy("bank_code").orderBy(period_number("report_date", MONTH)).rangeBetween(-1, -1)
     observations = (
-        monthly_fact_rows(raw, mapping, ["loans_million"])
-        .withColumn("prior_loans", F.first(loans).over(previous_month))
+        fact.withColumn("prior_loans", F.first(loans).over(previous_month))
         .where((loans > 0) & (prior > 0))
         .join(F.broadcast(targets), "report_date")
         .withColumn("growth", _exact_ratio(loans - prior, prior) * 100)

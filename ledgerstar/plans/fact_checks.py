@@ -1,8 +1,8 @@
 """Acceptance of the star schema: checks of each fact, reconciliation with staging, and audits of its links.
 
 The bank dimension is kept by hand and may repeat a code, so a lookup in it can multiply fact rows. These jobs
-measure that fan-out from counts per key instead of producing it. The ``_report`` functions take the model tables
-as arguments, so that they can be run on a stored model as well.
+measure that fan-out from counts per key instead of producing it. Each reads the tables stored in
+``warehouse``. Without one, it derives them from the raw tables.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,13 +12,15 @@ from operator import mul, or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.conversions import cell_text, period_end, period_number
+from ledgerstar.functions.conversions import cell_text, period_end, period_number, to_number
 from ledgerstar.layout import (
     BANK_KEY,
     BANK_MAPPING,
     CAPITAL_AMOUNTS,
     CAPITAL_RATIOS,
     LIQUIDITY_RATIOS,
+    MODEL_KEYS,
+    MODEL_LAYERS,
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
     QUARTERLY_REQUIRED,
@@ -26,6 +28,7 @@ from ledgerstar.layout import (
     RATE_SERIES,
     RAW_BANK_MONTHLY,
     RAW_BANK_QUARTERLY,
+    RAW_CPI_DETAIL,
     RAW_CPI_MONTHLY,
     RAW_CPI_QUARTERLY,
     RAW_RATES,
@@ -49,8 +52,12 @@ from ledgerstar.plans.staging import (
     CURRENT_FRAMEWORK,
     EARLIER_FRAMEWORK,
     FRAMEWORK_CHANGE,
+    data_rows,
+    detail_cells,
+    series_columns,
     type_bank_monthly,
     type_bank_quarterly,
+    type_cpi_detail,
     type_cpi_monthly,
     type_cpi_quarterly,
     type_rates,
@@ -132,19 +139,41 @@ def _count_bank_fact_issues(
     ).fillna(0)
 
 
-def monthly_fact_report(
-    fact: DataFrame, staged: DataFrame, dim_bank: DataFrame, calendar: DataFrame, release: Release = RELEASE
+def check_fact_bank_monthly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """The checks of a monthly bank fact. It should hold positive balances for every listed bank in every month."""
+    """Run the grain, lookup, dimension and sign checks on the monthly bank fact."""
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+        calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact, staged = monthly_fact_rows(raw, mapping), type_bank_monthly(raw, mapping).accepted
+        calendar = calendar_days(spark, release)
+
     signs = {"nonpositive_amount_rows": F.least(*MONTHLY_AMOUNTS) <= 0}
-    counts = _count_bank_fact_issues(fact, staged, dim_bank, calendar, release.bank_months, MONTHLY_FACT_COLUMNS, signs)
-    return check_report(counts)
+    counts = _count_bank_fact_issues(fact, staged, mapping, calendar, release.bank_months, MONTHLY_FACT_COLUMNS, signs)
+    return check_report(counts).drop("expected_count")
 
 
-def quarterly_fact_report(
-    fact: DataFrame, staged: DataFrame, dim_bank: DataFrame, calendar: DataFrame, release: Release = RELEASE
+def check_fact_bank_quarterly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """The checks of a quarterly bank fact: those of the monthly one, and its second date, liquidity and labels."""
+    """Run the grain, lookup, entity-date, liquidity and framework checks on the quarterly bank fact."""
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+        calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact, staged = quarterly_fact_rows(raw, mapping), type_bank_quarterly(raw, mapping).accepted
+        calendar = calendar_days(spark, release)
+
     day = F.col("report_date")
     framework = F.when(day < FRAMEWORK_CHANGE, EARLIER_FRAMEWORK).otherwise(CURRENT_FRAMEWORK)
     liquidity, expected = liquidity_checks(release)
@@ -155,36 +184,25 @@ def quarterly_fact_report(
         "capital_framework_mismatch_rows": ~framework.eqNullSafe(F.col("capital_framework")),
         **liquidity,
     }
-    counts = _count_bank_fact_issues(fact, staged, dim_bank, calendar, release.bank_quarters, QUARTERLY_REQUIRED, rules)
+    counts = _count_bank_fact_issues(fact, staged, mapping, calendar, release.bank_quarters, QUARTERLY_REQUIRED, rules)
     return check_report(counts, keep=["all_rows", "early_rows"], expected=expected).drop("all_rows", "early_rows")
 
 
-def check_fact_bank_monthly(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Run the grain, lookup, dimension and sign checks on the monthly bank fact."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    fact, staged = monthly_fact_rows(raw, mapping), type_bank_monthly(raw, mapping).accepted
-    return monthly_fact_report(fact, staged, mapping, calendar_days(spark, release), release).drop("expected_count")
-
-
-def check_fact_bank_quarterly(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Run the grain, lookup, entity-date, liquidity and framework checks on the quarterly bank fact."""
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    fact, staged = quarterly_fact_rows(raw, mapping), type_bank_quarterly(raw, mapping).accepted
-    return quarterly_fact_report(fact, staged, mapping, calendar_days(spark, release), release)
-
-
-def missing_bank_months(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def missing_bank_months(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """List the stretches of months in which a mapped bank has no fact, since totals assume that all banks report."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping)
 
     span, first = release.bank_months, F.lit(release.bank_months.first)
-    reported = (
-        monthly_fact_rows(raw, mapping)
-        .where(F.col("report_date").between(span.first, span.last))
-        .select("bank_code", F.months_between("report_date", first).cast("int").alias("month_no"))
+    reported = fact.where(F.col("report_date").between(span.first, span.last)).select(
+        "bank_code", F.months_between("report_date", first).cast("int").alias("month_no")
     )
     # With a marker just before and just after the expected months, every gap lies between two rows of its bank.
     banks = mapping.select("bank_code").dropna().distinct()
@@ -209,10 +227,18 @@ def missing_bank_months(spark: SparkSession, data_dir: str, release: Release = R
 # Macro facts
 
 
-def macro_fact_report(
-    model: Mapping[str, DataFrame], cpi_quarterly: DataFrame, release: Release = RELEASE
+def check_macro_facts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """The checks of both macro facts of ``model`` against its bank facts, its calendar and the staged prices."""
+    """Check both macro facts against their bank facts, the calendar and the expected history of rates and prices."""
+    if warehouse:
+        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+        cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+    else:
+        model = star_schema(spark, data_dir, release)
+        raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+        cpi_quarterly = type_cpi_quarterly(raw_cpi).accepted
+
     day, monthly_change = F.col("report_date"), F.col("cpi_mom_pct")
     starts = {
         "cpi_index": release.cpi_months.first,
@@ -269,14 +295,7 @@ def macro_fact_report(
             *own_counts,
         )
         reports.append(check_report(counts, keep=["table_name"], informational=list(described)))
-    return reduce(DataFrame.unionByName, reports)
-
-
-def check_macro_facts(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Check both macro facts against their bank facts, the calendar and the expected history of rates and prices."""
-    raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-    model = star_schema(spark, data_dir, release)
-    return macro_fact_report(model, type_cpi_quarterly(raw_cpi).accepted, release).drop("expected_count")
+    return reduce(DataFrame.unionByName, reports).drop("expected_count")
 
 
 # Reconciliation
@@ -285,23 +304,31 @@ def check_macro_facts(spark: SparkSession, data_dir: str, release: Release = REL
 def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Compare every field of the four stored facts with their staged inputs, in both directions.
 
-    This is the only check that sees an amount change by 0.0001. It reads the facts in ``warehouse``; without one,
-    it first stores them in a scratch folder.
+    This is the only check that sees an amount change by 0.0001. It is about the facts as they read back from
+    storage, so without a ``warehouse`` it stores them in a scratch folder first.
     """
-    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-    raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-    rates = type_rates(raw_rates).accepted
-    cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
-    cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted
-
     mart = f"{warehouse or scratch_folder(spark)}/mart"
-    if not warehouse:
+    if warehouse:
+        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
+        cpi_monthly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
+        cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+        monthly = type_bank_monthly(raw_monthly, mapping).accepted
+        quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted
+        rates = type_rates(raw_rates).accepted
+        cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
+        cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted
         monthly_fact_rows(raw_monthly, mapping).write.parquet(f"{mart}/fact_bank_monthly")
         quarterly_fact_rows(raw_quarterly, mapping).write.parquet(f"{mart}/fact_bank_quarterly")
+
     facts = {name: spark.read.parquet(f"{mart}/{name}") for name in ["fact_bank_monthly", "fact_bank_quarterly"]}
     months, quarters = (fact.select("report_date").distinct() for fact in facts.values())
     if not warehouse:
@@ -312,8 +339,8 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
     # The source of a macro fact is the plain join, with whatever repeats and gaps made the load refuse a period.
     means = quarterly_rate_means(rates)
     sources = {
-        "fact_bank_monthly": type_bank_monthly(raw_monthly, mapping).accepted,
-        "fact_bank_quarterly": type_bank_quarterly(raw_quarterly, mapping).accepted,
+        "fact_bank_monthly": monthly,
+        "fact_bank_quarterly": quarterly,
         "fact_macro_monthly": months.join(rates, "report_date", "left").join(cpi_monthly, "report_date", "left"),
         "fact_macro_quarterly": quarters.join(means, "report_date", "left").join(cpi_quarterly, "report_date", "left"),
     }
@@ -331,20 +358,88 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
     return reduce(DataFrame.unionByName, comparisons).fillna(0).withColumn("status", status)
 
 
-def unloaded_monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show the staged monthly rows that the fact does not hold, with how many copies of each are left over."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    staged = type_bank_monthly(raw, mapping).accepted.select(*MONTHLY_FACT_COLUMNS)
-    left_over = compare_rows(staged, monthly_fact_rows(raw, mapping)).where(F.col("only_in_source") > 0)
+    if warehouse:
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        staged, fact = type_bank_monthly(raw, mapping).accepted, monthly_fact_rows(raw, mapping)
+
+    left_over = compare_rows(staged.select(*MONTHLY_FACT_COLUMNS), fact).where(F.col("only_in_source") > 0)
     return left_over.select(*MONTHLY_FACT_COLUMNS, F.col("only_in_source").alias("surplus"))
 
 
-# Links of the star schema
+def reconcile_detail_staging(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Compare every cell of the wide category sheets with the long staged table, per workbook, in both directions.
 
+    Blank cells count like any other. A cell that staging has quarantined shows as held by the sheets only.
+    """
+    detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
+    if warehouse:
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_cpi_detail")
+    else:
+        staged = type_cpi_detail(detail).accepted
+
+    cells = detail_cells(data_rows(detail), series_columns(detail).drop("first_column_no", "place")).withColumns(
+        {"report_date": F.last_day("row_date"), "source_sheet": F.col("sheet"), "metric_value": to_number("raw_value")}
+    )
+    workbooks = (
+        compare_rows(cells.select(*staged.columns), staged)
+        .groupBy("workbook")
+        .agg(
+            F.sum("source_rows").alias("sheet_cells"),
+            F.sum("target_rows").alias("staged_cells"),
+            F.sum("only_in_source").alias("only_in_sheets"),
+            F.sum("only_in_target").alias("only_in_staging"),
+        )
+    )
+    identical = F.greatest("only_in_sheets", "only_in_staging") == 0
+    return workbooks.withColumn("status", F.when(identical, "PASS").otherwise("FAIL"))
+
+
+# The model as a whole
+
+
+def model_inventory(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
+    """Count the rows and keys of each model table. It passes if it has rows, each with a complete and unique key."""
+    if warehouse:
+        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+    else:
+        model = star_schema(spark, data_dir, release)
+
+    inventories = []
+    for name, key in MODEL_KEYS.items():
+        has_null = reduce(or_, map(F.isnull, key))
+        keys = model[name].groupBy(*key).count()
+        inventory = keys.agg(
+            F.lit(name).alias("table_name"),
+            F.sum("count").alias("row_count"),
+            F.count_if(~has_null).alias("unique_keys"),
+            F.sum(F.when(has_null, F.col("count"))).alias("null_key_rows"),
+        )
+        inventories.append(inventory)
+    sound = (F.col("row_count") > 0) & (F.col("row_count") == F.col("unique_keys"))
+    status = F.when(sound, "PASS").otherwise("FAIL")
+    return reduce(DataFrame.unionByName, inventories).fillna(0).withColumn("status", status)
+
+
+def relationship_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
+    """Accept or fail each of the six dimension-to-fact links of the star schema.
+
+    A null or repeated dimension key fails its links even if no fact row uses it.
+    """
+    if warehouse:
+        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+    else:
+        model = star_schema(spark, data_dir, release)
 
-def relationship_report(model: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per link. A null or repeated dimension key fails its links even if no fact row uses it."""
     fact_rows, parent_rows = F.col("fact_rows"), F.col("parent_rows")
     audits = []
     for parent_name, parent_key, fact_name, fact_key in LINKS:
@@ -365,8 +460,15 @@ def relationship_report(model: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, audits).fillna(0).withColumn("status", F.when(sound, "PASS").otherwise("FAIL"))
 
 
-def star_join_report(model: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per bank fact: what joining it to both dimensions and to its macro fact does to its rows."""
+def star_join_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
+    """Confirm that joining each bank fact to both dimensions and its macro fact loses and multiplies no row."""
+    if warehouse:
+        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+    else:
+        model = star_schema(spark, data_dir, release)
+
     banks = model["dim_bank"].groupBy("bank_code").agg(F.count("*").alias("bank_partners"))
     days = model["dim_date"].groupBy(F.col("calendar_date").alias("report_date")).count()
     days = days.withColumnRenamed("count", "date_partners")
@@ -397,13 +499,3 @@ def star_join_report(model: Mapping[str, DataFrame]) -> DataFrame:
     faults = F.greatest("unmatched_rows", "duplicate_joined_keys")
     sound = (bank_rows > 0) & (bank_rows == F.col("joined_rows")) & (faults == 0)
     return reduce(DataFrame.unionByName, audits).fillna(0).withColumn("status", F.when(sound, "PASS").otherwise("FAIL"))
-
-
-def relationship_audit(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Accept or fail each of the six dimension-to-fact links of the star schema."""
-    return relationship_report(star_schema(spark, data_dir, release))
-
-
-def star_join_audit(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Confirm that joining each bank fact to both dimensions and its macro fact loses and multiplies no row."""
-    return star_join_report(star_schema(spark, data_dir, release))

@@ -2,7 +2,8 @@
 
 Each job stores one table under ``<warehouse>/core`` or ``<warehouse>/mart`` once it has passed its key, null and
 period-end constraints, and quarantines the rows that it leaves out. With ``strict``, any such row refuses the
-load. Nothing is ever filled, carried forward or interpolated.
+load. Nothing is ever filled, carried forward or interpolated. A fact is built from the tables stored before it in
+the same warehouse, or from the raw tables if those are not there.
 """
 
 from calendar import month_name
@@ -22,7 +23,6 @@ from ledgerstar.layout import (
     CPI_QUARTERLY_SERIES,
     LOAD_ORDER,
     MONTH,
-    MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
     QUARTER,
     QUARTERLY_FACT_COLUMNS,
@@ -38,7 +38,7 @@ from ledgerstar.layout import (
     Release,
 )
 from ledgerstar.operators.checks import check_report, require_pass
-from ledgerstar.operators.publishing import Load, publish_table, scratch_folder
+from ledgerstar.operators.publishing import Load, is_published, publish_table, scratch_folder
 from ledgerstar.plans.staging import (
     type_bank_monthly,
     type_bank_quarterly,
@@ -189,14 +189,11 @@ def quarterly_fact_rows(
     return current_rows(qualify_rows(staged, QUARTERLY_REQUIRED, QUARTER).accepted, columns)
 
 
-def monthly_snapshots(
-    raw: DataFrame, mapping: DataFrame, cutoff: datetime, amounts: Sequence[str] = tuple(MONTHLY_AMOUNTS)
-) -> DataFrame:
+def monthly_snapshots(staged: DataFrame, cutoff: datetime, amounts: Sequence[str]) -> DataFrame:
     """The monthly fact as it is now and as it was just before ``cutoff``, side by side from one pass.
 
     ``current`` and ``pinned`` are structs of the amounts. ``pinned`` is null for a key that arrived later.
     """
-    staged = type_bank_monthly(raw, mapping.distinct()).accepted
     qualified = qualify_rows(staged, MONTHLY_FACT_COLUMNS, MONTH).accepted
     values, order = F.struct(*amounts), F.struct(*LOAD_ORDER)
     return qualified.groupBy(*BANK_KEY).agg(
@@ -216,47 +213,62 @@ def load_bank_fact(
 ) -> DataFrame:
     """Publish the current row of every bank and date. Each staged row ends up in the fact or in its quarantine."""
     carried = list(dict.fromkeys([*columns, *order]))
-    staged = staged.select(*carried).persist()
-    try:
-        qualified, unqualified = qualify_rows(staged, required, grain)
-        current = current_rows(qualified, carried, order)
-        superseded = qualified.exceptAll(current).withColumn("reason", F.lit("SUPERSEDED"))
-        return publish_table(
-            # Sorted files let a reader of one period skip the row groups of all others.
-            current.select(*columns).sortWithinPartitions("report_date"),
-            path,
-            key=BANK_KEY,
-            required=required,
-            checks={"period_end": F.col("report_date") == period_end("report_date", grain)},
-            rejected=unqualified.unionByName(superseded),
-            strict=strict,
-        )
-    finally:
-        staged.unpersist()
+    qualified, unqualified = qualify_rows(staged.select(*carried), required, grain)
+
+    # Only keys with several rows have any to give up. Joining on a struct gives the counted keys a shuffle of their
+    # own, without which Spark could not split the rows of a key that was sent very often.
+    key = F.struct(*BANK_KEY)
+    repeated_keys = qualified.groupBy(*BANK_KEY).count().where(F.col("count") > 1).select(key.alias("repeated_key"))
+    contested = qualified.join(repeated_keys, key == F.col("repeated_key"), "left_semi")
+    superseded = contested.exceptAll(current_rows(contested, carried, order)).withColumn("reason", F.lit("SUPERSEDED"))
+
+    # Sorted files let a reader of one period skip the row groups of all others.
+    fact = current_rows(qualified, columns, order).sortWithinPartitions("report_date")
+    return publish_table(
+        fact,
+        path,
+        key=BANK_KEY,
+        required=required,
+        checks={"period_end": F.col("report_date") == period_end("report_date", grain)},
+        rejected=unqualified.unionByName(superseded),
+        strict=strict,
+    )
 
 
 def fact_bank_monthly(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the monthly bank fact: per bank and month end, the latest delivery that has all seven balances."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    staged = type_bank_monthly(raw, mapping).accepted
-    path = f"{warehouse or scratch_folder(spark)}/mart/fact_bank_monthly"
-    return load_bank_fact(staged, path, MONTHLY_FACT_COLUMNS, required=MONTHLY_FACT_COLUMNS, grain=MONTH, strict=strict)
+    warehouse = warehouse or scratch_folder(spark)
+    staging_path, path = f"{warehouse}/staging/stage_bank_monthly", f"{warehouse}/mart/fact_bank_monthly"
+    if is_published(spark, staging_path):
+        staged = spark.read.parquet(staging_path)
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        staged = type_bank_monthly(raw, mapping).accepted.select(*MONTHLY_FACT_COLUMNS, *LOAD_ORDER).persist()
+    try:
+        return load_bank_fact(staged, path, MONTHLY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS, MONTH, strict=strict)
+    finally:
+        staged.unpersist()
 
 
 def fact_bank_quarterly(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the quarterly bank fact: per bank and quarter end, the latest delivery with complete capital figures."""
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    staged = type_bank_quarterly(raw, mapping).accepted
-    path = f"{warehouse or scratch_folder(spark)}/mart/fact_bank_quarterly"
-    return load_bank_fact(
-        staged, path, QUARTERLY_FACT_COLUMNS, required=QUARTERLY_REQUIRED, grain=QUARTER, strict=strict
-    )
+    warehouse = warehouse or scratch_folder(spark)
+    staging_path, path = f"{warehouse}/staging/stage_bank_quarterly", f"{warehouse}/mart/fact_bank_quarterly"
+    if is_published(spark, staging_path):
+        staged = spark.read.parquet(staging_path)
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        staged = type_bank_quarterly(raw, mapping).accepted.select(*QUARTERLY_FACT_COLUMNS, *LOAD_ORDER).persist()
+    try:
+        return load_bank_fact(staged, path, QUARTERLY_FACT_COLUMNS, QUARTERLY_REQUIRED, QUARTER, strict=strict)
+    finally:
+        staged.unpersist()
 
 
 # Macro facts
@@ -331,34 +343,35 @@ def align_macro_quarterly(dated_rows: DataFrame, rates: DataFrame, cpi: DataFram
     return Load(quarters.where(F.isnull("reason")).drop("reason"), quarters.where(F.isnotnull("reason")))
 
 
-def load_macro_fact(aligned: Load, path: str, required: Sequence[str], grain: int, strict: bool = False) -> DataFrame:
-    """Publish aligned periods under the constraints of a macro fact, and quarantine the refused ones."""
-    return publish_table(
-        aligned.accepted,
-        path,
-        key=["report_date"],
-        required=required,
-        checks={"period_end": F.col("report_date") == period_end("report_date", grain)},
-        rejected=aligned.rejected,
-        strict=strict,
-    )
-
-
 def fact_macro_monthly(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the monthly macro fact: interest rates and prices for the months that the banks report."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-    path = f"{warehouse or scratch_folder(spark)}/mart/fact_macro_monthly"
-
-    # Both the fact and its quarantine need the dates, and finding them takes a pass over the whole panel.
-    months = monthly_fact_rows(raw, mapping).select("report_date").distinct().coalesce(1).persist()
+    warehouse = warehouse or scratch_folder(spark)
+    inputs = ["mart/fact_bank_monthly", "staging/stage_rates", "staging/stage_cpi_monthly"]
+    if all(is_published(spark, f"{warehouse}/{table}") for table in inputs):
+        bank_fact, rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs)
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        bank_fact = monthly_fact_rows(raw, mapping)
+        rates, cpi = type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted
+
+    # Both the fact and its quarantine need the dates, and finding them takes a pass over all bank rows.
+    months = bank_fact.select("report_date").distinct().persist()
     try:
-        aligned = align_macro_monthly(months, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted)
-        return load_macro_fact(aligned, path, required=list(RATE_SERIES), grain=MONTH, strict=strict)
+        aligned, refused = align_macro_monthly(months, rates, cpi)
+        return publish_table(
+            aligned.hint("rebalance"),
+            f"{warehouse}/mart/fact_macro_monthly",
+            key=["report_date"],
+            required=list(RATE_SERIES),
+            checks={"period_end": F.col("report_date") == F.last_day("report_date")},
+            rejected=refused.hint("rebalance"),
+            strict=strict,
+        )
     finally:
         months.unpersist()
 
@@ -367,16 +380,31 @@ def fact_macro_quarterly(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the quarterly macro fact: mean rates and published prices for the quarters that the banks report."""
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-    path = f"{warehouse or scratch_folder(spark)}/mart/fact_macro_quarterly"
-
-    quarters = quarterly_fact_rows(raw, mapping).select("report_date").distinct().coalesce(1).persist()
+    warehouse = warehouse or scratch_folder(spark)
+    inputs = ["mart/fact_bank_quarterly", "staging/stage_rates", "staging/stage_cpi_quarterly"]
+    if all(is_published(spark, f"{warehouse}/{table}") for table in inputs):
+        bank_fact, rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs)
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+        bank_fact = quarterly_fact_rows(raw, mapping)
+        rates, cpi = type_rates(raw_rates).accepted, type_cpi_quarterly(raw_cpi).accepted
+
+    # Both the fact and its quarantine need the dates, and finding them takes a pass over all bank rows.
+    quarters = bank_fact.select("report_date").distinct().persist()
     try:
-        aligned = align_macro_quarterly(quarters, type_rates(raw_rates).accepted, type_cpi_quarterly(raw_cpi).accepted)
-        return load_macro_fact(aligned, path, required=list(CPI_QUARTERLY_SERIES), grain=QUARTER, strict=strict)
+        aligned, refused = align_macro_quarterly(quarters, rates, cpi)
+        return publish_table(
+            aligned.hint("rebalance"),
+            f"{warehouse}/mart/fact_macro_quarterly",
+            key=["report_date"],
+            required=list(CPI_QUARTERLY_SERIES),
+            checks={"period_end": F.col("report_date") == period_end("report_date", QUARTER)},
+            rejected=refused.hint("rebalance"),
+            strict=strict,
+        )
     finally:
         quarters.unpersist()
 

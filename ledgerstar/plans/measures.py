@@ -7,6 +7,8 @@ A selection that sees nothing keeps its row, with nulls rather than zeros.
 Selections are never paired with all banks or all dates. Their filters resolve to one period key, "all banks" is
 one more member with totals of its own, and the facts are reduced to the row that closes each period. What is left
 is an equi-join with one row per listed bank, which adaptive execution splits where many lists name the same bank.
+
+Each job reads the model stored in ``warehouse``. Without one, it derives the facts that it needs from the raw tables.
 """
 
 from collections.abc import Sequence
@@ -39,7 +41,7 @@ from ledgerstar.plans.facts import (
     monthly_snapshots,
     quarterly_fact_rows,
 )
-from ledgerstar.plans.staging import type_cpi_monthly, type_rates
+from ledgerstar.plans.staging import type_bank_monthly, type_cpi_monthly, type_rates
 
 # The period key of a selection without date filters. The others look like 2026, 20261 and 202607.
 ALL_DATES = 0
@@ -149,13 +151,18 @@ def _with_annual_growth(
     return compared.withColumn("assets_yoy", F.try_divide(change.cast("double"), "prior_million"))
 
 
-def closing_balances(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def closing_balances(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Evaluate the six monthly balances, in billions, and the loan-to-deposit ratio under every saved selection."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    fact = monthly_fact_rows(raw, mapping)
     totals = _closing_totals(fact, _resolve_periods(selections, release), list(MONTHLY_AMOUNTS), release)
     housing = F.col("owner_occupied_loans_million") + F.col("investment_loans_million")
     return selections.join(totals, "selection_id", "left").select(
@@ -171,14 +178,19 @@ def closing_balances(spark: SparkSession, data_dir: str, release: Release = RELE
     )
 
 
-def capital_balances(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def capital_balances(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Evaluate closing common equity capital and risk-weighted assets, in billions, under every saved selection."""
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    amounts = ["cet1_capital_million", "rwa_million"]
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = quarterly_fact_rows(raw, mapping, amounts)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    amounts = ["cet1_capital_million", "rwa_million"]
-    fact = quarterly_fact_rows(raw, mapping, amounts)
     totals = _closing_totals(fact, _resolve_periods(selections, release), amounts, release)
     return selections.join(totals, "selection_id", "left").select(
         "selection_id",
@@ -188,17 +200,21 @@ def capital_balances(spark: SparkSession, data_dir: str, release: Release = RELE
     )
 
 
-def assets_yoy(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def assets_yoy(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Evaluate the annual growth of closing assets, as a fraction, under every saved selection."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        # Closing and earlier totals both read the fact twice, so it is derived once and stored.
+        fact_path = f"{scratch_folder(spark)}/fact"
+        monthly_fact_rows(raw, mapping, ["assets_million"]).write.parquet(fact_path)
+        fact = spark.read.parquet(fact_path)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    # Closing and earlier totals both read the fact twice, so it is derived once and stored.
-    fact_path = f"{scratch_folder(spark)}/fact"
-    monthly_fact_rows(raw, mapping, ["assets_million"]).write.parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
-
     totals = _closing_totals(fact, _resolve_periods(selections, release), ["assets_million"], release)
     growth = _with_annual_growth(totals, fact, selections, release)
     return selections.join(growth, "selection_id", "left").select(
@@ -211,13 +227,18 @@ def assets_yoy(spark: SparkSession, data_dir: str, release: Release = RELEASE) -
     )
 
 
-def selection_peer_share(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def selection_peer_share(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Give the banks of every saved selection their closing share of all mapped banks on the same date."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, HEADLINE_AMOUNTS)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    fact = monthly_fact_rows(raw, mapping, HEADLINE_AMOUNTS)
     totals = _closing_totals(fact, _resolve_periods(selections, release), HEADLINE_AMOUNTS, release)
     market = fact.groupBy("report_date").agg(*[F.sum(amount).alias(f"all_{amount}") for amount in HEADLINE_AMOUNTS])
     shares = totals.join(F.broadcast(market), "report_date").select(
@@ -231,20 +252,25 @@ def selection_peer_share(spark: SparkSession, data_dir: str, release: Release =
     return selections.select("selection_id").join(shares, "selection_id", "left")
 
 
-def macro_measures(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def macro_measures(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Evaluate the three interest rates and annual inflation, as fractions, under every saved selection.
 
     These are national figures, so the bank filter has no effect. All four come from the latest selected month,
     even where that month lacks a value which an earlier one has.
     """
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+    if warehouse:
+        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        fact = monthly_fact_rows(raw, mapping)
+        macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    fact = monthly_fact_rows(raw, mapping)
-    macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
     fractions = [(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
     closing = (
         macro.withColumn("period", F.explode(_periods_holding(F.col("report_date"), release)))
@@ -255,14 +281,21 @@ def macro_measures(spark: SparkSession, data_dir: str, release: Release = RELEAS
     return resolved.join(F.broadcast(closing), "period", "left").select("selection_id", "latest.*")
 
 
-def single_bank_ratios(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def single_bank_ratios(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Show the published capital and liquidity ratios under every saved selection that selects exactly one bank.
 
     Published ratios cannot be combined. The banks are counted in the dimension, so two selected banks give null
     even if their ratios are equal or only one of them has reported.
     """
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = quarterly_fact_rows(raw, mapping, REPORTED_RATIOS)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
     # The rollup's total row, whose member is null, answers for the selections of all banks.
@@ -274,7 +307,7 @@ def single_bank_ratios(spark: SparkSession, data_dir: str, release: Release = RE
         .groupBy("selection_id")
         .agg(F.sum("banks").alias("selected_banks"), F.when(F.sum("banks") == 1, F.min("bank_code")).alias("bank_code"))
     )
-    closing = _closing_rows(quarterly_fact_rows(raw, mapping, REPORTED_RATIOS), ["bank_code"], release)
+    closing = _closing_rows(fact, ["bank_code"], release)
     return (
         _resolve_periods(selections, release)
         .join(selected, "selection_id", "left")
@@ -284,13 +317,19 @@ def single_bank_ratios(spark: SparkSession, data_dir: str, release: Release = RE
     )
 
 
-def selection_trends(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def selection_trends(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Produce the monthly balance trends behind every saved selection. They obey its banks and ignore its period."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, HEADLINE_AMOUNTS)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    fact = monthly_fact_rows(raw, mapping, HEADLINE_AMOUNTS).withColumn("bank_count", F.lit(1))
+    fact = fact.withColumn("bank_count", F.lit(1))
     fact = fact.where(F.col("report_date").between(release.calendar_start, release.calendar_end))
     sums = [F.sum(column).alias(column) for column in ["bank_count", *HEADLINE_AMOUNTS]]
     balances = fact.unionByName(fact.groupBy("report_date").agg(*sums), allowMissingColumns=True)
@@ -311,19 +350,27 @@ def selection_trends(spark: SparkSession, data_dir: str, release: Release = RELE
 
 
 def measure_assertions(
-    spark: SparkSession, data_dir: str, cutoff: datetime = SNAPSHOT_CUTOFF, release: Release = RELEASE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    cutoff: datetime = SNAPSHOT_CUTOFF,
+    release: Release = RELEASE,
 ) -> DataFrame:
     """Test the headline measures of every saved selection against their values just before ``cutoff``.
 
     A failure shows a reader whose saved report has changed since then. Null only ever equals null, never zero.
     """
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        staged = type_bank_monthly(raw, mapping.distinct()).accepted
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
     # Both snapshots go through the measures together. These read the fact four times, so it is stored first.
     fact_path = f"{scratch_folder(spark)}/snapshots"
-    snapshots = monthly_snapshots(raw, mapping, cutoff, HEADLINE_AMOUNTS)
+    snapshots = monthly_snapshots(staged, cutoff, HEADLINE_AMOUNTS)
     stacked = snapshots.unpivot(BANK_KEY, ["current", "pinned"], "snapshot", "amounts").where(F.isnotnull("amounts"))
     stacked.select("snapshot", *BANK_KEY, "amounts.*").write.parquet(fact_path)
     fact = spark.read.parquet(fact_path)

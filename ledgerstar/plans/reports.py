@@ -3,6 +3,8 @@
 A page is returned as long rows with a ``view_name``. Cards and bank comparisons obey the chosen period and banks.
 Trends obey the banks and show the whole calendar. A card without data stays, with a null value, whereas comparisons
 and trends leave such points out; no other period ever stands in for a missing one.
+
+Each job reads the model stored in ``warehouse``. Without one, it derives the facts that it needs from the raw tables.
 """
 
 import re
@@ -18,6 +20,7 @@ from ledgerstar.layout import (
     BANK_KEY,
     BANK_MAPPING,
     MACRO_MEASURES,
+    MONTHLY_AMOUNTS,
     RAW_BANK_MONTHLY,
     RAW_BANK_QUARTERLY,
     RAW_CPI_MONTHLY,
@@ -32,8 +35,9 @@ from ledgerstar.plans.staging import type_cpi_monthly, type_rates
 REPORT_MONTH = "2026-07"
 REPORT_QUARTER = "2026 Q1"
 
-# The headline measures, in billions, with the fact column that each one sums.
+# Measures in billions, with the fact column that each one sums.
 TOTALS = {"total_assets": "assets_million", "total_loans": "loans_million", "total_deposits": "deposits_million"}
+CAPITAL = {"cet1_capital": "cet1_capital_million", "risk_weighted_assets": "rwa_million"}
 PAGE_COLUMNS = ["view_name", "bank_code", "report_date", "measure", "value"]
 
 
@@ -49,20 +53,24 @@ def closing_day(label: str) -> date:
 def overview_report(
     spark: SparkSession,
     data_dir: str,
+    warehouse: str | None = None,
     month: str = REPORT_MONTH,
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
 ) -> DataFrame:
     """The overview page: five headline cards, assets and their growth by bank, and three balance trends."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    if banks is not None:
-        mapping = mapping.where(F.col("bank_code").isin(*banks))
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, list(TOTALS.values()))
 
     day, month_end = F.col("report_date"), F.lit(closing_day(month))
     year_before = F.last_day(F.add_months(month_end, -12))
-    fact = monthly_fact_rows(raw, mapping, list(TOTALS.values()))
     fact = fact.where(day.between(release.calendar_start, release.calendar_end))
+    if banks is not None:
+        fact = fact.where(F.col("bank_code").isin(*banks))
     totals = fact.groupBy(day).agg(*[F.sum(amount).alias(amount) for amount in TOTALS.values()])
 
     assets, loans, deposits = (F.sum(F.when(day == month_end, F.col(amount))) for amount in TOTALS.values())
@@ -101,18 +109,23 @@ def overview_report(
 def lending_report(
     spark: SparkSession,
     data_dir: str,
+    warehouse: str | None = None,
     month: str = REPORT_MONTH,
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
 ) -> DataFrame:
     """The loans and deposits page: housing loans, business loans and household deposits in all three views."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    if banks is not None:
-        mapping = mapping.where(F.col("bank_code").isin(*banks))
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping)
 
     day, month_end = F.col("report_date"), F.lit(closing_day(month))
-    fact = monthly_fact_rows(raw, mapping).where(day.between(release.calendar_start, release.calendar_end))
+    fact = fact.where(day.between(release.calendar_start, release.calendar_end))
+    if banks is not None:
+        fact = fact.where(F.col("bank_code").isin(*banks))
     balances = {
         "housing_loans": F.col("owner_occupied_loans_million") + F.col("investment_loans_million"),
         "business_loans": F.col("business_loans_million"),
@@ -139,18 +152,25 @@ def lending_report(
 
 
 def macro_report(
-    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, release: Release = RELEASE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    month: str = REPORT_MONTH,
+    release: Release = RELEASE,
 ) -> DataFrame:
     """The macro page: cards and trends of three interest rates and annual inflation, as fractions."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+    if warehouse:
+        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        fact = monthly_fact_rows(raw, mapping)
+        macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
 
     day, month_end = F.col("report_date"), F.lit(closing_day(month))
-    fact = monthly_fact_rows(raw, mapping).where(day.between(release.calendar_start, release.calendar_end))
-    macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
-    fractions = macro.select(
+    fractions = macro.where(day.between(release.calendar_start, release.calendar_end)).select(
         day, *[(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
     )
 
@@ -170,6 +190,7 @@ def macro_report(
 def capital_report(
     spark: SparkSession,
     data_dir: str,
+    warehouse: str | None = None,
     quarter: str = REPORT_QUARTER,
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
@@ -178,19 +199,21 @@ def capital_report(
 
     The ratios are only ever shown per bank. They cannot be summed, and are not recomputed from the amounts.
     """
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    if banks is not None:
-        mapping = mapping.where(F.col("bank_code").isin(*banks))
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = quarterly_fact_rows(raw, mapping, [*CAPITAL.values(), *REPORTED_RATIOS])
 
     day, quarter_end = F.col("report_date"), F.lit(closing_day(quarter))
-    amounts = {"cet1_capital": "cet1_capital_million", "risk_weighted_assets": "rwa_million"}
-    fact = quarterly_fact_rows(raw, mapping, [*amounts.values(), *REPORTED_RATIOS])
     fact = fact.where(day.between(release.calendar_start, release.calendar_end))
+    if banks is not None:
+        fact = fact.where(F.col("bank_code").isin(*banks))
 
     cards = (
         fact.where(day == quarter_end)
-        .agg(*[in_billions(F.sum(amount)).cast("double").alias(measure) for measure, amount in amounts.items()])
+        .agg(*[in_billions(F.sum(amount)).cast("double").alias(measure) for measure, amount in CAPITAL.items()])
         .unpivot([], None, "measure", "value")
         .withColumns({"view_name": F.lit("card"), "report_date": quarter_end})
     )
@@ -204,17 +227,23 @@ def capital_report(
     return ratios.unionByName(cards, allowMissingColumns=True).select(*PAGE_COLUMNS)
 
 
-def closing_balance_matrix(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def closing_balance_matrix(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Build a bank-by-year matrix of closing balances in which every subtotal uses its own closing date.
 
     A bank that has stopped reporting keeps its last balance in its own rows, but adds nothing to a total with a
     later date. So the totals are not sums of the cells: they are picked from the all-bank total of each month.
     """
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, list(TOTALS.values()))
 
     summed = ["bank_count", *TOTALS.values()]
-    fact = monthly_fact_rows(raw, mapping, list(TOTALS.values())).withColumn("bank_count", F.lit(1))
+    fact = fact.withColumn("bank_count", F.lit(1))
     fact = fact.where(F.col("report_date").between(release.calendar_start, release.calendar_end))
     all_banks = fact.groupBy("report_date").agg(*[F.sum(column).alias(column) for column in summed])
     closing = (
@@ -238,12 +267,17 @@ def closing_balance_matrix(spark: SparkSession, data_dir: str, release: Release
     )
 
 
-def period_label_order(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def period_label_order(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """List the month and quarter labels of the selectors in calendar order, each with its closing assets."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        fact = monthly_fact_rows(raw, mapping, ["assets_million"])
 
-    fact = monthly_fact_rows(raw, mapping, ["assets_million"])
     totals = fact.groupBy("report_date").agg(in_billions(F.sum("assets_million")).alias("total_assets"))
     days = calendar_days(spark, release).join(
         F.broadcast(totals), F.col("calendar_date") == F.col("report_date"), "left"
@@ -260,3 +294,97 @@ def period_label_order(spark: SparkSession, data_dir: str, release: Release = RE
     )
     position = F.row_number().over(Window.partitionBy("label_kind").orderBy("sort_key"))
     return closing.select("label_kind", "label", "sort_key", position.alias("position"), "report_date", "total_assets")
+
+
+def measure_table(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    by: Sequence[str] = ("bank_code", "year_quarter"),
+    period: str | None = None,
+    banks: Sequence[str] | None = None,
+    release: Release = RELEASE,
+) -> DataFrame:
+    """Evaluate all seventeen report measures for every group, as a pivot table over the model would.
+
+    ``by`` may name ``bank_code`` and any columns of the calendar. ``period`` keeps one year, quarter or month, by
+    its label. Every group closes on its own latest month and its own latest quarter. Published ratios are shown
+    only where a group stands for one bank, and the national figures are the same for all banks.
+    """
+    if warehouse:
+        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+        monthly = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        quarterly = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        monthly = monthly_fact_rows(raw_monthly, mapping)
+        quarterly = quarterly_fact_rows(raw_quarterly, mapping, [*CAPITAL.values(), *REPORTED_RATIOS])
+        rates, cpi = type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted
+        macro = align_macro_monthly(monthly, rates, cpi).accepted
+
+    by_bank = [column for column in by if column == "bank_code"]
+    by_period = [column for column in by if column != "bank_code"]
+    calendar = calendar_days(spark, release)
+    if period is not None:
+        labels = [F.col(label).cast("string") for label in ["calendar_year", "year_quarter", "year_month"]]
+        calendar = calendar.where(F.lit(period).isin(labels))
+    days = F.broadcast(calendar.select(F.col("calendar_date").alias("report_date"), *by_period))
+    if banks is not None:
+        is_selected = F.col("bank_code").isin(*banks)
+        mapping, monthly, quarterly = (table.where(is_selected) for table in (mapping, monthly, quarterly))
+
+    # The year before is looked up ahead of the period filter, because it lies outside the period.
+    year_before = Window.partitionBy(*by_bank, F.month("report_date")).orderBy(F.year("report_date"))
+    balances = (
+        monthly.where(F.col("report_date") >= release.calendar_start)
+        .groupBy(*by_bank, "report_date")
+        .agg(*[F.sum(amount).alias(amount) for amount in MONTHLY_AMOUNTS])
+        .withColumn("prior_assets", F.first("assets_million").over(year_before.rangeBetween(-1, -1)))
+        .join(days, "report_date")
+        .select(*by, F.struct(F.col("report_date").alias("month_end"), *MONTHLY_AMOUNTS, "prior_assets").alias("month"))
+    )
+    capital = (
+        quarterly.groupBy(*by_bank, "report_date")
+        .agg(
+            *[in_billions(F.sum(amount)).alias(measure) for measure, amount in CAPITAL.items()],
+            *[F.max(ratio).alias(ratio) for ratio in REPORTED_RATIOS],
+        )
+        .join(days, "report_date")
+        .select(*by, F.struct(F.col("report_date").alias("quarter_end"), *CAPITAL, *REPORTED_RATIOS).alias("quarter"))
+    )
+    closing = (
+        balances.unionByName(capital, allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(F.max("month").alias("month"), F.max("quarter").alias("quarter"))
+    )
+
+    fractions = [(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
+    national = macro.join(days, "report_date").groupBy(*by_period)
+    national = national.agg(F.max_by(F.struct(*fractions), "report_date").alias("national"))
+    if by_period:
+        closing = closing.join(F.broadcast(national), by_period, "left")
+    else:
+        closing = closing.withColumn("national", national.scalar())
+
+    one_bank = F.lit(True) if by_bank else mapping.agg(F.count_distinct("bank_code")).scalar() == 1
+    housing = F.col("owner_occupied_loans_million") + F.col("investment_loans_million")
+    growth = F.col("assets_million") - F.col("prior_assets")
+    return closing.select(*by, "month.*", "quarter.*", "national.*").select(
+        *by,
+        "month_end",
+        *[in_billions(amount).alias(measure) for measure, amount in TOTALS.items()],
+        F.try_divide(F.col("loans_million").cast("double"), "deposits_million").alias("loan_to_deposit"),
+        F.try_divide(growth.cast("double"), "prior_assets").alias("assets_yoy"),
+        in_billions(housing).alias("housing_loans"),
+        in_billions("business_loans_million").alias("business_loans"),
+        in_billions("household_deposits_million").alias("household_deposits"),
+        *MACRO_MEASURES,
+        "quarter_end",
+        *CAPITAL,
+        *[F.when(one_bank, F.col(ratio)).alias(ratio) for ratio in REPORTED_RATIOS],
+    )

@@ -328,8 +328,9 @@ def detail_required_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
 
     staged = type_bank_quarterly(raw, mapping.distinct()).accepted
-    quarters = staged.select(quarter_label("report_date").alias("row_date")).where(F.isnotnull("row_date")).distinct()
-    required_rows = data_rows(detail).join(F.broadcast(quarters), "row_date", "left_semi")
+    # However large the panel is, valid dates fall in fewer than 33,000 quarters.
+    quarters = [label for (label,) in staged.select(quarter_label("report_date")).dropna().distinct().collect()]
+    required_rows = data_rows(detail).where(F.col("row_date").isin(quarters))
 
     families = _column_families(detail, blocks)
     column_quarters = (
@@ -347,7 +348,7 @@ def detail_required_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("numbers") > 0).alias("available_cells"),
         )
         .fillna(0)
-        .withColumn("required_cells", F.col("series_count") * quarters.agg(F.count("*")).scalar())
+        .withColumn("required_cells", F.col("series_count") * len(quarters))
     )
     return coverage.select(
         "workbook",

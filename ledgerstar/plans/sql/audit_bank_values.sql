@@ -1,6 +1,7 @@
 WITH metrics AS (
     SELECT 'monthly' AS source, unnest([
-        'assets', 'loans', 'deposits', 'business_loans', 'owner_occupied_loans', 'investment_loans', 'household_deposits'
+        'assets', 'loans', 'deposits', 'business_loans', 'owner_occupied_loans', 'investment_loans',
+        'household_deposits'
     ]) AS metric
     UNION ALL
     SELECT 'quarterly', unnest([

@@ -21,7 +21,8 @@ WITH panels(source, months, periods, span_start, span_end) AS (
     WINDOW bank AS (PARTITION BY source, bank_code)
 ), counts AS (
     SELECT source,
-        abs(count(report_date) - periods * (SELECT count(DISTINCT bank_code) FROM bank_mapping)) AS row_count_difference,
+        abs(count(report_date) - periods * (SELECT count(DISTINCT bank_code) FROM bank_mapping))
+            AS row_count_difference,
         (SELECT count(DISTINCT bank_code) FROM bank_mapping) - count(DISTINCT bank_code) AS bank_count_difference,
         count(*) FILTER (copy_no = 2) AS duplicate_keys,
         count(DISTINCT bank_code) FILTER (NOT whole_calendar) AS bank_calendar_mismatches,

@@ -46,5 +46,6 @@ WITH monthly AS (
     UNION ALL
     SELECT 'fact_macro_quarterly', * FROM quarterly UNPIVOT (actual_count FOR check_name IN (COLUMNS(*)))
 )
-SELECT *, CASE WHEN starts_with(check_name, 'cpi_') THEN 'INFO' WHEN actual_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+SELECT *,
+    CASE WHEN starts_with(check_name, 'cpi_') THEN 'INFO' WHEN actual_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM checks

@@ -27,5 +27,6 @@ WITH cells AS (
     FROM cells
     GROUP BY workbook
 )
-SELECT *, CASE WHEN starts_with(check_name, 'cpi_') THEN 'INFO' WHEN actual_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+SELECT *,
+    CASE WHEN starts_with(check_name, 'cpi_') THEN 'INFO' WHEN actual_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM counts UNPIVOT (actual_count FOR check_name IN (COLUMNS(* EXCLUDE (workbook))))

@@ -12,6 +12,7 @@ WITH staged AS (
     FROM (SELECT DISTINCT source_file FROM raw_bank_monthly) f LEFT JOIN staged USING (source_file)
     GROUP BY f.source_file
 )
-SELECT *, if(unreadable_rows + null_rows + non_month_end_rows + repeated_key_rows = 0, 'ACCEPTED', 'REFUSED') AS verdict,
+SELECT *,
+    if(unreadable_rows + null_rows + non_month_end_rows + repeated_key_rows = 0, 'ACCEPTED', 'REFUSED') AS verdict,
     if(verdict = 'ACCEPTED', staged_rows, 0) AS stored_rows
 FROM counts

@@ -1,5 +1,6 @@
 WITH declarations AS (
-    SELECT *, row_number() OVER (ORDER BY workbook, sheet, series_id, metric, expected_start, expected_end, expected_count)
+    SELECT *,
+        row_number() OVER (ORDER BY workbook, sheet, series_id, metric, expected_start, expected_end, expected_count)
         AS declaration_no
     FROM (SELECT DISTINCT * EXCLUDE (series_ids), unnest(series_ids) AS series_id FROM series_register)
     WHERE series_id IS NOT NULL
@@ -9,7 +10,8 @@ WITH declarations AS (
         count(column_no) = 0 OR count(number) <> expected_count AS series_numeric_count_mismatches,
         min(day) FILTER (number IS NOT NULL) IS DISTINCT FROM expected_start AS series_first_date_mismatches,
         max(day) FILTER (number IS NOT NULL) IS DISTINCT FROM expected_end AS series_last_date_mismatches,
-        count(*) FILTER ((day BETWEEN expected_start AND expected_end) = (text IS NULL)) AS unexpected_null_pattern_cells,
+        count(*) FILTER ((day BETWEEN expected_start AND expected_end) = (text IS NULL))
+            AS unexpected_null_pattern_cells,
         count(*) FILTER (metric = 'cpi_index' AND number <= 0) AS nonpositive_index_cells,
         count(*) FILTER (metric = 'cpi_contribution_index_points' AND number < 0) AS negative_contribution_cells
     FROM declarations LEFT JOIN detail_cells USING (workbook, sheet, series_id)

@@ -12,7 +12,8 @@ WITH dates AS (
         count(*) FILTER (day(day) > 1 OR month(day) % 3 > 0) AS non_quarter_label_rows,
         count(DISTINCT quarter_no) FILTER (quarter_rows > 1) AS duplicate_quarter_groups,
         coalesce(max(quarter_no) - min(quarter_no) + 1 - count(DISTINCT quarter_no), 1) AS missing_quarters_in_span,
-        (if(min(day) = DATE '1948-09-01', 0, 1) + if(max(day) = DATE '2026-06-01', 0, 1))::BIGINT AS endpoint_mismatches,
+        (if(min(day) = DATE '1948-09-01', 0, 1) + if(max(day) = DATE '2026-06-01', 0, 1))::BIGINT
+            AS endpoint_mismatches,
         count(DISTINCT day) FILTER (sheets = 1) AS dates_only_in_
     FROM (SELECT DISTINCT workbook, unnest(['Data1', 'Data2']) AS sheet FROM raw_cpi_detail)
     LEFT JOIN dates USING (workbook, sheet)

@@ -12,4 +12,5 @@ WITH observations AS (
     GROUP BY bank_code
     HAVING count(*) >= 3 AND count(DISTINCT x) > 1
 )
-SELECT * FROM (SELECT bank_code, count(*) AS observations FROM observations GROUP BY ALL) LEFT JOIN fits USING (bank_code)
+SELECT * FROM (SELECT bank_code, count(*) AS observations FROM observations GROUP BY ALL)
+LEFT JOIN fits USING (bank_code)

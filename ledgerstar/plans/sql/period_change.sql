@@ -8,5 +8,7 @@ SELECT n.bank_code, n.report_date, n.metric, n.amount::DECIMAL(30, 4) AS amount_
     (n.amount - y.amount)::DECIMAL(30, 4) AS year_change_million,
     100 * year_change_million / nullif(y.amount, 0) AS year_change_pct
 FROM amounts n
-LEFT JOIN amounts m ON m.bank_code IS NOT DISTINCT FROM n.bank_code AND m.metric = n.metric AND m.month_no = n.month_no - 1
-LEFT JOIN amounts y ON y.bank_code IS NOT DISTINCT FROM n.bank_code AND y.metric = n.metric AND y.month_no = n.month_no - 12
+LEFT JOIN amounts m ON m.bank_code IS NOT DISTINCT FROM n.bank_code AND m.metric = n.metric
+    AND m.month_no = n.month_no - 1
+LEFT JOIN amounts y ON y.bank_code IS NOT DISTINCT FROM n.bank_code AND y.metric = n.metric
+    AND y.month_no = n.month_no - 12

@@ -1,7 +1,8 @@
 -- A mean is a sum in millionths divided by three as whole numbers, so that no double decides its rounding.
 WITH sums AS (
     SELECT last_day(make_date(year(report_date), quarter(report_date) * 3, 1)) AS quarter_end, rate,
-        count(*) = 3 AND count(DISTINCT report_date) FILTER (day(report_date + 1) = 1 AND value IS NOT NULL) = 3 AS whole,
+        count(*) = 3 AND count(DISTINCT report_date) FILTER (day(report_date + 1) = 1
+            AND value IS NOT NULL) = 3 AS whole,
         (sum(value) * 1000000)::HUGEINT AS millionths
     FROM stage_rates UNPIVOT INCLUDE NULLS (value FOR rate IN (COLUMNS('_pct$')))
     WHERE report_date IS NOT NULL

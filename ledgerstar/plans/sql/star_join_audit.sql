@@ -12,6 +12,7 @@ WITH facts AS (
 )
 SELECT scope_name, count(DISTINCT row_no) AS bank_rows, count(row_no) AS joined_rows,
     count(*) FILTER (unmatched) AS unmatched_rows, count(*) FILTER (copy_no = 2) AS duplicate_joined_keys,
-    if(bank_rows > 0 AND bank_rows = joined_rows AND unmatched_rows + duplicate_joined_keys = 0, 'PASS', 'FAIL') AS status
+    if(bank_rows > 0 AND bank_rows = joined_rows AND unmatched_rows + duplicate_joined_keys = 0, 'PASS', 'FAIL')
+        AS status
 FROM (VALUES ('monthly'), ('quarterly')) AS scopes(scope_name) LEFT JOIN joined USING (scope_name)
 GROUP BY scope_name

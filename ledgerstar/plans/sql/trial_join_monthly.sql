@@ -2,7 +2,8 @@ WITH joined AS (
     SELECT r.report_date AS rate_date, c.report_date AS price_date, cpi_index, cpi_yoy_pct, cpi_mom_pct,
         list_count([cash_rate_target_pct, interbank_cash_rate_pct, bank_bill_3m_pct]) AS rates,
         row_number() OVER (PARTITION BY bank_code, report_date) AS copy_no
-    FROM stage_bank_monthly LEFT JOIN stage_rates r USING (report_date) LEFT JOIN stage_cpi_monthly c USING (report_date)
+    FROM stage_bank_monthly LEFT JOIN stage_rates r USING (report_date)
+    LEFT JOIN stage_cpi_monthly c USING (report_date)
 ), staged AS (
     SELECT count(*) AS all_rows,
         count(*) FILTER (report_date < DATE '2024-04-30') AS before_index,

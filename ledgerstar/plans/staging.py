@@ -81,15 +81,16 @@ def type_bank_monthly(raw: DataFrame, mapping: DataFrame) -> Load:
     in the other sources, empty text is unreadable here. The load stamps of ``raw`` are carried along.
     """
     stamps = [column for column in raw.columns if column not in MONTHLY_HEADERS]
+    # The date is parsed on its own first, so that a later filter on it spares the amounts of all other months.
     dated = raw.select("*", parsed_once({"bank_abn": cell_text("abn"), "parsed_period": panel_date("period")}))
-    # The mapping grows with the institutions, so Spark broadcasts it only while it is small. Beyond that, adaptive
-    # execution splits the partition of an institution that keeps re-sending its history.
-    pairs = dated.join(mapping.withColumn("bank_abn", cell_text("bank_abn")), "bank_abn")
-    # Amounts are parsed last, so rows that the join or a later filter on the date removes are never parsed.
     amounts = {f"parsed_{cell}": to_number(cell, AMOUNT) for cell in MONTHLY_AMOUNTS.values()}
-    parsed = pairs.select("*", parsed_once(amounts))
+    parsed = dated.select("*", parsed_once(amounts))
+    # The mapping grows with the institutions, so Spark broadcasts it only while it is small. Beyond that, only the
+    # parsed columns that a job uses are shuffled, and adaptive execution splits the partition of an institution
+    # that keeps re-sending its history.
+    pairs = parsed.join(mapping.withColumn("bank_abn", cell_text("bank_abn")), "bank_abn")
     return _split_readable(
-        parsed, [*stamps, *BANK_COLUMNS], {"report_date": "period"}, MONTHLY_AMOUNTS, allow_empty_text=False
+        pairs, [*stamps, *BANK_COLUMNS], {"report_date": "period"}, MONTHLY_AMOUNTS, allow_empty_text=False
     )
 
 
@@ -109,14 +110,14 @@ def type_bank_quarterly(raw: DataFrame, mapping: DataFrame) -> Load:
     stamps = [column for column in raw.columns if column not in QUARTERLY_HEADERS]
     dates = {f"parsed_{cell}": panel_date(cell) for cell in QUARTERLY_DATES.values()}
     dated = raw.select("*", parsed_once({"bank_abn": cell_text("abn"), **dates}))
-    pairs = dated.join(mapping.withColumn("bank_abn", cell_text("bank_abn")), "bank_abn")
-
     ratio_cells = {ratio: ratio for ratio in CAPITAL_RATIOS + LIQUIDITY_RATIOS}
     amounts = {f"parsed_{cell}": to_number(cell, AMOUNT) for cell in CAPITAL_AMOUNTS.values()}
     ratios = {f"parsed_{cell}": to_number(cell, RATIO) for cell in ratio_cells}
-    parsed = pairs.select("*", parsed_once(amounts | ratios))
+    parsed = dated.select("*", parsed_once(amounts | ratios))
+
+    pairs = parsed.join(mapping.withColumn("bank_abn", cell_text("bank_abn")), "bank_abn")
     staged, unreadable = _split_readable(
-        parsed, [*stamps, *BANK_COLUMNS], QUARTERLY_DATES, CAPITAL_AMOUNTS | ratio_cells
+        pairs, [*stamps, *BANK_COLUMNS], QUARTERLY_DATES, CAPITAL_AMOUNTS | ratio_cells
     )
     framework = F.when(F.col("report_date") < FRAMEWORK_CHANGE, EARLIER_FRAMEWORK).otherwise(CURRENT_FRAMEWORK)
     return Load(staged.withColumn("capital_framework", framework), unreadable)

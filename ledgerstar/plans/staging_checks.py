@@ -1,8 +1,7 @@
 """Checks of the staged tables, and trial runs of the joins that the facts will need.
 
 These jobs come between staging and the star schema: they show what a fact load would quarantine before it is
-attempted. The ``_report`` functions take the staged tables as arguments, so that a rebuild can run them on the
-tables it has stored.
+attempted. Each reads the staging tables stored in ``warehouse``. Without one, it types the raw tables as it goes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -70,18 +69,26 @@ def liquidity_checks(release: Release) -> tuple[dict[str, Column], dict[str, Col
     return conditions, expected
 
 
-def check_stage_banks(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def check_stage_banks(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Run the key, completeness and liquidity checks on both staged bank tables."""
-    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        staged_monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        staged_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        staged_monthly = type_bank_monthly(raw_monthly, mapping).accepted
+        staged_quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted
 
     missing_key = cell_text("bank_code").isNull() | F.isnull("report_date")
     monthly_issues = {
         "missing_key_rows": missing_key,
         "missing_amount_rows": reduce(or_, map(F.isnull, MONTHLY_AMOUNTS)),
     }
-    monthly_counts = count_issues(type_bank_monthly(raw_monthly, mapping).accepted, BANK_KEY, monthly_issues)
+    monthly_counts = count_issues(staged_monthly, BANK_KEY, monthly_issues)
     monthly = check_report(monthly_counts, keep=["row_count"])
 
     liquidity, expected = liquidity_checks(release)
@@ -90,7 +97,7 @@ def check_stage_banks(spark: SparkSession, data_dir: str, release: Release = REL
         "missing_capital_rows": reduce(or_, map(F.isnull, [*CAPITAL_AMOUNTS, *CAPITAL_RATIOS])),
         **liquidity,
     }
-    quarterly_counts = count_issues(type_bank_quarterly(raw_quarterly, mapping).accepted, BANK_KEY, quarterly_issues)
+    quarterly_counts = count_issues(staged_quarterly, BANK_KEY, quarterly_issues)
     quarterly = check_report(quarterly_counts, keep=["row_count", "all_rows", "early_rows"], expected=expected)
 
     columns = ["check_name", "actual_count", "expected_count", "status"]
@@ -99,15 +106,25 @@ def check_stage_banks(spark: SparkSession, data_dir: str, release: Release = REL
     )
 
 
-def check_stage_series(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def check_stage_series(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Run the calendar, sign and missing-value checks on the staged rates and national prices.
 
     Missing, negative and zero values are also counted for information, because many of them are real: prices
     fall, and series start late.
     """
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-    raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+    if warehouse:
+        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
+        cpi_monthly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
+        cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+    else:
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+        rates = type_rates(raw_rates).accepted
+        cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
+        cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted
 
     day = F.col("report_date")
     rate_rules = {"negative_rate_rows": F.least(*RATE_SERIES) < 0}
@@ -121,9 +138,9 @@ def check_stage_series(spark: SparkSession, data_dir: str, release: Release = RE
         "unexpected_null_pattern_rows": F.isnull("cpi_qoq_pct") != (day == release.cpi_quarters.first),
     }
     tables = [
-        ("stage_rates", type_rates(raw_rates).accepted, MONTH, rate_rules),
-        ("stage_cpi_monthly", type_cpi_monthly(raw_cpi_monthly).accepted, MONTH, monthly_rules),
-        ("stage_cpi_quarterly", type_cpi_quarterly(raw_cpi_quarterly).accepted, QUARTER, quarterly_rules),
+        ("stage_rates", rates, MONTH, rate_rules),
+        ("stage_cpi_monthly", cpi_monthly, MONTH, monthly_rules),
+        ("stage_cpi_quarterly", cpi_quarterly, QUARTER, quarterly_rules),
     ]
 
     reports = []
@@ -146,10 +163,15 @@ def check_stage_series(spark: SparkSession, data_dir: str, release: Release = RE
     return reduce(DataFrame.unionByName, reports).drop("expected_count")
 
 
-def check_stage_cpi_detail(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def check_stage_cpi_detail(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Run the key, metadata, calendar and sign checks on the long category price table, per workbook."""
-    detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
-    staged = type_cpi_detail(detail).accepted
+    if warehouse:
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_cpi_detail")
+    else:
+        detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
+        staged = type_cpi_detail(detail).accepted
 
     day, value, unit, sheet = F.col("report_date"), F.col("metric_value"), F.col("unit"), F.col("source_sheet")
     is_index = F.col("metric") == "cpi_index"
@@ -202,8 +224,10 @@ def check_stage_cpi_detail(spark: SparkSession, data_dir: str, release: Release
     return check_report(counts, keep=["workbook"], informational=list(described)).drop("expected_count")
 
 
-def grain_report(staged: Mapping[str, DataFrame], release: Release = RELEASE) -> DataFrame:
-    """One row per staging table in ``staged``: its size and span, repeated and invalid keys, and a status."""
+def grain_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
+    """Confirm the keys, period labels and retained history of all six staging tables before any fact is built."""
     expectations = {
         "stage_bank_monthly": (["bank_code"], release.bank_months),
         "stage_bank_quarterly": (["bank_code"], release.bank_quarters),
@@ -212,6 +236,25 @@ def grain_report(staged: Mapping[str, DataFrame], release: Release = RELEASE) ->
         "stage_cpi_quarterly": ([], release.cpi_quarters),
         "stage_cpi_detail": (["workbook", "series_id"], release.cpi_quarters),
     }
+    if warehouse:
+        staged = {name: spark.read.parquet(f"{warehouse}/staging/{name}") for name in expectations}
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+        detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
+        staged = {
+            "stage_bank_monthly": type_bank_monthly(raw_monthly, mapping).accepted,
+            "stage_bank_quarterly": type_bank_quarterly(raw_quarterly, mapping).accepted,
+            "stage_rates": type_rates(raw_rates).accepted,
+            "stage_cpi_monthly": type_cpi_monthly(raw_cpi_monthly).accepted,
+            "stage_cpi_quarterly": type_cpi_quarterly(raw_cpi_quarterly).accepted,
+            "stage_cpi_detail": type_cpi_detail(detail).accepted,
+        }
+
     day, rows = F.col("report_date"), F.col("count")
     reports = []
     for name, table in staged.items():
@@ -240,26 +283,6 @@ def grain_report(staged: Mapping[str, DataFrame], release: Release = RELEASE) ->
     return reduce(DataFrame.unionByName, reports)
 
 
-def grain_audit(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Confirm the keys, period labels and retained history of all six staging tables before any fact is built."""
-    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-    raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-    detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
-    staged = {
-        "stage_bank_monthly": type_bank_monthly(raw_monthly, mapping).accepted,
-        "stage_bank_quarterly": type_bank_quarterly(raw_quarterly, mapping).accepted,
-        "stage_rates": type_rates(raw_rates).accepted,
-        "stage_cpi_monthly": type_cpi_monthly(raw_cpi_monthly).accepted,
-        "stage_cpi_quarterly": type_cpi_quarterly(raw_cpi_quarterly).accepted,
-        "stage_cpi_detail": type_cpi_detail(detail).accepted,
-    }
-    return grain_report(staged, release)
-
-
 # Trial joins
 
 
@@ -309,8 +332,25 @@ def _count_trial_join(
     )
 
 
-def monthly_join_report(bank: DataFrame, rates: DataFrame, cpi: DataFrame, release: Release = RELEASE) -> DataFrame:
-    """Judge the monthly trial join. Bank rows from before a price series began are expected to lack it."""
+def trial_join_monthly(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
+    """Try the monthly bank-to-macro joins on staging, to see fan-out and missing matches before building facts.
+
+    Bank rows from before a price series began are expected to lack it.
+    """
+    if warehouse:
+        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
+        cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        bank = type_bank_monthly(raw, mapping).accepted
+        rates, cpi = type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted
+
     price_checks = {
         "cpi_index_unavailable_rows": "cpi_index",
         "cpi_yoy_unavailable_rows": "cpi_yoy_pct",
@@ -336,8 +376,20 @@ def monthly_join_report(bank: DataFrame, rates: DataFrame, cpi: DataFrame, relea
     return check_report(counts.fillna(0), keep=bases, expected=expected).drop(*bases)
 
 
-def quarterly_join_report(bank: DataFrame, rates: DataFrame, cpi: DataFrame) -> DataFrame:
-    """Judge the quarterly trial join, and count the required quarters whose mean rates cannot all be taken."""
+def trial_join_quarterly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Try the quarterly bank-to-macro joins on staging, and count the quarters whose mean rates are incomplete."""
+    if warehouse:
+        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
+        cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+    else:
+        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+        bank = type_bank_quarterly(raw, mapping).accepted
+        rates, cpi = type_rates(raw_rates).accepted, type_cpi_quarterly(raw_cpi).accepted
+
     price_checks = {"cpi_index_unavailable_rows": "cpi_index", "cpi_qoq_unavailable_rows": "cpi_qoq_pct"}
     dates = _count_trial_join(bank, quarterly_rate_means(rates), cpi, list(RATE_MEANS), price_checks)
     lacks_mean = F.isnotnull("report_date") & (F.col("missing_rate_value_rows") > 0)
@@ -356,31 +408,21 @@ def quarterly_join_report(bank: DataFrame, rates: DataFrame, cpi: DataFrame) ->
     return report.drop("staged", "expected_count")
 
 
-def trial_join_monthly(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Try the monthly bank-to-macro joins on staging, to see fan-out and missing matches before building facts."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-    bank = type_bank_monthly(raw, mapping).accepted
-    return monthly_join_report(bank, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted, release)
-
-
-def trial_join_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the quarterly rate means and bank-to-macro joins on staging before building facts."""
-    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-    bank = type_bank_quarterly(raw, mapping).accepted
-    return quarterly_join_report(bank, type_rates(raw_rates).accepted, type_cpi_quarterly(raw_cpi).accepted)
-
-
-def date_key_coverage(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
+def date_key_coverage(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
     """Verify that the calendar holds every date that the model will need, with the right period-end flag."""
-    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        staged_monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        staged_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        staged_monthly = type_bank_monthly(raw_monthly, mapping).accepted
+        staged_quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted
+        calendar = calendar_days(spark, release)
 
     # What each staged bank date asks of the calendar: a scope, a date, and the number of rows that need that date.
     day, once = F.col("report_date"), F.lit(1).cast("bigint")
@@ -392,8 +434,8 @@ def date_key_coverage(spark: SparkSession, data_dir: str, release: Release = REL
         *[("quarterly_rate_inputs", month_end, once) for month_end in rate_months],
     ]
     panels = [
-        (type_bank_monthly(raw_monthly, mapping).accepted, monthly_needs),
-        (type_bank_quarterly(raw_quarterly, mapping).accepted, quarterly_needs),
+        (staged_monthly, monthly_needs),
+        (staged_quarterly, quarterly_needs),
     ]
 
     # Starting from the bare scope names keeps an empty scope in the result.
@@ -410,7 +452,7 @@ def date_key_coverage(spark: SparkSession, data_dir: str, release: Release = REL
     by_quarter = F.col("scope_name").isin("bank_quarterly", "macro_quarterly")
     flag, rows = F.when(by_quarter, F.col("is_quarter_end")).otherwise(F.col("is_month_end")), F.col("rows")
     coverage = (
-        required.join(F.broadcast(calendar_days(spark, release)), "calendar_date", "left")
+        required.join(F.broadcast(calendar), "calendar_date", "left")
         .groupBy("scope_name")
         .agg(
             F.sum(rows).alias("required_rows"),

@@ -5,7 +5,7 @@ job changes or replaces a published table. A fact that grows is a folder of batc
 load that is refused or stopped leaves everything before it readable.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial, reduce
@@ -19,159 +19,76 @@ from ledgerstar.functions.conversions import AMOUNT_TOTAL, RATIO
 from ledgerstar.layout import (
     BANK_KEY,
     BANK_MAPPING,
-    CPI_QUARTERLY_SERIES,
     LOAD_ORDER,
+    MODEL_LAYERS,
     MONTH,
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
-    QUARTER,
-    QUARTERLY_FACT_COLUMNS,
-    QUARTERLY_REQUIRED,
-    RATE_SERIES,
     RAW_BANK_MONTHLY,
     RELEASE,
     SNAPSHOT_CUTOFF,
     Release,
 )
 from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder
-from ledgerstar.plans.fact_checks import relationship_report, star_join_report
-from ledgerstar.plans.facts import (
-    align_macro_monthly,
-    align_macro_quarterly,
-    calendar_days,
-    current_rows,
-    load_bank_fact,
-    load_macro_fact,
-    monthly_snapshots,
-    qualify_rows,
-    star_schema,
-)
-from ledgerstar.plans.staging import (
-    stage_bank_monthly,
-    stage_bank_quarterly,
-    stage_cpi_detail,
-    stage_cpi_monthly,
-    stage_cpi_quarterly,
-    stage_rates,
-    type_bank_monthly,
-)
-from ledgerstar.plans.staging_checks import grain_report, monthly_join_report, quarterly_join_report
-
-STAGING_JOBS = {
-    "stage_bank_monthly": stage_bank_monthly,
-    "stage_bank_quarterly": stage_bank_quarterly,
-    "stage_rates": stage_rates,
-    "stage_cpi_monthly": stage_cpi_monthly,
-    "stage_cpi_quarterly": stage_cpi_quarterly,
-    "stage_cpi_detail": stage_cpi_detail,
-}
-# The tables of the star schema, each with its layer and its key.
-MODEL_TABLES = {
-    "dim_bank": ("core", ["bank_code"]),
-    "dim_date": ("core", ["calendar_date"]),
-    "fact_bank_monthly": ("mart", BANK_KEY),
-    "fact_bank_quarterly": ("mart", BANK_KEY),
-    "fact_macro_monthly": ("mart", ["report_date"]),
-    "fact_macro_quarterly": ("mart", ["report_date"]),
-}
-
+from ledgerstar.plans import fact_checks, facts, staging, staging_checks
 
 # Full rebuild and export
 
 
-def _finish_tables(
-    spark: SparkSession, warehouse: str, builders: Mapping[str, Callable[[str], object]]
-) -> dict[str, DataFrame]:
-    """Build those of the independent tables that no earlier run has finished, and return all of them by name.
-
-    ``builders`` maps ``layer/name`` to a function that publishes that table at a given path. They run side by
-    side, because most are too small to keep a cluster busy.
-    """
-
-    def finish(table: str) -> DataFrame:
-        path = f"{warehouse}/{table}"
-        if not is_published(spark, path):
-            builders[table](path)
-        return spark.read.parquet(path)
-
-    with ThreadPoolExecutor(len(builders)) as pool:
-        running = {table: pool.submit(inheritable_thread_target(spark)(finish), table) for table in builders}
-    return {table.split("/")[1]: run.result() for table, run in running.items()}
-
-
-def model_inventory(model: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per model table, which passes if the table has rows and a complete, unique key on each."""
-    inventories = []
-    for name, (_, key) in MODEL_TABLES.items():
-        has_null = reduce(or_, map(F.isnull, key))
-        keys = model[name].groupBy(*key).count()
-        inventory = keys.agg(
-            F.lit(name).alias("table_name"),
-            F.sum("count").alias("row_count"),
-            F.count_if(~has_null).alias("unique_keys"),
-            F.sum(F.when(has_null, F.col("count"))).alias("null_key_rows"),
-        )
-        inventories.append(inventory)
-    sound = (F.col("row_count") > 0) & (F.col("row_count") == F.col("unique_keys"))
-    status = F.when(sound, "PASS").otherwise("FAIL")
-    return reduce(DataFrame.unionByName, inventories).fillna(0).withColumn("status", status)
-
-
 def rebuild_analysis_model(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
     """Rebuild staging and the star schema from the raw tables, and return the inventory of the stored model.
 
-    Each step reads what the one before has stored. The grain and trial-join reports are stored before any fact is
-    built, and the acceptance reports after; a failed check is recorded there and does not stop the run. Started
+    Each step reads what the ones before have stored. The grain and trial-join reports are stored before any fact
+    is built, and the acceptance reports after; a failed check is recorded there and does not stop the run. Started
     again on the same ``warehouse``, the job keeps the finished tables and builds the rest.
     """
     warehouse = warehouse or scratch_folder(spark)
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    days = calendar_days(spark, release)
-
-    foundations = {
-        **{f"staging/{name}": lambda _, job=job: job(spark, data_dir, warehouse) for name, job in STAGING_JOBS.items()},
-        "core/dim_bank": partial(publish_table, mapping),
-        "core/dim_date": partial(publish_table, days, key=["calendar_date"], required=days.columns),
-    }
-    tables = _finish_tables(spark, warehouse, foundations)
-    staged = {name: tables[name] for name in STAGING_JOBS}
-    monthly, quarterly, rates, cpi_monthly, cpi_quarterly, _ = staged.values()
-
-    preflight = {
-        "reports/grain_audit": partial(publish_table, grain_report(staged, release)),
-        "reports/trial_join_monthly": partial(publish_table, monthly_join_report(monthly, rates, cpi_monthly, release)),
-        "reports/trial_join_quarterly": partial(publish_table, quarterly_join_report(quarterly, rates, cpi_quarterly)),
-    }
-    _finish_tables(spark, warehouse, preflight)
-
-    bank_facts = {
-        "mart/fact_bank_monthly": partial(
-            load_bank_fact, monthly, columns=MONTHLY_FACT_COLUMNS, required=MONTHLY_FACT_COLUMNS, grain=MONTH
-        ),
-        "mart/fact_bank_quarterly": partial(
-            load_bank_fact, quarterly, columns=QUARTERLY_FACT_COLUMNS, required=QUARTERLY_REQUIRED, grain=QUARTER
-        ),
-    }
-    tables |= _finish_tables(spark, warehouse, bank_facts)
-
-    months = align_macro_monthly(tables["fact_bank_monthly"], rates, cpi_monthly)
-    quarters = align_macro_quarterly(tables["fact_bank_quarterly"], rates, cpi_quarterly)
-    macro_facts = {
-        "mart/fact_macro_monthly": partial(load_macro_fact, months, required=list(RATE_SERIES), grain=MONTH),
-        "mart/fact_macro_quarterly": partial(
-            load_macro_fact, quarters, required=list(CPI_QUARTERLY_SERIES), grain=QUARTER
-        ),
-    }
-    tables |= _finish_tables(spark, warehouse, macro_facts)
+    if not is_published(spark, f"{warehouse}/core/dim_bank"):
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        publish_table(mapping, f"{warehouse}/core/dim_bank")
+    if not is_published(spark, f"{warehouse}/core/dim_date"):
+        days = facts.calendar_days(spark, release)
+        publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
+
+    steps = [
+        {
+            "staging/stage_bank_monthly": staging.stage_bank_monthly,
+            "staging/stage_bank_quarterly": staging.stage_bank_quarterly,
+            "staging/stage_rates": staging.stage_rates,
+            "staging/stage_cpi_monthly": staging.stage_cpi_monthly,
+            "staging/stage_cpi_quarterly": staging.stage_cpi_quarterly,
+            "staging/stage_cpi_detail": staging.stage_cpi_detail,
+        },
+        {
+            "reports/grain_audit": partial(staging_checks.grain_audit, release=release),
+            "reports/trial_join_monthly": partial(staging_checks.trial_join_monthly, release=release),
+            "reports/trial_join_quarterly": staging_checks.trial_join_quarterly,
+        },
+        {"mart/fact_bank_monthly": facts.fact_bank_monthly, "mart/fact_bank_quarterly": facts.fact_bank_quarterly},
+        {"mart/fact_macro_monthly": facts.fact_macro_monthly, "mart/fact_macro_quarterly": facts.fact_macro_quarterly},
+        {
+            "reports/relationship_audit": fact_checks.relationship_audit,
+            "reports/star_join_audit": fact_checks.star_join_audit,
+            "reports/model_inventory": fact_checks.model_inventory,
+        },
+    ]
+
+    def build(table: str, job: Callable[[SparkSession, str, str], DataFrame]) -> None:
+        rows = job(spark, data_dir, warehouse)
+        # Staging and fact jobs publish their own tables, whereas audits only return their findings.
+        if table.startswith("reports/"):
+            publish_table(rows, f"{warehouse}/{table}")
 
-    acceptance = {
-        "reports/relationship_audit": partial(publish_table, relationship_report(tables)),
-        "reports/star_join_audit": partial(publish_table, star_join_report(tables)),
-        "reports/model_inventory": partial(publish_table, model_inventory(tables)),
-    }
-    return _finish_tables(spark, warehouse, acceptance)["model_inventory"]
+    # The tables of one step are built side by side, because most are too small to keep a cluster busy.
+    with ThreadPoolExecutor() as pool:
+        for step in steps:
+            unfinished = [table for table in step if not is_published(spark, f"{warehouse}/{table}")]
+            builds = [pool.submit(inheritable_thread_target(spark)(build), table, step[table]) for table in unfinished]
+            for running in builds:
+                running.result()
+    return spark.read.parquet(f"{warehouse}/reports/model_inventory")
 
 
 def serving_export(
@@ -183,8 +100,8 @@ def serving_export(
     built there, and derived from the raw tables otherwise. The result has one row per exported column.
     """
     warehouse = warehouse or scratch_folder(spark)
-    model = star_schema(spark, data_dir, release)
-    for name, (layer, _) in MODEL_TABLES.items():
+    model = facts.star_schema(spark, data_dir, release)
+    for name, layer in MODEL_LAYERS.items():
         path = f"{warehouse}/{layer}/{name}"
         model[name] = spark.read.parquet(path) if is_published(spark, path) else model[name].persist()
 
@@ -242,7 +159,7 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     fact_path = f"{warehouse or scratch}/mart/fact_bank_monthly_appended"
     batch = next_batch(spark, fact_path)
 
-    staged, unreadable = type_bank_monthly(raw, mapping)
+    staged, unreadable = staging.type_bank_monthly(raw, mapping)
     staged.select(*MONTHLY_FACT_COLUMNS, "source_file", *LOAD_ORDER).write.parquet(f"{scratch}/staged")
     staged = spark.read.parquet(f"{scratch}/staged")
     stored = spark.read.parquet(fact_path) if batch else staged.limit(0)
@@ -306,9 +223,9 @@ def merge_monthly_rows(raw: DataFrame, mapping: DataFrame, fact_path: str, batch
     fact go to the quarantine of the batch.
     """
     spark = raw.sparkSession
-    staged, unreadable = type_bank_monthly(raw, mapping.distinct())
-    qualified, unqualified = qualify_rows(staged, MONTHLY_FACT_COLUMNS, MONTH)
-    changes = current_rows(qualified, [*MONTHLY_AMOUNTS, *LOAD_ORDER])
+    staged, unreadable = staging.type_bank_monthly(raw, mapping.distinct())
+    qualified, unqualified = facts.qualify_rows(staged, MONTHLY_FACT_COLUMNS, MONTH)
+    changes = facts.current_rows(qualified, [*MONTHLY_AMOUNTS, *LOAD_ORDER])
     if next_batch(spark, fact_path) > 0:
         stored = spark.read.schema(changes.schema).parquet(fact_path)
         stored = stored.select(F.struct(*BANK_KEY).alias("stored_key"), F.struct(*LOAD_ORDER).alias("stored_load"))
@@ -354,14 +271,20 @@ def refresh_monthly_fact(
     return merged.select(*BANK_KEY, "current.*", change_kind.alias("change_kind"))
 
 
-def snapshot_revisions(spark: SparkSession, data_dir: str, cutoff: datetime = SNAPSHOT_CUTOFF) -> DataFrame:
+def snapshot_revisions(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: datetime = SNAPSHOT_CUTOFF
+) -> DataFrame:
     """Show per month and amount how much of the history published before ``cutoff`` later deliveries revise."""
-    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    if warehouse:
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+    else:
+        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        staged = staging.type_bank_monthly(raw, mapping.distinct()).accepted
 
     differences = [(F.col(f"current.{amount}") - F.col(f"pinned.{amount}")).alias(amount) for amount in MONTHLY_AMOUNTS]
     revisions = (
-        monthly_snapshots(raw, mapping, cutoff)
+        facts.monthly_snapshots(staged, cutoff, list(MONTHLY_AMOUNTS))
         .select("report_date", *differences)
         .unpivot("report_date", None, "metric", "revision")
     )

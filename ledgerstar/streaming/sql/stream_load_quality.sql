@@ -1,6 +1,7 @@
 WITH faults AS (
     SELECT source, row_id, bool_or(is_date AND day IS NULL) AS invalid_date,
-        bool_or(NOT is_date AND text IS NOT NULL AND if(ends_with(column_name, '_ratio'), ratio IS NULL, amount IS NULL))
+        bool_or(NOT is_date AND text IS NOT NULL
+            AND if(ends_with(column_name, '_ratio'), ratio IS NULL, amount IS NULL))
             AS bad_number
     FROM bank_cells
     GROUP BY ALL

@@ -80,7 +80,7 @@ def write_messy_tables(folder: Path, seed: int) -> str:
         for name in {"south": ["Data2"], "west": ["Notes"]}.get(book, ["Data1", "Data2", "Notes"]):
             ids = ["Series ID", "S1", "S2", "S3", " S1 ", None, " ", "S4", "S5", "Series ID"]
             measures = ["", "Index", "Quarterly change", "Contribution", "Contribution", "", "", "index", "Index"]
-            descriptions = [mostly(f"{measure} ;  All items ; Here ;", [None, "Index;;", "Index"]) for measure in measures]
+            descriptions = [mostly(f"{what} ;  All items ; Here ;", [None, "Index;;", "Index"]) for what in measures]
             units = ["Unit", *(mostly(unit, [None, " "]) for unit in ["Index Numbers", " Percent", "Index Points"])]
             rows = {1: descriptions, 2: units, 7: ["17777"], 10: ids}
             for row_no, day in enumerate(repeated(labels) if (book, name) != ("north", "Notes") else [], start=11):
@@ -117,11 +117,12 @@ def write_messy_tables(folder: Path, seed: int) -> str:
         for digest in [hashlib.sha256(files.get(name, b"")).hexdigest()]
     ]
 
+    quarterly_cells = [*CAPITAL_AMOUNTS.values(), *CAPITAL_RATIOS, *LIQUIDITY_RATIOS]
     return write_tables(
         folder,
         bank_mapping=[dict(zip(["bank_code", "bank_abn", "bank_name"], row)) for row in MAPPING],
         raw_bank_monthly=panel(monthly_row, month_ends, MONTHLY_AMOUNTS.values()),
-        raw_bank_quarterly=panel(quarterly_row, quarter_ends, [*CAPITAL_AMOUNTS.values(), *CAPITAL_RATIOS, *LIQUIDITY_RATIOS]),
+        raw_bank_quarterly=panel(quarterly_row, quarter_ends, quarterly_cells),
         raw_rates=sheet(month_ends, ["mm_target", "mm_interbank", "mm_bill_3m"]),
         raw_cpi_monthly=sheet([day.replace(day=1) for day in month_ends[-50:]], ["index_all", "yoy_all", "mom_all"]),
         raw_cpi_quarterly=sheet(labels, ["index_all", "qoq_all"]),

@@ -8,7 +8,8 @@ def test_job_options_come_from_its_parameters():
     assert "overview_report" in parser.format_help()
     arguments = parser.parse_args(["overview_report", "data", "--month", "2026-06", "--banks", "A", "B"])
     assert (arguments.month, arguments.banks) == ("2026-06", ["A", "B"])
-    assert parser.parse_args(["snapshot_revisions", "data", "--cutoff", "2025-07-01"]).cutoff == datetime(2025, 7, 1, tzinfo=UTC)
+    arguments = parser.parse_args(["snapshot_revisions", "data", "--cutoff", "2025-07-01"])
+    assert arguments.cutoff == datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def test_result_is_written_and_shown(spark, messy_dir, tmp_path, capsys):

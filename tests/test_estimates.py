@@ -17,7 +17,8 @@ def test_panel_summary_is_within_five_per_cent(spark, tmp_path):
     rows += [monthly_row("1", "2026-01-31", abn=" 01 "), monthly_row("1", "2030-01-31", abn=" ")]
     rows += [monthly_row("new", "2026-01-31", period="soon")]
     summary = bank_audits.approx_panel_summary(spark, write_tables(tmp_path, raw_bank_monthly=rows)).collect()
-    assert {row.calendar_year: (row.row_count, str(row.first_date), str(row.last_date), *row[4:]) for row in summary} == {
+    years = {year: (count, str(first), str(last), *estimates) for year, count, first, last, *estimates in summary}
+    assert years == {
         2025: (49000, "2025-11-30", "2025-12-31", pytest.approx(20000, rel=0.05), pytest.approx(29000, rel=0.05)),
         2026: (4, "2026-01-31", "2026-01-31", 3, 3),
         None: (49004, "2025-11-30", "2026-01-31", pytest.approx(20000, rel=0.05), pytest.approx(29003, rel=0.05)),

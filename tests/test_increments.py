@@ -105,8 +105,8 @@ def test_streamed_totals_equal_the_batch_fact_despite_disorder_and_a_stop(spark,
     assert_matches_definition(
         current_rows(spark.read.parquet(str(fact_path)), MONTHLY_FACT_COLUMNS), "fact_bank_monthly", messy_dir
     )
-    reasons = spark.read.parquet(*map(str, fact_path.glob(f"*/{QUARANTINE}"))).select("reason").distinct()
-    assert {row.reason for row in reasons.collect()} == {"INVALID_DATE", "BAD_NUMBER", "MISSING_VALUE", "NOT_PERIOD_END"}
+    rejected = spark.read.parquet(f"{fact_path}/batch=*/{QUARANTINE}").collect()
+    assert {row.reason for row in rejected} == {"INVALID_DATE", "BAD_NUMBER", "MISSING_VALUE", "NOT_PERIOD_END"}
 
 
 def test_load_quality_counts_each_row_once_when_a_batch_is_replayed(spark, messy_dir, tmp_path):

@@ -24,7 +24,8 @@ JULY = date(2026, 7, 31)
 def data(tmp_path_factory):
     # Only the combined loans and deposits are published figures; they are split evenly over the four banks.
     june = {"loans": "2940446.4", "deposits": "2531612.1"}
-    july = {"loans": "2953249.1", "deposits": "2552487.0", "owner_occupied_loans": "1838828.3", "business_loans": "892452.8"}
+    july = {"loans": "2953249.1", "deposits": "2552487.0"}
+    july |= {"owner_occupied_loans": "1838828.3", "business_loans": "892452.8"}
     june, july = ({name: str(Decimal(total) / 4) for name, total in totals.items()} for totals in (june, july))
     monthly, quarterly = [], []
     for code, (earlier, assets, cet1, lcr, nsfr) in PUBLISHED.items():
@@ -79,14 +80,16 @@ def test_overview_cards_show_the_published_totals(spark, data):
 
 def test_comparisons_show_the_published_findings(spark, data):
     def in_july(job):
-        return [row for row in job(spark, data).collect() if row.report_date == JULY and not row.asDict().get("bank_code")]
+        rows = job(spark, data).collect()
+        return [row for row in rows if row.report_date == JULY and not row.asDict().get("bank_code")]
 
     assert round(in_july(analysis.top_two_share)[0].top_share, 4) == 0.5808
     assert in_july(analysis.measure_spread)[0][3:] == (Decimal("400.7621"), 13)
     assert [round(share, 4) for share in in_july(analysis.component_mix)[0][2:6]] == [0.6226, 0.3022, 0.9248, 0.0752]
     changes = {row.measure: round(row.change_points, 2) for row in in_july(analysis.point_change)}
     assert (changes["loan_to_deposit"], changes["cpi_yoy"], changes["cash_rate_target"]) == (-0.45, -0.3, 0)
-    ranges = {row.measure: row.range_points for row in analysis.peer_range(spark, data).collect() if row.report_date.year == 2026}
+    quarters = analysis.peer_range(spark, data).collect()
+    ranges = {row.measure: row.range_points for row in quarters if row.report_date.year == 2026}
     assert ranges == {"cet1_ratio": Decimal("0.8"), "lcr_ratio": Decimal("1.2"), "nsfr_ratio": Decimal("3.4")}
 
 
@@ -122,6 +125,20 @@ def test_cards_and_comparisons_obey_both_selectors_but_trends_only_the_banks(spa
     assert ("card", date(2026, 6, 30), "cpi_yoy", 0.038) in reports.macro_report(spark, data, month="2026-06").collect()
 
 
+def test_measure_table_groups_by_any_attributes_or_by_none(spark, data):
+    shown = ["total_assets", "assets_yoy", "cpi_yoy", "cet1_capital", "cet1_ratio"]
+    years = reports.measure_table(spark, data, by=["calendar_year"], banks=["ANZ", "WBC"]).orderBy("calendar_year")
+    assert years.select(*shown).collect() == [
+        (Decimal("1841.3376"), None, None, Decimal("0.2"), None),
+        (Decimal("1973.0658"), approx(1973.0658 / 1841.3376 - 1), 0.035, Decimal("0.2"), None),
+    ]
+    card = reports.measure_table(spark, data, by=[], period="2026", banks=["ANZ", "unknown"])
+    assert card.select(*shown).collect() == [
+        (Decimal("780.9121"), approx(780.9121 / 754.3989 - 1), 0.035, Decimal("0.1"), Decimal("0.124"))
+    ]
+    assert reports.measure_table(spark, data, by=[], period="2026-02").select(*shown).collect() == [(None,) * 5]
+
+
 def test_page_without_banks_keeps_its_cards(spark, data):
     page = reports.lending_report(spark, data, banks=[]).collect()
     assert [(row.view_name, row.value) for row in page] == [("card", None)] * 3
@@ -154,7 +171,8 @@ def test_display_text_rounds_halves_away_from_zero_and_never_shows_minus_zero(sp
         for code, amounts in assets.items()
         for day, amount in zip(["2025-07-31", "2026-07-31"], amounts)
     ]
-    table = analysis.asset_league_table(spark, write_tables(tmp_path, bank_mapping=mapping_rows(*assets), raw_bank_monthly=rows))
+    data = write_tables(tmp_path, bank_mapping=mapping_rows(*assets), raw_bank_monthly=rows)
+    table = analysis.asset_league_table(spark, data)
     assert sorted(table.select("bank_code", "assets_text", "yoy_text").collect()) == [
         ("A", "20.00", "0.01%"),
         ("B", "20.00", "-0.01%"),
@@ -171,6 +189,6 @@ def test_equal_ratios_of_different_amounts_have_not_changed(spark, tmp_path):
         raw_bank_monthly=[monthly_row("A", day, loans=loans, deposits=f"{loans}e1") for day, loans in months.items()],
         raw_rates=[rate_row(day, target=rate) for day, rate in months.items()],
     )
-    changes = [row.change_points for row in sorted(analysis.point_change(spark, data).dropna(subset="bank_code").collect())]
-    assert changes == [None, 0, 0, 0]
+    changes = analysis.point_change(spark, data).dropna(subset="bank_code").collect()
+    assert [row.change_points for row in sorted(changes)] == [None, 0, 0, 0]
     assert analysis.loan_rate_sensitivity(spark, data).collect() == [("A", 3, 0, 10, None)]

@@ -1,5 +1,6 @@
 """A small sound model passes every check, and each fault that is put into it trips the check meant for it."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.layout import MONTH, QUARTER, Release, Span
-from ledgerstar.plans import fact_checks, staging_checks, warehouse
+from ledgerstar.plans import fact_checks, facts, staging_checks, warehouse
 from tests.tables import mapping_rows, monthly_row, quarterly_row, rate_row, serial, write_tables
 
 MONTHS = ["2026-01-31", "2026-02-28", "2026-03-31"]
@@ -63,8 +64,16 @@ def built(spark, data, tmp_path_factory):
 
 
 @pytest.fixture
-def model(spark, built):
-    return {name: spark.read.parquet(f"{built}/{layer}/{name}") for name, (layer, _) in warehouse.MODEL_TABLES.items()}
+def damaged(spark, built, tmp_path):
+    """Gives a copy of the sound warehouse in which one table has been changed by a function."""
+
+    def damage(table, change):
+        copy = tmp_path / "damaged"
+        shutil.copytree(built, copy, ignore=shutil.ignore_patterns(table.split("/")[1]))
+        change(spark.read.parquet(f"{built}/{table}")).write.parquet(f"{copy}/{table}")
+        return str(copy)
+
+    return damage
 
 
 def failures(report):
@@ -96,24 +105,25 @@ def test_sound_model_passes_every_stored_report(spark, built):
     ],
 )
 def test_sound_tables_pass(spark, data, job):
-    assert {row.status for row in job(spark, data, RELEASE).collect()} - {"INFO"} == {"PASS"}
-
-
-def test_damaged_quarterly_fact_trips_its_checks(spark, built, model):
-    fact, staged = model["fact_bank_quarterly"], spark.read.parquet(f"{built}/staging/stage_bank_quarterly")
-    bank_a = fact.where(F.col("bank_code") == "A")
-    stray = bank_a.withColumns(
-        {
-            "bank_code": F.lit("UNKNOWN"),
-            "report_date": F.lit(date(2022, 5, 5)),
-            "rwa_million": F.lit(None),
-            "tier1_ratio": F.lit(0),
-            "lcr_ratio": F.lit(None),
-            "mlh_ratio": F.lit(-1),
-        }
-    )
-    damaged = bank_a.union(bank_a).union(stray)
-    report = fact_checks.quarterly_fact_report(damaged, staged, model["dim_bank"], model["dim_date"], RELEASE)
+    assert {row.status for row in job(spark, data, release=RELEASE).collect()} - {"INFO"} == {"PASS"}
+
+
+def test_damaged_quarterly_fact_trips_its_checks(spark, data, damaged):
+    stray_values = {
+        "bank_code": "UNKNOWN",
+        "report_date": date(2022, 5, 5),
+        "rwa_million": None,
+        "tier1_ratio": 0,
+        "lcr_ratio": None,
+        "mlh_ratio": -1,
+    }
+
+    def repeat_one_bank_and_add_a_stray_row(fact):
+        bank = fact.where(F.col("bank_code") == "A")
+        return bank.union(bank).union(bank.withColumns({name: F.lit(value) for name, value in stray_values.items()}))
+
+    copy = damaged("mart/fact_bank_quarterly", repeat_one_bank_and_add_a_stray_row)
+    report = fact_checks.check_fact_bank_quarterly(spark, data, copy, RELEASE)
     assert failures(report) == {
         "row_count_difference": 1,
         "bank_count_difference": 1,
@@ -133,53 +143,55 @@ def test_damaged_quarterly_fact_trips_its_checks(spark, built, model):
     }
 
 
-def test_repeated_dimension_row_multiplies_the_joins(model):
-    model["dim_bank"] = model["dim_bank"].union(model["dim_bank"].where(F.col("bank_code") == "A"))
-    assert [row for row in fact_checks.relationship_report(model).collect() if row.status == "FAIL"] == [
+def test_repeated_dimension_row_multiplies_the_joins(spark, data, damaged):
+    copy = damaged("core/dim_bank", lambda banks: banks.union(banks.where(F.col("bank_code") == "A")))
+    assert [row for row in fact_checks.relationship_audit(spark, data, copy).collect() if row.status == "FAIL"] == [
         ("dim_bank", "fact_bank_monthly", 6, 9, 0, 1, "FAIL"),
         ("dim_bank", "fact_bank_quarterly", 2, 3, 0, 1, "FAIL"),
     ]
-    assert sorted(fact_checks.star_join_report(model).collect()) == [
+    assert sorted(fact_checks.star_join_audit(spark, data, copy).collect()) == [
         ("monthly", 6, 9, 0, 3, "FAIL"),
         ("quarterly", 2, 3, 0, 1, "FAIL"),
     ]
 
 
-def test_day_missing_from_the_calendar_orphans_all_four_facts(model):
-    model["dim_date"] = model["dim_date"].where(~F.col("is_quarter_end"))
-    report = fact_checks.relationship_report(model).where(F.col("status") == "FAIL")
+def test_day_missing_from_the_calendar_orphans_all_four_facts(spark, data, damaged):
+    copy = damaged("core/dim_date", lambda days: days.where(~F.col("is_quarter_end")))
+    report = fact_checks.relationship_audit(spark, data, copy).where(F.col("status") == "FAIL")
     assert sorted(row.unmatched_rows for row in report.collect()) == [1, 1, 2, 2]
 
 
-def test_missing_macro_month_loses_no_bank_row_but_is_reported(spark, built, model):
-    model["fact_macro_monthly"] = model["fact_macro_monthly"].where(F.month("report_date") != 2)
-    assert ("monthly", 6, 6, 2, 0, "FAIL") in fact_checks.star_join_report(model).collect()
-    prices = spark.read.parquet(f"{built}/staging/stage_cpi_quarterly")
-    assert failures(fact_checks.macro_fact_report(model, prices, RELEASE)) == {
+def test_missing_macro_month_loses_no_bank_row_but_is_reported(spark, data, damaged):
+    copy = damaged("mart/fact_macro_monthly", lambda months: months.where(F.month("report_date") != 2))
+    assert ("monthly", 6, 6, 2, 0, "FAIL") in fact_checks.star_join_audit(spark, data, copy).collect()
+    assert failures(fact_checks.check_macro_facts(spark, data, copy, RELEASE)) == {
         "row_count_difference": 1,
         "missing_periods_in_span": 1,
         "missing_bank_periods": 1,
     }
 
 
-def test_only_reconciliation_sees_the_smallest_change_to_a_stored_amount(spark, data, built, model, tmp_path):
+def test_only_reconciliation_sees_the_smallest_change_to_a_stored_amount(spark, data, damaged):
     nudge = F.when((F.col("bank_code") == "A") & (F.month("report_date") == 1), Decimal("0.0001")).otherwise(0)
-    fact = model["fact_bank_monthly"].withColumn("loans_million", F.col("loans_million") + nudge)
-    for name, table in (model | {"fact_bank_monthly": fact}).items():
-        table.write.parquet(f"{tmp_path}/mart/{name}")
-
-    staged = spark.read.parquet(f"{built}/staging/stage_bank_monthly")
-    assert not failures(fact_checks.monthly_fact_report(fact, staged, model["dim_bank"], model["dim_date"], RELEASE))
-    reconciled = fact_checks.reconcile_stage_to_fact(spark, data, str(tmp_path)).where(F.col("status") == "FAIL")
+    copy = damaged("mart/fact_bank_monthly", lambda fact: fact.withColumn("loans_million", fact.loans_million + nudge))
+    assert not failures(fact_checks.check_fact_bank_monthly(spark, data, copy, RELEASE))
+    reconciled = fact_checks.reconcile_stage_to_fact(spark, data, copy).where(F.col("status") == "FAIL")
     assert reconciled.collect() == [("fact_bank_monthly", 6, 6, 1, 1, "FAIL")]
 
 
+def test_lost_metadata_shows_when_staging_is_reconciled_with_the_sheets(spark, data, built, damaged):
+    assert fact_checks.reconcile_detail_staging(spark, data, str(built)).collect() == [("national", 2, 2, 0, 0, "PASS")]
+    unit = F.when(F.col("metric_value") == 100, F.col("unit"))
+    copy = damaged("staging/stage_cpi_detail", lambda cells: cells.withColumn("unit", unit))
+    assert fact_checks.reconcile_detail_staging(spark, data, copy).collect() == [("national", 2, 2, 1, 1, "FAIL")]
+
+
 def test_stopped_rebuild_keeps_finished_tables_and_ends_like_an_unbroken_one(spark, data, built, tmp_path, monkeypatch):
     def lose_the_cluster(*_, **__):
         raise ConnectionError("stopped for the test")
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(warehouse, "load_bank_fact", lose_the_cluster)
+        patched.setattr(facts, "load_bank_fact", lose_the_cluster)
         warehouse.rebuild_analysis_model(spark, data, str(tmp_path), RELEASE)
     assert (tmp_path / "reports/grain_audit").exists() and not (tmp_path / "mart").exists()
     finished = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
@@ -194,8 +206,8 @@ def test_stopped_rebuild_keeps_finished_tables_and_ends_like_an_unbroken_one(spa
     assert contents(tmp_path) == contents(built)
 
 
-def test_export_takes_the_stored_model_and_retypes_only_ratios(spark, data, model, tmp_path):
-    model["fact_bank_quarterly"].where(F.col("bank_code") == "A").write.parquet(f"{tmp_path}/mart/fact_bank_quarterly")
-    warehouse.serving_export(spark, data, str(tmp_path), RELEASE)
-    (exported,) = spark.read.parquet(f"{tmp_path}/serving/fact_bank_quarterly").collect()
+def test_export_takes_the_stored_model_and_retypes_only_ratios(spark, data, damaged):
+    copy = damaged("mart/fact_bank_quarterly", lambda fact: fact.where(F.col("bank_code") == "A"))
+    warehouse.serving_export(spark, data, copy, RELEASE)
+    (exported,) = spark.read.parquet(f"{copy}/serving/fact_bank_quarterly").collect()
     assert (exported.rwa_million, exported.cet1_ratio, exported.mlh_ratio) == (Decimal(100), 0.1, None)

@@ -28,7 +28,8 @@ def test_comparison_is_the_bag_difference_in_both_directions(spark, source, targ
 
 
 def test_report_judges_counts_against_their_expectation(spark):
-    counts = spark.createDataFrame([(3, 0, 2, 3, None, 9)], "size int, clean int, dirty int, full int, unknown int, note int")
+    schema = "size int, clean int, dirty int, full int, unknown int, note int"
+    counts = spark.createDataFrame([(3, 0, 2, 3, None, 9)], schema)
     report = check_report(counts, keep=["size"], expected={"full": F.col("size")}, informational=["note"])
     statuses = {row.check_name: row.status for row in report.collect()}
     assert statuses == {"clean": "PASS", "dirty": "FAIL", "full": "PASS", "unknown": "FAIL", "note": "INFO"}

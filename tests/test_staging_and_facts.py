@@ -42,7 +42,8 @@ def test_strict_load_of_clean_input_is_stored_once(spark, tmp_path):
 
 
 def test_repeated_mapping_row_is_a_repeated_key_to_a_strict_fact_load(spark, tmp_path):
-    data = write_tables(tmp_path, bank_mapping=mapping_rows("A", "A"), raw_bank_monthly=[monthly_row("A", "2026-07-31")])
+    rows = [monthly_row("A", "2026-07-31")]
+    data = write_tables(tmp_path, bank_mapping=mapping_rows("A", "A"), raw_bank_monthly=rows)
     with pytest.raises(LoadRefused, match="SUPERSEDED"):
         facts.fact_bank_monthly(spark, data, strict=True)
 
@@ -101,7 +102,9 @@ def test_macro_months_need_one_complete_rate_row_but_no_prices(spark, tmp_path):
 
 def test_only_whole_quarters_are_averaged(spark, tmp_path):
     rates = [
-        *[rate_row("2025-01-31", "1", "-1"), rate_row("2025-02-28", "2", "-2"), rate_row("2025-03-31", "2", "-2", None)],
+        rate_row("2025-01-31", "1", "-1"),
+        rate_row("2025-02-28", "2", "-2"),
+        rate_row("2025-03-31", "2", "-2", None),
         *[rate_row("2025-04-30"), rate_row("2025-06-30")],
         *[rate_row("2025-07-31"), rate_row("2025-07-31"), rate_row("2025-09-30")],
         *[rate_row("2025-10-31"), rate_row("2025-11-15"), rate_row("2025-12-31")],
@@ -123,8 +126,9 @@ def test_calendar_is_stored_with_its_audit_and_the_dates_that_it_lacks(spark, tm
         raw_bank_quarterly=[quarterly_row("A", "2027-03-31")],
     )
     facts.dim_date(spark, data, str(tmp_path))
-    audit = {row.check_name: row.actual_count for row in spark.read.parquet(f"{tmp_path}/reports/calendar_audit").collect()}
-    assert +Counter(audit) == {"days": 5113, "month_ends": 168, "quarter_ends": 56, "leap_days": 3}
+    audit = spark.read.parquet(f"{tmp_path}/reports/calendar_audit").collect()
+    counts = {row.check_name: row.actual_count for row in audit if row.actual_count}
+    assert counts == {"days": 5113, "month_ends": 168, "quarter_ends": 56, "leap_days": 3}
     assert sorted(spark.read.parquet(f"{tmp_path}/reports/uncovered_dates").collect()) == [
         ("monthly", date(2012, 12, 31), 2),
         ("quarterly", date(2027, 3, 31), 1),
@@ -136,10 +140,11 @@ def test_calendar_audit_finds_each_kind_of_damage(spark):
     day = F.col("calendar_date")
     calendar = facts.calendar_days(spark, release)
     damage = {"month_number": 9, "month_name": "Mai", "year_month_sort": 1, "month_end_date": day, "is_month_end": True}
+    is_hit = day == date(2024, 5, 5)
     damaged = (
         calendar.union(calendar.where(day == date(2024, 4, 2)))
         .where(~day.isin(date(2024, 2, 29), date(2024, 6, 30)))
-        .withColumns({name: F.when(day == date(2024, 5, 5), bad).otherwise(F.col(name)) for name, bad in damage.items()})
+        .withColumns({name: F.when(is_hit, bad).otherwise(F.col(name)) for name, bad in damage.items()})
         .withColumn("year_quarter", F.when(day != date(2024, 1, 9), F.col("year_quarter")))
     )
     assert Counter(row.status for row in facts.calendar_report(calendar, release).collect()) == {"PASS": 13}

@@ -129,7 +129,8 @@ def test_series_load_keeps_empty_cells_and_lists_unreadable_entries(spark, fault
 
 
 def test_intake_logs_and_loads_each_file_once_across_a_stop(spark, faulty, tmp_path, monkeypatch):
-    files, manifest = (pq.read_table(f"{faulty}/{name}.parquet").to_pylist() for name in ["workbook_files", "source_manifest"])
+    files = pq.read_table(f"{faulty}/workbook_files.parquet").to_pylist()
+    manifest = pq.read_table(f"{faulty}/source_manifest.parquet").to_pylist()
     data = write_tables(tmp_path, workbook_files=files[:1], source_manifest=manifest)
     fail_once_at(monkeypatch, deliveries, "workbook_intake/batch=0")
     with pytest.raises(Exception, match="stopped for the test"):
@@ -155,7 +156,8 @@ def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark,
         "4": monthly_workbook(monthly_row("A", "2026-07-31", assets="6")),
         "5": b"damaged",
     }
-    pins = {name: hashlib.sha256(content).hexdigest().upper() for name, content in files.items()} | {"3": "0", "4": None}
+    pins = {name: hashlib.sha256(content).hexdigest().upper() for name, content in files.items()}
+    pins |= {"3": "0", "4": None}
     manifest = [entry(name, "A1:M6", sha256=pin) for name, pin in pins.items()]
     data = write_tables(
         tmp_path, workbook_files=archived(files), source_manifest=manifest * 2, bank_mapping=mapping_rows("A", "A")
@@ -165,7 +167,8 @@ def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark,
         workbooks.workbooks_to_fact(spark, data, warehouse=str(tmp_path))
 
     fact = workbooks.workbooks_to_fact(spark, data, warehouse=str(tmp_path))
-    assert sorted(row[:4] for row in fact.collect()) == [("A", date(2026, 6, 30), "1", 1), ("A", date(2026, 7, 31), "2", 4)]
+    loaded = sorted(fact.select("bank_code", "report_date", "file_name", "assets_million").collect())
+    assert loaded == [("A", date(2026, 6, 30), "1", 1), ("A", date(2026, 7, 31), "2", 4)]
     assert spark.read.parquet(f"{tmp_path}/raw/verified_bank_monthly").count() == 10
     reasons = {
         layer: sorted(pq.read_table(f"{tmp_path}/{layer}/verified_bank_monthly/{QUARANTINE}")["reason"].to_pylist())
@@ -180,7 +183,12 @@ def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark,
 
 def test_rebuild_check_counts_copies_and_tells_null_from_empty_text(spark, tmp_path):
     row = monthly_row("A", "2026-07-31")
-    files = {"same": monthly_workbook(row), "drifted": monthly_workbook(row, row, row), "bare": monthly_workbook(), "bad": b""}
+    files = {
+        "same": monthly_workbook(row),
+        "drifted": monthly_workbook(row, row, row),
+        "bare": monthly_workbook(),
+        "bad": b"",
+    }
     stored = [
         monthly_row("A", "2026-07-31", source_file="same"),
         monthly_row("A", "2026-07-31", source_file="drifted"),
@@ -237,7 +245,8 @@ def cells_by_pattern(content, sheet):
 
 
 def test_sample_archive_reads_the_same_with_another_reader(spark, sample_dir):
-    files, manifest = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ["workbook_files", "source_manifest"])
+    files = spark.read.parquet(f"{sample_dir}/workbook_files.parquet")
+    manifest = spark.read.parquet(f"{sample_dir}/source_manifest.parquet")
     contents, letters = dict(files.collect()), [column_letters(number) for number in range(1, 703)]
     expected = {}
     for listed in manifest.collect():
@@ -251,4 +260,5 @@ def test_sample_archive_reads_the_same_with_another_reader(spark, sample_dir):
 
     rows = workbooks.range_rows(workbooks.read_ranges(files, manifest)).collect()
     assert len(rows) == len(expected) > 1000
-    assert {(row.file_name, row.sheet, row.row_no): list(zip_longest(row.headers, row.cells)) for row in rows} == expected
+    for row in rows:
+        assert list(zip_longest(row.headers, row.cells)) == expected.pop((row.file_name, row.sheet, row.row_no))
