@@ -3,11 +3,15 @@
 import argparse
 import inspect
 import sys
+import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerstar.layout import RELEASE, Release, Span
 from ledgerstar.operators.checks import ChecksFailed, require_pass
 from ledgerstar.operators.publishing import LoadRefused
 from ledgerstar.plans import (
@@ -47,6 +51,17 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _release(path: str) -> Release:
+    """The default release with the dates, and spans of two dates, that a TOML file changes."""
+    changes = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    for name, value in changes.items():
+        if not hasattr(RELEASE, name):
+            raise argparse.ArgumentTypeError(f"a release has no {name}")
+        if isinstance(value, list):
+            changes[name] = Span(*value, getattr(RELEASE, name).grain)
+    return replace(RELEASE, **changes)
+
+
 JOB_OPTIONS = {
     "warehouse": {"metavar": "FOLDER", "help": "where tables are stored; without it they last for this run only"},
     "downloads": {"metavar": "FOLDER", "help": "read the workbooks in this folder instead of the archived ones"},
@@ -54,6 +69,9 @@ JOB_OPTIONS = {
     "month": {"help": "the report month, like 2026-07"},
     "quarter": {"help": "the report quarter, like '2026 Q1'"},
     "banks": {"nargs": "*", "metavar": "CODE", "help": "report on these banks only"},
+    "period": {"help": "keep one year, quarter or month, by its label"},
+    "by": {"nargs": "*", "metavar": "COLUMN", "help": "group by bank_code and any columns of the calendar"},
+    "release": {"type": _release, "metavar": "FILE", "help": "a TOML file with the history to expect"},
     "cutoff": {"type": _instant, "help": "rows loaded before this time form the earlier snapshot"},
     "count": {"type": int, "help": "how many to list"},
     "groups": {"type": int, "help": "how many peer groups to learn"},

@@ -320,7 +320,7 @@ def bank_peer_clusters(
     clipped = [F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)).alias(name) for name, share in shares.items()]
     banks = fact.where(F.col("report_date") == closing_day(month))
     banks = banks.where((loans > 0) & (deposits > 0)).select("bank_code", *clipped)
-    banks = _with_position(banks, [F.asc("housing_share"), F.asc("bank_code")])
+    banks = _with_position(banks, [F.asc("housing_share"), F.asc("bank_code")]).persist()
 
     bank_count = banks.count()
     size, extra = divmod(bank_count, groups)
@@ -338,6 +338,7 @@ def bank_peer_clusters(
         if not from_bands and sum(mean.movers for mean in means) <= UNSETTLED_SHARE * bank_count:
             break
         group, from_bands = nearest, False
+    banks.unpersist()
     return banks.select("bank_code", *MIX_FEATURES, group.alias("peer_group"))
 
 

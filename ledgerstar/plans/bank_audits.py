@@ -74,12 +74,14 @@ def approx_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("report_date").alias("last_date"),
         F.hll_sketch_agg("abn", 14).alias("sketch"),
     )
+    # A sketch that was never merged estimates from the order of its rows. Merged with itself, it does not.
+    merged = F.hll_union_agg("sketch")
     return months.rollup("calendar_year").agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("institutions"),
-        F.sum(F.hll_sketch_estimate("sketch")).alias("institution_months"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("institutions"),
+        F.sum(F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))).alias("institution_months"),
     )
 
 
@@ -280,8 +282,10 @@ def bank_dimension_audit(spark: SparkSession, data_dir: str, warehouse: str | No
     listed = banks.select("bank_code", F.lit(1).alias("mapping_rows"), has_blank.cast("int").alias("blank_rows"))
 
     identifiers = banks.where(F.isnotnull("abn")).select("bank_code", "abn").distinct()
-    owners = identifiers.groupBy("abn").agg((F.count("*") > 1).cast("int").alias("shared_abns"))
-    owned = identifiers.join(owners, "abn").select("bank_code", F.lit(1).alias("abn_count"), "shared_abns")
+    # Every identifier first counts as shared, and one that has a sole owner is then taken off again.
+    owned = identifiers.select("bank_code", F.lit(1).alias("abn_count"), F.lit(1).alias("shared_abns"))
+    owners = identifiers.groupBy("abn").agg(F.count("*").alias("owners"), F.max("bank_code").alias("bank_code"))
+    owned_alone = owners.where(F.col("owners") == 1).select("bank_code", F.lit(-1).alias("shared_abns"))
 
     reported = raw.groupBy(cell_text("abn").alias("abn"), cell_text("institution_name").alias("name")).count()
     known = banks.select(F.col("bank_code").alias("known_code"), F.col("name").alias("known_name")).distinct()
@@ -299,6 +303,7 @@ def bank_dimension_audit(spark: SparkSession, data_dir: str, warehouse: str | No
     counts = ["mapping_rows", "blank_rows", "abn_count", "shared_abns", "raw_rows", "name_drift_rows"]
     codes = (
         listed.unionByName(owned, allowMissingColumns=True)
+        .unionByName(owned_alone, allowMissingColumns=True)
         .unionByName(matched, allowMissingColumns=True)
         .groupBy("bank_code")
         .agg(*[F.sum(count).alias(count) for count in counts])

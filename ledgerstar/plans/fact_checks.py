@@ -52,7 +52,6 @@ from ledgerstar.plans.staging import (
     CURRENT_FRAMEWORK,
     EARLIER_FRAMEWORK,
     FRAMEWORK_CHANGE,
-    data_rows,
     detail_cells,
     series_columns,
     type_bank_monthly,
@@ -383,7 +382,7 @@ def reconcile_detail_staging(spark: SparkSession, data_dir: str, warehouse: str
     else:
         staged = type_cpi_detail(detail).accepted
 
-    cells = detail_cells(data_rows(detail), series_columns(detail).drop("first_column_no", "place")).withColumns(
+    cells = detail_cells(detail, series_columns(detail).drop("first_column_no", "place")).withColumns(
         {"report_date": F.last_day("row_date"), "source_sheet": F.col("sheet"), "metric_value": to_number("raw_value")}
     )
     workbooks = (

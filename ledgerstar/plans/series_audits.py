@@ -29,9 +29,9 @@ from ledgerstar.layout import (
     Release,
 )
 from ledgerstar.operators.checks import audit_calendar, check_report, profile_cells
+from ledgerstar.operators.publishing import scratch_folder
 from ledgerstar.plans.staging import (
     SERIES_ID_ROW,
-    data_rows,
     detail_cells,
     series_columns,
     type_bank_monthly,
@@ -230,7 +230,7 @@ def _column_families(detail: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every series column with the ``metric`` that the pinned layout gives to its position.
 
     The headers play no part, so that an audit can catch a sheet whose columns have shifted. A column appears once
-    per distinct metric, however blocks repeat or overlap, and as ``unassigned`` if no block holds it.
+    per distinct metric, however blocks repeat or overlap, and with a null metric if no block holds it.
     """
     columns = series_columns(detail).select("workbook", "sheet", "column_no", "series_id").alias("columns")
     in_block = (
@@ -239,7 +239,7 @@ def _column_families(detail: DataFrame, blocks: DataFrame) -> DataFrame:
         & F.col("column_no").between(F.col("first_col"), F.col("last_col"))
     )
     placed = columns.join(blocks.distinct().alias("blocks"), in_block, "left")
-    return placed.select("columns.*", F.coalesce("metric", F.lit("unassigned")).alias("metric")).distinct()
+    return placed.select("columns.*", "metric").distinct()
 
 
 def detail_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +247,8 @@ def detail_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     blocks = spark.read.schema(SHEET_BLOCKS).parquet(f"{data_dir}/sheet_blocks.parquet")
 
-    cells = detail_cells(data_rows(detail), _column_families(detail, blocks), per=["metric"])
+    families = _column_families(detail, blocks).fillna({"metric": "unassigned"})
+    cells = detail_cells(detail, families, per=["metric"])
     series = profile_cells(cells.withColumn("number", to_number("raw_value")), by=["workbook", "metric", "series_id"])
     counts = ["rows_checked", "missing_count", "cast_fail_count", "negative_count", "zero_count"]
     return series.groupBy("workbook", "metric").agg(
@@ -268,17 +269,17 @@ def detail_register_audit(spark: SparkSession, data_dir: str, release: Release =
 
     # One row per declaration and matching column; a null on either side shows that it has no partner.
     families = _column_families(detail, blocks).withColumnRenamed("metric", "family")
+    declared, has_column = metric.isNotNull(), F.isnotnull("column_no")
     matches = (
         declarations.join(families, series, "full")
         .groupBy(*series, *terms, "column_no")
-        .agg(F.bool_or(F.col("family") == metric).alias("in_family"))
+        .agg(F.bool_or(F.when(declared & has_column, metric.eqNullSafe(F.col("family")))).alias("in_family"))
     )
-    declared, has_column = metric.isNotNull(), F.isnotnull("column_no")
 
     day, number = F.col("row_date"), F.col("number")
     is_due = day.between(F.col("expected_start"), F.col("expected_end"))
     observed = (
-        detail_cells(data_rows(detail), matches.where(declared & has_column).drop("in_family"), per=terms)
+        detail_cells(detail, matches.where(declared & has_column).drop("in_family"), per=terms)
         .withColumn("number", to_number("raw_value"))
         .groupBy(*series, *terms)
         .agg(
@@ -330,9 +331,9 @@ def detail_required_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = type_bank_quarterly(raw, mapping.distinct()).accepted
     # However large the panel is, valid dates fall in fewer than 33,000 quarters.
     quarters = [label for (label,) in staged.select(quarter_label("report_date")).dropna().distinct().collect()]
-    required_rows = data_rows(detail).where(F.col("row_date").isin(quarters))
+    required_rows = detail.where(sheet_date(F.get("cells", 0)).isin(quarters))
 
-    families = _column_families(detail, blocks)
+    families = _column_families(detail, blocks).fillna({"metric": "unassigned"})
     column_quarters = (
         detail_cells(required_rows, families.drop("series_id"), per=["metric"])
         .groupBy("workbook", "metric", "sheet", "column_no", "row_date")
@@ -361,21 +362,24 @@ def detail_required_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_headline_figures(rows: DataFrame, detail: DataFrame) -> DataFrame:
-    """Add the all-items figure of each metric to data rows, from the leftmost such column of their sheet.
+def _headline_rows(detail: DataFrame) -> DataFrame:
+    """The data rows with their ``row_date`` and the all-items figure of each metric, from its leftmost column.
 
     A blank or bad cell gives null, and so does a sheet that has no such column.
     """
     metrics = [metric for sheet in DATA_SHEETS for metric in HEADLINE_METRICS[sheet]]
+    # Joining on a struct gives the offsets a shuffle of their own, without which Spark could not split a long sheet.
+    sheet_key = F.struct("workbook", "sheet")
     offsets = (
         series_columns(detail)
         .where(F.col("category_name") == HEADLINE_CATEGORY)
         .groupBy("workbook", "sheet")
         .agg(*[F.min(F.when(F.col("metric") == metric, F.col("column_no") - 1)).alias(metric) for metric in metrics])
-        .select(F.struct("workbook", "sheet").alias("sheet_key"), *metrics)
+        .select(sheet_key.alias("sheet_key"), *metrics)
     )
-    texts = rows.join(offsets, "sheet_key", "left").withColumns({metric: F.get("cells", metric) for metric in metrics})
-    return texts.withColumns({metric: to_number(metric) for metric in metrics})
+    rows = detail.where(F.col("row_no") > SERIES_ID_ROW).join(offsets, sheet_key == F.col("sheet_key"), "left")
+    figures = [to_number(F.get("cells", metric)).alias(metric) for metric in metrics]
+    return rows.select("workbook", "sheet", parsed_once({"row_date": sheet_date(F.get("cells", 0))}), *figures)
 
 
 def headline_cross_check(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
@@ -385,7 +389,7 @@ def headline_cross_check(spark: SparkSession, data_dir: str, release: Release =
 
     national = detail.where((F.col("workbook") == NATIONAL_WORKBOOK) & (F.col("sheet") == "Data1"))
     day = F.col("row_date")
-    detailed = _with_headline_figures(data_rows(national), national).select(
+    detailed = _headline_rows(national).select(
         F.when(day == quarter_label(day), F.last_day(day)).alias("report_date"),
         *CPI_QUARTERLY_SERIES,
         F.lit(True).alias("is_detail"),
@@ -419,19 +423,26 @@ def latest_headline_rows(spark: SparkSession, data_dir: str, count: int = 5) ->
     """Merge the two data sheets of every price workbook, and show its headline figures for the latest dates."""
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
 
-    sheet = F.col("sheet")
-    rows = data_rows(detail).where(sheet.isin(DATA_SHEETS) & F.isnotnull("row_date"))
+    # The narrow rows are read several times below, so the wide sheets are reduced to them once.
+    sheet, path = F.col("sheet"), f"{scratch_folder(spark)}/headlines"
+    rows = _headline_rows(detail.where(sheet.isin(DATA_SHEETS))).where(F.isnotnull("row_date"))
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+
+    key = ["workbook", "row_date"]
     latest = (
-        rows.groupBy("workbook", "row_date")
+        rows.groupBy(*key)
         .agg(*[F.bool_or(sheet == name).alias(name) for name in DATA_SHEETS])
         .withColumn("recency", F.row_number().over(Window.partitionBy("workbook").orderBy(F.desc("row_date"))))
         .where(F.col("recency") <= count)
-        .unpivot(["workbook", "row_date", "recency"], DATA_SHEETS, "sheet", "has_rows")
     )
     # A sheet that lacks a date gets an empty row for it. That turns the merge into an inner join, which Spark can
     # split on either side when one date is repeated very often; it cannot split a full outer join.
-    figures = _with_headline_figures(rows.join(latest, ["workbook", "sheet", "row_date"]), detail)
-    padded = figures.unionByName(latest.where(~F.col("has_rows")), allowMissingColumns=True)
-    key = ["workbook", "row_date", "recency"]
-    first, second = (padded.where(sheet == name).select(*key, *HEADLINE_METRICS[name]) for name in DATA_SHEETS)
-    return first.join(second, key).withColumnRenamed("row_date", "source_quarter")
+    first, second = (
+        rows.where(sheet == name)
+        .join(latest, key)
+        .unionByName(latest.where(~F.col(name)), allowMissingColumns=True)
+        .select(*key, "recency", *HEADLINE_METRICS[name])
+        for name in DATA_SHEETS
+    )
+    return first.join(second, [*key, "recency"]).withColumnRenamed("row_date", "source_quarter")

@@ -44,6 +44,8 @@ CURRENT_FRAMEWORK = "ADI capital framework (2023+)"
 DESCRIPTION_ROW = 1
 UNIT_ROW = 2
 SERIES_ID_ROW = 10
+# Sheets are unpivoted in blocks of this many rows, which is more than an ordinary sheet has.
+ROWS_PER_BLOCK = 1000
 
 BANK_COLUMNS = ["bank_code", "bank_abn", "bank_name"]
 
@@ -66,9 +68,10 @@ def _split_readable(
     judged = rows.withColumn("reason", F.when(invalid_date, "INVALID_DATE").when(bad_number, "BAD_NUMBER"))
 
     cells = {**dates, **numbers}
-    accepted = judged.where(F.isnull("reason")).select(*keep, *[f"parsed_{cell}" for cell in cells.values()])
+    typed = [F.col(f"parsed_{cell}").alias(name) for name, cell in cells.items()]
+    accepted = judged.where(F.isnull("reason")).select(*keep, *typed)
     rejected = judged.where(F.isnotnull("reason")).select(*keep, *cells.values(), "reason")
-    return Load(accepted.toDF(*keep, *cells), rejected)
+    return Load(accepted, rejected)
 
 
 # Bank panels
@@ -271,22 +274,8 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_columns(detail).where(F.col("column_no") == F.col("first_column_no")).drop("first_column_no")
 
 
-def data_rows(detail: DataFrame) -> DataFrame:
-    """The sheet rows below the headers, with their first cell as ``date_text`` and converted as ``row_date``.
-
-    Whatever has been aggregated per sheet should be joined to these rows on ``sheet_key``. On the two plain
-    columns, Spark would reuse the partitioning of that aggregate, and could then not split a very long sheet.
-    """
-    date_text = F.get("cells", 0)
-    return detail.where(F.col("row_no") > SERIES_ID_ROW).select(
-        "*",
-        F.struct("workbook", "sheet").alias("sheet_key"),
-        parsed_once({"date_text": date_text, "row_date": sheet_date(date_text)}),
-    )
-
-
-def detail_cells(rows: DataFrame, columns: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Unpivot data rows: one row per data row and given column of its sheet, with that cell as ``raw_value``.
+def detail_cells(detail: DataFrame, columns: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Unpivot the sheets: one row per data row and given column, with its ``row_date`` and cell as ``raw_value``.
 
     The columns of a sheet are packed into one array, which is no longer than the sheet is wide, and unpacked after
     the join. So only the wide rows are shuffled, never the far more numerous cells. If ``columns`` lists a column
@@ -295,15 +284,26 @@ def detail_cells(rows: DataFrame, columns: DataFrame, per: Sequence[str] = ()) -
     group = ["workbook", "sheet", *per]
     fields = [field for field in columns.columns if field not in group]
     packed = columns.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("sheet_columns"))
-    packed = packed.select(F.struct("workbook", "sheet").alias("sheet_key"), *per, "sheet_columns")
-    cells = rows.join(packed, "sheet_key").select("*", F.inline("sheet_columns"))
-    return cells.withColumn("raw_value", F.get("cells", F.col("column_no") - 1)).drop("cells", "sheet_columns")
+
+    # Each block of rows gets its own copy of the columns, so a very long sheet is spread over many tasks. The join
+    # always shuffles, because the sheets compress so well that one file split holds too many cells for one task.
+    row_no = F.col("row_no")
+    rows = detail.where(row_no > SERIES_ID_ROW).withColumn("block", F.floor(row_no / ROWS_PER_BLOCK))
+    blocks = rows.select("workbook", "sheet", "block").distinct().join(packed, ["workbook", "sheet"])
+    date_text = F.get("cells", 0)
+    return (
+        rows.join(blocks.hint("merge"), ["workbook", "sheet", "block"])
+        .select("*", parsed_once({"date_text": date_text, "row_date": sheet_date(date_text)}))
+        .select("*", F.inline("sheet_columns"))
+        .withColumn("raw_value", F.get("cells", F.col("column_no") - 1))
+        .drop("cells", "sheet_columns", "block")
+    )
 
 
 def type_cpi_detail(detail: DataFrame) -> Load:
     """Turn the wide sheets into one typed row per cell. Blank cells stay; a bad cell is rejected on its own."""
     columns = series_columns(detail).drop("first_column_no", "place")
-    parsed = detail_cells(data_rows(detail), columns).select(
+    parsed = detail_cells(detail, columns).select(
         "*",
         F.col("sheet").alias("source_sheet"),
         F.last_day("row_date").alias("parsed_date_text"),

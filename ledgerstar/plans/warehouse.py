@@ -32,6 +32,10 @@ from ledgerstar.layout import (
 from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder
 from ledgerstar.plans import fact_checks, facts, staging, staging_checks
 
+# A merge broadcasts the keys that it changes if there are no more than this many, which is a few dozen megabytes.
+MOST_BROADCAST_KEYS = 500_000
+
+
 # Full rebuild and export
 
 
@@ -214,6 +218,20 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     return verdicts.join(held, "source_file", "left").fillna({"stored_rows": 0})
 
 
+def replaced_rows(changes: DataFrame, fact_path: str, batch: int) -> DataFrame:
+    """The rows that were current, just before ``batch``, for the keys of ``changes``.
+
+    A delivery is small beside the fact, so only its months are read, and a fact that dwarfs it is never shuffled.
+    """
+    keys_per_month = dict(changes.groupBy("report_date").count().collect())
+    keys = changes.select(*BANK_KEY)
+    if sum(keys_per_month.values()) <= MOST_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    stored = changes.sparkSession.read.parquet(fact_path)
+    stored = stored.where((F.col("batch") < batch) & F.col("report_date").isin(list(keys_per_month)))
+    return facts.current_rows(stored.join(keys, BANK_KEY, "left_semi"), [*MONTHLY_AMOUNTS, *LOAD_ORDER])
+
+
 def merge_monthly_rows(raw: DataFrame, mapping: DataFrame, fact_path: str, batch: int) -> DataFrame:
     """Insert and update the keys of ``raw`` in the fact at ``fact_path``, and return the rows that changed.
 
@@ -222,23 +240,25 @@ def merge_monthly_rows(raw: DataFrame, mapping: DataFrame, fact_path: str, batch
     changes, the order of merges does not matter, and repeating one changes nothing. Rows that cannot enter the
     fact go to the quarantine of the batch.
     """
-    spark = raw.sparkSession
     staged, unreadable = staging.type_bank_monthly(raw, mapping.distinct())
     qualified, unqualified = facts.qualify_rows(staged, MONTHLY_FACT_COLUMNS, MONTH)
-    changes = facts.current_rows(qualified, [*MONTHLY_AMOUNTS, *LOAD_ORDER])
-    if next_batch(spark, fact_path) > 0:
-        stored = spark.read.schema(changes.schema).parquet(fact_path)
-        stored = stored.select(F.struct(*BANK_KEY).alias("stored_key"), F.struct(*LOAD_ORDER).alias("stored_load"))
-        is_outdated = (F.struct(*BANK_KEY) == F.col("stored_key")) & (F.struct(*LOAD_ORDER) <= F.col("stored_load"))
-        changes = changes.join(stored, is_outdated, "left_anti")
-    return publish_table(
-        changes.sortWithinPartitions("report_date"),
-        f"{fact_path}/batch={batch}",
-        key=BANK_KEY,
-        required=MONTHLY_FACT_COLUMNS,
-        checks={"period_end": F.col("report_date") == F.last_day("report_date")},
-        rejected=unreadable.unionByName(unqualified, allowMissingColumns=True),
-    )
+    changes = delivered = facts.current_rows(qualified, [*MONTHLY_AMOUNTS, *LOAD_ORDER])
+    try:
+        if batch > 0:
+            load = F.struct(*LOAD_ORDER)
+            stored = replaced_rows(delivered.persist(), fact_path, batch).select(*BANK_KEY, load.alias("stored_load"))
+            is_newer = F.isnull("stored_load") | (load > F.col("stored_load"))
+            changes = delivered.join(stored, BANK_KEY, "left").where(is_newer).drop("stored_load")
+        return publish_table(
+            changes.sortWithinPartitions("report_date"),
+            f"{fact_path}/batch={batch}",
+            key=BANK_KEY,
+            required=MONTHLY_FACT_COLUMNS,
+            checks={"period_end": F.col("report_date") == F.last_day("report_date")},
+            rejected=unreadable.unionByName(unqualified, allowMissingColumns=True),
+        )
+    finally:
+        delivered.unpersist()
 
 
 def refresh_monthly_fact(

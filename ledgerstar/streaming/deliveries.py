@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.conversions import AMOUNT, RATIO, cell_text, panel_date, to_number
+from ledgerstar.functions.conversions import AMOUNT, AMOUNT_TOTAL, RATIO, cell_text, panel_date, to_number
 from ledgerstar.layout import (
     BANK_MAPPING,
     CAPITAL_AMOUNTS,
@@ -23,9 +23,8 @@ from ledgerstar.layout import (
     SOURCE_MANIFEST,
     WORKBOOK_FILES,
 )
-from ledgerstar.operators.publishing import is_published, publish_table, scratch_folder
-from ledgerstar.plans.facts import current_rows
-from ledgerstar.plans.warehouse import merge_monthly_rows
+from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder
+from ledgerstar.plans.warehouse import merge_monthly_rows, replaced_rows
 from ledgerstar.sources.workbooks import range_rows, read_ranges
 
 FILES_PER_BATCH = 10_000
@@ -55,7 +54,7 @@ def stream_workbook_intake(
         if is_published(spark, f"{log_path}/batch={batch}"):
             return
         manifest = files.sparkSession.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
-        names = files.select("file_name")
+        names = files.select("file_name").persist()
         blocks = read_ranges(files, manifest.join(names, "file_name", "left_semi")).persist()
         try:
             if not is_published(spark, f"{cells_path}/batch={batch}"):
@@ -91,6 +90,7 @@ def stream_workbook_intake(
             publish_table(log, f"{log_path}/batch={batch}")
         finally:
             blocks.unpersist()
+            names.unpersist()
 
     query = (
         arrivals.writeStream.foreachBatch(load_batch)
@@ -107,8 +107,9 @@ def stream_monthly_totals(
 ) -> DataFrame:
     """Keep the monthly fact and its all-bank totals current while deliveries and restatements stream in.
 
-    The stored fact is the state. Each micro-batch is merged into it, and the totals of the months that it changed
-    are summed again, so a restatement replaces the earlier amounts whichever of the two arrives first.
+    The stored fact is the state. Each micro-batch is merged into it, so a restatement wins whichever row arrives
+    first. The totals then gain the rows that changed and lose those that these replaced; as amounts are decimals,
+    they never drift. The last batch of ``mart/monthly_totals`` is current.
     """
     warehouse = warehouse or scratch_folder(spark)
     fact_path, totals_path = f"{warehouse}/mart/fact_bank_monthly_live", f"{warehouse}/mart/monthly_totals"
@@ -126,11 +127,15 @@ def stream_monthly_totals(
             mapping = session.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
             merge_monthly_rows(raw, mapping, fact_path, batch)
         if not is_published(session, f"{totals_path}/batch={batch}"):
-            versions = session.read.parquet(fact_path)
-            changed_months = versions.where(F.col("batch") == batch).select("report_date").distinct()
-            fact = current_rows(versions.join(F.broadcast(changed_months), "report_date", "left_semi"), amounts)
-            totals = fact.groupBy("report_date").agg(
-                F.count("*").alias("bank_count"), *[F.sum(amount).alias(amount) for amount in amounts]
+            changes = session.read.parquet(f"{fact_path}/batch={batch}")
+            terms = changes.select("report_date", F.lit(1).alias("bank_count"), *amounts)
+            if batch > 0:
+                replaced = replaced_rows(changes, fact_path, batch)
+                taken_off = replaced.select("report_date", F.lit(-1), *[-F.col(amount) for amount in amounts])
+                terms = terms.union(taken_off).union(session.read.parquet(f"{totals_path}/batch={batch - 1}"))
+            totals = terms.groupBy("report_date").agg(
+                F.sum("bank_count").alias("bank_count"),
+                *[F.sum(amount).cast(AMOUNT_TOTAL).alias(amount) for amount in amounts],
             )
             publish_table(totals, f"{totals_path}/batch={batch}")
 
@@ -142,12 +147,8 @@ def stream_monthly_totals(
     )
     query.awaitTermination()
 
-    return (
-        spark.read.parquet(totals_path)
-        .groupBy("report_date")
-        .agg(*[F.max_by(column, "batch").alias(column) for column in ["bank_count", *amounts]])
-        .withColumn("loan_to_deposit", F.try_divide(F.col("loans_million").cast("double"), "deposits_million"))
-    )
+    totals = spark.read.parquet(f"{totals_path}/batch={next_batch(spark, totals_path) - 1}")
+    return totals.withColumn("loan_to_deposit", F.try_divide(F.col("loans_million").cast("double"), "deposits_million"))
 
 
 def stream_load_quality(

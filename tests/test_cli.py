@@ -12,6 +12,12 @@ def test_job_options_come_from_its_parameters():
     assert arguments.cutoff == datetime(2025, 7, 1, tzinfo=UTC)
 
 
+def test_release_file_changes_only_what_it_names(tmp_path):
+    (tmp_path / "next.toml").write_text("calendar_end = 2027-12-31\nbank_quarters = [2013-03-31, 2026-06-30]\n")
+    release = build_parser().parse_args(["grain_audit", "data", "--release", f"{tmp_path}/next.toml"]).release
+    assert (release.calendar_end.year, release.bank_quarters.periods, release.bank_months.periods) == (2027, 54, 89)
+
+
 def test_result_is_written_and_shown(spark, messy_dir, tmp_path, capsys):
     assert main(["raw_preview", messy_dir, "--count", "3", "--output", f"{tmp_path}/preview"]) == 0
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 3

@@ -8,10 +8,10 @@ import pytest
 
 from ledgerstar.plans import analysis, bank_audits
 from tests.comparison import assert_matches_definition, run_definition
-from tests.tables import mapping_rows, monthly_row, quarterly_row, write_tables
+from tests.tables import add_rows, mapping_rows, monthly_row, quarterly_row, write_tables
 
 
-def test_panel_summary_is_within_five_per_cent(spark, tmp_path):
+def test_panel_summary_is_within_five_per_cent_and_ignores_order_and_repeats(spark, tmp_path):
     sizes = {"2025-11-30": 9000, "2025-12-15": 20000, "2025-12-31": 20000, "2026-01-31": 3}
     rows = [monthly_row(str(number), day) for day, size in sizes.items() for number in range(size)]
     rows += [monthly_row("1", "2026-01-31", abn=" 01 "), monthly_row("1", "2030-01-31", abn=" ")]
@@ -24,6 +24,11 @@ def test_panel_summary_is_within_five_per_cent(spark, tmp_path):
         None: (49004, "2025-11-30", "2026-01-31", pytest.approx(20000, rel=0.05), pytest.approx(29003, rel=0.05)),
     }
 
+    repeated = write_tables(tmp_path / "repeated", raw_bank_monthly=rows[::-1])
+    add_rows(repeated, "raw_bank_monthly", rows[::3])
+    again = bank_audits.approx_panel_summary(spark, repeated).collect()
+    assert {row[0]: row[4:] for row in again} == {row[0]: row[4:] for row in summary}
+
 
 @pytest.fixture(scope="module")
 def many_banks(tmp_path_factory):
