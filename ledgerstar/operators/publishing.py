@@ -63,7 +63,8 @@ def publish_table(
     if key or required:
         violations["null_rows"] = reduce(or_, map(F.isnull, dict.fromkeys([*key, *required])))
 
-    draft_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    _, hidden_folder = _locate(spark, f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    draft_path = f"{hidden_folder.toString()}/table"
     _, draft = _locate(spark, draft_path)
     try:
         rows.write.parquet(draft_path)
@@ -78,9 +79,8 @@ def publish_table(
             rejected.write.parquet(f"{draft_path}/{QUARANTINE}")
         if file_system.exists(target) or not file_system.rename(draft, target):
             raise OSError(f"could not move {draft_path} to {path}")
-    except Exception:
-        file_system.delete(draft, True)
-        raise
+    finally:
+        file_system.delete(hidden_folder, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 

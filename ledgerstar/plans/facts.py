@@ -360,20 +360,20 @@ def fact_macro_monthly(
         rates, cpi = type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted
 
     # Both the fact and its quarantine need the dates, and finding them takes a pass over all bank rows.
-    months = bank_fact.select("report_date").distinct().persist()
-    try:
-        aligned, refused = align_macro_monthly(months, rates, cpi)
-        return publish_table(
-            aligned.hint("rebalance"),
-            f"{warehouse}/mart/fact_macro_monthly",
-            key=["report_date"],
-            required=list(RATE_SERIES),
-            checks={"period_end": F.col("report_date") == F.last_day("report_date")},
-            rejected=refused.hint("rebalance"),
-            strict=strict,
-        )
-    finally:
-        months.unpersist()
+    months_path = f"{scratch_folder(spark)}/months"
+    bank_fact.select("report_date").distinct().write.parquet(months_path)
+    months = spark.read.schema("report_date date").parquet(months_path)
+
+    aligned, refused = align_macro_monthly(months, rates, cpi)
+    return publish_table(
+        aligned,
+        f"{warehouse}/mart/fact_macro_monthly",
+        key=["report_date"],
+        required=list(RATE_SERIES),
+        checks={"period_end": F.col("report_date") == F.last_day("report_date")},
+        rejected=refused,
+        strict=strict,
+    )
 
 
 def fact_macro_quarterly(
@@ -393,20 +393,20 @@ def fact_macro_quarterly(
         rates, cpi = type_rates(raw_rates).accepted, type_cpi_quarterly(raw_cpi).accepted
 
     # Both the fact and its quarantine need the dates, and finding them takes a pass over all bank rows.
-    quarters = bank_fact.select("report_date").distinct().persist()
-    try:
-        aligned, refused = align_macro_quarterly(quarters, rates, cpi)
-        return publish_table(
-            aligned.hint("rebalance"),
-            f"{warehouse}/mart/fact_macro_quarterly",
-            key=["report_date"],
-            required=list(CPI_QUARTERLY_SERIES),
-            checks={"period_end": F.col("report_date") == period_end("report_date", QUARTER)},
-            rejected=refused.hint("rebalance"),
-            strict=strict,
-        )
-    finally:
-        quarters.unpersist()
+    quarters_path = f"{scratch_folder(spark)}/quarters"
+    bank_fact.select("report_date").distinct().write.parquet(quarters_path)
+    quarters = spark.read.schema("report_date date").parquet(quarters_path)
+
+    aligned, refused = align_macro_quarterly(quarters, rates, cpi)
+    return publish_table(
+        aligned,
+        f"{warehouse}/mart/fact_macro_quarterly",
+        key=["report_date"],
+        required=list(CPI_QUARTERLY_SERIES),
+        checks={"period_end": F.col("report_date") == period_end("report_date", QUARTER)},
+        rejected=refused,
+        strict=strict,
+    )
 
 
 # The whole model

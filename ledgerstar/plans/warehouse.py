@@ -100,51 +100,45 @@ def serving_export(
 ) -> DataFrame:
     """Export the six model tables in reporting types, and verify that no row or missing value changed on the way.
 
-    Ratios, rates and indexes become doubles; amounts stay exact. A table is taken from ``warehouse`` if it has been
-    built there, and derived from the raw tables otherwise. The result has one row per exported column.
+    Ratios, rates and indexes become doubles; amounts stay exact. The model is the one stored in ``warehouse``, or
+    without one it is derived from the raw tables. The result has one row per exported column.
     """
-    warehouse = warehouse or scratch_folder(spark)
-    model = facts.star_schema(spark, data_dir, release)
-    for name, layer in MODEL_LAYERS.items():
-        path = f"{warehouse}/{layer}/{name}"
-        model[name] = spark.read.parquet(path) if is_published(spark, path) else model[name].persist()
-
-    try:
-        profiles = []
-        for name, table in model.items():
-            doubles = {column: F.col(column).cast("double") for column, kind in table.dtypes if kind == RATIO}
-            exported = publish_table(table.withColumns(doubles), f"{warehouse}/serving/{name}")
-
-            is_export = F.col("is_export")
-            both = exported.withColumn("is_export", F.lit(True)).union(table.withColumn("is_export", F.lit(False)))
-            columns = [
-                F.struct(
-                    F.lit(column).alias("column_name"),
-                    F.lit(kind).alias("data_type"),
-                    F.count_if(F.isnull(column) & is_export).alias("null_count"),
-                    F.count_if(F.isnull(column) & ~is_export).alias("model_nulls"),
-                )
-                for column, kind in exported.dtypes
-            ]
-            profile = both.agg(
-                F.lit(name).alias("table_name"),
-                F.count_if(is_export).alias("row_count"),
-                F.count_if(~is_export).alias("model_rows"),
-                F.array(*columns).alias("columns"),
+    if warehouse:
+        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+    else:
+        model, warehouse = facts.star_schema(spark, data_dir, release), scratch_folder(spark)
+
+    profiles = []
+    for name, table in model.items():
+        doubles = {column: F.col(column).cast("double") for column, kind in table.dtypes if kind == RATIO}
+        exported = publish_table(table.withColumns(doubles), f"{warehouse}/serving/{name}")
+
+        is_export = F.col("is_export")
+        both = exported.withColumn("is_export", F.lit(True)).union(table.withColumn("is_export", F.lit(False)))
+        columns = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.count_if(F.isnull(column) & is_export).alias("null_count"),
+                F.count_if(F.isnull(column) & ~is_export).alias("model_nulls"),
             )
-            profiles.append(profile)
-
-        unchanged = (F.col("row_count") == F.col("model_rows")) & (F.col("null_count") == F.col("model_nulls"))
-        report = (
-            reduce(DataFrame.unionByName, profiles)
-            .select("*", F.inline("columns"))
-            .withColumn("status", F.when(unchanged, "PASS").otherwise("FAIL"))
-            .select("table_name", "column_name", "data_type", "row_count", "null_count", "status")
+            for column, kind in exported.dtypes
+        ]
+        profile = both.agg(
+            F.lit(name).alias("table_name"),
+            F.count_if(is_export).alias("row_count"),
+            F.count_if(~is_export).alias("model_rows"),
+            F.array(*columns).alias("columns"),
         )
-        return publish_table(report, f"{warehouse}/reports/serving_export")
-    finally:
-        for table in model.values():
-            table.unpersist()
+        profiles.append(profile)
+
+    unchanged = (F.col("row_count") == F.col("model_rows")) & (F.col("null_count") == F.col("model_nulls"))
+    return (
+        reduce(DataFrame.unionByName, profiles)
+        .select("*", F.inline("columns"))
+        .withColumn("status", F.when(unchanged, "PASS").otherwise("FAIL"))
+        .select("table_name", "column_name", "data_type", "row_count", "null_count", "status")
+    )
 
 
 # Loads into an existing fact
@@ -242,23 +236,24 @@ def merge_monthly_rows(raw: DataFrame, mapping: DataFrame, fact_path: str, batch
     """
     staged, unreadable = staging.type_bank_monthly(raw, mapping.distinct())
     qualified, unqualified = facts.qualify_rows(staged, MONTHLY_FACT_COLUMNS, MONTH)
-    changes = delivered = facts.current_rows(qualified, [*MONTHLY_AMOUNTS, *LOAD_ORDER])
-    try:
-        if batch > 0:
-            load = F.struct(*LOAD_ORDER)
-            stored = replaced_rows(delivered.persist(), fact_path, batch).select(*BANK_KEY, load.alias("stored_load"))
-            is_newer = F.isnull("stored_load") | (load > F.col("stored_load"))
-            changes = delivered.join(stored, BANK_KEY, "left").where(is_newer).drop("stored_load")
-        return publish_table(
-            changes.sortWithinPartitions("report_date"),
-            f"{fact_path}/batch={batch}",
-            key=BANK_KEY,
-            required=MONTHLY_FACT_COLUMNS,
-            checks={"period_end": F.col("report_date") == F.last_day("report_date")},
-            rejected=unreadable.unionByName(unqualified, allowMissingColumns=True),
-        )
-    finally:
-        delivered.unpersist()
+    changes = facts.current_rows(qualified, [*MONTHLY_AMOUNTS, *LOAD_ORDER])
+    if batch > 0:
+        delivered_path = f"{scratch_folder(raw.sparkSession)}/delivered"
+        changes.write.parquet(delivered_path)
+        delivered = raw.sparkSession.read.schema(changes.schema).parquet(delivered_path)
+
+        load = F.struct(*LOAD_ORDER)
+        stored = replaced_rows(delivered, fact_path, batch).select(*BANK_KEY, load.alias("stored_load"))
+        is_newer = F.isnull("stored_load") | (load > F.col("stored_load"))
+        changes = delivered.join(stored, BANK_KEY, "left").where(is_newer).drop("stored_load")
+    return publish_table(
+        changes.sortWithinPartitions("report_date"),
+        f"{fact_path}/batch={batch}",
+        key=BANK_KEY,
+        required=MONTHLY_FACT_COLUMNS,
+        checks={"period_end": F.col("report_date") == F.last_day("report_date")},
+        rejected=unreadable.unionByName(unqualified, allowMissingColumns=True),
+    )
 
 
 def refresh_monthly_fact(

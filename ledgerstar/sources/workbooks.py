@@ -56,7 +56,7 @@ SERIES_DATE_HEADER = "Series ID"
 RANGE_PATTERN = r"\A([A-Z]{1,3})([1-9][0-9]{0,6}):([A-Z]{1,3})([1-9][0-9]{0,6})\z"
 CELLS_PER_BLOCK = 20_000
 BLOCKS_PER_BATCH = 64
-BLOCK_SCHEMA = pa.schema(
+ARROW_BLOCKS = pa.schema(
     {
         "file_name": pa.string(),
         "sheet": pa.string(),
@@ -70,6 +70,8 @@ BLOCK_SCHEMA = pa.schema(
         "rows": pa.list_(pa.list_(pa.string())),
     }
 )
+BLOCKS = from_arrow_schema(ARROW_BLOCKS)
+
 # What cut-off, encrypted or otherwise damaged archives and XML parts raise.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -189,7 +191,7 @@ def _entry_blocks(entry: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
 def _decode_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (block for batch in batches for entry in batch.to_pylist() for block in _entry_blocks(entry))
     for some_blocks in batched(blocks, BLOCKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(some_blocks, BLOCK_SCHEMA)
+        yield pa.RecordBatch.from_pylist(some_blocks, ARROW_BLOCKS)
 
 
 # Files and ranges as DataFrames
@@ -245,11 +247,9 @@ def read_ranges(files: DataFrame, manifest: DataFrame, verify_digests: bool = Fa
     if verify_digests:
         is_changed = F.lower("sha256") != F.sha2("content", 256)
         reason = reason.when(F.isnull("sha256"), "UNPINNED").when(is_changed, "CHANGED")
-    # Unzipping costs far more per byte than a shuffle does, so the number of tasks is fixed here instead of being
-    # coalesced by size. The hint keeps Spark from ever broadcasting the file contents.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = files.repartition(tasks, "file_name").join(entries.hint("shuffle_hash"), "file_name", "right")
-    return listed.withColumn("reason", reason).mapInArrow(_decode_entries, from_arrow_schema(BLOCK_SCHEMA))
+    # The hint keeps Spark from ever broadcasting file contents. Its shuffle also sizes the unzipping tasks by bytes.
+    listed = entries.hint("shuffle_hash").join(files, "file_name", "left")
+    return listed.withColumn("reason", reason).mapInArrow(_decode_entries, BLOCKS)
 
 
 def range_rows(blocks: DataFrame) -> DataFrame:
@@ -359,14 +359,15 @@ def load_monthly_workbooks(
     """
     files = read_downloads(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
-    path = f"{warehouse or scratch_folder(spark)}/raw/bank_monthly"
 
-    blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_monthly")).persist()
-    try:
-        unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
-        return publish_table(panel_rows(blocks, MONTHLY_HEADERS), path, rejected=unreadable)
-    finally:
-        blocks.unpersist()
+    # Both the table and its quarantine come from the blocks, so these are stored rather than unzipped twice.
+    scratch = scratch_folder(spark)
+    read_ranges(files, manifest.where(F.col("kind") == "bank_monthly")).write.parquet(f"{scratch}/blocks")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
+
+    unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+    path = f"{warehouse or scratch}/raw/bank_monthly"
+    return publish_table(panel_rows(blocks, MONTHLY_HEADERS), path, rejected=unreadable)
 
 
 def load_quarterly_workbooks(
@@ -375,14 +376,14 @@ def load_quarterly_workbooks(
     """Load the listed range of every quarterly capital and liquidity workbook into one raw text table."""
     files = read_downloads(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
-    path = f"{warehouse or scratch_folder(spark)}/raw/bank_quarterly"
 
-    blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_quarterly")).persist()
-    try:
-        unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
-        return publish_table(panel_rows(blocks, QUARTERLY_HEADERS), path, rejected=unreadable)
-    finally:
-        blocks.unpersist()
+    scratch = scratch_folder(spark)
+    read_ranges(files, manifest.where(F.col("kind") == "bank_quarterly")).write.parquet(f"{scratch}/blocks")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
+
+    unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+    path = f"{warehouse or scratch}/raw/bank_quarterly"
+    return publish_table(panel_rows(blocks, QUARTERLY_HEADERS), path, rejected=unreadable)
 
 
 def load_series_workbooks(
@@ -391,14 +392,14 @@ def load_series_workbooks(
     """Load the rate and price workbooks into one raw text table with a row per cell, since their columns differ."""
     files = read_downloads(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
-    path = f"{warehouse or scratch_folder(spark)}/raw/series_cells"
 
-    blocks = read_ranges(files, manifest.where(F.col("kind").isin(SERIES_KINDS))).persist()
-    try:
-        unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
-        return publish_table(series_cells(blocks), path, rejected=unreadable)
-    finally:
-        blocks.unpersist()
+    scratch = scratch_folder(spark)
+    read_ranges(files, manifest.where(F.col("kind").isin(SERIES_KINDS))).write.parquet(f"{scratch}/blocks")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
+
+    unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+    path = f"{warehouse or scratch}/raw/series_cells"
+    return publish_table(series_cells(blocks), path, rejected=unreadable)
 
 
 def workbooks_to_fact(
@@ -412,19 +413,18 @@ def workbooks_to_fact(
     """
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    warehouse = warehouse or scratch_folder(spark)
+    scratch = scratch_folder(spark)
     raw_path, staging_path, fact_path = (
-        f"{warehouse}/{layer}/verified_bank_monthly" for layer in ["raw", "staging", "mart"]
+        f"{warehouse or scratch}/{layer}/verified_bank_monthly" for layer in ["raw", "staging", "mart"]
     )
 
     if not is_published(spark, raw_path):
         files = read_downloads(spark, data_dir, downloads)
-        blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_monthly"), verify_digests=True).persist()
-        try:
-            refused = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
-            publish_table(panel_rows(blocks, MONTHLY_HEADERS), raw_path, rejected=refused)
-        finally:
-            blocks.unpersist()
+        entries = manifest.where(F.col("kind") == "bank_monthly")
+        read_ranges(files, entries, verify_digests=True).write.parquet(f"{scratch}/blocks")
+        blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
+        refused = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+        publish_table(panel_rows(blocks, MONTHLY_HEADERS), raw_path, rejected=refused)
 
     if not is_published(spark, staging_path):
         staged, unreadable = type_bank_monthly(spark.read.parquet(raw_path), mapping.distinct())
@@ -452,10 +452,9 @@ def source_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
 
     # The blocks give both the rows and the list of readable files, so they are stored rather than decoded again.
-    blocks_path = f"{scratch_folder(spark)}/blocks"
-    blocks = read_ranges(files, manifest.where(F.col("kind") == "bank_monthly")).where(F.isnull("reason"))
-    blocks.write.parquet(blocks_path)
-    blocks = spark.read.schema(blocks.schema).parquet(blocks_path)
+    scratch = scratch_folder(spark)
+    read_ranges(files, manifest.where(F.col("kind") == "bank_monthly")).write.parquet(f"{scratch}/blocks")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks").where(F.isnull("reason"))
 
     readable = blocks.select("file_name")
     stored = raw.select(F.col("source_file").alias("file_name"), *MONTHLY_HEADERS)

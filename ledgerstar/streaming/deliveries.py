@@ -25,7 +25,7 @@ from ledgerstar.layout import (
 )
 from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder
 from ledgerstar.plans.warehouse import merge_monthly_rows, replaced_rows
-from ledgerstar.sources.workbooks import range_rows, read_ranges
+from ledgerstar.sources.workbooks import BLOCKS, range_rows, read_ranges
 
 FILES_PER_BATCH = 10_000
 # A quarterly report is late if it is loaded more than this many days after its date.
@@ -54,43 +54,41 @@ def stream_workbook_intake(
         if is_published(spark, f"{log_path}/batch={batch}"):
             return
         manifest = files.sparkSession.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
-        names = files.select("file_name").persist()
-        blocks = read_ranges(files, manifest.join(names, "file_name", "left_semi")).persist()
-        try:
-            if not is_published(spark, f"{cells_path}/batch={batch}"):
-                cells = range_rows(blocks).select("*", F.posexplode("cells").alias("offset", "raw_value"))
-                filled = cells.where(F.isnotnull("raw_value")).select(
-                    "file_name",
-                    "sheet",
-                    "kind",
-                    "row_no",
-                    (F.col("first_column") + F.col("offset")).alias("column_no"),
-                    F.get("headers", "offset").alias("header"),
-                    "raw_value",
-                )
-                unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
-                publish_table(filled, f"{cells_path}/batch={batch}", rejected=unreadable)
-
-            starts_entry = F.col("rows_before") == 0
-            brought = blocks.groupBy("file_name").agg(
-                F.count_if(starts_entry).alias("entries"),
-                F.count_if(starts_entry & F.isnull("reason")).alias("sheets_loaded"),
-                F.sum(F.array_size("rows")).alias("rows_loaded"),
-                F.sum(F.array_size(F.array_compact(F.flatten("rows")))).alias("cells_loaded"),
+        names, blocks_path = files.select("file_name"), f"{scratch_folder(spark)}/blocks"
+        read_ranges(files, manifest.join(names, "file_name", "left_semi")).write.parquet(blocks_path)
+        blocks = files.sparkSession.read.schema(BLOCKS).parquet(blocks_path)
+
+        if not is_published(spark, f"{cells_path}/batch={batch}"):
+            cells = range_rows(blocks).select("*", F.posexplode("cells").alias("offset", "raw_value"))
+            filled = cells.where(F.isnotnull("raw_value")).select(
+                "file_name",
+                "sheet",
+                "kind",
+                "row_no",
+                (F.col("first_column") + F.col("offset")).alias("column_no"),
+                F.get("headers", "offset").alias("header"),
+                "raw_value",
             )
-            entries, loaded = F.col("entries"), F.col("sheets_loaded")
-            status = (
-                F.when(entries == 0, "UNLISTED")
-                .when(loaded == 0, "FAILED")
-                .when(loaded < entries, "PARTIAL")
-                .otherwise("LOADED")
-            )
-            log = names.join(brought, "file_name", "left").fillna(0)
-            log = log.select("file_name", status.alias("status"), "sheets_loaded", "rows_loaded", "cells_loaded")
-            publish_table(log, f"{log_path}/batch={batch}")
-        finally:
-            blocks.unpersist()
-            names.unpersist()
+            unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+            publish_table(filled, f"{cells_path}/batch={batch}", rejected=unreadable)
+
+        starts_entry = F.col("rows_before") == 0
+        brought = blocks.groupBy("file_name").agg(
+            F.count_if(starts_entry).alias("entries"),
+            F.count_if(starts_entry & F.isnull("reason")).alias("sheets_loaded"),
+            F.sum(F.array_size("rows")).alias("rows_loaded"),
+            F.sum(F.array_size(F.array_compact(F.flatten("rows")))).alias("cells_loaded"),
+        )
+        entries, loaded = F.col("entries"), F.col("sheets_loaded")
+        status = (
+            F.when(entries == 0, "UNLISTED")
+            .when(loaded == 0, "FAILED")
+            .when(loaded < entries, "PARTIAL")
+            .otherwise("LOADED")
+        )
+        log = names.join(brought, "file_name", "left").fillna(0)
+        log = log.select("file_name", status.alias("status"), "sheets_loaded", "rows_loaded", "cells_loaded")
+        publish_table(log, f"{log_path}/batch={batch}")
 
     query = (
         arrivals.writeStream.foreachBatch(load_batch)
