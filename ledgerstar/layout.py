@@ -38,6 +38,13 @@ QUARTERLY_HEADERS = {
     "mlh_ratio": "Average Minimum liquidity holdings ratio (MLH)",
 }
 
+# The published id of each national series that the model uses, which is its header in a workbook.
+NATIONAL_SERIES_IDS = {
+    "rates": {"mm_target": "FIRMMCRT", "mm_interbank": "FIRMMCRI", "mm_bill_3m": "FIRMMBAB90"},
+    "cpi_monthly": {"index_all": "A130393720C", "yoy_all": "A130393721F", "mom_all": "A130393722J"},
+    "cpi_quarterly": {"index_all": "A2325846C", "qoq_all": "A2325850V"},
+}
+
 # Typed columns of the model, each with the raw column that it is read from.
 MONTHLY_AMOUNTS = {
     "assets_million": "assets",

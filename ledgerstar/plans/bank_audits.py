@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerstar.functions.conversions import (
     AMOUNT,
@@ -51,6 +52,40 @@ LINK_SALTS = 256
 # A first look at the panels
 
 
+def raw_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of the bank panels and the mapping as stored, with their types and null counts.
+
+    Every other job reads these tables with a declared schema, under which a column that has gone missing would
+    quietly read as null. So a column fails here if it is declared and absent, or stored in another type.
+    """
+    tables = {
+        "bank_mapping": BANK_MAPPING,
+        "raw_bank_monthly": RAW_BANK_MONTHLY,
+        "raw_bank_quarterly": RAW_BANK_QUARTERLY,
+    }
+    audits = []
+    for name, schema in tables.items():
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        stored_types = dict(stored.dtypes)
+        declared_types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        columns = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(stored_types.get(column)).cast("string").alias("stored_type"),
+                F.lit(declared_types.get(column)).cast("string").alias("declared_type"),
+                F.count("*").alias("row_count"),
+                (F.count_if(F.isnull(f"`{column}`")) if column in stored_types else F.count("*")).alias("null_count"),
+            )
+            for column in declared_types | stored_types
+        ]
+        profile = stored.agg(F.array(*columns).alias("columns"))
+        audits.append(profile.select(F.lit(name).alias("table_name"), F.inline("columns")))
+
+    declared = F.col("declared_type")
+    status = F.when(declared.isNull(), "INFO").when(F.col("stored_type") == declared, "PASS").otherwise("FAIL")
+    return reduce(DataFrame.unionByName, audits).withColumn("status", status)
+
+
 def raw_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the most recently loaded monthly rows exactly as they were delivered."""
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")

@@ -187,6 +187,37 @@ def check_fact_bank_quarterly(
     return check_report(counts, keep=["all_rows", "early_rows"], expected=expected).drop("all_rows", "early_rows")
 
 
+def bank_fact_history(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
+    """Show the history that each bank has in both facts, which names the banks with an incomplete calendar."""
+    if warehouse:
+        monthly = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        quarterly = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        monthly, quarterly = monthly_fact_rows(raw_monthly, mapping), quarterly_fact_rows(raw_quarterly, mapping)
+
+    facts = [
+        ("fact_bank_monthly", monthly, release.bank_months),
+        ("fact_bank_quarterly", quarterly, release.bank_quarters),
+    ]
+    histories = []
+    for name, fact, span in facts:
+        history = fact.groupBy(F.lit(name).alias("table_name"), "bank_code").agg(
+            F.count("*").alias("row_count"),
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            (span.periods - F.count_if(F.col("report_date").between(span.first, span.last))).alias("missing_periods"),
+            F.count_if(~F.col("report_date").between(span.first, span.last)).alias("unexpected_periods"),
+        )
+        histories.append(history)
+    status = F.when((F.col("missing_periods") == 0) & (F.col("unexpected_periods") == 0), "PASS").otherwise("FAIL")
+    return reduce(DataFrame.unionByName, histories).withColumn("status", status)
+
+
 def missing_bank_months(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
@@ -234,7 +265,7 @@ def check_macro_facts(
         model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
         cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
     else:
-        model = star_schema(spark, data_dir, release)
+        model = star_schema(spark, data_dir, release, keys_only=True)
         raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
         cpi_quarterly = type_cpi_quarterly(raw_cpi).accepted
 
@@ -409,7 +440,7 @@ def model_inventory(
     if warehouse:
         model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
     else:
-        model = star_schema(spark, data_dir, release)
+        model = star_schema(spark, data_dir, release, keys_only=True)
 
     inventories = []
     for name, key in MODEL_KEYS.items():
@@ -437,7 +468,7 @@ def relationship_audit(
     if warehouse:
         model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
     else:
-        model = star_schema(spark, data_dir, release)
+        model = star_schema(spark, data_dir, release, keys_only=True)
 
     fact_rows, parent_rows = F.col("fact_rows"), F.col("parent_rows")
     audits = []
@@ -466,7 +497,7 @@ def star_join_audit(
     if warehouse:
         model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
     else:
-        model = star_schema(spark, data_dir, release)
+        model = star_schema(spark, data_dir, release, keys_only=True)
 
     banks = model["dim_bank"].groupBy("bank_code").agg(F.count("*").alias("bank_partners"))
     days = model["dim_date"].groupBy(F.col("calendar_date").alias("report_date")).count()

@@ -412,8 +412,14 @@ def fact_macro_quarterly(
 # The whole model
 
 
-def star_schema(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> dict[str, DataFrame]:
-    """The two dimensions and four facts by name, derived from the raw tables without storing anything."""
+def star_schema(
+    spark: SparkSession, data_dir: str, release: Release = RELEASE, keys_only: bool = False
+) -> dict[str, DataFrame]:
+    """The two dimensions and four facts by name, derived from the raw tables for a job that has no warehouse.
+
+    The macro facts depend on the bank facts, so these are stored in a scratch folder and each panel is parsed once.
+    With ``keys_only`` they hold just the bank and the date, which is all that an audit of the links looks at.
+    """
     raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -422,6 +428,14 @@ def star_schema(spark: SparkSession, data_dir: str, release: Release = RELEASE)
     raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
 
     monthly, quarterly = monthly_fact_rows(raw_monthly, mapping), quarterly_fact_rows(raw_quarterly, mapping)
+    if keys_only:
+        monthly, quarterly = monthly.select(*BANK_KEY), quarterly.select(*BANK_KEY)
+    scratch = scratch_folder(spark)
+    monthly.write.parquet(f"{scratch}/monthly")
+    quarterly.write.parquet(f"{scratch}/quarterly")
+    monthly = spark.read.schema(monthly.schema).parquet(f"{scratch}/monthly")
+    quarterly = spark.read.schema(quarterly.schema).parquet(f"{scratch}/quarterly")
+
     rates = type_rates(raw_rates).accepted
     cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
     cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted

@@ -10,7 +10,7 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import AMOUNT, RATIO, cell_text, panel_date, parsed_once, sheet_date, to_number
@@ -168,20 +168,18 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # National rate and price sheets
 
 
-def _type_series_sheet(raw: DataFrame, report_date: Column, series: Mapping[str, str]) -> Load:
-    values = {f"parsed_{cell}": to_number(cell) for cell in series.values()}
-    parsed = raw.select("*", parsed_once({"parsed_period_raw": report_date, **values}))
-    return _split_readable(parsed, [], {"report_date": "period_raw"}, series)
-
-
 def type_rates(raw: DataFrame) -> Load:
     """Type the three benchmark rates, still in per cent. The sheet is dated on month ends, so no date is moved."""
-    return _type_series_sheet(raw, sheet_date("period_raw"), RATE_SERIES)
+    rates = {f"parsed_{cell}": to_number(cell) for cell in RATE_SERIES.values()}
+    parsed = raw.select("*", parsed_once({"parsed_period_raw": sheet_date("period_raw"), **rates}))
+    return _split_readable(parsed, keep=[], dates={"report_date": "period_raw"}, numbers=RATE_SERIES)
 
 
 def type_cpi_monthly(raw: DataFrame) -> Load:
     """Type the monthly price index and its published changes, and move each date to the end of its month."""
-    return _type_series_sheet(raw, F.last_day(sheet_date("period_raw")), CPI_MONTHLY_SERIES)
+    prices = {f"parsed_{cell}": to_number(cell) for cell in CPI_MONTHLY_SERIES.values()}
+    parsed = raw.select("*", parsed_once({"parsed_period_raw": F.last_day(sheet_date("period_raw")), **prices}))
+    return _split_readable(parsed, keep=[], dates={"report_date": "period_raw"}, numbers=CPI_MONTHLY_SERIES)
 
 
 def type_cpi_quarterly(raw: DataFrame) -> Load:
@@ -189,7 +187,9 @@ def type_cpi_quarterly(raw: DataFrame) -> Load:
 
     A date moves to the end of its month, not of its quarter, so that a label in the wrong month stays visible.
     """
-    return _type_series_sheet(raw, F.last_day(sheet_date("period_raw")), CPI_QUARTERLY_SERIES)
+    prices = {f"parsed_{cell}": to_number(cell) for cell in CPI_QUARTERLY_SERIES.values()}
+    parsed = raw.select("*", parsed_once({"parsed_period_raw": F.last_day(sheet_date("period_raw")), **prices}))
+    return _split_readable(parsed, keep=[], dates={"report_date": "period_raw"}, numbers=CPI_QUARTERLY_SERIES)
 
 
 def stage_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:

@@ -18,6 +18,7 @@ import zipfile
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import batched
 from typing import Any
 from urllib.parse import quote
@@ -38,6 +39,7 @@ from ledgerstar.layout import (
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
     MONTHLY_HEADERS,
+    NATIONAL_SERIES_IDS,
     QUARTER,
     QUARTERLY_HEADERS,
     RAW_BANK_MONTHLY,
@@ -402,6 +404,54 @@ def load_series_workbooks(
     return publish_table(series_cells(blocks), path, rejected=unreadable)
 
 
+def workbooks_to_raw_tables(
+    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load all six kinds of workbook into the raw tables that staging reads, and count the rows of each table.
+
+    Afterwards ``<warehouse>/raw`` is a data folder from which the whole model can be rebuilt. Bank rows are stamped
+    with the time of this load, and numbered by file, sheet and row. The national tables take only those sheets that
+    hold a national series. Entries that cannot be read are listed in ``reports/unreadable_entries``.
+    """
+    files = read_downloads(spark, data_dir, downloads)
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+
+    # The listed range of a category sheet starts at its series ids, but the rows above describe the series.
+    kind, scratch = F.col("kind"), scratch_folder(spark)
+    from_first_row = F.regexp_replace("cell_range", "(?<=[A-Z])[1-9][0-9]*:", "1:")
+    ranges = F.when(kind == "cpi_detail", from_first_row).otherwise(F.col("cell_range"))
+    read_ranges(files, manifest.withColumn("cell_range", ranges)).write.parquet(f"{scratch}/blocks")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
+
+    tables = {"bank_mapping": mapping}
+    for panel, headers in [("bank_monthly", MONTHLY_HEADERS), ("bank_quarterly", QUARTERLY_HEADERS)]:
+        in_order = panel_rows(blocks.where(kind == panel), headers).orderBy("file_name", "sheet", "row_no")
+        tables[f"raw_{panel}"] = in_order.select(
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("file_name").alias("source_file"),
+            F.current_timestamp().alias("loaded_at"),
+            *headers,
+        )
+    for source, series_ids in NATIONAL_SERIES_IDS.items():
+        national = blocks.where((kind == source) & F.arrays_overlap("headers", F.lit(list(series_ids.values()))))
+        columns = {"period_raw": SERIES_DATE_HEADER, **series_ids}
+        tables[f"raw_{source}"] = panel_rows(national, columns).select(*columns)
+
+    sheets = blocks.where((kind == "cpi_detail") & F.isnull("reason"))
+    sheets = sheets.withColumn("workbook", F.regexp_replace("file_name", r"\.xlsx\z", ""))
+    first_rows = sheets.where(F.col("rows_before") == 0).select("workbook", "sheet", "header_row", "headers")
+    tables["raw_cpi_detail"] = range_rows(sheets).select("workbook", "sheet", "row_no", "cells").union(first_rows)
+
+    unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
+    publish_table(unreadable, f"{warehouse or scratch}/reports/unreadable_entries")
+    counts = []
+    for name, rows in tables.items():
+        stored = publish_table(rows, f"{warehouse or scratch}/raw/{name}.parquet")
+        counts.append(stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def workbooks_to_fact(
     spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
 ) -> DataFrame:

@@ -39,3 +39,20 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=7)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Makes a module stop, the first time only, just before it publishes the table whose path has a given end."""
+
+    def arrange(module, path_end):
+        publish, stops = module.publish_table, [ConnectionError("stopped for the test")]
+
+        def publish_or_stop(rows, path, **options):
+            if path.endswith(path_end) and stops:
+                raise stops.pop()
+            return publish(rows, path, **options)
+
+        monkeypatch.setattr(module, "publish_table", publish_or_stop)
+
+    return arrange

@@ -16,18 +16,6 @@ from tests.comparison import assert_matches_definition
 from tests.tables import add_rows, mapping_rows, monthly_row, write_tables
 
 
-def fail_once_at(monkeypatch, module, path_end):
-    """Make ``module`` stop, the first time only, just before it publishes the table whose path has this end."""
-    publish, stops = module.publish_table, [ConnectionError("stopped for the test")]
-
-    def publish_or_stop(rows, path, **options):
-        if path.endswith(path_end) and stops:
-            raise stops.pop()
-        return publish(rows, path, **options)
-
-    monkeypatch.setattr(module, "publish_table", publish_or_stop)
-
-
 def test_deliveries_are_appended_whole_once_or_not_at_all(spark, tmp_path):
     first = [
         monthly_row("A", "2026-01-31", "2026-02-01", source_file="good"),
@@ -54,7 +42,7 @@ def test_deliveries_are_appended_whole_once_or_not_at_all(spark, tmp_path):
     assert sorted(row.report_date for row in stored) == [date(2026, 1, 31), date(2026, 5, 31)]
 
 
-def test_stopped_merge_leaves_the_snapshot_and_repeating_it_changes_nothing(spark, tmp_path, monkeypatch):
+def test_stopped_merge_leaves_the_snapshot_and_repeating_it_changes_nothing(spark, tmp_path, stop_once):
     rows = [
         monthly_row("A", "2025-10-31"),
         monthly_row("A", "2025-11-30"),
@@ -67,7 +55,7 @@ def test_stopped_merge_leaves_the_snapshot_and_repeating_it_changes_nothing(spar
     data = write_tables(tmp_path, bank_mapping=mapping_rows("A"), raw_bank_monthly=rows)
     fact_path = f"{tmp_path}/mart/fact_bank_monthly_merged"
 
-    fail_once_at(monkeypatch, warehouse, "batch=1")
+    stop_once(warehouse, "batch=1")
     with pytest.raises(ConnectionError):
         warehouse.refresh_monthly_fact(spark, data, str(tmp_path))
     assert [row.assets_million for row in spark.read.parquet(fact_path).collect()] == [100, 100]
@@ -88,13 +76,13 @@ def shuffled_parts(data_dir, table, parts):
     return [rows[part::parts] for part in range(parts)]
 
 
-def test_streamed_totals_equal_the_batch_fact_despite_disorder_and_a_stop(spark, messy_dir, tmp_path, monkeypatch):
+def test_streamed_totals_equal_the_batch_fact_despite_disorder_and_a_stop(spark, messy_dir, tmp_path, stop_once):
     (mapping,) = shuffled_parts(messy_dir, "bank_mapping", 1)
     first, second, third = shuffled_parts(messy_dir, "raw_bank_monthly", 3)
     data = write_tables(tmp_path, bank_mapping=mapping, raw_bank_monthly=first)
     add_rows(data, "raw_bank_monthly", second)
 
-    fail_once_at(monkeypatch, deliveries, "monthly_totals/batch=1")
+    stop_once(deliveries, "monthly_totals/batch=1")
     with pytest.raises(Exception, match="stopped for the test"):
         deliveries.stream_monthly_totals(spark, data, str(tmp_path), files_per_batch=1)
     add_rows(data, "raw_bank_monthly", third)

@@ -4,12 +4,13 @@ import shutil
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.layout import MONTH, QUARTER, Release, Span
-from ledgerstar.plans import fact_checks, facts, staging_checks, warehouse
+from ledgerstar.plans import bank_audits, fact_checks, facts, staging_checks, warehouse
 from tests.tables import mapping_rows, monthly_row, quarterly_row, rate_row, serial, write_tables
 
 MONTHS = ["2026-01-31", "2026-02-28", "2026-03-31"]
@@ -101,6 +102,7 @@ def test_sound_model_passes_every_stored_report(spark, built):
         staging_checks.date_key_coverage,
         fact_checks.check_fact_bank_monthly,
         fact_checks.check_fact_bank_quarterly,
+        fact_checks.bank_fact_history,
         fact_checks.check_macro_facts,
     ],
 )
@@ -108,6 +110,21 @@ def test_sound_tables_pass(spark, data, job):
     assert {row.status for row in job(spark, data, release=RELEASE).collect()} - {"INFO"} == {"PASS"}
 
 
+def test_schema_audit_fails_lost_and_retyped_columns(spark, data, tmp_path):
+    shutil.copytree(data, tmp_path / "data", ignore=shutil.ignore_patterns("bank_mapping.parquet"))
+    drifted = pa.table({"bank_code": ["A", None], "bank_abn": [1, 2], "bank.name": ["Bank A", "Bank B"]})
+    pq.write_table(drifted, tmp_path / "data/bank_mapping.parquet")
+    audit = bank_audits.raw_schema_audit(spark, f"{tmp_path}/data").collect()
+    assert [row[1:] for row in audit if row.table_name == "bank_mapping"] == [
+        ("bank_code", "string", "string", 2, 1, "PASS"),
+        ("bank_abn", "bigint", "string", 2, 0, "FAIL"),
+        ("bank_name", None, "string", 2, 2, "FAIL"),
+        ("bank.name", "string", None, 2, 0, "INFO"),
+    ]
+    assert [row.status for row in audit if row.table_name != "bank_mapping"] == ["PASS"] * 34
+    assert ("raw_bank_monthly", "footnote", "string", "string", 6, 6, "PASS") in audit
+
+
 def test_damaged_quarterly_fact_trips_its_checks(spark, data, damaged):
     stray_values = {
         "bank_code": "UNKNOWN",

@@ -12,12 +12,22 @@ from itertools import zip_longest
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerstar.layout import MONTHLY_HEADERS, QUARTERLY_HEADERS
+from ledgerstar.layout import MONTHLY_HEADERS, NATIONAL_SERIES_IDS, QUARTERLY_HEADERS
 from ledgerstar.operators.publishing import QUARANTINE
+from ledgerstar.plans.reports import measure_table
+from ledgerstar.plans.staging import stage_cpi_detail
 from ledgerstar.sources import workbooks
 from ledgerstar.streaming import deliveries
-from tests.tables import add_rows, column_letters, mapping_rows, monthly_row, serial, workbook, write_tables
-from tests.test_increments import fail_once_at
+from tests.tables import (
+    add_rows,
+    column_letters,
+    mapping_rows,
+    monthly_row,
+    quarterly_row,
+    serial,
+    workbook,
+    write_tables,
+)
 
 
 def entry(file_name, cell_range, kind="bank_monthly", sheet="Data", sha256=None):
@@ -128,11 +138,11 @@ def test_series_load_keeps_empty_cells_and_lists_unreadable_entries(spark, fault
     assert dict(reasons.collect()) == {"NO_FILE": 1, "NOT_WORKBOOK": 4, "NO_SHEET": 1, "BAD_RANGE": 2}
 
 
-def test_intake_logs_and_loads_each_file_once_across_a_stop(spark, faulty, tmp_path, monkeypatch):
+def test_intake_logs_and_loads_each_file_once_across_a_stop(spark, faulty, tmp_path, stop_once):
     files = pq.read_table(f"{faulty}/workbook_files.parquet").to_pylist()
     manifest = pq.read_table(f"{faulty}/source_manifest.parquet").to_pylist()
     data = write_tables(tmp_path, workbook_files=files[:1], source_manifest=manifest)
-    fail_once_at(monkeypatch, deliveries, "workbook_intake/batch=0")
+    stop_once(deliveries, "workbook_intake/batch=0")
     with pytest.raises(Exception, match="stopped for the test"):
         deliveries.stream_workbook_intake(spark, data, str(tmp_path))
     add_rows(data, "workbook_files", files[1:])
@@ -148,7 +158,7 @@ def test_intake_logs_and_loads_each_file_once_across_a_stop(spark, faulty, tmp_p
     assert sorted(cells.collect()) == [(name, *cell) for name in ["sound", "whole"] for cell in filled]
 
 
-def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark, tmp_path, monkeypatch):
+def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark, tmp_path, stop_once):
     files = {
         "1": monthly_workbook(monthly_row("A", "2026-06-30", assets="1"), monthly_row("A", "2026-07-31", assets="2")),
         "2": monthly_workbook(*[monthly_row("A", "2026-07-31", assets=text) for text in ["3", "4", "n/a", None]]),
@@ -162,7 +172,7 @@ def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark,
     data = write_tables(
         tmp_path, workbook_files=archived(files), source_manifest=manifest * 2, bank_mapping=mapping_rows("A", "A")
     )
-    fail_once_at(monkeypatch, workbooks, "staging/verified_bank_monthly")
+    stop_once(workbooks, "staging/verified_bank_monthly")
     with pytest.raises(ConnectionError):
         workbooks.workbooks_to_fact(spark, data, warehouse=str(tmp_path))
 
@@ -181,6 +191,43 @@ def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark,
     }
 
 
+def test_whole_model_can_be_built_from_downloaded_workbooks(spark, tmp_path):
+    def series_workbook(source, *rows):
+        return workbook({"Data": [["Series ID", *NATIONAL_SERIES_IDS[source].values()], *rows]})
+
+    quarterly = quarterly_row("A", "2026-03-31", rwa="7000")
+    category_headers = [[None, "Index ; All items ; Here ;"], ["Unit", "Index Numbers"], *[[]] * 7, ["Series ID", "S1"]]
+    downloads = {
+        ("bank_monthly", "A1:M3"): monthly_workbook(*[monthly_row("A", "2026-03-31", assets=n) for n in ["1", "2000"]]),
+        ("bank_quarterly", "A1:O2"): workbook(
+            {"Data": [list(QUARTERLY_HEADERS.values()), [quarterly.get(column) for column in QUARTERLY_HEADERS]]}
+        ),
+        ("rates", "A1:D2"): series_workbook("rates", [serial("2026-03-31"), "4.35", "4.3", "4.5"]),
+        ("rates", "A1:B2"): workbook({"Data": [["Series ID", "REGIONAL"], [serial("2026-03-31"), "9"]]}),
+        ("cpi_monthly", "A1:D2"): series_workbook("cpi_monthly", [serial("2026-03-01"), "101", "3.5", "0.2"]),
+        ("cpi_quarterly", "A1:C2"): series_workbook("cpi_quarterly", [serial("2026-03-01"), "101", "0.9"]),
+        ("cpi_detail", "A10:B11"): workbook({"Data": [*category_headers, [serial("2026-03-01"), "101"]]}),
+    }
+    data = write_tables(
+        tmp_path,
+        bank_mapping=mapping_rows("A"),
+        workbook_files=archived({f"{number}.xlsx": content for number, content in enumerate(downloads.values())}),
+        source_manifest=[entry(f"{number}.xlsx", cells, kind) for number, (kind, cells) in enumerate(downloads)],
+    )
+    assert dict(workbooks.workbooks_to_raw_tables(spark, data, warehouse=str(tmp_path)).collect()) == {
+        **dict.fromkeys(["bank_mapping", "raw_bank_quarterly", "raw_rates", "raw_cpi_monthly", "raw_cpi_quarterly"], 1),
+        "raw_bank_monthly": 2,
+        "raw_cpi_detail": 11,
+    }
+    measures = measure_table(spark, f"{tmp_path}/raw")
+    assert measures.select("total_assets", "risk_weighted_assets", "cash_rate_target", "cpi_yoy").collect() == [
+        (2, 7, 0.0435, 0.035)
+    ]
+    assert stage_cpi_detail(spark, f"{tmp_path}/raw").collect() == [
+        ("6", date(2026, 3, 31), "S1", "All items", "cpi_index", "Index Numbers", "Data", 101)
+    ]
+
+
 def test_rebuild_check_counts_copies_and_tells_null_from_empty_text(spark, tmp_path):
     row = monthly_row("A", "2026-07-31")
     files = {
