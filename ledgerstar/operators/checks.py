@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import cell_text, period_number
 
+SOUND_STATUSES = ["PASS", "INFO", "MATCH", "LOADED"]
+
 
 class ChecksFailed(Exception):
     """A report that had to be clean holds failed checks."""
@@ -128,8 +130,13 @@ def check_report(
 
 
 def require_pass(report: DataFrame) -> None:
-    """Raise ``ChecksFailed`` if a row of the report has the status FAIL or a positive ``issue_count``."""
-    failed = report.where(F.col("issue_count") > 0 if "issue_count" in report.columns else F.col("status") == "FAIL")
+    """Raise ``ChecksFailed`` if a row of the report has a positive ``issue_count`` or a status that names a fault."""
+    if "issue_count" in report.columns:
+        failed = report.where(F.col("issue_count") > 0)
+    elif "status" in report.columns:
+        failed = report.where(~F.col("status").isin(SOUND_STATUSES))
+    else:
+        raise ValueError("this result has no checks to pass: it has neither a status nor an issue count")
     examples = failed.take(10)
     if examples:
         raise ChecksFailed("; ".join(str(row.asDict()) for row in examples))

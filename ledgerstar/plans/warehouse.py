@@ -171,8 +171,10 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     owners = claims.groupBy(*BANK_KEY).agg(F.min_by("source_file", F.struct("rank", *LOAD_ORDER)).alias("source_file"))
 
     on_month_end = F.col("report_date") == F.last_day("report_date")
+    # Everything known about a delivery is stacked and counted in one go, which keeps those without staged rows.
     findings = [
         raw.select("source_file"),
+        stored.select("source_file", F.lit(True).alias("is_stored")),
         unreadable.select("source_file", F.lit(True).alias("is_unreadable")),
         owners.select("source_file", F.lit(True).alias("owns_key")),
         staged.select(
@@ -192,6 +194,7 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
             F.count_if("has_null").alias("null_rows"),
             F.count_if(~F.col("on_month_end")).alias("non_month_end_rows"),
             F.greatest(F.count_if("has_key") - F.count("owns_key"), F.lit(0)).alias("repeated_key_rows"),
+            (F.count("is_stored") == 0).alias("is_new"),
         )
         .withColumn("verdict", F.when(faults == 0, "ACCEPTED").otherwise("REFUSED"))
     )
@@ -199,7 +202,7 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     verdicts = spark.read.parquet(f"{scratch}/verdicts")
 
     is_accepted = F.col("verdict") == "ACCEPTED"
-    new_files = verdicts.where(is_accepted).join(stored.select("source_file").distinct(), "source_file", "left_anti")
+    new_files = verdicts.where(is_accepted & F.col("is_new"))
     publish_table(
         staged.join(new_files, "source_file", "left_semi"),
         f"{fact_path}/batch={batch}",
@@ -209,7 +212,7 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
         rejected=verdicts.where(~is_accepted).withColumnRenamed("verdict", "reason"),
     )
     held = spark.read.parquet(fact_path).groupBy("source_file").agg(F.count("*").alias("stored_rows"))
-    return verdicts.join(held, "source_file", "left").fillna({"stored_rows": 0})
+    return verdicts.drop("is_new").join(held, "source_file", "left").fillna({"stored_rows": 0})
 
 
 def replaced_rows(changes: DataFrame, fact_path: str, batch: int) -> DataFrame:

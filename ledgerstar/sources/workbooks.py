@@ -5,15 +5,13 @@ That is the only step that runs in Python. Cells come out as the text that the f
 carry their headers, so matching headers and reshaping need no further shuffle. A damaged file is a finding and
 never stops the others.
 
-The loads read the files in the folder ``downloads``. Without one, they restore the archived downloads to a
-scratch folder first, so that replaying the archive takes the same path as a live load.
+Checks and loads read the files in the folder ``downloads``. Without one, they read the archive of past downloads.
 """
 
 import io
 import lzma
 import posixpath
 import sys
-import uuid
 import zipfile
 import zlib
 from collections import defaultdict
@@ -21,13 +19,11 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from itertools import batched
 from typing import Any
-from urllib.parse import quote
 from xml.etree import ElementTree
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -199,32 +195,15 @@ def _decode_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 # Files and ranges as DataFrames
 
 
-def read_downloads(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
-    """The ``file_name`` and ``content`` of each file in ``downloads``, or in a restored copy of the archive."""
-    folder = downloads or scratch_folder(spark)
-    if not downloads:
-
-        def restore(archived: Iterable[Row]) -> None:
-            file_system, root = pyarrow.fs.FileSystem.from_uri(quote(folder, safe="/:@"))
-            for file_name, content in archived:
-                # Escaping keeps any archived name inside the folder and visible to Spark. Writing under another
-                # name first keeps a retried task from exposing half a file.
-                escaped = quote(file_name, safe="").replace(".", "%2E").replace("_", "%5F")
-                unfinished = f"{root}/_{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished, compression=None) as output:
-                    output.write(content)
-                file_system.move(unfinished, f"{root}/{escaped}")
-
-        spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet").foreachPartition(restore)
-
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``content`` of every file in a folder, but for those hidden by a leading ``.`` or ``_``."""
     scan = spark.read.format("binaryFile").load(folder)
     files = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     # The scan skips empty files, yet an empty download is a finding. The listing that it is planned from has them.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     listed_name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
     empty = listing.select(listed_name.alias("file_name")).join(files.select("file_name"), "file_name", "left_anti")
-    files = files.union(empty.withColumn("content", F.lit(b"")))
-    return files if downloads else files.withColumn("file_name", F.url_decode("file_name"))
+    return files.union(empty.withColumn("content", F.lit(b"")))
 
 
 def read_ranges(files: DataFrame, manifest: DataFrame, verify_digests: bool = False) -> DataFrame:
@@ -294,7 +273,10 @@ def source_fingerprints(spark: SparkSession, data_dir: str, downloads: str | Non
 
     Contents are digested where they are read; only the digests are shuffled.
     """
-    files = read_downloads(spark, data_dir, downloads)
+    if downloads:
+        files = read_downloads(spark, downloads)
+    else:
+        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     found = files.select(
@@ -324,7 +306,7 @@ def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: str | No
     columns pass, because loads find their columns by name.
     """
     if downloads:
-        files = read_downloads(spark, data_dir, downloads)
+        files = read_downloads(spark, downloads)
     else:
         files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
@@ -353,13 +335,16 @@ def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: str | No
 
 
 def load_monthly_workbooks(
-    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Load the listed range of every monthly balance workbook into one raw text table.
 
     Entries that cannot be read are listed, with the reason, in the table's quarantine.
     """
-    files = read_downloads(spark, data_dir, downloads)
+    if downloads:
+        files = read_downloads(spark, downloads)
+    else:
+        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     # Both the table and its quarantine come from the blocks, so these are stored rather than unzipped twice.
@@ -373,10 +358,13 @@ def load_monthly_workbooks(
 
 
 def load_quarterly_workbooks(
-    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Load the listed range of every quarterly capital and liquidity workbook into one raw text table."""
-    files = read_downloads(spark, data_dir, downloads)
+    if downloads:
+        files = read_downloads(spark, downloads)
+    else:
+        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     scratch = scratch_folder(spark)
@@ -389,10 +377,13 @@ def load_quarterly_workbooks(
 
 
 def load_series_workbooks(
-    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Load the rate and price workbooks into one raw text table with a row per cell, since their columns differ."""
-    files = read_downloads(spark, data_dir, downloads)
+    if downloads:
+        files = read_downloads(spark, downloads)
+    else:
+        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     scratch = scratch_folder(spark)
@@ -405,7 +396,7 @@ def load_series_workbooks(
 
 
 def workbooks_to_raw_tables(
-    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Load all six kinds of workbook into the raw tables that staging reads, and count the rows of each table.
 
@@ -413,7 +404,10 @@ def workbooks_to_raw_tables(
     with the time of this load, and numbered by file, sheet and row. The national tables take only those sheets that
     hold a national series. Entries that cannot be read are listed in ``reports/unreadable_entries``.
     """
-    files = read_downloads(spark, data_dir, downloads)
+    if downloads:
+        files = read_downloads(spark, downloads)
+    else:
+        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
 
@@ -453,7 +447,7 @@ def workbooks_to_raw_tables(
 
 
 def workbooks_to_fact(
-    spark: SparkSession, data_dir: str, downloads: str | None = None, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Go from downloaded monthly workbooks to a checked bank fact, trusting only files that match their digest.
 
@@ -469,7 +463,10 @@ def workbooks_to_fact(
     )
 
     if not is_published(spark, raw_path):
-        files = read_downloads(spark, data_dir, downloads)
+        if downloads:
+            files = read_downloads(spark, downloads)
+        else:
+            files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
         entries = manifest.where(F.col("kind") == "bank_monthly")
         read_ranges(files, entries, verify_digests=True).write.parquet(f"{scratch}/blocks")
         blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")

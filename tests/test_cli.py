@@ -29,3 +29,5 @@ def test_refused_load_and_failed_gate_exit_with_one(spark, messy_dir, capsys):
     assert "BAD_NUMBER" in capsys.readouterr().err
     assert main(["audit_quarterly_dates", messy_dir, "--require-pass"]) == 1
     assert "invalid_period_dates" in capsys.readouterr().err
+    assert main(["workbook_schema_gate", messy_dir, "--require-pass"]) == 1
+    assert "NOT_WORKBOOK" in capsys.readouterr().err

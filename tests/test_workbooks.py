@@ -79,7 +79,20 @@ def test_long_sheets_in_a_folder_survive_the_round_trip(spark, tmp_path):
         expected += [(f"q {number}%20.xlsx", "Data", row_no, *row) for row_no, row in enumerate(rows, start=2)]
     manifest = [entry(f"q {number}%20.xlsx", f"A1:O{number * 600 + 1}", "bank_quarterly") for number in range(6)]
     data = write_tables(tmp_path, source_manifest=manifest)
-    assert sorted(workbooks.load_quarterly_workbooks(spark, data, str(downloads)).collect()) == expected
+    assert sorted(workbooks.load_quarterly_workbooks(spark, data, downloads=str(downloads)).collect()) == expected
+
+
+def test_empty_download_in_a_folder_is_found_and_not_taken_for_an_absent_one(spark, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    (downloads / "cut off+%41.xlsx").touch()
+    data = write_tables(tmp_path, source_manifest=[entry("cut off+%41.xlsx", "A1:B2"), entry("gone.xlsx", "A1:B2")])
+    assert sorted(workbooks.source_fingerprints(spark, data, str(downloads)).collect()) == [
+        ("cut off+%41.xlsx", 0, hashlib.sha256(b"").hexdigest(), "UNPINNED"),
+        ("gone.xlsx", None, None, "MISSING"),
+    ]
+    gate = workbooks.workbook_schema_gate(spark, data, str(downloads))
+    assert [row.status for row in sorted(gate.collect())] == ["NOT_WORKBOOK", "NO_FILE"]
 
 
 @pytest.fixture(scope="module")
