@@ -58,6 +58,7 @@ def _with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     numbered.write.parquet(path)
     numbered = spark.read.schema(numbered.schema).parquet(path)
 
+    # The window and the broadcast hold one row per partition of the sort.
     ranges = numbered.groupBy("range_no").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     last_position = F.sum("size").over(Window.orderBy("range_no"))
     offsets = ranges.select("range_no", (last_position - F.col("last_serial")).alias("offset"))
@@ -300,8 +301,8 @@ def bank_peer_clusters(
     """Learn peer groups from the lending and funding mix of one month, so that like is compared with like.
 
     This is k-means, started from the rule of thumb that it should improve on: equally large bands by housing
-    share. No step can raise the summed squared distance, so the groups are never looser than those bands, and the
-    same data always gives the same groups. Only the group means ever reach Spark's driver.
+    share. No step can raise the summed squared distance, so the groups are never looser than those bands, and
+    nothing is left to chance. Only the group means ever reach Spark's driver.
     """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")

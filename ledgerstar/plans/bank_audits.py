@@ -92,6 +92,7 @@ def raw_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame
     shown = ["row_id", "period", "abn", "institution_name", "loans", "deposits"]
     newest_first = [F.desc("loaded_at"), F.desc("row_id")]
     newest = raw.select("loaded_at", *shown).orderBy(*newest_first).limit(count)
+    # The window needs no partitioning: it only sees the rows that the limit has kept.
     return newest.select(F.row_number().over(Window.orderBy(*newest_first)).alias("position"), *shown)
 
 
@@ -127,6 +128,7 @@ def top_duplicate_keys(spark: SparkSession, data_dir: str, count: int = 20) -> D
     repeated = keys.where(F.col("duplicate_count") > 1)
     most_first = [F.desc("duplicate_count"), F.asc_nulls_last("abn"), F.asc_nulls_last("period")]
     top = repeated.orderBy(*most_first).limit(count)
+    # The window needs no partitioning: it only sees the rows that the limit has kept.
     numbered = top.select(F.row_number().over(Window.orderBy(*most_first)).alias("position"), "*")
     return numbered.withColumn("total_groups", repeated.agg(F.count("*")).scalar())
 

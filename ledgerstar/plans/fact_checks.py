@@ -509,6 +509,7 @@ def star_join_audit(
     audits = []
     for frequency in ["monthly", "quarterly"]:
         periods = model[f"fact_macro_{frequency}"].groupBy("report_date").agg(F.count("*").alias("macro_partners"))
+        # The lookups by date are small enough to broadcast, whereas the one by bank grows with the data.
         keys = (
             model[f"fact_bank_{frequency}"]
             .groupBy(*BANK_KEY)

@@ -7,6 +7,7 @@ A selection that sees nothing keeps its row, with nulls rather than zeros.
 Selections are never paired with all banks or all dates. Their filters resolve to one period key, "all banks" is
 one more member with totals of its own, and the facts are reduced to the row that closes each period. What is left
 is an equi-join with one row per listed bank, which adaptive execution splits where many lists name the same bank.
+Only tables with a few rows per month are broadcast.
 
 Each job reads the model stored in ``warehouse``. Without one, it derives the facts that it needs from the raw tables.
 """
@@ -333,13 +334,18 @@ def selection_trends(
     fact = fact.where(F.col("report_date").between(release.calendar_start, release.calendar_end))
     sums = [F.sum(column).alias(column) for column in ["bank_count", *HEADLINE_AMOUNTS]]
     balances = fact.unionByName(fact.groupBy("report_date").agg(*sums), allowMissingColumns=True)
+
+    # Many readers save the same banks, so a trend is summed once per distinct list and then handed to each of them.
+    codes = F.array_sort(F.array_distinct("bank_codes"))
+    lists = selections.groupBy(codes.alias("codes")).agg(F.min("selection_id").alias("list_id"))
+    readers = selections.join(lists, codes.eqNullSafe(F.col("codes"))).select("selection_id", "list_id")
     trends = (
-        _members(selections.select("selection_id", "bank_codes"))
+        _members(lists.withColumnRenamed("codes", "bank_codes"))
         .join(balances, F.col("member").eqNullSafe(F.col("bank_code")))
-        .groupBy("selection_id", "report_date")
+        .groupBy("list_id", "report_date")
         .agg(*sums)
     )
-    return trends.select(
+    return readers.join(trends, "list_id").select(
         "selection_id",
         "report_date",
         "bank_count",

@@ -2,7 +2,8 @@
 
 A page is returned as long rows with a ``view_name``. Cards and bank comparisons obey the chosen period and banks.
 Trends obey the banks and show the whole calendar. A card without data stays, with a null value, whereas comparisons
-and trends leave such points out; no other period ever stands in for a missing one.
+and trends leave such points out; no other period ever stands in for a missing one. Only the calendar and tables
+with a row per month are broadcast.
 
 Each job reads the model stored in ``warehouse``. Without one, it derives the facts that it needs from the raw tables.
 """

@@ -5,7 +5,7 @@ job changes or replaces a published table. A fact that grows is a folder of batc
 load that is refused or stopped leaves everything before it readable.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial, reduce
@@ -32,6 +32,8 @@ from ledgerstar.layout import (
 from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder
 from ledgerstar.plans import fact_checks, facts, staging, staging_checks
 
+Job = Callable[[SparkSession, str, str], DataFrame]
+
 # A merge broadcasts the keys that it changes if there are no more than this many, which is a few dozen megabytes.
 MOST_BROADCAST_KEYS = 500_000
 
@@ -49,14 +51,25 @@ def rebuild_analysis_model(
     again on the same ``warehouse``, the job keeps the finished tables and builds the rest.
     """
     warehouse = warehouse or scratch_folder(spark)
-    if not is_published(spark, f"{warehouse}/core/dim_bank"):
-        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        publish_table(mapping, f"{warehouse}/core/dim_bank")
-    if not is_published(spark, f"{warehouse}/core/dim_date"):
-        days = facts.calendar_days(spark, release)
-        publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
 
-    steps = [
+    def build(table: str, job: Job) -> None:
+        rows = job(spark, data_dir, warehouse)
+        # Staging and fact jobs publish their own tables, whereas audits only return their findings.
+        if table.startswith("reports/"):
+            publish_table(rows, f"{warehouse}/{table}")
+
+    def build_unfinished(jobs: Mapping[str, Job]) -> None:
+        # These tables are independent, and most are too small to keep a cluster busy, so they are built side by side.
+        with ThreadPoolExecutor(len(jobs)) as pool:
+            builds = [
+                pool.submit(inheritable_thread_target(spark)(build), table, job)
+                for table, job in jobs.items()
+                if not is_published(spark, f"{warehouse}/{table}")
+            ]
+        for finished in builds:
+            finished.result()
+
+    build_unfinished(
         {
             "staging/stage_bank_monthly": staging.stage_bank_monthly,
             "staging/stage_bank_quarterly": staging.stage_bank_quarterly,
@@ -64,34 +77,36 @@ def rebuild_analysis_model(
             "staging/stage_cpi_monthly": staging.stage_cpi_monthly,
             "staging/stage_cpi_quarterly": staging.stage_cpi_quarterly,
             "staging/stage_cpi_detail": staging.stage_cpi_detail,
-        },
+        }
+    )
+    build_unfinished(
         {
             "reports/grain_audit": partial(staging_checks.grain_audit, release=release),
             "reports/trial_join_monthly": partial(staging_checks.trial_join_monthly, release=release),
             "reports/trial_join_quarterly": staging_checks.trial_join_quarterly,
-        },
-        {"mart/fact_bank_monthly": facts.fact_bank_monthly, "mart/fact_bank_quarterly": facts.fact_bank_quarterly},
-        {"mart/fact_macro_monthly": facts.fact_macro_monthly, "mart/fact_macro_quarterly": facts.fact_macro_quarterly},
+        }
+    )
+
+    if not is_published(spark, f"{warehouse}/core/dim_bank"):
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        publish_table(mapping, f"{warehouse}/core/dim_bank")
+    if not is_published(spark, f"{warehouse}/core/dim_date"):
+        days = facts.calendar_days(spark, release)
+        publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
+
+    build_unfinished(
+        {"mart/fact_bank_monthly": facts.fact_bank_monthly, "mart/fact_bank_quarterly": facts.fact_bank_quarterly}
+    )
+    build_unfinished(
+        {"mart/fact_macro_monthly": facts.fact_macro_monthly, "mart/fact_macro_quarterly": facts.fact_macro_quarterly}
+    )
+    build_unfinished(
         {
             "reports/relationship_audit": fact_checks.relationship_audit,
             "reports/star_join_audit": fact_checks.star_join_audit,
             "reports/model_inventory": fact_checks.model_inventory,
-        },
-    ]
-
-    def build(table: str, job: Callable[[SparkSession, str, str], DataFrame]) -> None:
-        rows = job(spark, data_dir, warehouse)
-        # Staging and fact jobs publish their own tables, whereas audits only return their findings.
-        if table.startswith("reports/"):
-            publish_table(rows, f"{warehouse}/{table}")
-
-    # The tables of one step are built side by side, because most are too small to keep a cluster busy.
-    with ThreadPoolExecutor() as pool:
-        for step in steps:
-            unfinished = [table for table in step if not is_published(spark, f"{warehouse}/{table}")]
-            builds = [pool.submit(inheritable_thread_target(spark)(build), table, step[table]) for table in unfinished]
-            for running in builds:
-                running.result()
+        }
+    )
     return spark.read.parquet(f"{warehouse}/reports/model_inventory")
 
 
@@ -220,6 +235,7 @@ def replaced_rows(changes: DataFrame, fact_path: str, batch: int) -> DataFrame:
 
     A delivery is small beside the fact, so only its months are read, and a fact that dwarfs it is never shuffled.
     """
+    # One count per month reaches Spark's driver, and valid dates have fewer than 100,000 months.
     keys_per_month = dict(changes.groupBy("report_date").count().collect())
     keys = changes.select(*BANK_KEY)
     if sum(keys_per_month.values()) <= MOST_BROADCAST_KEYS:

@@ -52,8 +52,10 @@ SERIES_KINDS = ["rates", "cpi_monthly", "cpi_quarterly", "cpi_detail"]
 SERIES_DATE_HEADER = "Series ID"
 
 RANGE_PATTERN = r"\A([A-Z]{1,3})([1-9][0-9]{0,6}):([A-Z]{1,3})([1-9][0-9]{0,6})\z"
-CELLS_PER_BLOCK = 20_000
-BLOCKS_PER_BATCH = 64
+
+# Blocks are small, because a Parquet reader holds a few thousand of them in memory at a time.
+CELLS_PER_BLOCK = 2_000
+BLOCKS_PER_BATCH = 256
 ARROW_BLOCKS = pa.schema(
     {
         "file_name": pa.string(),

@@ -51,14 +51,19 @@ def stream_workbook_intake(
     )
 
     def load_batch(files: DataFrame, batch: int) -> None:
-        if is_published(spark, f"{log_path}/batch={batch}"):
+        session = files.sparkSession
+        if is_published(session, f"{log_path}/batch={batch}"):
             return
-        manifest = files.sparkSession.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
-        names, blocks_path = files.select("file_name"), f"{scratch_folder(spark)}/blocks"
-        read_ranges(files, manifest.join(names, "file_name", "left_semi")).write.parquet(blocks_path)
-        blocks = files.sparkSession.read.schema(BLOCKS).parquet(blocks_path)
+        manifest = session.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
-        if not is_published(spark, f"{cells_path}/batch={batch}"):
+        # Every use of a micro-batch reads all its columns again, so what is needed twice is stored first.
+        scratch = scratch_folder(session)
+        files.select("file_name").write.parquet(f"{scratch}/names")
+        names = session.read.schema("file_name string").parquet(f"{scratch}/names")
+        read_ranges(files, manifest.join(names, "file_name", "left_semi")).write.parquet(f"{scratch}/blocks")
+        blocks = session.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
+
+        if not is_published(session, f"{cells_path}/batch={batch}"):
             cells = range_rows(blocks).select("*", F.posexplode("cells").alias("offset", "raw_value"))
             filled = cells.where(F.isnotnull("raw_value")).select(
                 "file_name",

@@ -44,7 +44,7 @@ def skewed_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    ("job", "split_joins"), [(analysis.peer_share, 1), (measures.closing_balances, 2), (measures.selection_trends, 2)]
+    ("job", "split_joins"), [(analysis.peer_share, 1), (measures.closing_balances, 2), (measures.selection_trends, 3)]
 )
 def test_joins_on_a_hot_key_are_split_and_stay_exact(cluster, skewed_dir, capsys, job, split_joins):
     result = job(cluster, skewed_dir)
