@@ -93,15 +93,19 @@ def profile_cells(
     )
 
 
-def compare_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Every distinct row of two tables with the same columns, and how often each side holds it.
+def compare_rows(source: DataFrame, target: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Every distinct row of two tables, in the columns of ``target``, and how often each side holds it.
 
     ``only_in_source`` and ``only_in_target`` are the copies that the other side lacks. That is ``exceptAll`` in
-    both directions, null equalling null, for the price of one shuffle.
+    both directions, null equalling null, for the price of one shuffle. The ``weight`` is that of the source rows.
     """
-    sides = source.withColumn("in_source", F.lit(True)).unionByName(target.withColumn("in_source", F.lit(False)))
-    copies = sides.groupBy(*source.columns).agg(
-        F.count_if("in_source").alias("source_rows"), F.count_if(~F.col("in_source")).alias("target_rows")
+    columns = target.columns
+    source = source.select(*columns, F.lit(weight).alias("source_rows"), F.lit(0).alias("target_rows"))
+    target = target.select(*columns, F.lit(0).alias("source_rows"), F.lit(1).alias("target_rows"))
+    copies = (
+        source.unionByName(target)
+        .groupBy(*columns)
+        .agg(F.sum("source_rows").alias("source_rows"), F.sum("target_rows").alias("target_rows"))
     )
     shared = F.least("source_rows", "target_rows")
     return copies.withColumns(

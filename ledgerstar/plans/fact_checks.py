@@ -48,7 +48,6 @@ from ledgerstar.plans.facts import (
     star_schema,
 )
 from ledgerstar.plans.staging import (
-    BANK_COLUMNS,
     CURRENT_FRAMEWORK,
     EARLIER_FRAMEWORK,
     FRAMEWORK_CHANGE,
@@ -112,9 +111,9 @@ def _count_bank_fact_issues(
     )
 
     # A staged row and a dimension row of one code agree exactly if they are the same row here.
-    attributes = compare_rows(staged.select(*BANK_COLUMNS), dim_bank.select(*BANK_COLUMNS))
+    attributes = compare_rows(staged, dim_bank, weight=F.col("copies"))
     staged_rows, listed_rows = F.col("source_rows"), F.col("target_rows")
-    has_blank = reduce(or_, [cell_text(column).isNull() for column in BANK_COLUMNS])
+    has_blank = reduce(or_, [cell_text(column).isNull() for column in dim_bank.columns])
     listed_banks = attributes.groupBy(F.col("bank_code").alias("listed_code")).agg(
         F.sum(listed_rows).alias("dimension_rows"),
         F.sum(F.when(has_blank, listed_rows)).alias("blank_rows"),
@@ -144,13 +143,14 @@ def check_fact_bank_monthly(
     """Run the grain, lookup, dimension and sign checks on the monthly bank fact."""
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
         calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        fact, staged = monthly_fact_rows(raw, mapping), type_bank_monthly(raw, mapping).accepted
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        fact, staged = monthly_fact_rows(raw, mapping), type_bank_monthly(raw, banks).accepted
         calendar = calendar_days(spark, release)
 
     signs = {"nonpositive_amount_rows": F.least(*MONTHLY_AMOUNTS) <= 0}
@@ -164,13 +164,14 @@ def check_fact_bank_quarterly(
     """Run the grain, lookup, entity-date, liquidity and framework checks on the quarterly bank fact."""
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
         calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        fact, staged = quarterly_fact_rows(raw, mapping), type_bank_quarterly(raw, mapping).accepted
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        fact, staged = quarterly_fact_rows(raw, mapping), type_bank_quarterly(raw, banks).accepted
         calendar = calendar_days(spark, release)
 
     day = F.col("report_date")
@@ -339,8 +340,8 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
     """
     mart = f"{warehouse or scratch_folder(spark)}/mart"
     if warehouse:
-        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
-        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
+        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
         rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
         cpi_monthly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
         cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
@@ -351,8 +352,9 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
         raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
         raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
         raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-        monthly = type_bank_monthly(raw_monthly, mapping).accepted
-        quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        monthly = type_bank_monthly(raw_monthly, banks).accepted
+        quarterly = type_bank_quarterly(raw_quarterly, banks).accepted
         rates = type_rates(raw_rates).accepted
         cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
         cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted
@@ -367,6 +369,7 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
     facts |= {name: spark.read.parquet(f"{mart}/{name}") for name in ["fact_macro_monthly", "fact_macro_quarterly"]}
 
     # The source of a macro fact is the plain join, with whatever repeats and gaps made the load refuse a period.
+    months, quarters = months.withColumn("copies", F.lit(1)), quarters.withColumn("copies", F.lit(1))
     means = quarterly_rate_means(rates)
     sources = {
         "fact_bank_monthly": monthly,
@@ -375,7 +378,7 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
         "fact_macro_quarterly": quarters.join(means, "report_date", "left").join(cpi_quarterly, "report_date", "left"),
     }
     comparisons = [
-        compare_rows(sources[name].select(*fact.columns), fact).agg(
+        compare_rows(sources[name], fact, weight=F.col("copies")).agg(
             F.lit(name).alias("table_name"),
             F.sum("source_rows").alias("source_rows"),
             F.sum("target_rows").alias("fact_rows"),
@@ -391,14 +394,15 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
 def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show the staged monthly rows that the fact does not hold, with how many copies of each are left over."""
     if warehouse:
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        staged, fact = type_bank_monthly(raw, mapping).accepted, monthly_fact_rows(raw, mapping)
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        staged, fact = type_bank_monthly(raw, banks).accepted, monthly_fact_rows(raw, mapping)
 
-    left_over = compare_rows(staged.select(*MONTHLY_FACT_COLUMNS), fact).where(F.col("only_in_source") > 0)
+    left_over = compare_rows(staged, fact, weight=F.col("copies")).where(F.col("only_in_source") > 0)
     return left_over.select(*MONTHLY_FACT_COLUMNS, F.col("only_in_source").alias("surplus"))
 
 
@@ -417,7 +421,7 @@ def reconcile_detail_staging(spark: SparkSession, data_dir: str, warehouse: str
         {"report_date": F.last_day("row_date"), "source_sheet": F.col("sheet"), "metric_value": to_number("raw_value")}
     )
     workbooks = (
-        compare_rows(cells.select(*staged.columns), staged)
+        compare_rows(cells, staged)
         .groupBy("workbook")
         .agg(
             F.sum("source_rows").alias("sheet_cells"),

@@ -37,7 +37,7 @@ from ledgerstar.layout import (
     RELEASE,
     Release,
 )
-from ledgerstar.operators.checks import check_report, require_pass
+from ledgerstar.operators.checks import check_report, compare_rows, require_pass
 from ledgerstar.operators.publishing import Load, is_published, publish_table, scratch_folder
 from ledgerstar.plans.staging import (
     type_bank_monthly,
@@ -145,9 +145,11 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None, r
     calendar = publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
     require_pass(publish_table(calendar_report(calendar, release), f"{warehouse}/reports/calendar_audit"))
 
-    monthly = type_bank_monthly(raw_monthly, mapping).accepted.select(F.lit("monthly").alias("source"), "report_date")
-    quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted.select(F.lit("quarterly"), "report_date")
-    staged_dates = monthly.union(quarterly).groupBy("source", "report_date").agg(F.count("*").alias("staged_rows"))
+    banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+    monthly = type_bank_monthly(raw_monthly, banks).accepted.withColumn("source", F.lit("monthly"))
+    quarterly = type_bank_quarterly(raw_quarterly, banks).accepted.withColumn("source", F.lit("quarterly"))
+    staged = monthly.unionByName(quarterly, allowMissingColumns=True)
+    staged_dates = staged.groupBy("source", "report_date").agg(F.sum("copies").alias("staged_rows"))
     uncovered = staged_dates.join(calendar, F.col("report_date") == F.col("calendar_date"), "left_anti")
     publish_table(uncovered, f"{warehouse}/reports/uncovered_dates")
     return calendar
@@ -211,18 +213,26 @@ def load_bank_fact(
     order: Sequence[str] = LOAD_ORDER,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish the current row of every bank and date. Each staged row ends up in the fact or in its quarantine."""
+    """Publish the current row of every bank and date.
+
+    Each staged row stands for a number of ``copies``, and every copy ends up in the fact or in its quarantine.
+    """
     carried = list(dict.fromkeys([*columns, *order]))
-    qualified, unqualified = qualify_rows(staged.select(*carried), required, grain)
+    qualified, unqualified = qualify_rows(staged.select(*carried, "copies"), required, grain)
 
     # Only keys with several rows have any to give up. Joining on a struct gives the counted keys a shuffle of their
     # own, without which Spark could not split the rows of a key that was sent very often.
     key = F.struct(*BANK_KEY)
-    repeated_keys = qualified.groupBy(*BANK_KEY).count().where(F.col("count") > 1).select(key.alias("repeated_key"))
+    keys = qualified.groupBy(*BANK_KEY).agg(F.sum("copies").alias("rows"))
+    repeated_keys = keys.where(F.col("rows") > 1).select(key.alias("repeated_key"))
     contested = qualified.join(repeated_keys, key == F.col("repeated_key"), "left_semi")
-    superseded = contested.exceptAll(current_rows(contested, carried, order)).withColumn("reason", F.lit("SUPERSEDED"))
+    superseded = (
+        compare_rows(contested, current_rows(contested, carried, order), weight=F.col("copies"))
+        .where(F.col("only_in_source") > 0)
+        .select(*carried, F.col("only_in_source").alias("copies"), F.lit("SUPERSEDED").alias("reason"))
+    )
 
-    # Sorted files let a reader of one period skip the row groups of all others.
+    # Sorted files let a reader of one period skip the pages of all others.
     fact = current_rows(qualified, columns, order).sortWithinPartitions("report_date")
     return publish_table(
         fact,
@@ -242,11 +252,13 @@ def fact_bank_monthly(
     warehouse = warehouse or scratch_folder(spark)
     staging_path, path = f"{warehouse}/staging/stage_bank_monthly", f"{warehouse}/mart/fact_bank_monthly"
     if is_published(spark, staging_path):
-        staged = spark.read.parquet(staging_path)
+        staged = spark.read.parquet(staging_path).withColumn("copies", F.lit(1))
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        staged = type_bank_monthly(raw, mapping).accepted.select(*MONTHLY_FACT_COLUMNS, *LOAD_ORDER).persist()
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        staged = type_bank_monthly(raw, banks).accepted
+        staged = staged.select(*MONTHLY_FACT_COLUMNS, *LOAD_ORDER, "copies").persist()
     try:
         return load_bank_fact(staged, path, MONTHLY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS, MONTH, strict=strict)
     finally:
@@ -260,11 +272,13 @@ def fact_bank_quarterly(
     warehouse = warehouse or scratch_folder(spark)
     staging_path, path = f"{warehouse}/staging/stage_bank_quarterly", f"{warehouse}/mart/fact_bank_quarterly"
     if is_published(spark, staging_path):
-        staged = spark.read.parquet(staging_path)
+        staged = spark.read.parquet(staging_path).withColumn("copies", F.lit(1))
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        staged = type_bank_quarterly(raw, mapping).accepted.select(*QUARTERLY_FACT_COLUMNS, *LOAD_ORDER).persist()
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        staged = type_bank_quarterly(raw, banks).accepted
+        staged = staged.select(*QUARTERLY_FACT_COLUMNS, *LOAD_ORDER, "copies").persist()
     try:
         return load_bank_fact(staged, path, QUARTERLY_FACT_COLUMNS, QUARTERLY_REQUIRED, QUARTER, strict=strict)
     finally:

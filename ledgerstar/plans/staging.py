@@ -47,8 +47,6 @@ SERIES_ID_ROW = 10
 # Sheets are unpivoted in blocks of this many rows, which is more than an ordinary sheet has.
 ROWS_PER_BLOCK = 1000
 
-BANK_COLUMNS = ["bank_code", "bank_abn", "bank_name"]
-
 
 def _split_readable(
     rows: DataFrame,
@@ -81,7 +79,10 @@ def type_bank_monthly(raw: DataFrame, mapping: DataFrame) -> Load:
     """Pair raw monthly rows with the mapping on the trimmed identifier, and type the date and the seven amounts.
 
     Unmapped rows drop out and repeats on either side stay repeated. Every balance is due every month, so unlike
-    in the other sources, empty text is unreadable here. The load stamps of ``raw`` are carried along.
+    in the other sources, empty text is unreadable here.
+
+    The load stamps of ``raw`` and all columns of ``mapping`` are carried along. A job that only counts staged rows
+    can therefore collapse repeated mapping rows into a number of ``copies`` first, and never forms their pairs.
     """
     stamps = [column for column in raw.columns if column not in MONTHLY_HEADERS]
     # The date is parsed on its own first, so that a later filter on it spares the amounts of all other months.
@@ -93,7 +94,7 @@ def type_bank_monthly(raw: DataFrame, mapping: DataFrame) -> Load:
     # that keeps re-sending its history.
     pairs = parsed.join(mapping.withColumn("bank_abn", cell_text("bank_abn")), "bank_abn")
     return _split_readable(
-        pairs, [*stamps, *BANK_COLUMNS], {"report_date": "period"}, MONTHLY_AMOUNTS, allow_empty_text=False
+        pairs, [*stamps, *mapping.columns], {"report_date": "period"}, MONTHLY_AMOUNTS, allow_empty_text=False
     )
 
 
@@ -120,7 +121,7 @@ def type_bank_quarterly(raw: DataFrame, mapping: DataFrame) -> Load:
 
     pairs = parsed.join(mapping.withColumn("bank_abn", cell_text("bank_abn")), "bank_abn")
     staged, unreadable = _split_readable(
-        pairs, [*stamps, *BANK_COLUMNS], QUARTERLY_DATES, CAPITAL_AMOUNTS | ratio_cells
+        pairs, [*stamps, *mapping.columns], QUARTERLY_DATES, CAPITAL_AMOUNTS | ratio_cells
     )
     framework = F.when(F.col("report_date") < FRAMEWORK_CHANGE, EARLIER_FRAMEWORK).otherwise(CURRENT_FRAMEWORK)
     return Load(staged.withColumn("capital_framework", framework), unreadable)

@@ -1,7 +1,8 @@
 """Checks of the staged tables, and trial runs of the joins that the facts will need.
 
 These jobs come between staging and the star schema: they show what a fact load would quarantine before it is
-attempted. Each reads the staging tables stored in ``warehouse``. Without one, it types the raw tables as it goes.
+attempted. Each reads the staging tables stored in ``warehouse``. Without one, it types the raw tables, and a
+bank row then stands for as many ``copies`` as the mapping has identical rows for it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -74,22 +75,23 @@ def check_stage_banks(
 ) -> DataFrame:
     """Run the key, completeness and liquidity checks on both staged bank tables."""
     if warehouse:
-        staged_monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
-        staged_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
+        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        staged_monthly = type_bank_monthly(raw_monthly, mapping).accepted
-        staged_quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        monthly = type_bank_monthly(raw_monthly, banks).accepted
+        quarterly = type_bank_quarterly(raw_quarterly, banks).accepted
 
     missing_key = cell_text("bank_code").isNull() | F.isnull("report_date")
     monthly_issues = {
         "missing_key_rows": missing_key,
         "missing_amount_rows": reduce(or_, map(F.isnull, MONTHLY_AMOUNTS)),
     }
-    monthly_counts = count_issues(staged_monthly, BANK_KEY, monthly_issues)
-    monthly = check_report(monthly_counts, keep=["row_count"])
+    monthly_counts = count_issues(monthly, BANK_KEY, monthly_issues, weight=F.col("copies"))
+    monthly_checks = check_report(monthly_counts, keep=["row_count"])
 
     liquidity, expected = liquidity_checks(release)
     quarterly_issues = {
@@ -97,12 +99,12 @@ def check_stage_banks(
         "missing_capital_rows": reduce(or_, map(F.isnull, [*CAPITAL_AMOUNTS, *CAPITAL_RATIOS])),
         **liquidity,
     }
-    quarterly_counts = count_issues(staged_quarterly, BANK_KEY, quarterly_issues)
-    quarterly = check_report(quarterly_counts, keep=["row_count", "all_rows", "early_rows"], expected=expected)
+    quarterly_counts = count_issues(quarterly, BANK_KEY, quarterly_issues, weight=F.col("copies"))
+    quarterly_checks = check_report(quarterly_counts, keep=["row_count", "all_rows", "early_rows"], expected=expected)
 
     columns = ["check_name", "actual_count", "expected_count", "status"]
-    return monthly.select(F.lit("stage_bank_monthly").alias("table_name"), *columns).unionByName(
-        quarterly.select(F.lit("stage_bank_quarterly").alias("table_name"), *columns)
+    return monthly_checks.select(F.lit("stage_bank_monthly").alias("table_name"), *columns).unionByName(
+        quarterly_checks.select(F.lit("stage_bank_quarterly").alias("table_name"), *columns)
     )
 
 
@@ -246,23 +248,25 @@ def grain_audit(
         raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
         raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
         detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
         staged = {
-            "stage_bank_monthly": type_bank_monthly(raw_monthly, mapping).accepted,
-            "stage_bank_quarterly": type_bank_quarterly(raw_quarterly, mapping).accepted,
+            "stage_bank_monthly": type_bank_monthly(raw_monthly, banks).accepted,
+            "stage_bank_quarterly": type_bank_quarterly(raw_quarterly, banks).accepted,
             "stage_rates": type_rates(raw_rates).accepted,
             "stage_cpi_monthly": type_cpi_monthly(raw_cpi_monthly).accepted,
             "stage_cpi_quarterly": type_cpi_quarterly(raw_cpi_quarterly).accepted,
             "stage_cpi_detail": type_cpi_detail(detail).accepted,
         }
 
-    day, rows = F.col("report_date"), F.col("count")
+    day, rows = F.col("report_date"), F.col("rows")
     reports = []
     for name, table in staged.items():
         entity, span = expectations[name]
         invalid = day.isNull() | (day != period_end(day, span.grain))
         if "bank_code" in entity:
             invalid |= cell_text("bank_code").isNull()
-        keys = table.groupBy(*entity, day).count()
+        copies = F.col("copies") if "copies" in table.columns else F.lit(1)
+        keys = table.groupBy(*entity, day).agg(F.sum(copies).alias("rows"))
         summary = keys.agg(
             F.lit(name).alias("input_name"),
             F.sum(rows).alias("row_count"),
@@ -296,12 +300,12 @@ def _count_trial_join(
     """
     bank_dates = (
         bank.groupBy(*BANK_KEY)
-        .count()
+        .agg(F.sum("copies").alias("rows"))
         .groupBy("report_date")
         .agg(
-            F.sum("count").alias("bank_rows"),
+            F.sum("rows").alias("bank_rows"),
             F.count("*").alias("bank_keys"),
-            F.count_if(F.col("count") > 1).alias("repeated_keys"),
+            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
         )
     )
     rate_dates = rates.groupBy("report_date").agg(
@@ -340,7 +344,7 @@ def trial_join_monthly(
     Bank rows from before a price series began are expected to lack it.
     """
     if warehouse:
-        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
         cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
     else:
@@ -348,7 +352,8 @@ def trial_join_monthly(
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
         raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
         raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-        bank = type_bank_monthly(raw, mapping).accepted
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        bank = type_bank_monthly(raw, banks).accepted
         rates, cpi = type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted
 
     price_checks = {
@@ -379,7 +384,7 @@ def trial_join_monthly(
 def trial_join_quarterly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Try the quarterly bank-to-macro joins on staging, and count the quarters whose mean rates are incomplete."""
     if warehouse:
-        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
         rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
         cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
     else:
@@ -387,7 +392,8 @@ def trial_join_quarterly(spark: SparkSession, data_dir: str, warehouse: str | No
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
         raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
         raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-        bank = type_bank_quarterly(raw, mapping).accepted
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        bank = type_bank_quarterly(raw, banks).accepted
         rates, cpi = type_rates(raw_rates).accepted, type_cpi_quarterly(raw_cpi).accepted
 
     price_checks = {"cpi_index_unavailable_rows": "cpi_index", "cpi_qoq_unavailable_rows": "cpi_qoq_pct"}
@@ -413,29 +419,30 @@ def date_key_coverage(
 ) -> DataFrame:
     """Verify that the calendar holds every date that the model will need, with the right period-end flag."""
     if warehouse:
-        staged_monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
-        staged_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
+        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
         calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        staged_monthly = type_bank_monthly(raw_monthly, mapping).accepted
-        staged_quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted
+        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+        monthly = type_bank_monthly(raw_monthly, banks).accepted
+        quarterly = type_bank_quarterly(raw_quarterly, banks).accepted
         calendar = calendar_days(spark, release)
 
     # What each staged bank date asks of the calendar: a scope, a date, and the number of rows that need that date.
     day, once = F.col("report_date"), F.lit(1).cast("bigint")
     rate_months = [F.last_day(F.add_months(F.trunc(day, "quarter"), month)) for month in range(3)]
-    monthly_needs = [("bank_monthly", day, F.col("count")), ("macro_monthly", day, once)]
+    monthly_needs = [("bank_monthly", day, F.col("bank_rows")), ("macro_monthly", day, once)]
     quarterly_needs = [
-        ("bank_quarterly", day, F.col("count")),
+        ("bank_quarterly", day, F.col("bank_rows")),
         ("macro_quarterly", day, once),
         *[("quarterly_rate_inputs", month_end, once) for month_end in rate_months],
     ]
     panels = [
-        (staged_monthly, monthly_needs),
-        (staged_quarterly, quarterly_needs),
+        (monthly, monthly_needs),
+        (quarterly, quarterly_needs),
     ]
 
     # Starting from the bare scope names keeps an empty scope in the result.
@@ -446,7 +453,8 @@ def date_key_coverage(
             F.struct(F.lit(scope).alias("scope_name"), needed.alias("calendar_date"), rows.alias("rows"))
             for scope, needed, rows in needs
         ]
-        needed_dates = staged.groupBy(day).count().select(F.inline(F.array(*entries)))
+        bank_dates = staged.groupBy(day).agg(F.sum("copies").alias("bank_rows"))
+        needed_dates = bank_dates.select(F.inline(F.array(*entries)))
         required = required.unionByName(needed_dates, allowMissingColumns=True)
 
     by_quarter = F.col("scope_name").isin("bank_quarterly", "macro_quarterly")

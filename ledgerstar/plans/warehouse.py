@@ -172,8 +172,9 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     fact_path = f"{warehouse or scratch}/mart/fact_bank_monthly_appended"
     batch = next_batch(spark, fact_path)
 
-    staged, unreadable = staging.type_bank_monthly(raw, mapping)
-    staged.select(*MONTHLY_FACT_COLUMNS, "source_file", *LOAD_ORDER).write.parquet(f"{scratch}/staged")
+    banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+    staged, unreadable = staging.type_bank_monthly(raw, banks)
+    staged.select(*MONTHLY_FACT_COLUMNS, "source_file", *LOAD_ORDER, "copies").write.parquet(f"{scratch}/staged")
     staged = spark.read.parquet(f"{scratch}/staged")
     stored = spark.read.parquet(fact_path) if batch else staged.limit(0)
 
@@ -187,30 +188,31 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
 
     on_month_end = F.col("report_date") == F.last_day("report_date")
     # Everything known about a delivery is stacked and counted in one go, which keeps those without staged rows.
+    copies = F.col("copies")
     findings = [
         raw.select("source_file"),
-        stored.select("source_file", F.lit(True).alias("is_stored")),
-        unreadable.select("source_file", F.lit(True).alias("is_unreadable")),
-        owners.select("source_file", F.lit(True).alias("owns_key")),
+        stored.select("source_file", F.lit(1).alias("rows_before")),
+        unreadable.select("source_file", copies.alias("unreadable_rows")),
         staged.select(
             "source_file",
-            has_key.alias("has_key"),
-            reduce(or_, map(F.isnull, MONTHLY_FACT_COLUMNS)).alias("has_null"),
-            on_month_end.alias("on_month_end"),
+            copies.alias("staged_rows"),
+            F.when(reduce(or_, map(F.isnull, MONTHLY_FACT_COLUMNS)), copies).alias("null_rows"),
+            F.when(~on_month_end, copies).alias("non_month_end_rows"),
+            F.when(has_key, copies).alias("keyed_rows"),
         ),
+        owners.select("source_file", F.lit(1).alias("owned_key")),
     ]
+    counts = ["staged_rows", "unreadable_rows", "null_rows", "non_month_end_rows"]
     faults = F.greatest("unreadable_rows", "null_rows", "non_month_end_rows", "repeated_key_rows")
     verdicts = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
         .groupBy("source_file")
         .agg(
-            F.count("has_key").alias("staged_rows"),
-            F.count("is_unreadable").alias("unreadable_rows"),
-            F.count_if("has_null").alias("null_rows"),
-            F.count_if(~F.col("on_month_end")).alias("non_month_end_rows"),
-            F.greatest(F.count_if("has_key") - F.count("owns_key"), F.lit(0)).alias("repeated_key_rows"),
-            (F.count("is_stored") == 0).alias("is_new"),
+            *[F.sum(count).alias(count) for count in counts],
+            F.greatest(F.sum("keyed_rows") - F.count("owned_key"), F.lit(0)).alias("repeated_key_rows"),
+            (F.count("rows_before") == 0).alias("is_new"),
         )
+        .fillna(0)
         .withColumn("verdict", F.when(faults == 0, "ACCEPTED").otherwise("REFUSED"))
     )
     verdicts.write.parquet(f"{scratch}/verdicts")
@@ -219,7 +221,7 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     is_accepted = F.col("verdict") == "ACCEPTED"
     new_files = verdicts.where(is_accepted & F.col("is_new"))
     publish_table(
-        staged.join(new_files, "source_file", "left_semi"),
+        staged.join(new_files, "source_file", "left_semi").drop("copies"),
         f"{fact_path}/batch={batch}",
         key=BANK_KEY,
         required=MONTHLY_FACT_COLUMNS,

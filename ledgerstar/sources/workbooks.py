@@ -481,7 +481,7 @@ def workbooks_to_fact(
 
     if not is_published(spark, fact_path):
         load_bank_fact(
-            spark.read.parquet(staging_path),
+            spark.read.parquet(staging_path).withColumn("copies", F.lit(1)),
             fact_path,
             columns=[*BANK_KEY, "file_name", *MONTHLY_AMOUNTS],
             required=MONTHLY_FACT_COLUMNS,
@@ -507,9 +507,7 @@ def source_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     readable = blocks.select("file_name")
     stored = raw.select(F.col("source_file").alias("file_name"), *MONTHLY_HEADERS)
-    compared = compare_rows(
-        panel_rows(blocks, MONTHLY_HEADERS).drop("sheet", "row_no"), stored.join(readable, "file_name", "left_semi")
-    )
+    compared = compare_rows(panel_rows(blocks, MONTHLY_HEADERS), stored.join(readable, "file_name", "left_semi"))
     differences = (
         compared.unionByName(readable, allowMissingColumns=True)
         .groupBy("file_name")

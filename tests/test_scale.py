@@ -5,7 +5,18 @@ from collections import Counter
 
 import pytest
 
-from ledgerstar.plans import analysis, bank_audits, measures, reports, staging, staging_checks
+from ledgerstar.operators.publishing import QUARANTINE
+from ledgerstar.plans import (
+    analysis,
+    bank_audits,
+    fact_checks,
+    facts,
+    measures,
+    reports,
+    staging,
+    staging_checks,
+    warehouse,
+)
 from tests.comparison import assert_matches_definition
 from tests.tables import add_rows, mapping_rows, monthly_row, serial, write_tables
 
@@ -52,6 +63,18 @@ def test_joins_on_a_hot_key_are_split_and_stay_exact(cluster, skewed_dir, capsys
     assert_matches_definition(result, job.__name__, skewed_dir)
 
 
+def test_repeats_on_both_sides_are_counted_without_forming_the_pairs(spark, tmp_path):
+    rows = [monthly_row("A", "2026-07-31") for _ in range(20_000)]
+    data = write_tables(tmp_path, bank_mapping=mapping_rows("A") * 200_000, raw_bank_monthly=rows)
+    pairs = 20_000 * 200_000
+    assert ("bank_rows_after", pairs, pairs, "PASS") in staging_checks.trial_join_monthly(spark, data).collect()
+    assert [row.surplus for row in fact_checks.unloaded_monthly_rows(spark, data).collect()] == [pairs - 1]
+    assert [row.repeated_key_rows for row in warehouse.checked_fact_append(spark, data).collect()] == [pairs - 1]
+    assert facts.fact_bank_monthly(spark, data, str(tmp_path)).count() == 1
+    quarantine = spark.read.parquet(f"{tmp_path}/mart/fact_bank_monthly/{QUARANTINE}")
+    assert quarantine.groupBy("reason").sum("copies").collect() == [("SUPERSEDED", pairs - 1)]
+
+
 def test_sheet_of_many_blocks_loses_and_repeats_no_cell(cluster, tmp_path):
     rows = {10: ["Series ID", "S1", "S2"]} | {row: [serial("2026-03-01"), str(row)] for row in range(11, 4500)}
     detail = [{"workbook": "long", "sheet": "Data1", "row_no": row, "cells": cells} for row, cells in rows.items()]
