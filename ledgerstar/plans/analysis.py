@@ -70,7 +70,10 @@ def _with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def peer_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Give each bank its share of all mapped banks that report in the same month, for six balances."""
+    """Give each bank its share of all mapped banks that report in the same month, for six balances.
+
+    Unmapped institutions are not in the denominator, so these are shares of the peer group and not of the market.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -97,7 +100,10 @@ def peer_share(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 def asset_league_table(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, month: str = REPORT_MONTH
 ) -> DataFrame:
-    """Rank all banks by their assets in one month, with their share, their annual growth and display text."""
+    """Rank all banks by their assets in one month, with their share, their annual growth and display text.
+
+    Ties are broken by bank code. The numbers stay unrounded; the texts beside them are what a report prints.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -139,7 +145,10 @@ def asset_league_table(
 
 
 def top_two_share(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Track concentration as the combined asset share of the two largest banks in every month."""
+    """Track concentration as the combined asset share of the two largest banks in every month.
+
+    Ties are broken by bank code, so a tie never admits a third bank.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -175,7 +184,10 @@ def top_two_share(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 
 def measure_leaders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Name the highest and the lowest bank for every balance and ratio on every reporting date, keeping ties."""
+    """Name the highest and the lowest bank for every balance and ratio on every reporting date, keeping ties.
+
+    Different banks lead on different measures, which is why there is no overall ranking. Balances are in millions.
+    """
     if warehouse:
         monthly = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
         quarterly = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
@@ -208,7 +220,10 @@ def measure_leaders(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def peer_range(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Measure how far apart the banks are on each published ratio in every quarter, in percentage points."""
+    """Measure how far apart the banks are on each published ratio in every quarter, in percentage points.
+
+    A quarter in which no bank has published a ratio keeps its row, with a count of zero.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
     else:
@@ -394,7 +409,11 @@ def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 
 def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Give the change in ratios, interest rates and inflation since the previous period, in percentage points."""
+    """Give the change in ratios, interest rates and inflation since the previous period, in percentage points.
+
+    The previous period is exactly one month or one quarter earlier. National figures and the loan-to-deposit ratio
+    of all banks together have a null ``bank_code``.
+    """
     amounts = ["loans_million", "deposits_million"]
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
@@ -408,18 +427,24 @@ def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = Non
         raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
         fact = monthly_fact_rows(raw_monthly, mapping, amounts)
         ratios = quarterly_fact_rows(raw_quarterly, mapping, REPORTED_RATIOS)
-        macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
+        # The join below keeps bank months only, so aligning the rates to their own dates saves a pass over the panel.
+        rates = type_rates(raw_rates).accepted
+        macro = align_macro_monthly(rates, rates, type_cpi_monthly(raw_cpi).accepted).accepted
 
-    all_banks = fact.groupBy("report_date").agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    funding = fact.unionByName(all_banks, allowMissingColumns=True).select(
-        *BANK_KEY,
-        F.lit("loan_to_deposit").alias("measure"),
-        _exact_ratio(F.col("loans_million"), F.col("deposits_million")).alias("value"),
+    loan_to_deposit = _exact_ratio(F.col("loans_million"), F.col("deposits_million"))
+    per_bank = fact.select(*BANK_KEY, F.lit("loan_to_deposit").alias("measure"), loan_to_deposit.alias("value"))
+
+    fractions = {measure: (F.col(f"{measure}_pct") / 100).cast("double") for measure in MACRO_MEASURES}
+    national = (
+        fact.groupBy("report_date")
+        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
+        .join(macro.withColumn("in_macro_fact", F.lit(True)), "report_date", "left")
+        .withColumns({"loan_to_deposit": loan_to_deposit, **fractions})
+        .unpivot(["report_date", "in_macro_fact"], ["loan_to_deposit", *MACRO_MEASURES], "measure", "value")
+        .where(F.col("in_macro_fact") | (F.col("measure") == "loan_to_deposit"))
+        .drop("in_macro_fact")
     )
-    national = macro.select(
-        "report_date", *[(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
-    ).unpivot("report_date", None, "measure", "value")
-    monthly = funding.unionByName(national, allowMissingColumns=True)
+    monthly = per_bank.unionByName(national, allowMissingColumns=True)
     quarterly = ratios.unpivot(BANK_KEY, REPORTED_RATIOS, "measure", "value")
 
     series = monthly.withColumn("period_no", period_number("report_date", MONTH)).unionByName(
@@ -433,7 +458,10 @@ def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 
 
 def measure_spread(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Show per month the gap between loans and deposits, beside the bank bill spread over the cash rate target."""
+    """Show per month the gap between loans and deposits, beside the bank bill spread over the cash rate target.
+
+    The gap is in billions and the spread in basis points. The spread is context, and not any bank's cost of funds.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
         macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")

@@ -87,7 +87,10 @@ def raw_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the most recently loaded monthly rows exactly as they were delivered."""
+    """Show the most recently loaded monthly rows exactly as they were delivered.
+
+    A look at the untouched text comes before any decision on how to convert it.
+    """
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     shown = ["row_id", "period", "abn", "institution_name", "loans", "deposits"]
     newest_first = [F.desc("loaded_at"), F.desc("row_id")]
@@ -122,7 +125,10 @@ def approx_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_duplicate_keys(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Find the most repeated pairs of identifier and period text in the monthly panel, and count all such pairs."""
+    """Find the most repeated pairs of identifier and period text in the monthly panel, and count all such pairs.
+
+    The texts are compared as delivered. A high count points to a sender that keeps re-sending its history.
+    """
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     keys = raw.groupBy("abn", "period").agg(F.count("*").alias("duplicate_count"))
     repeated = keys.where(F.col("duplicate_count") > 1)
@@ -134,7 +140,11 @@ def top_duplicate_keys(spark: SparkSession, data_dir: str, count: int = 20) -> D
 
 
 def serial_date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how every distinct raw date text converts, and which ways of labelling a period it fits."""
+    """Show how every distinct raw date text converts, and which ways of labelling a period it fits.
+
+    One row per source and text. Its verdict is BLANK, MALFORMED, OUT_OF_RANGE, DIGITS or, for a fraction or an
+    exponent that only the bank panels accept, NUMERIC.
+    """
     monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
@@ -173,7 +183,11 @@ def serial_date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_bank_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every bank code how many raw rows match it, and whether its reporting calendar is whole."""
+    """Show for every bank code how many raw rows match it, and whether its reporting calendar is whole.
+
+    One row per panel and code. A code that matches nothing stays, with zeros, as that usually means a wrong
+    identifier in the mapping.
+    """
     monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -202,7 +216,10 @@ def audit_bank_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_bank_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw amount and ratio of the mapped banks for blanks, unreadable text, negatives and zeros."""
+    """Profile every raw amount and ratio of the mapped banks for blanks, unreadable text, negatives and zeros.
+
+    One row per panel and column. It shows before staging how much would be quarantined or missing.
+    """
     monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -229,7 +246,11 @@ def audit_bank_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_quarterly_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the publication date and the institution's own date of the quarterly panel against each other."""
+    """Audit the publication date and the institution's own date of the quarterly panel against each other.
+
+    The model keys a quarter on the publication date alone, which is only safe while the two agree. One row per kind
+    of issue.
+    """
     raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
 
@@ -255,7 +276,11 @@ def audit_quarterly_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liquidity_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each bank when each liquidity ratio was reported, and how many quarters are missing in between."""
+    """Find for each bank when each liquidity ratio was reported, and how many quarters are missing in between.
+
+    These ratios start late and apply to different banks, so a blank is only a fault if it lies inside a bank's
+    span.
+    """
     raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
 
@@ -286,7 +311,11 @@ def liquidity_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the institutions whose monthly rows match no bank in the mapping, and so never reach the model."""
+    """List the institutions whose monthly rows match no bank in the mapping, and so never reach the model.
+
+    One row per trimmed identifier, with its latest name to help whoever maintains the mapping. All blank
+    identifiers share one row.
+    """
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
 

@@ -140,7 +140,11 @@ def _count_bank_fact_issues(
 def check_fact_bank_monthly(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Run the grain, lookup, dimension and sign checks on the monthly bank fact."""
+    """Run the grain, lookup, dimension and sign checks on the monthly bank fact.
+
+    One row per check. The fact should hold positive balances for every listed bank in every month of the release,
+    since a total over banks is only comparable over time if it always covers the same ones.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
         staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
@@ -161,7 +165,11 @@ def check_fact_bank_monthly(
 def check_fact_bank_quarterly(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Run the grain, lookup, entity-date, liquidity and framework checks on the quarterly bank fact."""
+    """Run the grain, lookup, entity-date, liquidity and framework checks on the quarterly bank fact.
+
+    These are the checks of the monthly fact and seven more. Some liquidity ratios are rightly missing, so each row
+    also gives the count that was expected.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
         staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
@@ -222,7 +230,11 @@ def bank_fact_history(
 def missing_bank_months(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """List the stretches of months in which a mapped bank has no fact, since totals assume that all banks report."""
+    """List the stretches of months in which a mapped bank has no fact, since totals assume that all banks report.
+
+    A LEADING gap is a late start and a TRAILING one an early stop, while an INTERIOR gap suggests a lost delivery.
+    ALL marks a bank that has never reported.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
@@ -261,7 +273,11 @@ def missing_bank_months(
 def check_macro_facts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Check both macro facts against their bank facts, the calendar and the expected history of rates and prices."""
+    """Check both macro facts against their bank facts, the calendar and the expected history of rates and prices.
+
+    One row per fact and check. Monthly prices start later than the bank history, so they must be null exactly
+    before each series began.
+    """
     if warehouse:
         model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
         cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
@@ -392,7 +408,10 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Show the staged monthly rows that the fact does not hold, with how many copies of each are left over."""
+    """Show the staged monthly rows that the fact does not hold, with how many copies of each are left over.
+
+    This is the detail behind a failed reconciliation: superseded, incomplete and mid-month rows, and exact repeats.
+    """
     if warehouse:
         staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
@@ -497,7 +516,10 @@ def relationship_audit(
 def star_join_audit(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Confirm that joining each bank fact to both dimensions and its macro fact loses and multiplies no row."""
+    """Confirm that joining each bank fact to both dimensions and its macro fact loses and multiplies no row.
+
+    One row per frequency. A macro row with null measures is a match; only a missing row is not.
+    """
     if warehouse:
         model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
     else:

@@ -155,7 +155,10 @@ def _with_annual_growth(
 def closing_balances(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Evaluate the six monthly balances, in billions, and the loan-to-deposit ratio under every saved selection."""
+    """Evaluate the six monthly balances, in billions, and the loan-to-deposit ratio under every saved selection.
+
+    One row per selection. The ratio divides the two totals, so a large bank weighs more in it than a small one.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -182,7 +185,10 @@ def closing_balances(
 def capital_balances(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Evaluate closing common equity capital and risk-weighted assets, in billions, under every saved selection."""
+    """Evaluate closing common equity capital and risk-weighted assets, in billions, under every saved selection.
+
+    One row per selection. These are quarterly figures, so a month that ends no quarter gives nulls.
+    """
     amounts = ["cet1_capital_million", "rwa_million"]
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
@@ -204,7 +210,10 @@ def capital_balances(
 def assets_yoy(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Evaluate the annual growth of closing assets, as a fraction, under every saved selection."""
+    """Evaluate the annual growth of closing assets, as a fraction, under every saved selection.
+
+    One row per selection, with the two totals and dates that were compared.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -231,7 +240,10 @@ def assets_yoy(
 def selection_peer_share(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Give the banks of every saved selection their closing share of all mapped banks on the same date."""
+    """Give the banks of every saved selection their closing share of all mapped banks on the same date.
+
+    One row per selection. The denominator ignores the bank filter, or every share would be 1.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -321,7 +333,11 @@ def single_bank_ratios(
 def selection_trends(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Produce the monthly balance trends behind every saved selection. They obey its banks and ignore its period."""
+    """Produce the monthly balance trends behind every saved selection. They obey its banks and ignore its period.
+
+    One row per selection and month in which any of its banks has a fact. The ``bank_count`` shows where a step in a
+    trend is only a bank coming or going.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:

@@ -59,7 +59,10 @@ def overview_report(
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
 ) -> DataFrame:
-    """The overview page: five headline cards, assets and their growth by bank, and three balance trends."""
+    """The overview page: five headline cards, assets and their growth by bank, and three balance trends.
+
+    Balances are in billions and ratios are fractions. Without ``banks``, the page covers all of them.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -115,7 +118,10 @@ def lending_report(
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
 ) -> DataFrame:
-    """The loans and deposits page: housing loans, business loans and household deposits in all three views."""
+    """The loans and deposits page: housing loans, business loans and household deposits in all three views.
+
+    Values are in billions. Housing loans are the owner-occupied and the investment ones together.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:
@@ -159,7 +165,10 @@ def macro_report(
     month: str = REPORT_MONTH,
     release: Release = RELEASE,
 ) -> DataFrame:
-    """The macro page: cards and trends of three interest rates and annual inflation, as fractions."""
+    """The macro page: cards and trends of three interest rates and annual inflation, as fractions.
+
+    These are national figures, so the page has no bank selector.
+    """
     if warehouse:
         macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
     else:
@@ -271,7 +280,10 @@ def closing_balance_matrix(
 def period_label_order(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """List the month and quarter labels of the selectors in calendar order, each with its closing assets."""
+    """List the month and quarter labels of the selectors in calendar order, each with its closing assets.
+
+    Sorted as text, April would come before January, so each label gets a ``position`` from its numeric sort key.
+    """
     if warehouse:
         fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
     else:

@@ -50,7 +50,11 @@ HEADLINE_METRICS = {"Data1": ["cpi_index", "cpi_qoq_pct"], "Data2": ["cpi_contri
 
 
 def audit_series_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the dates of the three national sheets for invalid values, wrong labels, repeats and gaps."""
+    """Audit the dates of the three national sheets for invalid values, wrong labels, repeats and gaps.
+
+    One row per sheet. Bank rows are matched to these sheets by exact date, so any such fault would lose or multiply
+    them.
+    """
     rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
     cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
     cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
@@ -121,7 +125,11 @@ def audit_series_values(spark: SparkSession, data_dir: str, release: Release = R
 
 
 def required_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each national series covers the months and quarters that the staged bank rows need."""
+    """Show how far each national series covers the months and quarters that the staged bank rows need.
+
+    One row per series and scope: the bank months, the bank quarters, and the three months of each of those
+    quarters. Matches count rows, so that repeats show, whereas required and unavailable counts are of periods.
+    """
     raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet").distinct()
@@ -186,7 +194,11 @@ def required_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_sheet_alignment(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Check that both data sheets of every price workbook hold the full quarterly calendar and the same dates."""
+    """Check that both data sheets of every price workbook hold the full quarterly calendar and the same dates.
+
+    One metric family runs across both sheets, so they only form one table if their rows line up. Each workbook gets
+    seven issue counts per sheet, even for a sheet that is absent, and two across the sheets.
+    """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
 
     # Headers and other sheets count as no row, but they keep their workbook in the result.
@@ -243,7 +255,11 @@ def _column_families(detail: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def detail_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile all category price cells per workbook and metric family."""
+    """Profile all category price cells per workbook and metric family.
+
+    Blanks, signs and zeros mean different things for an index, a change and a contribution. Columns that the pinned
+    layout does not cover are profiled as ``unassigned``.
+    """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     blocks = spark.read.schema(SHEET_BLOCKS).parquet(f"{data_dir}/sheet_blocks.parquet")
 
@@ -257,7 +273,11 @@ def detail_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_register_audit(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Compare every category price series with the family, coverage and blank pattern that the register declares."""
+    """Compare every category price series with the family, coverage and blank pattern that the register declares.
+
+    Series start at different dates, so only the register can tell a rightful blank from a lost value. The result is
+    ten issue counts per workbook.
+    """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     register = spark.read.schema(SERIES_REGISTER).parquet(f"{data_dir}/series_register.parquet")
     blocks = spark.read.schema(SHEET_BLOCKS).parquet(f"{data_dir}/sheet_blocks.parquet")
@@ -322,7 +342,10 @@ def detail_register_audit(spark: SparkSession, data_dir: str, release: Release =
 
 
 def detail_required_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per workbook and metric family how many price cells are available in the quarters that banks report."""
+    """Show per workbook and metric family how many price cells are available in the quarters that banks report.
+
+    A series is available in a quarter if a row dated on that quarter's label holds a number for it.
+    """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     blocks = spark.read.schema(SHEET_BLOCKS).parquet(f"{data_dir}/sheet_blocks.parquet")
     raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -383,7 +406,11 @@ def _headline_rows(detail: DataFrame) -> DataFrame:
 
 
 def headline_cross_check(spark: SparkSession, data_dir: str, release: Release = RELEASE) -> DataFrame:
-    """Check that the national category workbook and the headline price publication agree, quarter by quarter."""
+    """Check that the national category workbook and the headline price publication agree, quarter by quarter.
+
+    Both publish the all-items index and its change, so a difference means that they come from different releases or
+    that one was misread.
+    """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
 
@@ -420,7 +447,11 @@ def headline_cross_check(spark: SparkSession, data_dir: str, release: Release =
 
 
 def latest_headline_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Merge the two data sheets of every price workbook, and show its headline figures for the latest dates."""
+    """Merge the two data sheets of every price workbook, and show its headline figures for the latest dates.
+
+    This is a spot check to hold against the publication. A repeated date is shown repeated, and one that a sheet
+    lacks has nulls for that sheet.
+    """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
 
     # The narrow rows are read several times below, so the wide sheets are reduced to them once.

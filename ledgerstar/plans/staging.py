@@ -139,7 +139,10 @@ def stage_bank_quarterly(
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each cell that keeps a mapped bank row out of staging, so that its sender can correct it."""
+    """List each cell that keeps a mapped bank row out of staging, so that its sender can correct it.
+
+    The reason is INVALID_DATE, BAD_NUMBER or, for a monthly balance that is only padding, EMPTY_AMOUNT.
+    """
     raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -194,7 +197,10 @@ def type_cpi_quarterly(raw: DataFrame) -> Load:
 
 
 def stage_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
-    """Stage the cash rate target, the interbank rate and the bank bill rate over their full history."""
+    """Stage the cash rate target, the interbank rate and the bank bill rate over their full history.
+
+    The history is not cut to the bank periods, and a rate of zero is a value like any other.
+    """
     raw = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
     staged, unreadable = type_rates(raw)
     path = f"{warehouse or scratch_folder(spark)}/staging/stage_rates"
@@ -270,7 +276,10 @@ def series_columns(detail: DataFrame) -> DataFrame:
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every price series once per sheet, with the category, place, metric and unit that its headers give."""
+    """List every price series once per sheet, with the category, place, metric and unit that its headers give.
+
+    Category names repeat, so a series is only ever identified by its id.
+    """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     return series_columns(detail).where(F.col("column_no") == F.col("first_column_no")).drop("first_column_no")
 

@@ -73,7 +73,10 @@ def liquidity_checks(release: Release) -> tuple[dict[str, Column], dict[str, Col
 def check_stage_banks(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Run the key, completeness and liquidity checks on both staged bank tables."""
+    """Run the key, completeness and liquidity checks on both staged bank tables.
+
+    One row per table and check. Repeated keys and incomplete rows are what a fact load would set aside.
+    """
     if warehouse:
         monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
@@ -168,7 +171,11 @@ def check_stage_series(
 def check_stage_cpi_detail(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Run the key, metadata, calendar and sign checks on the long category price table, per workbook."""
+    """Run the key, metadata, calendar and sign checks on the long category price table, per workbook.
+
+    Every series should have one row for each quarter of the release, and a metric, unit and sheet that go together.
+    Missing values and falling prices are counted for information only.
+    """
     if warehouse:
         staged = spark.read.parquet(f"{warehouse}/staging/stage_cpi_detail")
     else:
@@ -229,7 +236,10 @@ def check_stage_cpi_detail(
 def grain_audit(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Confirm the keys, period labels and retained history of all six staging tables before any fact is built."""
+    """Confirm the keys, period labels and retained history of all six staging tables before any fact is built.
+
+    One row per table, which passes if its keys are unique and valid and its dates are exactly those of the release.
+    """
     expectations = {
         "stage_bank_monthly": (["bank_code"], release.bank_months),
         "stage_bank_quarterly": (["bank_code"], release.bank_quarters),
@@ -382,7 +392,10 @@ def trial_join_monthly(
 
 
 def trial_join_quarterly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Try the quarterly bank-to-macro joins on staging, and count the quarters whose mean rates are incomplete."""
+    """Try the quarterly bank-to-macro joins on staging, and count the quarters whose mean rates are incomplete.
+
+    One row per check. A sound join keeps the number of bank rows and finds rates and prices for each.
+    """
     if warehouse:
         bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
         rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
@@ -417,7 +430,10 @@ def trial_join_quarterly(spark: SparkSession, data_dir: str, warehouse: str | No
 def date_key_coverage(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Verify that the calendar holds every date that the model will need, with the right period-end flag."""
+    """Verify that the calendar holds every date that the model will need, with the right period-end flag.
+
+    One row per scope: the two bank facts, the two macro facts, and the months behind the quarterly mean rates.
+    """
     if warehouse:
         monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))

@@ -310,7 +310,11 @@ def refresh_monthly_fact(
 def snapshot_revisions(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: datetime = SNAPSHOT_CUTOFF
 ) -> DataFrame:
-    """Show per month and amount how much of the history published before ``cutoff`` later deliveries revise."""
+    """Show per month and amount how much of the history published before ``cutoff`` later deliveries revise.
+
+    Run it before adopting a new snapshot. A bank that is new in a month counts as added, not as revised, and so
+    does not move the net or the largest revision.
+    """
     if warehouse:
         staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
     else:

@@ -362,7 +362,10 @@ def load_monthly_workbooks(
 def load_quarterly_workbooks(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
 ) -> DataFrame:
-    """Load the listed range of every quarterly capital and liquidity workbook into one raw text table."""
+    """Load the listed range of every quarterly capital and liquidity workbook into one raw text table.
+
+    Columns are found by their header, so a sender may reorder them; one without its header loads as null.
+    """
     if downloads:
         files = read_downloads(spark, downloads)
     else:
@@ -381,7 +384,11 @@ def load_quarterly_workbooks(
 def load_series_workbooks(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
 ) -> DataFrame:
-    """Load the rate and price workbooks into one raw text table with a row per cell, since their columns differ."""
+    """Load the rate and price workbooks into one raw text table with a row per cell, since their columns differ.
+
+    Each row has the cell's place in its sheet, its series id, the date text of its row and its own text. Empty
+    cells are kept, because an unavailable observation is information too.
+    """
     if downloads:
         files = read_downloads(spark, downloads)
     else:
@@ -495,7 +502,11 @@ def workbooks_to_fact(
 
 
 def source_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-read the archived monthly workbooks and compare every field with the stored raw table, in both directions."""
+    """Re-read the archived monthly workbooks and compare every field with the stored raw table, in both directions.
+
+    One row per readable file, which passes if both sides hold the same rows equally often. That proves that the raw
+    table could be rebuilt from the archive.
+    """
     files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")

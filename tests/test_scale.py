@@ -88,6 +88,7 @@ def test_sheet_of_many_blocks_loses_and_repeats_no_cell(cluster, tmp_path):
         analysis.peer_share,
         analysis.component_mix,
         analysis.period_change,
+        analysis.point_change,
         measures.closing_balances,
         measures.selection_peer_share,
         reports.closing_balance_matrix,
