@@ -37,7 +37,7 @@ from ledgerstar.layout import (
     RELEASE,
     Release,
 )
-from ledgerstar.operators.checks import check_report, compare_rows, require_pass
+from ledgerstar.operators.checks import check_report, require_pass
 from ledgerstar.operators.publishing import Load, is_published, publish_table, scratch_folder
 from ledgerstar.plans.staging import (
     type_bank_monthly,
@@ -222,14 +222,20 @@ def load_bank_fact(
 
     # Only keys with several rows have any to give up. Joining on a struct gives the counted keys a shuffle of their
     # own, without which Spark could not split the rows of a key that was sent very often.
-    key = F.struct(*BANK_KEY)
-    keys = qualified.groupBy(*BANK_KEY).agg(F.sum("copies").alias("rows"))
-    repeated_keys = keys.where(F.col("rows") > 1).select(key.alias("repeated_key"))
-    contested = qualified.join(repeated_keys, key == F.col("repeated_key"), "left_semi")
+    key, load = F.struct(*BANK_KEY), F.struct(*order)
+    repeated_keys = (
+        qualified.groupBy(*BANK_KEY)
+        .agg(F.sum("copies").alias("rows"), F.max(load).alias("current_load"))
+        .where(F.col("rows") > 1)
+        .select(key.alias("repeated_key"), "current_load")
+    )
+    # The fact takes one copy of the current row; its other copies are superseded like the earlier rows.
     superseded = (
-        compare_rows(contested, current_rows(contested, carried, order), weight=F.col("copies"))
-        .where(F.col("only_in_source") > 0)
-        .select(*carried, F.col("only_in_source").alias("copies"), F.lit("SUPERSEDED").alias("reason"))
+        qualified.join(repeated_keys, key == F.col("repeated_key"))
+        .groupBy(*carried)
+        .agg((F.sum("copies") - F.max((load == F.col("current_load")).cast("int"))).alias("copies"))
+        .where(F.col("copies") > 0)
+        .withColumn("reason", F.lit("SUPERSEDED"))
     )
 
     # Sorted files let a reader of one period skip the pages of all others.

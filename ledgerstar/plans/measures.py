@@ -346,8 +346,8 @@ def selection_trends(
         fact = monthly_fact_rows(raw, mapping, HEADLINE_AMOUNTS)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    fact = fact.withColumn("bank_count", F.lit(1))
-    fact = fact.where(F.col("report_date").between(release.calendar_start, release.calendar_end))
+    in_calendar = F.col("report_date").between(release.calendar_start, release.calendar_end)
+    fact = fact.where(in_calendar).withColumn("bank_count", F.lit(1))
     sums = [F.sum(column).alias(column) for column in ["bank_count", *HEADLINE_AMOUNTS]]
     balances = fact.unionByName(fact.groupBy("report_date").agg(*sums), allowMissingColumns=True)
 

@@ -253,8 +253,8 @@ def closing_balance_matrix(
         fact = monthly_fact_rows(raw, mapping, list(TOTALS.values()))
 
     summed = ["bank_count", *TOTALS.values()]
-    fact = fact.withColumn("bank_count", F.lit(1))
-    fact = fact.where(F.col("report_date").between(release.calendar_start, release.calendar_end))
+    in_calendar = F.col("report_date").between(release.calendar_start, release.calendar_end)
+    fact = fact.where(in_calendar).withColumn("bank_count", F.lit(1))
     all_banks = fact.groupBy("report_date").agg(*[F.sum(column).alias(column) for column in summed])
     closing = (
         fact.unionByName(all_banks, allowMissingColumns=True)

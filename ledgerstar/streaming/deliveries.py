@@ -198,6 +198,7 @@ def stream_load_quality(
     )
 
     def store_counts(changed_days: DataFrame, batch: int) -> None:
+        # A row per day fits one file. A replayed batch appends the same counts again, which changes no result.
         changed_days.withColumn("batch", F.lit(batch)).repartition(1).write.mode("append").parquet(counts_path)
 
     query = (
