@@ -28,7 +28,6 @@ from ledgerstar.operators.publishing import is_published, scratch_folder
 SPLIT_BYTES = 4 << 20
 SPLITS_PER_TASK = 32
 READ_BYTES = 8 << 10
-MAX_HEADER_BYTES = 1 << 20
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 # What a record starts with: the version line, or in a compressed archive the header of its gzip member.
@@ -217,8 +216,10 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
 
     reached = files.select("path", F.lit(0).cast("long").alias("offset"))
     entrances = reached.union(candidates.select("path", F.explode(F.array_distinct("exits"))))
-    jumps = candidates.select("path", F.inline(F.arrays_zip("offsets", "exits")).alias("offset", "target")).join(
-        entrances, ["path", "offset"], "left_semi"
+    jumps = (
+        candidates.select("path", "split", F.inline(F.arrays_zip("offsets", "exits")).alias("offset", "target"))
+        .where(F.col("target") >= (F.col("split") + 1) * split_bytes)
+        .join(entrances, ["path", "offset"], "left_semi")
     )
     for _ in range((most_splits - 1).bit_length()):
         jumps = jumps.checkpoint()
@@ -293,7 +294,7 @@ class _Split:
         """Where the next record starts if a well-formed record starts at ``offset``, and otherwise None."""
         head = b""
         if not self.compressed:
-            while BLANK_LINE not in head and len(head) < min(MAX_HEADER_BYTES, self.length - offset):
+            while BLANK_LINE not in head and len(head) < self.length - offset:
                 head = self.read(offset, max(READ_BYTES, 2 * len(head)))
             size = _declared_size(head)
             return offset + size if size and self.read(offset + size - 4, 4) == BLANK_LINE else None
@@ -305,7 +306,8 @@ class _Split:
                 inflated = inflater.decompress(deflated)
             except zlib.error:
                 return None
-            head += inflated[: MAX_HEADER_BYTES - len(head)]
+            if len(head) < READ_BYTES or RECORD_MAGIC.match(head) and BLANK_LINE not in head:
+                head += inflated
             offset, size, step = offset + len(deflated), size + len(inflated), 8 * READ_BYTES
         return offset - len(inflater.unused_data) if inflater.eof and _declared_size(head) == size else None
 
