@@ -210,8 +210,9 @@ FILTERS = {"escape": escape, "trim": str.strip, "lower": str.lower, "upper": str
 STRING = r"""'(?:[^'\\\n]|\\.)*'|"(?:[^"\\\n]|\\.)*\""""
 TOKEN = re.compile(rf"{STRING}|\w+|[=!<>]=|\S")
 TAG = re.compile(
-    rf"\{{(?P<kind>[{{%])(?P<strip_before>-?)(?P<code>(?:{STRING}|[^'\"])*?)(?P<strip_after>-?)(?P<close>[}}%])\}}"
-    r"|\{#(?s:.*?)#\}"
+    r"\{(?:(?P<kind>[{%])|#)(?P<strip_before>-?)"
+    rf"(?(kind)(?P<code>(?:{STRING}|[^'\"])*?)|(?s:.*?))"
+    r"(?P<strip_after>-?)(?(kind)(?P<close>[}%])|#)\}"
 )
 
 
