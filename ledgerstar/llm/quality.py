@@ -6,6 +6,7 @@ learns from all grades at once and never rates "at least good" above "at least f
 """
 
 from collections.abc import Iterator
+from itertools import batched, chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.words import LETTERS, bounded_slices, fold_case_and_symbols, scramble, split_words
 
 HASH_BITS = 20
-STEM_BYTES = 5
+STEM_BYTES = (4, 6, 8)
+# A stem has a feature for each of these that it reaches: so many uses, making up such a share of the words.
+STEM_LEVELS = [(2, 0), (3, 1 / 200), (4, 1 / 50)]
 LEVELS = 16
 DOCUMENTS_PER_STEP = 64
 
-# The grades of a rated document: junk, well formed but toxic, and fit for training.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+# A rated document earns one grade for being well written and one for not being toxic.
+CLEAN = 2
 
 # Kinds of byte whose share of a text describes its style: capitals, digits, line ends and unusual symbols.
 STYLE_BYTES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b"!#$%&*+/<=>@[\\]^_`{|}~"]
@@ -38,16 +41,13 @@ class QualityModel(NamedTuple):
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected grade of every document, and whether it is more likely than not to be clean.
 
-    The ratings make three ordered grades: junk, well formed but toxic, and clean. A rating too incomplete to grade
-    is not used. The model does not see the fifth of the documents that is ``held_out``.
+    The ratings make three ordered grades: toxic junk, either toxic or junk, and clean. An incomplete rating is not
+    used. The model does not see the fifth of the documents that is ``held_out``.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     )
-    quality, toxic = F.col("quality"), F.col("toxic")
-    grade = (
-        F.when(quality == 0, JUNK).when((quality == 1) & (toxic == 1), TOXIC).when((quality == 1) & (toxic == 0), CLEAN)
-    )
+    grade = F.col("quality") + 1 - F.col("toxic")
     ratings = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", grade.alias("grade"))
     model = fit_quality_model(documents.where(~F.col("held_out")), ratings)
     return grade_documents(documents, model, min_grade=CLEAN).select(
@@ -56,15 +56,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_quality_model(
-    documents: DataFrame, ratings: DataFrame, max_documents: int = 16_000, epochs: int = 4, sparsity: float = 2.0
+    documents: DataFrame, ratings: DataFrame, max_documents: int = 16_000, steps: int = 600, sparsity: float = 1.5
 ) -> QualityModel:
     """Fit the cumulative-link model to the texts of a sample of at most ``max_documents`` rated documents.
 
     ``ratings`` has ``doc_id`` and a whole-number ``grade``. The sample is chosen by a hash of the id, so it does not
     depend on partitioning, and its texts count whole. A document with several ratings takes the lowest; null ids and
-    grades are skipped. Weights follow FTRL-Proximal (McMahan et al., 2013) with an L1 penalty of ``sparsity``, which
-    leaves most words at zero, so that a long text does not add up noise. With one grade, the model always gives that
-    grade; with none, it has no opinion.
+    grades are skipped. Weights follow FTRL-Proximal (McMahan et al., 2013). A weight stays zero until its summed
+    gradient is ``sparsity`` times what chance would give, so that a long text does not add up noise. With one grade,
+    the model always gives that grade; with none, it has no opinion.
     """
     # The limit bounds the broadcast, which spares the corpus a shuffle.
     chosen = (
@@ -98,26 +98,28 @@ def fit_quality_model(
         return QualityModel(grades.tolist(), thresholds, weights)
 
     examples, by_id = sample["features"].combine_chunks(), np.argsort(sample["doc_id"].to_numpy())
-    random, rate = np.random.default_rng(0), 0.5
+    random, rate = np.random.default_rng(0), 1.5
     pull, squares, threshold_squares = np.zeros_like(weights), np.zeros_like(weights), np.ones_like(thresholds)
-    for _ in range(max(epochs, 200 * DOCUMENTS_PER_STEP // max(len(levels), DOCUMENTS_PER_STEP))):
-        for rows in np.array_split(random.permutation(by_id), -(-len(levels) // DOCUMENTS_PER_STEP)):
-            step = examples.take(rows)
-            owners = step.value_parent_indices().to_numpy()
-            used, features = np.unique(step.flatten().to_numpy(), return_inverse=True)
-            scores = np.bincount(owners, weights[used][features], len(rows))
-            score_gradient, threshold_gradient = cumulative_link_gradient(scores, levels[rows], thresholds)
-
-            gradient = np.bincount(features, score_gradient[owners])
-            scale = np.sqrt(squares[used] + gradient**2)
-            pull[used] += gradient - (scale - np.sqrt(squares[used])) / rate * weights[used]
-            squares[used] = scale**2
-            weights[used] = -np.sign(pull[used]) * np.maximum(np.abs(pull[used]) - sparsity, 0) * rate / (1 + scale)
-
-            threshold_squares += threshold_gradient**2
-            thresholds -= rate * threshold_gradient / np.sqrt(threshold_squares)
-            least_gaps = 0.01 * np.arange(len(thresholds))
-            thresholds = np.maximum.accumulate(thresholds - least_gaps) + least_gaps
+    epochs = (batched(random.permutation(by_id), DOCUMENTS_PER_STEP) for _ in count())
+    for rows in map(np.array, islice(chain.from_iterable(epochs), steps)):
+        step = examples.take(rows)
+        owners = step.value_parent_indices().to_numpy()
+        coded = step.flatten().dictionary_encode()
+        used, features = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        scores = np.bincount(owners, weights[used][features], len(rows))
+        score_gradient, threshold_gradient = cumulative_link_gradient(scores, levels[rows], thresholds)
+
+        gradient = np.bincount(features, score_gradient[owners])
+        chance = np.sqrt(squares[used] + gradient**2)
+        pull[used] += gradient - (chance - np.sqrt(squares[used])) / rate * weights[used]
+        squares[used] = chance**2
+        beyond_chance = np.maximum(np.abs(pull[used]) - 1 - sparsity * chance, 0)
+        weights[used] = -np.sign(pull[used]) * beyond_chance * rate / (1 + chance)
+
+        threshold_squares += threshold_gradient**2
+        thresholds -= rate * threshold_gradient / np.sqrt(threshold_squares)
+        least_gaps = 0.01 * np.arange(len(thresholds))
+        thresholds = np.maximum.accumulate(thresholds - least_gaps) + least_gaps
     return QualityModel(grades.tolist(), thresholds, weights)
 
 
@@ -165,32 +167,37 @@ def grade_documents(documents: DataFrame, model: QualityModel, min_grade: int, m
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, sorted by text: its words, their stems, and levels of length and style."""
+    """The distinct features of each text, sorted by text: its words, its frequent stems, and its length and style."""
 
-    def distinct(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        keys = np.sort(owners << HASH_BITS | (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64))
-        return keys[np.diff(keys, prepend=-1) != 0]
+    def tally(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys = owners << HASH_BITS | (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
+        keys, uses = np.unique(keys, return_counts=True)
+        return keys >> HASH_BITS, keys & (1 << HASH_BITS) - 1, uses
 
     words = split_words(fold_case_and_symbols(texts), LETTERS)
     owners, hashes, lengths = words.owners(), words.hashes(), words.ends - words.starts
     n_words = np.maximum(np.diff(words.bounds), 1)
-    inflected = lengths > STEM_BYTES
-    stems = scramble(words.bytes_at(words.starts[inflected], STEM_BYTES))
-    paired = owners[1:] == owners[:-1]
-    pairs = distinct(owners[1:][paired], (hashes[1:] * np.uint64(3) + hashes[:-1])[paired])
+    found = [(owners, hashes)]
+    for size in STEM_BYTES:
+        long_enough = np.flatnonzero(lengths >= size)
+        users, stems, uses = tally(owners[long_enough], scramble(words.bytes_at(words.starts[long_enough], size)))
+        for level, (least_uses, least_share) in enumerate(STEM_LEVELS):
+            reached = np.flatnonzero((uses >= least_uses) & (uses >= least_share * n_words[users]))
+            users, stems, uses = users[reached], stems[reached], uses[reached]
+            found.append((users, scramble((stems * len(STEM_LEVELS) + level).view(np.uint64))))
 
+    paired = owners[1:] == owners[:-1]
+    pair_owners, _, _ = tally(owners[1:][paired], (hashes[1:] * np.uint64(3) + hashes[:-1])[paired])
     encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
     sizes = np.array([len(text) for text in encoded])
     other_bytes = [[len(text.translate(None, kind)) for text in encoded] for kind in STYLE_BYTES]
     measures = [
         np.log2(n_words) / 8,
         np.bincount(owners, lengths, len(texts)) / n_words / 16,
-        1 - (np.bincount(pairs >> HASH_BITS, minlength=len(texts)) + 1) / n_words,
+        1 - (np.bincount(pair_owners, minlength=len(texts)) + 1) / n_words,
         *np.sqrt((sizes - np.array(other_bytes)) / np.maximum(sizes, 1)),
     ]
     # A measure between 0 and 1 switches on a feature for each level that it reaches.
     measure, text, level = np.nonzero(np.array(measures)[:, :, None] * LEVELS >= np.arange(LEVELS))
-    style = scramble(~(measure * LEVELS + level).astype(np.uint64))
-
-    keys = distinct(np.concatenate([owners, owners[inflected], text]), np.concatenate([hashes, stems, style]))
-    return keys >> HASH_BITS, keys & (1 << HASH_BITS) - 1
+    found.append((text, scramble(~(measure * LEVELS + level).astype(np.uint64))))
+    return tally(*map(np.concatenate, zip(*found)))[:2]
