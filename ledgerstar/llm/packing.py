@@ -7,7 +7,7 @@ the capacity (Gupta and Ho, 1999).
 
 import os
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 from pathlib import Path
 
@@ -26,7 +26,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 ID_BYTES = 4
-WORDS_PER_CALL = 200
+ID_LISTS = pa.list_(pa.uint32())
+WORDS_PER_CALL = 500
+# Words whose lower case is beyond doubt, with at most a closing stop or comma.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 def packed_document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ def tokenize_into_pieces(
     tokenised, also if it is repeated or has no id. Other columns are ignored, and no rows give no rows.
 
     ``word_by_word`` encodes each distinct word of a batch once, which is several times faster. It gives the same ids
-    only for a tokenizer that drops white space and never merges across it.
+    only for a tokenizer that lower-cases, drops white space, and never merges letters with spaces or punctuation.
     """
     shared_definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
@@ -64,7 +67,8 @@ def tokenize_into_pieces(
         for batch in batches:
             parts = [batch[part] for part in bounded_slices(batch["text"], 1 << 20)]
             encode = _encode_word_by_word if word_by_word else _encode_whole_texts
-            for part, (ids, ends) in zip(parts, encode(tokenizer, [part["text"] for part in parts])):
+            for part, tokens in zip(parts, encode(tokenizer, [part["text"] for part in parts])):
+                ids, ends = tokens.values.to_numpy(), tokens.offsets.to_numpy()[1:]
                 doc_tokens = np.diff(ends, prepend=0).astype(np.int64) + 1
                 n_pieces = -(-doc_tokens // capacity)
                 rows = np.repeat(np.arange(len(part)), n_pieces)
@@ -85,38 +89,46 @@ def tokenize_into_pieces(
     return texts.mapInArrow(tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _encode_whole_texts(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each array of texts, all its token ids, and where those of each text end."""
+def _encode_whole_texts(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
+    """For each array of texts, the array of their lists of token ids."""
     for texts in parts:
         encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
-        yield np.concatenate(ids), np.cumsum(list(map(len, ids)))
-
-
-def _encode_word_by_word(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same as ``_encode_whole_texts``, by encoding the distinct words of all the parts and looking each word up."""
-    split = [pc.ascii_split_whitespace(texts) for texts in parts]
-    words_before = [words.offsets.to_numpy()[1:] for words in split]
-    coded = pa.chunked_array([words.flatten() for words in split], pa.string()).dictionary_encode().combine_chunks()
-    del split
-
-    # One call for many words is cheaper than a call each. A marker tells them apart, unless a word holds it too.
-    marker, word_ids = tokenizer.encode("\0", add_special_tokens=False).ids, []
-    for first in range(0, len(coded.dictionary), WORDS_PER_CALL):
-        words = coded.dictionary[first : first + WORDS_PER_CALL]
-        [(ids, _)] = _encode_whole_texts(tokenizer, [pa.array([" \0 ".join([*words.to_numpy(False), ""])])])
-        is_marker = np.isin(ids, marker)
-        if len(marker) == 1 and np.count_nonzero(is_marker) == len(words):
-            ids, ends = ids[~is_marker], np.flatnonzero(is_marker) - np.arange(len(words))
-        else:
-            [(ids, ends)] = _encode_whole_texts(tokenizer, [words])
-        word_ids.append(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids))
-
-    vocabulary, done = pa.chunked_array(word_ids, pa.list_(pa.uint32())).combine_chunks(), 0
-    for ends in words_before:
-        tokens = vocabulary.take(coded.indices[done : done + ends[-1]])
-        done += ends[-1]
-        yield tokens.flatten().to_numpy(), tokens.offsets.to_numpy()[ends]
+        yield pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+
+def _encode_word_by_word(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
+    """The same as ``_encode_whole_texts``, but the tokenizer sees each distinct word once, and "The," as "the ,"."""
+    marker = tokenizer.encode("\0", add_special_tokens=False).ids
+
+    def look_up(parts: list[pa.Array], encode: Callable[[pa.Array], Iterator[pa.ListArray]]) -> Iterator[pa.ListArray]:
+        split = [pc.ascii_split_whitespace(texts) for texts in parts]
+        word_offsets = [words.offsets.to_numpy() for words in split]
+        coded = pa.chunked_array([words.flatten() for words in split], pa.string()).dictionary_encode().combine_chunks()
+        del split
+        vocabulary, done = pa.chunked_array(encode(coded.dictionary), ID_LISTS).combine_chunks(), 0
+        for offsets in word_offsets:
+            tokens = vocabulary.take(coded.indices[done : done + offsets[-1]])
+            done += offsets[-1]
+            yield pa.ListArray.from_arrays(tokens.offsets.take(offsets), tokens.values)
+
+    def encode_spellings(words: pa.Array) -> Iterator[pa.ListArray]:
+        respelled = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
+        return look_up([pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), respelled, words)], encode_words)
+
+    def encode_words(words: pa.Array) -> Iterator[pa.ListArray]:
+        # One call for many words is cheaper than a call each. A marker tells them apart, unless a word holds it too.
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
+            [joined] = _encode_whole_texts(tokenizer, [pa.array([" \0 ".join([*some.to_numpy(False), ""])])])
+            ids = joined.values.to_numpy()
+            ends = np.flatnonzero(ids == marker[0]) if len(marker) == 1 else []
+            if len(ends) == len(some):
+                offsets = np.append(0, ends - np.arange(len(some))).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+            else:
+                yield from _encode_whole_texts(tokenizer, [some])
+
+    return look_up(parts, encode_spellings)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = 8000) -> DataFrame:
