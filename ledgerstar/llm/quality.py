@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.words import LETTERS, bounded_slices, fold_case_and_symbols, scramble, split_words
+from ledgerstar.operators.publishing import scratch_folder
 
 HASH_BITS = 20
 STEM_BYTES = (4, 6, 8)
@@ -56,21 +57,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_quality_model(
-    documents: DataFrame, ratings: DataFrame, max_documents: int = 16_000, steps: int = 600, sparsity: float = 1.5
+    documents: DataFrame,
+    ratings: DataFrame,
+    max_documents: int = 16_000,
+    max_features: int = 16_000_000,
+    steps: int = 600,
+    sparsity: float = 1.5,
 ) -> QualityModel:
     """Fit the cumulative-link model to the texts of a sample of at most ``max_documents`` rated documents.
 
-    ``ratings`` has ``doc_id`` and a whole-number ``grade``. The sample is chosen by a hash of the id, so it does not
-    depend on partitioning, and its texts count whole. A document with several ratings takes the lowest; null ids and
-    grades are skipped. Weights follow FTRL-Proximal (McMahan et al., 2013). A weight stays zero until its summed
-    gradient is ``sparsity`` times what chance would give, so that a long text does not add up noise. With one grade,
-    the model always gives that grade; with none, it has no opinion.
+    ``ratings`` has ``doc_id`` and a whole-number ``grade``. Documents are sampled in the order of a hash of their id,
+    which does not depend on partitioning. Their texts count whole, and the sample ends early if it reaches
+    ``max_features`` features in all, so it fits the memory of Spark's driver however long they are. A document with
+    several ratings takes the lowest; null ids and grades are skipped.
+
+    Weights follow FTRL-Proximal (McMahan et al., 2013). A weight stays zero until its summed gradient is ``sparsity``
+    times what chance would give, so that a long text does not add up noise. With one grade, the model always gives
+    that grade; with none, it has no opinion.
     """
+    spark = documents.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+
     # The limit bounds the broadcast, which spares the corpus a shuffle.
     chosen = (
         ratings.dropna(subset=["doc_id", "grade"])
         .groupBy("doc_id")
         .agg(F.min(F.col("grade").cast("long")).alias("grade"))
+        .join(documents.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_documents)
     )
@@ -82,14 +96,17 @@ def fit_quality_model(
             offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
             yield pa.ListArray.from_arrays(offsets.astype(np.int32), features.astype(np.int32))
 
-    sample = (
+    rated = (
         documents.select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(chosen), "doc_id")
         .withColumn("features", hashed_features("text"))
         .groupBy("doc_id", "grade")
         .agg(F.min("features").alias("features"))
-        .toArrow()
+        .checkpoint()
     )
+    sizes = np.array(sorted(rated.select(F.xxhash64("doc_id"), F.size("features")).collect()), np.int64).reshape(-1, 2)
+    last_draw = sizes[np.cumsum(sizes[:, 1]) <= max_features, 0].max(initial=-(1 << 63))
+    sample = rated.where(F.xxhash64("doc_id") <= int(last_draw)).toArrow()
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     weights = np.zeros(1 << HASH_BITS, np.float32)
     below = np.cumsum(np.bincount(levels))[:-1]
@@ -135,7 +152,9 @@ def cumulative_link_gradient(
     return too_high - too_low, by_edge[1:-1]
 
 
-def grade_documents(documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+def grade_documents(
+    documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
+) -> DataFrame:
     """Grade every whole ``text``, in one pass without a shuffle.
 
     Adds ``grade_probabilities``, in the order of the model's grades; ``expected_grade``; ``tail_probability``, that of
