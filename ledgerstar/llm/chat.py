@@ -12,7 +12,7 @@ The language is a small part of Jinja::
 
 Expressions have strings, whole numbers, ``true``, ``false``, the caller's constants, ``message.role`` and ``.content``,
 ``loop.index0``, ``.first`` and ``.last``, the operators in ``OPERATORS``, ``not``, brackets, and the filters in
-``FILTERS``. It is a sandbox by construction: nothing is evaluated as Python, no attribute of an object can be named, and
+``FILTERS``. It is a sandbox by construction: nothing is evaluated as Python, no object's attribute can be named, and
 the one loop passes once over the messages, so a template always ends and needs only one turn in memory.
 """
 
@@ -27,8 +27,9 @@ from itertools import chain, groupby, pairwise
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 TURN_TEMPLATE = r"""
 {%- for message in messages -%}
@@ -54,6 +55,11 @@ FORMATTED = pa.schema(
 )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with marked turns, and the spans of it that the assistant wrote."""
+    return format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"), TURN_TEMPLATE)
+
+
 def format_conversations(
     turns: DataFrame,
     template: str = TURN_TEMPLATE,
@@ -95,11 +101,11 @@ def format_conversations(
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "content")
         .drop("turn")
-        .mapInArrow(render, "conv_id long, part long, text string, loss_spans array<struct<start: long, length: long>>")
+        .mapInArrow(render, from_arrow_schema(FORMATTED))
     )
 
 
-def _parts(fragments: Iterator[tuple[str, bool] | None], part_chars: int) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+def _parts(fragments: Iterator[tuple[str, bool] | None], part_chars: int) -> Iterator[tuple[str, list[tuple]]]:
     """Join fragments into texts with their loss spans, starting a new text between turns once one is long enough."""
     texts, spans, size = [], [], 0
     for fragment in fragments:
@@ -123,10 +129,10 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss mask; and ``formatted_chars``. A digest
     must be fed in order, so the parts of a conversation stream through one task.
     """
+    counts, digests = ["conv_id", "n_turns", "loss_chars", "formatted_chars"], ["turns_sha256", "loss_sha256"]
+    schema = pa.schema(dict.fromkeys(counts, pa.int64()) | dict.fromkeys(digests, pa.string()))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, digests = ["conv_id", "n_turns", "loss_chars", "formatted_chars"], ["turns_sha256", "loss_sha256"]
-        schema = pa.schema(dict.fromkeys(counts, pa.int64()) | dict.fromkeys(digests, pa.string()))
         rows, finished = (row for batch in batches for row in batch.to_pylist()), []
         for conv_id, parts in groupby(rows, operator.itemgetter("conv_id")):
             totals = dict.fromkeys(counts, 0) | {"conv_id": conv_id}
@@ -146,12 +152,11 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
                 finished = []
         yield pa.RecordBatch.from_pylist(finished, schema)
 
-    result = "conv_id long, n_turns long, loss_chars long, formatted_chars long, turns_sha256 string, loss_sha256 string"
     return (
         formatted.select(*FORMATTED.names)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(digest, result)
+        .mapInArrow(digest, from_arrow_schema(schema))
         .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
     )
 
@@ -362,7 +367,7 @@ def fold_constants(node: Node) -> Node:
 
 
 def compile_statement(node: Node, generated: bool = False) -> Callable[[dict], Iterator[tuple[str, bool] | None]]:
-    """A closure from variables to fragments: each a text and whether it is under the loss mask, or None between turns."""
+    """A closure from variables to fragments: a text and whether the loss mask covers it, or None between turns."""
     compile_child = partial(compile_statement, generated=generated or node.kind == "generation")
     if node.kind == "output":
         value = _compile_expression(node.children[0])

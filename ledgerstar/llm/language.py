@@ -42,7 +42,7 @@ PREDICTION = "lang_pred string, score double, spans array<struct<start: long, le
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has a row per language: hashed features, then the words of the sorted ``lexicon``, then all others."""
+    """``weights`` has a row per language: hashed features, each word of the sorted ``lexicon``, any other word."""
 
     languages: list[str]
     lexicon: np.ndarray

@@ -109,17 +109,19 @@ def write_warc(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.replace(F.replace(F.col("url").cast("string"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     identity = F.md5(F.concat_ws(" ", "page_id", "sha256", "url"))
+    record_id = F.regexp_replace(identity, "(.{8})(.{4})(.{4})(.{4})(.{12})", "<urn:uuid:$1-$2-$3-$4-$5>")
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(url, F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("sha256"),
-    ).withColumn("record_id", F.regexp_replace(identity, "(.{8})(.{4})(.{4})(.{4})(.{12})", "<urn:uuid:$1-$2-$3-$4-$5>"))
+    ).withColumn("record_id", record_id)
+    earliest = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id", "url"))
     # Storing the aggregate gives the join a plain shuffle on both sides, which Spark can split at a hot payload.
     originals = (
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha256")
-        .agg(F.min(F.struct(F.isnull("page_id"), "page_id", "record_id", "url")).alias("first"), F.count("*").alias("n"))
+        .agg(earliest.alias("first"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
         .select("sha256", F.col("first.record_id").alias("original_id"), F.col("first.url").alias("original_url"))
         .checkpoint()

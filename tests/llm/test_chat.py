@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ledgerstar.llm.__main__ import main
 from ledgerstar.llm.chat import (
     Node,
     TemplateError,
@@ -18,7 +19,11 @@ from ledgerstar.llm.chat import (
 
 # All chat turns in this module are made up for the tests.
 TURNS = "conv_id long, turn long, role string, text string, content string"
-MESSAGES = [{"role": "system", "content": " Be brief. "}, {"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yes"}]
+MESSAGES = [
+    {"role": "system", "content": " Be brief. "},
+    {"role": "user", "content": "Hi"},
+    {"role": "assistant", "content": "Yes"},
+]
 
 
 def rendered(template, **constants):
@@ -30,7 +35,8 @@ def rendered(template, **constants):
 def digests(turns):
     trained = "".join(text for role, text in turns if role == "assistant")
     spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), hashlib.sha256(spoken.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest()
+    spoken_digest, trained_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (spoken, trained))
+    return len(turns), spoken_digest, len(trained), trained_digest
 
 
 @pytest.mark.parametrize(
@@ -49,7 +55,9 @@ def test_the_template_language(body, expected):
 
 
 def test_constants_are_folded_into_one_text():
-    tree = parse_template("a{{ bos ~ ('x' | upper) }}{% if 1 + 1 == 3 %}no{% elif on %}{{ 7 % 4 }}{% endif %}", {"bos": "<", "on": True})
+    tree = parse_template(
+        "a{{ bos ~ ('x' | upper) }}{% if 1 + 1 == 3 %}no{% elif on %}{{ 7 % 4 }}{% endif %}", {"bos": "<", "on": True}
+    )
     assert fold_constants(tree) == Node("block", children=(Node("output", children=(Node("constant", "a<X3"),)),))
 
 
@@ -111,3 +119,12 @@ def test_odd_and_hostile_turns_are_read_back_exactly(spark):
     parts = [row.text for row in formatted.collect() if row.conv_id == 2]
     assert len(parts) > 50 and max(map(len, parts)) < 1100
     assert read_back_digests(format_conversations(spark.createDataFrame([], TURNS))).isEmpty()
+
+
+def test_sample_conversations_written_by_the_command_line_read_back_whole(spark, sample_dir, tmp_path):
+    main(["formatted_conversations", sample_dir, f"{tmp_path}/formatted"])
+    conversations = {}
+    for row in spark.read.parquet(f"{sample_dir}/conversations.parquet").orderBy("turn").collect():
+        conversations.setdefault(row.conv_id, []).append((row.role, row.text))
+    found = read_back_digests(spark.read.parquet(f"{tmp_path}/formatted")).collect()
+    assert sorted(row[:5] for row in found) == sorted((key, *digests(turns)) for key, turns in conversations.items())

@@ -20,7 +20,9 @@ def test_each_stage_removes_its_own_cases_and_a_second_run_repeats_nothing(spark
         -3: "  ".join(words[100:900]),
         -2: " ".join([*words[1000:1100], *item.split()[8:], *item.split()[:8]]),
     }
-    added = spark.createDataFrame([(doc_id, text, None, "test", len(text)) for doc_id, text in planted.items()], documents.schema)
+    added = spark.createDataFrame(
+        [(doc_id, text, None, "test", len(text)) for doc_id, text in planted.items()], documents.schema
+    )
     documents.union(added).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{sample_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
 

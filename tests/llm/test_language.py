@@ -67,8 +67,11 @@ def test_the_model_does_not_depend_on_partitioning(documents, model):
 def test_odd_rows_and_the_far_end_of_a_long_text(documents, model, make_documents):
     longest = dict(documents.groupBy("lang").agg(F.max_by("text", F.length("text"))).collect())
     head, tail = model.languages[:2]
-    long_text = f"{longest[head]} " * (200_000 // len(longest[head])) + f"{longest[tail]} " * (2_500_000 // len(longest[tail]))
-    texts = [(1, None), (2, ""), (3, "12 — ½ …"), (4, long_text), (None, longest[head]), (None, longest[head]), (5, "字")]
+    sizes = {head: 200_000, tail: 2_500_000}
+    long_text = "".join(f"{longest[lang]} " * (size // len(longest[lang])) for lang, size in sizes.items())
+    texts = [
+        (1, None), (2, ""), (3, "12 — ½ …"), (4, long_text), (None, longest[head]), (None, longest[head]), (5, "字")
+    ]
     rows = identify_languages(make_documents(texts), model).collect()
     assert [(row.lang_pred, row.score, row.spans) for row in rows[:3]] == [("und", 0, [])] * 3
     assert [row.lang_pred for row in rows[3:6]] == [tail, head, head] and rows[6].lang_pred in model.languages
@@ -78,4 +81,5 @@ def test_odd_rows_and_the_far_end_of_a_long_text(documents, model, make_document
 @pytest.mark.parametrize(("lang", "expected"), [(None, "und"), ("xx", "xx")])
 def test_no_language_or_only_one_to_learn(make_documents, lang, expected):
     table = make_documents([(1, "word"), (2, None)]).withColumn("lang", F.lit(lang).cast("string"))
-    assert [row.lang_pred for row in identify_languages(table, fit_language_model(table)).collect()] == [expected, "und"]
+    rows = identify_languages(table, fit_language_model(table)).collect()
+    assert [row.lang_pred for row in rows] == [expected, "und"]

@@ -24,7 +24,9 @@ EMBEDDINGS = "vec_id long, embedding array<double>, label int, cells string"
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1))] if words else []
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * int((hashes >> bit & 1).sum()) > len(hashes))
 
 
@@ -86,7 +88,9 @@ def test_a_crowded_cell_is_cut_into_small_tiles_that_hold_every_meeting_once(spa
     items = spark.range(300)
     visits = items.select(F.lit(1).alias("cell"), (F.col("id") % 3 == 0).alias("home"), "id")
     tiles = near_duplicates._tiles(visits, items, tile_side=20).collect()
-    meetings = Counter((a.id, b.id) for tile in tiles for a in tile.members[: tile.homes] for b in tile.members[tile.homes :])
+    meetings = Counter(
+        (a.id, b.id) for tile in tiles for a in tile.members[: tile.homes] for b in tile.members[tile.homes :]
+    )
     assert max(len(tile.members) for tile in tiles) < 70
     assert len(meetings) == 100 * 300 and set(meetings.values()) == {1}
 
@@ -133,11 +137,15 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(3, [1.0, 2.0], None, ""), (4, [1.0, 2.0], None, ""), (5, [1.0, 2.0], 1, ""), (6, [1.0, 2.0, 0.0], 0, "")]
     found = lattice_groups(spark.createDataFrame([*rows, (None, [1.0, 2.0], 0, "")], EMBEDDINGS), within="label")
     alone = [(vec_id, 0, vec_id, True) for vec_id in [None, 3, 4, 5, 6, *range(10, 22)]]
-    assert Counter(map(tuple, found.collect())) == Counter([(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), *alone])
+    assert Counter(map(tuple, found.collect())) == Counter(
+        [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), *alone]
+    )
     assert lattice_groups(spark.createDataFrame([], EMBEDDINGS)).isEmpty()
 
 
 def test_every_sample_embedding_gets_a_row(spark, sample_dir):
     found = embedding_lattice_groups(spark, sample_dir)
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert found.count() == spark.read.parquet(f"{sample_dir}/embeddings.parquet").count()

@@ -23,7 +23,10 @@ def test_five_ordered_grades_are_recovered_on_unseen_texts(spark, make_documents
     rng, merits = random.Random(1), ["lucid", "sourced", "thorough", "novel"]
     filler = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(300)]
     grades = {doc_id: 1 + doc_id % 5 for doc_id in range(1000)}
-    texts = [(doc_id, " ".join(rng.choices(filler, k=rng.randrange(10, 40)) + rng.sample(merits, grade - 1))) for doc_id, grade in grades.items()]
+    texts = [
+        (doc_id, " ".join(rng.choices(filler, k=rng.randrange(10, 40)) + rng.sample(merits, grade - 1)))
+        for doc_id, grade in grades.items()
+    ]
     model = fit_quality_model(make_documents(texts), spark.createDataFrame(list(grades.items())[:800], RATINGS))
     assert model.grades == [1, 2, 3, 4, 5] and (np.diff(model.thresholds) > 0).all()
 
@@ -45,10 +48,14 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, sample_
 
 
 @pytest.mark.parametrize(
-    ("ratings", "grades"), [([], []), ([(1, 3), (1, 7), (None, 1), (2, None)], [3]), ([(1, 0), (2, 0), (3, 1), (4, 1)], [0, 1])]
+    ("ratings", "grades"), [
+        ([], []), ([(1, 3), (1, 7), (None, 1), (2, None)], [3]), ([(1, 0), (2, 0), (3, 1), (4, 1)], [0, 1])
+    ]
 )
 def test_odd_rows_and_scarce_ratings(spark, make_documents, ratings, grades):
-    table = make_documents([(1, None), (2, ""), (3, "fine words"), (3, "fine words"), (4, "fine " * 500_000), (None, "字")])
+    table = make_documents(
+        [(1, None), (2, ""), (3, "fine words"), (3, "fine words"), (4, "fine " * 500_000), (None, "字")]
+    )
     model = fit_quality_model(table, spark.createDataFrame(ratings, RATINGS))
     rows = grade_documents(table, model, min_grade=1).collect()
     assert model.grades == grades and len(rows) == 6

@@ -35,7 +35,9 @@ def plain_kept_words(texts, width):
 
 def test_a_pasted_passage_is_removed_wherever_it_is_shifted_to(make_documents):
     passage = numbered("shared ", 60)
-    texts = {shift: "\n".join([*numbered(f"a{shift} ", shift), *passage, *numbered(f"z{shift} ", 3)]) for shift in range(8)}
+    texts = {
+        shift: "\n".join([*numbered(f"a{shift} ", shift), *passage, *numbered(f"z{shift} ", 3)]) for shift in range(8)
+    }
     cleaned = {row.doc_id: row for row in remove_repeated_line_chunks(make_documents(texts.items())).collect()}
     assert cleaned[0].text == texts[0]
     for shift in range(1, 8):
@@ -49,9 +51,13 @@ def test_line_chunks_of_odd_rows(make_documents):
     poem, long_text = "\n".join(numbered("verse ", 9)), "\n".join(numbered("row ", 20_000))
     unchanged = [(1, poem), (1, poem), (None, poem), (3, None), (4, ""), (5, "lone"), (6, "lone"), (7, "lone\n \n")]
     unchanged += [(8, "lone\n \n"), (9, long_text), (11, "a\nb"), (11, "c\nd"), (12, "a\nB")]
-    cleaned = remove_repeated_line_chunks(make_documents([*unchanged, (2, poem), (10, long_text), (13, "echo\n" * 47 + "echo")]))
+    cleaned = remove_repeated_line_chunks(
+        make_documents([*unchanged, (2, poem), (10, long_text), (13, "echo\n" * 47 + "echo")])
+    )
     rows = cleaned.collect()
-    assert Counter((row.doc_id, row.text) for row in rows) == Counter([*unchanged, (2, ""), (10, ""), (13, "echo\n" * 15 + "echo")])
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(
+        [*unchanged, (2, ""), (10, ""), (13, "echo\n" * 15 + "echo")]
+    )
     assert {row.n_lines for row in rows if row.doc_id == 3} == {0}
     assert {(row["a.b"], row.lines, row.found) for row in rows} == {("extra",) * 3}
     assert remove_repeated_line_chunks(make_documents([])).isEmpty()
@@ -90,13 +96,19 @@ def test_repeats_of_every_alignment_and_length_equal_brute_force(make_documents,
     texts = {-(2**63): " ".join(source)}
     for case in range(120):
         start, length = 30 * case + rng.randrange(7), width - 1 + case % 3
-        words = [*numbered(f"b{case}_", rng.randrange(12)), *source[start : start + length], *numbered(f"e{case}_", case % 2)]
+        words = [
+            *numbered(f"b{case}_", rng.randrange(12)), *source[start : start + length], *numbered(f"e{case}_", case % 2)
+        ]
         texts[rng.randrange(-(2**62), 2**62)] = rng.choice([" ", "\t", " \r\n"]).join(["", *words])
     texts |= {case: " ".join(rng.choices("ab", [9, 1], k=rng.randrange(200))) for case in range(40)}
 
     cleaned = remove_repeated_substrings(make_documents(texts.items()), width, text_bytes_per_bucket=4000)
     found = {
-        row.doc_id: (row.n_words, {start + step for start, length in row.repeats for step in range(length)}, WORD.findall(row.text))
+        row.doc_id: (
+            row.n_words,
+            {start + step for start, length in row.repeats for step in range(length)},
+            WORD.findall(row.text),
+        )
         for row in cleaned.collect()
     }
     assert found == plain_kept_words(texts, width)
@@ -104,7 +116,9 @@ def test_repeats_of_every_alignment_and_length_equal_brute_force(make_documents,
 
 def test_substrings_of_odd_rows(make_documents):
     run, other, long_text = (" ".join(numbered(*words)) for words in [("r", 20), ("o", 25), ("l", 70_000)])
-    unchanged = [(1, run), (1, run), (1, other), (None, run), (3, None), (4, ""), (5, "short"), (6, "short"), (7, long_text)]
+    unchanged = [
+        (1, run), (1, run), (1, other), (None, run), (3, None), (4, ""), (5, "short"), (6, "short"), (7, long_text)
+    ]
     rows = [*unchanged, (2, f" head\n{run}  tail\n"), (2, "tiny"), (8, f"{long_text} end"), (9, other)]
     found = remove_repeated_substrings(make_documents(rows)).select("doc_id", "text", "n_removed").collect()
     changed = [(2, " head\ntail\n", 20), (2, "tiny", 0), (8, "end", 70_000), (9, "", 25)]

@@ -56,7 +56,9 @@ def test_files_can_be_read_record_by_record_without_the_library(spark, tmp_path,
                 assert archive.read(4) == b"\r\n\r\n"
                 found[int(headers["Page-ID"])] = headers["WARC-Type"], payload
             assert archive.read() == b""
-    assert found == {1: ("response", b"tiny"), 2: ("response", b"tiny"), 3: ("response", b"large enough"), 4: ("revisit", b"")}
+    assert found == {
+        1: ("response", b"tiny"), 2: ("response", b"tiny"), 3: ("response", b"large enough"), 4: ("revisit", b"")
+    }
     with pytest.raises(FileExistsError):
         write_warc(spark.createDataFrame(pages, PAGES), f"{tmp_path}/out")
 
@@ -65,7 +67,10 @@ def test_records_inside_payloads_are_rejected_in_every_split(spark, tmp_path):
     # Made up for the test: whole archives as payloads, one of which ends exactly where its outer record does.
     inner = [record(b"decoy %d" % number) for number in range(12)]
     blocks = [b"first", b"".join(inner), b"", b"".join(inner)[:-4], b"".join(map(gzip.compress, inner)), b"last"] * 2
-    stored = {"a.warc": [record(block) for block in blocks], "b.warc.gz": [gzip.compress(record(block), 0) for block in blocks]}
+    stored = {
+        "a.warc": [record(block) for block in blocks],
+        "b.warc.gz": [gzip.compress(record(block), 0) for block in blocks],
+    }
     expected = []
     for name, records in stored.items():
         (tmp_path / name).write_bytes(b"".join(records))
