@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import os
 import sys
+import tempfile
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -13,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.layout import RELEASE, Release, Span
 from ledgerstar.operators.checks import ChecksFailed, require_pass
-from ledgerstar.operators.publishing import LoadRefused
+from ledgerstar.operators.publishing import LOCAL_SCRATCH, LoadRefused
 from ledgerstar.plans import (
     analysis,
     bank_audits,
     fact_checks,
     facts,
     measures,
+    prices,
     reports,
     series_audits,
     staging,
@@ -41,6 +44,7 @@ MODULES = [
     measures,
     reports,
     analysis,
+    prices,
     deliveries,
 ]
 
@@ -72,6 +76,11 @@ JOB_OPTIONS = {
     "period": {"help": "keep one year, quarter or month, by its label"},
     "by": {"nargs": "*", "metavar": "COLUMN", "help": "group by bank_code and any columns of the calendar"},
     "release": {"type": _release, "metavar": "FILE", "help": "a TOML file with the history to expect"},
+    "series": {
+        "type": lambda path: tomllib.loads(Path(path).read_text(encoding="utf-8")),
+        "metavar": "FILE",
+        "help": "a TOML file that names the national series, with lines like rates.mm_target = 'ID'",
+    },
     "cutoff": {"type": _instant, "help": "rows loaded before this time form the earlier snapshot"},
     "count": {"type": int, "help": "how many to list"},
     "groups": {"type": int, "help": "how many peer groups to learn"},
@@ -112,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its load is refused or a required check fails."""
     arguments = build_parser().parse_args(argv)
+    os.environ.setdefault(LOCAL_SCRATCH, tempfile.gettempdir())
     spark = (
         SparkSession.builder.appName(f"ledgerstar {arguments.job.__name__}")
         .config("spark.ui.enabled", "false")

@@ -86,15 +86,14 @@ QUARTERLY_REQUIRED = ["bank_code", *QUARTERLY_DATES, *CAPITAL_AMOUNTS, *CAPITAL_
 QUARTERLY_FACT_COLUMNS = [*QUARTERLY_REQUIRED, *LIQUIDITY_RATIOS, "capital_framework"]
 # Of several deliveries for one bank and date, the greatest in these columns is the current one.
 LOAD_ORDER = ["loaded_at", "row_id"]
-
-# The tables of the star schema: the warehouse layer that stores each, and its key.
-MODEL_LAYERS = {
-    "dim_bank": "core",
-    "dim_date": "core",
-    "fact_bank_monthly": "mart",
-    "fact_bank_quarterly": "mart",
-    "fact_macro_monthly": "mart",
-    "fact_macro_quarterly": "mart",
+LOAD_STAMPS = ["source_file", *LOAD_ORDER]
+
+# The tables of the star schema: the columns of each fact, and the key of each table.
+FACT_COLUMNS = {
+    "fact_bank_monthly": MONTHLY_FACT_COLUMNS,
+    "fact_bank_quarterly": QUARTERLY_FACT_COLUMNS,
+    "fact_macro_monthly": ["report_date", *RATE_SERIES, *CPI_MONTHLY_SERIES],
+    "fact_macro_quarterly": ["report_date", *RATE_MEANS, *CPI_QUARTERLY_SERIES],
 }
 MODEL_KEYS = {
     "dim_bank": ["bank_code"],
@@ -125,6 +124,17 @@ REPORT_SELECTIONS = (
     "selection_id bigint, bank_codes array<string>, calendar_year int, year_quarter string, year_month string"
 )
 
+# Every column that the three national sheets should have, the unused series included.
+_PLACES = ["all", *(f"c{city}" for city in range(1, 9))]
+SHEET_COLUMNS = {
+    "raw_rates": [
+        *("period_raw", "mm_target", "mm_interbank", "mm_interbank_high", "mm_interbank_low", "mm_volume", "mm_trades"),
+        *(f"mm_{paper}_{months}m" for paper in ("bill", "swap", "note") for months in (1, 3, 6)),
+    ],
+    "raw_cpi_monthly": ["period_raw", *(f"{kind}_{place}" for kind in ("index", "yoy", "mom") for place in _PLACES)],
+    "raw_cpi_quarterly": ["period_raw", *(f"{kind}_{place}" for kind in ("index", "qoq") for place in _PLACES)],
+}
+
 # A grain is the length of a reporting period in months.
 MONTH = 1
 QUARTER = 3

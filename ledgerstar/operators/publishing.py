@@ -5,12 +5,13 @@ hidden draft folder, validated as written, and then renamed into place together
 file system that renames a folder in one step, such as HDFS, and one writer per table.
 """
 
-import tempfile
+import os
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
-from pathlib import Path
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +22,10 @@ from ledgerstar.operators.checks import count_issues
 
 # Where a table keeps its rejected rows. Readers of the table skip folders whose name starts with an underscore.
 QUARANTINE = "_quarantine/rows"
+# A struct column that is null for an accepted row, and for a rejected one holds its row of the quarantine.
+REJECTION = "rejection"
+# The environment variable that names the scratch space of a local session without a checkpoint folder.
+LOCAL_SCRATCH = "LEDGERSTAR_LOCAL_SCRATCH"
 
 
 class Load(NamedTuple):
@@ -41,47 +46,65 @@ def publish_table(
     key: Sequence[str] = (),
     required: Sequence[str] = (),
     checks: Mapping[str, Column] | None = None,
-    rejected: DataFrame | None = None,
+    rejected: DataFrame | Callable[[DataFrame], DataFrame] | None = None,
+    judged: bool = False,
+    partition_by: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Store ``rows`` as a new table at ``path``, all or nothing, and return the table as stored.
 
     The load is refused if a ``key`` is repeated, a key or ``required`` column is null, or one of the named
-    ``checks`` is false for a row; as in SQL, a check that is null passes. The ``rejected`` rows are stored in the
-    table's quarantine. With ``strict``, a single one refuses the load instead.
+    ``checks`` is false for a row; as in SQL, a check that is null passes. The ``rejected`` rows, which may be a
+    function of the written table, are stored in its quarantine. With ``strict``, a single one refuses the load.
+
+    Rows that are costly to compute can come ``judged`` instead, each with its own ``REJECTION``. One write then parts
+    the table from its quarantine, and leaves that column in the table's files, all null.
     """
     spark = rows.sparkSession
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"{path} is already published")
-    if strict and rejected is not None:
-        reasons = dict(rejected.groupBy("reason").count().collect())
-        if reasons:
-            raise LoadRefused(f"{path} has rejected rows: {reasons}")
 
     violations = {f"not_{name}": ~check for name, check in (checks or {}).items()}
     if key or required:
         violations["null_rows"] = reduce(or_, map(F.isnull, dict.fromkeys([*key, *required])))
 
-    _, hidden_folder = _locate(spark, f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-    draft_path = f"{hidden_folder.toString()}/table"
-    _, draft = _locate(spark, draft_path)
+    hidden_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    draft_path = f"{hidden_path}/refused=false"
+    (_, hidden_folder), (_, draft) = _locate(spark, hidden_path), _locate(spark, draft_path)
     try:
-        rows.write.parquet(draft_path)
+        if judged:
+            rows.withColumn("refused", F.isnotnull(REJECTION)).write.parquet(hidden_path, partitionBy="refused")
+            refused = rows.limit(0)
+            if is_published(spark, f"{hidden_path}/refused=true"):
+                refused = spark.read.schema(rows.schema).parquet(f"{hidden_path}/refused=true")
+            rejected = refused.select(f"{REJECTION}.*")
+        else:
+            rows.write.parquet(draft_path, partitionBy=partition_by)
+        # A partitioned write of no rows leaves no file that would tell a reader the columns.
+        if not file_system.exists(draft) or partition_by and not any(partition_values(spark, draft_path, partition_by)):
+            rows.limit(0).write.mode("append").parquet(draft_path)
+
+        written = spark.read.schema(rows.schema).parquet(draft_path)
         if violations:
-            written = spark.read.schema(rows.schema).parquet(draft_path)
             counts = count_issues(written, key, violations).first()
             names = ["duplicate_keys", *violations] if key else violations
             broken = {name: counts[name] for name in names if counts[name]}
             if broken:
                 raise LoadRefused(f"{path} breaks its constraints: {broken}")
         if rejected is not None:
+            rejected = rejected if isinstance(rejected, DataFrame) else rejected(written)
             rejected.write.parquet(f"{draft_path}/{QUARANTINE}")
+            if strict:
+                quarantine = spark.read.schema(rejected.schema).parquet(f"{draft_path}/{QUARANTINE}")
+                if reasons := dict(quarantine.groupBy("reason").count().collect()):
+                    raise LoadRefused(f"{path} has rejected rows: {reasons}")
         if file_system.exists(target) or not file_system.rename(draft, target):
             raise OSError(f"could not move {draft_path} to {path}")
     finally:
         file_system.delete(hidden_folder, True)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    return table.select(*[f"`{column}`" for column in rows.columns if not (judged and column == REJECTION)])
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
@@ -92,28 +115,46 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 def next_batch(spark: SparkSession, path: str) -> int:
     """The next free number in a table that grows by publishing folders named ``batch=0``, ``batch=1`` and so on."""
-    file_system, pattern = _locate(spark, f"{path}/batch=*")
-    folders = [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
-    return max((int(folder.removeprefix("batch=")) for folder in folders), default=-1) + 1
+    return max(map(int, partition_values(spark, path, "batch")), default=-1) + 1
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside ``spark.checkpoint.dir`` that lasts until the application ends.
 
-    What is written there survives the loss of any executor. Only a local session, whose executors share one
-    disk, may leave the setting out.
+    What is written there survives the loss of any executor. Only a session that runs in one JVM may leave the setting
+    out. It then uses the folder that its caller names in ``LOCAL_SCRATCH``, or else Spark's own warehouse folder.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = Path(tempfile.gettempdir()).as_uri()
+        shared = os.environ.get(LOCAL_SCRATCH) or spark.conf.get("spark.sql.warehouse.dir")
     file_system, folder = _locate(spark, f"{shared}/ledgerstar-{uuid.uuid4().hex}")
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
     return file_system.makeQualified(folder).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the block, for steps that run many times or store much."""
+    path = scratch_folder(spark)
+    file_system, folder = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> Iterator[str]:
+    """The values of ``column`` that have a partition folder directly in ``path``, as text."""
+    file_system, folder = _locate(spark, path)
+    entries = file_system.listStatus(folder) if file_system.exists(folder) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path for a location. PySpark has no API of its own to test or rename one."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

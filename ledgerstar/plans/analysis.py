@@ -26,6 +26,7 @@ from ledgerstar.layout import (
     RAW_RATES,
     REPORTED_RATIOS,
 )
+from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import scratch_folder
 from ledgerstar.plans.facts import align_macro_monthly, monthly_fact_rows, quarterly_fact_rows
 from ledgerstar.plans.reports import REPORT_MONTH, closing_day
@@ -75,7 +76,7 @@ def peer_share(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     Unmapped institutions are not in the denominator, so these are shares of the peer group and not of the market.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -105,7 +106,7 @@ def asset_league_table(
     Ties are broken by bank code. The numbers stay unrounded; the texts beside them are what a report prints.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -150,7 +151,7 @@ def top_two_share(spark: SparkSession, data_dir: str, warehouse: str | None = No
     Ties are broken by bank code, so a tie never admits a third bank.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -189,8 +190,9 @@ def measure_leaders(spark: SparkSession, data_dir: str, warehouse: str | None =
     Different banks lead on different measures, which is why there is no overall ranking. Balances are in millions.
     """
     if warehouse:
-        monthly = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
-        quarterly = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        mart = Mart(spark, warehouse)
+        monthly = mart.fact("fact_bank_monthly")
+        quarterly = mart.fact("fact_bank_quarterly")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -225,7 +227,7 @@ def peer_range(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     A quarter in which no bank has published a ratio keeps its row, with a count of zero.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -246,7 +248,7 @@ def approx_ratio_quantiles(spark: SparkSession, data_dir: str, warehouse: str |
     Each estimate is a value that some bank published, and its rank is off by a thousandth of the banks at most.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -278,7 +280,7 @@ def component_mix(spark: SparkSession, data_dir: str, warehouse: str | None = No
     below 0 or above 1.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -320,7 +322,7 @@ def bank_peer_clusters(
     nothing is left to chance. Only the group means ever reach Spark's driver.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -369,7 +371,7 @@ def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = No
     """
     amounts = {metric: f"{metric}_million" for metric in ["assets", "loans", "deposits"]}
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -416,9 +418,10 @@ def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     """
     amounts = ["loans_million", "deposits_million"]
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
-        ratios = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
-        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+        mart = Mart(spark, warehouse)
+        fact = mart.fact("fact_bank_monthly")
+        ratios = mart.fact("fact_bank_quarterly")
+        macro = mart.fact("fact_macro_monthly")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -463,8 +466,9 @@ def measure_spread(spark: SparkSession, data_dir: str, warehouse: str | None = N
     The gap is in billions and the spread in basis points. The spread is context, and not any bank's cost of funds.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
-        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+        mart = Mart(spark, warehouse)
+        fact = mart.fact("fact_bank_monthly")
+        macro = mart.fact("fact_macro_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -492,8 +496,9 @@ def loan_rate_sensitivity(spark: SparkSession, data_dir: str, warehouse: str | N
     A line needs three observations and a rate that has moved. It shows co-movement, not cause.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
-        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+        mart = Mart(spark, warehouse)
+        fact = mart.fact("fact_bank_monthly")
+        macro = mart.fact("fact_macro_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")

@@ -37,9 +37,17 @@ from ledgerstar.layout import (
     RAW_BANK_MONTHLY,
     RAW_BANK_QUARTERLY,
     RAW_CPI_DETAIL,
+    RAW_CPI_MONTHLY,
+    RAW_CPI_QUARTERLY,
+    RAW_RATES,
+    REPORT_SELECTIONS,
+    SERIES_REGISTER,
+    SHEET_BLOCKS,
+    SOURCE_MANIFEST,
+    WORKBOOK_FILES,
 )
 from ledgerstar.operators.checks import audit_calendar, count_issues, profile_cells
-from ledgerstar.operators.publishing import publish_table, scratch_folder
+from ledgerstar.operators.publishing import is_published, publish_table, scratch_folder
 from ledgerstar.plans.staging import SERIES_ID_ROW
 
 # The quarterly panel mixes amounts and ratios, so it is audited in a type that keeps six decimals for both.
@@ -53,7 +61,7 @@ LINK_SALTS = 256
 
 
 def raw_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns of the bank panels and the mapping as stored, with their types and null counts.
+    """List the columns of all twelve raw tables as stored, with their types and null counts.
 
     Every other job reads these tables with a declared schema, under which a column that has gone missing would
     quietly read as null. So a column fails here if it is declared and absent, or stored in another type.
@@ -62,6 +70,15 @@ def raw_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "bank_mapping": BANK_MAPPING,
         "raw_bank_monthly": RAW_BANK_MONTHLY,
         "raw_bank_quarterly": RAW_BANK_QUARTERLY,
+        "raw_rates": RAW_RATES,
+        "raw_cpi_monthly": RAW_CPI_MONTHLY,
+        "raw_cpi_quarterly": RAW_CPI_QUARTERLY,
+        "raw_cpi_detail": RAW_CPI_DETAIL,
+        "series_register": SERIES_REGISTER,
+        "sheet_blocks": SHEET_BLOCKS,
+        "workbook_files": WORKBOOK_FILES,
+        "source_manifest": SOURCE_MANIFEST,
+        "report_selections": REPORT_SELECTIONS,
     }
     audits = []
     for name, schema in tables.items():
@@ -337,11 +354,13 @@ def bank_dimension_audit(spark: SparkSession, data_dir: str, warehouse: str | No
     """Store the mapping as the bank dimension, and show per code what would break a lookup in it.
 
     A code fails if it is repeated, has a blank field or shares an identifier with another code. Monthly rows that
-    arrive under a name which the code does not have are counted as a warning only.
+    arrive under a name which the code does not have are counted as a warning only. A dimension that is already in
+    the warehouse is audited as it is.
     """
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    dimension = publish_table(mapping, f"{warehouse or scratch_folder(spark)}/core/dim_bank")
+    path = f"{warehouse or scratch_folder(spark)}/core/dim_bank"
+    dimension = spark.read.parquet(path) if is_published(spark, path) else publish_table(mapping, path)
 
     banks = dimension.select("bank_code", cell_text("bank_abn").alias("abn"), cell_text("bank_name").alias("name"))
     has_blank = cell_text("bank_code").isNull() | F.isnull("abn") | F.isnull("name")

@@ -20,7 +20,6 @@ from ledgerstar.layout import (
     CAPITAL_RATIOS,
     LIQUIDITY_RATIOS,
     MODEL_KEYS,
-    MODEL_LAYERS,
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
     QUARTERLY_REQUIRED,
@@ -37,7 +36,8 @@ from ledgerstar.layout import (
     Span,
 )
 from ledgerstar.operators.checks import check_report, compare_rows
-from ledgerstar.operators.publishing import scratch_folder
+from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.publishing import REJECTION, scratch_folder
 from ledgerstar.plans.facts import (
     align_macro_monthly,
     align_macro_quarterly,
@@ -53,9 +53,9 @@ from ledgerstar.plans.staging import (
     FRAMEWORK_CHANGE,
     detail_cells,
     series_columns,
+    stage_cpi_detail,
     type_bank_monthly,
     type_bank_quarterly,
-    type_cpi_detail,
     type_cpi_monthly,
     type_cpi_quarterly,
     type_rates,
@@ -146,7 +146,7 @@ def check_fact_bank_monthly(
     since a total over banks is only comparable over time if it always covers the same ones.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
         staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
         calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
@@ -171,7 +171,7 @@ def check_fact_bank_quarterly(
     also gives the count that was expected.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
         staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
         calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
@@ -201,8 +201,9 @@ def bank_fact_history(
 ) -> DataFrame:
     """Show the history that each bank has in both facts, which names the banks with an incomplete calendar."""
     if warehouse:
-        monthly = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
-        quarterly = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        mart = Mart(spark, warehouse)
+        monthly = mart.fact("fact_bank_monthly")
+        quarterly = mart.fact("fact_bank_quarterly")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -236,7 +237,7 @@ def missing_bank_months(
     ALL marks a bank that has never reported.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
@@ -279,7 +280,7 @@ def check_macro_facts(
     before each series began.
     """
     if warehouse:
-        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+        model = Mart(spark, warehouse).model()
         cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
     else:
         model = star_schema(spark, data_dir, release, keys_only=True)
@@ -354,7 +355,8 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
     This is the only check that sees an amount change by 0.0001. It is about the facts as they read back from
     storage, so without a ``warehouse`` it stores them in a scratch folder first.
     """
-    mart = f"{warehouse or scratch_folder(spark)}/mart"
+    mart = Mart(spark, warehouse or scratch_folder(spark))
+    folder = f"{mart.warehouse}/mart"
     if warehouse:
         monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
         quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
@@ -374,15 +376,15 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
         rates = type_rates(raw_rates).accepted
         cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
         cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted
-        monthly_fact_rows(raw_monthly, mapping).write.parquet(f"{mart}/fact_bank_monthly")
-        quarterly_fact_rows(raw_quarterly, mapping).write.parquet(f"{mart}/fact_bank_quarterly")
+        monthly_fact_rows(raw_monthly, mapping).write.parquet(f"{folder}/fact_bank_monthly")
+        quarterly_fact_rows(raw_quarterly, mapping).write.parquet(f"{folder}/fact_bank_quarterly")
 
-    facts = {name: spark.read.parquet(f"{mart}/{name}") for name in ["fact_bank_monthly", "fact_bank_quarterly"]}
+    facts = {name: mart.fact(name) for name in ["fact_bank_monthly", "fact_bank_quarterly"]}
     months, quarters = (fact.select("report_date").distinct() for fact in facts.values())
     if not warehouse:
-        align_macro_monthly(months, rates, cpi_monthly).accepted.write.parquet(f"{mart}/fact_macro_monthly")
-        align_macro_quarterly(quarters, rates, cpi_quarterly).accepted.write.parquet(f"{mart}/fact_macro_quarterly")
-    facts |= {name: spark.read.parquet(f"{mart}/{name}") for name in ["fact_macro_monthly", "fact_macro_quarterly"]}
+        align_macro_monthly(months, rates, cpi_monthly).accepted.write.parquet(f"{folder}/fact_macro_monthly")
+        align_macro_quarterly(quarters, rates, cpi_quarterly).accepted.write.parquet(f"{folder}/fact_macro_quarterly")
+    facts |= {name: mart.fact(name) for name in ["fact_macro_monthly", "fact_macro_quarterly"]}
 
     # The source of a macro fact is the plain join, with whatever repeats and gaps made the load refuse a period.
     months, quarters = months.withColumn("copies", F.lit(1)), quarters.withColumn("copies", F.lit(1))
@@ -414,7 +416,7 @@ def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | N
     """
     if warehouse:
         staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -428,13 +430,14 @@ def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | N
 def reconcile_detail_staging(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Compare every cell of the wide category sheets with the long staged table, per workbook, in both directions.
 
-    Blank cells count like any other. A cell that staging has quarantined shows as held by the sheets only.
+    Blank cells count like any other. A cell that staging has quarantined shows as held by the sheets only. The check
+    is about the table as it reads back from storage, so without a ``warehouse`` the sheets are staged first.
     """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     if warehouse:
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_cpi_detail")
+        staged = spark.read.parquet(f"{warehouse}/staging/stage_cpi_detail").drop(REJECTION)
     else:
-        staged = type_cpi_detail(detail).accepted
+        staged = stage_cpi_detail(spark, data_dir)
 
     cells = detail_cells(detail, series_columns(detail).drop("first_column_no", "place")).withColumns(
         {"report_date": F.last_day("row_date"), "source_sheet": F.col("sheet"), "metric_value": to_number("raw_value")}
@@ -461,7 +464,7 @@ def model_inventory(
 ) -> DataFrame:
     """Count the rows and keys of each model table. It passes if it has rows, each with a complete and unique key."""
     if warehouse:
-        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+        model = Mart(spark, warehouse).model()
     else:
         model = star_schema(spark, data_dir, release, keys_only=True)
 
@@ -489,7 +492,7 @@ def relationship_audit(
     A null or repeated dimension key fails its links even if no fact row uses it.
     """
     if warehouse:
-        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+        model = Mart(spark, warehouse).model()
     else:
         model = star_schema(spark, data_dir, release, keys_only=True)
 
@@ -521,7 +524,7 @@ def star_join_audit(
     One row per frequency. A macro row with null measures is a match; only a missing row is not.
     """
     if warehouse:
-        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+        model = Mart(spark, warehouse).model()
     else:
         model = star_schema(spark, data_dir, release, keys_only=True)
 

@@ -7,10 +7,11 @@ the same warehouse, or from the raw tables if those are not there.
 """
 
 from calendar import month_name
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from ledgerstar.layout import (
     CPI_MONTHLY_SERIES,
     CPI_QUARTERLY_SERIES,
     LOAD_ORDER,
+    LOAD_STAMPS,
     MONTH,
     MONTHLY_FACT_COLUMNS,
     QUARTER,
@@ -38,8 +40,17 @@ from ledgerstar.layout import (
     Release,
 )
 from ledgerstar.operators.checks import check_report, require_pass
-from ledgerstar.operators.publishing import Load, is_published, publish_table, scratch_folder
+from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.publishing import (
+    QUARANTINE,
+    Load,
+    is_published,
+    publish_table,
+    scratch_folder,
+    temporary_folder,
+)
 from ledgerstar.plans.staging import (
+    TypedRows,
     type_bank_monthly,
     type_bank_quarterly,
     type_cpi_monthly,
@@ -47,6 +58,23 @@ from ledgerstar.plans.staging import (
     type_rates,
 )
 
+
+class BankFact(NamedTuple):
+    """What tells the two bank facts apart: how raw rows are typed, and which rows may enter."""
+
+    name: str
+    type_rows: Callable[[DataFrame, DataFrame], TypedRows]
+    columns: Sequence[str]
+    required: Sequence[str]
+    grain: int
+
+
+MONTHLY_FACT = BankFact("fact_bank_monthly", type_bank_monthly, MONTHLY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS, MONTH)
+QUARTERLY_FACT = BankFact(
+    "fact_bank_quarterly", type_bank_quarterly, QUARTERLY_FACT_COLUMNS, QUARTERLY_REQUIRED, QUARTER
+)
+
+
 # Calendar
 
 
@@ -88,44 +116,42 @@ def calendar_report(calendar: DataFrame, release: Release = RELEASE) -> DataFram
     month_end = F.date_sub(F.add_months(F.make_date(year, month, F.lit(1)), 1), 1)
     quarter_end = F.date_sub(F.add_months(F.make_date(year, quarter * 3, F.lit(1)), 1), 1)
     attributes = {
-        "wrong_date_parts": {"calendar_year": year, "quarter_number": quarter, "month_number": month},
-        "wrong_labels": {
+        "date_attribute_mismatches": {"calendar_year": year, "quarter_number": quarter, "month_number": month},
+        "label_mismatches": {
             "month_name": F.get(F.lit(list(month_name)), month),
             "year_quarter": F.concat_ws(" Q", text.substr(1, 4), quarter.cast("string")),
             "year_month": text.substr(1, 7),
         },
-        "wrong_sort_keys": {"year_quarter_sort": year * 10 + quarter, "year_month_sort": year * 100 + month},
-        "wrong_period_ends": {"month_end_date": month_end, "quarter_end_date": quarter_end},
-        "wrong_flags": {"is_month_end": day == month_end, "is_quarter_end": day == quarter_end},
+        "sort_key_mismatches": {"year_quarter_sort": year * 10 + quarter, "year_month_sort": year * 100 + month},
+        "period_end_date_mismatches": {"month_end_date": month_end, "quarter_end_date": quarter_end},
+        "period_end_flag_mismatches": {"is_month_end": day == month_end, "is_quarter_end": day == quarter_end},
     }
     mismatches = {
-        check: reduce(or_, [F.col(column) != value for column, value in columns.items()])
+        check: reduce(or_, [~value.eqNullSafe(F.col(column)) for column, value in columns.items()])
         for check, columns in attributes.items()
     }
 
-    copy_no = F.col("copy_no")
+    copy_no, day_count = F.col("copy_no"), (release.calendar_end - release.calendar_start).days + 1
+    spanned_days = F.datediff(F.max(day), F.min(day)) + 1
+    right_start, right_end = F.min(day).eqNullSafe(release.calendar_start), F.max(day).eqNullSafe(release.calendar_end)
     counts = calendar.withColumn("copy_no", F.row_number().over(Window.partitionBy(day).orderBy(day))).agg(
-        F.count("*").alias("days"),
-        F.count_if(copy_no == 2).alias("repeated_days"),
-        (F.datediff(F.max(day), F.min(day)) + 1 - F.count(F.when(copy_no == 1, day))).alias("missing_days"),
-        (
-            (F.min(day) != release.calendar_start).cast("int") + (F.max(day) != release.calendar_end).cast("int")
-        ).alias("wrong_ends"),
+        F.abs(F.count("*") - day_count).alias("row_count_difference"),
+        F.count_if(copy_no == 2).alias("duplicate_date_keys"),
+        (spanned_days - F.count(F.when(copy_no == 1, day))).alias("missing_dates_in_span"),
+        (2 - right_start.cast("int") - right_end.cast("int")).alias("boundary_mismatches"),
         *[F.count_if(mismatch).alias(check) for check, mismatch in mismatches.items()],
-        F.count_if(reduce(or_, map(F.isnull, calendar.columns))).alias("incomplete_days"),
-        F.count_if("is_month_end").alias("month_ends"),
-        F.count_if("is_quarter_end").alias("quarter_ends"),
-        F.count_if(text.endswith("-02-29")).alias("leap_days"),
+        F.count_if(reduce(or_, map(F.isnull, calendar.columns))).alias("null_attribute_rows"),
+        F.count_if("is_month_end").alias("month_end_rows"),
+        F.count_if("is_quarter_end").alias("quarter_end_rows"),
+        F.count_if(text.endswith("-02-29")).alias("leap_day_rows"),
     )
 
-    day_count = (release.calendar_end - release.calendar_start).days + 1
     days = [release.calendar_start + timedelta(days=offset) for offset in range(day_count)]
     month_ends = [end for end in days if (end + timedelta(days=1)).day == 1]
     expected = {
-        "days": F.lit(day_count),
-        "month_ends": F.lit(len(month_ends)),
-        "quarter_ends": F.lit(sum(end.month % 3 == 0 for end in month_ends)),
-        "leap_days": F.lit(sum(end.day == 29 for end in month_ends)),
+        "month_end_rows": F.lit(len(month_ends)),
+        "quarter_end_rows": F.lit(sum(end.month % 3 == 0 for end in month_ends)),
+        "leap_day_rows": F.lit(sum(end.day == 29 for end in month_ends)),
     }
     return check_report(counts, expected=expected)
 
@@ -134,16 +160,22 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None, r
     """Build and store the daily calendar that all facts share.
 
     Two reports are stored with it: the audit of the stored calendar, which must pass, and the staged bank dates
-    that the calendar lacks, whose facts no period filter would find.
+    that the calendar lacks, whose facts no period filter would find. A calendar that is already in the warehouse is
+    kept and audited again.
     """
     raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     warehouse = warehouse or scratch_folder(spark)
 
-    days = calendar_days(spark, release)
-    calendar = publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
-    require_pass(publish_table(calendar_report(calendar, release), f"{warehouse}/reports/calendar_audit"))
+    if not is_published(spark, f"{warehouse}/core/dim_date"):
+        days = calendar_days(spark, release)
+        publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
+    calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+    audit = calendar_report(calendar, release)
+    if not is_published(spark, f"{warehouse}/reports/calendar_audit"):
+        audit = publish_table(audit, f"{warehouse}/reports/calendar_audit")
+    require_pass(audit)
 
     banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
     monthly = type_bank_monthly(raw_monthly, banks).accepted.withColumn("source", F.lit("monthly"))
@@ -151,7 +183,8 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None, r
     staged = monthly.unionByName(quarterly, allowMissingColumns=True)
     staged_dates = staged.groupBy("source", "report_date").agg(F.sum("copies").alias("staged_rows"))
     uncovered = staged_dates.join(calendar, F.col("report_date") == F.col("calendar_date"), "left_anti")
-    publish_table(uncovered, f"{warehouse}/reports/uncovered_dates")
+    if not is_published(spark, f"{warehouse}/reports/uncovered_dates"):
+        publish_table(uncovered, f"{warehouse}/reports/uncovered_dates")
     return calendar
 
 
@@ -191,12 +224,12 @@ def quarterly_fact_rows(
     return current_rows(qualify_rows(staged, QUARTERLY_REQUIRED, QUARTER).accepted, columns)
 
 
-def monthly_snapshots(staged: DataFrame, cutoff: datetime, amounts: Sequence[str]) -> DataFrame:
-    """The monthly fact as it is now and as it was just before ``cutoff``, side by side from one pass.
+def fact_snapshots(fact: BankFact, staged: DataFrame, cutoff: datetime, amounts: Sequence[str]) -> DataFrame:
+    """A bank fact as it is now and as it was just before ``cutoff``, side by side from one pass.
 
     ``current`` and ``pinned`` are structs of the amounts. ``pinned`` is null for a key that arrived later.
     """
-    qualified = qualify_rows(staged, MONTHLY_FACT_COLUMNS, MONTH).accepted
+    qualified = qualify_rows(staged, fact.required, fact.grain).accepted
     values, order = F.struct(*amounts), F.struct(*LOAD_ORDER)
     return qualified.groupBy(*BANK_KEY).agg(
         F.max_by(values, order).alias("current"),
@@ -205,50 +238,63 @@ def monthly_snapshots(staged: DataFrame, cutoff: datetime, amounts: Sequence[str
 
 
 def load_bank_fact(
+    fact: BankFact,
     staged: DataFrame,
     path: str,
-    columns: Sequence[str],
-    required: Sequence[str],
-    grain: int,
     order: Sequence[str] = LOAD_ORDER,
+    unreadable: DataFrame | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish the current row of every bank and date.
+    """Publish the current row of every bank and date from stored staged rows, in a folder per date.
 
-    Each staged row stands for a number of ``copies``, and every copy ends up in the fact or in its quarantine.
+    Each staged row stands for a number of ``copies``, and every copy ends up in the fact or in its quarantine, as do
+    the ``unreadable`` rows. The stored rows keep their load stamps, by which later deliveries are merged in.
     """
-    carried = list(dict.fromkeys([*columns, *order]))
-    qualified, unqualified = qualify_rows(staged.select(*carried, "copies"), required, grain)
-
-    # Only keys with several rows have any to give up. Joining on a struct gives the counted keys a shuffle of their
-    # own, without which Spark could not split the rows of a key that was sent very often.
-    key, load = F.struct(*BANK_KEY), F.struct(*order)
-    repeated_keys = (
+    carried = list(dict.fromkeys([*fact.columns, *LOAD_STAMPS, *order]))
+    qualified, unqualified = qualify_rows(staged.select(*carried, "copies"), fact.required, fact.grain)
+    values, load = F.struct(*[column for column in carried if column not in BANK_KEY]), F.struct(*order)
+    winners = (
         qualified.groupBy(*BANK_KEY)
-        .agg(F.sum("copies").alias("rows"), F.max(load).alias("current_load"))
-        .where(F.col("rows") > 1)
-        .select(key.alias("repeated_key"), "current_load")
-    )
-    # The fact takes one copy of the current row; its other copies are superseded like the earlier rows.
-    superseded = (
-        qualified.join(repeated_keys, key == F.col("repeated_key"))
-        .groupBy(*carried)
-        .agg((F.sum("copies") - F.max((load == F.col("current_load")).cast("int"))).alias("copies"))
-        .where(F.col("copies") > 0)
-        .withColumn("reason", F.lit("SUPERSEDED"))
+        .agg(F.max_by(values, load).alias("current"), F.sum("copies").alias("staged_rows"))
+        .select(*BANK_KEY, "current.*", "staged_rows")
     )
 
-    # Sorted files let a reader of one period skip the pages of all others.
-    fact = current_rows(qualified, columns, order).sortWithinPartitions("report_date")
+    def left_out(written: DataFrame) -> DataFrame:
+        # Only keys with several rows have any to give up. The fact takes one copy of the current row; its other
+        # copies are superseded like the earlier rows.
+        repeated_keys = written.where(F.col("staged_rows") > 1).select(*BANK_KEY, load.alias("current_load"))
+        superseded = (
+            qualified.join(repeated_keys, BANK_KEY)
+            .groupBy(*carried)
+            .agg((F.sum("copies") - F.max((load == F.col("current_load")).cast("int"))).alias("copies"))
+            .where(F.col("copies") > 0)
+            .withColumn("reason", F.lit("SUPERSEDED"))
+        )
+        rejected = unqualified.unionByName(superseded)
+        return rejected if unreadable is None else rejected.unionByName(unreadable, allowMissingColumns=True)
+
     return publish_table(
-        fact,
+        winners.hint("rebalance", "report_date"),
         path,
         key=BANK_KEY,
-        required=required,
-        checks={"period_end": F.col("report_date") == period_end("report_date", grain)},
-        rejected=unqualified.unionByName(superseded),
+        required=fact.required,
+        checks={"period_end": F.col("report_date") == period_end("report_date", fact.grain)},
+        rejected=left_out,
+        partition_by="report_date",
         strict=strict,
-    )
+    ).select(*fact.columns)
+
+
+def stage_for_fact(fact: BankFact, raw: DataFrame, mapping: DataFrame, folder: str) -> Load:
+    """Type raw panel rows in one pass and store them in ``folder``, with repeated mapping rows as ``copies``.
+
+    Unreadable rows keep their text in the struct ``raw_text``, so that they can share a quarantine with typed rows.
+    """
+    banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+    staged = publish_table(fact.type_rows(raw, banks).judged, f"{folder}/staged", judged=True)
+    unreadable = raw.sparkSession.read.parquet(f"{folder}/staged/{QUARANTINE}")
+    shared = ["bank_code", *LOAD_STAMPS, "copies", "reason"]
+    return Load(staged, unreadable.select(*shared, F.struct(*unreadable.drop(*shared).columns).alias("raw_text")))
 
 
 def fact_bank_monthly(
@@ -259,16 +305,13 @@ def fact_bank_monthly(
     staging_path, path = f"{warehouse}/staging/stage_bank_monthly", f"{warehouse}/mart/fact_bank_monthly"
     if is_published(spark, staging_path):
         staged = spark.read.parquet(staging_path).withColumn("copies", F.lit(1))
-    else:
-        raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-        staged = type_bank_monthly(raw, banks).accepted
-        staged = staged.select(*MONTHLY_FACT_COLUMNS, *LOAD_ORDER, "copies").persist()
-    try:
-        return load_bank_fact(staged, path, MONTHLY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS, MONTH, strict=strict)
-    finally:
-        staged.unpersist()
+        return load_bank_fact(MONTHLY_FACT, staged, path, strict=strict)
+
+    raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    with temporary_folder(spark) as folder:
+        staged, unreadable = stage_for_fact(MONTHLY_FACT, raw, mapping, folder)
+        return load_bank_fact(MONTHLY_FACT, staged, path, unreadable=unreadable, strict=strict)
 
 
 def fact_bank_quarterly(
@@ -279,16 +322,13 @@ def fact_bank_quarterly(
     staging_path, path = f"{warehouse}/staging/stage_bank_quarterly", f"{warehouse}/mart/fact_bank_quarterly"
     if is_published(spark, staging_path):
         staged = spark.read.parquet(staging_path).withColumn("copies", F.lit(1))
-    else:
-        raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-        staged = type_bank_quarterly(raw, banks).accepted
-        staged = staged.select(*QUARTERLY_FACT_COLUMNS, *LOAD_ORDER, "copies").persist()
-    try:
-        return load_bank_fact(staged, path, QUARTERLY_FACT_COLUMNS, QUARTERLY_REQUIRED, QUARTER, strict=strict)
-    finally:
-        staged.unpersist()
+        return load_bank_fact(QUARTERLY_FACT, staged, path, strict=strict)
+
+    raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    with temporary_folder(spark) as folder:
+        staged, unreadable = stage_for_fact(QUARTERLY_FACT, raw, mapping, folder)
+        return load_bank_fact(QUARTERLY_FACT, staged, path, unreadable=unreadable, strict=strict)
 
 
 # Macro facts
@@ -370,7 +410,8 @@ def fact_macro_monthly(
     warehouse = warehouse or scratch_folder(spark)
     inputs = ["mart/fact_bank_monthly", "staging/stage_rates", "staging/stage_cpi_monthly"]
     if all(is_published(spark, f"{warehouse}/{table}") for table in inputs):
-        bank_fact, rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs)
+        bank_fact = Mart(spark, warehouse).fact("fact_bank_monthly")
+        rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs[1:])
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -403,7 +444,8 @@ def fact_macro_quarterly(
     warehouse = warehouse or scratch_folder(spark)
     inputs = ["mart/fact_bank_quarterly", "staging/stage_rates", "staging/stage_cpi_quarterly"]
     if all(is_published(spark, f"{warehouse}/{table}") for table in inputs):
-        bank_fact, rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs)
+        bank_fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
+        rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs[1:])
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")

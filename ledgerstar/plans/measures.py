@@ -14,6 +14,7 @@ Each job reads the model stored in ``warehouse``. Without one, it derives the fa
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,15 +35,19 @@ from ledgerstar.layout import (
     SNAPSHOT_CUTOFF,
     Release,
 )
+from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import scratch_folder
 from ledgerstar.plans.facts import (
+    MONTHLY_FACT,
+    QUARTERLY_FACT,
+    BankFact,
     align_macro_monthly,
     calendar_days,
+    fact_snapshots,
     monthly_fact_rows,
-    monthly_snapshots,
     quarterly_fact_rows,
 )
-from ledgerstar.plans.staging import type_bank_monthly, type_cpi_monthly, type_rates
+from ledgerstar.plans.staging import type_bank_monthly, type_bank_quarterly, type_cpi_monthly, type_rates
 
 # The period key of a selection without date filters. The others look like 2026, 20261 and 202607.
 ALL_DATES = 0
@@ -160,7 +165,7 @@ def closing_balances(
     One row per selection. The ratio divides the two totals, so a large bank weighs more in it than a small one.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -191,7 +196,7 @@ def capital_balances(
     """
     amounts = ["cet1_capital_million", "rwa_million"]
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -215,7 +220,7 @@ def assets_yoy(
     One row per selection, with the two totals and dates that were compared.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -245,7 +250,7 @@ def selection_peer_share(
     One row per selection. The denominator ignores the bank filter, or every share would be 1.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -274,7 +279,7 @@ def macro_measures(
     even where that month lacks a value which an earlier one has.
     """
     if warehouse:
-        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+        macro = Mart(spark, warehouse).fact("fact_macro_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -294,6 +299,19 @@ def macro_measures(
     return resolved.join(F.broadcast(closing), "period", "left").select("selection_id", "latest.*")
 
 
+def _selected_banks(selections: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per selection that selects any mapped bank: how many, and the ``bank_code`` if it is just one."""
+    # The rollup's total row, whose member is null, answers for the selections of all banks.
+    codes = mapping.select("bank_code", F.col("bank_code").alias("known_member")).dropna().distinct()
+    known = codes.rollup("known_member").agg(F.count("*").alias("banks"), F.min("bank_code").alias("bank_code"))
+    return (
+        _members(selections)
+        .join(known, F.col("member").eqNullSafe(F.col("known_member")))
+        .groupBy("selection_id")
+        .agg(F.sum("banks").alias("selected_banks"), F.when(F.sum("banks") == 1, F.min("bank_code")).alias("bank_code"))
+    )
+
+
 def single_bank_ratios(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
@@ -303,7 +321,7 @@ def single_bank_ratios(
     even if their ratios are equal or only one of them has reported.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -311,19 +329,10 @@ def single_bank_ratios(
         fact = quarterly_fact_rows(raw, mapping, REPORTED_RATIOS)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    # The rollup's total row, whose member is null, answers for the selections of all banks.
-    codes = mapping.select("bank_code", F.col("bank_code").alias("known_member")).dropna().distinct()
-    known = codes.rollup("known_member").agg(F.count("*").alias("banks"), F.min("bank_code").alias("bank_code"))
-    selected = (
-        _members(selections)
-        .join(known, F.col("member").eqNullSafe(F.col("known_member")))
-        .groupBy("selection_id")
-        .agg(F.sum("banks").alias("selected_banks"), F.when(F.sum("banks") == 1, F.min("bank_code")).alias("bank_code"))
-    )
     closing = _closing_rows(fact, ["bank_code"], release)
     return (
         _resolve_periods(selections, release)
-        .join(selected, "selection_id", "left")
+        .join(_selected_banks(selections, mapping), "selection_id", "left")
         .join(closing, ["bank_code", "period"], "left")
         .select("selection_id", "selected_banks", "report_date", *REPORTED_RATIOS)
         .fillna({"selected_banks": 0})
@@ -339,7 +348,7 @@ def selection_trends(
     trend is only a bank coming or going.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -371,6 +380,39 @@ def selection_trends(
     )
 
 
+def _both_snapshots(fact: BankFact, staged: DataFrame, cutoff: datetime, values: Sequence[str]) -> DataFrame:
+    """The current and the pinned rows of a fact, told apart by ``snapshot``, to go through the measures together.
+
+    The measures read them several times, so they are stored.
+    """
+    path = f"{scratch_folder(staged.sparkSession)}/snapshots"
+    snapshots = fact_snapshots(fact, staged, cutoff, values)
+    stacked = snapshots.unpivot(BANK_KEY, ["current", "pinned"], "snapshot", "values")
+    stacked.where(F.isnotnull("values")).select("snapshot", *BANK_KEY, "values.*").write.parquet(path)
+    return staged.sparkSession.read.parquet(path)
+
+
+def _compare_snapshots(measured: Sequence[DataFrame], amounts: Sequence[str]) -> DataFrame:
+    """Set the current against the pinned value of every measure, and judge the gap.
+
+    Each table has every ``selection_id``, its ``snapshot``, and a column per measure.
+    """
+    snapshot, value, key = F.col("snapshot"), F.col("value").cast("double"), ["selection_id", "snapshot"]
+    long_tables = [table.unpivot(key, None, "measure", "value").withColumn("value", value) for table in measured]
+    compared = (
+        reduce(DataFrame.unionByName, long_tables)
+        .groupBy("selection_id", "measure")
+        .agg(
+            F.max(F.when(snapshot == "current", value)).alias("actual_value"),
+            F.max(F.when(snapshot == "pinned", value)).alias("expected_value"),
+        )
+    )
+    actual, expected = F.col("actual_value"), F.col("expected_value")
+    tolerance = F.when(F.col("measure").isin(*amounts), AMOUNT_TOLERANCE).otherwise(RATIO_TOLERANCE)
+    unchanged = actual.eqNullSafe(expected) | (F.abs(actual - expected) < tolerance)
+    return compared.withColumn("status", F.when(unchanged, "PASS").otherwise("FAIL"))
+
+
 def measure_assertions(
     spark: SparkSession,
     data_dir: str,
@@ -390,32 +432,79 @@ def measure_assertions(
         staged = type_bank_monthly(raw, mapping.distinct()).accepted
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
-    # Both snapshots go through the measures together. These read the fact four times, so it is stored first.
-    fact_path = f"{scratch_folder(spark)}/snapshots"
-    snapshots = monthly_snapshots(staged, cutoff, HEADLINE_AMOUNTS)
-    stacked = snapshots.unpivot(BANK_KEY, ["current", "pinned"], "snapshot", "amounts").where(F.isnotnull("amounts"))
-    stacked.select("snapshot", *BANK_KEY, "amounts.*").write.parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
-
+    fact = _both_snapshots(MONTHLY_FACT, staged, cutoff, HEADLINE_AMOUNTS)
     totals = _closing_totals(fact, _resolve_periods(selections, release), HEADLINE_AMOUNTS, release, by=["snapshot"])
     growth = _with_annual_growth(totals, fact, selections, release, by=["snapshot"])
-    measures = {
-        "total_assets": in_billions("assets_million").cast("double"),
-        "loan_to_deposit": F.try_divide(F.col("loans_million").cast("double"), "deposits_million"),
-        "assets_yoy": F.col("assets_yoy"),
+    measured = selections.join(growth, "selection_id", "left").select(
+        "selection_id",
+        "snapshot",
+        in_billions("assets_million").cast("double").alias("total_assets"),
+        F.try_divide(F.col("loans_million").cast("double"), "deposits_million").alias("loan_to_deposit"),
+        "assets_yoy",
+    )
+    return _compare_snapshots([measured], amounts=["total_assets"])
+
+
+def report_value_checks(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    cutoff: datetime = SNAPSHOT_CUTOFF,
+    release: Release = RELEASE,
+) -> DataFrame:
+    """Test the other fourteen measures of every saved selection against their values just before ``cutoff``.
+
+    These are the balance, capital, macro and published-ratio measures that ``measure_assertions`` leaves out. Each
+    snapshot closes on its own dates, and its macro months follow its own bank fact. Null only ever equals null, so a
+    month that ends no quarter passes for the quarterly measures as long as it stays empty.
+    """
+    if warehouse:
+        staged_monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        staged_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
+        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
+        cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
+        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+    else:
+        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet").distinct()
+        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+        staged_monthly = type_bank_monthly(raw_monthly, mapping).accepted
+        staged_quarterly = type_bank_quarterly(raw_quarterly, mapping).accepted
+        rates, cpi = type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted
+    selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
+
+    balances = {
+        "total_loans": F.col("loans_million"),
+        "total_deposits": F.col("deposits_million"),
+        "housing_loans": F.col("owner_occupied_loans_million") + F.col("investment_loans_million"),
+        "business_loans": F.col("business_loans_million"),
+        "household_deposits": F.col("household_deposits_million"),
     }
-    snapshot, value = F.col("snapshot"), F.col("value")
-    compared = (
-        selections.join(growth, "selection_id", "left")
-        .withColumns(measures)
-        .unpivot(["selection_id", "snapshot"], list(measures), "measure", "value")
-        .groupBy("selection_id", "measure")
-        .agg(
-            F.max(F.when(snapshot == "current", value)).alias("actual_value"),
-            F.max(F.when(snapshot == "pinned", value)).alias("expected_value"),
-        )
+    capital = {"cet1_capital": "cet1_capital_million", "risk_weighted_assets": "rwa_million"}
+    monthly = _both_snapshots(MONTHLY_FACT, staged_monthly, cutoff, list(MONTHLY_AMOUNTS))
+    quarterly = _both_snapshots(QUARTERLY_FACT, staged_quarterly, cutoff, [*capital.values(), *REPORTED_RATIOS])
+    resolved, key = _resolve_periods(selections, release), ["selection_id", "snapshot"]
+
+    measured = []
+    for fact, amounts, totals in [(monthly, MONTHLY_AMOUNTS, balances), (quarterly, capital.values(), capital)]:
+        closing = _closing_totals(fact, resolved, list(amounts), release, by=["snapshot"])
+        in_all = selections.join(closing, "selection_id", "left")
+        measured.append(in_all.select(*key, *[in_billions(total).alias(measure) for measure, total in totals.items()]))
+
+    months = monthly.select("snapshot", "report_date").distinct()
+    fractions = [(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
+    closing_macro = (
+        months.join(align_macro_monthly(months, rates, cpi).accepted, "report_date")
+        .withColumn("period", F.explode(_periods_holding(F.col("report_date"), release)))
+        .groupBy("snapshot", "period")
+        .agg(F.max_by(F.struct(*fractions), "report_date").alias("latest"))
     )
-    actual, expected = F.col("actual_value"), F.col("expected_value")
-    tolerance = F.when(F.col("measure") == "total_assets", AMOUNT_TOLERANCE).otherwise(RATIO_TOLERANCE)
-    unchanged = actual.eqNullSafe(expected) | (F.abs(actual - expected) < tolerance)
-    return compared.withColumn("status", F.when(unchanged, "PASS").otherwise("FAIL"))
+    measured.append(resolved.join(F.broadcast(closing_macro), "period", "left").select(*key, "latest.*"))
+    measured.append(
+        resolved.join(_selected_banks(selections, mapping), "selection_id", "left")
+        .join(_closing_rows(quarterly, ["snapshot", "bank_code"], release), ["bank_code", "period"], "left")
+        .select(*key, *REPORTED_RATIOS)
+    )
+    return _compare_snapshots(measured, amounts=[*balances, *capital])

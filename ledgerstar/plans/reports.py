@@ -30,6 +30,7 @@ from ledgerstar.layout import (
     REPORTED_RATIOS,
     Release,
 )
+from ledgerstar.operators.mart import Mart
 from ledgerstar.plans.facts import align_macro_monthly, calendar_days, monthly_fact_rows, quarterly_fact_rows
 from ledgerstar.plans.staging import type_cpi_monthly, type_rates
 
@@ -64,7 +65,7 @@ def overview_report(
     Balances are in billions and ratios are fractions. Without ``banks``, the page covers all of them.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -123,7 +124,7 @@ def lending_report(
     Values are in billions. Housing loans are the owner-occupied and the investment ones together.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -170,7 +171,7 @@ def macro_report(
     These are national figures, so the page has no bank selector.
     """
     if warehouse:
-        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+        macro = Mart(spark, warehouse).fact("fact_macro_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -210,7 +211,7 @@ def capital_report(
     The ratios are only ever shown per bank. They cannot be summed, and are not recomputed from the amounts.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
+        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -246,7 +247,7 @@ def closing_balance_matrix(
     later date. So the totals are not sums of the cells: they are picked from the all-bank total of each month.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -285,7 +286,7 @@ def period_label_order(
     Sorted as text, April would come before January, so each label gets a ``position`` from its numeric sort key.
     """
     if warehouse:
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -322,13 +323,15 @@ def measure_table(
 
     ``by`` may name ``bank_code`` and any columns of the calendar. ``period`` keeps one year, quarter or month, by
     its label. Every group closes on its own latest month and its own latest quarter. Published ratios are shown
-    only where a group stands for one bank, and the national figures are the same for all banks.
+    only where a group stands for one bank, and the national figures are the same for all banks. Facts dated outside
+    the calendar count like any other, with null calendar columns; only a ``period`` leaves them out.
     """
     if warehouse:
+        mart = Mart(spark, warehouse)
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
-        monthly = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly")
-        quarterly = spark.read.parquet(f"{warehouse}/mart/fact_bank_quarterly")
-        macro = spark.read.parquet(f"{warehouse}/mart/fact_macro_monthly")
+        monthly = mart.fact("fact_bank_monthly")
+        quarterly = mart.fact("fact_bank_quarterly")
+        macro = mart.fact("fact_macro_monthly")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -347,18 +350,20 @@ def measure_table(
         labels = [F.col(label).cast("string") for label in ["calendar_year", "year_quarter", "year_month"]]
         calendar = calendar.where(F.lit(period).isin(labels))
     days = F.broadcast(calendar.select(F.col("calendar_date").alias("report_date"), *by_period))
+    how = "left" if period is None else "inner"
     if banks is not None:
         is_selected = F.col("bank_code").isin(*banks)
         mapping, monthly, quarterly = (table.where(is_selected) for table in (mapping, monthly, quarterly))
 
     # The year before is looked up ahead of the period filter, because it lies outside the period.
     year_before = Window.partitionBy(*by_bank, F.month("report_date")).orderBy(F.year("report_date"))
+    in_calendar = F.last_day(F.add_months("report_date", -12)).between(release.calendar_start, release.calendar_end)
+    prior_assets = F.when(in_calendar, F.first("assets_million").over(year_before.rangeBetween(-1, -1)))
     balances = (
-        monthly.where(F.col("report_date") >= release.calendar_start)
-        .groupBy(*by_bank, "report_date")
+        monthly.groupBy(*by_bank, "report_date")
         .agg(*[F.sum(amount).alias(amount) for amount in MONTHLY_AMOUNTS])
-        .withColumn("prior_assets", F.first("assets_million").over(year_before.rangeBetween(-1, -1)))
-        .join(days, "report_date")
+        .withColumn("prior_assets", prior_assets)
+        .join(days, "report_date", how)
         .select(*by, F.struct(F.col("report_date").alias("month_end"), *MONTHLY_AMOUNTS, "prior_assets").alias("month"))
     )
     capital = (
@@ -367,7 +372,7 @@ def measure_table(
             *[in_billions(F.sum(amount)).alias(measure) for measure, amount in CAPITAL.items()],
             *[F.max(ratio).alias(ratio) for ratio in REPORTED_RATIOS],
         )
-        .join(days, "report_date")
+        .join(days, "report_date", how)
         .select(*by, F.struct(F.col("report_date").alias("quarter_end"), *CAPITAL, *REPORTED_RATIOS).alias("quarter"))
     )
     closing = (
@@ -377,10 +382,12 @@ def measure_table(
     )
 
     fractions = [(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
-    national = macro.join(days, "report_date").groupBy(*by_period)
+    national = macro.join(days, "report_date", how).groupBy(*by_period)
     national = national.agg(F.max_by(F.struct(*fractions), "report_date").alias("national"))
     if by_period:
-        closing = closing.join(F.broadcast(national), by_period, "left")
+        # Structs are equal even where their fields are null, as they are outside the calendar.
+        national = national.select(F.struct(*by_period).alias("labels"), "national")
+        closing = closing.join(F.broadcast(national), F.struct(*by_period) == F.col("labels"), "left")
     else:
         closing = closing.withColumn("national", national.scalar())
 

@@ -26,6 +26,7 @@ from ledgerstar.layout import (
     RELEASE,
     SERIES_REGISTER,
     SHEET_BLOCKS,
+    SHEET_COLUMNS,
     Release,
 )
 from ledgerstar.operators.checks import audit_calendar, check_report, profile_cells
@@ -49,6 +50,95 @@ HEADLINE_METRICS = {"Data1": ["cpi_index", "cpi_qoq_pct"], "Data2": ["cpi_contri
 # National sheets
 
 
+def series_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored columns of the three national tables and of every category sheet with those declared.
+
+    Other jobs read with a fixed schema, under which a lost column is just null, so this one looks at what is really
+    stored. The columns of a category sheet are ``period_raw`` and its series ids, and the register declares them. A
+    table or sheet passes if it starts with ``period_raw`` and has exactly the declared columns, once each, as text.
+    """
+    detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
+    register = spark.read.schema(SERIES_REGISTER).parquet(f"{data_dir}/series_register.parquet")
+
+    # Only the row of ids is read with its cells; the other rows just show that their sheet exists.
+    sheet, dates = ["workbook", "sheet"], F.array(F.lit("period_raw"))
+    id_cells = F.filter("cells", lambda _, offset: offset > 0)
+    ids = detail.where(F.col("row_no") == SERIES_ID_ROW).select(
+        *sheet, F.concat(dates, F.array_compact(F.transform(id_cells, cell_text))).alias("stored")
+    )
+    found = detail.select(*sheet).distinct().withColumn("stored", dates).union(ids)
+    stored = found.groupBy(*sheet).agg(F.max("stored").alias("stored"))
+    declared = (
+        register.select(*sheet, F.explode_outer("series_ids").alias("series_id"))
+        .groupBy(*sheet)
+        .agg(F.collect_set("series_id").alias("declared"))
+    )
+    layouts = stored.join(declared, sheet, "full").select(
+        F.lit("raw_cpi_detail").alias("table_name"),
+        *sheet,
+        F.coalesce("stored", F.array()).alias("stored"),
+        F.concat(dates, F.coalesce("declared", F.array())).alias("declared"),
+        F.lit(0).alias("non_text_columns"),
+    )
+    for name, columns in SHEET_COLUMNS.items():
+        table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        layout = spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("table_name"),
+            F.lit(table.columns).alias("stored"),
+            F.lit(columns).alias("declared"),
+            F.lit(sum(kind != "string" for _, kind in table.dtypes)).alias("non_text_columns"),
+        )
+        layouts = layouts.unionByName(layout, allowMissingColumns=True)
+
+    names, first_column = F.col("stored"), F.get("stored", 0)
+    repeats = F.filter(names, lambda name, offset: F.array_position(names, name) <= offset)
+    missing, unexpected = F.array_except("declared", names), F.array_except(names, "declared")
+    faults = F.size(missing) + F.size(unexpected) + F.size(repeats) + F.col("non_text_columns")
+    return layouts.select(
+        "table_name",
+        *sheet,
+        F.size(names).alias("column_count"),
+        "non_text_columns",
+        F.size(F.array_distinct(repeats)).alias("repeated_columns"),
+        first_column.alias("first_column"),
+        F.array_join(F.sort_array(missing), ",").alias("missing_columns"),
+        F.array_join(F.sort_array(unexpected), ",").alias("unexpected_columns"),
+        F.when((first_column == "period_raw") & (faults == 0), "PASS").otherwise("FAIL").alias("status"),
+    )
+
+
+def latest_national_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Preview the latest observations of the three national sheets, to hold against the publications.
+
+    One row per sheet row and series, with its date as the sheet labels it and its value in the published unit. A
+    repeated date takes several positions, the greater values first, and a blank or bad cell shows as null.
+    """
+    rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+    cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+    cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+
+    sheets = [
+        ("raw_rates", rates, RATE_SERIES),
+        ("raw_cpi_monthly", cpi_monthly, CPI_MONTHLY_SERIES),
+        ("raw_cpi_quarterly", cpi_quarterly, CPI_QUARTERLY_SERIES),
+    ]
+    previews = []
+    for name, raw, metrics in sheets:
+        values = [to_number(cell).alias(metric) for metric, cell in metrics.items()]
+        latest_first = [F.desc_nulls_last(column) for column in ["source_date", *metrics]]
+        # The window needs no partitioning: it only sees the rows that the limit has kept.
+        preview = (
+            raw.select(sheet_date("period_raw").alias("source_date"), *values)
+            .dropna(subset="source_date")
+            .orderBy(*latest_first)
+            .limit(count)
+            .withColumn("position", F.row_number().over(Window.orderBy(*latest_first)))
+            .unpivot(["position", "source_date"], list(metrics), "metric", "value")
+        )
+        previews.append(preview.select(F.lit(name).alias("table_name"), "position", "metric", "source_date", "value"))
+    return reduce(DataFrame.unionByName, previews)
+
+
 def audit_series_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the dates of the three national sheets for invalid values, wrong labels, repeats and gaps.
 
@@ -295,6 +385,10 @@ def detail_register_audit(spark: SparkSession, data_dir: str, release: Release =
         .groupBy(*series, *terms, "column_no")
         .agg(F.bool_or(F.when(declared & has_column, metric.eqNullSafe(F.col("family")))).alias("in_family"))
     )
+    # The matches are used twice, and are as few as the series, so the headers and the register are read only once.
+    matches_path = f"{scratch_folder(spark)}/matches"
+    matches.write.parquet(matches_path)
+    matches = spark.read.schema(matches.schema).parquet(matches_path)
 
     day, number = F.col("row_date"), F.col("number")
     is_due = day.between(F.col("expected_start"), F.col("expected_end"))

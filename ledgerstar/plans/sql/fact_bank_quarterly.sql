@@ -1,5 +1 @@
-SELECT s.* EXCLUDE (row_id, bank_abn, bank_name)
-FROM stage_bank_quarterly s JOIN (SELECT row_id, loaded_at FROM raw_bank_quarterly) USING (row_id)
-WHERE quarter(report_date) <> quarter(report_date + 1)
-    AND COLUMNS('bank_code|entity_quarter_end|_million$|(cet1|tier1|capital)_ratio') IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY bank_code, report_date ORDER BY loaded_at DESC, row_id DESC) = 1
+SELECT * EXCLUDE (snapshot) FROM quarterly_snapshots WHERE snapshot = 'current'

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from ledgerstar.layout import (
     RAW_CPI_QUARTERLY,
     RAW_RATES,
 )
-from ledgerstar.operators.publishing import Load, publish_table, scratch_folder
+from ledgerstar.operators.publishing import REJECTION, publish_table, scratch_folder
 
 # The capital rules changed on this day. Rows are labelled by the rules in force; their values are not restated.
 FRAMEWORK_CHANGE = date(2023, 1, 1)
@@ -48,13 +49,21 @@ SERIES_ID_ROW = 10
 ROWS_PER_BLOCK = 1000
 
 
+class TypedRows(NamedTuple):
+    """The rows that staging takes, those that it turns away, and both as one table that a single pass can store."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    judged: DataFrame
+
+
 def _split_readable(
     rows: DataFrame,
     keep: Sequence[str],
     dates: Mapping[str, str],
     numbers: Mapping[str, str],
     allow_empty_text: bool = True,
-) -> Load:
+) -> TypedRows:
     """Accept the rows whose cells all converted, as typed columns, and reject the others with their raw text.
 
     ``dates`` and ``numbers`` map each typed column to its raw column, whose converted value ``rows`` holds under
@@ -67,15 +76,18 @@ def _split_readable(
 
     cells = {**dates, **numbers}
     typed = [F.col(f"parsed_{cell}").alias(name) for name, cell in cells.items()]
-    accepted = judged.where(F.isnull("reason")).select(*keep, *typed)
-    rejected = judged.where(F.isnotnull("reason")).select(*keep, *cells.values(), "reason")
-    return Load(accepted, rejected)
+    evidence = [*keep, *cells.values(), "reason"]
+    return TypedRows(
+        judged.where(F.isnull("reason")).select(*keep, *typed),
+        judged.where(F.isnotnull("reason")).select(*evidence),
+        judged.select(*keep, *typed, F.when(F.isnotnull("reason"), F.struct(*evidence)).alias(REJECTION)),
+    )
 
 
 # Bank panels
 
 
-def type_bank_monthly(raw: DataFrame, mapping: DataFrame) -> Load:
+def type_bank_monthly(raw: DataFrame, mapping: DataFrame) -> TypedRows:
     """Pair raw monthly rows with the mapping on the trimmed identifier, and type the date and the seven amounts.
 
     Unmapped rows drop out and repeats on either side stay repeated. Every balance is due every month, so unlike
@@ -104,12 +116,12 @@ def stage_bank_monthly(
     """Stage the monthly balances of the mapped banks. The stored table also keeps the file and time of each load."""
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    staged, unreadable = type_bank_monthly(raw, mapping)
+    rows = type_bank_monthly(raw, mapping).judged
     path = f"{warehouse or scratch_folder(spark)}/staging/stage_bank_monthly"
-    return publish_table(staged, path, rejected=unreadable, strict=strict).drop("source_file", "loaded_at")
+    return publish_table(rows, path, judged=True, strict=strict).drop("source_file", "loaded_at")
 
 
-def type_bank_quarterly(raw: DataFrame, mapping: DataFrame) -> Load:
+def type_bank_quarterly(raw: DataFrame, mapping: DataFrame) -> TypedRows:
     """Pair raw quarterly rows with the mapping, type their dates, amounts and ratios, and label the framework."""
     stamps = [column for column in raw.columns if column not in QUARTERLY_HEADERS]
     dates = {f"parsed_{cell}": panel_date(cell) for cell in QUARTERLY_DATES.values()}
@@ -120,11 +132,12 @@ def type_bank_quarterly(raw: DataFrame, mapping: DataFrame) -> Load:
     parsed = dated.select("*", parsed_once(amounts | ratios))
 
     pairs = parsed.join(mapping.withColumn("bank_abn", cell_text("bank_abn")), "bank_abn")
-    staged, unreadable = _split_readable(
+    staged, unreadable, judged = _split_readable(
         pairs, [*stamps, *mapping.columns], QUARTERLY_DATES, CAPITAL_AMOUNTS | ratio_cells
     )
     framework = F.when(F.col("report_date") < FRAMEWORK_CHANGE, EARLIER_FRAMEWORK).otherwise(CURRENT_FRAMEWORK)
-    return Load(staged.withColumn("capital_framework", framework), unreadable)
+    label = {"capital_framework": framework}
+    return TypedRows(staged.withColumns(label), unreadable, judged.withColumns(label))
 
 
 def stage_bank_quarterly(
@@ -133,9 +146,9 @@ def stage_bank_quarterly(
     """Stage the quarterly capital and liquidity figures of the mapped banks, with the ratios as published."""
     raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    staged, unreadable = type_bank_quarterly(raw, mapping)
+    rows = type_bank_quarterly(raw, mapping).judged
     path = f"{warehouse or scratch_folder(spark)}/staging/stage_bank_quarterly"
-    return publish_table(staged, path, rejected=unreadable, strict=strict).drop("source_file", "loaded_at")
+    return publish_table(rows, path, judged=True, strict=strict).drop("source_file", "loaded_at")
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,21 +185,21 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # National rate and price sheets
 
 
-def type_rates(raw: DataFrame) -> Load:
+def type_rates(raw: DataFrame) -> TypedRows:
     """Type the three benchmark rates, still in per cent. The sheet is dated on month ends, so no date is moved."""
     rates = {f"parsed_{cell}": to_number(cell) for cell in RATE_SERIES.values()}
     parsed = raw.select("*", parsed_once({"parsed_period_raw": sheet_date("period_raw"), **rates}))
     return _split_readable(parsed, keep=[], dates={"report_date": "period_raw"}, numbers=RATE_SERIES)
 
 
-def type_cpi_monthly(raw: DataFrame) -> Load:
+def type_cpi_monthly(raw: DataFrame) -> TypedRows:
     """Type the monthly price index and its published changes, and move each date to the end of its month."""
     prices = {f"parsed_{cell}": to_number(cell) for cell in CPI_MONTHLY_SERIES.values()}
     parsed = raw.select("*", parsed_once({"parsed_period_raw": F.last_day(sheet_date("period_raw")), **prices}))
     return _split_readable(parsed, keep=[], dates={"report_date": "period_raw"}, numbers=CPI_MONTHLY_SERIES)
 
 
-def type_cpi_quarterly(raw: DataFrame) -> Load:
+def type_cpi_quarterly(raw: DataFrame) -> TypedRows:
     """Type the quarterly price index and its published change.
 
     A date moves to the end of its month, not of its quarter, so that a label in the wrong month stays visible.
@@ -202,7 +215,7 @@ def stage_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None
     The history is not cut to the bank periods, and a rate of zero is a value like any other.
     """
     raw = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    staged, unreadable = type_rates(raw)
+    staged, unreadable, _ = type_rates(raw)
     path = f"{warehouse or scratch_folder(spark)}/staging/stage_rates"
     return publish_table(staged, path, rejected=unreadable, strict=strict)
 
@@ -212,7 +225,7 @@ def stage_cpi_monthly(
 ) -> DataFrame:
     """Stage the national monthly price index. Its changes are kept as published, as the index is rounded."""
     raw = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-    staged, unreadable = type_cpi_monthly(raw)
+    staged, unreadable, _ = type_cpi_monthly(raw)
     path = f"{warehouse or scratch_folder(spark)}/staging/stage_cpi_monthly"
     return publish_table(staged, path, rejected=unreadable, strict=strict)
 
@@ -222,7 +235,7 @@ def stage_cpi_quarterly(
 ) -> DataFrame:
     """Stage the national quarterly price index and its published change."""
     raw = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-    staged, unreadable = type_cpi_quarterly(raw)
+    staged, unreadable, _ = type_cpi_quarterly(raw)
     path = f"{warehouse or scratch_folder(spark)}/staging/stage_cpi_quarterly"
     return publish_table(staged, path, rejected=unreadable, strict=strict)
 
@@ -310,7 +323,7 @@ def detail_cells(detail: DataFrame, columns: DataFrame, per: Sequence[str] = ())
     )
 
 
-def type_cpi_detail(detail: DataFrame) -> Load:
+def type_cpi_detail(detail: DataFrame) -> TypedRows:
     """Turn the wide sheets into one typed row per cell. Blank cells stay; a bad cell is rejected on its own."""
     columns = series_columns(detail).drop("first_column_no", "place")
     parsed = detail_cells(detail, columns).select(
@@ -320,13 +333,14 @@ def type_cpi_detail(detail: DataFrame) -> Load:
         parsed_once({"parsed_raw_value": to_number("raw_value")}),
     )
     series = ["series_id", "category_name", "metric", "unit", "source_sheet"]
-    staged, unreadable = _split_readable(
+    staged, unreadable, judged = _split_readable(
         parsed,
         keep=["workbook", *series, "row_no", "column_no"],
         dates={"report_date": "date_text"},
         numbers={"metric_value": "raw_value"},
     )
-    return Load(staged.select("workbook", "report_date", *series, "metric_value"), unreadable)
+    stored = ["workbook", "report_date", *series, "metric_value"]
+    return TypedRows(staged.select(*stored), unreadable, judged.select(*stored, REJECTION))
 
 
 def stage_cpi_detail(
@@ -334,6 +348,5 @@ def stage_cpi_detail(
 ) -> DataFrame:
     """Stage the category price sheets as one long table with series metadata, unavailable observations included."""
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
-    staged, unreadable = type_cpi_detail(detail)
     path = f"{warehouse or scratch_folder(spark)}/staging/stage_cpi_detail"
-    return publish_table(staged, path, rejected=unreadable, strict=strict)
+    return publish_table(type_cpi_detail(detail).judged, path, judged=True, strict=strict)

@@ -1,8 +1,8 @@
-"""Running the warehouse: a restartable rebuild, the export for reporting, and loads into an existing fact.
+"""Running the warehouse: a restartable rebuild, its acceptance, the export for reporting, and later loads.
 
 A warehouse is a folder with the layers ``raw``, ``staging``, ``core``, ``mart``, ``reports`` and ``serving``. No
-job changes or replaces a published table. A fact that grows is a folder of batches, each published whole, so a
-load that is refused or stopped leaves everything before it readable.
+job changes or replaces a published table. Later loads revise the facts through a ``Mart``, as every report reads them,
+so a load that is refused or stopped leaves everything before it readable, and one that ends is seen by all.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,30 +15,124 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.conversions import AMOUNT_TOTAL, RATIO
+from ledgerstar.functions.conversions import AMOUNT_TOTAL, RATIO, period_end
 from ledgerstar.layout import (
     BANK_KEY,
     BANK_MAPPING,
+    FACT_COLUMNS,
     LOAD_ORDER,
-    MODEL_LAYERS,
-    MONTH,
+    LOAD_STAMPS,
+    MODEL_KEYS,
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
     RAW_BANK_MONTHLY,
+    RAW_BANK_QUARTERLY,
+    RAW_CPI_MONTHLY,
+    RAW_CPI_QUARTERLY,
+    RAW_RATES,
     RELEASE,
     SNAPSHOT_CUTOFF,
     Release,
 )
-from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder
+from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder, temporary_folder
 from ledgerstar.plans import fact_checks, facts, staging, staging_checks
+from ledgerstar.plans.facts import MONTHLY_FACT, QUARTERLY_FACT, BankFact
 
-Job = Callable[[SparkSession, str, str], DataFrame]
-
-# A merge broadcasts the keys that it changes if there are no more than this many, which is a few dozen megabytes.
+# A merge broadcasts the keys that it brings if there are no more than this many, which is a few dozen megabytes.
 MOST_BROADCAST_KEYS = 500_000
 
+STAGING_JOBS = [
+    staging.stage_bank_monthly,
+    staging.stage_bank_quarterly,
+    staging.stage_rates,
+    staging.stage_cpi_monthly,
+    staging.stage_cpi_quarterly,
+    staging.stage_cpi_detail,
+]
+# The reports that accept a model, each with the columns that name one of its checks. The first three need no fact.
+ACCEPTANCE_KEYS = {
+    "grain_audit": ["input_name"],
+    "trial_join_monthly": ["check_name"],
+    "trial_join_quarterly": ["check_name"],
+    "calendar_audit": ["check_name"],
+    "date_key_coverage": ["scope_name"],
+    "check_fact_bank_monthly": ["check_name"],
+    "check_fact_bank_quarterly": ["check_name"],
+    "check_macro_facts": ["table_name", "check_name"],
+    "reconcile_stage_to_fact": ["table_name"],
+    "relationship_audit": ["parent_name", "fact_name"],
+    "star_join_audit": ["scope_name"],
+    "model_inventory": ["table_name"],
+}
+
+
+# Full rebuild, acceptance and export
+
+
+def build_unfinished(spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], object]]) -> None:
+    """Run the builder of each table that is not yet in ``folder``.
+
+    The tables are independent, and most are too small to keep a cluster busy, so they are built side by side.
+    """
+    with ThreadPoolExecutor(len(builders)) as pool:
+        builds = [
+            pool.submit(inheritable_thread_target(spark)(lambda build: build()), build)
+            for table, build in builders.items()
+            if not is_published(spark, f"{folder}/{table}")
+        ]
+    for finished in builds:
+        finished.result()
+
 
-# Full rebuild and export
+def build_dimensions(spark: SparkSession, mapping: DataFrame, warehouse: str, release: Release) -> None:
+    """Store the mapping, unchanged, as the bank dimension, and the calendar, unless they are there already."""
+    days = facts.calendar_days(spark, release)
+    if not is_published(spark, f"{warehouse}/core/dim_bank"):
+        publish_table(mapping, f"{warehouse}/core/dim_bank")
+    if not is_published(spark, f"{warehouse}/core/dim_date"):
+        publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
+
+
+def _build_staging(spark: SparkSession, data_dir: str, warehouse: str) -> None:
+    builders = {job.__name__: partial(job, spark, data_dir, warehouse) for job in STAGING_JOBS}
+    build_unfinished(spark, f"{warehouse}/staging", builders)
+
+
+def _build_star_schema(spark: SparkSession, data_dir: str, warehouse: str, release: Release) -> None:
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    build_dimensions(spark, mapping, warehouse, release)
+    bank_jobs = [facts.fact_bank_monthly, facts.fact_bank_quarterly]
+    macro_jobs = [facts.fact_macro_monthly, facts.fact_macro_quarterly]
+    for jobs in (bank_jobs, macro_jobs):
+        builders = {job.__name__: partial(job, spark, data_dir, warehouse) for job in jobs}
+        build_unfinished(spark, f"{warehouse}/mart", builders)
+
+
+def _store_reports(
+    spark: SparkSession, data_dir: str, warehouse: str, release: Release, names: list[str], folder: str
+) -> None:
+    """Check the tables stored in ``warehouse``, and put each named report in ``folder`` unless it is there."""
+    stored = (spark, data_dir, warehouse)
+    reports = {
+        "grain_audit": partial(staging_checks.grain_audit, *stored, release),
+        "trial_join_monthly": partial(staging_checks.trial_join_monthly, *stored, release),
+        "trial_join_quarterly": partial(staging_checks.trial_join_quarterly, *stored),
+        "calendar_audit": lambda: facts.calendar_report(spark.read.parquet(f"{warehouse}/core/dim_date"), release),
+        "date_key_coverage": partial(staging_checks.date_key_coverage, *stored, release),
+        "check_fact_bank_monthly": partial(fact_checks.check_fact_bank_monthly, *stored, release),
+        "check_fact_bank_quarterly": partial(fact_checks.check_fact_bank_quarterly, *stored, release),
+        "check_macro_facts": partial(fact_checks.check_macro_facts, *stored, release),
+        "reconcile_stage_to_fact": partial(fact_checks.reconcile_stage_to_fact, *stored),
+        "relationship_audit": partial(fact_checks.relationship_audit, *stored),
+        "star_join_audit": partial(fact_checks.star_join_audit, *stored),
+        "model_inventory": partial(fact_checks.model_inventory, *stored),
+    }
+
+    def store(name: str) -> None:
+        publish_table(reports[name](), f"{folder}/{name}")
+
+    build_unfinished(spark, folder, {name: partial(store, name) for name in names})
 
 
 def rebuild_analysis_model(
@@ -47,67 +141,47 @@ def rebuild_analysis_model(
     """Rebuild staging and the star schema from the raw tables, and return the inventory of the stored model.
 
     Each step reads what the ones before have stored. The grain and trial-join reports are stored before any fact
-    is built, and the acceptance reports after; a failed check is recorded there and does not stop the run. Started
-    again on the same ``warehouse``, the job keeps the finished tables and builds the rest.
+    is built, and the other acceptance reports after; a failed check is recorded there and does not stop the run.
+    Started again on the same ``warehouse``, the job keeps the finished tables and builds the rest.
     """
-    warehouse = warehouse or scratch_folder(spark)
+    warehouse, reports = warehouse or scratch_folder(spark), list(ACCEPTANCE_KEYS)
+    _build_staging(spark, data_dir, warehouse)
+    _store_reports(spark, data_dir, warehouse, release, reports[:3], f"{warehouse}/reports")
+    _build_star_schema(spark, data_dir, warehouse, release)
+    _store_reports(spark, data_dir, warehouse, release, reports[3:], f"{warehouse}/reports")
+    return spark.read.parquet(f"{warehouse}/reports/model_inventory")
 
-    def build(table: str, job: Job) -> None:
-        rows = job(spark, data_dir, warehouse)
-        # Staging and fact jobs publish their own tables, whereas audits only return their findings.
-        if table.startswith("reports/"):
-            publish_table(rows, f"{warehouse}/{table}")
-
-    def build_unfinished(jobs: Mapping[str, Job]) -> None:
-        # These tables are independent, and most are too small to keep a cluster busy, so they are built side by side.
-        with ThreadPoolExecutor(len(jobs)) as pool:
-            builds = [
-                pool.submit(inheritable_thread_target(spark)(build), table, job)
-                for table, job in jobs.items()
-                if not is_published(spark, f"{warehouse}/{table}")
-            ]
-        for finished in builds:
-            finished.result()
-
-    build_unfinished(
-        {
-            "staging/stage_bank_monthly": staging.stage_bank_monthly,
-            "staging/stage_bank_quarterly": staging.stage_bank_quarterly,
-            "staging/stage_rates": staging.stage_rates,
-            "staging/stage_cpi_monthly": staging.stage_cpi_monthly,
-            "staging/stage_cpi_quarterly": staging.stage_cpi_quarterly,
-            "staging/stage_cpi_detail": staging.stage_cpi_detail,
-        }
-    )
-    build_unfinished(
-        {
-            "reports/grain_audit": partial(staging_checks.grain_audit, release=release),
-            "reports/trial_join_monthly": partial(staging_checks.trial_join_monthly, release=release),
-            "reports/trial_join_quarterly": staging_checks.trial_join_quarterly,
-        }
-    )
 
-    if not is_published(spark, f"{warehouse}/core/dim_bank"):
-        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        publish_table(mapping, f"{warehouse}/core/dim_bank")
-    if not is_published(spark, f"{warehouse}/core/dim_date"):
-        days = facts.calendar_days(spark, release)
-        publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
+def model_acceptance_run(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
+) -> DataFrame:
+    """Run every acceptance check on the model as it is stored now, and give one verdict with all checks behind it.
 
-    build_unfinished(
-        {"mart/fact_bank_monthly": facts.fact_bank_monthly, "mart/fact_bank_quarterly": facts.fact_bank_quarterly}
-    )
-    build_unfinished(
-        {"mart/fact_macro_monthly": facts.fact_macro_monthly, "mart/fact_macro_quarterly": facts.fact_macro_quarterly}
-    )
-    build_unfinished(
-        {
-            "reports/relationship_audit": fact_checks.relationship_audit,
-            "reports/star_join_audit": fact_checks.star_join_audit,
-            "reports/model_inventory": fact_checks.model_inventory,
-        }
-    )
-    return spark.read.parquet(f"{warehouse}/reports/model_inventory")
+    Tables that are missing are built first; none is changed or repaired, and a failure stops no later check. Each run
+    stores its twelve reports in full, and the verdict, in a new folder under ``reports/acceptance``.
+    """
+    warehouse = warehouse or scratch_folder(spark)
+    _build_staging(spark, data_dir, warehouse)
+    _build_star_schema(spark, data_dir, warehouse, release)
+    runs = f"{warehouse}/reports/acceptance"
+    folder = f"{runs}/batch={next_batch(spark, runs)}"
+    _store_reports(spark, data_dir, warehouse, release, list(ACCEPTANCE_KEYS), folder)
+
+    summaries = []
+    for name, key in ACCEPTANCE_KEYS.items():
+        report = spark.read.parquet(f"{folder}/{name}")
+        count = F.col("actual_count") if "actual_count" in report.columns else F.lit(None)
+        summary = report.select(
+            # The inventory goes by the name of the job whose result it is.
+            F.lit("rebuild_analysis_model" if name == "model_inventory" else name).alias("report_name"),
+            F.concat_ws("/", *key).alias("check_key"),
+            count.cast("bigint").alias("actual_count"),
+            "status",
+        )
+        summaries.append(summary)
+    checks = reduce(DataFrame.unionByName, summaries)
+    accepted = checks.where(F.col("status") == "FAIL").isEmpty()
+    return publish_table(checks.withColumn("model_accepted", F.lit(accepted)).coalesce(1), f"{folder}/verdict")
 
 
 def serving_export(
@@ -119,7 +193,7 @@ def serving_export(
     without one it is derived from the raw tables. The result has one row per exported column.
     """
     if warehouse:
-        model = {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name, layer in MODEL_LAYERS.items()}
+        model = Mart(spark, warehouse).model()
     else:
         model, warehouse = facts.star_schema(spark, data_dir, release), scratch_folder(spark)
 
@@ -159,152 +233,234 @@ def serving_export(
 # Loads into an existing fact
 
 
+def _stored_rows(mart: Mart, fact: BankFact, staged: DataFrame) -> DataFrame:
+    """The current rows of a bank fact with their load stamps. A warehouse that has no such fact gets an empty one."""
+    columns, path = [*fact.columns, *LOAD_STAMPS], f"{mart.warehouse}/mart/{fact.name}"
+    if not is_published(mart.spark, path):
+        publish_table(staged.select(*columns).limit(0), path)
+    return mart.fact(fact.name, with_lineage=True).select(*columns)
+
+
+def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFrame) -> None:
+    """Revise the dates on which ``delivered``, a stored table with one row per key, has a new key or a later load.
+
+    Only the delivered dates are read and only the changed ones written, so the cost does not depend on the rest of the
+    fact or on the number of earlier loads. The order of loads does not matter, and repeating one revises nothing.
+    """
+    # One count per period end reaches Spark's driver, and valid dates have fewer than 100,000 of those.
+    keys_per_date = dict(delivered.groupBy("report_date").count().collect())
+    stored = _stored_rows(mart, fact, delivered).where(F.col("report_date").isin(list(keys_per_date)))
+
+    # A delivery is usually small beside the dates that it touches, which are then never shuffled.
+    load, is_small = F.struct(*LOAD_ORDER), sum(keys_per_date.values()) <= MOST_BROADCAST_KEYS
+    loads = delivered.select(*BANK_KEY, load.alias("delivered_load")).hint("broadcast" if is_small else "merge")
+    compared = stored.join(loads, BANK_KEY, "left")
+    is_as_late = load >= F.col("delivered_load")
+    changes = delivered.join(compared.where(is_as_late), BANK_KEY, "left_anti")
+    dates = [day for (day,) in changes.select("report_date").distinct().collect()]
+
+    kept = compared.where(F.col("report_date").isin(dates) & (F.isnull("delivered_load") | is_as_late))
+    mart.revise(
+        fact.name,
+        dates,
+        kept.drop("delivered_load").unionByName(changes.hint("rebalance", "report_date")),
+        required=fact.required,
+        checks={"period_end": F.col("report_date") == period_end("report_date", fact.grain)},
+        rejected=rejected,
+    )
+
+
+def merge_bank_rows(mart: Mart, fact: BankFact, raw: DataFrame, mapping: DataFrame) -> None:
+    """Insert and update the keys of raw panel rows in a bank fact; ``mart.adopt`` then makes that visible.
+
+    Rows that cannot enter the fact go to the quarantine of the revision.
+    """
+    with temporary_folder(mart.spark) as folder:
+        staged, unreadable = facts.stage_for_fact(fact, raw, mapping, folder)
+        staged = staged.select(*fact.columns, *LOAD_STAMPS, "copies")
+        qualified, unqualified = facts.qualify_rows(staged, fact.required, fact.grain)
+        delivered = publish_table(facts.current_rows(qualified, [*fact.columns, *LOAD_STAMPS]), f"{folder}/delivered")
+        _upsert(mart, fact, delivered, unqualified.unionByName(unreadable, allowMissingColumns=True))
+
+
 def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Append each monthly delivery to a constrained fact, whole or not at all, and return a verdict per delivery.
+    """Append each monthly delivery to the monthly fact, whole or not at all, and return a verdict per delivery.
 
     A delivery is refused for unreadable text, a null, a date that is no month end, or a key that an earlier row
-    has claimed, even in a refused delivery. All deliveries are judged together, and the accepted ones are
-    published as one batch of ``mart/fact_bank_monthly_appended``. A delivery that is already stored adds nothing.
+    has claimed, even in a refused delivery. All deliveries are judged together, and the accepted ones become visible
+    at once. A delivery that is already stored adds only the rows that it has gained since. If it has changed or lost
+    a stored row, that row counts as a repeated key, and the fact keeps what it had.
     """
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     scratch = scratch_folder(spark)
-    fact_path = f"{warehouse or scratch}/mart/fact_bank_monthly_appended"
-    batch = next_batch(spark, fact_path)
+    mart = Mart(spark, warehouse or scratch)
 
-    banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-    staged, unreadable = staging.type_bank_monthly(raw, banks)
-    staged.select(*MONTHLY_FACT_COLUMNS, "source_file", *LOAD_ORDER, "copies").write.parquet(f"{scratch}/staged")
-    staged = spark.read.parquet(f"{scratch}/staged")
-    stored = spark.read.parquet(fact_path) if batch else staged.limit(0)
+    staged, unreadable = facts.stage_for_fact(MONTHLY_FACT, raw, mapping, scratch)
+    stored = _stored_rows(mart, MONTHLY_FACT, staged)
 
     # A key belongs to the row that is stored, or else to the first one that was loaded.
     has_key = F.isnotnull("bank_code") & F.isnotnull("report_date")
-    claim_columns = [*BANK_KEY, "source_file", *LOAD_ORDER]
-    claims = stored.select(*claim_columns, F.lit(0).alias("rank")).union(
-        staged.where(has_key).select(*claim_columns, F.lit(1))
+    claims = stored.select(*BANK_KEY, *LOAD_STAMPS, F.lit(0).alias("rank")).union(
+        staged.where(has_key).select(*BANK_KEY, *LOAD_STAMPS, F.lit(1))
     )
     owners = claims.groupBy(*BANK_KEY).agg(F.min_by("source_file", F.struct("rank", *LOAD_ORDER)).alias("source_file"))
+    content = ["source_file", *MONTHLY_FACT_COLUMNS]
+    altered = stored.join(staged.select(*content).distinct(), content, "left_anti")
 
-    on_month_end = F.col("report_date") == F.last_day("report_date")
     # Everything known about a delivery is stacked and counted in one go, which keeps those without staged rows.
     copies = F.col("copies")
     findings = [
-        raw.select("source_file"),
-        stored.select("source_file", F.lit(1).alias("rows_before")),
+        raw.select("source_file", F.lit(1).alias("raw_row")),
+        altered.select("source_file", F.lit(1).alias("altered_row")),
         unreadable.select("source_file", copies.alias("unreadable_rows")),
         staged.select(
             "source_file",
             copies.alias("staged_rows"),
             F.when(reduce(or_, map(F.isnull, MONTHLY_FACT_COLUMNS)), copies).alias("null_rows"),
-            F.when(~on_month_end, copies).alias("non_month_end_rows"),
+            F.when(F.col("report_date") != F.last_day("report_date"), copies).alias("non_month_end_rows"),
             F.when(has_key, copies).alias("keyed_rows"),
         ),
         owners.select("source_file", F.lit(1).alias("owned_key")),
     ]
     counts = ["staged_rows", "unreadable_rows", "null_rows", "non_month_end_rows"]
+    not_first = F.greatest(F.sum("keyed_rows") - F.count("owned_key"), F.lit(0))
     faults = F.greatest("unreadable_rows", "null_rows", "non_month_end_rows", "repeated_key_rows")
     verdicts = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
         .groupBy("source_file")
         .agg(
             *[F.sum(count).alias(count) for count in counts],
-            F.greatest(F.sum("keyed_rows") - F.count("owned_key"), F.lit(0)).alias("repeated_key_rows"),
-            (F.count("rows_before") == 0).alias("is_new"),
+            (not_first + F.count("altered_row")).alias("repeated_key_rows"),
+            F.count("raw_row").alias("raw_rows"),
         )
+        .where(F.col("raw_rows") > 0)
+        .drop("raw_rows")
         .fillna(0)
         .withColumn("verdict", F.when(faults == 0, "ACCEPTED").otherwise("REFUSED"))
     )
-    verdicts.write.parquet(f"{scratch}/verdicts")
-    verdicts = spark.read.parquet(f"{scratch}/verdicts")
+    verdicts = publish_table(verdicts, f"{scratch}/verdicts")
 
     is_accepted = F.col("verdict") == "ACCEPTED"
-    new_files = verdicts.where(is_accepted & F.col("is_new"))
-    publish_table(
-        staged.join(new_files, "source_file", "left_semi").drop("copies"),
-        f"{fact_path}/batch={batch}",
-        key=BANK_KEY,
-        required=MONTHLY_FACT_COLUMNS,
-        checks={"period_end": on_month_end},
-        rejected=verdicts.where(~is_accepted).withColumnRenamed("verdict", "reason"),
-    )
-    held = spark.read.parquet(fact_path).groupBy("source_file").agg(F.count("*").alias("stored_rows"))
-    return verdicts.drop("is_new").join(held, "source_file", "left").fillna({"stored_rows": 0})
+    accepted_rows = staged.join(verdicts.where(is_accepted), "source_file", "left_semi").select(*stored.columns)
+    new_rows = publish_table(accepted_rows.join(stored, BANK_KEY, "left_anti"), f"{scratch}/new_rows")
+    _upsert(mart, MONTHLY_FACT, new_rows, verdicts.where(~is_accepted).withColumnRenamed("verdict", "reason"))
+    mart.adopt()
 
+    held = mart.fact(MONTHLY_FACT.name, with_lineage=True).groupBy("source_file").agg(F.count("*").alias("stored_rows"))
+    return verdicts.join(held, "source_file", "left").fillna({"stored_rows": 0})
 
-def replaced_rows(changes: DataFrame, fact_path: str, batch: int) -> DataFrame:
-    """The rows that were current, just before ``batch``, for the keys of ``changes``.
 
-    A delivery is small beside the fact, so only its months are read, and a fact that dwarfs it is never shuffled.
-    """
-    # One count per month reaches Spark's driver, and valid dates have fewer than 100,000 months.
-    keys_per_month = dict(changes.groupBy("report_date").count().collect())
-    keys = changes.select(*BANK_KEY)
-    if sum(keys_per_month.values()) <= MOST_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    stored = changes.sparkSession.read.parquet(fact_path)
-    stored = stored.where((F.col("batch") < batch) & F.col("report_date").isin(list(keys_per_month)))
-    return facts.current_rows(stored.join(keys, BANK_KEY, "left_semi"), [*MONTHLY_AMOUNTS, *LOAD_ORDER])
-
-
-def merge_monthly_rows(raw: DataFrame, mapping: DataFrame, fact_path: str, batch: int) -> DataFrame:
-    """Insert and update the keys of ``raw`` in the fact at ``fact_path``, and return the rows that changed.
-
-    The fact is a folder of batches in which the last loaded row of a key is the current one; ``current_rows``
-    reads it. A merge publishes only the rows that are newer than what is stored, so it writes no more than it
-    changes, the order of merges does not matter, and repeating one changes nothing. Rows that cannot enter the
-    fact go to the quarantine of the batch.
-    """
-    staged, unreadable = staging.type_bank_monthly(raw, mapping.distinct())
-    qualified, unqualified = facts.qualify_rows(staged, MONTHLY_FACT_COLUMNS, MONTH)
-    changes = facts.current_rows(qualified, [*MONTHLY_AMOUNTS, *LOAD_ORDER])
-    if batch > 0:
-        delivered_path = f"{scratch_folder(raw.sparkSession)}/delivered"
-        changes.write.parquet(delivered_path)
-        delivered = raw.sparkSession.read.schema(changes.schema).parquet(delivered_path)
-
-        load = F.struct(*LOAD_ORDER)
-        stored = replaced_rows(delivered, fact_path, batch).select(*BANK_KEY, load.alias("stored_load"))
-        is_newer = F.isnull("stored_load") | (load > F.col("stored_load"))
-        changes = delivered.join(stored, BANK_KEY, "left").where(is_newer).drop("stored_load")
-    return publish_table(
-        changes.sortWithinPartitions("report_date"),
-        f"{fact_path}/batch={batch}",
-        key=BANK_KEY,
-        required=MONTHLY_FACT_COLUMNS,
-        checks={"period_end": F.col("report_date") == F.last_day("report_date")},
-        rejected=unreadable.unionByName(unqualified, allowMissingColumns=True),
-    )
+def _build_snapshot(fact: BankFact, raw: DataFrame, mapping: DataFrame, warehouse: str, cutoff: datetime) -> None:
+    """Build a bank fact from the rows loaded before ``cutoff``, unless the warehouse has that fact already."""
+    path = f"{warehouse}/mart/{fact.name}"
+    if not is_published(raw.sparkSession, path):
+        with temporary_folder(raw.sparkSession) as folder:
+            staged, unreadable = facts.stage_for_fact(fact, raw.where(F.col("loaded_at") < cutoff), mapping, folder)
+            facts.load_bank_fact(fact, staged, path, unreadable=unreadable)
 
 
 def refresh_monthly_fact(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: datetime = SNAPSHOT_CUTOFF
 ) -> DataFrame:
-    """Merge the deliveries loaded since ``cutoff`` into the earlier snapshot of the monthly fact.
+    """Merge the deliveries loaded since ``cutoff`` into the stored monthly fact.
 
-    The snapshot is the first batch of ``mart/fact_bank_monthly_merged``, and is built if it is not there yet. The
-    result is the merged fact, with a ``change_kind`` that compares the amounts of each key with the snapshot.
+    If there is none, a snapshot is first built from the earlier rows. The result is the merged fact, with a
+    ``change_kind`` that compares the amounts of each key with the fact as it was first built.
     """
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    fact_path = f"{warehouse or scratch_folder(spark)}/mart/fact_bank_monthly_merged"
+    warehouse = warehouse or scratch_folder(spark)
 
-    if next_batch(spark, fact_path) == 0:
-        merge_monthly_rows(raw.where(F.col("loaded_at") < cutoff), mapping, fact_path, batch=0)
-    merge_monthly_rows(raw.where(F.col("loaded_at") >= cutoff), mapping, fact_path, next_batch(spark, fact_path))
+    _build_snapshot(MONTHLY_FACT, raw, mapping, warehouse, cutoff)
+    mart = Mart(spark, warehouse)
+    merge_bank_rows(mart, MONTHLY_FACT, raw.where(F.col("loaded_at") >= cutoff), mapping)
+    mart.adopt()
 
-    amounts = F.struct(*MONTHLY_AMOUNTS)
-    merged = (
-        spark.read.parquet(fact_path)
-        .groupBy(*BANK_KEY)
-        .agg(
-            F.max_by(amounts, F.struct(*LOAD_ORDER)).alias("current"),
-            F.max(F.when(F.col("batch") == 0, amounts)).alias("snapshot"),
+    amounts, snapshot = F.struct(*MONTHLY_AMOUNTS), F.col("snapshot")
+    first_built = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly").select(*BANK_KEY, amounts.alias("snapshot"))
+    change_kind = F.when(snapshot.isNull(), "INSERTED").when(amounts != snapshot, "UPDATED").otherwise("UNCHANGED")
+    merged = mart.fact(MONTHLY_FACT.name).join(first_built, BANK_KEY, "left")
+    return merged.select(*MONTHLY_FACT_COLUMNS, change_kind.alias("change_kind"))
+
+
+def refresh_analysis_model(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    cutoff: datetime = SNAPSHOT_CUTOFF,
+    release: Release = RELEASE,
+) -> DataFrame:
+    """Bring all four stored facts up to date with the deliveries since ``cutoff``, and report what changed per date.
+
+    If there is no stored model, one is first built from the earlier rows. The later rows are merged into the bank
+    facts, and the macro facts follow their dates. The report is stored under ``reports/refreshes`` before all four
+    revisions are adopted in one step, so readers never see a mix, and a stopped refresh can simply be run again.
+    """
+    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
+    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
+    raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
+    raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
+    warehouse = warehouse or scratch_folder(spark)
+
+    rates = staging.type_rates(raw_rates).accepted
+    cpi_monthly = staging.type_cpi_monthly(raw_cpi_monthly).accepted
+    cpi_quarterly = staging.type_cpi_quarterly(raw_cpi_quarterly).accepted
+    frequencies = {
+        "fact_macro_monthly": (MONTHLY_FACT, raw_monthly, facts.align_macro_monthly, cpi_monthly),
+        "fact_macro_quarterly": (QUARTERLY_FACT, raw_quarterly, facts.align_macro_quarterly, cpi_quarterly),
+    }
+    earlier, refreshed = Mart(spark, warehouse), Mart(spark, warehouse)
+
+    def build(macro_name: str) -> None:
+        fact, raw, align, cpi = frequencies[macro_name]
+        _build_snapshot(fact, raw, mapping, warehouse, cutoff)
+        aligned, refused = align(earlier.fact(fact.name), rates, cpi)
+        publish_table(aligned, f"{warehouse}/mart/{macro_name}", key=["report_date"], rejected=refused)
+
+    def revise(macro_name: str) -> None:
+        fact, raw, align, cpi = frequencies[macro_name]
+        merge_bank_rows(refreshed, fact, raw.where(F.col("loaded_at") >= cutoff), mapping)
+        aligned, refused = align(refreshed.fact(fact.name), rates, cpi)
+        # A macro fact has one row per period end, which bounds what is compared on Spark's driver.
+        dates = [row.report_date for row in set(aligned.collect()) ^ set(earlier.fact(macro_name).collect())]
+        refreshed.revise(macro_name, dates, aligned.where(F.col("report_date").isin(dates)), rejected=refused)
+
+    build_dimensions(spark, mapping, warehouse, release)
+    build_unfinished(spark, f"{warehouse}/mart", {name: partial(build, name) for name in frequencies})
+    revision = f"{refreshed.revisions}/batch={refreshed.batch}"
+    build_unfinished(spark, revision, {f"fact={name}": partial(revise, name) for name in frequencies})
+
+    changes, is_after = [], F.col("is_after")
+    for name, columns in FACT_COLUMNS.items():
+        before, after = earlier.fact(name), refreshed.fact(name)
+        both = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
+        # Keys can only differ on revised dates. On all others, rows are just counted, without a shuffle by key.
+        is_revised = F.col("report_date").isin(refreshed.revised_dates(name))
+        row = F.when(is_revised, F.struct(*columns))
+        null_cells = sum(F.isnull(column).cast("int") for column in columns)
+        keys = both.groupBy("report_date", F.when(is_revised, F.struct(*MODEL_KEYS[name]))).agg(
+            F.count_if(~is_after).alias("rows_before"),
+            F.count_if(is_after).alias("rows_after"),
+            (F.min(row) != F.max(row)).alias("is_updated"),
+            F.sum(F.when(is_after, 0).otherwise(null_cells)).alias("null_cells_before"),
+            F.sum(F.when(is_after, null_cells).otherwise(0)).alias("null_cells_after"),
         )
-    )
-    current, snapshot = F.col("current"), F.col("snapshot")
-    change_kind = F.when(snapshot.isNull(), "INSERTED").when(current != snapshot, "UPDATED").otherwise("UNCHANGED")
-    return merged.select(*BANK_KEY, "current.*", change_kind.alias("change_kind"))
+        dates = keys.groupBy(F.lit(name).alias("table_name"), "report_date").agg(
+            F.sum("rows_before").alias("rows_before"),
+            F.sum("rows_after").alias("rows_after"),
+            F.count_if(F.col("rows_before") == 0).alias("inserted_rows"),
+            F.count_if("is_updated").alias("updated_rows"),
+            F.sum("null_cells_before").alias("null_cells_before"),
+            F.sum("null_cells_after").alias("null_cells_after"),
+        )
+        changes.append(dates)
+    report_path = f"{warehouse}/reports/refreshes/batch={refreshed.batch}"
+    report = publish_table(reduce(DataFrame.unionByName, changes), report_path)
+    refreshed.adopt()
+    return report
 
 
 def snapshot_revisions(
@@ -324,7 +480,7 @@ def snapshot_revisions(
 
     differences = [(F.col(f"current.{amount}") - F.col(f"pinned.{amount}")).alias(amount) for amount in MONTHLY_AMOUNTS]
     revisions = (
-        facts.monthly_snapshots(staged, cutoff, list(MONTHLY_AMOUNTS))
+        facts.fact_snapshots(MONTHLY_FACT, staged, cutoff, list(MONTHLY_AMOUNTS))
         .select("report_date", *differences)
         .unpivot("report_date", None, "metric", "revision")
     )

@@ -6,46 +6,57 @@ carry their headers, so matching headers and reshaping need no further shuffle.
 never stops the others.
 
 Checks and loads read the files in the folder ``downloads``. Without one, they read the archive of past downloads.
+Executors reach a folder through PyArrow, so it can be on a shared mount, HDFS, S3 or GCS.
 """
 
+import hashlib
 import io
 import lzma
+import os
+import pickle
 import posixpath
 import sys
 import zipfile
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
-from itertools import batched
+from functools import partial
+from itertools import batched, groupby
+from tempfile import SpooledTemporaryFile
 from typing import Any
+from urllib.parse import quote
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerstar.functions.conversions import RATIO, parsed_once, period_end, sheet_date, to_number
+from ledgerstar.functions.conversions import RATIO, cell_text, parsed_once, period_end, sheet_date, to_number
 from ledgerstar.layout import (
     BANK_KEY,
     BANK_MAPPING,
-    MONTH,
     MONTHLY_AMOUNTS,
-    MONTHLY_FACT_COLUMNS,
     MONTHLY_HEADERS,
     NATIONAL_SERIES_IDS,
     QUARTER,
     QUARTERLY_HEADERS,
     RAW_BANK_MONTHLY,
+    RELEASE,
     SOURCE_MANIFEST,
     WORKBOOK_FILES,
+    Release,
 )
 from ledgerstar.operators.checks import compare_rows
+from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import is_published, publish_table, scratch_folder
-from ledgerstar.plans.facts import load_bank_fact
-from ledgerstar.plans.staging import type_bank_monthly
+from ledgerstar.plans.facts import MONTHLY_FACT, QUARTERLY_FACT, BankFact, load_bank_fact
+from ledgerstar.plans.warehouse import build_dimensions, build_unfinished
+
+# A folder of downloads, or a list of them with the ``file_name`` that the manifest knows and the ``path`` to open.
+Downloads = str | DataFrame | None
 
 SERIES_KINDS = ["rates", "cpi_monthly", "cpi_quarterly", "cpi_detail"]
 # In a series sheet, the column of dates stands under this header.
@@ -56,6 +67,12 @@ RANGE_PATTERN = r"\A([A-Z]{1,3})([1-9][0-9]{0,6}):([A-Z]{1,3})([1-9][0-9]{0,6})\
 # Blocks are small, because a Parquet reader holds a few thousand of them in memory at a time.
 CELLS_PER_BLOCK = 2_000
 BLOCKS_PER_BATCH = 256
+# Blocks wait until their sheet has proved intact; beyond this size they wait on the task's own disk.
+SPOOL_BYTES = 8 << 20
+# The wanted manifest entries are broadcast to the archive if they take up no more than this.
+MOST_BROADCAST_BYTES = 32 << 20
+# Workbooks carry no load time, so of several rows for one key, the last in this order wins.
+SHEET_ORDER = ["file_name", "sheet", "row_no"]
 ARROW_BLOCKS = pa.schema(
     {
         "file_name": pa.string(),
@@ -92,10 +109,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Inside a task: from the bytes of a workbook to blocks of cell text
 
 
-class NoSuchSheet(Exception):
-    """The workbook is intact, but no sheet has exactly the name asked for."""
-
-
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` links to, by the id of the link and by the last word of its type."""
     folder, name = posixpath.split(part)
@@ -126,113 +139,188 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _sheet_cells(content: bytes, sheet: str) -> Iterator[tuple[int, int, str]]:
-    """Yield the row, column and stored text of every non-empty cell. Declared dimensions are often wrong, so unused."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if archive.testzip():
+class _Workbook:
+    """An opened workbook. Its checksums and shared strings are read once, for all its sheets."""
+
+    def __init__(self, content: bytes):
+        self.archive = zipfile.ZipFile(io.BytesIO(content))
+        if self.archive.testzip():
             raise zipfile.BadZipFile("a part fails its checksum")
-        book_part = _linked_parts(archive, "")["officeDocument"]
-        book, parts = ElementTree.fromstring(archive.read(book_part)), _linked_parts(archive, book_part)
+        book_part = _linked_parts(self.archive, "")["officeDocument"]
+        book, parts = ElementTree.fromstring(self.archive.read(book_part)), _linked_parts(self.archive, book_part)
         if not book.tag.endswith("workbook"):
             raise ValueError("the document is not a workbook")
-        namespace = book.tag.removesuffix("workbook")
+        self.namespace = book.tag.removesuffix("workbook")
 
-        listed = next((listed for listed in book.iter(f"{namespace}sheet") if listed.get("name") == sheet), None)
-        if listed is None:
-            raise NoSuchSheet(sheet)
-        (sheet_part,) = (parts[value] for name, value in listed.items() if name.endswith("}id"))
-        shared = []
+        self.sheet_parts = {}
+        for listed in book.iter(f"{self.namespace}sheet"):
+            link = next((value for name, value in listed.items() if name.endswith("}id")), None)
+            self.sheet_parts.setdefault(listed.get("name"), parts.get(link))
+        self.shared = []
         if "sharedStrings" in parts:
-            strings = _stream_elements(archive, parts["sharedStrings"], f"{namespace}si")
-            shared = [_join_runs(string, namespace) for string in strings]
+            strings = _stream_elements(self.archive, parts["sharedStrings"], f"{self.namespace}si")
+            self.shared = [_join_runs(string, self.namespace) for string in strings]
 
-        row_no = 0
-        for row in _stream_elements(archive, sheet_part, f"{namespace}row"):
+    def cells(self, sheet: str) -> Iterator[tuple[int, int, str]]:
+        """The row, column and stored text of every non-empty cell. Declared dimensions are often wrong, so unused."""
+        namespace, row_no = self.namespace, 0
+        for row in _stream_elements(self.archive, self.sheet_parts[sheet], f"{namespace}row"):
             row_no, column_no = int(row.get("r", row_no + 1)), 0
             for cell in row.findall(f"{namespace}c"):
                 column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
                 text = cell.findtext(f"{namespace}v")
                 if cell.get("t") == "s" and text:
-                    text = shared[int(text)]
+                    text = self.shared[int(text)]
                 elif cell.get("t") == "inlineStr":
                     text = "".join(_join_runs(string, namespace) for string in cell.findall(f"{namespace}is"))
                 if text:
                     yield row_no, column_no, text
 
 
-def _entry_blocks(entry: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
+def _entry_blocks(book: _Workbook, entry: Mapping[str, Any], headers_only: bool) -> Iterator[dict[str, Any]]:
     """The range of one manifest entry as blocks of rows, or one block with the reason why it cannot be read."""
     top, bottom, left, right = (entry[edge] for edge in ("header_row", "last_row", "first_column", "last_column"))
     well_formed = top is not None and top <= bottom and left <= right
-    reason, filled = entry["reason"], defaultdict(dict)
-    if not reason:
-        try:
-            for row, column, text in _sheet_cells(entry["content"], entry["sheet"]):
-                if well_formed and top <= row <= bottom and left <= column <= right:
+    bottom = top if headers_only else bottom
+    height = CELLS_PER_BLOCK // (right - left + 1) + 1 if well_formed else 1
+
+    with SpooledTemporaryFile(SPOOL_BYTES) as spool:
+        # The headers are block -1. A block has several places in the spool only if rows are stored out of order.
+        reason, places = "NO_SHEET", defaultdict(list)
+        if entry["sheet"] in book.sheet_parts:
+            cells = book.cells(entry["sheet"])
+            in_range = (cell for cell in cells if well_formed and top <= cell[0] <= bottom and left <= cell[1] <= right)
+            try:
+                for number, run in groupby(in_range, lambda cell: (cell[0] - top - 1) // height):
+                    places[number].append(spool.tell())
+                    pickle.dump(list(run), spool)
+                reason = None if well_formed else "BAD_RANGE"
+            except DAMAGE as error:
+                # A fault of the operating system, such as a full disk, says nothing about the workbook.
+                if isinstance(error, OSError) and error.errno:
+                    raise
+                reason = "NOT_WORKBOOK"
+        if reason:
+            yield {**entry, "reason": reason, "rows_before": 0}
+            return
+
+        def filled_rows(number: int) -> dict[int, dict[int, str]]:
+            filled = defaultdict(dict)
+            for place in places.get(number, []):
+                spool.seek(place)
+                for row, column, text in pickle.load(spool):
                     filled[row][column] = text
-            reason = None if well_formed else "BAD_RANGE"
-        except NoSuchSheet:
-            reason = "NO_SHEET"
-        except DAMAGE:
-            reason = "NOT_WORKBOOK"
-    if reason:
-        yield {**entry, "reason": reason, "rows_before": 0}
-        return
-
-    headers = [filled[top].get(column) for column in range(left, right + 1)]
-    block_height = CELLS_PER_BLOCK // len(headers) + 1
-    for first in range(top + 1, max(bottom, top + 1) + 1, block_height):
-        # A row ends at its last filled cell, so that a generous range costs next to nothing.
-        block = (filled.get(row, {}) for row in range(first, min(first + block_height, bottom + 1)))
-        rows = [[cells.get(column) for column in range(left, max(cells, default=0) + 1)] for cells in block]
-        yield {**entry, "headers": headers, "rows_before": first - top - 1, "rows": rows}
-
-
-def _decode_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (block for batch in batches for entry in batch.to_pylist() for block in _entry_blocks(entry))
-    for some_blocks in batched(blocks, BLOCKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(some_blocks, ARROW_BLOCKS)
+            return filled
+
+        headers = list(map(filled_rows(-1)[top].get, range(left, right + 1)))
+        for number, first in enumerate(range(top + 1, max(bottom, top + 1) + 1, height)):
+            # A row ends at its last filled cell, so that a generous range costs next to nothing.
+            filled = filled_rows(number)
+            block = (filled.get(row, {}) for row in range(first, min(first + height, bottom + 1)))
+            rows = [[cells.get(column) for column in range(left, max(cells, default=0) + 1)] for cells in block]
+            yield {**entry, "headers": headers, "rows_before": first - top - 1, "rows": rows}
+
+
+def _open_download(path: str) -> pa.NativeFile:
+    file_system, name = pafs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return file_system.open_input_stream(name, compression=None)
+
+
+def _file_blocks(file: Mapping[str, Any], verify_digests: bool, headers_only: bool) -> Iterator[dict[str, Any]]:
+    """The blocks of all the entries of one file, which is read and opened once, and only if an entry trusts it."""
+    content = file.get("content")
+    if file.get("path"):
+        with _open_download(file["path"]) as stream:
+            content = stream.read()
+    digest = hashlib.sha256(content).hexdigest() if verify_digests and content is not None else None
+
+    book, is_damaged = None, False
+    for entry in ({"file_name": file["file_name"], **entry} for entry in file["entries"]):
+        if content is None:
+            reason = "NO_FILE"
+        elif verify_digests and entry["pin"] != digest:
+            reason = "UNPINNED" if entry["pin"] is None else "CHANGED"
+        else:
+            if not book and not is_damaged:
+                try:
+                    book = _Workbook(content)
+                except DAMAGE:
+                    is_damaged = True
+            reason = "NOT_WORKBOOK" if is_damaged else None
+        if reason:
+            yield {**entry, "reason": reason, "rows_before": 0}
+        else:
+            yield from _entry_blocks(book, entry, headers_only)
 
 
 # Files and ranges as DataFrames
 
 
-def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of every file in a folder, but for those hidden by a leading ``.`` or ``_``."""
-    scan = spark.read.format("binaryFile").load(folder)
-    files = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    # The scan skips empty files, yet an empty download is a finding. The listing that it is planned from has them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed_name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    empty = listing.select(listed_name.alias("file_name")).join(files.select("file_name"), "file_name", "left_anti")
-    return files.union(empty.withColumn("content", F.lit(b"")))
+def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``path`` of every file in a folder, whatever its name or size.
+
+    Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and list on its driver.
+    Here a task lists the names, and no file is opened until a job wants it.
+    """
+    folder = folder.rstrip("/") if ":/" in folder else f"file://{os.path.abspath(folder)}"
+
+    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = pafs.FileSystem.from_uri(quote(folder, safe="/:@"))
+        names = (found.base_name for found in file_system.get_file_info(pafs.FileSelector(root)) if found.is_file)
+        for some_names in batched(names, 10_000):
+            yield pa.record_batch({"file_name": some_names})
+
+    names = spark.range(1, numPartitions=1).mapInArrow(list_files, "file_name string")
+    return names.withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name"))
 
 
-def read_ranges(files: DataFrame, manifest: DataFrame, verify_digests: bool = False) -> DataFrame:
+def _workbook_files(spark: SparkSession, data_dir: str, downloads: Downloads) -> DataFrame:
+    """Each ``file_name`` with the ``path`` of its download or, without ``downloads``, its archived ``content``."""
+    if downloads is None:
+        return spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    return list_downloads(spark, downloads) if isinstance(downloads, str) else downloads
+
+
+def read_ranges(
+    files: DataFrame, manifest: DataFrame, verify_digests: bool = False, headers_only: bool = False
+) -> DataFrame:
     """Read every distinct manifest entry into blocks of ``rows`` below the range's ``headers``.
 
     An entry that cannot be read gives a single block with a ``reason``: NO_FILE, NOT_WORKBOOK, NO_SHEET or
-    BAD_RANGE. With ``verify_digests``, a file is not even opened unless it matches the entry's pinned digest, and
-    the reason is UNPINNED or CHANGED.
+    BAD_RANGE. With ``verify_digests``, a file is not even unzipped unless it matches the entry's pinned digest, and
+    the reason is UNPINNED or CHANGED. With ``headers_only``, every entry gives one block, without rows.
+
+    Downloads are matched by name, and each task opens only the files that it was dealt. Archived files are matched
+    where they are read, so their bytes are shuffled only if the manifest is too large to broadcast.
     """
-    corners = {}
+    corners = []
     for group, edge in enumerate(["first_column", "header_row", "last_column", "last_row"], start=1):
         text = F.regexp_extract("cell_range", RANGE_PATTERN, group)
-        if edge.endswith("_row"):
-            corners[edge] = text.try_cast("int")
-        else:
-            # Column letters are digits in base 26 that start at 1, so "@", which precedes "A", pads like a zero.
-            digits = [F.ascii(F.lpad(text, 3, "@").substr(place, 1)) - ord("@") for place in (1, 2, 3)]
-            corners[edge] = (digits[0] * 26 + digits[1]) * 26 + digits[2]
-    entries = manifest.dropDuplicates(["file_name", "sheet"]).withColumns(corners)
+        # Column letters are digits in base 26 that start at 1, so "@", which precedes "A", pads like a zero.
+        digits = [F.ascii(F.lpad(text, 3, "@").substr(place, 1)) - ord("@") for place in (1, 2, 3)]
+        number = text.try_cast("int") if edge.endswith("_row") else (digits[0] * 26 + digits[1]) * 26 + digits[2]
+        corners.append(number.alias(edge))
+    entry = F.struct("sheet", "kind", F.lower("sha256").alias("pin"), *corners)
+    wanted = manifest.groupBy("file_name").agg(F.collect_set(entry).alias("entries"))
+
+    # Adaptive execution would size tasks by the bytes of the names, so their number is given.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entry_bytes = F.octet_length(F.concat_ws("", *manifest.columns)) + 100
+    if "path" in files.columns:
+        listed = wanted.join(files, "file_name", "left").repartition(tasks)
+    elif (manifest.agg(F.sum(entry_bytes)).first()[0] or 0) <= MOST_BROADCAST_BYTES:
+        absent = wanted.join(files.select("file_name"), "file_name", "left_anti")
+        listed = files.join(F.broadcast(wanted), "file_name").unionByName(absent, allowMissingColumns=True)
+    else:
+        listed = wanted.hint("shuffle_hash").join(files, "file_name", "left")
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each_file = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        blocks = (block for file in each_file for block in _file_blocks(file, verify_digests, headers_only))
+        for some_blocks in batched(blocks, BLOCKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some_blocks, ARROW_BLOCKS)
 
-    reason = F.when(F.isnull("content"), "NO_FILE")
-    if verify_digests:
-        is_changed = F.lower("sha256") != F.sha2("content", 256)
-        reason = reason.when(F.isnull("sha256"), "UNPINNED").when(is_changed, "CHANGED")
-    # The hint keeps Spark from ever broadcasting file contents. Its shuffle also sizes the unzipping tasks by bytes.
-    listed = entries.hint("shuffle_hash").join(files, "file_name", "left")
-    return listed.withColumn("reason", reason).mapInArrow(_decode_entries, BLOCKS)
+    return listed.mapInArrow(decode, BLOCKS)
 
 
 def range_rows(blocks: DataFrame) -> DataFrame:
@@ -270,22 +358,31 @@ def series_cells(blocks: DataFrame) -> DataFrame:
 # Checks before a load
 
 
-def source_fingerprints(spark: SparkSession, data_dir: str, downloads: str | None = None) -> DataFrame:
+def source_fingerprints(spark: SparkSession, data_dir: str, downloads: Downloads = None) -> DataFrame:
     """Prove that the downloaded files are the pinned ones, and find changed, missing and unlisted files.
 
     Contents are digested where they are read; only the digests are shuffled.
     """
-    if downloads:
-        files = read_downloads(spark, downloads)
-    else:
-        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    files = _workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
-    found = files.select(
-        "file_name",
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("actual_sha256"),
-    )
+    def digest_downloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests = [0] * len(batch), [hashlib.sha256() for _ in range(len(batch))]
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with _open_download(path) as stream:
+                    while chunk := stream.read(1 << 20):
+                        sizes[row] += len(chunk)
+                        digests[row].update(chunk)
+            in_hex = [digest.hexdigest() for digest in digests]
+            yield pa.record_batch({"file_name": batch["file_name"], "size_bytes": sizes, "actual_sha256": in_hex})
+
+    if downloads is None:
+        size = F.length("content").cast("bigint")
+        found = files.select("file_name", size.alias("size_bytes"), F.sha2("content", 256).alias("actual_sha256"))
+    else:
+        dealt = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        found = dealt.mapInArrow(digest_downloads, "file_name string, size_bytes bigint, actual_sha256 string")
     pin = F.lower("sha256")
     pinned = manifest.groupBy("file_name").agg(
         F.count("*").alias("entries"), F.min(pin).alias("least_pin"), F.max(pin).alias("greatest_pin")
@@ -301,19 +398,16 @@ def source_fingerprints(spark: SparkSession, data_dir: str, downloads: str | Non
     return found.join(pinned, "file_name", "full").select("file_name", "size_bytes", digest, status.alias("status"))
 
 
-def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: str | None = None) -> DataFrame:
+def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: Downloads = None) -> DataFrame:
     """Check the layout and headers of every listed sheet before it is loaded.
 
     A sheet fails if it lacks a header that its kind needs, or has an empty or repeated one. Extra and reordered
     columns pass, because loads find their columns by name.
     """
-    if downloads:
-        files = read_downloads(spark, downloads)
-    else:
-        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    files = _workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
-    entries = read_ranges(files, manifest).where(F.col("rows_before") == 0)
+    entries = read_ranges(files, manifest, headers_only=True)
     kind, headers = F.col("kind"), F.col("headers")
     required = (
         F.when(kind == "bank_monthly", F.lit(list(MONTHLY_HEADERS.values())))
@@ -337,16 +431,13 @@ def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: str | No
 
 
 def load_monthly_workbooks(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: Downloads = None
 ) -> DataFrame:
     """Load the listed range of every monthly balance workbook into one raw text table.
 
     Entries that cannot be read are listed, with the reason, in the table's quarantine.
     """
-    if downloads:
-        files = read_downloads(spark, downloads)
-    else:
-        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    files = _workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     # Both the table and its quarantine come from the blocks, so these are stored rather than unzipped twice.
@@ -360,16 +451,13 @@ def load_monthly_workbooks(
 
 
 def load_quarterly_workbooks(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: Downloads = None
 ) -> DataFrame:
     """Load the listed range of every quarterly capital and liquidity workbook into one raw text table.
 
     Columns are found by their header, so a sender may reorder them; one without its header loads as null.
     """
-    if downloads:
-        files = read_downloads(spark, downloads)
-    else:
-        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    files = _workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     scratch = scratch_folder(spark)
@@ -382,17 +470,14 @@ def load_quarterly_workbooks(
 
 
 def load_series_workbooks(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: Downloads = None
 ) -> DataFrame:
     """Load the rate and price workbooks into one raw text table with a row per cell, since their columns differ.
 
     Each row has the cell's place in its sheet, its series id, the date text of its row and its own text. Empty
     cells are kept, because an unavailable observation is information too.
     """
-    if downloads:
-        files = read_downloads(spark, downloads)
-    else:
-        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    files = _workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     scratch = scratch_folder(spark)
@@ -405,58 +490,91 @@ def load_series_workbooks(
 
 
 def workbooks_to_raw_tables(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    downloads: Downloads = None,
+    series: Mapping[str, Mapping[str, str]] = NATIONAL_SERIES_IDS,
 ) -> DataFrame:
-    """Load all six kinds of workbook into the raw tables that staging reads, and count the rows of each table.
+    """Load all six kinds of pinned workbook into the raw tables that staging reads, and account for every entry.
 
     Afterwards ``<warehouse>/raw`` is a data folder from which the whole model can be rebuilt. Bank rows are stamped
-    with the time of this load, and numbered by file, sheet and row. The national tables take only those sheets that
-    hold a national series. Entries that cannot be read are listed in ``reports/unreadable_entries``.
+    with the time of this load, and numbered by file, sheet and row. Every rate and price column is stored in
+    ``raw_series_cells``. ``series`` names, per kind and raw column, the ids that also make up the national tables.
+
+    The result has a row per manifest entry, with its ``status``: LOADED; NO_NATIONAL_SERIES if it is stored as cells
+    only; NO_DATE_COLUMN; or the reason why it was not trusted or could not be read. Started again on the same
+    ``warehouse``, the job keeps the finished tables.
     """
-    if downloads:
-        files = read_downloads(spark, downloads)
-    else:
-        files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+    files = _workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-
-    # The listed range of a category sheet starts at its series ids, but the rows above describe the series.
-    kind, scratch = F.col("kind"), scratch_folder(spark)
-    from_first_row = F.regexp_replace("cell_range", "(?<=[A-Z])[1-9][0-9]*:", "1:")
-    ranges = F.when(kind == "cpi_detail", from_first_row).otherwise(F.col("cell_range"))
-    read_ranges(files, manifest.withColumn("cell_range", ranges)).write.parquet(f"{scratch}/blocks")
-    blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
-
-    tables = {"bank_mapping": mapping}
+    warehouse, kind = warehouse or scratch_folder(spark), F.col("kind")
+
+    if not is_published(spark, f"{warehouse}/landing/whole_sheets"):
+        # The listed range of a category sheet starts at its series ids, but the rows above describe the series.
+        from_first_row = F.regexp_replace("cell_range", "(?<=[A-Z])[1-9][0-9]*:", "1:")
+        cell_range = F.when(kind == "cpi_detail", from_first_row).otherwise(F.col("cell_range"))
+        ranges = manifest.withColumn("cell_range", cell_range)
+        publish_table(read_ranges(files, ranges, verify_digests=True), f"{warehouse}/landing/whole_sheets")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{warehouse}/landing/whole_sheets")
+
+    is_series = kind.isin(*NATIONAL_SERIES_IDS)
+    tables = {"bank_mapping": mapping, "raw_series_cells": series_cells(blocks.where(is_series))}
     for panel, headers in [("bank_monthly", MONTHLY_HEADERS), ("bank_quarterly", QUARTERLY_HEADERS)]:
-        in_order = panel_rows(blocks.where(kind == panel), headers).orderBy("file_name", "sheet", "row_no")
+        in_order = panel_rows(blocks.where(kind == panel), headers).orderBy(*SHEET_ORDER)
         tables[f"raw_{panel}"] = in_order.select(
             F.monotonically_increasing_id().alias("row_id"),
             F.col("file_name").alias("source_file"),
             F.current_timestamp().alias("loaded_at"),
             *headers,
         )
-    for source, series_ids in NATIONAL_SERIES_IDS.items():
-        national = blocks.where((kind == source) & F.arrays_overlap("headers", F.lit(list(series_ids.values()))))
-        columns = {"period_raw": SERIES_DATE_HEADER, **series_ids}
-        tables[f"raw_{source}"] = panel_rows(national, columns).select(*columns)
+    has_dates, is_national = F.array_position("headers", SERIES_DATE_HEADER) > 0, F.lit(False)
+    for source, usual_ids in NATIONAL_SERIES_IDS.items():
+        ids = {**usual_ids, **series.get(source, {})}
+        feeds_table = (kind == source) & has_dates & F.arrays_overlap("headers", F.lit(list(ids.values())))
+        columns = {"period_raw": SERIES_DATE_HEADER, **ids}
+        tables[f"raw_{source}"] = panel_rows(blocks.where(feeds_table), columns).select(*columns)
+        is_national |= feeds_table
 
     sheets = blocks.where((kind == "cpi_detail") & F.isnull("reason"))
     sheets = sheets.withColumn("workbook", F.regexp_replace("file_name", r"\.xlsx\z", ""))
     first_rows = sheets.where(F.col("rows_before") == 0).select("workbook", "sheet", "header_row", "headers")
     tables["raw_cpi_detail"] = range_rows(sheets).select("workbook", "sheet", "row_no", "cells").union(first_rows)
 
-    unreadable = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
-    publish_table(unreadable, f"{warehouse or scratch}/reports/unreadable_entries")
-    counts = []
-    for name, rows in tables.items():
-        stored = publish_table(rows, f"{warehouse or scratch}/raw/{name}.parquet")
-        counts.append(stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
-    return reduce(DataFrame.unionByName, counts)
+    status = (
+        F.when(F.isnotnull("reason"), F.col("reason"))
+        .when(is_national | kind.isin("bank_monthly", "bank_quarterly", "cpi_detail"), "LOADED")
+        .when(~is_series, "UNKNOWN_KIND")
+        .when(has_dates, "NO_NATIONAL_SERIES")
+        .otherwise("NO_DATE_COLUMN")
+    )
+    data_rows = F.when(F.isnull("reason"), F.col("last_row") - F.col("header_row"))
+    entries = blocks.where(F.col("rows_before") == 0).select(
+        "file_name", "sheet", "kind", data_rows.alias("data_rows"), status.alias("status")
+    )
+    outputs = {f"raw/{name}.parquet": rows for name, rows in tables.items()} | {"reports/loaded_entries": entries}
+    builders = {path: partial(publish_table, rows, f"{warehouse}/{path}") for path, rows in outputs.items()}
+    build_unfinished(spark, warehouse, builders)
+    return spark.read.parquet(f"{warehouse}/reports/loaded_entries")
+
+
+def _raw_rows_to_fact(fact: BankFact, raw: DataFrame, mapping: DataFrame, staging_path: str, fact_path: str) -> None:
+    """Stage the stored rows of panel workbooks and build their fact, skipping whichever of the two is finished."""
+    spark = raw.sparkSession
+    if not is_published(spark, staging_path):
+        stamps = {
+            "source_file": F.col("file_name"),
+            "loaded_at": F.current_timestamp(),
+            "row_id": F.col("row_no").cast("bigint"),
+        }
+        publish_table(fact.type_rows(raw.withColumns(stamps), mapping.distinct()).judged, staging_path, judged=True)
+    if not is_published(spark, fact_path):
+        load_bank_fact(fact, spark.read.parquet(staging_path).withColumn("copies", F.lit(1)), fact_path, SHEET_ORDER)
 
 
 def workbooks_to_fact(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, downloads: Downloads = None
 ) -> DataFrame:
     """Go from downloaded monthly workbooks to a checked bank fact, trusting only files that match their digest.
 
@@ -472,30 +590,123 @@ def workbooks_to_fact(
     )
 
     if not is_published(spark, raw_path):
-        if downloads:
-            files = read_downloads(spark, downloads)
-        else:
-            files = spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
+        files = _workbook_files(spark, data_dir, downloads)
         entries = manifest.where(F.col("kind") == "bank_monthly")
         read_ranges(files, entries, verify_digests=True).write.parquet(f"{scratch}/blocks")
         blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
         refused = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
         publish_table(panel_rows(blocks, MONTHLY_HEADERS), raw_path, rejected=refused)
 
-    if not is_published(spark, staging_path):
-        staged, unreadable = type_bank_monthly(spark.read.parquet(raw_path), mapping.distinct())
-        publish_table(staged, staging_path, rejected=unreadable)
+    _raw_rows_to_fact(MONTHLY_FACT, spark.read.parquet(raw_path), mapping, staging_path, fact_path)
+    return spark.read.parquet(fact_path).select(*BANK_KEY, "file_name", *MONTHLY_AMOUNTS)
 
-    if not is_published(spark, fact_path):
-        load_bank_fact(
-            spark.read.parquet(staging_path).withColumn("copies", F.lit(1)),
-            fact_path,
-            columns=[*BANK_KEY, "file_name", *MONTHLY_AMOUNTS],
-            required=MONTHLY_FACT_COLUMNS,
-            grain=MONTH,
-            order=["file_name", "sheet", "row_no"],
+
+def _quarter_counts(day: Column, number: Column) -> tuple[dict[str, Column], Column]:
+    """Aggregates over the cells of one series and quarter: four counts, and the mean if each count is exactly three."""
+    counts = {
+        "source_rows": F.count("*"),
+        # Each month sets its own bit, which counts the distinct months without a second shuffle.
+        "distinct_months": F.bit_count(F.bit_or(F.pow(F.lit(2), F.month(day)).cast("int"))).cast("bigint"),
+        "month_end_rows": F.count_if(day == F.last_day(day)),
+        "numeric_rows": F.count(number),
+    }
+    is_complete = (F.least(*counts.values()) == 3) & (F.greatest(*counts.values()) == 3)
+    return counts, F.when(is_complete, F.avg(number)).cast(RATIO)
+
+
+def rebuild_from_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    downloads: Downloads = None,
+    release: Release = RELEASE,
+) -> DataFrame:
+    """Rebuild the dimensions, both bank facts and long macro facts from the pinned downloads, keeping every series.
+
+    Returns the macro facts: a row for each rate or headline price column and each date of the bank fact of its
+    ``grain``. The value is that of the series' only cell on that date or, for quarterly rates, the mean of a complete
+    quarter; otherwise it is null. Refused files and entries are listed in ``reports/refused_entries``, and refused rows
+    and cells in the quarantines. Each file is unzipped once, into ``landing``, and a run that is started again on the
+    same ``warehouse`` keeps that and every other finished table.
+    """
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    warehouse, kind, day = warehouse or scratch_folder(spark), F.col("kind"), F.col("report_date")
+
+    if not is_published(spark, f"{warehouse}/landing/listed_ranges"):
+        files = _workbook_files(spark, data_dir, downloads)
+        unlisted = files.select("file_name", F.lit("UNLISTED").alias("reason")).join(manifest, "file_name", "left_anti")
+        ranges = read_ranges(files, manifest, verify_digests=True).unionByName(unlisted, allowMissingColumns=True)
+        publish_table(ranges, f"{warehouse}/landing/listed_ranges")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{warehouse}/landing/listed_ranges")
+
+    unusable = F.when(~kind.isin("bank_monthly", "bank_quarterly", *SERIES_KINDS), "UNKNOWN_KIND").when(
+        kind.isin(SERIES_KINDS) & (F.array_position("headers", SERIES_DATE_HEADER) == 0), "NO_DATE_COLUMN"
+    )
+    refused = blocks.select("file_name", "sheet", F.coalesce("reason", unusable).alias("reason"))
+    loaded = {
+        "raw/pinned_bank_monthly": panel_rows(blocks.where(kind == "bank_monthly"), MONTHLY_HEADERS),
+        "raw/pinned_bank_quarterly": panel_rows(blocks.where(kind == "bank_quarterly"), QUARTERLY_HEADERS),
+        "raw/pinned_series_cells": series_cells(blocks.where(kind.isin(SERIES_KINDS))),
+        "reports/refused_entries": refused.dropna(subset="reason").distinct(),
+    }
+    builders = {path: partial(publish_table, rows, f"{warehouse}/{path}") for path, rows in loaded.items()}
+    build_unfinished(spark, warehouse, builders)
+
+    def build_bank_fact(fact: BankFact, grain: str) -> None:
+        raw = spark.read.parquet(f"{warehouse}/raw/pinned_bank_{grain}")
+        staging_path, fact_path = f"{warehouse}/staging/stage_bank_{grain}", f"{warehouse}/mart/{fact.name}"
+        _raw_rows_to_fact(fact, raw, mapping, staging_path, fact_path)
+
+    def stage_series_cells() -> None:
+        # A bad cell is listed in the quarantine, but also stays as a null, because it still takes up its date.
+        dated = F.when(kind == "rates", sheet_date("period_raw")).otherwise(F.last_day(sheet_date("period_raw")))
+        cells = spark.read.parquet(f"{warehouse}/raw/pinned_series_cells")
+        cells = cells.select("*", parsed_once({"report_date": dated, "value": to_number("raw_value")}))
+        is_bad = F.isnull("value") & cell_text("raw_value").isNotNull()
+        rejected = cells.withColumn("reason", F.when(day.isNull(), "INVALID_DATE").when(is_bad, "BAD_NUMBER"))
+        staged = cells.where(day.isNotNull()).drop("period_raw", "raw_value")
+        publish_table(staged, f"{warehouse}/staging/stage_series_cells", rejected=rejected.dropna(subset="reason"))
+
+    build_dimensions(spark, mapping, warehouse, release)
+    builders = {
+        "mart/fact_bank_monthly": partial(build_bank_fact, MONTHLY_FACT, "monthly"),
+        "mart/fact_bank_quarterly": partial(build_bank_fact, QUARTERLY_FACT, "quarterly"),
+        "staging/stage_series_cells": stage_series_cells,
+    }
+    build_unfinished(spark, warehouse, builders)
+
+    def build_macro_fact(fact: BankFact, grain: str) -> None:
+        series_key, has_grain = ["file_name", "sheet", "column_no"], kind.isin("rates", f"cpi_{grain}")
+        is_averaged = (kind == "rates") & (fact.grain == QUARTER)
+        _, quarter_mean = _quarter_counts(day, F.col("value"))
+        values = (
+            spark.read.parquet(f"{warehouse}/staging/stage_series_cells")
+            .where(has_grain)
+            .groupBy(*series_key, kind, F.when(is_averaged, period_end(day, QUARTER)).otherwise(day).alias("period"))
+            .agg(F.when(is_averaged, quarter_mean).when(F.count("*") == 1, F.max("value")).alias("value"))
+            .select(*series_key, F.col("period").alias("report_date"), "value")
+        )
+        # Valid dates have fewer than 100,000 period ends, so those of the bank fact fit one array.
+        bank_dates = Mart(spark, warehouse).fact(fact.name).groupBy(day).agg(F.count("*").alias("bank_count"))
+        aligned = (
+            spark.read.parquet(f"{warehouse}/raw/pinned_series_cells")
+            .where(has_grain)
+            .select(*series_key, "kind", "series_id")
+            .distinct()
+            .withColumn("dates", bank_dates.agg(F.collect_list(F.struct(*bank_dates.columns))).scalar())
+            .select(*series_key, "kind", "series_id", F.inline("dates"))
+            .join(values, [*series_key, "report_date"], "left")
+            .select(F.lit(grain).alias("grain"), *series_key, day, "kind", "series_id", "bank_count", "value")
         )
-    return spark.read.parquet(fact_path)
+        publish_table(aligned, f"{warehouse}/mart/fact_series_{grain}", key=[*series_key, "report_date"])
+
+    builders = {
+        "mart/fact_series_monthly": partial(build_macro_fact, MONTHLY_FACT, "monthly"),
+        "mart/fact_series_quarterly": partial(build_macro_fact, QUARTERLY_FACT, "quarterly"),
+    }
+    build_unfinished(spark, warehouse, builders)
+    return spark.read.parquet(*[f"{warehouse}/{table}" for table in builders])
 
 
 # Going back to the archive
@@ -546,19 +757,9 @@ def guarded_quarter_means(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.col("report_date")
     cells = series_cells(read_ranges(files, manifest.where(F.col("kind") == "rates")))
     typed = cells.select("*", parsed_once({"report_date": sheet_date("period_raw"), "number": to_number("raw_value")}))
-    counts = {
-        "source_rows": F.count("*"),
-        # Each month sets its own bit, which counts the distinct months without a second shuffle.
-        "distinct_months": F.bit_count(F.bit_or(F.pow(F.lit(2), F.month(day)).cast("int"))).cast("bigint"),
-        "month_end_rows": F.count_if(day == F.last_day(day)),
-        "numeric_rows": F.count("number"),
-    }
-    is_complete = (F.least(*counts.values()) == 3) & (F.greatest(*counts.values()) == 3)
+    counts, mean = _quarter_counts(day, F.col("number"))
     return (
         typed.where(day.isNotNull())
         .groupBy("file_name", "sheet", "series_id", period_end(day, QUARTER).alias("quarter_end"))
-        .agg(
-            *[count.alias(name) for name, count in counts.items()],
-            F.when(is_complete, F.avg("number")).cast(RATIO).alias("mean_value"),
-        )
+        .agg(*[count.alias(name) for name, count in counts.items()], mean.alias("mean_value"))
     )

@@ -3,7 +3,7 @@
 Each job treats the files of a raw table as a stream, works through those that have arrived since its last run and
 then stops. Its checkpoint lies in ``warehouse`` beside its tables, so running it again there resumes it. There are
 no watermarks: a restatement can arrive years late and still counts. Spark may hand over a micro-batch again after
-a stop, so every sink is written to make that harmless.
+a stop, so every sink is written to make that harmless. Before the first file has arrived, a job returns no rows.
 """
 
 from functools import reduce
@@ -23,8 +23,10 @@ from ledgerstar.layout import (
     SOURCE_MANIFEST,
     WORKBOOK_FILES,
 )
-from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder
-from ledgerstar.plans.warehouse import merge_monthly_rows, replaced_rows
+from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder, temporary_folder
+from ledgerstar.plans.facts import MONTHLY_FACT
+from ledgerstar.plans.warehouse import merge_bank_rows
 from ledgerstar.sources.workbooks import BLOCKS, range_rows, read_ranges
 
 FILES_PER_BATCH = 10_000
@@ -33,6 +35,12 @@ LATE_AFTER_DAYS = 90
 # The rows of one institution are spread over this many join keys.
 IDENTIFIER_SALTS = 32
 
+TOTALLED = ["assets_million", "loans_million", "deposits_million"]
+INTAKE_LOG = "file_name string, status string, sheets_loaded bigint, rows_loaded bigint, cells_loaded bigint"
+TOTALS = ", ".join(
+    ["report_date date, bank_count bigint", *(f"{amount} {AMOUNT_TOTAL}" for amount in TOTALLED), "revision int"]
+)
+
 
 def stream_workbook_intake(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -51,13 +59,15 @@ def stream_workbook_intake(
     )
 
     def load_batch(files: DataFrame, batch: int) -> None:
+        if not is_published(files.sparkSession, f"{log_path}/batch={batch}"):
+            with temporary_folder(files.sparkSession) as scratch:
+                load_files(files, batch, scratch)
+
+    def load_files(files: DataFrame, batch: int, scratch: str) -> None:
         session = files.sparkSession
-        if is_published(session, f"{log_path}/batch={batch}"):
-            return
         manifest = session.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
         # Every use of a micro-batch reads all its columns again, so what is needed twice is stored first.
-        scratch = scratch_folder(session)
         files.select("file_name").write.parquet(f"{scratch}/names")
         names = session.read.schema("file_name string").parquet(f"{scratch}/names")
         read_ranges(files, manifest.join(names, "file_name", "left_semi")).write.parquet(f"{scratch}/blocks")
@@ -102,6 +112,8 @@ def stream_workbook_intake(
         .start()
     )
     query.awaitTermination()
+    if next_batch(spark, log_path) == 0:
+        return spark.createDataFrame([], INTAKE_LOG)
     return spark.read.parquet(log_path).drop("batch")
 
 
@@ -111,12 +123,11 @@ def stream_monthly_totals(
     """Keep the monthly fact and its all-bank totals current while deliveries and restatements stream in.
 
     The stored fact is the state. Each micro-batch is merged into it, so a restatement wins whichever row arrives
-    first. The totals then gain the rows that changed and lose those that these replaced; as amounts are decimals,
-    they never drift. The last batch of ``mart/monthly_totals`` is current.
+    first, and every report sees it. Only the months that have been revised since the last totals, by this stream or
+    by any other load, are summed again. The last batch of ``mart/monthly_totals`` is current.
     """
     warehouse = warehouse or scratch_folder(spark)
-    fact_path, totals_path = f"{warehouse}/mart/fact_bank_monthly_live", f"{warehouse}/mart/monthly_totals"
-    amounts = ["assets_million", "loans_million", "deposits_million"]
+    totals_path = f"{warehouse}/mart/monthly_totals"
     deliveries = (
         spark.readStream.schema(RAW_BANK_MONTHLY)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -126,21 +137,26 @@ def stream_monthly_totals(
 
     def merge_batch(raw: DataFrame, batch: int) -> None:
         session = raw.sparkSession
-        if not is_published(session, f"{fact_path}/batch={batch}"):
-            mapping = session.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-            merge_monthly_rows(raw, mapping, fact_path, batch)
-        if not is_published(session, f"{totals_path}/batch={batch}"):
-            changes = session.read.parquet(f"{fact_path}/batch={batch}")
-            terms = changes.select("report_date", F.lit(1).alias("bank_count"), *amounts)
-            if batch > 0:
-                replaced = replaced_rows(changes, fact_path, batch)
-                taken_off = replaced.select("report_date", F.lit(-1), *[-F.col(amount) for amount in amounts])
-                terms = terms.union(taken_off).union(session.read.parquet(f"{totals_path}/batch={batch - 1}"))
-            totals = terms.groupBy("report_date").agg(
-                F.sum("bank_count").alias("bank_count"),
-                *[F.sum(amount).cast(AMOUNT_TOTAL).alias(amount) for amount in amounts],
-            )
-            publish_table(totals, f"{totals_path}/batch={batch}")
+        if is_published(session, f"{totals_path}/batch={batch}"):
+            return
+        mapping = session.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+        mart = Mart(session, warehouse)
+        merge_bank_rows(mart, MONTHLY_FACT, raw, mapping)
+        mart.adopt()
+
+        fact = mart.fact(MONTHLY_FACT.name, with_lineage=True)
+        earlier = session.read.parquet(f"{totals_path}/batch={batch - 1}") if batch else None
+        last_revision = earlier.agg(F.max("revision")).first()[0] if batch else None
+        if last_revision is not None:
+            fact = fact.where(F.col("batch") > last_revision)
+        totals = fact.groupBy("report_date").agg(
+            F.count("*").alias("bank_count"),
+            *[F.sum(amount).cast(AMOUNT_TOTAL).alias(amount) for amount in TOTALLED],
+            F.max("batch").alias("revision"),
+        )
+        if batch:
+            totals = totals.unionByName(earlier.join(totals, "report_date", "left_anti"))
+        publish_table(totals, f"{totals_path}/batch={batch}")
 
     query = (
         deliveries.writeStream.foreachBatch(merge_batch)
@@ -150,8 +166,10 @@ def stream_monthly_totals(
     )
     query.awaitTermination()
 
-    totals = spark.read.parquet(f"{totals_path}/batch={next_batch(spark, totals_path) - 1}")
-    return totals.withColumn("loan_to_deposit", F.try_divide(F.col("loans_million").cast("double"), "deposits_million"))
+    last = next_batch(spark, totals_path) - 1
+    totals = spark.read.parquet(f"{totals_path}/batch={last}") if last >= 0 else spark.createDataFrame([], TOTALS)
+    ratio = F.try_divide(F.col("loans_million").cast("double"), "deposits_million")
+    return totals.drop("revision").withColumn("loan_to_deposit", ratio)
 
 
 def stream_load_quality(
@@ -209,5 +227,7 @@ def stream_load_quality(
         .start()
     )
     query.awaitTermination()
+    if not is_published(spark, counts_path):
+        return spark.createDataFrame([], daily.schema)
     stored = spark.read.parquet(counts_path)
     return stored.groupBy("load_date").agg(*[F.max_by(name, "batch").alias(name) for name in counts])

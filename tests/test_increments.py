@@ -3,17 +3,19 @@
 import random
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerstar.layout import MONTHLY_FACT_COLUMNS
+from ledgerstar.layout import FACT_COLUMNS
+from ledgerstar.operators import mart
+from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import QUARANTINE
-from ledgerstar.plans import warehouse
-from ledgerstar.plans.facts import current_rows
+from ledgerstar.plans import facts, reports, warehouse
 from ledgerstar.streaming import deliveries
 from tests.comparison import assert_matches_definition
-from tests.tables import add_rows, mapping_rows, monthly_row, write_tables
+from tests.tables import add_rows, mapping_rows, monthly_row, quarterly_row, rate_row, write_tables
 
 
 def test_deliveries_are_appended_whole_once_or_not_at_all(spark, tmp_path):
@@ -38,10 +40,25 @@ def test_deliveries_are_appended_whole_once_or_not_at_all(spark, tmp_path):
     assert append() == expected
     add_rows(data, "raw_bank_monthly", second)
     assert append() == expected | {"clashing": ("REFUSED", 0), "later": ("ACCEPTED", 1)}
-    stored = spark.read.parquet(f"{tmp_path}/mart/fact_bank_monthly_appended").collect()
+    stored = Mart(spark, str(tmp_path)).fact("fact_bank_monthly").collect()
     assert sorted(row.report_date for row in stored) == [date(2026, 1, 31), date(2026, 5, 31)]
 
 
+def test_delivery_that_has_grown_is_stored_and_one_that_has_changed_is_refused(spark, tmp_path):
+    def append(name, rows):
+        data = write_tables(tmp_path / name, bank_mapping=mapping_rows("A"), raw_bank_monthly=rows)
+        verdicts = warehouse.checked_fact_append(spark, data, str(tmp_path)).collect()
+        return {row.source_file: (row.verdict, row.staged_rows, row.stored_rows) for row in verdicts}
+
+    january = monthly_row("A", "2026-01-31", source_file="grown")
+    march = monthly_row("A", "2026-03-31", source_file="edit")
+    append("first", [january, march])
+    again = [january, monthly_row("A", "2026-02-28", source_file="grown"), march | {"assets": "100.0001"}]
+    assert append("second", again) == {"grown": ("ACCEPTED", 2, 2), "edit": ("REFUSED", 1, 1)}
+    stored = Mart(spark, str(tmp_path)).fact("fact_bank_monthly").collect()
+    assert sorted((row.report_date.month, row.assets_million) for row in stored) == [(1, 100), (2, 100), (3, 100)]
+
+
 def test_stopped_merge_leaves_the_snapshot_and_repeating_it_changes_nothing(spark, tmp_path, stop_once):
     rows = [
         monthly_row("A", "2025-10-31"),
@@ -53,21 +70,85 @@ def test_stopped_merge_leaves_the_snapshot_and_repeating_it_changes_nothing(spar
         monthly_row("A", "2025-12-30", "2026-01-05"),
     ]
     data = write_tables(tmp_path, bank_mapping=mapping_rows("A"), raw_bank_monthly=rows)
-    fact_path = f"{tmp_path}/mart/fact_bank_monthly_merged"
 
-    stop_once(warehouse, "batch=1")
+    def stored_rows():
+        return sorted(Mart(spark, str(tmp_path)).fact("fact_bank_monthly", with_lineage=True).collect())
+
+    stop_once(mart, "adopted/batch=0")
     with pytest.raises(ConnectionError):
         warehouse.refresh_monthly_fact(spark, data, str(tmp_path))
-    assert [row.assets_million for row in spark.read.parquet(fact_path).collect()] == [100, 100]
+    assert [row.assets_million for row in stored_rows()] == [100, 100]
 
     merged = sorted(warehouse.refresh_monthly_fact(spark, data, str(tmp_path)).collect())
     assert [row.change_kind for row in merged] == ["UPDATED", "UNCHANGED", "INSERTED"]
-    quarantine = spark.read.parquet(f"{fact_path}/batch=1/{QUARANTINE}")
+    quarantine = spark.read.parquet(f"{tmp_path}/mart/revisions/batch=1/fact=fact_bank_monthly/{QUARANTINE}")
     assert sorted(row.reason for row in quarantine.collect()) == ["BAD_NUMBER", "NOT_PERIOD_END"]
 
-    stored = sorted(spark.read.parquet(fact_path).collect())
+    stored = stored_rows()
     assert sorted(warehouse.refresh_monthly_fact(spark, data, str(tmp_path)).collect()) == merged
-    assert sorted(spark.read.parquet(fact_path).collect()) == stored
+    assert stored_rows() == stored
+
+
+def test_reports_show_each_restatement_and_read_one_file_per_month_however_many_there_were(spark, tmp_path):
+    rows = [monthly_row(code, day) for code in "AB" for day in ["2026-06-30", "2026-07-31"]]
+    data = write_tables(tmp_path, bank_mapping=mapping_rows("A", "B"), raw_bank_monthly=rows)
+    facts.fact_bank_monthly(spark, data, str(tmp_path))
+    for day, assets in [(1, 8900), (2, 6900)]:
+        add_rows(data, "raw_bank_monthly", [monthly_row("A", "2026-07-31", f"2026-08-0{day}", assets=str(assets))])
+        warehouse.refresh_monthly_fact(spark, data, str(tmp_path))
+        page = reports.overview_report(spark, data, str(tmp_path)).collect()
+        assert ("card", None, date(2026, 7, 31), "total_assets", (assets + 100) / 1000) in page
+    files = Mart(spark, str(tmp_path)).fact("fact_bank_monthly").inputFiles()
+    revised = [name for name in files if "revisions" in name]
+    assert revised and all("/batch=1/" in name and "=2026-07-31/" in name for name in revised)
+
+
+def test_readers_see_the_whole_earlier_model_until_the_whole_refresh_is_adopted(spark, tmp_path, stop_once):
+    data = write_tables(
+        tmp_path,
+        bank_mapping=mapping_rows("A"),
+        raw_bank_monthly=[monthly_row("A", "2025-11-30"), monthly_row("A", "2025-12-31", "2026-01-20")],
+        raw_bank_quarterly=[
+            quarterly_row("A", "2025-09-30"), quarterly_row("A", "2025-09-30", "2026-01-20", lcr_ratio=None)
+        ],
+        raw_rates=[rate_row("2025-11-30"), rate_row("2025-12-31")],
+    )
+
+    def sizes():
+        view = Mart(spark, str(tmp_path))
+        is_restated = view.fact("fact_bank_quarterly").first().lcr_ratio is None
+        return [view.fact(name).count() for name in FACT_COLUMNS], is_restated
+
+    stop_once(mart, "adopted/batch=0")
+    with pytest.raises(ConnectionError):
+        warehouse.refresh_analysis_model(spark, data, str(tmp_path))
+    assert sizes() == ([1, 1, 1, 0], False) and (tmp_path / "reports/refreshes/batch=0").exists()
+
+    assert sorted(warehouse.refresh_analysis_model(spark, data, str(tmp_path)).collect()) == [
+        ("fact_bank_monthly", date(2025, 11, 30), 1, 1, 0, 0, 0, 0),
+        ("fact_bank_monthly", date(2025, 12, 31), 0, 1, 1, 0, 0, 0),
+        ("fact_bank_quarterly", date(2025, 9, 30), 1, 1, 0, 1, 1, 2),
+        ("fact_macro_monthly", date(2025, 11, 30), 1, 1, 0, 0, 3, 3),
+        ("fact_macro_monthly", date(2025, 12, 31), 0, 1, 1, 0, 0, 3),
+    ]
+    assert sizes() == ([2, 1, 2, 0], True)
+    warehouse.refresh_analysis_model(spark, data, str(tmp_path))
+    assert [folder.name for folder in (tmp_path / "mart/adopted").iterdir()] == ["batch=1"]
+
+
+@pytest.mark.parametrize(
+    "stream", [deliveries.stream_workbook_intake, deliveries.stream_monthly_totals, deliveries.stream_load_quality]
+)
+def test_stream_returns_no_rows_before_its_first_file_and_leaves_no_scratch_folders(spark, tmp_path, stream):
+    add_rows(tmp_path / "data", "bank_mapping", mapping_rows("A"))
+    for table in ["workbook_files", "raw_bank_monthly", "raw_bank_quarterly"]:
+        (tmp_path / f"data/{table}.parquet").mkdir()
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders = set(scratch.iterdir())
+
+    early = stream(spark, f"{tmp_path}/data", str(tmp_path))
+    assert early.isEmpty() and early.dtypes == stream(spark, write_tables(tmp_path), str(tmp_path)).dtypes
+    assert set(scratch.iterdir()) == folders
 
 
 def shuffled_parts(data_dir, table, parts):
@@ -89,11 +170,8 @@ def test_streamed_totals_equal_the_batch_fact_despite_disorder_and_a_stop(spark,
     totals = deliveries.stream_monthly_totals(spark, data, str(tmp_path), files_per_batch=1)
 
     assert_matches_definition(totals, "stream_monthly_totals", messy_dir)
-    fact_path = tmp_path / "mart/fact_bank_monthly_live"
-    assert_matches_definition(
-        current_rows(spark.read.parquet(str(fact_path)), MONTHLY_FACT_COLUMNS), "fact_bank_monthly", messy_dir
-    )
-    rejected = spark.read.parquet(f"{fact_path}/batch=*/{QUARANTINE}").collect()
+    assert_matches_definition(Mart(spark, str(tmp_path)).fact("fact_bank_monthly"), "fact_bank_monthly", messy_dir)
+    rejected = spark.read.parquet(f"{tmp_path}/mart/revisions/batch=*/fact=*/{QUARANTINE}").collect()
     assert {row.reason for row in rejected} == {"INVALID_DATE", "BAD_NUMBER", "MISSING_VALUE", "NOT_PERIOD_END"}
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.layout import MONTH, QUARTER, Release, Span
-from ledgerstar.plans import bank_audits, fact_checks, facts, staging_checks, warehouse
+from ledgerstar.plans import bank_audits, fact_checks, facts, staging, staging_checks, warehouse
 from tests.tables import mapping_rows, monthly_row, quarterly_row, rate_row, serial, write_tables
 
 MONTHS = ["2026-01-31", "2026-02-28", "2026-03-31"]
@@ -87,6 +87,12 @@ def test_sound_model_passes_every_stored_report(spark, built):
         "grain_audit": {"PASS"},
         "trial_join_monthly": {"PASS"},
         "trial_join_quarterly": {"PASS"},
+        "calendar_audit": {"PASS"},
+        "date_key_coverage": {"PASS"},
+        "check_fact_bank_monthly": {"PASS"},
+        "check_fact_bank_quarterly": {"PASS"},
+        "check_macro_facts": {"PASS"},
+        "reconcile_stage_to_fact": {"PASS"},
         "relationship_audit": {"PASS"},
         "star_join_audit": {"PASS"},
         "model_inventory": {"PASS"},
@@ -111,7 +117,9 @@ def test_sound_tables_pass(spark, data, job):
 
 
 def test_schema_audit_fails_lost_and_retyped_columns(spark, data, tmp_path):
-    shutil.copytree(data, tmp_path / "data", ignore=shutil.ignore_patterns("bank_mapping.parquet"))
+    shutil.copytree(data, tmp_path / "data", ignore=shutil.ignore_patterns("bank_mapping.parquet", "raw_rates.parquet"))
+    rates = pq.read_table(f"{data}/raw_rates.parquet")
+    pq.write_table(rates.drop_columns("mm_target"), tmp_path / "data/raw_rates.parquet")
     drifted = pa.table({"bank_code": ["A", None], "bank_abn": [1, 2], "bank.name": ["Bank A", "Bank B"]})
     pq.write_table(drifted, tmp_path / "data/bank_mapping.parquet")
     audit = bank_audits.raw_schema_audit(spark, f"{tmp_path}/data").collect()
@@ -121,10 +129,32 @@ def test_schema_audit_fails_lost_and_retyped_columns(spark, data, tmp_path):
         ("bank_name", None, "string", 2, 2, "FAIL"),
         ("bank.name", "string", None, 2, 0, "INFO"),
     ]
-    assert [row.status for row in audit if row.table_name != "bank_mapping"] == ["PASS"] * 34
+    others = [row for row in audit if row.table_name != "bank_mapping"]
+    assert [row for row in others if row.status != "PASS"] == [("raw_rates", "mm_target", None, "string", 3, 3, "FAIL")]
+    assert len({row.table_name for row in others}) == 11
     assert ("raw_bank_monthly", "footnote", "string", "string", 6, 6, "PASS") in audit
 
 
+def test_acceptance_judges_the_model_as_it_is_stored_now(spark, data, built, damaged):
+    copy = damaged("core/dim_date", lambda days: days.withColumn("month_name", F.upper("month_name")))
+    verdict = warehouse.model_acceptance_run(spark, data, copy, RELEASE).collect()
+    assert [row for row in verdict if row.status == "FAIL"] == [
+        ("calendar_audit", "label_mismatches", 90, "FAIL", False)
+    ]
+    assert not any(row.model_accepted for row in verdict)
+
+    spark.read.parquet(f"{built}/core/dim_date").write.mode("overwrite").parquet(f"{copy}/core/dim_date")
+    assert all(row.model_accepted for row in warehouse.model_acceptance_run(spark, data, copy, RELEASE).collect())
+    assert spark.read.parquet(f"{copy}/reports/acceptance/batch=*/verdict").count() == 2 * len(verdict)
+
+
+def test_dimensions_of_a_rebuilt_warehouse_can_be_audited(spark, data, damaged):
+    copy = damaged("core/dim_bank", lambda banks: banks.union(banks.where(F.col("bank_code") == "A")))
+    audit = bank_audits.bank_dimension_audit(spark, data, copy)
+    assert sorted(audit.select("bank_code", "mapping_rows", "status").collect()) == [("A", 2, "FAIL"), ("B", 1, "PASS")]
+    assert facts.dim_date(spark, data, copy, RELEASE).count() == 90
+
+
 def test_damaged_quarterly_fact_trips_its_checks(spark, data, damaged):
     stray_values = {
         "bank_code": "UNKNOWN",
@@ -203,6 +233,19 @@ def test_lost_metadata_shows_when_staging_is_reconciled_with_the_sheets(spark, d
     assert fact_checks.reconcile_detail_staging(spark, data, copy).collect() == [("national", 2, 2, 1, 1, "FAIL")]
 
 
+@pytest.mark.parametrize(
+    ("fault", "expected"),
+    [
+        (lambda cells: cells.where(cells.metric_value != 99), (2, 1, 1, 0)),
+        (lambda cells: cells.withColumn("metric_value", cells.metric_value + Decimal("0.0001")), (2, 2, 2, 2)),
+    ],
+)
+def test_reconciliation_without_a_warehouse_reads_back_what_staging_wrote(spark, data, monkeypatch, fault, expected):
+    publish = staging.publish_table
+    monkeypatch.setattr(staging, "publish_table", lambda rows, path, **options: publish(fault(rows), path, **options))
+    assert fact_checks.reconcile_detail_staging(spark, data).collect() == [("national", *expected, "FAIL")]
+
+
 def test_stopped_rebuild_keeps_finished_tables_and_ends_like_an_unbroken_one(spark, data, built, tmp_path, monkeypatch):
     def lose_the_cluster(*_, **__):
         raise ConnectionError("stopped for the test")

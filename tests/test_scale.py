@@ -4,7 +4,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import QUARANTINE
 from ledgerstar.plans import (
     analysis,
@@ -13,13 +16,17 @@ from ledgerstar.plans import (
     facts,
     measures,
     reports,
+    series_audits,
     staging,
     staging_checks,
     warehouse,
 )
+from ledgerstar.sources import workbooks
 from tests.comparison import assert_matches_definition
 from tests.tables import add_rows, mapping_rows, monthly_row, serial, write_tables
 
+RAW_PANEL_SCAN = r"FileScan parquet \[row_id#\w+,source_file#\w+,loaded_at#\w+,period#"
+
 
 def executed_plan(result, capsys):
     result.collect()
@@ -105,3 +112,88 @@ def test_panel_is_scanned_once_in_the_jvm_and_never_paired_without_a_key(spark,
 
 def test_largest_banks_are_picked_before_the_shuffle(spark, messy_dir, capsys):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(analysis.top_two_share(spark, messy_dir), capsys))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The path and the plan of every Parquet write that the test causes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        capsys.readouterr()
+        writer._df.explain()
+        plans.append((path, capsys.readouterr().out))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("job", "step"),
+    [
+        (staging.stage_bank_monthly, RAW_PANEL_SCAN),
+        (staging.stage_bank_quarterly, RAW_PANEL_SCAN),
+        (facts.fact_bank_monthly, RAW_PANEL_SCAN),
+        (facts.fact_bank_quarterly, RAW_PANEL_SCAN),
+        (staging.stage_cpi_detail, r"Generate inline\(sheet_columns"),
+        (series_audits.detail_register_audit, r"Generate posexplode\(ids"),
+    ],
+)
+def test_raw_rows_are_parsed_in_one_pass_and_never_cached(spark, messy_dir, written_plans, capsys, job, step):
+    last_plan = executed_plan(job(spark, messy_dir), capsys)
+    plans = "".join(plan for _, plan in written_plans) + last_plan
+    assert len(re.findall(step, plans)) == 1 and "InMemoryRelation" not in plans
+
+
+@pytest.mark.parametrize("most_keys", [0, 10])
+def test_one_month_is_merged_and_ranked_without_opening_the_others(cluster, tmp_path, monkeypatch, most_keys):
+    rows = [monthly_row(code, day) for code in "AB" for day in ["2026-01-31", "2026-02-28", "2026-07-31"]]
+    data = write_tables(tmp_path, bank_mapping=mapping_rows("A", "B"), raw_bank_monthly=rows)
+    facts.fact_bank_monthly(cluster, data, str(tmp_path))
+    # Made up for the test: a month whose files are corrupt, so that any job which opens them fails.
+    for file in (tmp_path / "mart/fact_bank_monthly/report_date=2026-02-28").glob("*.parquet"):
+        file.write_bytes(b"corrupt")
+
+    monkeypatch.setattr(warehouse, "MOST_BROADCAST_KEYS", most_keys)
+    later = write_tables(
+        tmp_path / "later", raw_bank_monthly=[monthly_row("B", "2026-07-31", "2026-08-01", assets="900")]
+    )
+    raw = cluster.read.parquet(f"{later}/raw_bank_monthly.parquet")
+    mapping = cluster.read.parquet(f"{data}/bank_mapping.parquet")
+    mart = Mart(cluster, str(tmp_path))
+    warehouse.merge_bank_rows(mart, facts.MONTHLY_FACT, raw, mapping)
+    mart.adopt()
+    table = analysis.asset_league_table(cluster, data, str(tmp_path))
+    assert sorted(table.select("position", "bank_code", "peer_share").collect()) == [(1, "B", 0.9), (2, "A", 0.1)]
+
+
+def test_workbook_bytes_are_not_shuffled_unless_the_manifest_is_huge(cluster, sample_dir, capsys, monkeypatch):
+    files = cluster.read.parquet(f"{sample_dir}/workbook_files.parquet")
+    manifest = cluster.read.parquet(f"{sample_dir}/source_manifest.parquet").where(F.col("kind") == "bank_monthly")
+
+    def read():
+        blocks = workbooks.read_ranges(files, manifest, headers_only=True)
+        capsys.readouterr()
+        blocks.explain("formatted")
+        exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        return any("content#" in columns for columns in exchanged), sorted(blocks.collect())
+
+    is_shuffled, blocks = read()
+    assert blocks and not is_shuffled and not any(block.rows for block in blocks)
+    monkeypatch.setattr(workbooks, "MOST_BROADCAST_BYTES", 0)
+    assert read() == (True, blocks)
+
+
+def test_only_wanted_downloads_are_opened_and_each_once(spark, sample_dir, tmp_path, capsys, monkeypatch):
+    manifest = spark.read.parquet(f"{sample_dir}/source_manifest.parquet").where(F.col("kind") == "cpi_detail")
+    archive = dict(spark.read.parquet(f"{sample_dir}/workbook_files.parquet").collect())
+    for name, content in archive.items():
+        (tmp_path / name).write_bytes(content)
+    opened, open_download = spark.sparkContext.accumulator(0), workbooks._open_download
+    monkeypatch.setattr(workbooks, "_open_download", lambda path: opened.add(1) or open_download(path))
+
+    plan = executed_plan(workbooks.read_ranges(workbooks.list_downloads(spark, str(tmp_path)), manifest), capsys)
+    entries = {(row.file_name, row.sheet) for row in manifest.collect() if row.file_name in archive}
+    assert opened.value == len({name for name, _ in entries}) < len(entries)
+    assert not re.search("LocalTableScan|ExistingRDD", plan)

@@ -84,6 +84,16 @@ def test_every_staged_row_is_in_the_fact_or_in_its_quarantine(spark, tmp_path):
     ]
 
 
+def test_unreadable_row_reaches_the_quarantine_of_a_fact_that_is_built_from_raw(spark, tmp_path):
+    rows = [monthly_row("A", "2026-06-30"), monthly_row("A", "2026-07-31", loans="n/a")]
+    data = write_tables(tmp_path, bank_mapping=mapping_rows("A"), raw_bank_monthly=rows)
+    with pytest.raises(LoadRefused, match="BAD_NUMBER"):
+        facts.fact_bank_monthly(spark, data, str(tmp_path), strict=True)
+    assert facts.fact_bank_monthly(spark, data, str(tmp_path)).count() == 1
+    quarantine = spark.read.parquet(f"{tmp_path}/mart/fact_bank_monthly/{QUARANTINE}")
+    assert quarantine.select("bank_code", "raw_text.loans", "reason").collect() == [("A", "n/a", "BAD_NUMBER")]
+
+
 def test_macro_months_need_one_complete_rate_row_but_no_prices(spark, tmp_path):
     months = ["2026-01-31", "2026-02-28", "2026-03-31", "2026-04-30", "2026-05-31"]
     data = write_tables(
@@ -125,10 +135,10 @@ def test_calendar_is_stored_with_its_audit_and_the_dates_that_it_lacks(spark, tm
         raw_bank_monthly=[monthly_row("A", day) for day in ["2012-12-31", "2012-12-31", "2013-01-31"]],
         raw_bank_quarterly=[quarterly_row("A", "2027-03-31")],
     )
-    facts.dim_date(spark, data, str(tmp_path))
+    assert facts.dim_date(spark, data, str(tmp_path)).count() == 5113
     audit = spark.read.parquet(f"{tmp_path}/reports/calendar_audit").collect()
     counts = {row.check_name: row.actual_count for row in audit if row.actual_count}
-    assert counts == {"days": 5113, "month_ends": 168, "quarter_ends": 56, "leap_days": 3}
+    assert counts == {"month_end_rows": 168, "quarter_end_rows": 56, "leap_day_rows": 3}
     assert sorted(spark.read.parquet(f"{tmp_path}/reports/uncovered_dates").collect()) == [
         ("monthly", date(2012, 12, 31), 2),
         ("quarterly", date(2027, 3, 31), 1),

@@ -12,8 +12,10 @@ from itertools import zip_longest
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerstar.layout import MONTHLY_HEADERS, NATIONAL_SERIES_IDS, QUARTERLY_HEADERS
+from ledgerstar.layout import MONTHLY_HEADERS, NATIONAL_SERIES_IDS, QUARTERLY_HEADERS, SOURCE_MANIFEST, WORKBOOK_FILES
+from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import QUARANTINE
+from ledgerstar.plans.facts import fact_macro_monthly
 from ledgerstar.plans.reports import measure_table
 from ledgerstar.plans.staging import stage_cpi_detail
 from ledgerstar.sources import workbooks
@@ -95,6 +97,37 @@ def test_empty_download_in_a_folder_is_found_and_not_taken_for_an_absent_one(spa
     assert [row.status for row in sorted(gate.collect())] == ["NOT_WORKBOOK", "NO_FILE"]
 
 
+def test_every_file_in_a_folder_is_seen_whatever_its_name(spark, tmp_path):
+    downloads, content = tmp_path / "down loads", monthly_workbook(monthly_row("A", "2026-07-31"))
+    names = sorted(["März.xlsx", "a,b.xlsx", "_july.xlsx", ".june.xlsx", "a:[b]*.xlsx", f"{'long' * 60}.xlsx"])
+    downloads.mkdir()
+    for name in [*names, "_extra.xlsx"]:
+        (downloads / name).write_bytes(content)
+    manifest = [entry(name, "A1:M2", sha256=hashlib.sha256(content).hexdigest()) for name in names]
+    data = write_tables(tmp_path, source_manifest=manifest)
+    found = workbooks.source_fingerprints(spark, data, str(downloads)).select("file_name", "status")
+    assert dict(found.collect()) == dict.fromkeys(names, "MATCH") | {"_extra.xlsx": "UNLISTED"}
+    loaded = workbooks.load_monthly_workbooks(spark, data, downloads=str(downloads))
+    assert sorted(row.file_name for row in loaded.collect()) == names
+
+
+def test_rows_that_are_stored_out_of_order_keep_their_place(spark):
+    sound = zipfile.ZipFile(io.BytesIO(workbook({"Data": [["H"], *([str(number)] for number in range(2500))]})))
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as shuffled:
+        for name in sound.namelist():
+            shuffled.writestr(
+                name, re.sub(rb'(<row r="1">.*?)(<row r="9">.*)(</sheetData>)', rb"\2\1\3", sound.read(name))
+            )
+    files = spark.createDataFrame([("book", content.getvalue())], WORKBOOK_FILES)
+    rows = workbooks.range_rows(
+        workbooks.read_ranges(files, spark.createDataFrame([entry("book", "A1:A2501")], SOURCE_MANIFEST))
+    )
+    assert sorted(rows.select("row_no", "headers", "cells").collect()) == [
+        (n + 2, ["H"], [str(n)]) for n in range(2500)
+    ]
+
+
 @pytest.fixture(scope="module")
 def faulty(tmp_path_factory):
     sheets = {
@@ -204,7 +237,16 @@ def test_only_pinned_files_reach_the_fact_and_a_restart_loads_none_twice(spark,
     }
 
 
-def test_whole_model_can_be_built_from_downloaded_workbooks(spark, tmp_path):
+def pinned_tables(folder, downloads, stale=()):
+    """Archive workbooks, given by kind and range, as 0.xlsx, 1.xlsx and so on, and pin all but the ``stale`` ones."""
+    files = {f"{number}.xlsx": content for number, content in enumerate(downloads.values())}
+    pins = {name: "0" if name in stale else hashlib.sha256(content).hexdigest() for name, content in files.items()}
+    manifest = [entry(name, cells, kind, sha256=pins[name]) for name, (kind, cells) in zip(files, downloads)]
+    archive = archived(files | {"unlisted.xlsx": b""})
+    return write_tables(folder, bank_mapping=mapping_rows("A", "B"), workbook_files=archive, source_manifest=manifest)
+
+
+def test_whole_model_can_be_built_from_downloaded_workbooks(spark, tmp_path, stop_once):
     def series_workbook(source, *rows):
         return workbook({"Data": [["Series ID", *NATIONAL_SERIES_IDS[source].values()], *rows]})
 
@@ -220,16 +262,18 @@ def test_whole_model_can_be_built_from_downloaded_workbooks(spark, tmp_path):
         ("cpi_monthly", "A1:D2"): series_workbook("cpi_monthly", [serial("2026-03-01"), "101", "3.5", "0.2"]),
         ("cpi_quarterly", "A1:C2"): series_workbook("cpi_quarterly", [serial("2026-03-01"), "101", "0.9"]),
         ("cpi_detail", "A10:B11"): workbook({"Data": [*category_headers, [serial("2026-03-01"), "101"]]}),
+        ("bank_monthly", "A1:M2"): monthly_workbook(monthly_row("A", "2026-03-31", assets="9999")),
     }
-    data = write_tables(
-        tmp_path,
-        bank_mapping=mapping_rows("A"),
-        workbook_files=archived({f"{number}.xlsx": content for number, content in enumerate(downloads.values())}),
-        source_manifest=[entry(f"{number}.xlsx", cells, kind) for number, (kind, cells) in enumerate(downloads)],
-    )
-    assert dict(workbooks.workbooks_to_raw_tables(spark, data, warehouse=str(tmp_path)).collect()) == {
-        **dict.fromkeys(["bank_mapping", "raw_bank_quarterly", "raw_rates", "raw_cpi_monthly", "raw_cpi_quarterly"], 1),
-        "raw_bank_monthly": 2,
+    data = pinned_tables(tmp_path, downloads, stale=["7.xlsx"])
+    stop_once(workbooks, "raw_rates.parquet")
+    with pytest.raises(ConnectionError):
+        workbooks.workbooks_to_raw_tables(spark, data, warehouse=str(tmp_path))
+    entries = sorted(workbooks.workbooks_to_raw_tables(spark, data, warehouse=str(tmp_path)).collect())
+    assert [row.status for row in entries] == [*["LOADED"] * 3, "NO_NATIONAL_SERIES", *["LOADED"] * 3, "CHANGED"]
+    assert {table.stem: len(pq.read_table(table)) for table in (tmp_path / "raw").iterdir()} == {
+        **dict.fromkeys(["raw_bank_quarterly", "raw_rates", "raw_cpi_monthly", "raw_cpi_quarterly"], 1),
+        **dict.fromkeys(["bank_mapping", "raw_bank_monthly"], 2),
+        "raw_series_cells": 9,
         "raw_cpi_detail": 11,
     }
     measures = measure_table(spark, f"{tmp_path}/raw")
@@ -240,6 +284,62 @@ def test_whole_model_can_be_built_from_downloaded_workbooks(spark, tmp_path):
         ("6", date(2026, 3, 31), "S1", "All items", "cpi_index", "Index Numbers", "Data", 101)
     ]
 
+    regional = {"rates": dict.fromkeys(NATIONAL_SERIES_IDS["rates"], "REGIONAL")}
+    workbooks.workbooks_to_raw_tables(spark, data, f"{tmp_path}/regional", series=regional)
+    assert [row.cash_rate_target_pct for row in fact_macro_monthly(spark, f"{tmp_path}/regional/raw").collect()] == [9]
+
+
+def test_rebuild_from_downloads_keeps_every_series_and_lists_what_it_refuses(spark, tmp_path, stop_once):
+    quarters = [quarterly_row("A", "2026-03-31", rwa=rwa) for rwa in ["1", "2"]]
+    rates = [
+        ["Series ID", "R", "R"],
+        *([serial(day), rate, "1"] for day, rate in [("2026-01-31", "1"), ("2026-02-28", "2")]),
+        [serial("2026-03-31"), "2", "n/a"],
+        ["footer", None, None],
+    ]
+    prices = [["Series ID", "P"], [serial("2026-02-01"), "100"], *[[serial("2026-03-01"), "101"]] * 2]
+    months = [monthly_row("A", "2026-02-28"), monthly_row("A", "2026-03-31"), monthly_row("B", "2026-03-31")]
+    downloads = {
+        ("bank_monthly", "A1:M4"): monthly_workbook(*months),
+        ("bank_quarterly", "A1:O3"): workbook(
+            {
+                "Data": [
+                    list(QUARTERLY_HEADERS.values()),
+                    *([row.get(name) for name in QUARTERLY_HEADERS] for row in quarters),
+                ]
+            }
+        ),
+        ("rates", "A1:C5"): workbook({"Data": rates}),
+        ("cpi_monthly", "A1:B4"): workbook({"Data": prices}),
+        ("cpi_quarterly", "A1:B3"): workbook({"Data": prices}),
+        ("rates", "A1:C4"): workbook({"Data": rates}),
+        ("rates", "B1:C4"): workbook({"Data": rates}),
+    }
+    data = pinned_tables(tmp_path, downloads, stale=["5.xlsx"])
+    stop_once(workbooks, "fact_series_quarterly")
+    with pytest.raises(ConnectionError):
+        workbooks.rebuild_from_downloads(spark, data, str(tmp_path))
+
+    # The second start is given no workbooks at all, so it cannot load any twice.
+    macro = workbooks.rebuild_from_downloads(spark, data, str(tmp_path), downloads=f"{tmp_path}/nowhere")
+    shown = [(row.grain, row.file_name, row.column_no, row.report_date.month, *row[-2:]) for row in macro.collect()]
+    assert sorted(shown) == [
+        ("monthly", "2.xlsx", 2, 2, 1, 2),
+        ("monthly", "2.xlsx", 2, 3, 2, 2),
+        ("monthly", "2.xlsx", 3, 2, 1, 1),
+        ("monthly", "2.xlsx", 3, 3, 2, None),
+        ("monthly", "3.xlsx", 2, 2, 1, 100),
+        ("monthly", "3.xlsx", 2, 3, 2, None),
+        ("quarterly", "2.xlsx", 2, 3, 1, Decimal("1.666667")),
+        ("quarterly", "2.xlsx", 3, 3, 1, None),
+        ("quarterly", "4.xlsx", 2, 3, 1, 101),
+    ]
+    assert [row.rwa_million for row in Mart(spark, str(tmp_path)).fact("fact_bank_quarterly").collect()] == [2]
+    refused = spark.read.parquet(f"{tmp_path}/reports/refused_entries").select("file_name", "reason")
+    assert dict(refused.collect()) == {"5.xlsx": "CHANGED", "6.xlsx": "NO_DATE_COLUMN", "unlisted.xlsx": "UNLISTED"}
+    cells = pq.read_table(f"{tmp_path}/staging/stage_series_cells/{QUARANTINE}")
+    assert sorted(cells["reason"].to_pylist()) == ["BAD_NUMBER", "INVALID_DATE", "INVALID_DATE"]
+
 
 def test_rebuild_check_counts_copies_and_tells_null_from_empty_text(spark, tmp_path):
     row = monthly_row("A", "2026-07-31")
