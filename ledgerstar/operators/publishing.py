@@ -135,6 +135,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return file_system.makeQualified(folder).toString()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme that Spark takes it to have, so that code in a task opens the same file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new scratch folder that is removed at the end of the block, for steps that run many times or store much."""

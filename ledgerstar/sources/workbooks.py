@@ -6,13 +6,12 @@ carry their headers, so matching headers and reshaping need no further shuffle.
 never stops the others.
 
 Checks and loads read the files in the folder ``downloads``. Without one, they read the archive of past downloads.
-Executors reach a folder through PyArrow, so it can be on a shared mount, HDFS, S3 or GCS.
+Executors reach a folder through PyArrow, so it must be on a file system that it knows, like HDFS or a shared mount.
 """
 
 import hashlib
 import io
 import lzma
-import os
 import pickle
 import posixpath
 import sys
@@ -51,7 +50,7 @@ from ledgerstar.layout import (
 )
 from ledgerstar.operators.checks import compare_rows
 from ledgerstar.operators.mart import Mart
-from ledgerstar.operators.publishing import is_published, publish_table, scratch_folder
+from ledgerstar.operators.publishing import full_uri, is_published, publish_table, scratch_folder
 from ledgerstar.plans.facts import MONTHLY_FACT, QUARTERLY_FACT, BankFact, load_bank_fact
 from ledgerstar.plans.warehouse import build_dimensions, build_unfinished
 
@@ -262,7 +261,7 @@ def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
     Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and list on its driver.
     Here a task lists the names, and no file is opened until a job wants it.
     """
-    folder = folder.rstrip("/") if ":/" in folder else f"file://{os.path.abspath(folder)}"
+    folder = full_uri(spark, folder)
 
     def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pafs.FileSystem.from_uri(quote(folder, safe="/:@"))
