@@ -11,7 +11,7 @@ The language is a small part of Jinja::
     {% generation %} text that the model is trained on {% endgeneration %}
 
 Expressions have strings, whole numbers, ``true``, ``false``, the caller's constants, ``message.role`` and ``.content``,
-``loop.index0``, ``.first`` and ``.last``, the operators in ``OPERATORS``, ``not``, brackets, and the filters in
+``loop.index0``, ``.length``, ``.first`` and ``.last``, the ``OPERATORS``, ``not``, brackets, and the filters in
 ``FILTERS``. It is a sandbox by construction: nothing is evaluated as Python, no object's attribute can be named, and
 the one loop passes once over the messages, so a template always ends and needs only one turn in memory.
 """
@@ -23,11 +23,11 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,15 +45,19 @@ TURN_TEMPLATE = r"""
 TURN_PATTERN = re.compile(r"### (.*?):\n(.*?)</turn>\n", re.DOTALL)
 
 PART_CHARS = 1 << 20
+BLOCK_TURNS = 4096
 FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
-        "part": pa.int64(),
+        "first_turn": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()})),
     }
 )
 
+# What a compiled template yields: a text and whether the loss mask covers it, or the number of the turn that is next.
+Fragment = tuple[str, bool] | int
+
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text with marked turns, and the spans of it that the assistant wrote."""
@@ -65,61 +69,91 @@ def format_conversations(
     template: str = TURN_TEMPLATE,
     constants: Mapping[str, str | int] | None = None,
     part_chars: int = PART_CHARS,
+    block_turns: int = BLOCK_TURNS,
 ) -> DataFrame:
     """Render the rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``, the code points of that text which ``generation``
-    blocks produced. A conversation is one row, part 0, unless it passes ``part_chars``; then it goes on in further
-    parts, cut between turns, so that even an endless conversation is never held whole.
+    Returns ``conv_id``, ``first_turn``, ``text`` and ``loss_spans``, the code points of that text which ``generation``
+    blocks produced. An ordinary conversation is one row, whose first turn is 0. A very long one is rendered by several
+    tasks, ``block_turns`` turn numbers each, and is cut between turns wherever a text passes ``part_chars``. Its rows,
+    joined in the order of ``first_turn``, are exactly the text that one task would have rendered.
 
-    Turns go by ``turn``, those without one last, and ties by role and then text. A null role or text is empty. Repeated
-    rows are each rendered, and rows without a ``conv_id`` form one conversation. Other columns are ignored, and no
-    rows give no rows.
+    Turns go by ``turn``, and ties by role and then text; those without a number come last, in a row of their own. A
+    null role or text is empty. Repeated rows are each rendered, and rows without a ``conv_id`` form one conversation.
+    Other columns are ignored, and no rows give no rows.
     """
     tree = fold_constants(parse_template(template, constants or {}))
+    messages = turns.select(
+        F.col("conv_id").cast("long"),
+        F.floor(F.col("turn") / block_turns).alias("block"),
+        "turn",
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("content"),
+    )
+    # Each block is headed by a row that says where in its conversation it lies. The windows see one row per block.
+    conversation = Window.partitionBy("conv_id")
+    turns_so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("block")))
+    headings = (
+        messages.groupBy("conv_id", "block")
+        .count()
+        .withColumns({"end": turns_so_far, "length": F.sum("count").over(conversation)})
+    )
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fragments_of = compile_statement(tree)
         rows = (row for batch in batches for row in batch.to_pylist())
         finished, held_chars = [], 0
-        for conv_id, messages in groupby(rows, operator.itemgetter("conv_id")):
-            for part, (text, spans) in enumerate(_parts(fragments_of({"messages": messages}), part_chars)):
-                finished.append({"conv_id": conv_id, "part": part, "text": text, "loss_spans": spans})
-                held_chars += len(text) + 1
+        for heading in rows:
+            places, length = range(heading["end"] - heading["count"], heading["end"]), heading["length"]
+            block = (
+                row | {"index0": place, "length": length, "first": place == 0, "last": place == length - 1}
+                for place, row in zip(places, rows)
+            )
+            fragments = fragments_of({"messages": block})
+            for part in _parts(fragments, places, length, part_chars):
+                finished.append(dict(zip(FORMATTED.names, (heading["conv_id"], *part))))
+                held_chars += len(finished[-1]["text"]) + 1
                 if held_chars >= PART_CHARS:
                     yield pa.RecordBatch.from_pylist(finished, FORMATTED)
                     finished, held_chars = [], 0
+            # A template without a loop has not read its block.
+            deque(block, maxlen=0)
         yield pa.RecordBatch.from_pylist(finished, FORMATTED)
 
     return (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            "turn",
-            F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("content"),
-        )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "content")
-        .drop("turn")
+        messages.unionByName(headings, allowMissingColumns=True)
+        .repartition("conv_id", "block")
+        .sortWithinPartitions("conv_id", "block", F.isnull("count"), F.asc_nulls_last("turn"), "role", "content")
+        .drop("block", "turn")
         .mapInArrow(render, from_arrow_schema(FORMATTED))
     )
 
 
-def _parts(fragments: Iterator[tuple[str, bool] | None], part_chars: int) -> Iterator[tuple[str, list[tuple]]]:
-    """Join fragments into texts with their loss spans, starting a new text between turns once one is long enough."""
-    texts, spans, size = [], [], 0
+def _parts(
+    fragments: Iterator[Fragment], places: range, length: int, part_chars: int
+) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
+    """Join the fragments of the turns at ``places`` into parts: the first turn, the text and the loss spans of each.
+
+    What the template puts before its loop belongs to the first block only, and what it puts after to the last.
+    """
+    first_turn, texts, spans, size = 0, [], [], 0
     for fragment in fragments:
-        if fragment is not None:
+        if isinstance(fragment, tuple):
             text, generated = fragment
             if generated and text:
                 start = spans.pop()[0] if spans and sum(spans[-1]) == size else size
                 spans.append((start, size + len(text) - start))
             texts.append(text)
             size += len(text)
-        elif size >= part_chars:
-            yield "".join(texts), spans
-            texts, spans, size = [], [], 0
-    yield "".join(texts), spans
+        elif fragment == places.stop < length:
+            break
+        elif fragment == places.start > 0:
+            first_turn, texts, spans, size = fragment, [], [], 0
+        elif fragment in places[1:] and size >= part_chars:
+            yield first_turn, "".join(texts), spans
+            first_turn, texts, spans, size = fragment, [], [], 0
+    if first_turn in places:
+        yield first_turn, "".join(texts), spans
 
 
 def read_back_digests(formatted: DataFrame) -> DataFrame:
@@ -155,7 +189,7 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
     return (
         formatted.select(*FORMATTED.names)
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
+        .sortWithinPartitions("conv_id", "first_turn")
         .mapInArrow(digest, from_arrow_schema(schema))
         .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
     )
@@ -267,7 +301,7 @@ def parse_template(template: str, constants: Mapping[str, str | int]) -> Node:
                 return Node("generation", children=(block(names, "endgeneration")[0],))
             case ["for", name, "in", "messages", ""]:
                 fields = {f"{name}.{field}": Node("variable", field) for field in ("role", "content")}
-                fields |= {f"loop.{field}": Node("variable", field) for field in ("index0", "first", "last")}
+                fields |= {f"loop.{field}": Node("variable", field) for field in ("index0", "length", "first", "last")}
                 return Node("for", children=(block(names | fields, "endfor")[0],))
         raise TemplateError(f"{' '.join(tokens).strip()!r} is not a statement")
 
@@ -366,8 +400,8 @@ def fold_constants(node: Node) -> Node:
     return node._replace(children=tuple(children))
 
 
-def compile_statement(node: Node, generated: bool = False) -> Callable[[dict], Iterator[tuple[str, bool] | None]]:
-    """A closure from variables to fragments: a text and whether the loss mask covers it, or None between turns."""
+def compile_statement(node: Node, generated: bool = False) -> Callable[[dict], Iterator[Fragment]]:
+    """A closure that takes the variables and yields the fragments of a statement."""
     compile_child = partial(compile_statement, generated=generated or node.kind == "generation")
     if node.kind == "output":
         value = _compile_expression(node.children[0])
@@ -379,11 +413,13 @@ def compile_statement(node: Node, generated: bool = False) -> Callable[[dict], I
     if node.kind != "for":
         return lambda variables: chain.from_iterable(step(variables) for step in steps)
 
-    def each_message(variables: dict) -> Iterator[tuple[str, bool] | None]:
-        for index, (message, following) in enumerate(pairwise(chain(variables["messages"], [None]))):
-            yield from steps[0](message | {"index0": index, "first": index == 0, "last": following is None})
-            if following is not None:
-                yield None
+    def each_message(variables: dict) -> Iterator[Fragment]:
+        next_turn = 0
+        for message in variables["messages"]:
+            yield message["index0"]
+            yield from steps[0](message)
+            next_turn = message["index0"] + 1
+        yield next_turn
 
     return each_message
 
