@@ -136,8 +136,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
 
     Adds ``sequence_id`` and ``offset``, which replace input columns of those names; all other columns pass through.
     Offsets in a sequence run without gaps from zero. Sequence ids are unique but not consecutive. Shards of about
-    ``shard_pieces`` pieces are packed independently, each leaving about one sequence unfilled, and the result does not
-    depend on how the input is partitioned. Repeated pieces are each placed, and no rows give no rows.
+    ``shard_pieces`` pieces are packed independently, and the result does not depend on how the input is partitioned.
+    Repeated pieces are each placed; only if one has enough copies to overflow a shard are they dealt out by their
+    position. No rows give no rows.
     """
     spark = pieces.sparkSession
     if not spark.sparkContext.getCheckpointDir():
@@ -145,10 +146,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     stored = (
         pieces.drop("sequence_id", "offset")
         .select(F.struct("*").alias("piece"))
-        .withColumn("draw", F.xxhash64("piece"))
+        .withColumns({"draw": F.xxhash64("piece"), "position": F.monotonically_increasing_id()})
         .checkpoint()
     )
     shards = max(1, ceil(stored.count() / shard_pieces))
+    # There are fewer of these than shards, which bounds the broadcast.
+    flooding = stored.groupBy("draw").count().where(F.col("count") > shard_pieces)
+    draw = F.when(F.isnull("count"), F.col("draw")).otherwise(F.xxhash64("position"))
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         lengths = pc.struct_field(shard["piece"], "length").to_numpy()
@@ -165,7 +169,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
 
     placed = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return (
-        stored.groupBy(F.pmod("draw", F.lit(shards)))
+        stored.join(F.broadcast(flooding), "draw", "left")
+        .groupBy(F.pmod(draw, F.lit(shards)))
         .applyInArrow(pack_shard, placed)
         .select("piece.*", "sequence_id", "offset")
     )

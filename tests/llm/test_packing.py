@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerstar.llm.packing import (
@@ -80,6 +81,12 @@ def test_repeated_and_unnamed_rows_are_all_placed_whatever_the_partitioning(make
     assert pack_pieces(tokenize_into_pieces(make_documents([]), tokenizer_path)).isEmpty()
 
 
+def test_a_flood_of_identical_pieces_is_spread_over_all_shards(spark):
+    pieces = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(1).alias("length"))
+    filled = Counter(piece.sequence_id for piece in pack_pieces(pieces, shard_pieces=100).collect())
+    assert len(filled) == 10 and filled.total() == 1000 and max(filled.values()) < 150
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     pieces = [(0, 2, [7, 8]), (0, 0, [5, 6]), (1, 0, [1, 2, 3])]
     placed = spark.createDataFrame(
