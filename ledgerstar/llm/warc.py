@@ -5,7 +5,7 @@ web archives or in a crawled archive. So a task that starts in the middle of a f
 It reports every place that looks like one, with the offset at which the next record would follow. Only the places that
 this chain reaches from the start of the file are records.
 
-Executors reach the files through PyArrow, so folders can be on a shared mount, HDFS, S3 or GCS.
+Spark lists the files and PyArrow opens them, so they must be on a file system that both know, such as HDFS.
 """
 
 import re
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.publishing import is_published, scratch_folder
+from ledgerstar.operators.publishing import full_uri, is_published, scratch_folder
 
 SPLIT_BYTES = 4 << 20
 SPLITS_PER_TASK = 32
@@ -103,7 +103,7 @@ def write_warc(
         spark.sparkContext.setCheckpointDir(scratch_folder(spark))
     if is_published(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    file_system, root = pafs.FileSystem.from_uri(quote(folder, safe="/:@") if ":/" in folder else folder)
+    file_system, root = pafs.FileSystem.from_uri(quote(full_uri(spark, folder), safe="/:@"))
     file_system.create_dir(root)
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
