@@ -124,10 +124,12 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
         .groupBy("first.doc_id", "first.text_hash")
         .agg(F.collect_list("first.chunk").alias("first_chunks"))
     )
-    later_chunks = F.coalesce(F.array_except("chunks", "first_chunks"), "chunks")
-    line_numbers = F.transform(later_chunks, lambda chunk: F.sequence(chunk["line"], chunk["line"] + chunk["size"] - 1))
+    suspect_lines, first_lines = (
+        F.flatten(F.transform(name, lambda chunk: F.sequence(chunk["line"], chunk["line"] + chunk["size"] - 1)))
+        for name in ("chunks", "first_chunks")
+    )
     removals = suspects.join(first_occurrences, ["doc_id", "text_hash"], "left").select(
-        "doc_id", "text_hash", F.flatten(line_numbers).alias("removed")
+        "doc_id", "text_hash", F.array_except(suspect_lines, F.coalesce(first_lines, F.array())).alias("removed")
     )
 
     def remaining_text(lines: Column) -> Column:
