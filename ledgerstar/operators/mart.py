@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.layout import FACT_COLUMNS, LOAD_STAMPS, MODEL_KEYS
-from ledgerstar.operators.publishing import next_batch, partition_values, publish_table
+from ledgerstar.operators.publishing import is_published, next_batch, partition_values, publish_table
 
 INDEX = "fact string, report_date date, batch int"
 # The batch of rows that no load has revised.
@@ -54,6 +54,18 @@ class Mart:
         lineage = [column for column in [*LOAD_STAMPS, "batch"] if with_lineage and column in rows.columns]
         return rows.withColumn("report_date", F.col("report_date").cast("date")).select(*FACT_COLUMNS[name], *lineage)
 
+    def versions(self, name: str) -> DataFrame:
+        """The current and the original versions of the rows of a bank fact, with their load stamps.
+
+        These are the staged rows, or without staging the fact as first built, and the rows of the revised dates.
+        """
+        staging_path = f"{self.warehouse}/staging/{name.replace('fact_', 'stage_')}"
+        first_path = staging_path if is_published(self.spark, staging_path) else f"{self.warehouse}/mart/{name}"
+        rows = self.spark.read.parquet(first_path).select(*FACT_COLUMNS[name], *LOAD_STAMPS)
+        if not any(fact == name for fact, _ in self.batch_of):
+            return rows
+        return rows.unionByName(self.fact(name, with_lineage=True).where(F.col("batch") > FIRST_BUILD).drop("batch"))
+
     def model(self) -> dict[str, DataFrame]:
         """The two dimensions and the four current facts, by name."""
         return {

@@ -425,7 +425,7 @@ def measure_assertions(
     A failure shows a reader whose saved report has changed since then. Null only ever equals null, never zero.
     """
     if warehouse:
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        staged = Mart(spark, warehouse).versions("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -459,10 +459,8 @@ def report_value_checks(
     month that ends no quarter passes for the quarterly measures as long as it stays empty.
     """
     if warehouse:
-        staged_monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
-        staged_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly")
-        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
-        cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
+        mart = Mart(spark, warehouse)
+        staged_monthly, staged_quarterly = mart.versions("fact_bank_monthly"), mart.versions("fact_bank_quarterly")
         mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
@@ -494,9 +492,10 @@ def report_value_checks(
         measured.append(in_all.select(*key, *[in_billions(total).alias(measure) for measure, total in totals.items()]))
 
     months = monthly.select("snapshot", "report_date").distinct()
+    macro = mart.fact("fact_macro_monthly") if warehouse else align_macro_monthly(months, rates, cpi).accepted
     fractions = [(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
     closing_macro = (
-        months.join(align_macro_monthly(months, rates, cpi).accepted, "report_date")
+        months.join(macro, "report_date")
         .withColumn("period", F.explode(_periods_holding(F.col("report_date"), release)))
         .groupBy("snapshot", "period")
         .agg(F.max_by(F.struct(*fractions), "report_date").alias("latest"))

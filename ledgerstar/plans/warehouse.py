@@ -472,7 +472,7 @@ def snapshot_revisions(
     does not move the net or the largest revision.
     """
     if warehouse:
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly")
+        staged = Mart(spark, warehouse).versions("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")

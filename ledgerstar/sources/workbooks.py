@@ -281,7 +281,11 @@ def _workbook_files(spark: SparkSession, data_dir: str, downloads: Downloads) ->
 
 
 def read_ranges(
-    files: DataFrame, manifest: DataFrame, verify_digests: bool = False, headers_only: bool = False
+    files: DataFrame,
+    manifest: DataFrame,
+    verify_digests: bool = False,
+    headers_only: bool = False,
+    all_present: bool = False,
 ) -> DataFrame:
     """Read every distinct manifest entry into blocks of ``rows`` below the range's ``headers``.
 
@@ -290,7 +294,8 @@ def read_ranges(
     the reason is UNPINNED or CHANGED. With ``headers_only``, every entry gives one block, without rows.
 
     Downloads are matched by name, and each task opens only the files that it was dealt. Archived files are matched
-    where they are read, so their bytes are shuffled only if the manifest is too large to broadcast.
+    where they are read, so their bytes are shuffled only if the manifest is too large to broadcast. A caller that
+    knows the listed files to be ``all_present`` saves the look at their names.
     """
     corners = []
     for group, edge in enumerate(["first_column", "header_row", "last_column", "last_row"], start=1):
@@ -308,8 +313,10 @@ def read_ranges(
     if "path" in files.columns:
         listed = wanted.join(files, "file_name", "left").repartition(tasks)
     elif (manifest.agg(F.sum(entry_bytes)).first()[0] or 0) <= MOST_BROADCAST_BYTES:
-        absent = wanted.join(files.select("file_name"), "file_name", "left_anti")
-        listed = files.join(F.broadcast(wanted), "file_name").unionByName(absent, allowMissingColumns=True)
+        listed = files.join(F.broadcast(wanted), "file_name")
+        if not all_present:
+            absent = wanted.join(files.select("file_name"), "file_name", "left_anti")
+            listed = listed.unionByName(absent, allowMissingColumns=True)
     else:
         listed = wanted.hint("shuffle_hash").join(files, "file_name", "left")
 

@@ -70,7 +70,8 @@ def stream_workbook_intake(
         # Every use of a micro-batch reads all its columns again, so what is needed twice is stored first.
         files.select("file_name").write.parquet(f"{scratch}/names")
         names = session.read.schema("file_name string").parquet(f"{scratch}/names")
-        read_ranges(files, manifest.join(names, "file_name", "left_semi")).write.parquet(f"{scratch}/blocks")
+        entries = manifest.join(names, "file_name", "left_semi")
+        read_ranges(files, entries, all_present=True).write.parquet(f"{scratch}/blocks")
         blocks = session.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
 
         if not is_published(session, f"{cells_path}/batch={batch}"):

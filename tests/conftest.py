@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        # A few hundred local folders are listed faster without a job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

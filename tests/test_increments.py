@@ -98,6 +98,8 @@ def test_reports_show_each_restatement_and_read_one_file_per_month_however_many_
         warehouse.refresh_monthly_fact(spark, data, str(tmp_path))
         page = reports.overview_report(spark, data, str(tmp_path)).collect()
         assert ("card", None, date(2026, 7, 31), "total_assets", (assets + 100) / 1000) in page
+    revisions = warehouse.snapshot_revisions(spark, data, str(tmp_path)).collect()
+    assert [row.net_revision_million for row in revisions if row.revised_rows] == [6800]
     files = Mart(spark, str(tmp_path)).fact("fact_bank_monthly").inputFiles()
     revised = [name for name in files if "revisions" in name]
     assert revised and all("/batch=1/" in name and "=2026-07-31/" in name for name in revised)
