@@ -14,7 +14,6 @@ Both first find suspects from hashes alone, so the texts cross the network once,
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from ledgerstar.operators.publishing import scratch_folder
 
 # A bucket of the block index is searched in memory; this much text gives it about two million probes.
 TEXT_BYTES_PER_BUCKET = 12 << 20
-PROBES_SCHEMA = "bucket long, keys binary, first_id long, id_gaps binary, starts binary"
+PACKS_SCHEMA = "bucket int, entries int, first_id long, columns array<binary>"
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +161,9 @@ def remove_repeated_substrings(
 
     Texts are cut into non-overlapping blocks of half a window, so that every window holds a whole block. The blocks
     are indexed, and probed with the rolling hash at every word. Each hit, and each block that was hit, is then
-    extended in both directions into the windows that hold it. Extensions are compared by their 128-bit digests in
-    one aggregation rather than hit by hit, so a passage with a million copies costs a million steps and not their
-    square. Windows that were seen earlier are finally chained into maximal repeats and cut out.
+    extended in both directions into the windows that hold it. Extensions are sorted by a 96-bit digest rather than
+    compared hit by hit, so a passage with a million copies costs a million steps and not their square. Windows that
+    were seen earlier are finally chained into maximal repeats and cut out.
 
     Words are runs of anything but ASCII white space, compared exactly, and windows are judged on the input. Returns
     ``doc_id``, the cleaned ``text``, ``n_words``, ``n_removed`` and ``repeats``, the removed runs as first word and
@@ -176,50 +175,92 @@ def remove_repeated_substrings(
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(ceil(text_bytes / text_bytes_per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task_of_bucket = F.pmod("bucket", F.lit(buckets))
+
+    def hash_every_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+            words = split_words(batch["text"])
+            n_words = np.diff(words.bounds)
+            n_probes = np.where(n_words >= window_words, n_words - block_words + 1, 0)
+            hashes = rolling_hashes(words.hashes(), block_words)[concatenated_ranges(words.bounds[:-1], n_probes)]
+            ids = np.repeat(batch["doc_id"].to_numpy(), n_probes)
+            starts = concatenated_ranges(np.zeros_like(n_probes), n_probes)
+            # The low bit says that the probe is also a block. Keys may collide: innocent windows are then compared.
+            keys = scramble(hashes) << np.uint64(1) | (starts % block_words == 0)
+
+            # A hash that repeats within the slice is a hit already, and goes to its bucket only once.
+            order = np.argsort(keys)
+            same = np.flatnonzero(np.diff(keys[order] >> np.uint64(1)) == 0)
+            sent, hit = np.delete(np.arange(len(order)), order[same]), np.union1d(order[same], order[same + 1])
+            bucket_of = (keys[sent] >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets)
+            yield from _pack(bucket_of, ids[sent], starts[sent], keys[sent].astype(np.uint32))
+            yield from _pack(_settled_bucket(ids[hit], buckets), ids[hit], starts[hit])
+
+    def probe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, columns in _unpack(batches):
+            places = pa.record_batch({"hit_id": columns[0], "start": columns[1].astype(np.int32)})
+            if bucket >= 0:
+                # Sorting puts a block right behind the probes that hit it, and behind equal blocks.
+                ordered = np.sort(columns[2])
+                hit_blocks = ordered[1:][ordered[:-1] | 1 == ordered[1:]]
+                places = places.filter(pc.is_in(columns[2] | 1, pa.array(hit_blocks)))
+            yield places
+
+    # Sorting keeps the gaps between ids small, and makes a task that is run again cut the very same slices.
     hits_path = f"{scratch_folder(spark)}/hits"
     (
         texts.dropna()
-        .mapInArrow(lambda batches: _probes_by_bucket(batches, block_words, window_words, buckets), PROBES_SCHEMA)
-        .repartitionById(buckets, F.pmod("bucket", F.lit(buckets)).cast("int"))
+        .sortWithinPartitions("doc_id", "text")
+        .mapInArrow(hash_every_window, PACKS_SCHEMA)
+        .repartitionById(buckets, task_of_bucket)
         .sortWithinPartitions("bucket")
-        .mapInArrow(_probe_blocks, "hit_id long, starts array<int>")
+        .mapInArrow(probe_blocks, "hit_id long, start int")
         .groupBy("hit_id")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("hits"))
+        .agg(F.sort_array(F.collect_list("start")).alias("hits"))
         .write.parquet(hits_path)
     )
     hits = spark.read.schema("hit_id long, hits array<int>").parquet(hits_path)
-    marked = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"), "hits"
-    )
-
-    def windows_around(hits: pa.ListScalar, n_words: int) -> np.ndarray:
-        """The start of every window that holds one of a document's hits."""
-        starts, hit_starts = np.arange(n_words - window_words + 1), hits.values.to_numpy()
-        last_block = starts + window_words - block_words
-        return starts[np.searchsorted(hit_starts, last_block, "right") > np.searchsorted(hit_starts, starts)]
 
     def extend_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
             starts, digests = [], []
-            for text, hits in zip(batch["text"], batch["hits"]):
-                words = (text.as_py() or b"").split()
-                starts.append(windows_around(hits, len(words)))
+            for text, text_hits in zip(batch["text"], batch["hits"]):
+                words, hit_starts = (text.as_py() or b"").split(), text_hits.values.to_numpy()
+                every_start = np.arange(len(words) - window_words + 1)
+                hits_to_end = np.searchsorted(hit_starts, every_start + window_words - block_words, "right")
+                starts.append(every_start[hits_to_end > np.searchsorted(hit_starts, every_start)])
                 windows = (b" ".join(words[start : start + window_words]) for start in starts[-1].tolist())
                 digests.append(b"".join(map(xxhash.xxh3_128_digest, windows)))
-            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-            owners = np.repeat(np.arange(len(batch)), list(map(len, starts)))
-            place = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
-            yield pa.record_batch({"high": high, "low": low, **place, "start": np.concatenate(starts, dtype=np.int32)})
-
-    first_windows = (
-        marked.dropna(subset="hits")
-        .mapInArrow(extend_hits, "high long, low long, doc_id long, text_hash long, start int")
-        .groupBy("high", "low")
-        .agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("first"))
-        .groupBy("first.doc_id", "first.text_hash")
-        .agg(F.collect_list("first.start").alias("starts"))
-        .groupBy(F.col("doc_id").alias("first_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("text_hash", "starts"))).alias("starts_by_text"))
+            high, low = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
+            n_windows = list(map(len, starts))
+            ids, versions = (np.repeat(batch[name].to_numpy(), n_windows) for name in ("doc_id", "version"))
+            place = [ids, versions, np.concatenate(starts)]
+
+            seen = _seen_earlier(*place, high, low)
+            bucket_of = (low[~seen] >> np.uint64(32)) % np.uint64(buckets)
+            yield from _pack(bucket_of, *(column[~seen] for column in [*place, high, low.astype(np.uint32)]))
+            yield from _pack(_settled_bucket(ids[seen], buckets), *(column[seen] for column in place))
+
+    def compare_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, (ids, versions, starts, *digest) in _unpack(batches):
+            places = {"seen_id": ids, "version": versions.astype(np.int64), "start": starts.astype(np.int32)}
+            seen = _seen_earlier(ids, versions, starts, *digest) if bucket >= 0 else np.ones(len(ids), bool)
+            yield pa.record_batch(places).filter(seen)
+
+    # Both joins with the texts are null-safe, which keeps their sides alike, so that Spark shuffles the texts once.
+    version = F.crc32("text")
+    seen_windows = (
+        texts.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+        .select("doc_id", F.coalesce(version, F.lit(0)).alias("version"), F.col("text").cast("binary"), "hits")
+        .sortWithinPartitions("doc_id", "version")
+        .mapInArrow(extend_hits, PACKS_SCHEMA)
+        .repartitionById(buckets, task_of_bucket)
+        .sortWithinPartitions("bucket")
+        .mapInArrow(compare_extensions, "seen_id long, version long, start int")
+        .groupBy("seen_id", "version")
+        .agg(F.collect_list("start").alias("starts"))
+        .groupBy("seen_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("version", "starts"))).alias("starts_by_version"))
     )
 
     def cut_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,13 +269,10 @@ def remove_repeated_substrings(
             words = split_words(batch["text"])
             n_words, n_removed = np.diff(words.bounds), np.zeros(len(batch), np.int64)
             cleaned, repeats = batch["text"].to_pylist(), [[]] * len(batch)
-            for row in np.flatnonzero(batch["hits"].is_valid().to_numpy(False) & (n_words >= window_words)):
-                windows = windows_around(batch["hits"][row], n_words[row])
-                seen_before = np.setdiff1d(windows, batch["firsts"][row].as_py() or [], assume_unique=True)
-                if not len(seen_before):
-                    continue
-                gaps = np.flatnonzero(np.diff(seen_before) > window_words)
-                firsts, ends = seen_before[np.append(0, gaps + 1)], seen_before[np.append(gaps, -1)] + window_words
+            for row in np.flatnonzero(batch["seen"].is_valid()):
+                seen = np.sort(batch["seen"][row].values.to_numpy())
+                gaps = np.flatnonzero(np.diff(seen) > window_words)
+                firsts, ends = seen[np.append(0, gaps + 1)], seen[np.append(gaps, -1)] + window_words
                 repeats[row], n_removed[row] = list(zip(firsts, ends - firsts)), (ends - firsts).sum()
                 # A repeat goes with the white space after it, so the layout of the rest is untouched.
                 text, offsets = cleaned[row], words.starts[words.bounds[row] : words.bounds[row + 1]]
@@ -247,79 +285,74 @@ def remove_repeated_substrings(
 
     result = "doc_id long, text binary, n_words long, n_removed long, repeats array<struct<start: long, length: long>>"
     return (
-        marked.join(first_windows, F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
-        .select("doc_id", "text", "hits", F.try_element_at("starts_by_text", "text_hash").alias("firsts"))
+        texts.join(seen_windows, F.col("doc_id").eqNullSafe(F.col("seen_id")), "left")
+        .select("doc_id", F.col("text").cast("binary"), F.try_element_at("starts_by_version", version).alias("seen"))
         .mapInArrow(cut_repeats, result)
         .withColumn("text", F.col("text").cast("string"))
     )
 
 
-def _probes_by_bucket(
-    batches: Iterator[pa.RecordBatch], block_words: int, window_words: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """The rolling hash at every word, packed into one row per index bucket and slice of text, at six bytes a word.
+def _seen_earlier(
+    ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, high: np.ndarray, low: np.ndarray
+) -> np.ndarray:
+    """For each window, whether one with the same two-part digest is at an earlier place."""
+    order = np.lexsort([starts, versions, ids, low, high])
+    opens_group = np.ones(len(order), bool)
+    opens_group[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    earliest = np.empty_like(order)
+    earliest[order] = order[opens_group][np.cumsum(opens_group) - 1]
+    return (ids != ids[earliest]) | (versions != versions[earliest]) | (starts != starts[earliest])
+
+
+def _settled_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """Places that need no more comparing go to negative buckets, by document, which spreads out a hot passage."""
+    return -1 - (scramble(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
-    The low bit of a 32-bit key says that it is also a block. Keys may collide; that only sends innocent windows on to
-    be compared. A hash that repeats within a slice is sent once, and its other places are hits already. They go to a
-    negative bucket, picked by document, so the copies of a hot passage spread over all tasks.
+
+def _pack(bucket_of: np.ndarray, ids: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pack entries into one row per bucket: the gaps between ids, and each column, in the narrowest unsigned type.
+
+    That shuffles about six bytes for a probe while a slice has many words for each bucket, where a row per probe
+    would take over twenty.
     """
-    for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"], 4 << 20)):
-        batch = batch.sort_by("doc_id")
-        words = split_words(batch["text"])
-        n_words = np.diff(words.bounds)
-        n_probes = np.where(n_words >= window_words, n_words - block_words + 1, 0)
-        hashes = rolling_hashes(words.hashes(), block_words)[concatenated_ranges(words.bounds[:-1], n_probes)]
-        ids = np.repeat(batch["doc_id"].to_numpy(), n_probes)
-        starts = concatenated_ranges(np.zeros_like(n_probes), n_probes)
-        hashes = scramble(hashes) << np.uint64(1) | (starts % block_words == 0)
-
-        order = np.argsort(hashes)
-        same = np.flatnonzero(hashes[order[1:]] >> np.uint64(1) == hashes[order[:-1]] >> np.uint64(1))
-        sent, local_hits = np.delete(np.arange(len(order)), order[same]), np.union1d(order[same], order[same + 1])
-        places = np.append(sent, local_hits)
-        bucket_of = np.append(
-            ((hashes[sent] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64),
-            -1 - (scramble(ids[local_hits].view(np.uint64)) % np.uint64(buckets)).astype(np.int64),
-        ).astype(np.min_scalar_type(-buckets))
-        order = np.argsort(bucket_of, kind="stable")
-        places, bucket_of = places[order], bucket_of[order]
-
-        rows = []
-        for first, end in pairwise([*np.unique(bucket_of, return_index=True)[1], len(places)]):
-            bucket, chosen = int(bucket_of[first]), places[first:end]
-            gaps, offsets = np.diff(ids[chosen], prepend=ids[chosen[0]]).view(np.uint64), starts[chosen]
-            rows.append(
-                {
-                    "bucket": bucket,
-                    "keys": hashes[chosen].astype("<u4").tobytes() if bucket >= 0 else bytes(4 * len(chosen)),
-                    "first_id": int(ids[chosen[0]]),
-                    "id_gaps": gaps.astype(np.min_scalar_type(gaps.max())).tobytes(),
-                    "starts": offsets.astype(np.min_scalar_type(offsets.max())).tobytes(),
-                }
-            )
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _probe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, find the blocks that some other place also hashes to, and list all their places by document."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for bucket, packs in groupby(rows, itemgetter("bucket")):
-        packs = list(packs)
-        keys = [np.frombuffer(pack["keys"], "<u4") for pack in packs]
-        if bucket >= 0:
-            # Sorting puts a block right behind the probes that hit it, and behind equal blocks.
-            ordered = np.sort(np.concatenate(keys))
-            hit_blocks = pa.array(ordered[1:][ordered[:-1] | 1 == ordered[1:]])
-            found = pc.is_in(np.concatenate(keys) | 1, hit_blocks).to_numpy(False)
-        else:
-            found = np.ones(sum(map(len, keys)), bool)
-
-        ids, starts = [], []
-        for pack, is_hit in zip(packs, np.split(found, np.cumsum(list(map(len, keys))))):
-            gaps = np.frombuffer(pack["id_gaps"], f"u{len(pack['id_gaps']) // len(is_hit)}")
-            ids.append(pack["first_id"] + np.cumsum(gaps.astype(np.int64))[is_hit])
-            starts.append(np.frombuffer(pack["starts"], f"u{len(pack['starts']) // len(is_hit)}")[is_hit])
-        places = pa.table({"hit_id": np.concatenate(ids), "start": np.concatenate(starts).astype(np.int32)})
-        by_document = places.group_by("hit_id", use_threads=False).aggregate([("start", "distinct")])
-        yield from by_document.rename_columns({"start_distinct": "starts"}).select(["hit_id", "starts"]).to_batches()
+    if not len(ids):
+        return
+    from_zero = bucket_of - bucket_of.min()
+    order = np.argsort(from_zero.astype(np.min_scalar_type(from_zero.max())), kind="stable")
+    bucket_of, ids = bucket_of[order].astype(np.int32), ids[order]
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(bucket_of)) + 1, [len(ids)]], dtype=np.int32)
+    firsts, gaps = bounds[:-1], np.diff(ids, prepend=0).view(np.uint64)
+    gaps[firsts] = 0
+
+    packed = []
+    for values in [gaps, *(column[order] for column in columns)]:
+        narrow = values.astype(np.min_scalar_type(values.max()))
+        buffers = [None, pa.py_buffer(bounds * narrow.itemsize), pa.py_buffer(narrow)]
+        packed.append(pa.Array.from_buffers(pa.binary(), len(firsts), buffers))
+    by_row = pa.concat_arrays(packed).take(np.arange(len(packed) * len(firsts)).reshape(len(packed), -1).T.ravel())
+    lists = pa.ListArray.from_arrays(np.arange(len(bounds), dtype=np.int32) * len(packed), by_row)
+    fields = {"bucket": bucket_of[firsts], "entries": np.diff(bounds), "first_id": ids[firsts], "columns": lists}
+    yield pa.record_batch(fields)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each bucket of sorted packs, with the ids and then the other columns of all its entries."""
+    runs = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise([*np.unique(batch["bucket"], return_index=True)[1], len(batch)])
+    )
+    for bucket, parts in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        packs = pa.concat_batches(list(parts))
+        entries, columns = packs["entries"].to_numpy(), []
+        for number in range(len(packs["columns"][0])):
+            data = pc.list_element(packs["columns"], number)
+            widths = pc.binary_length(data).to_numpy() // entries
+            columns.append(np.empty(entries.sum(), f"u{widths.max()}"))
+            for width in np.unique(widths):
+                alike = widths == width
+                values = np.frombuffer(data.filter(alike).buffers()[2], f"u{width}", entries[alike].sum())
+                columns[-1][np.repeat(alike, entries)] = values
+        steps = np.cumsum(columns[0].astype(np.int64))
+        ids = steps + np.repeat(packs["first_id"].to_numpy() - steps[np.cumsum(entries) - entries], entries)
+        yield bucket, [ids, *columns[1:]]
