@@ -186,7 +186,7 @@ def lattice_groups(
 
     distinct = (
         rows.dropna(subset="digest")
-        .groupBy("digest", "scope")
+        .groupBy(F.col("digest").alias("shared_digest"), "scope")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .withColumns({"id": F.monotonically_increasing_id(), "cells": lattice_cells("embedding", "scope")})
         .checkpoint()
@@ -213,18 +213,18 @@ def lattice_groups(
             yield found.filter(linked_rows > 0)
 
     verified = (
-        _tiles(visits, distinct.drop("digest", "scope"), tile_side)
+        _tiles(visits, distinct.drop("shared_digest", "scope"), tile_side)
         .mapInArrow(verify_cosines, "id long, first_id long, link long, linked_rows long")
         .checkpoint()
     )
     components = connected_components(verified.select(F.col("first_id").alias("id"), "link"))
     groups = (
-        distinct.select("id", "first_id", "copies", "digest")
+        distinct.select("id", "first_id", "copies", "shared_digest")
         .join(verified.groupBy("id").agg(F.sum("linked_rows").alias("linked_rows")), "id", "left")
         .join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
     )
     component_id = F.coalesce("component_id", "first_id", "vec_id")
-    return rows.join(groups, "digest", "left").select(
+    return rows.join(groups, F.col("digest") == F.col("shared_digest"), "left").select(
         "vec_id",
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("linked_rows", F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),

@@ -120,10 +120,10 @@ def write_warc(
     # Storing the aggregate gives the join a plain shuffle on both sides, which Spark can split at a hot payload.
     originals = (
         captures.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("sha256")
+        .groupBy(F.col("sha256").alias("shared"))
         .agg(earliest.alias("first"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
-        .select("sha256", F.col("first.record_id").alias("original_id"), F.col("first.url").alias("original_url"))
+        .select("shared", F.col("first.record_id").alias("original_id"), F.col("first.url").alias("original_url"))
         .checkpoint()
     )
 
@@ -152,7 +152,7 @@ def write_warc(
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary")
     block = F.concat(http_header.cast("binary"), F.when(revisit, b"").otherwise(F.col("payload")))
     records = (
-        captures.join(originals, "sha256", "left")
+        captures.join(originals, F.col("sha256") == F.col("shared"), "left")
         .withColumns({"block": block, "sha1": F.sha1("payload")})
         .select(F.concat(header, F.lit(BLANK_LINE), "block", F.lit(BLANK_LINE)).alias("record"))
     )

@@ -143,8 +143,10 @@ def test_odd_vectors_link_with_nothing(spark):
     assert lattice_groups(spark.createDataFrame([], EMBEDDINGS)).isEmpty()
 
 
-def test_every_sample_embedding_gets_a_row(spark, sample_dir):
-    found = embedding_lattice_groups(spark, sample_dir)
+def test_every_sample_embedding_gets_a_row_also_without_adaptive_execution(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    found = embedding_lattice_groups(session, sample_dir)
     assert found.dtypes == [
         ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
     ]
