@@ -165,11 +165,12 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         examples[word_types] = np.arange(len(word_types))
         one_of_each = words._replace(starts=words.starts[examples], ends=words.ends[examples])
         feature_owners, features = _features(one_of_each, model.lexicon)
-        scores = np.array([np.bincount(feature_owners, row[features]) for row in model.weights], np.float32)
+        scores = np.array([np.bincount(feature_owners, row[features]) for row in model.weights])
         marginals, _ = forward_backward(scores.take(word_types, axis=1), model.transitions, opens)
         labels = marginals.argmax(axis=0)
-        votes = np.add.reduceat(marginals, np.flatnonzero(opens), axis=1, dtype=np.float64)
-        shares[:-1, n_words > 0] = votes / votes.sum(axis=0)
+        votes = np.add.reduceat(marginals, np.flatnonzero(opens), axis=1)
+        # The last digits depend on where in the batch a text lies, and rounding removes them.
+        shares[:-1, n_words > 0] = np.round(votes / votes.sum(axis=0), 6)
 
     firsts = np.flatnonzero(opens | (np.diff(labels, prepend=-1) != 0))
     spans = pa.StructArray.from_arrays(
@@ -210,8 +211,8 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, opens: np.ndar
     ``scores`` has a row per label and a column per word of several sequences laid end to end, and ``opens`` marks
     the first word of each. Scores are logarithms.
     """
-    potentials = np.exp(np.maximum(scores - scores.max(axis=0), -30), dtype=np.float32)
-    moves = np.exp(transitions - transitions.max(), dtype=np.float32)
+    potentials = np.exp(np.maximum(scores - scores.max(axis=0), -30))
+    moves = np.exp(transitions - transitions.max(), dtype=np.float64)
     closes = np.append(opens[1:], True)
     forward = _messages(potentials, moves.T, opens) * potentials
     backward = _messages(potentials[:, ::-1], moves, closes[::-1])[:, ::-1]
@@ -236,13 +237,13 @@ def _messages(potentials: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> n
     potentials = np.ascontiguousarray(potentials.transpose(2, 0, 1))
     opens = np.ascontiguousarray(np.pad(opens, (0, padding)).reshape(lanes, LANE_WORDS).T)
 
-    messages = np.zeros((LANE_WORDS, labels, lanes), np.float32)
-    entering = np.ones((labels, lanes), np.float32)
+    messages = np.zeros((LANE_WORDS, labels, lanes))
+    entering = np.ones((labels, lanes))
     while True:
         message = entering
         for step in range(LANE_WORDS):
-            message = np.where(opens[step], np.float32(1), message)
-            if step % 8 == 0 and (np.abs(message - messages[step]) <= 1e-5 * message).all():
+            message = np.where(opens[step], 1.0, message)
+            if step % 8 == 0 and (np.abs(message - messages[step]) <= 1e-12 * message).all():
                 return messages.transpose(1, 2, 0).reshape(labels, -1)[:, :count]
             messages[step] = message
             message = moves @ (message * potentials[step])

@@ -59,9 +59,11 @@ def test_words_of_code_switched_text_are_labelled(documents, model, make_documen
     assert (np.diag(model.transitions) == model.transitions.max(axis=1)).all()
 
 
-def test_the_model_does_not_depend_on_partitioning(documents, model):
+def test_neither_the_model_nor_its_scores_depend_on_partitioning(documents, model):
     again = fit_language_model(documents.where(F.col("doc_id") % 2 == 0).repartition(5))
     assert np.array_equal(again.weights, model.weights)
+    whole, dealt = (identify_languages(table, model) for table in (documents, documents.repartition(5)))
+    assert dict(whole.select("doc_id", "score").collect()) == dict(dealt.select("doc_id", "score").collect())
 
 
 def test_odd_rows_and_the_far_end_of_a_long_text(documents, model, make_documents):
