@@ -28,6 +28,7 @@ from ledgerstar.operators.publishing import scratch_folder
 # A bucket of the block index is searched in memory; this much text gives it about two million probes.
 TEXT_BYTES_PER_BUCKET = 12 << 20
 PACKS_SCHEMA = "bucket int, entries int, first_id long, columns array<binary>"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +208,7 @@ def remove_repeated_substrings(
             yield places
 
     # Sorting keeps the gaps between ids small, and makes a task that is run again cut the very same slices.
-    hits_path = f"{scratch_folder(spark)}/hits"
-    (
+    hits = (
         texts.dropna()
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(hash_every_window, PACKS_SCHEMA)
@@ -217,8 +217,15 @@ def remove_repeated_substrings(
         .mapInArrow(probe_blocks, "hit_id long, start int")
         .groupBy("hit_id")
         .agg(F.sort_array(F.collect_list("start")).alias("hits"))
-        .write.parquet(hits_path)
     )
+    # The probes are the largest shuffle of the job. Spark is told to free it as soon as the hits are stored, and
+    # not whenever it next collects garbage.
+    hits_path, usual_cleanup = f"{scratch_folder(spark)}/hits", spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        hits.write.parquet(hits_path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, usual_cleanup)
     hits = spark.read.schema("hit_id long, hits array<int>").parquet(hits_path)
 
     def extend_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
