@@ -19,6 +19,7 @@ from ledgerstar.layout import (
     CAPITAL_AMOUNTS,
     CAPITAL_RATIOS,
     LIQUIDITY_RATIOS,
+    LOAD_ORDER,
     MODEL_KEYS,
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
@@ -39,10 +40,15 @@ from ledgerstar.operators.checks import check_report, compare_rows
 from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import REJECTION, scratch_folder
 from ledgerstar.plans.facts import (
+    MONTHLY_FACT,
+    QUARTERLY_FACT,
+    BankFact,
     align_macro_monthly,
     align_macro_quarterly,
     calendar_days,
+    current_rows,
     monthly_fact_rows,
+    qualify_rows,
     quarterly_fact_rows,
     quarterly_rate_means,
     star_schema,
@@ -76,6 +82,21 @@ LINKS = [
 # Bank facts
 
 
+def _stage_and_derive(fact: BankFact, raw: DataFrame, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged rows of a raw panel, with repeated mapping rows as ``copies``, and the fact that they make.
+
+    A check needs both, so the staged rows are stored in a scratch folder and the panel is parsed and mapped once.
+    """
+    spark = raw.sparkSession
+    banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
+    needed = dict.fromkeys([*fact.columns, *mapping.columns, *LOAD_ORDER, "copies"])
+    typed = fact.type_rows(raw, banks).accepted.select(*needed)
+    path = f"{scratch_folder(spark)}/staged"
+    typed.write.parquet(path)
+    staged = spark.read.schema(typed.schema).parquet(path)
+    return staged, current_rows(qualify_rows(staged, fact.required, fact.grain).accepted, fact.columns)
+
+
 def _count_bank_fact_issues(
     fact: DataFrame,
     staged: DataFrame,
@@ -153,8 +174,7 @@ def check_fact_bank_monthly(
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-        fact, staged = monthly_fact_rows(raw, mapping), type_bank_monthly(raw, banks).accepted
+        staged, fact = _stage_and_derive(MONTHLY_FACT, raw, mapping)
         calendar = calendar_days(spark, release)
 
     signs = {"nonpositive_amount_rows": F.least(*MONTHLY_AMOUNTS) <= 0}
@@ -178,8 +198,7 @@ def check_fact_bank_quarterly(
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-        fact, staged = quarterly_fact_rows(raw, mapping), type_bank_quarterly(raw, banks).accepted
+        staged, fact = _stage_and_derive(QUARTERLY_FACT, raw, mapping)
         calendar = calendar_days(spark, release)
 
     day = F.col("report_date")
@@ -420,8 +439,7 @@ def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | N
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-        staged, fact = type_bank_monthly(raw, banks).accepted, monthly_fact_rows(raw, mapping)
+        staged, fact = _stage_and_derive(MONTHLY_FACT, raw, mapping)
 
     left_over = compare_rows(staged, fact, weight=F.col("copies")).where(F.col("only_in_source") > 0)
     return left_over.select(*MONTHLY_FACT_COLUMNS, F.col("only_in_source").alias("surplus"))

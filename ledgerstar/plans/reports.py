@@ -31,7 +31,13 @@ from ledgerstar.layout import (
     Release,
 )
 from ledgerstar.operators.mart import Mart
-from ledgerstar.plans.facts import align_macro_monthly, calendar_days, monthly_fact_rows, quarterly_fact_rows
+from ledgerstar.plans.facts import (
+    align_macro_monthly,
+    calendar_days,
+    monthly_fact_rows,
+    quarterly_fact_rows,
+    star_schema,
+)
 from ledgerstar.plans.staging import type_cpi_monthly, type_rates
 
 REPORT_MONTH = "2026-07"
@@ -40,6 +46,7 @@ REPORT_QUARTER = "2026 Q1"
 # Measures in billions, with the fact column that each one sums.
 TOTALS = {"total_assets": "assets_million", "total_loans": "loans_million", "total_deposits": "deposits_million"}
 CAPITAL = {"cet1_capital": "cet1_capital_million", "risk_weighted_assets": "rwa_million"}
+VIEWS = ["card", "comparison", "trend"]
 PAGE_COLUMNS = ["view_name", "bank_code", "report_date", "measure", "value"]
 
 
@@ -76,39 +83,31 @@ def overview_report(
     fact = fact.where(day.between(release.calendar_start, release.calendar_end))
     if banks is not None:
         fact = fact.where(F.col("bank_code").isin(*banks))
-    totals = fact.groupBy(day).agg(*[F.sum(amount).alias(amount) for amount in TOTALS.values()])
 
-    assets, loans, deposits = (F.sum(F.when(day == month_end, F.col(amount))) for amount in TOTALS.values())
+    # Each row goes to every view that shows it, so one pass feeds the page. The blank row keeps cards without data.
+    view, measure = F.col("view_name"), F.col("measure")
+    views = F.when(day.isin(month_end, year_before), F.lit(VIEWS)).otherwise(F.lit(["trend"]))
+    blank_card = spark.range(1, numPartitions=1).select(F.lit("card").alias("view_name"))
+    shown_bank = F.when(view == "comparison", F.col("bank_code"))
+    shown_day = F.when(view == "trend", day).otherwise(month_end)
+
+    assets, loans, deposits = (F.sum(F.when(day == shown_day, F.col(amount))) for amount in TOTALS.values())
     prior_assets = F.sum(F.when(day == year_before, F.col("assets_million")))
-    by_bank = [
-        in_billions(assets).alias("total_assets"),
-        F.try_divide((assets - prior_assets).cast("double"), prior_assets).alias("assets_yoy"),
-    ]
-    cards = (
-        totals.agg(
-            *by_bank,
+    is_charted = F.when(view == "trend", measure.isin(*TOTALS)).otherwise(measure.isin("total_assets", "assets_yoy"))
+    return (
+        fact.withColumn("view_name", F.explode(views))
+        .unionByName(blank_card, allowMissingColumns=True)
+        .groupBy(view, shown_bank.alias("bank_code"), shown_day.alias("report_date"))
+        .agg(
+            in_billions(assets).alias("total_assets"),
             in_billions(loans).alias("total_loans"),
             in_billions(deposits).alias("total_deposits"),
+            F.try_divide((assets - prior_assets).cast("double"), prior_assets).alias("assets_yoy"),
             F.try_divide(loans.cast("double"), deposits).alias("loan_to_deposit"),
         )
-        .unpivot([], None, "measure", "value")
-        .withColumns({"view_name": F.lit("card"), "report_date": month_end})
+        .unpivot(["view_name", *BANK_KEY], None, "measure", "value")
+        .where((view == "card") | (is_charted & F.isnotnull("value")))
     )
-    comparisons = (
-        fact.where(day.isin(month_end, year_before))
-        .groupBy("bank_code")
-        .agg(*by_bank)
-        .unpivot("bank_code", None, "measure", "value")
-        .where(F.isnotnull("value"))
-        .withColumns({"view_name": F.lit("comparison"), "report_date": month_end})
-    )
-    trends = (
-        totals.select(day, *[in_billions(amount).cast("double").alias(measure) for measure, amount in TOTALS.items()])
-        .unpivot("report_date", None, "measure", "value")
-        .withColumn("view_name", F.lit("trend"))
-    )
-    page = comparisons.unionByName(cards, allowMissingColumns=True).unionByName(trends, allowMissingColumns=True)
-    return page.select(*PAGE_COLUMNS)
 
 
 def lending_report(
@@ -139,24 +138,19 @@ def lending_report(
         "business_loans": F.col("business_loans_million"),
         "household_deposits": F.col("household_deposits_million"),
     }
-    sums = [in_billions(F.sum(balance)).cast("double").alias(measure) for measure, balance in balances.items()]
-    totals = fact.groupBy(day).agg(*sums)
 
-    cards = (
-        totals.agg(*[F.max(F.when(day == month_end, F.col(measure))).alias(measure) for measure in balances])
-        .unpivot([], None, "measure", "value")
-        .withColumns({"view_name": F.lit("card"), "report_date": month_end})
+    # Each row goes to every view that shows it, so one pass feeds the page. The blank row keeps cards without data.
+    view = F.col("view_name")
+    views = F.when(day == month_end, F.lit(VIEWS)).otherwise(F.lit(["trend"]))
+    blank_card = spark.range(1, numPartitions=1).withColumns({"view_name": F.lit("card"), "report_date": month_end})
+    return (
+        fact.withColumn("view_name", F.explode(views))
+        .unionByName(blank_card, allowMissingColumns=True)
+        .groupBy(view, F.when(view == "comparison", F.col("bank_code")).alias("bank_code"), day)
+        .agg(*[in_billions(F.sum(balance)).cast("double").alias(measure) for measure, balance in balances.items()])
+        .unpivot(["view_name", *BANK_KEY], None, "measure", "value")
+        .where((view == "card") | F.isnotnull("value"))
     )
-    comparisons = (
-        fact.where(day == month_end)
-        .groupBy(*BANK_KEY)
-        .agg(*sums)
-        .unpivot(BANK_KEY, None, "measure", "value")
-        .withColumn("view_name", F.lit("comparison"))
-    )
-    trends = totals.unpivot("report_date", None, "measure", "value").withColumn("view_name", F.lit("trend"))
-    page = comparisons.unionByName(cards, allowMissingColumns=True).unionByName(trends, allowMissingColumns=True)
-    return page.select(*PAGE_COLUMNS)
 
 
 def macro_report(
@@ -222,9 +216,11 @@ def capital_report(
     if banks is not None:
         fact = fact.where(F.col("bank_code").isin(*banks))
 
+    # A stored fact has a folder for the quarter. A derived one stays unfiltered, so that all views share one shuffle.
+    card_rows = fact.where(day == quarter_end) if warehouse else fact
+    closing = {measure: F.sum(F.when(day == quarter_end, F.col(amount))) for measure, amount in CAPITAL.items()}
     cards = (
-        fact.where(day == quarter_end)
-        .agg(*[in_billions(F.sum(amount)).cast("double").alias(measure) for measure, amount in CAPITAL.items()])
+        card_rows.agg(*[in_billions(total).cast("double").alias(measure) for measure, total in closing.items()])
         .unpivot([], None, "measure", "value")
         .withColumns({"view_name": F.lit("card"), "report_date": quarter_end})
     )
@@ -333,15 +329,9 @@ def measure_table(
         quarterly = mart.fact("fact_bank_quarterly")
         macro = mart.fact("fact_macro_monthly")
     else:
-        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-        mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-        raw_cpi = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-        monthly = monthly_fact_rows(raw_monthly, mapping)
-        quarterly = quarterly_fact_rows(raw_quarterly, mapping, [*CAPITAL.values(), *REPORTED_RATIOS])
-        rates, cpi = type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted
-        macro = align_macro_monthly(monthly, rates, cpi).accepted
+        model = star_schema(spark, data_dir, release)
+        mapping, macro = model["dim_bank"], model["fact_macro_monthly"]
+        monthly, quarterly = model["fact_bank_monthly"], model["fact_bank_quarterly"]
 
     by_bank = [column for column in by if column == "bank_code"]
     by_period = [column for column in by if column != "bank_code"]

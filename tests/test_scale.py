@@ -26,6 +26,7 @@ from tests.comparison import assert_matches_definition
 from tests.tables import add_rows, mapping_rows, monthly_row, serial, write_tables
 
 RAW_PANEL_SCAN = r"FileScan parquet \[row_id#\w+,source_file#\w+,loaded_at#\w+,period#"
+RAW_PERIOD_SCAN = r"FileScan parquet \[[^\]]*\bperiod#"
 
 
 def executed_plan(result, capsys):
@@ -136,6 +137,13 @@ def written_plans(monkeypatch, capsys):
         (staging.stage_bank_quarterly, RAW_PANEL_SCAN),
         (facts.fact_bank_monthly, RAW_PANEL_SCAN),
         (facts.fact_bank_quarterly, RAW_PANEL_SCAN),
+        (fact_checks.check_fact_bank_monthly, RAW_PERIOD_SCAN),
+        (fact_checks.check_fact_bank_quarterly, RAW_PERIOD_SCAN),
+        (fact_checks.unloaded_monthly_rows, RAW_PERIOD_SCAN),
+        (reports.overview_report, RAW_PERIOD_SCAN),
+        (reports.lending_report, RAW_PERIOD_SCAN),
+        (reports.capital_report, RAW_PERIOD_SCAN),
+        (reports.measure_table, r"FileScan parquet \[[^\]]*\bassets#"),
         (staging.stage_cpi_detail, r"Generate inline\(sheet_columns"),
         (series_audits.detail_register_audit, r"Generate posexplode\(ids"),
     ],
