@@ -67,13 +67,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds half of a benchmark item or more, in any order. Null texts stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.benchmark_matches(docs, benchmark).select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("document"))
-        .join(leaks, "key", "left_anti")
-        .select("document.*")
-    )
+    return decontamination.remove_contaminated(docs, benchmark)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
