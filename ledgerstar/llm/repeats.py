@@ -12,13 +12,15 @@ Both first find suspects from hashes alone, so the texts cross the network once,
 """
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import count, groupby, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ from ledgerstar.operators.publishing import scratch_folder
 
 # A bucket of the block index is searched in memory; this much text gives it about two million probes.
 TEXT_BYTES_PER_BUCKET = 12 << 20
+# The most packs that a slice of text is dealt into, which leaves each of them some eighty probes.
+MAX_FAN_OUT = 4096
+BUCKETS_PER_TASK = 32
 PACKS_SCHEMA = "bucket int, entries int, first_id long, columns array<binary>"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -156,7 +161,10 @@ def document_repeat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_substrings(
-    documents: DataFrame, window_words: int = 20, text_bytes_per_bucket: int = TEXT_BYTES_PER_BUCKET
+    documents: DataFrame,
+    window_words: int = 20,
+    text_bytes_per_bucket: int = TEXT_BYTES_PER_BUCKET,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove every word that lies in a run of ``window_words`` words which also starts earlier in the corpus.
 
@@ -166,6 +174,10 @@ def remove_repeated_substrings(
     compared hit by hit, so a passage with a million copies costs a million steps and not their square. Windows that
     were seen earlier are finally chained into maximal repeats and cut out.
 
+    The index has a bucket per ``text_bytes_per_bucket``, and probes travel to their buckets in packs. So that packs
+    stay full however many buckets there are, one shuffle deals probes at most ``max_fan_out`` ways, and further
+    shuffles refine that, as in a radix sort. By default one shuffle serves 50 GB of text and two serve 200 TB.
+
     Words are runs of anything but ASCII white space, compared exactly, and windows are judged on the input. Returns
     ``doc_id``, the cleaned ``text``, ``n_words``, ``n_removed`` and ``repeats``, the removed runs as first word and
     length. Other columns are ignored. For nulls and repeated rows, see the module's description.
@@ -176,7 +188,10 @@ def remove_repeated_substrings(
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(ceil(text_bytes / text_bytes_per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    task_of_bucket = F.pmod("bucket", F.lit(buckets))
+    tasks = max(min(buckets, max_fan_out), buckets // BUCKETS_PER_TASK)
+    # Each shuffle brings an entry into the range of so many buckets around its own. The last range is one bucket.
+    shuffles = next(number for number in count(1) if max(max_fan_out, 2) ** number >= buckets)
+    ranges = [ceil(buckets ** (1 / shuffles)) ** power for power in reversed(range(shuffles))]
 
     def hash_every_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
@@ -194,8 +209,8 @@ def remove_repeated_substrings(
             same = np.flatnonzero(np.diff(keys[order] >> np.uint64(1)) == 0)
             sent, hit = np.delete(np.arange(len(order)), order[same]), np.union1d(order[same], order[same + 1])
             bucket_of = (keys[sent] >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets)
-            yield from _pack(bucket_of, ids[sent], starts[sent], keys[sent].astype(np.uint32))
-            yield from _pack(_settled_bucket(ids[hit], buckets), ids[hit], starts[hit])
+            yield from _pack(ranges[0], bucket_of, ids[sent], starts[sent], keys[sent].astype(np.uint32))
+            yield from _pack(ranges[0], _settled_bucket(ids[hit], buckets), ids[hit], starts[hit])
 
     def probe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, columns in _unpack(batches):
@@ -212,8 +227,7 @@ def remove_repeated_substrings(
         texts.dropna()
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(hash_every_window, PACKS_SCHEMA)
-        .repartitionById(buckets, task_of_bucket)
-        .sortWithinPartitions("bucket")
+        .transform(_deliver, ranges, tasks)
         .mapInArrow(probe_blocks, "hit_id long, start int")
         .groupBy("hit_id")
         .agg(F.sort_array(F.collect_list("start")).alias("hits"))
@@ -245,8 +259,8 @@ def remove_repeated_substrings(
 
             seen = _seen_earlier(*place, high, low)
             bucket_of = (low[~seen] >> np.uint64(32)) % np.uint64(buckets)
-            yield from _pack(bucket_of, *(column[~seen] for column in [*place, high, low.astype(np.uint32)]))
-            yield from _pack(_settled_bucket(ids[seen], buckets), *(column[seen] for column in place))
+            yield from _pack(ranges[0], bucket_of, *(column[~seen] for column in [*place, high, low.astype(np.uint32)]))
+            yield from _pack(ranges[0], _settled_bucket(ids[seen], buckets), *(column[seen] for column in place))
 
     def compare_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, (ids, versions, starts, *digest) in _unpack(batches):
@@ -261,8 +275,7 @@ def remove_repeated_substrings(
         .select("doc_id", F.coalesce(version, F.lit(0)).alias("version"), F.col("text").cast("binary"), "hits")
         .sortWithinPartitions("doc_id", "version")
         .mapInArrow(extend_hits, PACKS_SCHEMA)
-        .repartitionById(buckets, task_of_bucket)
-        .sortWithinPartitions("bucket")
+        .transform(_deliver, ranges, tasks)
         .mapInArrow(compare_extensions, "seen_id long, version long, start int")
         .groupBy("seen_id", "version")
         .agg(F.collect_list("start").alias("starts"))
@@ -316,14 +329,40 @@ def _settled_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
     return -1 - (scramble(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _pack(bucket_of: np.ndarray, ids: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _deliver(packs: DataFrame, ranges: list[int], tasks: int) -> DataFrame:
+    """Shuffle entries that were packed for the first of ``ranges`` until each is in its own bucket, sorted by bucket.
+
+    A bucket on the way holds about as many entries as a final one, so every step works in the same bounded memory.
+    """
+
+    def relay(wide: int, narrow: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, columns in _unpack(batches):
+            by_id = np.argsort(columns[0], kind="stable")
+            *entries, place_in_range = (column[by_id] for column in columns)
+            yield from _pack(narrow, bucket - bucket % wide + place_in_range.astype(np.int64), *entries)
+
+    task_of_bucket = F.pmod("bucket", F.lit(tasks))
+    for wide, narrow in pairwise(ranges):
+        packs = (
+            packs.repartitionById(tasks, task_of_bucket)
+            .sortWithinPartitions("bucket")
+            .mapInArrow(partial(relay, wide, narrow), PACKS_SCHEMA)
+        )
+    return packs.repartitionById(tasks, task_of_bucket).sortWithinPartitions("bucket")
+
+
+def _pack(range_size: int, bucket_of: np.ndarray, ids: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pack entries into one row per bucket: the gaps between ids, and each column, in the narrowest unsigned type.
 
     That shuffles about six bytes for a probe while a slice has many words for each bucket, where a row per probe
-    would take over twenty.
+    would take over twenty. Entries for one range of ``range_size`` buckets share a pack, with their place in the range
+    as a last column. It goes to the bucket of that range that the task's number picks, also when the task is retried.
     """
     if not len(ids):
         return
+    if range_size > 1:
+        columns = (*columns, bucket_of % range_size)
+        bucket_of = bucket_of - columns[-1] + TaskContext.get().partitionId() % range_size
     from_zero = bucket_of - bucket_of.min()
     order = np.argsort(from_zero.astype(np.min_scalar_type(from_zero.max())), kind="stable")
     bucket_of, ids = bucket_of[order].astype(np.int32), ids[order]

@@ -90,8 +90,8 @@ def test_repeat_digests_of_the_sample_equal_brute_force(spark, sample_dir, sampl
     assert sorted(map(tuple, document_repeat_digests(spark, sample_dir).collect())) == expected
 
 
-@pytest.mark.parametrize("width", [7, 20])
-def test_repeats_of_every_alignment_and_length_equal_brute_force(make_documents, width):
+@pytest.mark.parametrize(("width", "max_fan_out", "shuffles"), [(7, 4096, 1), (20, 4096, 1), (20, 5, 2), (7, 3, 3)])
+def test_repeats_of_every_alignment_and_length_equal_brute_force(make_documents, capsys, width, max_fan_out, shuffles):
     rng, source = random.Random(width), numbered("s", 4000)
     texts = {-(2**63): " ".join(source)}
     for case in range(120):
@@ -102,7 +102,10 @@ def test_repeats_of_every_alignment_and_length_equal_brute_force(make_documents,
         texts[rng.randrange(-(2**62), 2**62)] = rng.choice([" ", "\t", " \r\n"]).join(["", *words])
     texts |= {case: " ".join(rng.choices("ab", [9, 1], k=rng.randrange(200))) for case in range(40)}
 
-    cleaned = remove_repeated_substrings(make_documents(texts.items()), width, text_bytes_per_bucket=4000)
+    documents = make_documents(texts.items())
+    cleaned = remove_repeated_substrings(documents, width, text_bytes_per_bucket=4000, max_fan_out=max_fan_out)
+    cleaned.explain()
+    assert len(re.findall(r"Exchange .*pmod\(bucket", capsys.readouterr().out)) == shuffles
     found = {
         row.doc_id: (
             row.n_words,
