@@ -8,6 +8,7 @@ merged into connected components.
 
 from collections.abc import Iterator
 from itertools import combinations, count, product, repeat
+from math import acos, comb, pi
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,13 @@ SHINGLES_PER_STEP = 1 << 16
 VECTORS_PER_STEP = 256
 LINKS_PER_STEP = 1 << 19
 
+SKETCH_BITS = 64
+# The share of pairs right at the threshold whose sketches may be too far apart.
+SKETCH_MISS_RATE = 1e-5
+# A cell is too crowded for one task to screen if it has this many visitors, as estimated from one item in so many.
+CROWD_VISITORS = 4096
+CROWD_SAMPLING = 64
+
 # The anchors are the 2**26 words of the Hamming code of length 31: any 31 bits are within one bit of exactly one.
 CODE_BITS = 31
 COVERING_RADIUS = 1
@@ -146,9 +154,11 @@ def lattice_groups(
 
     In each of ``tables`` tables, the unit vector is projected at random to ``lattices_per_table`` times eight
     dimensions and decoded to the nearest E8 points. That cell is its home, and it also visits the ``probes``
-    neighbouring cells whose faces are nearest. Pairs that meet are verified in double precision, so no link is false.
-    The defaults find over 98% of pairs right at the threshold, and more of closer ones. A pair that meets in several
-    tables is counted only in the first, so links are counted without ever being listed.
+    neighbouring cells whose faces are nearest. Among millions of vectors nearly every cell has company, so a visit
+    carries only a sketch, the signs of 64 further projections, and the vector follows to the cells where a similar
+    sketch waits. Those pairs are verified in double precision, so no link is false. The defaults find over 98% of
+    pairs right at the threshold, and more of closer ones. A pair that meets in several tables is counted only in the
+    first, so links are counted without ever being listed.
 
     Returns a row per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id that links reach) and ``kept`` (it is that id). A row links with nothing if its id, ``within`` value or vector
@@ -162,50 +172,62 @@ def lattice_groups(
 
     # Cells are ten times as wide as two unit vectors at the threshold are apart.
     cell_width = 10 * max(2 - 2 * min_cosine, 1e-6) ** 0.5
+    # A sign differs with probability angle / pi (Charikar, 2002), so the distance of two sketches is binomial.
+    flip = acos(min(min_cosine, 1)) / pi
+    chances = [comb(SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (SKETCH_BITS - bits) for bits in range(SKETCH_BITS)]
+    max_sketch_distance = int(np.searchsorted(np.cumsum(chances), 1 - SKETCH_MISS_RATE))
+
     scope = F.col(within) if within else F.lit(0)
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     usable = F.col("vec_id").isNotNull() & scope.isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    content = F.to_json(F.struct(scope.alias("scope"), "embedding"))
+    digest = F.concat_ws(" ", *[F.hex(F.xxhash64(F.lit(salt), scope, "embedding")) for salt in range(2)])
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
-        F.when(usable, F.unhex(F.sha2(content, 256))).alias("digest"),
+        F.when(usable, digest).alias("digest"),
         F.xxhash64(scope, F.size("embedding")).alias("scope"),
         "embedding",
     )
 
-    @F.arrow_udf("array<long>")
-    def lattice_cells(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
-        cells = np.empty((len(vectors), tables * (1 + probes)), np.int64)
+    @F.arrow_udf("cells array<long>, sketch long")
+    def hash_vectors(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
+        cells, sketches = np.empty((len(vectors), tables * (1 + probes)), np.int64), np.empty(len(vectors), np.int64)
         lengths = vectors.value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = lengths == length
             matrix = vectors.filter(alike).flatten().to_numpy().reshape(-1, length)
             cells[alike] = _probed_cells(matrix, cell_width, tables, lattices_per_table, probes)
+            signs = _unit_vectors(matrix) @ np.random.default_rng(1).standard_normal((length, SKETCH_BITS)) > 0
+            sketches[alike] = np.packbits(signs).view(np.int64)
         cells += scopes.to_numpy()[:, None]
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
+        lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
+        return pa.StructArray.from_arrays([lists, sketches], ["cells", "sketch"])
 
+    hashed = hash_vectors("embedding", "scope")
     distinct = (
         rows.dropna(subset="digest")
         .groupBy(F.col("digest").alias("shared_digest"), "scope")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-        .withColumns({"id": F.monotonically_increasing_id(), "cells": lattice_cells("embedding", "scope")})
+        .withColumns({"id": F.monotonically_increasing_id(), "cells": hashed["cells"], "sketch": hashed["sketch"]})
         .checkpoint()
     )
-    visits = distinct.select("id", F.posexplode("cells").alias("slot", "cell")).select(
-        "cell", (F.col("slot") % (1 + probes) == 0).alias("home"), "id"
+    visits = distinct.select("id", "sketch", F.posexplode("cells").alias("slot", "cell")).select(
+        "cell", (F.col("slot") % (1 + probes) == 0).alias("home"), "id", "sketch"
     )
+    promising = _screen_visits(visits, max_sketch_distance)
 
     def verify_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch["members"].flatten()
             ids, first_ids, copies = (members.field(name).to_numpy() for name in ("id", "first_id", "copies"))
             cells = members.field("cells").flatten().to_numpy().reshape(-1, tables, 1 + probes)
-            vectors = members.field("embedding")
+            vectors, sketches = members.field("embedding"), members.field("sketch").to_numpy().view(np.uint64)
             links, linked_rows = first_ids.copy(), np.zeros(len(ids), np.int64)
             for (tile, homes), cell in zip(_tile_slices(batch), batch["cell"].to_numpy()):
                 units = _unit_vectors(vectors[tile].flatten().to_numpy().reshape(len(ids[tile]), -1))
                 left, right = np.nonzero(units[:homes] @ units[homes:].T >= min_cosine)
-                left, right = _meeting_first_in(cell, left, right + homes, ids[tile], cells[tile])
+                # Some visits pass unscreened, and which ones do must not change the result.
+                alike = np.bitwise_count(sketches[tile][left] ^ sketches[tile][right + homes]) <= max_sketch_distance
+                left, right = _meeting_first_in(cell, left[alike], right[alike] + homes, ids[tile], cells[tile])
                 if len(left):
                     np.add.at(linked_rows[tile], np.append(left, right), copies[tile][np.append(right, left)])
                     links[tile] = first_ids[tile][_union_find(len(units), left, right)]
@@ -213,7 +235,7 @@ def lattice_groups(
             yield found.filter(linked_rows > 0)
 
     verified = (
-        _tiles(visits, distinct.drop("shared_digest", "scope"), tile_side)
+        _tiles(promising, distinct.drop("shared_digest", "scope"), tile_side)
         .mapInArrow(verify_cosines, "id long, first_id long, link long, linked_rows long")
         .checkpoint()
     )
@@ -232,6 +254,49 @@ def lattice_groups(
     )
 
 
+def _screen_visits(visits: DataFrame, max_distance: int) -> DataFrame:
+    """Leave out the visits that meet no ``sketch`` within ``max_distance`` bits of their own, and store the rest.
+
+    Two visits meet if they share a ``cell`` and it is the ``home`` of either. Crowded cells are not gathered in one
+    task: all their visits pass, to be cut into tiles. Misjudging a crowd costs time, but never a meeting.
+    """
+    spark = visits.sparkSession
+    folder = scratch_folder(spark)
+    counts = visits.where(F.pmod(F.xxhash64("id"), F.lit(CROWD_SAMPLING)) == 0).groupBy("cell").count()
+    # Spark knows the size of a stored table, and broadcasts it only if it is small.
+    counts.where(F.col("count") * CROWD_SAMPLING >= CROWD_VISITORS).write.parquet(f"{folder}/crowded")
+    crowded = spark.read.schema("cell long").parquet(f"{folder}/crowded")
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, home = batch["cell"].to_numpy(), batch["home"].to_numpy(zero_copy_only=False)
+            sketches = batch["sketch"].to_numpy().view(np.uint64)
+            firsts = np.searchsorted(cells, cells)
+            sizes = np.searchsorted(cells, cells, "right") - firsts
+            # The first and the last cell may go on in another batch, so they pass whole.
+            passed = (cells == cells[0]) | (cells == cells[-1])
+            # Each visit goes round its cell, until it finds a partner or has seen everybody.
+            searching, step = np.arange(len(batch)), 1
+            while len(searching := searching[~passed[searching] & (sizes[searching] > step)]):
+                others = firsts[searching] + (searching - firsts[searching] + step) % sizes[searching]
+                alike = np.bitwise_count(sketches[searching] ^ sketches[others]) <= max_distance
+                passed[searching] = alike & (home[searching] | home[others])
+                step += 1
+            yield batch.filter(passed)
+
+    # Partitioning by the join key itself would keep Spark from splitting the join at a crowded cell.
+    promising = (
+        visits.join(crowded, "cell", "left_anti")
+        .repartition(F.hash("cell"))
+        .sortWithinPartitions("cell")
+        .mapInArrow(screen, visits.schema)
+        .unionByName(visits.join(crowded, "cell", "left_semi"))
+        .drop("sketch")
+    )
+    promising.write.parquet(f"{folder}/promising")
+    return spark.read.schema(promising.schema).parquet(f"{folder}/promising")
+
+
 def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length one in double precision, in two steps so that no square overflows."""
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)

@@ -103,6 +103,25 @@ def test_decoded_points_are_in_the_lattice_and_no_neighbour_is_nearer():
     assert ((points - nearest) @ E8_ROOTS.T).max() <= 1 + 1e-9
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_screening_keeps_every_visit_with_a_similar_partner_and_all_of_a_crowd(spark, batch_rows):
+    rng = random.Random(6)
+    visits = [(rng.randrange(400), rng.random() < 0.25, number, rng.getrandbits(12)) for number in range(2000)]
+    needed = {
+        number
+        for cell, home, number, sketch in visits
+        for other in visits
+        if cell == other[0] and (home or other[1]) and number != other[2] and (sketch ^ other[3]).bit_count() <= 3
+    }
+    crowd = [(200, False, number, -1) for number in range(2000, 10_000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    table = session.createDataFrame(visits + crowd, "cell long, home boolean, id long, sketch long")
+    passed = Counter(row.id for row in near_duplicates._screen_visits(table, max_distance=3).collect())
+    assert needed and passed.keys() >= needed | set(range(2000, 10_000)) and set(passed.values()) == {1}
+    assert batch_rows < len(visits) or len(passed) < len(needed) + len(crowd) + 120
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     rng, rows = np.random.default_rng(4), []
     for pair in range(1200):
