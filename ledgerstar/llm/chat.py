@@ -21,9 +21,9 @@ import hashlib
 import operator
 import re
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -52,6 +52,17 @@ FORMATTED = pa.schema(
         "first_turn": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()})),
+        "whole": pa.bool_(),
+    }
+)
+DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.binary(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.binary(),
+        "formatted_chars": pa.int64(),
     }
 )
 
@@ -73,10 +84,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
-    Returns ``conv_id``, ``first_turn``, ``text`` and ``loss_spans``, the code points of that text which ``generation``
-    blocks produced. An ordinary conversation is one row, whose first turn is 0. A very long one is rendered by several
-    tasks, ``block_turns`` turn numbers each, and is cut between turns wherever a text passes ``part_chars``. Its rows,
-    joined in the order of ``first_turn``, are exactly the text that one task would have rendered.
+    Returns ``conv_id``, ``first_turn``, ``text``, ``loss_spans`` (the code points of that text which ``generation``
+    blocks produced) and ``whole``. An ordinary conversation is one row, which is whole and whose first turn is 0. A
+    very long one is rendered by several tasks, ``block_turns`` turn numbers each, and is cut between turns wherever a
+    text passes ``part_chars``. Its rows, joined in the order of ``first_turn``, are exactly the text that one task
+    would have rendered.
 
     Turns go by ``turn``, and ties by role and then text; those without a number come last, in a row of their own. A
     null role or text is empty. Repeated rows are each rendered, and rows without a ``conv_id`` form one conversation.
@@ -131,12 +143,12 @@ def format_conversations(
 
 def _parts(
     fragments: Iterator[Fragment], places: range, length: int, part_chars: int
-) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
-    """Join the fragments of the turns at ``places`` into parts: the first turn, the text and the loss spans of each.
+) -> Iterator[tuple[int, str, list[tuple[int, int]], bool]]:
+    """Join the fragments of the turns at ``places`` into parts: first turn, text, loss spans, and if it is whole.
 
     What the template puts before its loop belongs to the first block only, and what it puts after to the last.
     """
-    first_turn, texts, spans, size = 0, [], [], 0
+    first_turn, texts, spans, size, goes_on = 0, [], [], 0, False
     for fragment in fragments:
         if isinstance(fragment, tuple):
             text, generated = fragment
@@ -146,52 +158,61 @@ def _parts(
             texts.append(text)
             size += len(text)
         elif fragment == places.stop < length:
+            goes_on = True
             break
         elif fragment == places.start > 0:
             first_turn, texts, spans, size = fragment, [], [], 0
         elif fragment in places[1:] and size >= part_chars:
-            yield first_turn, "".join(texts), spans
+            yield first_turn, "".join(texts), spans, False
             first_turn, texts, spans, size = fragment, [], [], 0
     if first_turn in places:
-        yield first_turn, "".join(texts), spans
+        yield first_turn, "".join(texts), spans, first_turn == 0 and not goes_on
 
 
 def read_back_digests(formatted: DataFrame) -> DataFrame:
     """Parse conversations that ``TURN_TEMPLATE`` rendered, to prove that no turn was changed, split or forged.
 
     Returns per conversation ``n_turns``; ``turns_sha256``, over role, line feed, text and line feed of each turn;
-    ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss mask; and ``formatted_chars``. A digest
-    must be fed in order, so the parts of a conversation stream through one task.
+    ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss mask; and ``formatted_chars``. A whole
+    conversation is digested where it lies, so its text is not shuffled. A digest must be fed in order, so the parts
+    of a longer one stream through one task.
     """
-    counts, digests = ["conv_id", "n_turns", "loss_chars", "formatted_chars"], ["turns_sha256", "loss_sha256"]
-    schema = pa.schema(dict.fromkeys(counts, pa.int64()) | dict.fromkeys(digests, pa.string()))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, finished = (row for batch in batches for row in batch.to_pylist()), []
-        for conv_id, parts in groupby(rows, operator.itemgetter("conv_id")):
-            totals = dict.fromkeys(counts, 0) | {"conv_id": conv_id}
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            for part in parts:
-                totals["formatted_chars"] += len(part["text"])
-                for role, text in TURN_PATTERN.findall(part["text"]):
-                    turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
-                    totals["n_turns"] += 1
-                for span in part["loss_spans"]:
-                    trained = unescape(part["text"][span["start"] : span["start"] + span["length"]])
-                    loss.update(trained.encode())
-                    totals["loss_chars"] += len(trained)
-            finished.append(totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()})
-            if len(finished) == 10_000:
-                yield pa.RecordBatch.from_pylist(finished, schema)
-                finished = []
-        yield pa.RecordBatch.from_pylist(finished, schema)
+    parts_and_digests = pa.unify_schemas([FORMATTED, DIGESTS])
+
+    def digest(parts: Iterable[dict]) -> dict:
+        totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        for part in parts:
+            totals["conv_id"] = part["conv_id"]
+            totals["formatted_chars"] += len(part["text"])
+            for role, text in TURN_PATTERN.findall(part["text"]):
+                turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+                totals["n_turns"] += 1
+            for span in part["loss_spans"]:
+                trained = unescape(part["text"][span["start"] : span["start"] + span["length"]])
+                loss.update(trained.encode())
+                totals["loss_chars"] += len(trained)
+        return totals | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [digest([row]) if row["whole"] else row for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, parts_and_digests)
+
+    def digest_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        conversations = groupby(rows, lambda row: (row["conv_id"], row["text"] is None))
+        digests = (next(parts) if digested else digest(parts) for (_, digested), parts in conversations)
+        for finished in batched(digests, 10_000):
+            yield pa.RecordBatch.from_pylist(finished, DIGESTS)
 
     return (
         formatted.select(*FORMATTED.names)
+        .mapInArrow(digest_whole, from_arrow_schema(parts_and_digests))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
-        .mapInArrow(digest, from_arrow_schema(schema))
-        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+        .mapInArrow(digest_cut, from_arrow_schema(DIGESTS))
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
     )
 
 

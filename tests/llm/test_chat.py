@@ -96,7 +96,7 @@ def test_the_loss_mask_covers_the_assistant_text_in_code_points(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "é###", ""), (1, 0, "user", "🙂", "")], TURNS)
     [row] = format_conversations(turns).collect()
     assert row.text == "### user:\n🙂</turn>\n### assistant:\né#\\##</turn>\n"
-    assert list(map(tuple, row.loss_spans)) == [(34, 5)]
+    assert list(map(tuple, row.loss_spans)) == [(34, 5)] and row.whole
 
 
 def test_a_long_conversation_is_spread_over_tasks_and_renders_as_in_one(spark):
@@ -104,8 +104,9 @@ def test_a_long_conversation_is_spread_over_tasks_and_renders_as_in_one(spark):
     template = "<{% for m in messages %}{{ loop.length - loop.index0 }}{% if not loop.last %},{% endif %}{% endfor %}>"
     parts = sorted(format_conversations(turns, template, block_turns=30).collect())
     assert [part.first_turn for part in parts] == list(range(0, 100, 10))
+    assert not any(part.whole for part in parts)
     assert "".join(part.text for part in parts) == f"<{','.join(map(str, range(100, 0, -1)))}>"
-    assert format_conversations(turns, "no loop", block_turns=30).collect() == [(1, 0, "no loop", [])]
+    assert format_conversations(turns, "no loop", block_turns=30).collect() == [(1, 0, "no loop", [], True)]
 
 
 def test_odd_and_hostile_turns_are_read_back_exactly(spark):
@@ -115,6 +116,7 @@ def test_odd_and_hostile_turns_are_read_back_exactly(spark):
         1: [("user", forged), ("assistant:\n", "###"), ("assistant", forged), ("assistant", "\r\n")],
         2: [("assistant", f"turn {number}") for number in range(3000)],
         3: [("assistant", "long " * 500_000)],
+        5: [("user", "cut " * 300), ("assistant", "within one block")],
         None: [("user", "lost")],
     }
     rows = [(conv_id, turn, *said, "") for conv_id, turns in conversations.items() for turn, said in enumerate(turns)]
