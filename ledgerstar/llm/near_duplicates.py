@@ -195,9 +195,7 @@ def lattice_groups(
         for length in np.unique(lengths):
             alike = lengths == length
             matrix = vectors.filter(alike).flatten().to_numpy().reshape(-1, length)
-            cells[alike] = _probed_cells(matrix, cell_width, tables, lattices_per_table, probes)
-            signs = _unit_vectors(matrix) @ np.random.default_rng(1).standard_normal((length, SKETCH_BITS)) > 0
-            sketches[alike] = np.packbits(signs).view(np.int64)
+            cells[alike], sketches[alike] = _cells_and_sketches(matrix, cell_width, tables, lattices_per_table, probes)
         cells += scopes.to_numpy()[:, None]
         lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
         return pa.StructArray.from_arrays([lists, sketches], ["cells", "sketch"])
@@ -303,8 +301,10 @@ def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
-def _probed_cells(vectors: np.ndarray, cell_width: float, tables: int, lattices: int, probes: int) -> np.ndarray:
-    """For each vector and table, the number of its home cell followed by those of the nearest neighbouring cells.
+def _cells_and_sketches(
+    vectors: np.ndarray, cell_width: float, tables: int, lattices: int, probes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the numbers of its home and its nearest neighbouring cells in every table, and its sketch.
 
     A cell's number is a random linear form of its lattice points, so a step to a neighbour adds a known amount.
     """
@@ -314,11 +314,14 @@ def _probed_cells(vectors: np.ndarray, cell_width: float, tables: int, lattices:
     weights = random.integers(-(1 << 63), 1 << 63, (tables, lattices, 8))
     table_salts = random.integers(-(1 << 63), 1 << 63, tables)
     root_steps = (weights @ (2 * E8_ROOTS.T).astype(np.int64)).reshape(1, tables, -1)
+    hyperplanes = np.random.default_rng(1).standard_normal((vectors.shape[1], SKETCH_BITS))
 
-    cells = np.empty((len(vectors), tables, 1 + probes), np.int64)
+    cells, sketches = np.empty((len(vectors), tables, 1 + probes), np.int64), np.empty(len(vectors), np.int64)
     for first in range(0, len(vectors), VECTORS_PER_STEP):
         step = slice(first, first + VECTORS_PER_STEP)
-        points = (_unit_vectors(vectors[step]) @ projection).reshape(-1, tables, lattices, 8) + shift
+        units = _unit_vectors(vectors[step])
+        sketches[step] = np.packbits(units @ hyperplanes > 0).view(np.int64)
+        points = (units @ projection).reshape(-1, tables, lattices, 8) + shift
         nearest = nearest_e8_points(points)
         cells[step] = (((2 * nearest).astype(np.int64) * weights).sum(axis=(2, 3)) + table_salts)[..., None]
         towards_face = ((points - nearest).reshape(-1, 8) @ E8_ROOTS.T).reshape(len(points), tables, -1)
@@ -326,7 +329,7 @@ def _probed_cells(vectors: np.ndarray, cell_width: float, tables: int, lattices:
             face = towards_face.argmax(axis=2, keepdims=True)
             cells[step, :, probe] += np.take_along_axis(root_steps, face, axis=2)[..., 0]
             np.put_along_axis(towards_face, face, -np.inf, axis=2)
-    return cells.reshape(len(vectors), -1)
+    return cells.reshape(len(vectors), -1), sketches
 
 
 def nearest_e8_points(points: np.ndarray) -> np.ndarray:
