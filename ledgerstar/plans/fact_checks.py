@@ -60,8 +60,6 @@ from ledgerstar.plans.staging import (
     detail_cells,
     series_columns,
     stage_cpi_detail,
-    type_bank_monthly,
-    type_bank_quarterly,
     type_cpi_monthly,
     type_cpi_quarterly,
     type_rates,
@@ -389,14 +387,13 @@ def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str |
         raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
         raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
         raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-        banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-        monthly = type_bank_monthly(raw_monthly, banks).accepted
-        quarterly = type_bank_quarterly(raw_quarterly, banks).accepted
+        monthly, monthly_fact = _stage_and_derive(MONTHLY_FACT, raw_monthly, mapping)
+        quarterly, quarterly_fact = _stage_and_derive(QUARTERLY_FACT, raw_quarterly, mapping)
         rates = type_rates(raw_rates).accepted
         cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
         cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted
-        monthly_fact_rows(raw_monthly, mapping).write.parquet(f"{folder}/fact_bank_monthly")
-        quarterly_fact_rows(raw_quarterly, mapping).write.parquet(f"{folder}/fact_bank_quarterly")
+        monthly_fact.write.parquet(f"{folder}/fact_bank_monthly")
+        quarterly_fact.write.parquet(f"{folder}/fact_bank_quarterly")
 
     facts = {name: mart.fact(name) for name in ["fact_bank_monthly", "fact_bank_quarterly"]}
     months, quarters = (fact.select("report_date").distinct() for fact in facts.values())

@@ -140,6 +140,8 @@ def written_plans(monkeypatch, capsys):
         (fact_checks.check_fact_bank_monthly, RAW_PERIOD_SCAN),
         (fact_checks.check_fact_bank_quarterly, RAW_PERIOD_SCAN),
         (fact_checks.unloaded_monthly_rows, RAW_PERIOD_SCAN),
+        (fact_checks.reconcile_stage_to_fact, r"FileScan parquet \[[^\]]*\bassets#"),
+        (fact_checks.reconcile_stage_to_fact, r"FileScan parquet \[[^\]]*\brwa#"),
         (reports.overview_report, RAW_PERIOD_SCAN),
         (reports.lending_report, RAW_PERIOD_SCAN),
         (reports.capital_report, RAW_PERIOD_SCAN),
