@@ -51,6 +51,9 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
     stretch with no boundary, such as one line said over and over, is cut every ``max_lines`` lines. Single repeated
     lines stay, and so may the edges of a passage, which share their chunks with the text around it.
 
+    Blank lines are neither counted nor compared. Each stays or goes with the non-blank line before it, or at the top
+    of a text with the first one.
+
     Returns the input rows and columns with ``text`` cleaned, plus ``n_lines`` and ``n_removed_lines``, which replace
     input columns of those names. A document that loses all its lines stays, with an empty text. For nulls and
     repeated rows, see the module's description.
@@ -61,11 +64,16 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
     source = documents.drop("n_lines", "n_removed_lines").alias("source")
     doc_id, text = F.col("source.doc_id").cast("long"), F.col("source.text").cast("string")
 
-    # Break i lies between lines i and i + 1, counted from zero.
-    hashes, rolling, cuts = F.col("hashes"), F.col("rolling"), F.col("cuts")
+    def is_filled(line: Column) -> Column:
+        return F.btrim(line, F.lit(" \t\r")) != ""
+
+    # ``filled`` holds the numbers of the non-blank lines, from zero. Break i lies between its entries i and i + 1.
+    filled, hashes, rolling, cuts = F.col("filled"), F.col("hashes"), F.col("rolling"), F.col("cuts")
+    filled_numbers = F.array_compact(F.transform("lines", lambda line, number: F.when(is_filled(line), number)))
+    n_breaks = F.greatest(F.size(hashes) - 1, F.lit(0))
     rolling_hash = F.zip_with(
-        F.slice(hashes, 1, F.size(hashes) - 1),
-        F.slice(hashes, 2, F.size(hashes) - 1),
+        F.slice(hashes, 1, n_breaks),
+        F.slice(hashes, 2, n_breaks),
         lambda above, below: F.shiftleft(above, 1).bitwiseOR(F.shiftrightunsigned(above, 63)).bitwiseXOR(below),
     )
 
@@ -83,17 +91,19 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
         )
 
     def with_hash(chunk: Column) -> Column:
-        lines = F.slice("lines", chunk["line"] + 1, chunk["size"])
-        multi_line = F.size(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")) > 1
+        first = F.when(chunk["line"] == 0, 0).otherwise(F.get(filled, chunk["line"]))
+        end = F.coalesce(F.get(filled, chunk["line"] + chunk["size"]), F.size("lines"))
+        with_blanks = F.struct(first.alias("line"), (end - first).alias("size"))
         chunk_hash = F.xxhash64(F.slice(hashes, chunk["line"] + 1, chunk["size"]))
-        return F.struct(chunk.alias("chunk"), F.when(multi_line, chunk_hash).alias("chunk_hash"))
+        return F.struct(with_blanks.alias("chunk"), F.when(chunk["size"] > 1, chunk_hash).alias("chunk_hash"))
 
     inner_cuts = F.array_compact(F.transform(rolling, line_after_boundary))
     all_chunks = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(hashes)), chunks_between)
     chunks = (
         source.where(doc_id.isNotNull() & text.contains("\n"))
         .select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
-        .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+        .withColumn("filled", filled_numbers)
+        .withColumn("hashes", F.transform(filled, lambda number: F.xxhash64(F.get("lines", number))))
         .withColumn("rolling", rolling_hash)
         .withColumn("cuts", inner_cuts)
         .select("doc_id", "text_hash", F.inline(F.transform(F.flatten(all_chunks), with_hash)))
@@ -117,7 +127,9 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
             "found.chunks",
             lambda chunk: F.struct(
                 chunk.alias("chunk"),
-                F.array_join(F.slice(lines, chunk["line"] + 1, chunk["size"]), "\n").alias("content"),
+                F.concat_ws("\n", F.filter(F.slice(lines, chunk["line"] + 1, chunk["size"]), is_filled)).alias(
+                    "content"
+                ),
             ),
         ),
     )[0]

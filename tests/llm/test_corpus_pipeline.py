@@ -58,6 +58,12 @@ def test_odd_rows_and_clashing_columns_pass_through_a_stage(spark, sample_dir, m
     assert sorted(row.doc_id or 0 for row in rows) == expected and set(rows) <= set(docs.collect())
 
 
+def test_a_copy_with_blank_lines_between_its_paragraphs_is_dropped(spark, sample_dir, make_documents):
+    text = "\n\n".join(f"paragraph {number}" for number in range(40))
+    kept = corpus_pipeline.remove_repeated_lines(spark, make_documents([(1, text), (2, text)]), sample_dir)
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(1, text)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, sample_dir, tmp_path):
     for table in ("documents", "benchmark"):
         spark.read.parquet(f"{sample_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")

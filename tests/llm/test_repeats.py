@@ -47,6 +47,15 @@ def test_a_pasted_passage_is_removed_wherever_it_is_shifted_to(make_documents):
         assert (cleaned[shift].n_lines, cleaned[shift].n_removed_lines) == (63 + shift, 63 + shift - len(left))
 
 
+def test_blank_lines_hide_no_copy_and_go_with_the_line_before_them(make_documents):
+    paragraphs = numbered("paragraph ", 40)
+    spaced = "\n" + "\n\n".join(paragraphs) + "\n\n"
+    texts = {1: spaced, 2: spaced, 3: "\n \t\n\r\n".join(paragraphs), 4: "\n\n", 5: "\n\n"}
+    rows = remove_repeated_line_chunks(make_documents(texts.items())).collect()
+    assert {row.doc_id: row.text for row in rows} == texts | {2: "", 3: ""}
+    assert all(row.n_removed_lines == (0 if row.text else row.n_lines) for row in rows)
+
+
 def test_line_chunks_of_odd_rows(make_documents):
     poem, long_text = "\n".join(numbered("verse ", 9)), "\n".join(numbered("row ", 20_000))
     unchanged = [(1, poem), (1, poem), (None, poem), (3, None), (4, ""), (5, "lone"), (6, "lone"), (7, "lone\n \n")]
