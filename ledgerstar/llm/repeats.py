@@ -42,14 +42,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return remove_repeated_line_chunks(documents.select("doc_id", "text"))
 
 
-def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines: int = 16) -> DataFrame:
-    """Remove every chunk of two or more non-blank lines that is, byte for byte, a chunk seen earlier in the corpus.
+def remove_repeated_line_chunks(documents: DataFrame) -> DataFrame:
+    """Remove every run of two or more non-blank lines that, byte for byte, also starts earlier in the corpus.
 
-    A cyclic-polynomial hash rolls over the hashes of the two lines around each line break. A break ends a chunk if
-    its hash is below those of the ``radius`` breaks on either side. Boundaries thus depend on nearby lines only: a
-    passage is cut at the same places wherever it is pasted, into chunks of ``2 * radius + 1`` lines on average. A
-    stretch with no boundary, such as one line said over and over, is cut every ``max_lines`` lines. Single repeated
-    lines stay, and so may the edges of a passage, which share their chunks with the text around it.
+    A chunk is the two non-blank lines around a line break, and a cyclic-polynomial hash rolls over their hashes.
+    Chunks overlap, so they do not depend on the text around a passage, and the chunks of a repeated run cover it from
+    its first line to its last. Those whose hash occurs twice are compared by their bytes, and all but the first are
+    removed. A single repeated line between new neighbours stays; one line said over and over is left once.
 
     Blank lines are neither counted nor compared. Each stays or goes with the non-blank line before it, or at the top
     of a text with the first one.
@@ -68,7 +67,7 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
         return F.btrim(line, F.lit(" \t\r")) != ""
 
     # ``filled`` holds the numbers of the non-blank lines, from zero. Break i lies between its entries i and i + 1.
-    filled, hashes, rolling, cuts = F.col("filled"), F.col("hashes"), F.col("rolling"), F.col("cuts")
+    filled, hashes = F.col("filled"), F.col("hashes")
     filled_numbers = F.array_compact(F.transform("lines", lambda line, number: F.when(is_filled(line), number)))
     n_breaks = F.greatest(F.size(hashes) - 1, F.lit(0))
     rolling_hash = F.zip_with(
@@ -77,37 +76,17 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
         lambda above, below: F.shiftleft(above, 1).bitwiseOR(F.shiftrightunsigned(above, 63)).bitwiseXOR(below),
     )
 
-    def line_after_boundary(value: Column, index: Column) -> Column:
-        around = F.array(*[F.get(rolling, index + step) for step in range(-radius, radius + 1) if step])
-        return F.when(F.forall(around, lambda other: value < other), index + 1)
-
-    def chunks_between(first: Column, end: Column) -> Column:
-        # The last forced cut is left out if only one line would follow it.
-        return F.transform(
-            F.sequence(first, F.greatest(first, end - 2), F.lit(max_lines)),
-            lambda line: F.struct(
-                line.alias("line"), F.when(end - line > max_lines + 1, max_lines).otherwise(end - line).alias("size")
-            ),
-        )
-
-    def with_hash(chunk: Column) -> Column:
-        first = F.when(chunk["line"] == 0, 0).otherwise(F.get(filled, chunk["line"]))
-        end = F.coalesce(F.get(filled, chunk["line"] + chunk["size"]), F.size("lines"))
-        with_blanks = F.struct(first.alias("line"), (end - first).alias("size"))
-        chunk_hash = F.xxhash64(F.slice(hashes, chunk["line"] + 1, chunk["size"]))
-        return F.struct(with_blanks.alias("chunk"), F.when(chunk["size"] > 1, chunk_hash).alias("chunk_hash"))
+    def chunk_around_break(chunk_hash: Column, index: Column) -> Column:
+        first = F.when(index == 0, 0).otherwise(F.get(filled, index))
+        end = F.coalesce(F.get(filled, index + 2), F.size("lines"))
+        return F.struct(first.alias("line"), (end - first).alias("size"), chunk_hash.alias("chunk_hash"))
 
-    inner_cuts = F.array_compact(F.transform(rolling, line_after_boundary))
-    all_chunks = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(hashes)), chunks_between)
     chunks = (
         source.where(doc_id.isNotNull() & text.contains("\n"))
         .select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
         .withColumn("filled", filled_numbers)
         .withColumn("hashes", F.transform(filled, lambda number: F.xxhash64(F.get("lines", number))))
-        .withColumn("rolling", rolling_hash)
-        .withColumn("cuts", inner_cuts)
-        .select("doc_id", "text_hash", F.inline(F.transform(F.flatten(all_chunks), with_hash)))
-        .dropna(subset="chunk_hash")
+        .select("doc_id", "text_hash", F.inline(F.transform(rolling_hash, chunk_around_break)))
         .checkpoint()
     )
     # Storing the aggregate gives the join a plain shuffle on both sides, which Spark can split at a hot chunk.
@@ -115,38 +94,35 @@ def remove_repeated_line_chunks(documents: DataFrame, radius: int = 1, max_lines
     suspects = (
         chunks.join(repeated_hashes, "chunk_hash", "left_semi")
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("chunk").alias("chunks"))
+        .agg(F.collect_set(F.struct("line", "size")).alias("chunks"))
         .checkpoint()
     )
 
+    def chunk_with_content(lines: Column, chunk: Column) -> Column:
+        compared = F.filter(F.slice(lines, chunk["line"] + 1, chunk["size"]), is_filled)
+        return F.struct(chunk.alias("chunk"), F.array_join(compared, "\n").alias("content"))
+
     # Suspects are grouped by their bytes, so chunks whose hashes merely collide are each a first occurrence.
     same_document = doc_id.eqNullSafe(F.col("found.doc_id")) & (F.xxhash64(text) == F.col("found.text_hash"))
     with_content = F.transform(
         F.array(F.split(text, "\n")),
-        lambda lines: F.transform(
-            "found.chunks",
-            lambda chunk: F.struct(
-                chunk.alias("chunk"),
-                F.concat_ws("\n", F.filter(F.slice(lines, chunk["line"] + 1, chunk["size"]), is_filled)).alias(
-                    "content"
-                ),
-            ),
-        ),
+        lambda lines: F.transform("found.chunks", lambda chunk: chunk_with_content(lines, chunk)),
     )[0]
     first_occurrences = (
         source.join(suspects.alias("found"), same_document)
         .select("found.doc_id", "found.text_hash", F.inline(with_content))
         .groupBy("content")
         .agg(F.min(F.struct("doc_id", "text_hash", "chunk")).alias("first"))
-        .groupBy("first.doc_id", "first.text_hash")
-        .agg(F.collect_list("first.chunk").alias("first_chunks"))
+        .select("first.*")
     )
-    suspect_lines, first_lines = (
-        F.flatten(F.transform(name, lambda chunk: F.sequence(chunk["line"], chunk["line"] + chunk["size"] - 1)))
-        for name in ("chunks", "first_chunks")
-    )
-    removals = suspects.join(first_occurrences, ["doc_id", "text_hash"], "left").select(
-        "doc_id", "text_hash", F.array_except(suspect_lines, F.coalesce(first_lines, F.array())).alias("removed")
+    # A line lies in up to two chunks, and goes if either of them is a repeat.
+    chunk_lines = F.sequence("chunk.line", F.col("chunk.line") + F.col("chunk.size") - 1)
+    removals = (
+        suspects.select("doc_id", "text_hash", F.explode("chunks").alias("chunk"))
+        .join(first_occurrences, ["doc_id", "text_hash", "chunk"], "left_anti")
+        .select("doc_id", "text_hash", F.explode(chunk_lines).alias("line"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set("line").alias("removed"))
     )
 
     def remaining_text(lines: Column) -> Column:

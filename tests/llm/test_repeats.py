@@ -43,10 +43,38 @@ def test_a_pasted_passage_is_removed_wherever_it_is_shifted_to(make_documents):
     for shift in range(1, 8):
         left = cleaned[shift].text.split("\n")
         assert left == [line for line in texts[shift].split("\n") if line in left or line not in passage]
-        assert not set(left) & set(passage[8:-8])
+        assert not set(left) & set(passage)
         assert (cleaned[shift].n_lines, cleaned[shift].n_removed_lines) == (63 + shift, 63 + shift - len(left))
 
 
+def test_short_passages_are_removed_to_their_edges_and_single_lines_stay(make_documents):
+    texts, expected = {}, {}
+    for case in range(60):
+        passage, gap = numbered(f"shared {case} ", 1 + case % 6), "\n" * (1 + case // 30)
+        before, after = numbered(f"before {case} ", case % 4), numbered(f"after {case} ", case % 5)
+        texts[case] = expected[case] = gap.join([f"head {case}", *passage, f"tail {case}"])
+        texts[100 + case] = "".join(line + gap for line in [*before, *passage, *after]) + f"end {case}"
+        left = [*before, *(passage if len(passage) == 1 else []), *after, f"end {case}"]
+        expected[100 + case] = gap.join(left)
+    cleaned = remove_repeated_line_chunks(make_documents(texts.items()))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_repeated_line_runs_equal_brute_force(make_documents):
+    rng, seen, expected = random.Random(0), set(), {}
+    texts = {doc_id: "\n".join(rng.choices(numbered("line ", 20), k=rng.randrange(1, 15))) for doc_id in range(80)}
+    for doc_id, text in texts.items():
+        lines, removed = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 2, len(lines) + 1):
+                if tuple(lines[start:end]) in seen:
+                    removed.update(range(start, end))
+                seen.add(tuple(lines[start:end]))
+        expected[doc_id] = "\n".join(line for place, line in enumerate(lines) if place not in removed)
+    cleaned = remove_repeated_line_chunks(make_documents(texts.items()))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_blank_lines_hide_no_copy_and_go_with_the_line_before_them(make_documents):
     paragraphs = numbered("paragraph ", 40)
     spaced = "\n" + "\n\n".join(paragraphs) + "\n\n"
@@ -65,7 +93,7 @@ def test_line_chunks_of_odd_rows(make_documents):
     )
     rows = cleaned.collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(
-        [*unchanged, (2, ""), (10, ""), (13, "echo\n" * 15 + "echo")]
+        [*unchanged, (2, ""), (10, ""), (13, "echo")]
     )
     assert {row.n_lines for row in rows if row.doc_id == 3} == {0}
     assert {(row["a.b"], row.lines, row.found) for row in rows} == {("extra",) * 3}
