@@ -60,29 +60,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_language_model(
-    documents: DataFrame, max_passages: int = 4000, passage_chars: int = 600, max_languages: int = 200, epochs: int = 2
+    documents: DataFrame, max_passages: int = 4000, passage_chars: int = 600, epochs: int = 2
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample, by AdaGrad on the conditional likelihood.
 
     The sample is at most ``max_passages`` passages of ``passage_chars`` characters, from anywhere in their documents,
-    shared equally by the ``max_languages`` most frequent languages. It does not depend on how rows are partitioned,
+    shared equally by all languages, each of which gets at least one. It does not depend on how rows are partitioned,
     and copies of a text count once. Rows without a language or a letter teach nothing; with no other rows, the model
     has no languages.
+
+    Raises ``ValueError`` if there are more languages than passages. The weights take up to 0.5 MB per language, and
+    training holds several arrays of their size on the driver.
     """
     text = F.col("text").cast("string")
+    draw = F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 40)) / (1 << 40)
     labelled = documents.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"), text.alias("text"), F.xxhash64("doc_id", text).alias("draw")
+        F.col("lang").cast("string"), text.alias("text"), draw.alias("draw")
     )
-    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    per_language = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("lowest_draw"))
+    counts = per_language.orderBy("lang").take(max_passages + 1)
+    if len(counts) > max_passages:
+        raise ValueError(f"more than {max_passages} languages, and each needs a passage: raise max_passages")
     if not counts:
         return LanguageModel([], np.empty(0, np.uint64), np.empty((0, 0)), np.empty((0, 0)))
 
-    quota = max(1, max_passages // len(counts))
-    shares = F.map_from_arrays(F.lit(list(counts)), F.lit([2 * quota / rows for rows in counts.values()]))
+    languages, quota = [row.lang for row in counts], max_passages // len(counts)
+    # A language's lowest draw always passes, so chance cannot leave it without a passage.
+    shares = F.map_from_arrays(F.lit(languages), F.lit([max(2 * quota / row.rows, row.lowest_draw) for row in counts]))
     offset = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars, F.lit(1)))
+    anywhere = F.substring("text", offset + 1, passage_chars)
+    from_first_letter = F.substring("text", F.char_length(F.regexp_extract("text", r"^\P{L}*", 0)) + 1, passage_chars)
     sample = (
-        labelled.where(F.pmod("draw", F.lit(1 << 40)) / (1 << 40) < F.try_element_at(shares, "lang"))
-        .select("lang", F.substring("text", offset + 1, passage_chars).alias("passage"))
+        labelled.where(F.col("draw") <= F.try_element_at(shares, "lang"))
+        .select("lang", F.when(anywhere.rlike(r"\p{L}"), anywhere).otherwise(from_first_letter).alias("passage"))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"))))
         .where(F.col("rank") <= quota)
@@ -90,7 +100,6 @@ def fit_language_model(
         .sort_by([("rank", "ascending"), ("lang", "ascending")])
     )
 
-    languages = sorted(counts)
     words = split_words(fold_case_and_symbols(sample["passage"].combine_chunks()), LETTERS)
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()[words.owners()]
     vocabulary, frequency = np.unique(words.hashes(), return_counts=True)

@@ -85,3 +85,25 @@ def test_no_language_or_only_one_to_learn(make_documents, lang, expected):
     table = make_documents([(1, "word"), (2, None)]).withColumn("lang", F.lit(lang).cast("string"))
     rows = identify_languages(table, fit_language_model(table)).collect()
     assert [row.lang_pred for row in rows] == [expected, "und"]
+
+
+def test_the_rarest_of_hundreds_of_languages_is_learned(spark):
+    # The languages are made up for the test: each has one word, which is also its name.
+    names = ["".join(letters) for letters in product("abcdef", repeat=3)]
+    rows = [(doc_id, f"{name} " * 20, name) for doc_id, name in enumerate([*names, *names[:200]])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    model = fit_language_model(table)
+    assert model.languages == names
+    assert all(row.lang_pred == row.lang and row.score > 0.5 for row in identify_languages(table, model).collect())
+
+
+def test_every_language_gets_a_passage_with_letters_or_the_fit_is_refused(spark):
+    # The languages are made up for the test, and every other one has its words behind a long run of digits.
+    names = [letter * 3 for letter in "abcdefghijklmnopqrstuvwx"]
+    texts = {name: "1 " * 5000 * (number % 2) + f"{name} " * 20 for number, name in enumerate(names)}
+    rows = [(doc_id, texts[name], name) for doc_id, name in enumerate(names * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(table, max_passages=len(names))
+    assert all(row.lang_pred == row.lang for row in identify_languages(table, model).collect())
+    with pytest.raises(ValueError, match="raise max_passages"):
+        fit_language_model(table, max_passages=len(names) - 1)
