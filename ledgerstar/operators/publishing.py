@@ -1,8 +1,13 @@
 """Publishing Parquet tables that are checked, complete and never replaced.
 
 Parquet has no keys or constraints, and a write that is stopped leaves half a folder. So a table is written to a
-hidden draft folder, validated as written, and then renamed into place together with its quarantine. This needs a
-file system that renames a folder in one step, such as HDFS, and one writer per table.
+hidden draft folder and validated as written, and only then made visible, together with its quarantine, in one step:
+
+- A file system that renames a folder in one step, such as HDFS, gets the draft renamed into place.
+- On an object store the draft stays where it is, under ``<table>/_drafts``, and an empty marker file beside it says
+  that it is the table. Nothing is renamed. A stopped write has no marker, and the next attempt has a new draft.
+
+``read_table`` reads both kinds. There must be one writer per table.
 """
 
 import os
@@ -15,10 +20,9 @@ from operator import or_
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-
-from ledgerstar.operators.checks import count_issues
+from pyspark.sql.types import StructType
 
 # Where a table keeps its rejected rows. Readers of the table skip folders whose name starts with an underscore.
 QUARANTINE = "_quarantine/rows"
@@ -26,6 +30,13 @@ QUARANTINE = "_quarantine/rows"
 REJECTION = "rejection"
 # The environment variable that names the scratch space of a local session without a checkpoint folder.
 LOCAL_SCRATCH = "LEDGERSTAR_LOCAL_SCRATCH"
+# The session setting that chooses between "rename" and "marker". Without it, the file system's scheme decides.
+PUBLISH_BY = "spark.ledgerstar.publishBy"
+RENAMING_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "swebhdfs"}
+
+# A draft is named like a partition, so that one partitioned write can put its refused rows in a folder beside it.
+ACCEPTED_ROWS, REFUSED_ROWS = "refused=false", "refused=true"
+DRAFTS, MARKER = "_drafts", ".published"
 
 
 class Load(NamedTuple):
@@ -39,9 +50,53 @@ class LoadRefused(Exception):
     """A load broke the rules of its table, and nothing was published."""
 
 
-def publish_table(
+def publish_table(rows: DataFrame, path: str, *, by_rename: bool = False, **rules: object) -> DataFrame:
+    """Store ``rows`` as a new table at ``path``, all or nothing, and return the table as stored.
+
+    The load is refused unless it keeps the ``rules``, which are those of ``write_checked``. A table for readers that
+    know nothing of markers can be published ``by_rename`` on any file system.
+    """
+    with publication(rows.sparkSession, path, by_rename) as draft:
+        write_checked(rows, draft, **rules)
+    table = read_table(rows.sparkSession, path, rows.schema)
+    return table.select(*[f"`{name}`" for name in rows.columns if not (rules.get("judged") and name == REJECTION)])
+
+
+@contextmanager
+def publication(spark: SparkSession, path: str, by_rename: bool = False) -> Iterator[str]:
+    """A new draft folder, whose files become visible at ``path`` if the block ends well, and are removed if not."""
+    if is_published(spark, path):
+        raise FileExistsError(f"{path} is already published")
+    file_system, target = _locate(spark, path)
+    usual = "rename" if file_system.getUri().getScheme() in RENAMING_SCHEMES else "marker"
+    method = "rename" if by_rename else spark.conf.get(PUBLISH_BY, usual)
+    if method not in ("rename", "marker"):
+        raise ValueError(f"{PUBLISH_BY} must be 'rename' or 'marker', not {method!r}")
+    # A folder that holds the drafts of a stopped write cannot be the target of a rename.
+    by_marker = method == "marker" or file_system.exists(target)
+
+    name = uuid.uuid4().hex
+    hidden_path = f"{path}/{DRAFTS}/{name}" if by_marker else f"{target.getParent().toString()}/_draft-{name}"
+    (_, hidden), (_, draft) = _locate(spark, hidden_path), _locate(spark, f"{hidden_path}/{ACCEPTED_ROWS}")
+    is_kept = False
+    try:
+        yield f"{hidden_path}/{ACCEPTED_ROWS}"
+        file_system.mkdirs(draft)
+        if is_published(spark, path):
+            raise FileExistsError(f"{path} was published by another writer")
+        if by_marker:
+            is_kept = True
+            file_system.create(hidden.suffix(MARKER), False).close()
+        elif not file_system.rename(draft, target):
+            raise OSError(f"could not move {hidden_path} to {path}")
+    finally:
+        if not is_kept:
+            file_system.delete(hidden, True)
+
+
+def write_checked(
     rows: DataFrame,
-    path: str,
+    folder: str,
     *,
     key: Sequence[str] = (),
     required: Sequence[str] = (),
@@ -50,67 +105,77 @@ def publish_table(
     judged: bool = False,
     partition_by: str | None = None,
     strict: bool = False,
-) -> DataFrame:
-    """Store ``rows`` as a new table at ``path``, all or nothing, and return the table as stored.
+) -> None:
+    """Write ``rows`` to a new ``folder`` that no reader looks at yet, and raise ``LoadRefused`` if they break a rule.
 
     The load is refused if a ``key`` is repeated, a key or ``required`` column is null, or one of the named
-    ``checks`` is false for a row; as in SQL, a check that is null passes. The ``rejected`` rows, which may be a
-    function of the written table, are stored in its quarantine. With ``strict``, a single one refuses the load.
+    ``checks`` is false for a row; as in SQL, a check that is null passes. Nulls and checks are counted while the rows
+    are written, so only the key is read back. The ``rejected`` rows, which may be a function of the written table, are
+    stored in its quarantine. With ``strict``, a single one refuses the load.
 
-    Rows that are costly to compute can come ``judged`` instead, each with its own ``REJECTION``. One write then parts
-    the table from its quarantine, and leaves that column in the table's files, all null.
+    Rows that are costly to compute can come ``judged`` instead, each with its own ``REJECTION``. One write into the
+    draft of a ``publication`` then parts the table from its quarantine, and leaves that column in the files, all null.
     """
-    spark = rows.sparkSession
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(f"{path} is already published")
-
+    spark, observation = rows.sparkSession, Observation()
     violations = {f"not_{name}": ~check for name, check in (checks or {}).items()}
     if key or required:
         violations["null_rows"] = reduce(or_, map(F.isnull, dict.fromkeys([*key, *required])))
-
-    hidden_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    draft_path = f"{hidden_path}/refused=false"
-    (_, hidden_folder), (_, draft) = _locate(spark, hidden_path), _locate(spark, draft_path)
-    try:
-        if judged:
-            rows.withColumn("refused", F.isnotnull(REJECTION)).write.parquet(hidden_path, partitionBy="refused")
-            refused = rows.limit(0)
-            if is_published(spark, f"{hidden_path}/refused=true"):
-                refused = spark.read.schema(rows.schema).parquet(f"{hidden_path}/refused=true")
-            rejected = refused.select(f"{REJECTION}.*")
-        else:
-            rows.write.parquet(draft_path, partitionBy=partition_by)
-        # A partitioned write of no rows leaves no file that would tell a reader the columns.
-        if not file_system.exists(draft) or partition_by and not any(partition_values(spark, draft_path, partition_by)):
-            rows.limit(0).write.mode("append").parquet(draft_path)
-
-        written = spark.read.schema(rows.schema).parquet(draft_path)
-        if violations:
-            counts = count_issues(written, key, violations).first()
-            names = ["duplicate_keys", *violations] if key else violations
-            broken = {name: counts[name] for name in names if counts[name]}
-            if broken:
-                raise LoadRefused(f"{path} breaks its constraints: {broken}")
-        if rejected is not None:
-            rejected = rejected if isinstance(rejected, DataFrame) else rejected(written)
-            rejected.write.parquet(f"{draft_path}/{QUARANTINE}")
-            if strict:
-                quarantine = spark.read.schema(rejected.schema).parquet(f"{draft_path}/{QUARANTINE}")
-                if reasons := dict(quarantine.groupBy("reason").count().collect()):
-                    raise LoadRefused(f"{path} has rejected rows: {reasons}")
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            raise OSError(f"could not move {draft_path} to {path}")
-    finally:
-        file_system.delete(hidden_folder, True)
-    table = spark.read.schema(rows.schema).parquet(path)
-    return table.select(*[f"`{column}`" for column in rows.columns if not (judged and column == REJECTION)])
+    is_accepted = F.isnull(REJECTION) if judged else F.lit(True)
+    counts = [F.count_if(is_accepted & violated).alias(name) for name, violated in violations.items()]
+    watched = rows.observe(observation, *counts) if counts else rows
+
+    if judged:
+        both = folder.removesuffix(f"/{ACCEPTED_ROWS}")
+        watched.withColumn("refused", ~is_accepted).write.parquet(both, partitionBy="refused")
+        refused = rows.limit(0)
+        if _exists(spark, f"{both}/{REFUSED_ROWS}"):
+            refused = spark.read.schema(rows.schema).parquet(f"{both}/{REFUSED_ROWS}")
+        rejected = refused.select(f"{REJECTION}.*")
+    else:
+        watched.write.parquet(folder, partitionBy=partition_by)
+    # A partitioned write of no rows leaves no file that would tell a reader the columns.
+    if not _exists(spark, folder) or partition_by and not any(partition_values(spark, folder, partition_by)):
+        rows.limit(0).write.mode("append").parquet(folder)
+
+    broken = {name: count for name, count in observation.get.items() if count} if counts else {}
+    if key or callable(rejected):
+        written = spark.read.schema(rows.schema).parquet(folder)
+    if key and (repeated := written.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").count()):
+        broken["duplicate_keys"] = repeated
+    if broken:
+        raise LoadRefused(f"{folder} breaks its constraints: {broken}")
+    if rejected is not None:
+        rejected = rejected if isinstance(rejected, DataFrame) else rejected(written)
+        rejected.write.parquet(f"{folder}/{QUARANTINE}")
+        if strict:
+            quarantine = spark.read.schema(rejected.schema).parquet(f"{folder}/{QUARANTINE}")
+            if reasons := dict(quarantine.groupBy("reason").count().collect()):
+                raise LoadRefused(f"{folder} has rejected rows: {reasons}")
+
+
+def table_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the files of the table at ``path``. Raises if only a stopped write is there."""
+    if not _exists(spark, f"{path}/{DRAFTS}"):
+        return path
+    if not (draft := _marked_draft(spark, path)):
+        raise FileNotFoundError(f"{path} is not published")
+    return f"{path}/{DRAFTS}/{draft}/{ACCEPTED_ROWS}"
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The rows of a published table, however it was published."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(table_folder(spark, path))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows that a published table has turned away, or None if it keeps no quarantine."""
+    folder = f"{table_folder(spark, path)}/{QUARANTINE}"
+    return spark.read.parquet(folder) if _exists(spark, folder) else None
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a finished table is at ``path``. Unfinished ones only ever exist as drafts."""
-    file_system, table = _locate(spark, path)
-    return file_system.exists(table)
+    return _exists(spark, path) and (not _exists(spark, f"{path}/{DRAFTS}") or bool(_marked_draft(spark, path)))
 
 
 def next_batch(spark: SparkSession, path: str) -> int:
@@ -118,6 +183,12 @@ def next_batch(spark: SparkSession, path: str) -> int:
     return max(map(int, partition_values(spark, path, "batch")), default=-1) + 1
 
 
+def published_batches(spark: SparkSession, path: str) -> Iterator[int]:
+    """The numbers of the finished batches of such a table, from the latest back."""
+    numbers = sorted(map(int, partition_values(spark, path, "batch")), reverse=True)
+    return (number for number in numbers if is_published(spark, f"{path}/batch={number}"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside ``spark.checkpoint.dir`` that lasts until the application ends.
 
@@ -135,6 +206,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return file_system.makeQualified(folder).toString()
 
 
+def stored(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
+    """Write ``rows`` to a new place in a scratch ``folder`` and read them back, for a step that needs them twice.
+
+    Unlike a checkpoint, the result is columnar and has a size, by which Spark decides whether to broadcast it.
+    """
+    path = f"{folder or scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme that Spark takes it to have, so that code in a task opens the same file system."""
     file_system, location = _locate(spark, path)
@@ -155,10 +236,23 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 def partition_values(spark: SparkSession, path: str, column: str) -> Iterator[str]:
     """The values of ``column`` that have a partition folder directly in ``path``, as text."""
+    return (name.removeprefix(f"{column}=") for name in _names_in(spark, path) if name.startswith(f"{column}="))
+
+
+def _marked_draft(spark: SparkSession, path: str) -> str | None:
+    markers = (name for name in _names_in(spark, f"{path}/{DRAFTS}") if name.endswith(MARKER))
+    return min((name.removesuffix(MARKER) for name in markers), default=None)
+
+
+def _names_in(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, folder = _locate(spark, path)
     entries = file_system.listStatus(folder) if file_system.exists(folder) else []
-    names = (entry.getPath().getName() for entry in entries)
-    return (name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    return (entry.getPath().getName() for entry in entries)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
