@@ -4,11 +4,24 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from ledgerstar.llm import chat, decontamination, language, near_duplicates, packing, quality, repeats, warc
+from ledgerstar.llm import (
+    alignment,
+    chat,
+    decontamination,
+    language,
+    manifest,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    toxicity,
+    warc,
+)
 
 JOBS = [
     language.document_languages,
     quality.document_quality,
+    toxicity.document_toxicity,
     repeats.documents_without_repeated_lines,
     repeats.document_repeat_digests,
     near_duplicates.document_simhash_groups,
@@ -17,6 +30,8 @@ JOBS = [
     chat.formatted_conversations,
     warc.archived_pages,
     packing.packed_document_pieces,
+    manifest.verified_documents,
+    alignment.document_alignments,
 ]
 
 
