@@ -5,11 +5,14 @@ many-to-many join without producing them.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import cell_text, period_number
+from ledgerstar.operators.publishing import stored
 
 SOUND_STATUSES = ["PASS", "INFO", "MATCH", "LOADED"]
 
@@ -102,15 +105,43 @@ def compare_rows(source: DataFrame, target: DataFrame, weight: Column | int = 1)
     columns = target.columns
     source = source.select(*columns, F.lit(weight).alias("source_rows"), F.lit(0).alias("target_rows"))
     target = target.select(*columns, F.lit(0).alias("source_rows"), F.lit(1).alias("target_rows"))
-    copies = (
-        source.unionByName(target)
-        .groupBy(*columns)
-        .agg(F.sum("source_rows").alias("source_rows"), F.sum("target_rows").alias("target_rows"))
+    return _count_copies(source.unionByName(target), columns)
+
+
+def compare_by_digest(source: DataFrame, target: DataFrame, by: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """``compare_rows`` for large tables that are mostly equal: rows are compared only in groups whose digests differ.
+
+    A group's digest is its number of rows and the sum of their 64-bit hashes, which no order of rows changes and each
+    task can add to. So equal tables shuffle one small row per group and task. A group whose digests agree comes back
+    as a single row, with its ``by`` columns and counts. A difference escapes with a chance of about one in 2**64.
+    """
+    columns, sign = target.columns, F.col("source_rows") - F.col("target_rows")
+    source = source.select(*columns, F.lit(weight).cast("bigint").alias("source_rows"), F.lit(0).alias("target_rows"))
+    both = source.unionByName(target.select(*columns, F.lit(0).alias("source_rows"), F.lit(1).alias("target_rows")))
+
+    # The hash skips nulls, so it is also told where they are. A sum that overflows is null, and counts as a difference.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    halves = [F.shiftright(row_hash, 32), F.shiftright(F.shiftleft(row_hash, 32), 32)]
+    cancels = [F.try_sum(F.coalesce(F.try_multiply(sign, part), F.lit(1))).eqNullSafe(0) for part in [F.lit(1), *halves]]
+    groups = stored(
+        both.groupBy(F.struct(*by).alias("group")).agg(
+            F.sum("source_rows").alias("source_rows"),
+            F.sum("target_rows").alias("target_rows"),
+            reduce(and_, cancels).alias("agrees"),
+        )
     )
+    no_rows = dict.fromkeys(["only_in_source", "only_in_target"], F.lit(0).cast("bigint"))
+    equal = groups.where("agrees").select("group.*", "source_rows", "target_rows").withColumns(no_rows)
+    differing = stored(groups.where("NOT agrees").select(F.col("group").alias("_differing")))
+    suspects = both.limit(0) if differing.isEmpty() else both.join(differing, F.struct(*by) == F.col("_differing"), "semi")
+    return _count_copies(suspects, columns).unionByName(equal, allowMissingColumns=True)
+
+
+def _count_copies(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    sums = [F.sum(side).alias(side) for side in ("source_rows", "target_rows")]
     shared = F.least("source_rows", "target_rows")
-    return copies.withColumns(
-        {"only_in_source": F.col("source_rows") - shared, "only_in_target": F.col("target_rows") - shared}
-    )
+    surplus = {"only_in_source": F.col("source_rows") - shared, "only_in_target": F.col("target_rows") - shared}
+    return both.groupBy(*columns).agg(*sums).withColumns(surplus)
 
 
 def check_report(

@@ -1,18 +1,24 @@
 from collections import Counter
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.checks import ChecksFailed, check_report, compare_rows, require_pass
+from ledgerstar.operators.checks import ChecksFailed, check_report, compare_by_digest, compare_rows, require_pass
 from ledgerstar.operators.publishing import (
+    PUBLISH_BY,
     QUARANTINE,
     LoadRefused,
     is_published,
     next_batch,
     publish_table,
+    published_batches,
+    read_quarantine,
+    read_table,
     scratch_folder,
 )
 
@@ -27,6 +33,56 @@ def test_comparison_is_the_bag_difference_in_both_directions(spark, source, targ
     assert +Counter({row[:2]: row.only_in_target for row in compared}) == Counter(target) - Counter(source)
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(BAGS, BAGS, BAGS)
+def test_comparison_by_digest_finds_the_same_differences(spark, shared, source, target):
+    source, target = shared + source[:2], shared[::-1] + target[:1]
+    tables = (spark.createDataFrame(rows, "text string, n int") for rows in (source, target))
+    compared = compare_by_digest(*tables, ["text"]).collect()
+    assert +Counter({row[:2]: row.only_in_source for row in compared}) == Counter(source) - Counter(target)
+    assert +Counter({row[:2]: row.only_in_target for row in compared}) == Counter(target) - Counter(source)
+    assert [sum(row[side] for row in compared) for side in ("source_rows", "target_rows")] == [len(source), len(target)]
+
+
+def test_equal_groups_are_settled_by_digest_and_the_least_change_or_a_moved_null_is_still_found(spark, capsys):
+    rows = spark.range(1000).selectExpr("id % 10 day", "id", "if(id = 3, null, 1.0000) a", "if(id = 3, 1.0000, null) b")
+    equal = compare_by_digest(rows.withColumn("copies", F.lit(2)), rows.union(rows), ["day"], F.col("copies"))
+    assert sorted(equal.select("day", "source_rows", "only_in_source").collect()) == [(day, 200, 0) for day in range(10)]
+    equal.explain()
+    assert "Range" not in capsys.readouterr().out
+
+    nudged = F.when(F.col("id") == 7, F.col("a") + Decimal("0.0001")).otherwise(1)
+    compared = compare_by_digest(rows, rows.withColumns({"a": nudged, "b": F.lit(None)}), ["day"]).collect()
+    assert sorted(row.id for row in compared if row.only_in_target) == [3, 7]
+    assert {row.day for row in compared if row.id is not None} == {3, 7}
+
+
+def test_nulls_and_checks_are_counted_during_the_write_and_only_the_key_is_read_back(spark, tmp_path, monkeypatch):
+    rows, rules = spark.range(9).withColumn("amount", F.col("id") - 2), {"checks": {"positive": F.col("amount") > 0}}
+    monkeypatch.setattr(DataFrameReader, "parquet", None)
+    with pytest.raises(LoadRefused, match="'not_positive': 3"):
+        publish_table(rows, f"{tmp_path}/t", required=["amount"], **rules)
+
+
+def test_marker_publishes_without_a_rename_and_a_stopped_write_stays_invisible(spark, tmp_path):
+    session, path = spark.newSession(), f"{tmp_path}/t/batch=0"
+    session.conf.set(PUBLISH_BY, "marker")
+    # This is what a writer leaves behind that is killed before it can set its marker or clean up.
+    session.range(7).write.parquet(f"{path}/_drafts/killed/refused=false")
+    with pytest.raises(LoadRefused):
+        publish_table(session.range(2).union(session.range(2)), path, key=["id"])
+    assert not is_published(session, path) and not list(published_batches(session, f"{tmp_path}/t"))
+    with pytest.raises(FileNotFoundError):
+        read_table(session, path)
+
+    written = publish_table(session.range(2), path, rejected=session.range(5).withColumn("reason", F.lit("ODD")))
+    assert all("/batch=0/_drafts/" in file for file in written.inputFiles())
+    assert (read_table(spark, path).count(), read_quarantine(spark, path).count()) == (2, 5)
+    assert list(published_batches(spark, f"{tmp_path}/t")) == [0] and (tmp_path / "t/batch=0/_drafts/killed").exists()
+    with pytest.raises(FileExistsError):
+        publish_table(spark.range(9), path)
+
+
 def test_report_judges_counts_against_their_expectation(spark):
     schema = "size int, clean int, dirty int, full int, unknown int, note int"
     counts = spark.createDataFrame([(3, 0, 2, 3, None, 9)], schema)
