@@ -21,12 +21,15 @@ from ledgerstar.plans import (
     bank_audits,
     fact_checks,
     facts,
+    loads,
     measures,
+    pages_from_downloads,
     prices,
     reports,
     series_audits,
     staging,
     staging_checks,
+    value_checks,
     warehouse,
 )
 from ledgerstar.sources import workbooks
@@ -41,8 +44,11 @@ MODULES = [
     facts,
     fact_checks,
     warehouse,
+    loads,
     measures,
+    value_checks,
     reports,
+    pages_from_downloads,
     analysis,
     prices,
     deliveries,
@@ -82,6 +88,10 @@ JOB_OPTIONS = {
         "help": "a TOML file that names the national series, with lines like rates.mm_target = 'ID'",
     },
     "cutoff": {"type": _instant, "help": "rows loaded before this time form the earlier snapshot"},
+    "cutoffs": {"type": _instant, "nargs": "*", "metavar": "TIME", "help": "the times at which one load ends"},
+    "cases": {"metavar": "TABLE", "help": "a Parquet table of measures, selections and the figures to expect"},
+    "rows_per_bucket": {"type": int, "help": "about how many rows go into one file"},
+    "table": {"help": "the bank fact to read"},
     "count": {"type": int, "help": "how many to list"},
     "groups": {"type": int, "help": "how many peer groups to learn"},
     "files_per_batch": {"type": int, "help": "the most input files in one micro-batch"},

@@ -45,6 +45,13 @@ NATIONAL_SERIES_IDS = {
     "cpi_quarterly": {"index_all": "A2325846C", "qoq_all": "A2325850V"},
 }
 
+# The series that the report pages show when the model is built straight from the downloads.
+REPORT_SERIES_IDS = {
+    "rates": {"mm_target": "Z680012345B", "mm_interbank": "Z680060616C", "mm_bill_3m": "Z680108887D"},
+    "cpi_monthly": {"index_all": "Z737937545F", "yoy_all": "Z738371984Q", "mom_all": "Z738806423C"},
+    "cpi_quarterly": {"index_all": "Z776554345H", "qoq_all": "Z776699158L"},
+}
+
 # Typed columns of the model, each with the raw column that it is read from.
 MONTHLY_AMOUNTS = {
     "assets_million": "assets",

@@ -1,46 +1,73 @@
-"""The current facts of a warehouse: the tables as first built, overlaid with the dates that later loads have revised.
-
-No published table is ever changed. A load writes each date that it touches anew, whole, into a *revision*, and then
-adopts that revision by publishing a small index that says which revision holds each date. So a reader opens exactly
-one folder per date however many loads there have been, and sees all of a load or none of it::
-
-    mart/<fact>/report_date=...                             as first built
-    mart/revisions/batch=<n>/fact=<fact>/report_date=...    dates written anew by load n
-    mart/adopted/batch=<n>                                  the index after load n; the highest is current
+"""The current tables of a warehouse: those first built, overlaid with what later loads have added and revised.
+
+No published table is ever changed. A load writes its staged rows, and each date of a fact or history that it touches,
+whole, into a *revision*. It then adopts that revision by publishing a small index that says which revisions hold each
+table and date. So a reader opens one folder per date however many loads there have been, and sees all of a load, in
+staging and facts alike, or none of it::
+
+    staging/<table>, mart/<table>/report_date=...            as first built
+    mart/revisions/batch=<n>/staging=<table>                 rows staged by load n
+    mart/revisions/batch=<n>/fact=<table>/report_date=...    dates written anew by load n
+    mart/adopted/batch=<n>                                   the index after load n; the highest is current
+    mart/by_bank/<fact>-<n>                                  a copy bucketed by bank, if load n was the last to revise it
 """
 
+import hashlib
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.layout import FACT_COLUMNS, LOAD_STAMPS, MODEL_KEYS
-from ledgerstar.operators.publishing import is_published, next_batch, partition_values, publish_table
-
+from ledgerstar.operators.publishing import (
+    REJECTION,
+    full_uri,
+    is_published,
+    next_batch,
+    partition_values,
+    publication,
+    publish_table,
+    published_batches,
+    read_table,
+    table_folder,
+    write_checked,
+)
+
+# A staging table has a row without a date for each batch that is part of it.
 INDEX = "fact string, report_date date, batch int"
 # The batch of rows that no load has revised.
 FIRST_BUILD = -1
 
 
 class Mart:
-    """One consistent view of the stored facts, as of its creation, together with whatever it has revised since."""
+    """One consistent view of the stored tables, as of its creation, together with whatever it has revised since."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark, self.warehouse = spark, warehouse
         self.revisions, self.adopted = f"{warehouse}/mart/revisions", f"{warehouse}/mart/adopted"
-        latest = next_batch(spark, self.adopted) - 1
-        # The index has a row per fact and period end at most, and valid dates have fewer than 100,000 of those.
-        index = spark.read.schema(INDEX).parquet(f"{self.adopted}/batch={latest}").collect() if latest >= 0 else []
-        self.adopted_batches = {(fact, day): batch for fact, day, batch in index}
-        self.batch_of = dict(self.adopted_batches)
+        latest = next(published_batches(spark, self.adopted), FIRST_BUILD)
+        # The index has a row per load and per period end of a table, and valid dates have fewer than 100,000 of those.
+        index = read_table(spark, f"{self.adopted}/batch={latest}", INDEX).collect() if latest >= 0 else []
+        self.batch_of = {(name, day): batch for name, day, batch in index if day}
+        self.staged_batches = {}
+        for name, _, batch in sorted(row for row in index if not row.report_date):
+            self.staged_batches.setdefault(name, []).append(batch)
+        self.adopted_index = self._index()
         # The revision that this view writes, if it writes any. One that a stopped load left behind is passed over.
-        self.batch = max(next_batch(spark, self.revisions), latest + 1)
+        self.batch = max(next_batch(spark, self.revisions), next_batch(spark, self.adopted))
 
     def fact(self, name: str, with_lineage: bool = False) -> DataFrame:
         """The current rows of a fact. ``with_lineage`` adds their ``batch`` and, for a bank fact, the load stamps."""
-        revised = {day: batch for (fact, day), batch in self.batch_of.copy().items() if fact == name}
-        rows = self.spark.read.parquet(f"{self.warehouse}/mart/{name}").withColumn("batch", F.lit(FIRST_BUILD))
+        rows = self.overlay(name, read_table(self.spark, f"{self.warehouse}/mart/{name}"))
+        lineage = [column for column in [*LOAD_STAMPS, "batch"] if with_lineage and column in rows.columns]
+        return rows.select(*FACT_COLUMNS[name], *lineage)
+
+    def overlay(self, name: str, first_built: DataFrame) -> DataFrame:
+        """A table as it was first built, with every revised date replaced, and the ``batch`` that each row is from."""
+        revised = {day: batch for (table, day), batch in self.batch_of.copy().items() if table == name}
+        rows = first_built.withColumn("batch", F.lit(FIRST_BUILD))
         if revised:
             rows = rows.where(~F.col("report_date").isin(list(revised)))
         folders = [
@@ -49,37 +76,72 @@ class Mart:
             if batch is not None
         ]
         if folders:
-            newer = self.spark.read.option("basePath", self.revisions).parquet(*folders)
+            newer = self.spark.read.option("basePath", self.revisions).parquet(*folders).drop("fact")
             rows = rows.unionByName(newer, allowMissingColumns=True)
-        lineage = [column for column in [*LOAD_STAMPS, "batch"] if with_lineage and column in rows.columns]
-        return rows.withColumn("report_date", F.col("report_date").cast("date")).select(*FACT_COLUMNS[name], *lineage)
+        return rows.withColumn("report_date", F.col("report_date").cast("date"))
 
-    def versions(self, name: str) -> DataFrame:
-        """The current and the original versions of the rows of a bank fact, with their load stamps.
+    def fact_by_bank(self, name: str) -> DataFrame:
+        """The current rows of a bank fact, from its bucketed copy if that is up to date.
 
-        These are the staged rows, or without staging the fact as first built, and the rows of the revised dates.
+        A window or join by ``bank_code`` then needs no shuffle. Spark knows buckets only through its catalog, so the
+        copy is entered there as an external table.
         """
-        staging_path = f"{self.warehouse}/staging/{name.replace('fact_', 'stage_')}"
-        first_path = staging_path if is_published(self.spark, staging_path) else f"{self.warehouse}/mart/{name}"
-        rows = self.spark.read.parquet(first_path).select(*FACT_COLUMNS[name], *LOAD_STAMPS)
-        if not any(fact == name for fact, _ in self.batch_of):
-            return rows
-        return rows.unionByName(self.fact(name, with_lineage=True).where(F.col("batch") > FIRST_BUILD).drop("batch"))
+        if not is_published(self.spark, path := self._by_bank_path(name)):
+            return self.fact(name)
+        folder = table_folder(self.spark, path)
+        (buckets,) = partition_values(self.spark, folder, "buckets")
+        files = full_uri(self.spark, f"{folder}/buckets={buckets}")
+        columns, table = self.spark.read.parquet(files).schema.toDDL(), _catalog_name(files)
+        location = files.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY (bank_code) "
+            f"SORTED BY (bank_code, report_date) INTO {int(buckets)} BUCKETS LOCATION '{location}'"
+        )
+        return self.spark.table(table)
+
+    def store_by_bank(self, name: str, buckets: int) -> None:
+        """Store the current rows of a bank fact in ``buckets`` by bank, a file each, unless that has been done."""
+        if not is_published(self.spark, path := self._by_bank_path(name)):
+            with publication(self.spark, path) as draft:
+                # The rows of a bank are one per period end at most, so no bank can crowd its bucket.
+                writer = self.fact(name).repartition(buckets, "bank_code").write.bucketBy(buckets, "bank_code")
+                files = full_uri(self.spark, f"{draft}/buckets={buckets}")
+                writer.sortBy(*MODEL_KEYS[name]).saveAsTable(_catalog_name(files), "parquet", path=files)
+                self.spark.sql(f"DROP TABLE {_catalog_name(files)}")
+
+    def has_staging(self, name: str) -> bool:
+        return is_published(self.spark, f"{self.warehouse}/staging/{name}")
+
+    def staged(self, name: str) -> DataFrame:
+        """The rows of a staging table from all loads so far. Each row of a bank panel stands for its ``copies``."""
+        batches, parts = self.staged_batches.get(name, [FIRST_BUILD]), []
+        if FIRST_BUILD in batches:
+            parts.append(read_table(self.spark, f"{self.warehouse}/staging/{name}").drop(REJECTION))
+            if "bank_code" in parts[0].columns and "copies" not in parts[0].columns:
+                parts[0] = parts[0].withColumn("copies", F.lit(1))
+        if later := [f"{self.revisions}/batch={batch}/staging={name}" for batch in batches if batch != FIRST_BUILD]:
+            parts.append(self.spark.read.parquet(*later))
+        return reduce(lambda first, more: first.unionByName(more, allowMissingColumns=True), parts)
 
     def model(self) -> dict[str, DataFrame]:
         """The two dimensions and the four current facts, by name."""
         return {
-            name: self.fact(name) if name in FACT_COLUMNS else self.spark.read.parquet(f"{self.warehouse}/core/{name}")
+            name: self.fact(name) if name in FACT_COLUMNS else read_table(self.spark, f"{self.warehouse}/core/{name}")
             for name in MODEL_KEYS
         }
 
+    def stage(self, name: str, rows: DataFrame, rejected: DataFrame | None = None, replace: bool = False) -> None:
+        """Add ``rows`` to a staging table, or ``replace`` it by them. Only this view sees that until it is adopted."""
+        write_checked(rows, f"{self.revisions}/batch={self.batch}/staging={name}", rejected=rejected)
+        self.staged_batches[name] = [*([] if replace else self.staged_batches.get(name, [FIRST_BUILD])), self.batch]
+
     def revise(self, name: str, dates: Iterable[date], rows: DataFrame, **rules: object) -> None:
-        """Replace everything that a fact holds on ``dates`` by ``rows``, which must pass ``publish_table``'s rules.
+        """Replace everything that a table holds on ``dates`` by ``rows``, which must pass ``write_checked``'s rules.
 
         Only this view sees the change until it is adopted.
         """
         path = f"{self.revisions}/batch={self.batch}/fact={name}"
-        publish_table(rows, path, key=MODEL_KEYS[name], partition_by="report_date", **rules)
+        write_checked(rows, path, key=MODEL_KEYS.get(name, ()), partition_by="report_date", **rules)
         # A date that is left without rows is held by no batch.
         written = set(partition_values(self.spark, path, "report_date"))
         self.batch_of.update({(name, day): self.batch if str(day) in written else None for day in dates})
@@ -89,7 +151,19 @@ class Mart:
         return [day for (fact, day), batch in self.batch_of.items() if (fact, batch) == (name, self.batch)]
 
     def adopt(self) -> None:
-        """Make all revisions of this view current, in one step. A view that has revised no date changes nothing."""
-        if self.batch_of != self.adopted_batches:
-            index = self.spark.createDataFrame([(*place, batch) for place, batch in self.batch_of.items()], INDEX)
+        """Make all revisions of this view current, in one step. A view that has revised nothing changes nothing."""
+        if self._index() != self.adopted_index:
+            index = self.spark.createDataFrame(list(self._index()), INDEX)
             publish_table(index.coalesce(1), f"{self.adopted}/batch={self.batch}")
+
+    def _by_bank_path(self, name: str) -> str:
+        revisions = [batch for (table, _), batch in self.batch_of.items() if table == name and batch is not None]
+        return f"{self.warehouse}/mart/by_bank/{name}-{max(revisions, default='first')}"
+
+    def _index(self) -> set[tuple[str, date | None, int | None]]:
+        staged = {(name, None, batch) for name, batches in self.staged_batches.items() for batch in batches}
+        return staged | {(*place, batch) for place, batch in self.batch_of.items()}
+
+
+def _catalog_name(folder: str) -> str:
+    return f"ledgerstar_{hashlib.sha256(folder.encode()).hexdigest()[:32]}"

@@ -8,6 +8,7 @@ Each job reads the model stored in ``warehouse``. Without one, it derives the fa
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -367,11 +368,11 @@ def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = No
     """Give the monthly and annual change in assets, loans and deposits, per bank and for all banks together.
 
     The all-bank rows have a null ``bank_code``. A change is against exactly one or twelve month ends earlier, and
-    null if that month is missing.
+    null if that month is missing. A warehouse that ``cluster_bank_facts`` has prepared needs no shuffle of the fact.
     """
     amounts = {metric: f"{metric}_million" for metric in ["assets", "loans", "deposits"]}
     if warehouse:
-        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
+        fact = Mart(spark, warehouse).fact_by_bank("fact_bank_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -382,16 +383,16 @@ def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = No
     # A range frame over month numbers is empty where a month is missing; lag would take an older row instead.
     history = Window.partitionBy("bank_code").orderBy("month_no")
     balances = F.struct(*amounts.values())
-    compared = (
-        fact.unionByName(all_banks, allowMissingColumns=True)
-        .withColumn("month_no", period_number("report_date", MONTH))
-        .withColumns(
-            {
-                "month_before": F.first(balances).over(history.rangeBetween(-1, -1)),
-                "year_before": F.first(balances).over(history.rangeBetween(-12, -12)),
-            }
-        )
+    earlier = {
+        "month_before": F.first(balances).over(history.rangeBetween(-1, -1)),
+        "year_before": F.first(balances).over(history.rangeBetween(-12, -12)),
+    }
+    # Banks and totals go through the window apart, because a union would make Spark forget the buckets of the fact.
+    per_bank, totals = (
+        rows.select(*BANK_KEY, *amounts.values(), period_number("report_date", MONTH).alias("month_no")).withColumns(earlier)
+        for rows in (fact, all_banks.withColumn("bank_code", F.lit(None).cast("string")))
     )
+    compared = per_bank.union(totals)
     metrics = [
         F.struct(
             F.lit(metric).alias("metric"),
@@ -419,8 +420,8 @@ def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     amounts = ["loans_million", "deposits_million"]
     if warehouse:
         mart = Mart(spark, warehouse)
-        fact = mart.fact("fact_bank_monthly")
-        ratios = mart.fact("fact_bank_quarterly")
+        fact = mart.fact_by_bank("fact_bank_monthly")
+        ratios = mart.fact_by_bank("fact_bank_quarterly")
         macro = mart.fact("fact_macro_monthly")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
@@ -447,16 +448,20 @@ def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = Non
         .where(F.col("in_macro_fact") | (F.col("measure") == "loan_to_deposit"))
         .drop("in_macro_fact")
     )
-    monthly = per_bank.unionByName(national, allowMissingColumns=True)
-    quarterly = ratios.unpivot(BANK_KEY, REPORTED_RATIOS, "measure", "value")
+    published = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")) for name in REPORTED_RATIOS]
+    series = [
+        (per_bank, MONTH),
+        (national.withColumn("bank_code", F.lit(None).cast("string")), MONTH),
+        (ratios.select(*BANK_KEY, F.inline(F.array(*published))), QUARTER),
+    ]
 
-    series = monthly.withColumn("period_no", period_number("report_date", MONTH)).unionByName(
-        quarterly.withColumns(
-            {"value": F.col("value").cast("double"), "period_no": period_number("report_date", QUARTER)}
-        )
-    )
-    previous_period = Window.partitionBy("bank_code", "measure").orderBy("period_no").rangeBetween(-1, -1)
-    compared = series.select("measure", *BANK_KEY, "value", F.first("value").over(previous_period).alias("prior_value"))
+    # Each series goes through the window apart, because a union would make Spark forget the buckets of its fact.
+    def with_prior_value(rows: DataFrame, grain: int) -> DataFrame:
+        in_order = Window.partitionBy("bank_code", "measure").orderBy(period_number("report_date", grain))
+        prior_value = F.first("value").over(in_order.rangeBetween(-1, -1))
+        return rows.select("measure", *BANK_KEY, "value", prior_value.alias("prior_value"))
+
+    compared = reduce(DataFrame.union, [with_prior_value(*each) for each in series])
     return compared.withColumn("change_points", (F.col("value") - F.col("prior_value")) * 100)
 
 

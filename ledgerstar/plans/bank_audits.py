@@ -47,7 +47,7 @@ from ledgerstar.layout import (
     WORKBOOK_FILES,
 )
 from ledgerstar.operators.checks import audit_calendar, count_issues, profile_cells
-from ledgerstar.operators.publishing import is_published, publish_table, scratch_folder
+from ledgerstar.operators.publishing import is_published, publish_table, read_table, scratch_folder
 from ledgerstar.plans.staging import SERIES_ID_ROW
 
 # The quarterly panel mixes amounts and ratios, so it is audited in a type that keeps six decimals for both.
@@ -360,7 +360,7 @@ def bank_dimension_audit(spark: SparkSession, data_dir: str, warehouse: str | No
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     path = f"{warehouse or scratch_folder(spark)}/core/dim_bank"
-    dimension = spark.read.parquet(path) if is_published(spark, path) else publish_table(mapping, path)
+    dimension = read_table(spark, path) if is_published(spark, path) else publish_table(mapping, path)
 
     banks = dimension.select("bank_code", cell_text("bank_abn").alias("abn"), cell_text("bank_name").alias("name"))
     has_blank = cell_text("bank_code").isNull() | F.isnull("abn") | F.isnull("name")

@@ -6,7 +6,7 @@ measure that fan-out from counts per key instead of producing it. Each reads the
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,9 +18,11 @@ from ledgerstar.layout import (
     BANK_MAPPING,
     CAPITAL_AMOUNTS,
     CAPITAL_RATIOS,
+    FACT_COLUMNS,
     LIQUIDITY_RATIOS,
     LOAD_ORDER,
     MODEL_KEYS,
+    MONTH,
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
     QUARTERLY_REQUIRED,
@@ -29,22 +31,20 @@ from ledgerstar.layout import (
     RAW_BANK_MONTHLY,
     RAW_BANK_QUARTERLY,
     RAW_CPI_DETAIL,
-    RAW_CPI_MONTHLY,
     RAW_CPI_QUARTERLY,
-    RAW_RATES,
     RELEASE,
     Release,
     Span,
 )
-from ledgerstar.operators.checks import check_report, compare_rows
+from ledgerstar.operators.checks import check_report, compare_by_digest, compare_rows
 from ledgerstar.operators.mart import Mart
-from ledgerstar.operators.publishing import REJECTION, scratch_folder
+from ledgerstar.operators.publishing import read_table, scratch_folder, stored
 from ledgerstar.plans.facts import (
+    BANK_FACTS,
+    MACRO_FACTS,
     MONTHLY_FACT,
     QUARTERLY_FACT,
     BankFact,
-    align_macro_monthly,
-    align_macro_quarterly,
     calendar_days,
     current_rows,
     monthly_fact_rows,
@@ -57,12 +57,11 @@ from ledgerstar.plans.staging import (
     CURRENT_FRAMEWORK,
     EARLIER_FRAMEWORK,
     FRAMEWORK_CHANGE,
+    NATIONAL_SHEETS,
     detail_cells,
     series_columns,
     stage_cpi_detail,
-    type_cpi_monthly,
     type_cpi_quarterly,
-    type_rates,
 )
 from ledgerstar.plans.staging_checks import liquidity_checks
 
@@ -165,10 +164,10 @@ def check_fact_bank_monthly(
     since a total over banks is only comparable over time if it always covers the same ones.
     """
     if warehouse:
-        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
-        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
-        calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+        mart = Mart(spark, warehouse)
+        fact, staged = mart.fact("fact_bank_monthly"), mart.staged("stage_bank_monthly")
+        mapping = read_table(spark, f"{warehouse}/core/dim_bank")
+        calendar = read_table(spark, f"{warehouse}/core/dim_date")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -189,10 +188,10 @@ def check_fact_bank_quarterly(
     also gives the count that was expected.
     """
     if warehouse:
-        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
-        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
-        calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+        mart = Mart(spark, warehouse)
+        fact, staged = mart.fact("fact_bank_quarterly"), mart.staged("stage_bank_quarterly")
+        mapping = read_table(spark, f"{warehouse}/core/dim_bank")
+        calendar = read_table(spark, f"{warehouse}/core/dim_date")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -255,7 +254,7 @@ def missing_bank_months(
     """
     if warehouse:
         fact = Mart(spark, warehouse).fact("fact_bank_monthly")
-        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+        mapping = read_table(spark, f"{warehouse}/core/dim_bank")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -297,8 +296,8 @@ def check_macro_facts(
     before each series began.
     """
     if warehouse:
-        model = Mart(spark, warehouse).model()
-        cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+        mart = Mart(spark, warehouse)
+        model, cpi_quarterly = mart.model(), mart.staged("stage_cpi_quarterly")
     else:
         model = star_schema(spark, data_dir, release, keys_only=True)
         raw_cpi = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
@@ -366,63 +365,68 @@ def check_macro_facts(
 # Reconciliation
 
 
+def stored_inputs(mart: Mart) -> dict[str, DataFrame]:
+    """The five staging tables that feed the facts, by name, with all loads so far."""
+    names = [*(fact.staging for fact in BANK_FACTS), *(f"stage_{kind}" for kind in NATIONAL_SHEETS)]
+    return {name: mart.staged(name) for name in names}
+
+
+def fact_sources(staged: Mapping[str, DataFrame], facts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that each fact is made from, with their ``copies``.
+
+    The source of a macro fact is the plain join, with whatever repeats and gaps made the load refuse a period.
+    """
+    sources = {fact.name: staged[fact.staging] for fact in BANK_FACTS}
+    for macro in MACRO_FACTS:
+        dates = facts[macro.bank_fact.name].select("report_date", F.lit(1).alias("copies")).distinct()
+        rates = staged["stage_rates"] if macro.bank_fact.grain == MONTH else quarterly_rate_means(staged["stage_rates"])
+        sources[macro.name] = dates.join(rates, "report_date", "left").join(staged[macro.prices], "report_date", "left")
+    return sources
+
+
+def count_differences(sources: Mapping[str, DataFrame], facts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact, the rows of its source and its own, and how many of each the other side lacks.
+
+    The bank facts are compared row by row only on the dates whose digests differ.
+    """
+    comparisons = []
+    for name, fact in facts.items():
+        compare = partial(compare_by_digest, by=["report_date"]) if "bank_code" in fact.columns else compare_rows
+        counts = compare(sources[name], fact, weight=F.col("copies")).agg(
+            F.lit(name).alias("table_name"),
+            F.sum("source_rows").alias("source_rows"),
+            F.sum("target_rows").alias("fact_rows"),
+            F.sum("only_in_source").alias("only_in_source"),
+            F.sum("only_in_target").alias("only_in_fact"),
+        )
+        comparisons.append(counts)
+    return reduce(DataFrame.unionByName, comparisons).fillna(0)
+
+
 def reconcile_stage_to_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Compare every field of the four stored facts with their staged inputs, in both directions.
 
     This is the only check that sees an amount change by 0.0001. It is about the facts as they read back from
     storage, so without a ``warehouse`` it stores them in a scratch folder first.
     """
-    mart = Mart(spark, warehouse or scratch_folder(spark))
-    folder = f"{mart.warehouse}/mart"
     if warehouse:
-        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
-        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
-        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
-        cpi_monthly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
-        cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+        mart = Mart(spark, warehouse)
+        staged, facts = stored_inputs(mart), {name: mart.fact(name) for name in FACT_COLUMNS}
     else:
-        raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-        raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-        raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-        raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
-        monthly, monthly_fact = _stage_and_derive(MONTHLY_FACT, raw_monthly, mapping)
-        quarterly, quarterly_fact = _stage_and_derive(QUARTERLY_FACT, raw_quarterly, mapping)
-        rates = type_rates(raw_rates).accepted
-        cpi_monthly = type_cpi_monthly(raw_cpi_monthly).accepted
-        cpi_quarterly = type_cpi_quarterly(raw_cpi_quarterly).accepted
-        monthly_fact.write.parquet(f"{folder}/fact_bank_monthly")
-        quarterly_fact.write.parquet(f"{folder}/fact_bank_quarterly")
-
-    facts = {name: mart.fact(name) for name in ["fact_bank_monthly", "fact_bank_quarterly"]}
-    months, quarters = (fact.select("report_date").distinct() for fact in facts.values())
-    if not warehouse:
-        align_macro_monthly(months, rates, cpi_monthly).accepted.write.parquet(f"{folder}/fact_macro_monthly")
-        align_macro_quarterly(quarters, rates, cpi_quarterly).accepted.write.parquet(f"{folder}/fact_macro_quarterly")
-    facts |= {name: mart.fact(name) for name in ["fact_macro_monthly", "fact_macro_quarterly"]}
-
-    # The source of a macro fact is the plain join, with whatever repeats and gaps made the load refuse a period.
-    months, quarters = months.withColumn("copies", F.lit(1)), quarters.withColumn("copies", F.lit(1))
-    means = quarterly_rate_means(rates)
-    sources = {
-        "fact_bank_monthly": monthly,
-        "fact_bank_quarterly": quarterly,
-        "fact_macro_monthly": months.join(rates, "report_date", "left").join(cpi_monthly, "report_date", "left"),
-        "fact_macro_quarterly": quarters.join(means, "report_date", "left").join(cpi_quarterly, "report_date", "left"),
-    }
-    comparisons = [
-        compare_rows(sources[name], fact, weight=F.col("copies")).agg(
-            F.lit(name).alias("table_name"),
-            F.sum("source_rows").alias("source_rows"),
-            F.sum("target_rows").alias("fact_rows"),
-            F.sum("only_in_source").alias("only_in_source"),
-            F.sum("only_in_target").alias("only_in_fact"),
-        )
-        for name, fact in facts.items()
-    ]
+        staged, facts = {}, {}
+        for kind, (schema, type_rows) in NATIONAL_SHEETS.items():
+            raw = spark.read.schema(schema).parquet(f"{data_dir}/raw_{kind}.parquet")
+            staged[f"stage_{kind}"] = type_rows(raw).accepted
+        for macro in MACRO_FACTS:
+            fact = macro.bank_fact
+            staged[fact.staging], derived = _stage_and_derive(fact, fact.read_raw(spark, data_dir), mapping)
+            facts[fact.name] = stored(derived)
+            aligned = macro.align(facts[fact.name], staged["stage_rates"], staged[macro.prices])
+            facts[macro.name] = stored(aligned.accepted)
+
     status = F.when(F.greatest("only_in_source", "only_in_fact") == 0, "PASS").otherwise("FAIL")
-    return reduce(DataFrame.unionByName, comparisons).fillna(0).withColumn("status", status)
+    return count_differences(fact_sources(staged, facts), facts).withColumn("status", status)
 
 
 def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -431,14 +435,15 @@ def unloaded_monthly_rows(spark: SparkSession, data_dir: str, warehouse: str | N
     This is the detail behind a failed reconciliation: superseded, incomplete and mid-month rows, and exact repeats.
     """
     if warehouse:
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
-        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
+        mart = Mart(spark, warehouse)
+        staged, fact = mart.staged("stage_bank_monthly"), mart.fact("fact_bank_monthly")
+        compared = compare_by_digest(staged, fact, ["report_date"], weight=F.col("copies"))
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        staged, fact = _stage_and_derive(MONTHLY_FACT, raw, mapping)
+        compared = compare_rows(*_stage_and_derive(MONTHLY_FACT, raw, mapping), weight=F.col("copies"))
 
-    left_over = compare_rows(staged, fact, weight=F.col("copies")).where(F.col("only_in_source") > 0)
+    left_over = compared.where(F.col("only_in_source") > 0)
     return left_over.select(*MONTHLY_FACT_COLUMNS, F.col("only_in_source").alias("surplus"))
 
 
@@ -450,7 +455,7 @@ def reconcile_detail_staging(spark: SparkSession, data_dir: str, warehouse: str
     """
     detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
     if warehouse:
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_cpi_detail").drop(REJECTION)
+        staged = Mart(spark, warehouse).staged("stage_cpi_detail")
     else:
         staged = stage_cpi_detail(spark, data_dir)
 
@@ -458,7 +463,7 @@ def reconcile_detail_staging(spark: SparkSession, data_dir: str, warehouse: str
         {"report_date": F.last_day("row_date"), "source_sheet": F.col("sheet"), "metric_value": to_number("raw_value")}
     )
     workbooks = (
-        compare_rows(cells, staged)
+        compare_by_digest(cells, staged, ["workbook", "report_date"])
         .groupBy("workbook")
         .agg(
             F.sum("source_rows").alias("sheet_cells"),

@@ -42,10 +42,11 @@ from ledgerstar.layout import (
 from ledgerstar.operators.checks import check_report, require_pass
 from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import (
-    QUARANTINE,
     Load,
     is_published,
     publish_table,
+    read_quarantine,
+    read_table,
     scratch_folder,
     temporary_folder,
 )
@@ -68,11 +69,20 @@ class BankFact(NamedTuple):
     required: Sequence[str]
     grain: int
 
+    @property
+    def staging(self) -> str:
+        return self.name.replace("fact_", "stage_")
+
+    def read_raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        schema = RAW_BANK_MONTHLY if self.grain == MONTH else RAW_BANK_QUARTERLY
+        return spark.read.schema(schema).parquet(f"{data_dir}/{self.name.replace('fact_', 'raw_')}.parquet")
+
 
 MONTHLY_FACT = BankFact("fact_bank_monthly", type_bank_monthly, MONTHLY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS, MONTH)
 QUARTERLY_FACT = BankFact(
     "fact_bank_quarterly", type_bank_quarterly, QUARTERLY_FACT_COLUMNS, QUARTERLY_REQUIRED, QUARTER
 )
+BANK_FACTS = [MONTHLY_FACT, QUARTERLY_FACT]
 
 
 # Calendar
@@ -171,7 +181,7 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None, r
     if not is_published(spark, f"{warehouse}/core/dim_date"):
         days = calendar_days(spark, release)
         publish_table(days, f"{warehouse}/core/dim_date", key=["calendar_date"], required=days.columns)
-    calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+    calendar = read_table(spark, f"{warehouse}/core/dim_date")
     audit = calendar_report(calendar, release)
     if not is_published(spark, f"{warehouse}/reports/calendar_audit"):
         audit = publish_table(audit, f"{warehouse}/reports/calendar_audit")
@@ -285,14 +295,14 @@ def load_bank_fact(
     ).select(*fact.columns)
 
 
-def stage_for_fact(fact: BankFact, raw: DataFrame, mapping: DataFrame, folder: str) -> Load:
-    """Type raw panel rows in one pass and store them in ``folder``, with repeated mapping rows as ``copies``.
+def stage_for_fact(fact: BankFact, raw: DataFrame, mapping: DataFrame, path: str) -> Load:
+    """Type raw panel rows in one pass and store them at ``path``, with repeated mapping rows as ``copies``.
 
     Unreadable rows keep their text in the struct ``raw_text``, so that they can share a quarantine with typed rows.
     """
     banks = mapping.groupBy(*mapping.columns).agg(F.count("*").alias("copies"))
-    staged = publish_table(fact.type_rows(raw, banks).judged, f"{folder}/staged", judged=True)
-    unreadable = raw.sparkSession.read.parquet(f"{folder}/staged/{QUARANTINE}")
+    staged = publish_table(fact.type_rows(raw, banks).judged, path, judged=True)
+    unreadable = read_quarantine(raw.sparkSession, path)
     shared = ["bank_code", *LOAD_STAMPS, "copies", "reason"]
     return Load(staged, unreadable.select(*shared, F.struct(*unreadable.drop(*shared).columns).alias("raw_text")))
 
@@ -302,15 +312,14 @@ def fact_bank_monthly(
 ) -> DataFrame:
     """Build the monthly bank fact: per bank and month end, the latest delivery that has all seven balances."""
     warehouse = warehouse or scratch_folder(spark)
-    staging_path, path = f"{warehouse}/staging/stage_bank_monthly", f"{warehouse}/mart/fact_bank_monthly"
-    if is_published(spark, staging_path):
-        staged = spark.read.parquet(staging_path).withColumn("copies", F.lit(1))
-        return load_bank_fact(MONTHLY_FACT, staged, path, strict=strict)
+    path = f"{warehouse}/mart/fact_bank_monthly"
+    if is_published(spark, f"{warehouse}/staging/stage_bank_monthly"):
+        return load_bank_fact(MONTHLY_FACT, Mart(spark, warehouse).staged("stage_bank_monthly"), path, strict=strict)
 
     raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     with temporary_folder(spark) as folder:
-        staged, unreadable = stage_for_fact(MONTHLY_FACT, raw, mapping, folder)
+        staged, unreadable = stage_for_fact(MONTHLY_FACT, raw, mapping, f"{folder}/staged")
         return load_bank_fact(MONTHLY_FACT, staged, path, unreadable=unreadable, strict=strict)
 
 
@@ -319,15 +328,15 @@ def fact_bank_quarterly(
 ) -> DataFrame:
     """Build the quarterly bank fact: per bank and quarter end, the latest delivery with complete capital figures."""
     warehouse = warehouse or scratch_folder(spark)
-    staging_path, path = f"{warehouse}/staging/stage_bank_quarterly", f"{warehouse}/mart/fact_bank_quarterly"
-    if is_published(spark, staging_path):
-        staged = spark.read.parquet(staging_path).withColumn("copies", F.lit(1))
+    path = f"{warehouse}/mart/fact_bank_quarterly"
+    if is_published(spark, f"{warehouse}/staging/stage_bank_quarterly"):
+        staged = Mart(spark, warehouse).staged("stage_bank_quarterly")
         return load_bank_fact(QUARTERLY_FACT, staged, path, strict=strict)
 
     raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     with temporary_folder(spark) as folder:
-        staged, unreadable = stage_for_fact(QUARTERLY_FACT, raw, mapping, folder)
+        staged, unreadable = stage_for_fact(QUARTERLY_FACT, raw, mapping, f"{folder}/staged")
         return load_bank_fact(QUARTERLY_FACT, staged, path, unreadable=unreadable, strict=strict)
 
 
@@ -410,8 +419,9 @@ def fact_macro_monthly(
     warehouse = warehouse or scratch_folder(spark)
     inputs = ["mart/fact_bank_monthly", "staging/stage_rates", "staging/stage_cpi_monthly"]
     if all(is_published(spark, f"{warehouse}/{table}") for table in inputs):
-        bank_fact = Mart(spark, warehouse).fact("fact_bank_monthly")
-        rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs[1:])
+        mart = Mart(spark, warehouse)
+        bank_fact = mart.fact("fact_bank_monthly")
+        rates, cpi = mart.staged("stage_rates"), mart.staged("stage_cpi_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -444,8 +454,9 @@ def fact_macro_quarterly(
     warehouse = warehouse or scratch_folder(spark)
     inputs = ["mart/fact_bank_quarterly", "staging/stage_rates", "staging/stage_cpi_quarterly"]
     if all(is_published(spark, f"{warehouse}/{table}") for table in inputs):
-        bank_fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
-        rates, cpi = (spark.read.parquet(f"{warehouse}/{table}") for table in inputs[1:])
+        mart = Mart(spark, warehouse)
+        bank_fact = mart.fact("fact_bank_quarterly")
+        rates, cpi = mart.staged("stage_rates"), mart.staged("stage_cpi_quarterly")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -471,6 +482,22 @@ def fact_macro_quarterly(
     )
 
 
+class MacroFact(NamedTuple):
+    """What tells the two macro facts apart: whose dates they follow, their staged prices, and how they are built."""
+
+    name: str
+    bank_fact: BankFact
+    prices: str
+    align: Callable[[DataFrame, DataFrame, DataFrame], Load]
+    build: Callable[[SparkSession, str, str], DataFrame]
+
+
+MACRO_FACTS = [
+    MacroFact("fact_macro_monthly", MONTHLY_FACT, "stage_cpi_monthly", align_macro_monthly, fact_macro_monthly),
+    MacroFact("fact_macro_quarterly", QUARTERLY_FACT, "stage_cpi_quarterly", align_macro_quarterly, fact_macro_quarterly),
+]
+
+
 # The whole model
 
 

@@ -12,9 +12,10 @@ Only tables with a few rows per month are broadcast.
 Each job reads the model stored in ``warehouse``. Without one, it derives the facts that it needs from the raw tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,14 +31,16 @@ from ledgerstar.layout import (
     RAW_CPI_MONTHLY,
     RAW_RATES,
     RELEASE,
-    REPORT_SELECTIONS,
     REPORTED_RATIOS,
+    REPORT_SELECTIONS,
     SNAPSHOT_CUTOFF,
     Release,
 )
+from ledgerstar.operators import history
 from ledgerstar.operators.mart import Mart
-from ledgerstar.operators.publishing import scratch_folder
+from ledgerstar.operators.publishing import read_table, scratch_folder
 from ledgerstar.plans.facts import (
+    BANK_FACTS,
     MONTHLY_FACT,
     QUARTERLY_FACT,
     BankFact,
@@ -54,6 +57,19 @@ ALL_DATES = 0
 
 HEADLINE_AMOUNTS = ["assets_million", "loans_million", "deposits_million"]
 
+# Measures in billions, each with the fact columns that it adds up.
+MONTHLY_MEASURES = {
+    "total_assets": ["assets_million"],
+    "total_loans": ["loans_million"],
+    "total_deposits": ["deposits_million"],
+    "housing_loans": ["owner_occupied_loans_million", "investment_loans_million"],
+    "business_loans": ["business_loans_million"],
+    "household_deposits": ["household_deposits_million"],
+}
+CAPITAL_MEASURES = {"cet1_capital": ["cet1_capital_million"], "risk_weighted_assets": ["rwa_million"]}
+AMOUNT_MEASURES = [*MONTHLY_MEASURES, *CAPITAL_MEASURES]
+MEASURES = [*AMOUNT_MEASURES, "loan_to_deposit", "assets_yoy", *MACRO_MEASURES, *REPORTED_RATIOS]
+
 # How far a measure may move, in billions or as a fraction, and still count as unchanged.
 AMOUNT_TOLERANCE = 1e-8
 RATIO_TOLERANCE = 1e-10
@@ -135,9 +151,9 @@ def _with_annual_growth(
     The earlier total keeps the bank filter but looks outside the selected period, at exactly twelve month ends
     before. It may cover other banks than the closing total does, and no nearby month stands in for it.
     """
-    history = fact.select(*by, *BANK_KEY, "assets_million")
-    all_banks = history.groupBy(*by, "report_date").agg(F.sum("assets_million").alias("assets_million"))
-    earlier = history.unionByName(all_banks, allowMissingColumns=True).alias("earlier")
+    assets = fact.select(*by, *BANK_KEY, "assets_million")
+    all_banks = assets.groupBy(*by, "report_date").agg(F.sum("assets_million").alias("assets_million"))
+    earlier = assets.unionByName(all_banks, allowMissingColumns=True).alias("earlier")
 
     members = _members(totals.join(selections.select("selection_id", "bank_codes"), "selection_id"))
     members = members.withColumn("prior_date", F.last_day(F.add_months("report_date", -12))).alias("closing")
@@ -172,17 +188,19 @@ def closing_balances(
         fact = monthly_fact_rows(raw, mapping)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
+    return _monthly_balances(fact, selections, release)
+
+
+def _in_billions(measures: Mapping[str, Sequence[str]]) -> list[Column]:
+    return [in_billions(reduce(add, map(F.col, amounts))).alias(measure) for measure, amounts in measures.items()]
+
+
+def _monthly_balances(fact: DataFrame, selections: DataFrame, release: Release) -> DataFrame:
     totals = _closing_totals(fact, _resolve_periods(selections, release), list(MONTHLY_AMOUNTS), release)
-    housing = F.col("owner_occupied_loans_million") + F.col("investment_loans_million")
     return selections.join(totals, "selection_id", "left").select(
         "selection_id",
         "report_date",
-        in_billions("assets_million").alias("total_assets"),
-        in_billions("loans_million").alias("total_loans"),
-        in_billions("deposits_million").alias("total_deposits"),
-        in_billions(housing).alias("housing_loans"),
-        in_billions("business_loans_million").alias("business_loans"),
-        in_billions("household_deposits_million").alias("household_deposits"),
+        *_in_billions(MONTHLY_MEASURES),
         F.try_divide(F.col("loans_million").cast("double"), "deposits_million").alias("loan_to_deposit"),
     )
 
@@ -194,22 +212,22 @@ def capital_balances(
 
     One row per selection. These are quarterly figures, so a month that ends no quarter gives nulls.
     """
-    amounts = ["cet1_capital_million", "rwa_million"]
     if warehouse:
         fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        fact = quarterly_fact_rows(raw, mapping, amounts)
+        fact = quarterly_fact_rows(raw, mapping, ["cet1_capital_million", "rwa_million"])
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
+    return _capital_balances(fact, selections, release)
+
+
+def _capital_balances(fact: DataFrame, selections: DataFrame, release: Release) -> DataFrame:
+    amounts = [amount for (amount,) in CAPITAL_MEASURES.values()]
     totals = _closing_totals(fact, _resolve_periods(selections, release), amounts, release)
-    return selections.join(totals, "selection_id", "left").select(
-        "selection_id",
-        "report_date",
-        in_billions("cet1_capital_million").alias("cet1_capital"),
-        in_billions("rwa_million").alias("risk_weighted_assets"),
-    )
+    in_all = selections.join(totals, "selection_id", "left")
+    return in_all.select("selection_id", "report_date", *_in_billions(CAPITAL_MEASURES))
 
 
 def assets_yoy(
@@ -230,6 +248,10 @@ def assets_yoy(
         fact = spark.read.parquet(fact_path)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
+    return _asset_growth(fact, selections, release)
+
+
+def _asset_growth(fact: DataFrame, selections: DataFrame, release: Release) -> DataFrame:
     totals = _closing_totals(fact, _resolve_periods(selections, release), ["assets_million"], release)
     growth = _with_annual_growth(totals, fact, selections, release)
     return selections.join(growth, "selection_id", "left").select(
@@ -289,6 +311,10 @@ def macro_measures(
         macro = align_macro_monthly(fact, type_rates(raw_rates).accepted, type_cpi_monthly(raw_cpi).accepted).accepted
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
+    return _macro_fractions(macro, selections, release)
+
+
+def _macro_fractions(macro: DataFrame, selections: DataFrame, release: Release) -> DataFrame:
     fractions = [(F.col(f"{measure}_pct") / 100).cast("double").alias(measure) for measure in MACRO_MEASURES]
     closing = (
         macro.withColumn("period", F.explode(_periods_holding(F.col("report_date"), release)))
@@ -322,13 +348,17 @@ def single_bank_ratios(
     """
     if warehouse:
         fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
-        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+        mapping = read_table(spark, f"{warehouse}/core/dim_bank")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
         fact = quarterly_fact_rows(raw, mapping, REPORTED_RATIOS)
     selections = spark.read.schema(REPORT_SELECTIONS).parquet(f"{data_dir}/report_selections.parquet")
 
+    return _published_ratios(fact, mapping, selections, release)
+
+
+def _published_ratios(fact: DataFrame, mapping: DataFrame, selections: DataFrame, release: Release) -> DataFrame:
     closing = _closing_rows(fact, ["bank_code"], release)
     return (
         _resolve_periods(selections, release)
@@ -339,6 +369,28 @@ def single_bank_ratios(
     )
 
 
+def evaluate_measures(
+    model: Mapping[str, DataFrame], selections: DataFrame, measures: Collection[str], release: Release = RELEASE
+) -> DataFrame:
+    """The ``value`` of each of the named ``MEASURES`` under each selection, by the very code that the reports run.
+
+    Returns ``selection_id``, ``measure`` and ``value``. A fact that none of the measures needs is not read.
+    """
+    monthly, quarterly = model["fact_bank_monthly"], model["fact_bank_quarterly"]
+    families = [
+        _monthly_balances(monthly, selections, release),
+        _asset_growth(monthly, selections, release).drop("total_assets"),
+        _macro_fractions(model["fact_macro_monthly"], selections, release),
+        _capital_balances(quarterly, selections, release),
+        _published_ratios(quarterly, model["dim_bank"], selections, release),
+    ]
+    values = [selections.select("selection_id", F.lit("").alias("measure"), F.lit(0.0).alias("value")).limit(0)]
+    for family in families:
+        if wanted := [F.col(name).cast("double") for name in family.columns if name in measures]:
+            values.append(family.select("selection_id", *wanted).unpivot("selection_id", None, "measure", "value"))
+    return reduce(DataFrame.unionByName, values)
+
+
 def selection_trends(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
@@ -425,7 +477,7 @@ def measure_assertions(
     A failure shows a reader whose saved report has changed since then. Null only ever equals null, never zero.
     """
     if warehouse:
-        staged = Mart(spark, warehouse).versions("fact_bank_monthly")
+        staged = history.versions(Mart(spark, warehouse), MONTHLY_FACT.name)
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -460,8 +512,8 @@ def report_value_checks(
     """
     if warehouse:
         mart = Mart(spark, warehouse)
-        staged_monthly, staged_quarterly = mart.versions("fact_bank_monthly"), mart.versions("fact_bank_quarterly")
-        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+        staged_monthly, staged_quarterly = (history.versions(mart, fact.name) for fact in BANK_FACTS)
+        mapping = read_table(spark, f"{warehouse}/core/dim_bank")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")

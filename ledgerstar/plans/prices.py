@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.conversions import period_end
 from ledgerstar.layout import QUARTER, RAW_CPI_DETAIL
 from ledgerstar.operators.checks import check_report, require_pass
-from ledgerstar.operators.publishing import REJECTION, is_published, publish_table, scratch_folder
+from ledgerstar.operators.publishing import REJECTION, is_published, publish_table, read_table, scratch_folder
 from ledgerstar.plans.series_audits import HEADLINE_CATEGORY
 from ledgerstar.plans.staging import series_catalog, stage_cpi_detail, type_cpi_detail
 
@@ -50,7 +50,7 @@ def price_detail_mart(spark: SparkSession, data_dir: str, warehouse: str | None
         publish_table(catalog, series_path, key=SERIES_KEY)
 
     if not is_published(spark, fact_path):
-        staged, on_quarter_end = spark.read.parquet(staging_path).drop(REJECTION), day == period_end(day, QUARTER)
+        staged, on_quarter_end = read_table(spark, staging_path).drop(REJECTION), day == period_end(day, QUARTER)
         misdated = staged.where(day.isNull() | ~on_quarter_end)
         misdated = misdated.withColumn("reason", F.when(day.isNull(), "UNDATED").otherwise("NOT_QUARTER_END"))
         dated = staged.where(on_quarter_end).withColumn("reason", F.lit("REPEATED_KEY"))
@@ -61,7 +61,7 @@ def price_detail_mart(spark: SparkSession, data_dir: str, warehouse: str | None
             checks={"quarter_end": on_quarter_end},
             rejected=lambda written: dated.join(written, PRICE_KEY, "left_anti").unionByName(misdated),
         )
-    fact = spark.read.parquet(fact_path)
+    fact = read_table(spark, fact_path)
 
     if not is_published(spark, calendar_path):
         first_days = F.sequence(F.trunc(F.min(day), "quarter"), F.max(day), F.make_ym_interval(months=F.lit(QUARTER)))
@@ -79,8 +79,8 @@ def price_detail_mart(spark: SparkSession, data_dir: str, warehouse: str | None
         publish_table(quarters, calendar_path, key=["report_date"])
 
     # Valid dates fall in fewer than 33,000 quarters, whereas the series grow with the data.
-    linked = fact.join(spark.read.parquet(series_path), SERIES_KEY, "left").join(
-        F.broadcast(spark.read.parquet(calendar_path)), "report_date", "left"
+    linked = fact.join(read_table(spark, series_path), SERIES_KEY, "left").join(
+        F.broadcast(read_table(spark, calendar_path)), "report_date", "left"
     )
     if not is_published(spark, f"{warehouse}/reports/price_links"):
         counts = linked.agg(
@@ -89,7 +89,7 @@ def price_detail_mart(spark: SparkSession, data_dir: str, warehouse: str | None
             F.count_if(F.isnull("year_quarter")).alias("unmatched_date_rows"),
         )
         publish_table(check_report(counts), f"{warehouse}/reports/price_links")
-    require_pass(spark.read.parquet(f"{warehouse}/reports/price_links"))
+    require_pass(read_table(spark, f"{warehouse}/reports/price_links"))
     attributes = ["year_quarter", "source_sheet", "category_name", "place", "metric", "unit"]
     return linked.select(*PRICE_KEY, *attributes, "metric_value")
 
@@ -101,8 +101,8 @@ def category_inflation_ranking(spark: SparkSession, data_dir: str, warehouse: st
     missing, so is the gap. The job reads the price star if ``warehouse`` has it, and otherwise the raw sheets.
     """
     if warehouse and is_published(spark, f"{warehouse}/mart/fact_price_detail"):
-        fact = spark.read.parquet(f"{warehouse}/mart/fact_price_detail")
-        series = spark.read.parquet(f"{warehouse}/core/dim_price_series")
+        fact = read_table(spark, f"{warehouse}/mart/fact_price_detail")
+        series = read_table(spark, f"{warehouse}/core/dim_price_series")
     else:
         detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
         fact = _sole_observations(type_cpi_detail(detail).accepted)

@@ -31,6 +31,7 @@ from ledgerstar.layout import (
     Release,
 )
 from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.publishing import read_table
 from ledgerstar.plans.facts import (
     align_macro_monthly,
     calendar_days,
@@ -324,7 +325,7 @@ def measure_table(
     """
     if warehouse:
         mart = Mart(spark, warehouse)
-        mapping = spark.read.parquet(f"{warehouse}/core/dim_bank")
+        mapping = read_table(spark, f"{warehouse}/core/dim_bank")
         monthly = mart.fact("fact_bank_monthly")
         quarterly = mart.fact("fact_bank_quarterly")
         macro = mart.fact("fact_macro_monthly")

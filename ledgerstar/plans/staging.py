@@ -209,6 +209,14 @@ def type_cpi_quarterly(raw: DataFrame) -> TypedRows:
     return _split_readable(parsed, keep=[], dates={"report_date": "period_raw"}, numbers=CPI_QUARTERLY_SERIES)
 
 
+# Each national sheet by its kind, with the schema of its raw table and its conversion.
+NATIONAL_SHEETS = {
+    "rates": (RAW_RATES, type_rates),
+    "cpi_monthly": (RAW_CPI_MONTHLY, type_cpi_monthly),
+    "cpi_quarterly": (RAW_CPI_QUARTERLY, type_cpi_quarterly),
+}
+
+
 def stage_rates(spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
     """Stage the cash rate target, the interbank rate and the bank bill rate over their full history.
 

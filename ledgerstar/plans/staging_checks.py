@@ -33,6 +33,8 @@ from ledgerstar.layout import (
     Release,
 )
 from ledgerstar.operators.checks import audit_calendar, check_report, count_issues
+from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.publishing import read_table
 from ledgerstar.plans.facts import calendar_days, quarterly_rate_means
 from ledgerstar.plans.staging import (
     type_bank_monthly,
@@ -78,8 +80,9 @@ def check_stage_banks(
     One row per table and check. Repeated keys and incomplete rows are what a fact load would set aside.
     """
     if warehouse:
-        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
-        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
+        mart = Mart(spark, warehouse)
+        monthly = mart.staged("stage_bank_monthly")
+        quarterly = mart.staged("stage_bank_quarterly")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -120,9 +123,10 @@ def check_stage_series(
     fall, and series start late.
     """
     if warehouse:
-        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
-        cpi_monthly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
-        cpi_quarterly = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+        mart = Mart(spark, warehouse)
+        rates = mart.staged("stage_rates")
+        cpi_monthly = mart.staged("stage_cpi_monthly")
+        cpi_quarterly = mart.staged("stage_cpi_quarterly")
     else:
         raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
         raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
@@ -177,7 +181,8 @@ def check_stage_cpi_detail(
     Missing values and falling prices are counted for information only.
     """
     if warehouse:
-        staged = spark.read.parquet(f"{warehouse}/staging/stage_cpi_detail")
+        mart = Mart(spark, warehouse)
+        staged = mart.staged("stage_cpi_detail")
     else:
         detail = spark.read.schema(RAW_CPI_DETAIL).parquet(f"{data_dir}/raw_cpi_detail.parquet")
         staged = type_cpi_detail(detail).accepted
@@ -249,7 +254,8 @@ def grain_audit(
         "stage_cpi_detail": (["workbook", "series_id"], release.cpi_quarters),
     }
     if warehouse:
-        staged = {name: spark.read.parquet(f"{warehouse}/staging/{name}") for name in expectations}
+        mart = Mart(spark, warehouse)
+        staged = {name: mart.staged(name) for name in expectations}
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
@@ -354,9 +360,10 @@ def trial_join_monthly(
     Bank rows from before a price series began are expected to lack it.
     """
     if warehouse:
-        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
-        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
-        cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_monthly")
+        mart = Mart(spark, warehouse)
+        bank = mart.staged("stage_bank_monthly")
+        rates = mart.staged("stage_rates")
+        cpi = mart.staged("stage_cpi_monthly")
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -397,9 +404,10 @@ def trial_join_quarterly(spark: SparkSession, data_dir: str, warehouse: str | No
     One row per check. A sound join keeps the number of bank rows and finds rates and prices for each.
     """
     if warehouse:
-        bank = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
-        rates = spark.read.parquet(f"{warehouse}/staging/stage_rates")
-        cpi = spark.read.parquet(f"{warehouse}/staging/stage_cpi_quarterly")
+        mart = Mart(spark, warehouse)
+        bank = mart.staged("stage_bank_quarterly")
+        rates = mart.staged("stage_rates")
+        cpi = mart.staged("stage_cpi_quarterly")
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
@@ -435,9 +443,10 @@ def date_key_coverage(
     One row per scope: the two bank facts, the two macro facts, and the months behind the quarterly mean rates.
     """
     if warehouse:
-        monthly = spark.read.parquet(f"{warehouse}/staging/stage_bank_monthly").withColumn("copies", F.lit(1))
-        quarterly = spark.read.parquet(f"{warehouse}/staging/stage_bank_quarterly").withColumn("copies", F.lit(1))
-        calendar = spark.read.parquet(f"{warehouse}/core/dim_date")
+        mart = Mart(spark, warehouse)
+        monthly = mart.staged("stage_bank_monthly")
+        quarterly = mart.staged("stage_bank_quarterly")
+        calendar = read_table(spark, f"{warehouse}/core/dim_date")
     else:
         raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")

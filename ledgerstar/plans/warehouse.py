@@ -1,18 +1,19 @@
 """Running the warehouse: a restartable rebuild, its acceptance, the export for reporting, and later loads.
 
 A warehouse is a folder with the layers ``raw``, ``staging``, ``core``, ``mart``, ``reports`` and ``serving``. No
-job changes or replaces a published table. Later loads revise the facts through a ``Mart``, as every report reads them,
-so a load that is refused or stopped leaves everything before it readable, and one that ends is seen by all.
+job changes or replaces a published table. Later loads revise staging, the facts and their histories through a ``Mart``,
+as every job reads them. So a load that is refused or stopped leaves everything before it readable, and one that ends
+is seen by all.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial, reduce
 from operator import or_
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import AMOUNT_TOTAL, RATIO, period_end
@@ -26,18 +27,24 @@ from ledgerstar.layout import (
     MONTHLY_AMOUNTS,
     MONTHLY_FACT_COLUMNS,
     RAW_BANK_MONTHLY,
-    RAW_BANK_QUARTERLY,
-    RAW_CPI_MONTHLY,
-    RAW_CPI_QUARTERLY,
-    RAW_RATES,
     RELEASE,
     SNAPSHOT_CUTOFF,
     Release,
 )
+from ledgerstar.operators import history
+from ledgerstar.operators.checks import compare_rows
 from ledgerstar.operators.mart import Mart
-from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder, temporary_folder
+from ledgerstar.operators.publishing import (
+    is_published,
+    next_batch,
+    publish_table,
+    read_table,
+    scratch_folder,
+    stored,
+    temporary_folder,
+)
 from ledgerstar.plans import fact_checks, facts, staging, staging_checks
-from ledgerstar.plans.facts import MONTHLY_FACT, QUARTERLY_FACT, BankFact
+from ledgerstar.plans.facts import BANK_FACTS, MACRO_FACTS, MONTHLY_FACT, BankFact, MacroFact
 
 # A merge broadcasts the keys that it brings if there are no more than this many, which is a few dozen megabytes.
 MOST_BROADCAST_KEYS = 500_000
@@ -70,21 +77,19 @@ ACCEPTANCE_KEYS = {
 # Full rebuild, acceptance and export
 
 
-def build_unfinished(spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], object]]) -> None:
-    """Run the builder of each table that is not yet in ``folder``.
-
-    The tables are independent, and most are too small to keep a cluster busy, so they are built side by side.
-    """
-    with ThreadPoolExecutor(len(builders)) as pool:
-        builds = [
-            pool.submit(inheritable_thread_target(spark)(lambda build: build()), build)
-            for table, build in builders.items()
-            if not is_published(spark, f"{folder}/{table}")
-        ]
-    for finished in builds:
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+    """Run independent steps at the same time, since most are too small to keep a cluster busy, and wait for all."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(lambda step: step()), step) for step in steps]
+    for finished in running:
         finished.result()
 
 
+def build_unfinished(spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], object]]) -> None:
+    """Run, side by side, the builder of each table that is not yet in ``folder``."""
+    side_by_side(spark, [build for table, build in builders.items() if not is_published(spark, f"{folder}/{table}")])
+
+
 def build_dimensions(spark: SparkSession, mapping: DataFrame, warehouse: str, release: Release) -> None:
     """Store the mapping, unchanged, as the bank dimension, and the calendar, unless they are there already."""
     days = facts.calendar_days(spark, release)
@@ -113,20 +118,20 @@ def _store_reports(
     spark: SparkSession, data_dir: str, warehouse: str, release: Release, names: list[str], folder: str
 ) -> None:
     """Check the tables stored in ``warehouse``, and put each named report in ``folder`` unless it is there."""
-    stored = (spark, data_dir, warehouse)
+    places = (spark, data_dir, warehouse)
     reports = {
-        "grain_audit": partial(staging_checks.grain_audit, *stored, release),
-        "trial_join_monthly": partial(staging_checks.trial_join_monthly, *stored, release),
-        "trial_join_quarterly": partial(staging_checks.trial_join_quarterly, *stored),
-        "calendar_audit": lambda: facts.calendar_report(spark.read.parquet(f"{warehouse}/core/dim_date"), release),
-        "date_key_coverage": partial(staging_checks.date_key_coverage, *stored, release),
-        "check_fact_bank_monthly": partial(fact_checks.check_fact_bank_monthly, *stored, release),
-        "check_fact_bank_quarterly": partial(fact_checks.check_fact_bank_quarterly, *stored, release),
-        "check_macro_facts": partial(fact_checks.check_macro_facts, *stored, release),
-        "reconcile_stage_to_fact": partial(fact_checks.reconcile_stage_to_fact, *stored),
-        "relationship_audit": partial(fact_checks.relationship_audit, *stored),
-        "star_join_audit": partial(fact_checks.star_join_audit, *stored),
-        "model_inventory": partial(fact_checks.model_inventory, *stored),
+        "grain_audit": partial(staging_checks.grain_audit, *places, release),
+        "trial_join_monthly": partial(staging_checks.trial_join_monthly, *places, release),
+        "trial_join_quarterly": partial(staging_checks.trial_join_quarterly, *places),
+        "calendar_audit": lambda: facts.calendar_report(read_table(spark, f"{warehouse}/core/dim_date"), release),
+        "date_key_coverage": partial(staging_checks.date_key_coverage, *places, release),
+        "check_fact_bank_monthly": partial(fact_checks.check_fact_bank_monthly, *places, release),
+        "check_fact_bank_quarterly": partial(fact_checks.check_fact_bank_quarterly, *places, release),
+        "check_macro_facts": partial(fact_checks.check_macro_facts, *places, release),
+        "reconcile_stage_to_fact": partial(fact_checks.reconcile_stage_to_fact, *places),
+        "relationship_audit": partial(fact_checks.relationship_audit, *places),
+        "star_join_audit": partial(fact_checks.star_join_audit, *places),
+        "model_inventory": partial(fact_checks.model_inventory, *places),
     }
 
     def store(name: str) -> None:
@@ -138,7 +143,7 @@ def _store_reports(
 def rebuild_analysis_model(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
-    """Rebuild staging and the star schema from the raw tables, and return the inventory of the stored model.
+    """Rebuild staging, the star schema and its history from the raw tables, and return the model's inventory.
 
     Each step reads what the ones before have stored. The grain and trial-join reports are stored before any fact
     is built, and the other acceptance reports after; a failed check is recorded there and does not stop the run.
@@ -148,8 +153,9 @@ def rebuild_analysis_model(
     _build_staging(spark, data_dir, warehouse)
     _store_reports(spark, data_dir, warehouse, release, reports[:3], f"{warehouse}/reports")
     _build_star_schema(spark, data_dir, warehouse, release)
+    side_by_side(spark, [partial(history.store_history, Mart(spark, warehouse), fact.name) for fact in BANK_FACTS])
     _store_reports(spark, data_dir, warehouse, release, reports[3:], f"{warehouse}/reports")
-    return spark.read.parquet(f"{warehouse}/reports/model_inventory")
+    return read_table(spark, f"{warehouse}/reports/model_inventory")
 
 
 def model_acceptance_run(
@@ -169,7 +175,7 @@ def model_acceptance_run(
 
     summaries = []
     for name, key in ACCEPTANCE_KEYS.items():
-        report = spark.read.parquet(f"{folder}/{name}")
+        report = read_table(spark, f"{folder}/{name}")
         count = F.col("actual_count") if "actual_count" in report.columns else F.lit(None)
         summary = report.select(
             # The inventory goes by the name of the job whose result it is.
@@ -234,13 +240,30 @@ def serving_export(
 
 
 def _stored_rows(mart: Mart, fact: BankFact, staged: DataFrame) -> DataFrame:
-    """The current rows of a bank fact with their load stamps. A warehouse that has no such fact gets an empty one."""
+    """The current rows of a bank fact with their load stamps. A new warehouse gets an empty fact and staging table."""
     columns, path = [*fact.columns, *LOAD_STAMPS], f"{mart.warehouse}/mart/{fact.name}"
     if not is_published(mart.spark, path):
+        if not mart.has_staging(fact.staging):
+            publish_table(staged.limit(0), f"{mart.warehouse}/staging/{fact.staging}")
         publish_table(staged.select(*columns).limit(0), path)
     return mart.fact(fact.name, with_lineage=True).select(*columns)
 
 
+def _stage_new_rows(mart: Mart, fact: BankFact, staged: DataFrame, folder: str) -> None:
+    """Add to staging the rows that it does not hold yet, so that a load which is repeated stages nothing twice.
+
+    Only the stamps of staged rows within the delivered range of row ids are read; Parquet skips other files by their
+    statistics. A fact that was built without staging stays without, until a job stages all its raw rows.
+    """
+    first, last = staged.agg(F.min("row_id"), F.max("row_id")).first()
+    if first is not None and mart.has_staging(fact.staging):
+        identity = F.struct(*LOAD_STAMPS, "bank_code")
+        held = mart.staged(fact.staging).where(F.col("row_id").between(first, last)).select(identity.alias("held"))
+        new_rows = stored(staged.join(held, identity == F.col("held"), "left_anti"), folder)
+        if not new_rows.isEmpty():
+            mart.stage(fact.staging, new_rows)
+
+
 def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFrame) -> None:
     """Revise the dates on which ``delivered``, a stored table with one row per key, has a new key or a later load.
 
@@ -249,12 +272,12 @@ def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFram
     """
     # One count per period end reaches Spark's driver, and valid dates have fewer than 100,000 of those.
     keys_per_date = dict(delivered.groupBy("report_date").count().collect())
-    stored = _stored_rows(mart, fact, delivered).where(F.col("report_date").isin(list(keys_per_date)))
+    current = mart.fact(fact.name, with_lineage=True).where(F.col("report_date").isin(list(keys_per_date))).drop("batch")
 
     # A delivery is usually small beside the dates that it touches, which are then never shuffled.
     load, is_small = F.struct(*LOAD_ORDER), sum(keys_per_date.values()) <= MOST_BROADCAST_KEYS
     loads = delivered.select(*BANK_KEY, load.alias("delivered_load")).hint("broadcast" if is_small else "merge")
-    compared = stored.join(loads, BANK_KEY, "left")
+    compared = current.join(loads, BANK_KEY, "left")
     is_as_late = load >= F.col("delivered_load")
     changes = delivered.join(compared.where(is_as_late), BANK_KEY, "left_anti")
     dates = [day for (day,) in changes.select("report_date").distinct().collect()]
@@ -270,17 +293,27 @@ def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFram
     )
 
 
+def _merge_staged(mart: Mart, fact: BankFact, staged: DataFrame, turned_away: DataFrame, folder: str) -> None:
+    """Add stored staged rows to staging, the fact and its history, all in the revision of ``mart``."""
+    _stored_rows(mart, fact, staged)
+    carried = [*fact.columns, *LOAD_STAMPS]
+    qualified, unqualified = facts.qualify_rows(staged.select(*carried, "copies"), fact.required, fact.grain)
+    rejected = unqualified.unionByName(turned_away, allowMissingColumns=True)
+    steps = [
+        lambda: _stage_new_rows(mart, fact, staged, folder),
+        lambda: _upsert(mart, fact, stored(facts.current_rows(qualified, carried), folder), rejected),
+        lambda: history.extend_history(mart, fact.name, qualified, folder),
+    ]
+    side_by_side(mart.spark, steps)
+
+
 def merge_bank_rows(mart: Mart, fact: BankFact, raw: DataFrame, mapping: DataFrame) -> None:
-    """Insert and update the keys of raw panel rows in a bank fact; ``mart.adopt`` then makes that visible.
+    """Stage raw panel rows, merge them into a bank fact and extend its history; ``mart.adopt`` makes all that visible.
 
-    Rows that cannot enter the fact go to the quarantine of the revision.
+    Rows that cannot be read or cannot enter the fact go to the quarantine of its revision.
     """
     with temporary_folder(mart.spark) as folder:
-        staged, unreadable = facts.stage_for_fact(fact, raw, mapping, folder)
-        staged = staged.select(*fact.columns, *LOAD_STAMPS, "copies")
-        qualified, unqualified = facts.qualify_rows(staged, fact.required, fact.grain)
-        delivered = publish_table(facts.current_rows(qualified, [*fact.columns, *LOAD_STAMPS]), f"{folder}/delivered")
-        _upsert(mart, fact, delivered, unqualified.unionByName(unreadable, allowMissingColumns=True))
+        _merge_staged(mart, fact, *facts.stage_for_fact(fact, raw, mapping, f"{folder}/staged"), folder)
 
 
 def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -296,17 +329,17 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     scratch = scratch_folder(spark)
     mart = Mart(spark, warehouse or scratch)
 
-    staged, unreadable = facts.stage_for_fact(MONTHLY_FACT, raw, mapping, scratch)
-    stored = _stored_rows(mart, MONTHLY_FACT, staged)
+    staged, unreadable = facts.stage_for_fact(MONTHLY_FACT, raw, mapping, f"{scratch}/staged")
+    current = _stored_rows(mart, MONTHLY_FACT, staged)
 
     # A key belongs to the row that is stored, or else to the first one that was loaded.
     has_key = F.isnotnull("bank_code") & F.isnotnull("report_date")
-    claims = stored.select(*BANK_KEY, *LOAD_STAMPS, F.lit(0).alias("rank")).union(
+    claims = current.select(*BANK_KEY, *LOAD_STAMPS, F.lit(0).alias("rank")).union(
         staged.where(has_key).select(*BANK_KEY, *LOAD_STAMPS, F.lit(1))
     )
     owners = claims.groupBy(*BANK_KEY).agg(F.min_by("source_file", F.struct("rank", *LOAD_ORDER)).alias("source_file"))
     content = ["source_file", *MONTHLY_FACT_COLUMNS]
-    altered = stored.join(staged.select(*content).distinct(), content, "left_anti")
+    altered = current.join(staged.select(*content).distinct(), content, "left_anti")
 
     # Everything known about a delivery is stacked and counted in one go, which keeps those without staged rows.
     copies = F.col("copies")
@@ -342,22 +375,77 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     verdicts = publish_table(verdicts, f"{scratch}/verdicts")
 
     is_accepted = F.col("verdict") == "ACCEPTED"
-    accepted_rows = staged.join(verdicts.where(is_accepted), "source_file", "left_semi").select(*stored.columns)
-    new_rows = publish_table(accepted_rows.join(stored, BANK_KEY, "left_anti"), f"{scratch}/new_rows")
-    _upsert(mart, MONTHLY_FACT, new_rows, verdicts.where(~is_accepted).withColumnRenamed("verdict", "reason"))
+    accepted_rows = staged.join(verdicts.where(is_accepted), "source_file", "left_semi")
+    new_rows = stored(accepted_rows.join(current, BANK_KEY, "left_anti"), scratch)
+    refused = verdicts.where(~is_accepted).withColumnRenamed("verdict", "reason")
+    _merge_staged(mart, MONTHLY_FACT, new_rows, refused, scratch)
     mart.adopt()
 
     held = mart.fact(MONTHLY_FACT.name, with_lineage=True).groupBy("source_file").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(held, "source_file", "left").fillna({"stored_rows": 0})
 
 
-def _build_snapshot(fact: BankFact, raw: DataFrame, mapping: DataFrame, warehouse: str, cutoff: datetime) -> None:
-    """Build a bank fact from the rows loaded before ``cutoff``, unless the warehouse has that fact already."""
-    path = f"{warehouse}/mart/{fact.name}"
-    if not is_published(raw.sparkSession, path):
-        with temporary_folder(raw.sparkSession) as folder:
-            staged, unreadable = facts.stage_for_fact(fact, raw.where(F.col("loaded_at") < cutoff), mapping, folder)
-            facts.load_bank_fact(fact, staged, path, unreadable=unreadable)
+def _loaded_between(since: datetime | None, until: datetime | None) -> Column:
+    loaded_at, always = F.col("loaded_at"), F.lit(True)
+    return (loaded_at >= since if since else always) & (loaded_at < until if until else always)
+
+
+def build_snapshot(fact: BankFact, raw: DataFrame, mapping: DataFrame, warehouse: str, cutoff: datetime | None) -> None:
+    """Stage the rows loaded before ``cutoff`` and build a bank fact from them, unless the warehouse has that fact."""
+    mart, path, in_time = Mart(raw.sparkSession, warehouse), f"{warehouse}/mart/{fact.name}", _loaded_between(None, cutoff)
+    if not is_published(mart.spark, path):
+        if not mart.has_staging(fact.staging):
+            facts.stage_for_fact(fact, raw.where(in_time), mapping, f"{warehouse}/staging/{fact.staging}")
+        facts.load_bank_fact(fact, mart.staged(fact.staging).where(in_time), path)
+        history.store_history(mart, fact.name)
+
+
+def build_model(spark: SparkSession, data_dir: str, warehouse: str, cutoff: datetime | None, release: Release) -> None:
+    """Build whatever a warehouse lacks of the star schema and its staging, from the panel rows before ``cutoff``."""
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    sheets = [staging.stage_rates, staging.stage_cpi_monthly, staging.stage_cpi_quarterly]
+    staged_sheets = {job.__name__: partial(job, spark, data_dir, warehouse) for job in sheets}
+    steps = [
+        partial(build_dimensions, spark, mapping, warehouse, release),
+        partial(build_unfinished, spark, f"{warehouse}/staging", staged_sheets),
+        *(partial(build_snapshot, fact, fact.read_raw(spark, data_dir), mapping, warehouse, cutoff) for fact in BANK_FACTS),
+    ]
+    side_by_side(spark, steps)
+    builders = {macro.name: partial(macro.build, spark, data_dir, warehouse) for macro in MACRO_FACTS}
+    build_unfinished(spark, f"{warehouse}/mart", builders)
+
+
+def merge_model(
+    spark: SparkSession, data_dir: str, warehouse: str, since: datetime | None, until: datetime | None = None
+) -> Mart:
+    """Write one load into a revision of a stored model, and return the view that can adopt it.
+
+    The panel rows loaded in that time are merged in. A national sheet is always published whole, so it replaces its
+    staging table if it has changed. The macro facts then follow both.
+    """
+    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
+    mart = Mart(spark, warehouse)
+
+    def merge_panel(fact: BankFact) -> None:
+        merge_bank_rows(mart, fact, fact.read_raw(spark, data_dir).where(_loaded_between(since, until)), mapping)
+
+    def restage_sheet(kind: str) -> None:
+        schema, type_rows = staging.NATIONAL_SHEETS[kind]
+        typed, unreadable, _ = type_rows(spark.read.schema(schema).parquet(f"{data_dir}/raw_{kind}.parquet"))
+        if not compare_rows(typed, mart.staged(f"stage_{kind}")).where("source_rows != target_rows").isEmpty():
+            mart.stage(f"stage_{kind}", typed, unreadable, replace=True)
+
+    def follow(macro: MacroFact) -> None:
+        rates, prices = mart.staged("stage_rates"), mart.staged(macro.prices)
+        aligned, refused = macro.align(mart.fact(macro.bank_fact.name), rates, prices)
+        # A macro fact has one row per period end, which bounds what is compared on Spark's driver.
+        dates = [row.report_date for row in set(aligned.collect()) ^ set(mart.fact(macro.name).collect())]
+        mart.revise(macro.name, dates, aligned.where(F.col("report_date").isin(dates)), rejected=refused)
+
+    panels = [partial(merge_panel, fact) for fact in BANK_FACTS]
+    side_by_side(spark, [*panels, *(partial(restage_sheet, kind) for kind in staging.NATIONAL_SHEETS)])
+    side_by_side(spark, [partial(follow, macro) for macro in MACRO_FACTS])
+    return mart
 
 
 def refresh_monthly_fact(
@@ -372,13 +460,13 @@ def refresh_monthly_fact(
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     warehouse = warehouse or scratch_folder(spark)
 
-    _build_snapshot(MONTHLY_FACT, raw, mapping, warehouse, cutoff)
+    build_snapshot(MONTHLY_FACT, raw, mapping, warehouse, cutoff)
     mart = Mart(spark, warehouse)
     merge_bank_rows(mart, MONTHLY_FACT, raw.where(F.col("loaded_at") >= cutoff), mapping)
     mart.adopt()
 
     amounts, snapshot = F.struct(*MONTHLY_AMOUNTS), F.col("snapshot")
-    first_built = spark.read.parquet(f"{warehouse}/mart/fact_bank_monthly").select(*BANK_KEY, amounts.alias("snapshot"))
+    first_built = read_table(spark, f"{warehouse}/mart/fact_bank_monthly").select(*BANK_KEY, amounts.alias("snapshot"))
     change_kind = F.when(snapshot.isNull(), "INSERTED").when(amounts != snapshot, "UPDATED").otherwise("UNCHANGED")
     merged = mart.fact(MONTHLY_FACT.name).join(first_built, BANK_KEY, "left")
     return merged.select(*MONTHLY_FACT_COLUMNS, change_kind.alias("change_kind"))
@@ -393,45 +481,13 @@ def refresh_analysis_model(
 ) -> DataFrame:
     """Bring all four stored facts up to date with the deliveries since ``cutoff``, and report what changed per date.
 
-    If there is no stored model, one is first built from the earlier rows. The later rows are merged into the bank
-    facts, and the macro facts follow their dates. The report is stored under ``reports/refreshes`` before all four
-    revisions are adopted in one step, so readers never see a mix, and a stopped refresh can simply be run again.
+    If there is no stored model, one is first built from the earlier rows. The later rows are staged and merged into the
+    bank facts, and the macro facts follow their dates. The report is stored under ``reports/refreshes`` before the load
+    is adopted in one step, so readers never see a mix, and a stopped refresh can simply be run again.
     """
-    raw_monthly = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
-    raw_quarterly = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
-    mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    raw_rates = spark.read.schema(RAW_RATES).parquet(f"{data_dir}/raw_rates.parquet")
-    raw_cpi_monthly = spark.read.schema(RAW_CPI_MONTHLY).parquet(f"{data_dir}/raw_cpi_monthly.parquet")
-    raw_cpi_quarterly = spark.read.schema(RAW_CPI_QUARTERLY).parquet(f"{data_dir}/raw_cpi_quarterly.parquet")
     warehouse = warehouse or scratch_folder(spark)
-
-    rates = staging.type_rates(raw_rates).accepted
-    cpi_monthly = staging.type_cpi_monthly(raw_cpi_monthly).accepted
-    cpi_quarterly = staging.type_cpi_quarterly(raw_cpi_quarterly).accepted
-    frequencies = {
-        "fact_macro_monthly": (MONTHLY_FACT, raw_monthly, facts.align_macro_monthly, cpi_monthly),
-        "fact_macro_quarterly": (QUARTERLY_FACT, raw_quarterly, facts.align_macro_quarterly, cpi_quarterly),
-    }
-    earlier, refreshed = Mart(spark, warehouse), Mart(spark, warehouse)
-
-    def build(macro_name: str) -> None:
-        fact, raw, align, cpi = frequencies[macro_name]
-        _build_snapshot(fact, raw, mapping, warehouse, cutoff)
-        aligned, refused = align(earlier.fact(fact.name), rates, cpi)
-        publish_table(aligned, f"{warehouse}/mart/{macro_name}", key=["report_date"], rejected=refused)
-
-    def revise(macro_name: str) -> None:
-        fact, raw, align, cpi = frequencies[macro_name]
-        merge_bank_rows(refreshed, fact, raw.where(F.col("loaded_at") >= cutoff), mapping)
-        aligned, refused = align(refreshed.fact(fact.name), rates, cpi)
-        # A macro fact has one row per period end, which bounds what is compared on Spark's driver.
-        dates = [row.report_date for row in set(aligned.collect()) ^ set(earlier.fact(macro_name).collect())]
-        refreshed.revise(macro_name, dates, aligned.where(F.col("report_date").isin(dates)), rejected=refused)
-
-    build_dimensions(spark, mapping, warehouse, release)
-    build_unfinished(spark, f"{warehouse}/mart", {name: partial(build, name) for name in frequencies})
-    revision = f"{refreshed.revisions}/batch={refreshed.batch}"
-    build_unfinished(spark, revision, {f"fact={name}": partial(revise, name) for name in frequencies})
+    build_model(spark, data_dir, warehouse, cutoff, release)
+    earlier, refreshed = Mart(spark, warehouse), merge_model(spark, data_dir, warehouse, since=cutoff)
 
     changes, is_after = [], F.col("is_after")
     for name, columns in FACT_COLUMNS.items():
@@ -472,7 +528,7 @@ def snapshot_revisions(
     does not move the net or the largest revision.
     """
     if warehouse:
-        staged = Mart(spark, warehouse).versions("fact_bank_monthly")
+        staged = history.versions(Mart(spark, warehouse), MONTHLY_FACT.name)
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")

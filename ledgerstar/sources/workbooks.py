@@ -1,12 +1,13 @@
 """Verifying downloaded workbooks and loading the sheet ranges that the manifest lists.
 
-A workbook is a zip file and cannot be split, so Spark spreads the files over tasks and each task unzips its own.
+A workbook is a zip file, so Spark spreads the files over tasks by their size and each task unzips the sheets that it
+needs. A large download is shared by several tasks, each of which passes over a sheet and parses only its own rows.
 That is the only step that runs in Python. Cells come out as the text that the file stores, in blocks of rows that
 carry their headers, so matching headers and reshaping need no further shuffle. A damaged file is a finding and
 never stops the others.
 
-Checks and loads read the files in the folder ``downloads``. Without one, they read the archive of past downloads.
-Executors reach a folder through PyArrow, so it must be on a file system that it knows, like HDFS or a shared mount.
+Checks and loads read the files in and below the folder ``downloads``. Without one, they read the archive of past
+downloads.
 """
 
 import hashlib
@@ -14,20 +15,19 @@ import io
 import lzma
 import pickle
 import posixpath
+import re
 import sys
 import zipfile
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
-from itertools import batched, groupby
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cached_property, partial, reduce
+from itertools import batched, groupby, islice
 from tempfile import SpooledTemporaryFile
-from typing import Any
-from urllib.parse import quote
+from typing import Any, BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +50,12 @@ from ledgerstar.layout import (
 )
 from ledgerstar.operators.checks import compare_rows
 from ledgerstar.operators.mart import Mart
-from ledgerstar.operators.publishing import full_uri, is_published, publish_table, scratch_folder
+from ledgerstar.operators.publishing import is_published, publish_table, read_table, scratch_folder, stored
 from ledgerstar.plans.facts import MONTHLY_FACT, QUARTERLY_FACT, BankFact, load_bank_fact
 from ledgerstar.plans.warehouse import build_dimensions, build_unfinished
+from ledgerstar.sources.downloads import deal_by_size, list_downloads, open_download
 
-# A folder of downloads, or a list of them with the ``file_name`` that the manifest knows and the ``path`` to open.
+# A folder of downloads, or a list of them: the ``file_name`` that the manifest knows, ``size_bytes`` and ``path``.
 Downloads = str | DataFrame | None
 
 SERIES_KINDS = ["rates", "cpi_monthly", "cpi_quarterly", "cpi_detail"]
@@ -63,6 +64,13 @@ SERIES_DATE_HEADER = "Series ID"
 
 RANGE_PATTERN = r"\A([A-Z]{1,3})([1-9][0-9]{0,6}):([A-Z]{1,3})([1-9][0-9]{0,6})\z"
 
+ROW_START = re.compile(rb'\s*<row\s(?:[^>]*?\s)?r="([0-9]{1,9})"[^>]*(?<!/)>')
+
+# A download is shared by a task for every so many bytes, which are some seconds of parsing.
+PART_BYTES = 2 << 20
+XML_CHUNK_BYTES = 64 << 10
+# Digesting is far faster than parsing, so its tasks are dealt more.
+DIGEST_PIECE_BYTES = 64 << 20
 # Blocks are small, because a Parquet reader holds a few thousand of them in memory at a time.
 CELLS_PER_BLOCK = 2_000
 BLOCKS_PER_BATCH = 256
@@ -118,12 +126,29 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _stream_elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
+def _stream_elements(chunks: Iterable[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    parser = ElementTree.XMLPullParser()
+    for chunk in chunks:
+        parser.feed(chunk)
+        for _, element in parser.read_events():
             if element.tag == tag:
                 yield element
                 element.clear()
+    parser.close()
+
+
+def _empty_other_rows(chunks: Iterable[bytes], is_wanted: Callable[[int], bool]) -> Iterator[bytes]:
+    """Cut the cells out of the rows of a sheet that are not wanted, which is many times faster than parsing them.
+
+    This only saves time. Rows that are unnumbered, span two chunks or follow a comment are left to the parser.
+    """
+    is_plain, last_byte = True, b""
+    for chunk in chunks:
+        is_plain, last_byte = is_plain and b"<!" not in last_byte + chunk, chunk[-1:]
+        *rows, rest = chunk.split(b"</row>") if is_plain else [chunk]
+        starts = map(ROW_START.match, rows)
+        kept = [start[0] if start and not is_wanted(int(start[1])) else row for row, start in zip(rows, starts)]
+        yield b"</row>".join([*kept, rest])
 
 
 def _join_runs(string: ElementTree.Element, namespace: str) -> str:
@@ -139,11 +164,11 @@ def _column_number(letters: str) -> int:
 
 
 class _Workbook:
-    """An opened workbook. Its checksums and shared strings are read once, for all its sheets."""
+    """An opened workbook. A part is read only when it is needed, and its checksum is tested as it is read."""
 
-    def __init__(self, content: bytes):
-        self.archive = zipfile.ZipFile(io.BytesIO(content))
-        if self.archive.testzip():
+    def __init__(self, file: BinaryIO, test_all_parts: bool):
+        self.archive = zipfile.ZipFile(file)
+        if test_all_parts and self.archive.testzip():
             raise zipfile.BadZipFile("a part fails its checksum")
         book_part = _linked_parts(self.archive, "")["officeDocument"]
         book, parts = ElementTree.fromstring(self.archive.read(book_part)), _linked_parts(self.archive, book_part)
@@ -155,15 +180,24 @@ class _Workbook:
         for listed in book.iter(f"{self.namespace}sheet"):
             link = next((value for name, value in listed.items() if name.endswith("}id")), None)
             self.sheet_parts.setdefault(listed.get("name"), parts.get(link))
-        self.shared = []
-        if "sharedStrings" in parts:
-            strings = _stream_elements(self.archive, parts["sharedStrings"], f"{self.namespace}si")
-            self.shared = [_join_runs(string, self.namespace) for string in strings]
-
-    def cells(self, sheet: str) -> Iterator[tuple[int, int, str]]:
-        """The row, column and stored text of every non-empty cell. Declared dimensions are often wrong, so unused."""
-        namespace, row_no = self.namespace, 0
-        for row in _stream_elements(self.archive, self.sheet_parts[sheet], f"{namespace}row"):
+        self.strings_part = parts.get("sharedStrings")
+
+    def chunks(self, part: str) -> Iterator[bytes]:
+        with self.archive.open(part) as stream:
+            yield from iter(partial(stream.read, XML_CHUNK_BYTES), b"")
+
+    @cached_property
+    def shared(self) -> list[str]:
+        strings = _stream_elements(self.chunks(self.strings_part), f"{self.namespace}si")
+        return [_join_runs(string, self.namespace) for string in strings]
+
+    def cells(self, sheet: str, is_wanted: Callable[[int], bool] | None) -> Iterator[tuple[int, int, str]]:
+        """The row, column and stored text of every non-empty cell, or at least of those in the rows that are wanted.
+
+        Declared dimensions are often wrong, so they are not used.
+        """
+        namespace, row_no, chunks = self.namespace, 0, self.chunks(self.sheet_parts[sheet])
+        for row in _stream_elements(_empty_other_rows(chunks, is_wanted) if is_wanted else chunks, f"{namespace}row"):
             row_no, column_no = int(row.get("r", row_no + 1)), 0
             for cell in row.findall(f"{namespace}c"):
                 column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
@@ -176,18 +210,26 @@ class _Workbook:
                     yield row_no, column_no, text
 
 
-def _entry_blocks(book: _Workbook, entry: Mapping[str, Any], headers_only: bool) -> Iterator[dict[str, Any]]:
-    """The range of one manifest entry as blocks of rows, or one block with the reason why it cannot be read."""
+def _entry_blocks(
+    book: _Workbook, entry: Mapping[str, Any], headers_only: bool, part: int, parts: int
+) -> Iterator[dict[str, Any]]:
+    """The range of one manifest entry as blocks of rows, or one block with the reason why it cannot be read.
+
+    The blocks go to the ``parts`` in turn, so that each gets its share of the filled rows of a generous range.
+    """
     top, bottom, left, right = (entry[edge] for edge in ("header_row", "last_row", "first_column", "last_column"))
     well_formed = top is not None and top <= bottom and left <= right
     bottom = top if headers_only else bottom
     height = CELLS_PER_BLOCK // (right - left + 1) + 1 if well_formed else 1
 
+    def is_wanted(row: int) -> bool:
+        return well_formed and (row == top or top < row <= bottom and (row - top - 1) // height % parts == part)
+
     with SpooledTemporaryFile(SPOOL_BYTES) as spool:
         # The headers are block -1. A block has several places in the spool only if rows are stored out of order.
         reason, places = "NO_SHEET", defaultdict(list)
         if entry["sheet"] in book.sheet_parts:
-            cells = book.cells(entry["sheet"])
+            cells = book.cells(entry["sheet"], is_wanted if parts > 1 else None)
             in_range = (cell for cell in cells if well_formed and top <= cell[0] <= bottom and left <= cell[1] <= right)
             try:
                 for number, run in groupby(in_range, lambda cell: (cell[0] - top - 1) // height):
@@ -212,7 +254,7 @@ def _entry_blocks(book: _Workbook, entry: Mapping[str, Any], headers_only: bool)
             return filled
 
         headers = list(map(filled_rows(-1)[top].get, range(left, right + 1)))
-        for number, first in enumerate(range(top + 1, max(bottom, top + 1) + 1, height)):
+        for number, first in islice(enumerate(range(top + 1, max(bottom, top + 1) + 1, height)), part, None, parts):
             # A row ends at its last filled cell, so that a generous range costs next to nothing.
             filled = filled_rows(number)
             block = (filled.get(row, {}) for row in range(first, min(first + height, bottom + 1)))
@@ -220,60 +262,36 @@ def _entry_blocks(book: _Workbook, entry: Mapping[str, Any], headers_only: bool)
             yield {**entry, "headers": headers, "rows_before": first - top - 1, "rows": rows}
 
 
-def _open_download(path: str) -> pa.NativeFile:
-    file_system, name = pafs.FileSystem.from_uri(quote(path, safe="/:@"))
-    return file_system.open_input_stream(name, compression=None)
-
-
 def _file_blocks(file: Mapping[str, Any], verify_digests: bool, headers_only: bool) -> Iterator[dict[str, Any]]:
-    """The blocks of all the entries of one file, which is read and opened once, and only if an entry trusts it."""
-    content = file.get("content")
-    if file.get("path"):
-        with _open_download(file["path"]) as stream:
-            content = stream.read()
-    digest = hashlib.sha256(content).hexdigest() if verify_digests and content is not None else None
-
-    book, is_damaged = None, False
-    for entry in ({"file_name": file["file_name"], **entry} for entry in file["entries"]):
-        if content is None:
-            reason = "NO_FILE"
-        elif verify_digests and entry["pin"] != digest:
-            reason = "UNPINNED" if entry["pin"] is None else "CHANGED"
-        else:
-            if not book and not is_damaged:
-                try:
-                    book = _Workbook(content)
-                except DAMAGE:
-                    is_damaged = True
-            reason = "NOT_WORKBOOK" if is_damaged else None
-        if reason:
-            yield {**entry, "reason": reason, "rows_before": 0}
-        else:
-            yield from _entry_blocks(book, entry, headers_only)
+    """The blocks of all the entries of one file, which is opened once, and unzipped only if an entry trusts it."""
+    entries = [{"file_name": file["file_name"], **entry} for entry in file["entries"]]
+    if not file.get("path") and file.get("content") is None:
+        yield from ({**entry, "reason": "NO_FILE", "rows_before": 0} for entry in entries)
+        return
+
+    with open_download(file["path"]) if file.get("path") else io.BytesIO(file["content"]) as stream:
+        digest = hashlib.file_digest(stream, "sha256").hexdigest() if verify_digests else None
+        book, is_damaged = None, False
+        for entry in entries:
+            if verify_digests and entry["pin"] != digest:
+                reason = "UNPINNED" if entry["pin"] is None else "CHANGED"
+            else:
+                if not book and not is_damaged:
+                    try:
+                        book = _Workbook(stream, test_all_parts=headers_only)
+                    except DAMAGE:
+                        is_damaged = True
+                reason = "NOT_WORKBOOK" if is_damaged else None
+            if reason:
+                yield {**entry, "reason": reason, "rows_before": 0}
+            else:
+                yield from _entry_blocks(book, entry, headers_only, file.get("part", 0), file.get("parts", 1))
 
 
 # Files and ranges as DataFrames
 
 
-def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``path`` of every file in a folder, whatever its name or size.
-
-    Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and list on its driver.
-    Here a task lists the names, and no file is opened until a job wants it.
-    """
-    folder = full_uri(spark, folder)
-
-    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pafs.FileSystem.from_uri(quote(folder, safe="/:@"))
-        names = (found.base_name for found in file_system.get_file_info(pafs.FileSelector(root)) if found.is_file)
-        for some_names in batched(names, 10_000):
-            yield pa.record_batch({"file_name": some_names})
-
-    names = spark.range(1, numPartitions=1).mapInArrow(list_files, "file_name string")
-    return names.withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name"))
-
-
-def _workbook_files(spark: SparkSession, data_dir: str, downloads: Downloads) -> DataFrame:
+def workbook_files(spark: SparkSession, data_dir: str, downloads: Downloads) -> DataFrame:
     """Each ``file_name`` with the ``path`` of its download or, without ``downloads``, its archived ``content``."""
     if downloads is None:
         return spark.read.schema(WORKBOOK_FILES).parquet(f"{data_dir}/workbook_files.parquet")
@@ -286,16 +304,18 @@ def read_ranges(
     verify_digests: bool = False,
     headers_only: bool = False,
     all_present: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Read every distinct manifest entry into blocks of ``rows`` below the range's ``headers``.
 
     An entry that cannot be read gives a single block with a ``reason``: NO_FILE, NOT_WORKBOOK, NO_SHEET or
     BAD_RANGE. With ``verify_digests``, a file is not even unzipped unless it matches the entry's pinned digest, and
-    the reason is UNPINNED or CHANGED. With ``headers_only``, every entry gives one block, without rows.
+    the reason is UNPINNED or CHANGED. With ``headers_only``, every entry gives one block, without rows, and every part
+    of its file is tested; otherwise only the parts that an entry needs are read.
 
-    Downloads are matched by name, and each task opens only the files that it was dealt. Archived files are matched
-    where they are read, so their bytes are shuffled only if the manifest is too large to broadcast. A caller that
-    knows the listed files to be ``all_present`` saves the look at their names.
+    Downloads are matched by name and dealt out by size, and one of more than ``part_bytes`` is shared by several tasks.
+    Archived files are matched where they are read, so their bytes are shuffled only if the manifest is too large to
+    broadcast. A caller that knows the listed files to be ``all_present`` saves the look at their names.
     """
     corners = []
     for group, edge in enumerate(["first_column", "header_row", "last_column", "last_row"], start=1):
@@ -307,11 +327,11 @@ def read_ranges(
     entry = F.struct("sheet", "kind", F.lower("sha256").alias("pin"), *corners)
     wanted = manifest.groupBy("file_name").agg(F.collect_set(entry).alias("entries"))
 
-    # Adaptive execution would size tasks by the bytes of the names, so their number is given.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entry_bytes = F.octet_length(F.concat_ws("", *manifest.columns)) + 100
+    entry_bytes, is_split = F.octet_length(F.concat_ws("", *manifest.columns)) + 100, False
     if "path" in files.columns:
-        listed = wanted.join(files, "file_name", "left").repartition(tasks)
+        total, largest = (size or 0 for size in files.agg(F.sum("size_bytes"), F.max("size_bytes")).first())
+        is_split = largest > part_bytes and not headers_only
+        listed = deal_by_size(wanted.join(files, "file_name", "left"), total, part_bytes, is_split)
     elif (manifest.agg(F.sum(entry_bytes)).first()[0] or 0) <= MOST_BROADCAST_BYTES:
         listed = files.join(F.broadcast(wanted), "file_name")
         if not all_present:
@@ -326,7 +346,13 @@ def read_ranges(
         for some_blocks in batched(blocks, BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some_blocks, ARROW_BLOCKS)
 
-    return listed.mapInArrow(decode, BLOCKS)
+    if not is_split:
+        return listed.mapInArrow(decode, BLOCKS)
+
+    # Damage may lie in the rows of one part only, and voids what the other parts have read of that entry.
+    blocks, entry_key = stored(listed.mapInArrow(decode, BLOCKS)), ["file_name", "sheet"]
+    unreadable = stored(blocks.where(F.isnotnull("reason")).dropDuplicates(entry_key))
+    return blocks.join(unreadable, entry_key, "left_anti").unionByName(unreadable)
 
 
 def range_rows(blocks: DataFrame) -> DataFrame:
@@ -361,6 +387,17 @@ def series_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _holds_named_series(kind: str, ids: Mapping[str, str]) -> Column:
+    has_dates = F.array_position("headers", SERIES_DATE_HEADER) > 0
+    return (F.col("kind") == kind) & has_dates & F.arrays_overlap("headers", F.lit(list(ids.values())))
+
+
+def named_series_rows(blocks: DataFrame, kind: str, ids: Mapping[str, str]) -> DataFrame:
+    """The raw national table of a ``kind``: the rows of every such sheet that holds any of the ``ids``, by raw column."""
+    columns = {"period_raw": SERIES_DATE_HEADER, **ids}
+    return panel_rows(blocks.where(_holds_named_series(kind, ids)), columns).select(*columns)
+
+
 # Checks before a load
 
 
@@ -369,14 +406,14 @@ def source_fingerprints(spark: SparkSession, data_dir: str, downloads: Downloads
 
     Contents are digested where they are read; only the digests are shuffled.
     """
-    files = _workbook_files(spark, data_dir, downloads)
+    files = workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     def digest_downloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests = [0] * len(batch), [hashlib.sha256() for _ in range(len(batch))]
             for row, path in enumerate(batch["path"].to_pylist()):
-                with _open_download(path) as stream:
+                with open_download(path) as stream:
                     while chunk := stream.read(1 << 20):
                         sizes[row] += len(chunk)
                         digests[row].update(chunk)
@@ -387,7 +424,7 @@ def source_fingerprints(spark: SparkSession, data_dir: str, downloads: Downloads
         size = F.length("content").cast("bigint")
         found = files.select("file_name", size.alias("size_bytes"), F.sha2("content", 256).alias("actual_sha256"))
     else:
-        dealt = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        dealt = deal_by_size(files, files.agg(F.sum("size_bytes")).first()[0] or 0, DIGEST_PIECE_BYTES, split=False)
         found = dealt.mapInArrow(digest_downloads, "file_name string, size_bytes bigint, actual_sha256 string")
     pin = F.lower("sha256")
     pinned = manifest.groupBy("file_name").agg(
@@ -410,7 +447,7 @@ def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: Download
     A sheet fails if it lacks a header that its kind needs, or has an empty or repeated one. Extra and reordered
     columns pass, because loads find their columns by name.
     """
-    files = _workbook_files(spark, data_dir, downloads)
+    files = workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     entries = read_ranges(files, manifest, headers_only=True)
@@ -443,7 +480,7 @@ def load_monthly_workbooks(
 
     Entries that cannot be read are listed, with the reason, in the table's quarantine.
     """
-    files = _workbook_files(spark, data_dir, downloads)
+    files = workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     # Both the table and its quarantine come from the blocks, so these are stored rather than unzipped twice.
@@ -463,7 +500,7 @@ def load_quarterly_workbooks(
 
     Columns are found by their header, so a sender may reorder them; one without its header loads as null.
     """
-    files = _workbook_files(spark, data_dir, downloads)
+    files = workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     scratch = scratch_folder(spark)
@@ -483,7 +520,7 @@ def load_series_workbooks(
     Each row has the cell's place in its sheet, its series id, the date text of its row and its own text. Empty
     cells are kept, because an unavailable observation is information too.
     """
-    files = _workbook_files(spark, data_dir, downloads)
+    files = workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
 
     scratch = scratch_folder(spark)
@@ -512,7 +549,7 @@ def workbooks_to_raw_tables(
     only; NO_DATE_COLUMN; or the reason why it was not trusted or could not be read. Started again on the same
     ``warehouse``, the job keeps the finished tables.
     """
-    files = _workbook_files(spark, data_dir, downloads)
+    files = workbook_files(spark, data_dir, downloads)
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     warehouse, kind = warehouse or scratch_folder(spark), F.col("kind")
@@ -523,7 +560,7 @@ def workbooks_to_raw_tables(
         cell_range = F.when(kind == "cpi_detail", from_first_row).otherwise(F.col("cell_range"))
         ranges = manifest.withColumn("cell_range", cell_range)
         publish_table(read_ranges(files, ranges, verify_digests=True), f"{warehouse}/landing/whole_sheets")
-    blocks = spark.read.schema(BLOCKS).parquet(f"{warehouse}/landing/whole_sheets")
+    blocks = read_table(spark, f"{warehouse}/landing/whole_sheets", BLOCKS)
 
     is_series = kind.isin(*NATIONAL_SERIES_IDS)
     tables = {"bank_mapping": mapping, "raw_series_cells": series_cells(blocks.where(is_series))}
@@ -538,10 +575,8 @@ def workbooks_to_raw_tables(
     has_dates, is_national = F.array_position("headers", SERIES_DATE_HEADER) > 0, F.lit(False)
     for source, usual_ids in NATIONAL_SERIES_IDS.items():
         ids = {**usual_ids, **series.get(source, {})}
-        feeds_table = (kind == source) & has_dates & F.arrays_overlap("headers", F.lit(list(ids.values())))
-        columns = {"period_raw": SERIES_DATE_HEADER, **ids}
-        tables[f"raw_{source}"] = panel_rows(blocks.where(feeds_table), columns).select(*columns)
-        is_national |= feeds_table
+        tables[f"raw_{source}"] = named_series_rows(blocks, source, ids)
+        is_national |= _holds_named_series(source, ids)
 
     sheets = blocks.where((kind == "cpi_detail") & F.isnull("reason"))
     sheets = sheets.withColumn("workbook", F.regexp_replace("file_name", r"\.xlsx\z", ""))
@@ -560,9 +595,10 @@ def workbooks_to_raw_tables(
         "file_name", "sheet", "kind", data_rows.alias("data_rows"), status.alias("status")
     )
     outputs = {f"raw/{name}.parquet": rows for name, rows in tables.items()} | {"reports/loaded_entries": entries}
-    builders = {path: partial(publish_table, rows, f"{warehouse}/{path}") for path, rows in outputs.items()}
+    # Jobs read a data folder as plain Parquet, so its tables are renamed into place on any file system.
+    builders = {path: partial(publish_table, rows, f"{warehouse}/{path}", by_rename=True) for path, rows in outputs.items()}
     build_unfinished(spark, warehouse, builders)
-    return spark.read.parquet(f"{warehouse}/reports/loaded_entries")
+    return read_table(spark, f"{warehouse}/reports/loaded_entries")
 
 
 def _raw_rows_to_fact(fact: BankFact, raw: DataFrame, mapping: DataFrame, staging_path: str, fact_path: str) -> None:
@@ -576,7 +612,7 @@ def _raw_rows_to_fact(fact: BankFact, raw: DataFrame, mapping: DataFrame, stagin
         }
         publish_table(fact.type_rows(raw.withColumns(stamps), mapping.distinct()).judged, staging_path, judged=True)
     if not is_published(spark, fact_path):
-        load_bank_fact(fact, spark.read.parquet(staging_path).withColumn("copies", F.lit(1)), fact_path, SHEET_ORDER)
+        load_bank_fact(fact, read_table(spark, staging_path).withColumn("copies", F.lit(1)), fact_path, SHEET_ORDER)
 
 
 def workbooks_to_fact(
@@ -596,15 +632,15 @@ def workbooks_to_fact(
     )
 
     if not is_published(spark, raw_path):
-        files = _workbook_files(spark, data_dir, downloads)
+        files = workbook_files(spark, data_dir, downloads)
         entries = manifest.where(F.col("kind") == "bank_monthly")
         read_ranges(files, entries, verify_digests=True).write.parquet(f"{scratch}/blocks")
         blocks = spark.read.schema(BLOCKS).parquet(f"{scratch}/blocks")
         refused = blocks.where(F.isnotnull("reason")).select("file_name", "sheet", "reason")
         publish_table(panel_rows(blocks, MONTHLY_HEADERS), raw_path, rejected=refused)
 
-    _raw_rows_to_fact(MONTHLY_FACT, spark.read.parquet(raw_path), mapping, staging_path, fact_path)
-    return spark.read.parquet(fact_path).select(*BANK_KEY, "file_name", *MONTHLY_AMOUNTS)
+    _raw_rows_to_fact(MONTHLY_FACT, read_table(spark, raw_path), mapping, staging_path, fact_path)
+    return read_table(spark, fact_path).select(*BANK_KEY, "file_name", *MONTHLY_AMOUNTS)
 
 
 def _quarter_counts(day: Column, number: Column) -> tuple[dict[str, Column], Column]:
@@ -620,31 +656,23 @@ def _quarter_counts(day: Column, number: Column) -> tuple[dict[str, Column], Col
     return counts, F.when(is_complete, F.avg(number)).cast(RATIO)
 
 
-def rebuild_from_downloads(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    downloads: Downloads = None,
-    release: Release = RELEASE,
+def load_pinned_downloads(
+    spark: SparkSession, data_dir: str, warehouse: str, downloads: Downloads, release: Release
 ) -> DataFrame:
-    """Rebuild the dimensions, both bank facts and long macro facts from the pinned downloads, keeping every series.
+    """Store the pinned downloads as raw text, build both dimensions and bank facts, and return the unzipped blocks.
 
-    Returns the macro facts: a row for each rate or headline price column and each date of the bank fact of its
-    ``grain``. The value is that of the series' only cell on that date or, for quarterly rates, the mean of a complete
-    quarter; otherwise it is null. Refused files and entries are listed in ``reports/refused_entries``, and refused rows
-    and cells in the quarantines. Each file is unzipped once, into ``landing``, and a run that is started again on the
-    same ``warehouse`` keeps that and every other finished table.
+    Whatever is finished in ``warehouse`` is kept. Refused files and entries go to ``reports/refused_entries``.
     """
     manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-    warehouse, kind, day = warehouse or scratch_folder(spark), F.col("kind"), F.col("report_date")
+    kind = F.col("kind")
 
     if not is_published(spark, f"{warehouse}/landing/listed_ranges"):
-        files = _workbook_files(spark, data_dir, downloads)
+        files = workbook_files(spark, data_dir, downloads)
         unlisted = files.select("file_name", F.lit("UNLISTED").alias("reason")).join(manifest, "file_name", "left_anti")
         ranges = read_ranges(files, manifest, verify_digests=True).unionByName(unlisted, allowMissingColumns=True)
         publish_table(ranges, f"{warehouse}/landing/listed_ranges")
-    blocks = spark.read.schema(BLOCKS).parquet(f"{warehouse}/landing/listed_ranges")
+    blocks = read_table(spark, f"{warehouse}/landing/listed_ranges", BLOCKS)
 
     unusable = F.when(~kind.isin("bank_monthly", "bank_quarterly", *SERIES_KINDS), "UNKNOWN_KIND").when(
         kind.isin(SERIES_KINDS) & (F.array_position("headers", SERIES_DATE_HEADER) == 0), "NO_DATE_COLUMN"
@@ -660,34 +688,55 @@ def rebuild_from_downloads(
     build_unfinished(spark, warehouse, builders)
 
     def build_bank_fact(fact: BankFact, grain: str) -> None:
-        raw = spark.read.parquet(f"{warehouse}/raw/pinned_bank_{grain}")
+        raw = read_table(spark, f"{warehouse}/raw/pinned_bank_{grain}")
         staging_path, fact_path = f"{warehouse}/staging/stage_bank_{grain}", f"{warehouse}/mart/{fact.name}"
         _raw_rows_to_fact(fact, raw, mapping, staging_path, fact_path)
 
+    builders = {
+        "fact_bank_monthly": partial(build_bank_fact, MONTHLY_FACT, "monthly"),
+        "fact_bank_quarterly": partial(build_bank_fact, QUARTERLY_FACT, "quarterly"),
+    }
+    build_dimensions(spark, mapping, warehouse, release)
+    build_unfinished(spark, f"{warehouse}/mart", builders)
+    return blocks
+
+
+def rebuild_from_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    downloads: Downloads = None,
+    release: Release = RELEASE,
+) -> DataFrame:
+    """Rebuild the dimensions, both bank facts and long macro facts from the pinned downloads, keeping every series.
+
+    Returns the macro facts: a row for each rate or headline price column and each date of the bank fact of its
+    ``grain``. The value is that of the series' only cell on that date or, for quarterly rates, the mean of a complete
+    quarter; otherwise it is null. Refused files and entries are listed in ``reports/refused_entries``, and refused rows
+    and cells in the quarantines. Each file is unzipped once, into ``landing``, and a run that is started again on the
+    same ``warehouse`` keeps that and every other finished table.
+    """
+    warehouse, kind, day = warehouse or scratch_folder(spark), F.col("kind"), F.col("report_date")
+    load_pinned_downloads(spark, data_dir, warehouse, downloads, release)
+
     def stage_series_cells() -> None:
         # A bad cell is listed in the quarantine, but also stays as a null, because it still takes up its date.
         dated = F.when(kind == "rates", sheet_date("period_raw")).otherwise(F.last_day(sheet_date("period_raw")))
-        cells = spark.read.parquet(f"{warehouse}/raw/pinned_series_cells")
+        cells = read_table(spark, f"{warehouse}/raw/pinned_series_cells")
         cells = cells.select("*", parsed_once({"report_date": dated, "value": to_number("raw_value")}))
         is_bad = F.isnull("value") & cell_text("raw_value").isNotNull()
         rejected = cells.withColumn("reason", F.when(day.isNull(), "INVALID_DATE").when(is_bad, "BAD_NUMBER"))
         staged = cells.where(day.isNotNull()).drop("period_raw", "raw_value")
         publish_table(staged, f"{warehouse}/staging/stage_series_cells", rejected=rejected.dropna(subset="reason"))
 
-    build_dimensions(spark, mapping, warehouse, release)
-    builders = {
-        "mart/fact_bank_monthly": partial(build_bank_fact, MONTHLY_FACT, "monthly"),
-        "mart/fact_bank_quarterly": partial(build_bank_fact, QUARTERLY_FACT, "quarterly"),
-        "staging/stage_series_cells": stage_series_cells,
-    }
-    build_unfinished(spark, warehouse, builders)
+    build_unfinished(spark, f"{warehouse}/staging", {"stage_series_cells": stage_series_cells})
 
     def build_macro_fact(fact: BankFact, grain: str) -> None:
         series_key, has_grain = ["file_name", "sheet", "column_no"], kind.isin("rates", f"cpi_{grain}")
         is_averaged = (kind == "rates") & (fact.grain == QUARTER)
         _, quarter_mean = _quarter_counts(day, F.col("value"))
         values = (
-            spark.read.parquet(f"{warehouse}/staging/stage_series_cells")
+            read_table(spark, f"{warehouse}/staging/stage_series_cells")
             .where(has_grain)
             .groupBy(*series_key, kind, F.when(is_averaged, period_end(day, QUARTER)).otherwise(day).alias("period"))
             .agg(F.when(is_averaged, quarter_mean).when(F.count("*") == 1, F.max("value")).alias("value"))
@@ -696,7 +745,7 @@ def rebuild_from_downloads(
         # Valid dates have fewer than 100,000 period ends, so those of the bank fact fit one array.
         bank_dates = Mart(spark, warehouse).fact(fact.name).groupBy(day).agg(F.count("*").alias("bank_count"))
         aligned = (
-            spark.read.parquet(f"{warehouse}/raw/pinned_series_cells")
+            read_table(spark, f"{warehouse}/raw/pinned_series_cells")
             .where(has_grain)
             .select(*series_key, "kind", "series_id")
             .distinct()
@@ -712,7 +761,7 @@ def rebuild_from_downloads(
         "mart/fact_series_quarterly": partial(build_macro_fact, QUARTERLY_FACT, "quarterly"),
     }
     build_unfinished(spark, warehouse, builders)
-    return spark.read.parquet(*[f"{warehouse}/{table}" for table in builders])
+    return reduce(DataFrame.unionByName, [read_table(spark, f"{warehouse}/{table}") for table in builders])
 
 
 # Going back to the archive

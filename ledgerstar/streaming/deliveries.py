@@ -24,7 +24,15 @@ from ledgerstar.layout import (
     WORKBOOK_FILES,
 )
 from ledgerstar.operators.mart import Mart
-from ledgerstar.operators.publishing import is_published, next_batch, publish_table, scratch_folder, temporary_folder
+from ledgerstar.operators.publishing import (
+    is_published,
+    publish_table,
+    published_batches,
+    read_table,
+    scratch_folder,
+    table_folder,
+    temporary_folder,
+)
 from ledgerstar.plans.facts import MONTHLY_FACT
 from ledgerstar.plans.warehouse import merge_bank_rows
 from ledgerstar.sources.workbooks import BLOCKS, range_rows, read_ranges
@@ -113,9 +121,8 @@ def stream_workbook_intake(
         .start()
     )
     query.awaitTermination()
-    if next_batch(spark, log_path) == 0:
-        return spark.createDataFrame([], INTAKE_LOG)
-    return spark.read.parquet(log_path).drop("batch")
+    logs = [table_folder(spark, f"{log_path}/batch={batch}") for batch in published_batches(spark, log_path)]
+    return spark.read.parquet(*logs) if logs else spark.createDataFrame([], INTAKE_LOG)
 
 
 def stream_monthly_totals(
@@ -123,9 +130,9 @@ def stream_monthly_totals(
 ) -> DataFrame:
     """Keep the monthly fact and its all-bank totals current while deliveries and restatements stream in.
 
-    The stored fact is the state. Each micro-batch is merged into it, so a restatement wins whichever row arrives
-    first, and every report sees it. Only the months that have been revised since the last totals, by this stream or
-    by any other load, are summed again. The last batch of ``mart/monthly_totals`` is current.
+    The stored fact is the state. Each micro-batch is staged and merged into the fact and its history, so a restatement
+    wins whichever row arrives first, and every report sees it. Only the months that have been revised since the last
+    totals, by this stream or by any other load, are summed again. The last batch of ``mart/monthly_totals`` is current.
     """
     warehouse = warehouse or scratch_folder(spark)
     totals_path = f"{warehouse}/mart/monthly_totals"
@@ -146,7 +153,7 @@ def stream_monthly_totals(
         mart.adopt()
 
         fact = mart.fact(MONTHLY_FACT.name, with_lineage=True)
-        earlier = session.read.parquet(f"{totals_path}/batch={batch - 1}") if batch else None
+        earlier = read_table(session, f"{totals_path}/batch={batch - 1}") if batch else None
         last_revision = earlier.agg(F.max("revision")).first()[0] if batch else None
         if last_revision is not None:
             fact = fact.where(F.col("batch") > last_revision)
@@ -167,8 +174,8 @@ def stream_monthly_totals(
     )
     query.awaitTermination()
 
-    last = next_batch(spark, totals_path) - 1
-    totals = spark.read.parquet(f"{totals_path}/batch={last}") if last >= 0 else spark.createDataFrame([], TOTALS)
+    last = next(published_batches(spark, totals_path), -1)
+    totals = read_table(spark, f"{totals_path}/batch={last}") if last >= 0 else spark.createDataFrame([], TOTALS)
     ratio = F.try_divide(F.col("loans_million").cast("double"), "deposits_million")
     return totals.drop("revision").withColumn("loan_to_deposit", ratio)
 

@@ -1,6 +1,7 @@
 """Comparing the rows of a job with those of its SQL definition."""
 
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ledgerstar.definitions import sql_definition
 
-SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def run_definition(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -24,6 +25,9 @@ def run_definition(name: str, data_dir: str) -> tuple[list[tuple[str, str]], lis
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Assert that two bags of rows are equal. Doubles may differ by rounding; all other values must be exact."""
 
+    def as_tuple(row: tuple) -> tuple:
+        return tuple(round(value.timestamp() * 1e6) if isinstance(value, datetime) else value for value in row)
+
     def order(row: tuple) -> list[tuple]:
         return [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
 
@@ -32,7 +36,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
             return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
         return left == right
 
-    pairs = zip(sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order))
+    pairs = zip(sorted(map(as_tuple, actual), key=order), sorted(map(as_tuple, expected), key=order))
     different = [(left, right) for left, right in pairs if not all(map(same, left, right))]
     assert not different, f"{len(different)} rows differ, first: {different[0]}"
     assert len(actual) == len(expected)

@@ -27,8 +27,7 @@ RELEASE = Release(
 )
 
 
-@pytest.fixture(scope="module")
-def data(tmp_path_factory):
+def write_sound_tables(folder):
     sheet_rows = {
         1: [None, "Index ; All items ; Here ;"],
         2: [None, "Index Numbers"],
@@ -37,7 +36,7 @@ def data(tmp_path_factory):
         12: [serial("2026-03-01"), "99"],
     }
     return write_tables(
-        tmp_path_factory.mktemp("sound"),
+        folder,
         bank_mapping=mapping_rows("A", "B"),
         raw_bank_monthly=[monthly_row(code, month) for code in "AB" for month in MONTHS],
         raw_bank_quarterly=[quarterly_row(code, "2026-03-31") for code in "AB"],
@@ -57,6 +56,11 @@ def data(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def data(tmp_path_factory):
+    return write_sound_tables(tmp_path_factory.mktemp("sound"))
+
+
 @pytest.fixture(scope="module")
 def built(spark, data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warehouse")

@@ -200,8 +200,8 @@ def test_only_wanted_downloads_are_opened_and_each_once(spark, sample_dir, tmp_p
     archive = dict(spark.read.parquet(f"{sample_dir}/workbook_files.parquet").collect())
     for name, content in archive.items():
         (tmp_path / name).write_bytes(content)
-    opened, open_download = spark.sparkContext.accumulator(0), workbooks._open_download
-    monkeypatch.setattr(workbooks, "_open_download", lambda path: opened.add(1) or open_download(path))
+    opened, open_download = spark.sparkContext.accumulator(0), workbooks.open_download
+    monkeypatch.setattr(workbooks, "open_download", lambda path: opened.add(1) or open_download(path))
 
     plan = executed_plan(workbooks.read_ranges(workbooks.list_downloads(spark, str(tmp_path)), manifest), capsys)
     entries = {(row.file_name, row.sheet) for row in manifest.collect() if row.file_name in archive}
