@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerstar.operators.publishing import stored
+
 TURN_TEMPLATE = r"""
 {%- for message in messages -%}
     {{ '### ' ~ message.role | escape('###', '</turn>', ':\n') ~ ':\n' }}
@@ -85,26 +87,36 @@ def format_conversations(
     """Render the rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
     Returns ``conv_id``, ``first_turn``, ``text``, ``loss_spans`` (the code points of that text which ``generation``
-    blocks produced) and ``whole``. An ordinary conversation is one row, which is whole and whose first turn is 0. A
-    very long one is rendered by several tasks, ``block_turns`` turn numbers each, and is cut between turns wherever a
-    text passes ``part_chars``. Its rows, joined in the order of ``first_turn``, are exactly the text that one task
-    would have rendered.
-
-    Turns go by ``turn``, and ties by role and then text; those without a number come last, in a row of their own. A
-    null role or text is empty. Repeated rows are each rendered, and rows without a ``conv_id`` form one conversation.
-    Other columns are ignored, and no rows give no rows.
+    blocks produced) and ``whole``. An ordinary conversation is one row, which is whole and whose first turn is 0,
+    however its turns are numbered. One of more than ``block_turns`` rows is rendered by several tasks, with about that
+    many each, and any is cut between turns wherever a text passes ``part_chars``. Its rows, joined in the order of
+    ``first_turn``, are exactly the text that one task would have rendered.
+
+    Turns go by ``turn``, and ties by role and then text; those without a number come last. A null role or text is
+    empty. Repeated rows are each rendered, and rows without a ``conv_id`` form one conversation. Other columns are
+    ignored, and no rows give no rows.
     """
     tree = fold_constants(parse_template(template, constants or {}))
     messages = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / block_turns).alias("block"),
+        F.floor(F.col("turn") / block_turns).alias("span"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("content"),
     )
+    # The spans of turn numbers of a long conversation are merged into blocks by their counts. All others are block 0.
+    conversation, size = Window.partitionBy("conv_id"), F.col("count")
+    block = F.floor((F.sum(size).over(conversation.orderBy(F.asc_nulls_last("span"))) - size) / block_turns)
+    spans = messages.groupBy("conv_id", "span").count().withColumns(
+        {"block": block, "length": F.sum(size).over(conversation)}
+    )
+    later = spans.where((F.col("length") > block_turns) & (F.col("block") > 0))
+    later = stored(later.select(F.struct("conv_id", "span").alias("place"), "block"))
+    messages = messages.join(later, F.struct("conv_id", "span") == F.col("place"), "left")
+    messages = messages.drop("place", "span").fillna({"block": 0})
+
     # Each block is headed by a row that says where in its conversation it lies. The windows see one row per block.
-    conversation = Window.partitionBy("conv_id")
-    turns_so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("block")))
+    turns_so_far = F.sum("count").over(conversation.orderBy("block"))
     headings = (
         messages.groupBy("conv_id", "block")
         .count()

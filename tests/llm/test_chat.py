@@ -103,7 +103,7 @@ def test_a_long_conversation_is_spread_over_tasks_and_renders_as_in_one(spark):
     turns = spark.createDataFrame([(1, 3 * turn, "user", "hi", "") for turn in range(100)], TURNS)
     template = "<{% for m in messages %}{{ loop.length - loop.index0 }}{% if not loop.last %},{% endif %}{% endfor %}>"
     parts = sorted(format_conversations(turns, template, block_turns=30).collect())
-    assert [part.first_turn for part in parts] == list(range(0, 100, 10))
+    assert [part.first_turn for part in parts] == list(range(0, 100, 30))
     assert not any(part.whole for part in parts)
     assert "".join(part.text for part in parts) == f"<{','.join(map(str, range(100, 0, -1)))}>"
     assert format_conversations(turns, "no loop", block_turns=30).collect() == [(1, 0, "no loop", [], True)]
@@ -140,3 +140,12 @@ def test_sample_conversations_written_by_the_command_line_read_back_whole(spark,
         conversations.setdefault(row.conv_id, []).append((row.role, row.text))
     found = read_back_digests(spark.read.parquet(f"{tmp_path}/formatted")).collect()
     assert sorted(row[:5] for row in found) == sorted((key, *digests(turns)) for key, turns in conversations.items())
+
+
+def test_only_the_number_of_turns_cuts_a_conversation_and_never_how_they_are_numbered(spark):
+    numbers = {1: [4095, 4096], 2: [10_000, 20_000], 3: [-1, 0, None], 4: [7 * n * n for n in range(12)]}
+    rows = [(conv_id, turn, "user", "made up") for conv_id, turns in numbers.items() for turn in turns]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert sorted(format_conversations(turns).select("conv_id", "whole").collect()) == [(n, True) for n in numbers]
+    parts = format_conversations(turns, block_turns=4).select("conv_id", "first_turn", "whole").collect()
+    assert sorted(parts) == [(1, 0, True), (2, 0, True), (3, 0, True), (4, 0, False), (4, 4, False), (4, 8, False)]
