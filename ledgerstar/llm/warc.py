@@ -11,6 +11,7 @@ Spark lists the files and PyArrow opens them, so they must be on a file system t
 import re
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.publishing import full_uri, is_published, scratch_folder
+from ledgerstar.operators.publishing import full_uri, is_published, publication, scratch_folder, table_folder
 
 SPLIT_BYTES = 4 << 20
 SPLITS_PER_TASK = 32
@@ -90,8 +91,9 @@ def write_warc(
     """Write a record per row of ``page_id``, ``url`` and ``html`` into the new ``folder``, one file per task.
 
     Of pages with equal payloads (by SHA-256) of at least ``min_revisit_bytes``, the one with the smallest id is a
-    response and the others are revisits of it, without a payload. With ``compress``, each record is a gzip member. A
-    file gets its name only when it is whole, and a retried task replaces its own file.
+    response and the others are revisits of it, without a payload. With ``compress``, each record is a gzip member.
+    A retried task replaces its own file, and the folder is published when all are whole. So a write that was stopped
+    cannot be read, and can be repeated.
 
     Null html is an empty payload and a null url is ``about:blank``; line breaks in a url are percent-encoded. Pages
     without an id come last. Rows that are repeated are each written, under one record id, and pages that share an id
@@ -103,8 +105,6 @@ def write_warc(
         spark.sparkContext.setCheckpointDir(scratch_folder(spark))
     if is_published(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    file_system, root = pafs.FileSystem.from_uri(quote(full_uri(spark, folder), safe="/:@"))
-    file_system.create_dir(root)
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.replace(F.replace(F.col("url").cast("string"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -169,9 +169,13 @@ def write_warc(
                 output.write(zlib.compress(record, 1, GZIP_WINDOW) if compress else record)
                 written += 1
         file_system.move(unfinished, f"{root}/{name}")
-        yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [written]})
+        yield pa.record_batch({"name": [name], "records": [written]})
 
-    return records.mapInArrow(write_file, "path string, records long").checkpoint()
+    with publication(spark, folder) as draft:
+        file_system, root = pafs.FileSystem.from_uri(quote(full_uri(spark, draft), safe="/:@"))
+        file_system.create_dir(root)
+        files = records.mapInArrow(write_file, "name string, records long").checkpoint()
+    return files.select(F.concat(F.lit(f"{table_folder(spark, folder)}/"), "name").alias("path"), "records")
 
 
 def _hex_to_base32(sha1: Column) -> Column:
@@ -193,7 +197,8 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
     """
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(scratch_folder(spark))
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("path", "length")
+    listing = spark.read.load(table_folder(spark, folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    files = listing.select("path", "length")
     n_splits = F.ceil(F.col("length") / split_bytes)
     total_splits, most_splits = (count or 1 for count in files.agg(F.sum(n_splits), F.max(n_splits)).first())
     tasks = max(min(total_splits, spark.sparkContext.defaultParallelism), total_splits // SPLITS_PER_TASK)
@@ -281,6 +286,8 @@ class _Split:
         self.length = self.file.size()
         self.start, self.end = start, min(start + size, self.length)
         self.held = self.file.read_at(min(size + READ_BYTES, self.length - start), start)
+        # The end of the header that was searched last, and the place and value of each length that it declares.
+        self.header_end, self.declared = -1, []
 
     def read(self, offset: int, size: int) -> bytes:
         size = min(size, self.length - offset)
@@ -293,13 +300,24 @@ class _Split:
         return [self.start + match.start() for match in matches if self.start + match.start() < self.end]
 
     def successor(self, offset: int) -> int | None:
-        """Where the next record starts if a well-formed record starts at ``offset``, and otherwise None."""
+        """Where the next record starts if a well-formed record starts at ``offset``, and otherwise None.
+
+        Offsets must ascend. Those that lie in one header share its search, so magic in a payload costs linear time.
+        """
         head = b""
         if not self.compressed:
-            while BLANK_LINE not in head and len(head) < self.length - offset:
-                head = self.read(offset, max(READ_BYTES, 2 * len(head)))
-            size = _declared_size(head)
-            return offset + size if size and self.read(offset + size - 4, 4) == BLANK_LINE else None
+            if offset > self.header_end:
+                while BLANK_LINE not in head and len(head) < self.length - offset:
+                    head = self.read(offset, max(READ_BYTES, 2 * len(head)))
+                size = head.find(BLANK_LINE)
+                lengths = CONTENT_LENGTH.finditer(head, 0, size + 2)
+                self.declared = [(offset + match.start(), int(match[1])) for match in lengths]
+                self.header_end = offset + size if size >= 0 else self.length
+            first = bisect_left(self.declared, (offset,))
+            if first == len(self.declared):
+                return None
+            end = self.header_end + self.declared[first][1] + 2 * len(BLANK_LINE)
+            return end if self.read(end - 4, 4) == BLANK_LINE else None
 
         inflater, size, step = zlib.decompressobj(GZIP_WINDOW), 0, READ_BYTES
         while not inflater.eof and offset < self.length:

@@ -1,13 +1,17 @@
 import base64
 import gzip
 import hashlib
+import time
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerstar.llm import warc
 from ledgerstar.llm.warc import archived_pages, read_warc, write_warc
+from ledgerstar.operators.publishing import PUBLISH_BY
 
 PAGES = "page_id long, url string, html string, payload string"
 
@@ -99,3 +103,29 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archived_pages(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("method", ["rename", "marker"])
+def test_stopped_write_cannot_be_read_and_can_be_repeated(spark, tmp_path, monkeypatch, method):
+    session, folder = spark.newSession(), f"{tmp_path}/archives"
+    session.conf.set(PUBLISH_BY, method)
+    pages = session.range(0, 40, numPartitions=4).selectExpr("id page_id", "'u' url", "string(id) html")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
+        patched.setattr(warc, "chain", lambda *parts: (_ for _ in ()).throw(ConnectionError("stopped for the test")))
+        write_warc(pages, folder)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|not published"):
+        read_warc(session, folder)
+    files = write_warc(pages, folder).collect()
+    assert read_warc(session, folder).count() == 40 and all(Path(file.path).is_file() for file in files)
+
+
+@pytest.mark.parametrize("filler", ["WARC/1.1\r\n", "WARC/1.1\r\nContent-Length: 5\r\n"])
+def test_payload_full_of_record_magic_is_read_in_linear_time(spark, tmp_path, filler):
+    # Made up for the test: four megabytes of what looks like the start of a record.
+    html = filler * (4_000_000 // len(filler))
+    pages = spark.createDataFrame([(1, "u", html), (2, "v", "plain")], "page_id long, url string, html string")
+    write_warc(pages, f"{tmp_path}/archives", compress=False)
+    start = time.monotonic()
+    payloads = [row.payload for row in read_warc(spark, f"{tmp_path}/archives").collect()]
+    assert sorted(payloads) == [html.encode(), b"plain"] and time.monotonic() - start < 60
