@@ -1,7 +1,8 @@
 """Removing text that the corpus has already said: repeated chunks of lines, and repeated runs of words.
 
-The first occurrence always stays. *First* means the smallest ``doc_id``, then the earliest place in that document.
-Both jobs treat odd rows alike:
+Text is removed only if the input has it at an earlier place: in a smaller ``doc_id``, or earlier in its own document.
+So the first occurrence of every line and word stays, though a run may lose its first occurrence to two other repeats
+that overlap it. Both jobs treat odd rows alike:
 
 - Rows equal in id and text are one document, and each gets the same result.
 - Different texts under one id are different documents, ordered by a hash of the text.
@@ -11,7 +12,7 @@ Both jobs treat odd rows alike:
 Both first find suspects from hashes alone, so the texts cross the network once, to be cut.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count, groupby, pairwise
 from math import ceil
@@ -21,11 +22,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.words import bounded_slices, concatenated_ranges, rolling_hashes, scramble, split_words
-from ledgerstar.operators.publishing import scratch_folder
+from ledgerstar.operators.publishing import scratch_folder, stored
+
+CHUNK_SEEDS = 12
+MIN_CHUNK_BYTES = 16
+MAX_CHUNK_LINES = 16
+# A chunk, by its first and last non-blank line, with the furthest lines that it may be extended to.
+CHUNK_FIELDS = ["first", "last", "reach_first", "reach_last"]
 
 # A bucket of the block index is searched in memory; this much text gives it about two million probes.
 TEXT_BYTES_PER_BUCKET = 12 << 20
@@ -42,13 +49,18 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return remove_repeated_line_chunks(documents.select("doc_id", "text"))
 
 
-def remove_repeated_line_chunks(documents: DataFrame) -> DataFrame:
-    """Remove every run of two or more non-blank lines that, byte for byte, also starts earlier in the corpus.
+def remove_repeated_line_chunks(
+    documents: DataFrame, seeds: int = CHUNK_SEEDS, min_chunk_bytes: int = MIN_CHUNK_BYTES
+) -> DataFrame:
+    """Remove the content-defined chunks of lines that, byte for byte, also start earlier in the corpus.
+
+    ``line_chunks`` lets a rolling hash choose where chunks begin and end. Chunks whose hash occurs twice are compared
+    by their bytes, and all but the first are removed. Each removal is then extended, line by line, over the neighbours
+    that are also repeated, so a passage that holds a chunk goes up to its edges. A single line, or fewer than
+    ``min_chunk_bytes`` such as two closing braces, is never a chunk; one line said over and over is left once.
 
-    A chunk is the two non-blank lines around a line break, and a cyclic-polynomial hash rolls over their hashes.
-    Chunks overlap, so they do not depend on the text around a passage, and the chunks of a repeated run cover it from
-    its first line to its last. Those whose hash occurs twice are compared by their bytes, and all but the first are
-    removed. A single repeated line between new neighbours stays; one line said over and over is left once.
+    Nothing is removed wrongly, but a short passage may hold no chunk. For two lines that chance is ``0.75 ** seeds``,
+    and it falls fast with each further line. Fewer ``seeds``, of at most 32, give fewer and longer chunks.
 
     Blank lines are neither counted nor compared. Each stays or goes with the non-blank line before it, or at the top
     of a text with the first one.
@@ -57,86 +69,146 @@ def remove_repeated_line_chunks(documents: DataFrame) -> DataFrame:
     input columns of those names. A document that loses all its lines stays, with an empty text. For nulls and
     repeated rows, see the module's description.
     """
-    spark = documents.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+    if not 1 <= seeds <= 32:
+        raise ValueError("a rolling hash has the bits for 1 to 32 seeds")
+    scratch = scratch_folder(documents.sparkSession)
     source = documents.drop("n_lines", "n_removed_lines").alias("source")
     doc_id, text = F.col("source.doc_id").cast("long"), F.col("source.text").cast("string")
+    source_columns = [F.col(f"source.`{name}`") for name in source.columns]
 
-    def is_filled(line: Column) -> Column:
-        return F.btrim(line, F.lit(" \t\r")) != ""
-
-    # ``filled`` holds the numbers of the non-blank lines, from zero. Break i lies between its entries i and i + 1.
-    filled, hashes = F.col("filled"), F.col("hashes")
-    filled_numbers = F.array_compact(F.transform("lines", lambda line, number: F.when(is_filled(line), number)))
-    n_breaks = F.greatest(F.size(hashes) - 1, F.lit(0))
-    rolling_hash = F.zip_with(
-        F.slice(hashes, 1, n_breaks),
-        F.slice(hashes, 2, n_breaks),
-        lambda above, below: F.shiftleft(above, 1).bitwiseOR(F.shiftrightunsigned(above, 63)).bitwiseXOR(below),
-    )
-
-    def chunk_around_break(chunk_hash: Column, index: Column) -> Column:
-        first = F.when(index == 0, 0).otherwise(F.get(filled, index))
-        end = F.coalesce(F.get(filled, index + 2), F.size("lines"))
-        return F.struct(first.alias("line"), (end - first).alias("size"), chunk_hash.alias("chunk_hash"))
-
-    chunks = (
-        source.where(doc_id.isNotNull() & text.contains("\n"))
-        .select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
-        .withColumn("filled", filled_numbers)
-        .withColumn("hashes", F.transform(filled, lambda number: F.xxhash64(F.get("lines", number))))
-        .select("doc_id", "text_hash", F.inline(F.transform(rolling_hash, chunk_around_break)))
-        .checkpoint()
+    def hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+            chunks = [line_chunks(_filled_lines(text)[1], seeds, min_chunk_bytes) for text in batch["text"].to_pylist()]
+            fields = np.array([chunk for some in chunks for chunk in some], np.uint64).reshape(-1, 5).T.view(np.int64)
+            keys = batch.select(["doc_id", "text_hash"]).take(np.repeat(np.arange(len(batch)), list(map(len, chunks))))
+            yield pa.record_batch([*keys.columns, *fields], [*keys.schema.names, *CHUNK_FIELDS, "chunk_hash"])
+
+    with_lines = source.where(doc_id.isNotNull() & text.contains("\n"))
+    keyed = with_lines.select(
+        doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text")
     )
+    schema = ", ".join(f"{name} long" for name in ["doc_id", "text_hash", *CHUNK_FIELDS, "chunk_hash"])
+    chunks = stored(keyed.mapInArrow(hash_chunks, schema), scratch)
     # Storing the aggregate gives the join a plain shuffle on both sides, which Spark can split at a hot chunk.
-    repeated_hashes = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1).checkpoint()
-    suspects = (
-        chunks.join(repeated_hashes, "chunk_hash", "left_semi")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("line", "size")).alias("chunks"))
-        .checkpoint()
-    )
+    repeated_hashes = stored(chunks.groupBy("chunk_hash").count().where(F.col("count") > 1).drop("count"), scratch)
+    suspects = chunks.join(repeated_hashes, "chunk_hash", "left_semi").groupBy("doc_id", "text_hash")
+    suspects = stored(suspects.agg(F.collect_set(F.array(*CHUNK_FIELDS)).alias("chunks")), scratch)
 
-    def chunk_with_content(lines: Column, chunk: Column) -> Column:
-        compared = F.filter(F.slice(lines, chunk["line"] + 1, chunk["size"]), is_filled)
-        return F.struct(chunk.alias("chunk"), F.array_join(compared, "\n").alias("content"))
-
-    # Suspects are grouped by their bytes, so chunks whose hashes merely collide are each a first occurrence.
+    def cut_out_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+            rows, runs, contents = [], [], []
+            for row, (text, chunks) in enumerate(zip(batch["text"].to_pylist(), batch["chunks"].to_pylist())):
+                _, lines = _filled_lines(text)
+                for first, last in _compared_runs(chunks):
+                    rows.append(row)
+                    runs.append([first, last])
+                    contents.append(b"\n".join(lines[first : last + 1]))
+            keys = batch.select(["doc_id", "text_hash"]).take(rows)
+            yield pa.record_batch([*keys.columns, runs, contents], [*keys.schema.names, "run", "content"])
+
+    # Both joins take all columns and are null-safe. That keeps their sides alike, so Spark shuffles the texts once.
     same_document = doc_id.eqNullSafe(F.col("found.doc_id")) & (F.xxhash64(text) == F.col("found.text_hash"))
-    with_content = F.transform(
-        F.array(F.split(text, "\n")),
-        lambda lines: F.transform("found.chunks", lambda chunk: chunk_with_content(lines, chunk)),
-    )[0]
+    others = [
+        column.alias(f"column_{number}")
+        for number, column in enumerate(source_columns)
+        if source.columns[number] != "text"
+    ]
+    # Suspects are grouped by their bytes, so chunks whose hashes merely collide are each a first occurrence.
     first_occurrences = (
         source.join(suspects.alias("found"), same_document)
-        .select("found.doc_id", "found.text_hash", F.inline(with_content))
+        .select("found.*", text.cast("binary").alias("text"), *others)
+        .mapInArrow(cut_out_runs, "doc_id long, text_hash long, run array<long>, content binary")
         .groupBy("content")
-        .agg(F.min(F.struct("doc_id", "text_hash", "chunk")).alias("first"))
-        .select("first.*")
-    )
-    # A line lies in up to two chunks, and goes if either of them is a repeat.
-    chunk_lines = F.sequence("chunk.line", F.col("chunk.line") + F.col("chunk.size") - 1)
-    removals = (
-        suspects.select("doc_id", "text_hash", F.explode("chunks").alias("chunk"))
-        .join(first_occurrences, ["doc_id", "text_hash", "chunk"], "left_anti")
-        .select("doc_id", "text_hash", F.explode(chunk_lines).alias("line"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("line").alias("removed"))
+        .agg(F.min(F.struct("doc_id", "text_hash", "run")).alias("first"))
+        .groupBy("first.doc_id", "first.text_hash")
+        .agg(F.collect_list("first.run").alias("firsts"))
     )
 
-    def remaining_text(lines: Column) -> Column:
-        remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "found.removed")
-        return F.array_join(F.transform(remaining, lambda number: F.get(lines, number)), "\n")
+    @F.arrow_udf("text binary, n_removed long")
+    def without_repeats(texts: pa.Array, chunks: pa.Array, firsts: pa.Array) -> pa.Array:
+        rows = zip(texts, chunks, firsts)
+        cleaned = [_cut_lines(*(field.as_py() for field in row)) if row[0].is_valid else None for row in rows]
+        return pa.array(cleaned, pa.struct({"text": pa.binary(), "n_removed": pa.int64()}))
 
-    n_removed = F.coalesce(F.array_size("found.removed"), F.lit(0))
-    cleaned = F.when(n_removed > 0, F.transform(F.array(F.split(text, "\n")), remaining_text)[0]).otherwise(text)
+    found = suspects.join(first_occurrences, ["doc_id", "text_hash"], "left").alias("found")
+    suspect_text = F.when(F.isnotnull("found.chunks"), text.cast("binary"))
+    # This keeps Spark from copying the function into every later filter on its result.
+    cut = without_repeats.asNondeterministic()(suspect_text, "found.chunks", "found.firsts")
     n_lines = F.coalesce(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1, F.lit(0))
-    return source.join(removals.alias("found"), same_document, "left").select(
-        *[cleaned.alias(name) if name == "text" else F.col(f"source.`{name}`") for name in source.columns],
-        n_lines.cast("long").alias("n_lines"),
-        n_removed.cast("long").alias("n_removed_lines"),
+    judged = source.join(found, same_document, "left").select(
+        F.struct(*source_columns).alias("row"), cut.alias("cut"), n_lines.cast("long").alias("n_lines")
     )
+    cleaned = F.coalesce(F.col("cut.text").cast("string"), F.col("row.text").cast("string"))
+    return judged.select(
+        *[(cleaned if name == "text" else F.col("row")[name]).alias(name) for name in source.columns],
+        "n_lines",
+        F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed_lines"),
+    )
+
+
+def line_chunks(lines: Sequence[bytes], seeds: int, min_chunk_bytes: int) -> list[tuple[int, int, int, int, int]]:
+    """The ``CHUNK_FIELDS`` and the hash of each content-defined chunk of some non-blank lines.
+
+    A cyclic-polynomial hash rolls over the hashes of every two neighbouring lines. It has two bits per seed, which say
+    whether that seed begins a chunk with these lines, and whether it ends one with them. A chunk runs from a beginning
+    to the nearest end of the same seed that gives it its least size, or to ``MAX_CHUNK_LINES``. The first and last two
+    lines of a text are a beginning and an end for all seeds. Both boundaries lie inside the chunk, so a passage is cut
+    alike wherever it is shifted to, and whatever stands around it.
+
+    A chunk can be extended into the next chunk on either side, but not through it: that one is compared by itself.
+    """
+    hashes, all_seeds = list(map(xxhash.xxh3_64_intdigest, lines)), (1 << seeds) - 1
+    rolled = [(above << 1 | above >> 63) ^ below for above, below in pairwise(hashes)]
+    sizes, last_line, spans = [len(line.strip()) for line in lines], len(lines) - 1, []
+    for first, bits in enumerate(rolled):
+        begins, size, limit = bits & all_seeds if first else all_seeds, sizes[first], first + MAX_CHUNK_LINES - 1
+        for last in range(first + 1, min(limit, last_line) + 1) if begins else ():
+            size += sizes[last]
+            if size >= min_chunk_bytes and (begins & rolled[last - 1] >> 32 or last in (limit, last_line)):
+                spans.append((first, last))
+                break
+
+    chunks = []
+    for number, (first, last) in enumerate(spans):
+        before, after = number - 1, number + 1
+        while before >= 0 and spans[before][1] >= last:
+            before -= 1
+        while after < len(spans) and spans[after][1] <= last:
+            after += 1
+        reach = spans[before][0] + 1 if before >= 0 else 0, spans[after][1] - 1 if after < len(spans) else last_line
+        chunks.append((first, last, *reach, xxhash.xxh3_64_intdigest(b"\n".join(lines[first : last + 1]))))
+    return chunks
+
+
+def _filled_lines(text: bytes) -> tuple[list[int], list[bytes]]:
+    """The numbers and the bytes of the non-blank lines of a text."""
+    lines = text.split(b"\n")
+    numbers = [number for number, line in enumerate(lines) if line.strip(b" \t\r")]
+    return numbers, [lines[number] for number in numbers]
+
+
+def _compared_runs(chunks: list[list[int]]) -> set[tuple[int, int]]:
+    """The suspect chunks of a text, and the steps that could extend them: each two neighbouring lines within reach."""
+    steps = {(line, line + 1) for _, _, first, last in chunks for line in range(first, last)}
+    return steps | {(first, last) for first, last, _, _ in chunks}
+
+
+def _cut_lines(text: bytes, chunks: list[list[int]], firsts: list[list[int]] | None) -> tuple[bytes, int]:
+    """A text without its repeated chunks and their extensions, and how many lines that takes from it."""
+    repeated, removed = _compared_runs(chunks) - set(map(tuple, firsts or [])), set()
+    for first, last, reach_first, reach_last in chunks:
+        if (first, last) in repeated:
+            while first > reach_first and (first - 1, first) in repeated:
+                first -= 1
+            while last < reach_last and (last, last + 1) in repeated:
+                last += 1
+            removed.update(range(first, last + 1))
+    lines = text.split(b"\n")
+    bounds = [0, *_filled_lines(text)[0][1:], len(lines)]
+    kept = [
+        line for filled, span in enumerate(pairwise(bounds)) if filled not in removed for line in lines[slice(*span)]
+    ]
+    return b"\n".join(kept), len(lines) - len(kept)
 
 
 def document_repeat_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.repeats import (
     document_repeat_digests,
     documents_without_repeated_lines,
+    line_chunks,
     remove_repeated_line_chunks,
     remove_repeated_substrings,
 )
@@ -56,7 +57,7 @@ def test_short_passages_are_removed_to_their_edges_and_single_lines_stay(make_do
         texts[100 + case] = "".join(line + gap for line in [*before, *passage, *after]) + f"end {case}"
         left = [*before, *(passage if len(passage) == 1 else []), *after, f"end {case}"]
         expected[100 + case] = gap.join(left)
-    cleaned = remove_repeated_line_chunks(make_documents(texts.items()))
+    cleaned = remove_repeated_line_chunks(make_documents(texts.items()), seeds=32)
     assert dict(cleaned.select("doc_id", "text").collect()) == expected
 
 
@@ -71,10 +72,44 @@ def test_repeated_line_runs_equal_brute_force(make_documents):
                     removed.update(range(start, end))
                 seen.add(tuple(lines[start:end]))
         expected[doc_id] = "\n".join(line for place, line in enumerate(lines) if place not in removed)
-    cleaned = remove_repeated_line_chunks(make_documents(texts.items()))
+    cleaned = remove_repeated_line_chunks(make_documents(texts.items()), seeds=32, min_chunk_bytes=0)
     assert dict(cleaned.select("doc_id", "text").collect()) == expected
 
 
+@pytest.mark.parametrize("seeds", [1, 3, 12])
+def test_boundaries_depend_on_the_content_and_not_on_where_it_stands(seeds):
+    passage = [f"line {number} of the passage".encode() for number in range(400)]
+
+    def chunks_within(before, after):
+        lines = [f"other line {number}".encode() for number in range(before + after)]
+        chunks = line_chunks([*lines[:before], *passage, *lines[before:]], seeds, 16)
+        return [
+            (first - before, last - before, key)
+            for first, last, _, _, key in chunks
+            if before <= first < last < before + 400
+        ]
+
+    chunks = chunks_within(1, 1)
+    assert all(chunks_within(before, after) == chunks for before, after in [(2, 9), (7, 1), (100, 3)])
+    assert len(
+        {last - first for first, last, _ in chunks}
+    ) > 1 and len(chunks) == pytest.approx(400 * (1 - 0.5**seeds), rel=0.15)
+
+
+@pytest.mark.parametrize(("seeds", "least_found"), [(1, 0.2), (12, 0.93)])
+def test_passage_that_holds_a_chunk_goes_up_to_its_edges_and_nothing_else_goes(make_documents, seeds, least_found):
+    texts, passages = {}, {
+        case: [*numbered(f"shared passage {case} ", 2 + case % 2 * 30), *"}]"[: case % 4]] for case in range(400)
+    }
+    for case, passage in passages.items():
+        texts[case] = "\n".join([f"head {case}", "of a text", *passage, f"tail {case}"])
+        texts[1000 + case] = "\n".join([f"before {case}", *passage, f"after {case}", "}", "}"])
+    cleaned = dict(remove_repeated_line_chunks(make_documents(texts.items()), seeds).select("doc_id", "text").collect())
+    found = [case for case in passages if cleaned[1000 + case] == f"before {case}\nafter {case}\n}}\n}}"]
+    assert all(cleaned[doc_id] == text for doc_id, text in texts.items() if doc_id - 1000 not in found)
+    assert sum(case % 2 for case in found) == 200 and len(found) - 200 >= 200 * least_found
+
+
 def test_blank_lines_hide_no_copy_and_go_with_the_line_before_them(make_documents):
     paragraphs = numbered("paragraph ", 40)
     spaced = "\n" + "\n\n".join(paragraphs) + "\n\n"
