@@ -177,9 +177,13 @@ def score_links(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> D
         scores = []
         for part in bounded_slices(packed_pairs, 8 * STEP_BYTES):
             (pairs, rows), (times, _) = _unpack(packed_pairs[part], PAIR), _unpack(packed_times[part], TIMES)
-            places, bounds = np.searchsorted(known[:-1], pairs), np.searchsorted(rows, range(part.stop - part.start + 1))
+            places, bounds = np.searchsorted(known[:-1], pairs), np.searchsorted(
+                rows, range(part.stop - part.start + 1)
+            )
             is_rare = (known[places] != pairs) | (places == len(known) - 1)
-            sums = [_sum_between(np.where(is_rare, 0, times) * values[places], bounds) for values in (is_best, documents)]
+            sums = [
+                _sum_between(np.where(is_rare, 0, times) * values[places], bounds) for values in (is_best, documents)
+            ]
             rare = pa.StructArray.from_arrays([pairs[is_rare], times[is_rare].astype(np.int64)], ["pair", "times"])
             rare = pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(is_rare), bounds).astype(np.int32), rare)
             scores.append(pa.StructArray.from_arrays([*sums, rare], ["n_best", "count_sum", "rare"]))
@@ -252,7 +256,9 @@ def _cut(texts: pa.Array, word_by_word: bool) -> tuple[pa.Array, np.ndarray]:
         begins[np.maximum(bounds - 1, 0)] = False
     begins[bounds] = True
     offsets = np.flatnonzero(begins)
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    words = pa.Array.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    )
     return words, np.searchsorted(offsets, bounds)
 
 

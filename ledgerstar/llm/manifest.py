@@ -217,7 +217,7 @@ def _subtrees(level: DataFrame, span: int) -> DataFrame:
 
 
 def _regenerate(subtrees: DataFrame, arity: int, n_levels: int) -> DataFrame:
-    """Add ``level_1`` and so on, up to ``n_levels`` in all. Where the whole tree is down to one node, that one stays."""
+    """Add ``level_1`` and so on, up to ``n_levels`` in all. A tree that is down to one node keeps it."""
 
     def parents(nodes: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(nodes), F.lit(arity))
@@ -237,7 +237,9 @@ def _proof_from(offset: Column, manifest: Manifest) -> Column:
         n_left = place % manifest.arity
         left = F.array_join(F.slice(nodes, place - n_left + 1, n_left), "")
         right = F.array_join(F.slice(nodes, place + 2, manifest.arity - 1 - n_left), "")
-        steps.append(F.when(F.col("width") > manifest.arity**number, F.struct(left.alias("left"), right.alias("right"))))
+        steps.append(
+            F.when(F.col("width") > manifest.arity**number, F.struct(left.alias("left"), right.alias("right")))
+        )
     return F.concat(F.array_compact(F.array(*steps)), "proof")
 
 

@@ -50,7 +50,11 @@ def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_side: int = TILE_SIDE
+    documents: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    tile_side: int = TILE_SIDE,
+    earlier_versions: DataFrame | None = None,
 ) -> DataFrame:
     """Group documents whose 64-bit SimHash fingerprints differ in at most ``max_distance`` bits. No link is missed.
 
@@ -64,6 +68,9 @@ def simhash_groups(
     or wordless text has fingerprint zero and links like any other; long texts count whole. Repeated rows get the same
     result, and texts that share an id may be linked through it. A row without an id links with nothing and is kept.
     Other columns are ignored, and no rows give no rows.
+
+    ``earlier_versions`` may hold, by ``doc_id``, what the texts were before they were cleaned. Those of the given
+    documents then link like further rows, and are returned as such. Only their fingerprints are shuffled.
     """
     spark = documents.sparkSession
     if not spark.sparkContext.getCheckpointDir():
@@ -74,9 +81,13 @@ def simhash_groups(
         return pa.array([_fingerprint(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
 
     text = F.col("text").cast("string")
-    fingerprints = documents.select(
+    columns = [
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), simhash(text.cast("binary")).alias("bits")
-    ).checkpoint()
+    ]
+    fingerprints = documents.select(*columns).checkpoint()
+    if earlier_versions is not None:
+        earlier = earlier_versions.select(*columns).checkpoint().join(fingerprints, "doc_id", "left_semi")
+        fingerprints = fingerprints.union(earlier.join(fingerprints, ["doc_id", "text_hash"], "left_anti")).checkpoint()
     distinct = fingerprints.dropna(subset="doc_id").groupBy("bits").agg(F.min("doc_id").alias("id")).checkpoint()
 
     # The bits to flip to reach the anchors around a half depend only on its syndrome.

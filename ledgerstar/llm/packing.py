@@ -222,13 +222,18 @@ def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
 
     Returns ``sequence_id``, ``n_tokens``, the ``pieces`` in order (for attention masks), and ``ids``, padded with
     ``pad_id`` to ``capacity`` unless the number of tokens is already a power of two.
+
+    Pieces are taken as ``pack_pieces`` placed them, so those of repeated rows each have their place. A null ``doc_id``
+    is passed on, and a piece with a null ``sequence_id`` or null ``ids`` is left out. Other columns are ignored, and no
+    rows give no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     ids = F.aggregate("pieces", F.lit(b""), lambda joined, piece: F.concat(joined, piece["ids"]))
     padded_tokens = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
-        placed.groupBy("sequence_id")
+        placed.dropna(subset=["sequence_id", "ids"])
+        .groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
         .select(
             "sequence_id",

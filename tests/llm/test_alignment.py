@@ -74,7 +74,13 @@ def plain_rows(paths):
         for (a, _), count in documents.items():
             highest[a] = max(highest[a], count)
         return [
-            (doc_id, *counts, sum(documents[a, b] == highest[a] for a, b in links), sum(map(documents.get, links)), text)
+            (
+                doc_id,
+                *counts,
+                sum(documents[a, b] == highest[a] for a, b in links),
+                sum(map(documents.get, links)),
+                text,
+            )
             for doc_id, counts, text, links in aligned
         ]
 

@@ -1,8 +1,11 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerstar.llm.packing import assemble_sequences
 
 FILTERS = corpus_pipeline.STAGES[:-1]
 
@@ -55,7 +58,59 @@ def test_odd_rows_and_clashing_columns_pass_through_a_stage(spark, sample_dir, m
     kept = stage(spark, docs, sample_dir)
     assert kept.dtypes == docs.dtypes
     rows = kept.collect()
-    assert sorted(row.doc_id or 0 for row in rows) == expected and set(rows) <= set(docs.collect())
+    given = docs.withColumn("lang", F.lit("en")) if stage is corpus_pipeline.keep_identified_languages else docs
+    assert sorted(row.doc_id or 0 for row in rows) == expected and set(rows) <= set(given.collect())
+
+
+def test_odd_rows_and_clashing_columns_are_all_packed(spark, sample_dir, make_documents):
+    rows = [(1, None), (2, ""), (3, "two lines"), (3, "two lines"), (4, "long " * 10_000), (None, "no id")]
+    pieces = corpus_pipeline.pack_into_sequences(spark, make_documents(rows), sample_dir)
+    lengths = sorted((piece.doc_id or 0, piece.length) for piece in pieces.collect())
+    assert lengths == [(0, 3), (1, 1), (2, 1), (3, 3), (3, 3), (4, 1809), (4, 4096), (4, 4096)]
+    unplaced = pieces.withColumn("sequence_id", F.lit(None).cast("long"))
+    assert sorted(row.n_tokens for row in assemble_sequences(pieces.union(unplaced)).collect()) == [1820, 4096, 4096]
+    assert assemble_sequences(pieces.limit(0)).isEmpty()
+
+
+def test_removed_lines_hide_no_leak_and_no_near_copy_and_a_finished_command_can_be_repeated(
+    spark, sample_dir, tmp_path
+):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    longest = documents.where("lang = 'en'").orderBy(F.size(F.array_distinct(F.split("text", " "))).desc()).first()
+    words, item = longest.text.split()[::-1], [f"question{number}" for number in range(40)]
+    lines = [" ".join(words[first : first + 20]) for first in range(0, 2000, 20)]
+    asked = [" ".join(item[first : first + 8]) for first in range(0, 40, 8)]
+    planted = {
+        -6: "\n".join(lines[:60]),
+        -5: "\n".join([*lines[:30], f"changed {lines[30]}", *lines[31:60]]),
+        -4: "\n".join([*lines[60:70], *asked[:2]]),
+        -3: "\n".join([*lines[70:80], *asked[2:4]]),
+        -2: "\n".join([*lines[80:90], *asked]),
+        -1: f"{lines[90]} define photosynthesis precisely {lines[91]}",
+    }
+    added = spark.createDataFrame(
+        [(doc_id, text, None, "test", 0) for doc_id, text in planted.items()], documents.schema
+    )
+    documents.union(added).write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(1, " ".join(item)), (2, "Define photosynthesis precisely")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    for _ in range(2):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out", "--languages", "en"])
+    cleaned, kept = (pq.read_table(f"{tmp_path}/out/{name}") for name in ("line_dedup", "benchmark_decontamination"))
+    assert set(planted) <= set(cleaned["doc_id"].to_pylist()) and set(kept["lang"].to_pylist()) == {"en"}
+    assert set(planted) & set(kept["doc_id"].to_pylist()) == {-6, -4, -3} and 400 < len(kept) < 650
+
+
+def test_line_stage_shuffles_the_texts_once(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = corpus_pipeline.remove_repeated_lines(
+        session, session.read.parquet(f"{sample_dir}/documents.parquet"), sample_dir
+    )
+    kept.collect()
+    kept.explain()
+    assert re.search(r"ReusedExchange \[[^\]]*text#", capsys.readouterr().out)
 
 
 def test_a_copy_with_blank_lines_between_its_paragraphs_is_dropped(spark, sample_dir, make_documents):

@@ -30,7 +30,9 @@ def test_proofs_equal_those_of_whole_trees_whatever_the_sizes_of_the_sources(spa
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [(number * 7919 % 1000 - 500, source, "en", 5, f"téxt {number}") for number, source in enumerate(sources)]
     rows += [(600, "s1", None, None, None), (601, "s1", "-", 0, ""), (602, "long", "en", 1, "word\n" * 300_000)]
-    rows += [(None, "s3", "en", 1, "a"), (None, "s3", "en", 1, "b"), (603, "s4", "en", 1, "a"), (603, "s4", "de", 1, "a")]
+    rows += [
+        (None, "s3", "en", 1, "a"), (None, "s3", "en", 1, "b"), (603, "s4", "en", 1, "a"), (603, "s4", "de", 1, "a")
+    ]
     rows += [rows[20]] * 30
     # Without coalescing, the large source is numbered by several tasks.
     session = spark.newSession()
@@ -39,9 +41,13 @@ def test_proofs_equal_those_of_whole_trees_whatever_the_sizes_of_the_sources(spa
     recorded = write_manifest(session.createDataFrame(rows, SCHEMA), str(tmp_path), arity, stride)
     results = verify_documents(table(rows), read_manifest(spark, str(tmp_path))).collect()
     expected, copies = plain_manifest(rows, arity), Counter(rows)
-    assert sorted((proved(row), row.copies) for row in results) == sorted((expected[row], copies[row]) for row in copies)
+    assert sorted((proved(row), row.copies) for row in results) == sorted(
+        (expected[row], copies[row]) for row in copies
+    )
     assert all(row.verified and row.folded_root == recorded.root for row in results)
-    assert [level.agg(F.max("width")).first()[0] for level in recorded.document_levels][:2] == [280, -(-280 // arity**stride)]
+    assert [
+        level.agg(F.max("width")).first()[0] for level in recorded.document_levels
+    ][:2] == [280, -(-280 // arity**stride)]
 
 
 def test_changed_and_unknown_rows_fail_and_spoil_no_other_proof(table, tmp_path):

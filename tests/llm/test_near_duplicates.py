@@ -170,3 +170,18 @@ def test_every_sample_embedding_gets_a_row_also_without_adaptive_execution(spark
         ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
     ]
     assert found.count() == spark.read.parquet(f"{sample_dir}/embeddings.parquet").count()
+
+
+def test_job_at_its_default_settings_equals_brute_force_on_a_table_with_links(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(300, 64))[rng.integers(300, size=600)] + rng.normal(0, 0.07, (600, 64))
+    labels, ids = rng.integers(2, size=600), list(range(600))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    components = smallest_reachable(ids, linked)
+    expected = list(zip(ids, (linked.sum(axis=1) - 1).tolist(), components, np.equal(ids, components).tolist()))
+
+    table = spark.createDataFrame(list(zip(ids, vectors.tolist(), labels.tolist(), [""] * 600)), EMBEDDINGS)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert sorted(map(tuple, embedding_lattice_groups(spark, str(tmp_path)).collect())) == expected
+    assert linked.sum() > 1000

@@ -26,7 +26,9 @@ def examples(spark, make_documents):
     rng = random.Random(0)
     texts = [(number, prose(rng, rng.choices(INSULTS, k=2) if number % 5 == 0 else [])) for number in range(400)]
     labels = [(number, int(number % 5 == 0), "extra") for number in range(400)]
-    odd_texts, odd_labels = [(400, None), (None, "x"), texts[0]], [(400, 0, ""), (None, 1, ""), (1, None, ""), (0, 0, "")]
+    odd_texts, odd_labels = [(400, None), (None, "x"), texts[0]], [
+        (400, 0, ""), (None, 1, ""), (1, None, ""), (0, 0, "")
+    ]
     return make_documents(texts + odd_texts), spark.createDataFrame(labels + odd_labels, LABELS)
 
 
