@@ -1,34 +1,47 @@
 """From raw documents to packed training sequences: filter by language, deduplicate, decontaminate and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given, whatever these are called, and an empty table passes through them all. Run it with
+the columns that they were given, whatever these are called. Every stage reads a text whole, however long it is, and an
+empty table passes through them all.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA OUTPUT
+Removing lines can hide that a document is a near copy or holds a benchmark item. So the two stages after it judge each
+document both as it is now and by the text that the data folder has under its id. Run the pipeline with
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA OUTPUT [--languages en de]
 """
 
 import argparse
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm import decontamination, language, near_duplicates, packing, repeats
-from ledgerstar.operators.publishing import is_published, publish_table, scratch_folder
+from ledgerstar.operators.publishing import is_published, publish_table, read_table, scratch_folder, stored
 
-MIN_LANGUAGE_SHARE = 0.4
+# A document's language must have more than this share of its words.
+LANGUAGE_MAJORITY = 0.5
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or are such a jumble that no language has 40% of their words.
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the documents of which most words are in one of the wanted ``languages``, by default any that was learned.
 
-    The model learns from the documents that have a ``lang``, and judges all by their text alone. If none has one,
-    there is nothing to judge by, and only texts without a letter go. Repeated rows share one verdict.
+    Texts that are null or have no letter go, and ``lang`` becomes the predicted language. The model learns from the
+    documents that have a ``lang``, and judges all by their text alone. If none has one, there is nothing to judge by,
+    and only texts without a letter go. Repeated rows share one verdict. A language that was not learned is an error.
     """
     model = language.fit_language_model(docs)
+    if unknown := set(languages or []) - set(model.languages):
+        raise ValueError(f"no document is labelled {sorted(unknown)}, so these languages cannot be identified")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SHARE).select("document.*")
+    is_wanted = (F.col("score") > LANGUAGE_MAJORITY) & F.col("lang_pred").isin(*(languages or model.languages))
+    labelled = F.col("document").withField("lang", F.col("lang_pred"))
+    return judged.where(is_wanted).select(labelled.alias("labelled")).select("labelled.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,42 +49,62 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted anew. Rows with a null id or text stay as they are, and repeated rows share one result.
     """
-    nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+    # The other columns travel under plain numbers, so that none can clash with the counts that the operator adds.
+    names = {
+        name: name if name in ("doc_id", "text") else f"column_{number}" for number, name in enumerate(docs.columns)
+    }
+    cleaned = repeats.remove_repeated_line_chunks(docs.toDF(*names.values()).drop(names.get("n_chars", "")))
     emptied = (F.col("n_removed_lines") > 0) & (F.col("n_removed_lines") == F.col("n_lines"))
-    return (
-        repeats.remove_repeated_line_chunks(nested)
-        .where(~emptied)
-        .select("others.*", "text")
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(*[f"`{name}`" for name in docs.columns])
+    n_chars = F.length("text").cast("long")
+    return cleaned.where(~emptied).select(
+        *[(n_chars if name == "n_chars" else F.col(now)).alias(name) for name, now in names.items()]
     )
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents whose SimHash fingerprints link at three bits, keep the one with the smallest id.
 
-    Null and empty texts form one group. A row without an id is in no group, and stays. Of rows that are equal in id
-    and text, one stays.
+    A document goes if its present or its original text links it to a smaller id among ``docs``. Null and empty texts
+    form one group, and texts that share an id share its fate. A row without an id is in no group, and stays. Of rows
+    that are equal in id and text, one stays.
     """
-    groups = near_duplicates.simhash_groups(docs, shingle_words=3, max_distance=3)
-    dropped = groups.where(~F.col("kept")).select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("document"))
-        .join(dropped, "key", "left_anti")
-        .dropDuplicates(["key"])
-        .select("document.*")
-    )
+    originals = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    groups = near_duplicates.simhash_groups(docs, shingle_words=3, max_distance=3, earlier_versions=originals)
+    texts = groups.groupBy("doc_id", "text_hash").agg(F.every("kept").alias("kept"), F.count("*").alias("copies"))
+    # Only the keys of rows that do not simply stay are stored, so Spark can usually broadcast them past the texts.
+    exceptions = stored(texts.where(~F.col("kept") | (F.col("copies") > 1)))
+    dropped = exceptions.where(~F.col("kept")).select("doc_id")
+    repeated = exceptions.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
+
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    key = F.struct(doc_id, F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    kept = docs.select(doc_id, key.alias("key"), F.struct("*").alias("document")).join(dropped, "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "key", "left_anti").union(
+            kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        )
+    return kept.select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds half of a benchmark item or more, in any order. Null texts stay."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.remove_contaminated(docs, benchmark)
+    """Drop every document whose present or original text holds half of a benchmark item or more, in any order.
+
+    Null texts stay and repeated rows share one verdict. A row without an id is judged by its present text alone, and
+    rows that share an id all go if an original text with that id is a leak.
+    """
+    index = decontamination.index_benchmark(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    originals = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    leaked = stored(decontamination.benchmark_matches(originals, index).select("doc_id").distinct())
+    clean = decontamination.remove_contaminated(docs, index)
+    return clean.join(leaked, clean["doc_id"] == leaked["doc_id"], "left_anti")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as an empty one, and place its pieces, with their ids, in sequences of 4,096."""
+    """Tokenise every row and place its pieces, with their ids, in sequences of 4,096.
+
+    A null text is packed as an empty one, and a long one in several pieces. Rows that are repeated or have no id are
+    each packed, pieces of equal length take their places in a fixed order, and other columns are dropped.
+    """
     tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}"
     placed = packing.pack_pieces(packing.tokenize_into_pieces(docs, tokenizer_path, word_by_word=True))
     return placed.select(
@@ -88,26 +121,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, languages: Sequence[str] | None = None
+) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as a Parquet table, and return the packed pieces.
 
     The tables go to ``output_dir``, or without it to a folder that lasts as long as the application. A run that was
     stopped continues after the last stage that it finished there.
     """
-    output_dir = output_dir or scratch_folder(spark)
+    output_dir, options = output_dir or scratch_folder(spark), {keep_identified_languages: {"languages": languages}}
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         if not is_published(spark, f"{output_dir}/{name}"):
-            publish_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+            publish_table(stage(spark, docs, sf_dir, **options.get(stage, {})), f"{output_dir}/{name}")
+        docs = read_table(spark, f"{output_dir}/{name}")
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store the padded sequences. Whatever is finished in the output folder is kept."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="folder for the table of each stage, and for the padded sequences")
-    arguments = parser.parse_args()
-    session = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    pieces = run(session, arguments.data_dir, arguments.output_dir)
-    publish_table(packing.assemble_sequences(pieces), f"{arguments.output_dir}/sequences")
+    parser.add_argument("--languages", nargs="+", metavar="LANG", help="keep only documents in these languages")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    pieces = run(spark, arguments.data_dir, arguments.output_dir, arguments.languages)
+    if not is_published(spark, f"{arguments.output_dir}/sequences"):
+        publish_table(packing.assemble_sequences(pieces), f"{arguments.output_dir}/sequences")
+
+
+if __name__ == "__main__":
+    main()
