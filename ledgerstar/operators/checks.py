@@ -122,7 +122,9 @@ def compare_by_digest(source: DataFrame, target: DataFrame, by: Sequence[str], w
     # The hash skips nulls, so it is also told where they are. A sum that overflows is null, and counts as a difference.
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
     halves = [F.shiftright(row_hash, 32), F.shiftright(F.shiftleft(row_hash, 32), 32)]
-    cancels = [F.try_sum(F.coalesce(F.try_multiply(sign, part), F.lit(1))).eqNullSafe(0) for part in [F.lit(1), *halves]]
+    cancels = [
+        F.try_sum(F.coalesce(F.try_multiply(sign, part), F.lit(1))).eqNullSafe(0) for part in [F.lit(1), *halves]
+    ]
     groups = stored(
         both.groupBy(F.struct(*by).alias("group")).agg(
             F.sum("source_rows").alias("source_rows"),
@@ -133,7 +135,8 @@ def compare_by_digest(source: DataFrame, target: DataFrame, by: Sequence[str], w
     no_rows = dict.fromkeys(["only_in_source", "only_in_target"], F.lit(0).cast("bigint"))
     equal = groups.where("agrees").select("group.*", "source_rows", "target_rows").withColumns(no_rows)
     differing = stored(groups.where("NOT agrees").select(F.col("group").alias("_differing")))
-    suspects = both.limit(0) if differing.isEmpty() else both.join(differing, F.struct(*by) == F.col("_differing"), "semi")
+    in_differing = F.struct(*by) == F.col("_differing")
+    suspects = both.limit(0) if differing.isEmpty() else both.join(differing, in_differing, "left_semi")
     return _count_copies(suspects, columns).unionByName(equal, allowMissingColumns=True)
 
 

@@ -9,7 +9,7 @@ staging and facts alike, or none of it::
     mart/revisions/batch=<n>/staging=<table>                 rows staged by load n
     mart/revisions/batch=<n>/fact=<table>/report_date=...    dates written anew by load n
     mart/adopted/batch=<n>                                   the index after load n; the highest is current
-    mart/by_bank/<fact>-<n>                                  a copy bucketed by bank, if load n was the last to revise it
+    mart/by_bank/<fact>-<n>                                  a copy bucketed by bank, as load n left it
 """
 
 import hashlib

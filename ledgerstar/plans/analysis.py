@@ -381,7 +381,7 @@ def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = No
     all_banks = fact.groupBy("report_date").agg(*[F.sum(amount).alias(amount) for amount in amounts.values()])
 
     # A range frame over month numbers is empty where a month is missing; lag would take an older row instead.
-    history = Window.partitionBy("bank_code").orderBy("month_no")
+    history = Window.partitionBy("bank_code").orderBy(period_number("report_date", MONTH))
     balances = F.struct(*amounts.values())
     earlier = {
         "month_before": F.first(balances).over(history.rangeBetween(-1, -1)),
@@ -389,7 +389,7 @@ def period_change(spark: SparkSession, data_dir: str, warehouse: str | None = No
     }
     # Banks and totals go through the window apart, because a union would make Spark forget the buckets of the fact.
     per_bank, totals = (
-        rows.select(*BANK_KEY, *amounts.values(), period_number("report_date", MONTH).alias("month_no")).withColumns(earlier)
+        rows.select(*BANK_KEY, *amounts.values()).withColumns(earlier)
         for rows in (fact, all_banks.withColumn("bank_code", F.lit(None).cast("string")))
     )
     compared = per_bank.union(totals)
@@ -448,7 +448,9 @@ def point_change(spark: SparkSession, data_dir: str, warehouse: str | None = Non
         .where(F.col("in_macro_fact") | (F.col("measure") == "loan_to_deposit"))
         .drop("in_macro_fact")
     )
-    published = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")) for name in REPORTED_RATIOS]
+    published = [
+        F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")) for name in REPORTED_RATIOS
+    ]
     series = [
         (per_bank, MONTH),
         (national.withColumn("bank_code", F.lit(None).cast("string")), MONTH),

@@ -494,7 +494,9 @@ class MacroFact(NamedTuple):
 
 MACRO_FACTS = [
     MacroFact("fact_macro_monthly", MONTHLY_FACT, "stage_cpi_monthly", align_macro_monthly, fact_macro_monthly),
-    MacroFact("fact_macro_quarterly", QUARTERLY_FACT, "stage_cpi_quarterly", align_macro_quarterly, fact_macro_quarterly),
+    MacroFact(
+        "fact_macro_quarterly", QUARTERLY_FACT, "stage_cpi_quarterly", align_macro_quarterly, fact_macro_quarterly
+    ),
 ]
 
 

@@ -57,7 +57,9 @@ def fact_version_history(
     side_by_side(spark, [partial(catch_up, fact) for fact in BANK_FACTS])
     mart.adopt()
     listed = [*BANK_KEY, "version_no", "row_id", F.col("loaded_at").alias("valid_from"), "valid_to", "changed_columns"]
-    tables = [history.versions(mart, fact.name).select(F.lit(fact.name).alias("table_name"), *listed) for fact in BANK_FACTS]
+    tables = [
+        history.versions(mart, fact.name).select(F.lit(fact.name).alias("table_name"), *listed) for fact in BANK_FACTS
+    ]
     return reduce(DataFrame.unionByName, tables)
 
 

@@ -74,7 +74,9 @@ def downloads_to_reports(
         "lending_report": reports.lending_report(*places, month, banks, release),
         "macro_report": reports.macro_report(*places, month, release),
         "capital_report": reports.capital_report(*places, quarter, banks, release),
-        "fact_macro_quarterly": quarters.withColumns({"view_name": F.lit("fact"), "value": F.col("value").cast("double")}),
+        "fact_macro_quarterly": quarters.withColumns(
+            {"view_name": F.lit("fact"), "value": F.col("value").cast("double")}
+        ),
     }
     named_pages = [page.withColumn("report_name", F.lit(name)) for name, page in pages.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named_pages)

@@ -1,8 +1,9 @@
 -- Every staged row of both panels, with its load time, whether it may enter its fact, and its values by column name.
 SELECT 'fact_bank_monthly' AS table_name, bank_code, report_date, row_id, loaded_at,
-    coalesce(day(report_date + 1) = 1, false) AND list_count([bank_code, assets_million::VARCHAR, loans_million::VARCHAR,
-        deposits_million::VARCHAR, business_loans_million::VARCHAR, owner_occupied_loans_million::VARCHAR,
-        investment_loans_million::VARCHAR, household_deposits_million::VARCHAR]) = 8 AS qualifies,
+    coalesce(day(report_date + 1) = 1, false) AND list_count([bank_code, assets_million::VARCHAR,
+        loans_million::VARCHAR, deposits_million::VARCHAR, business_loans_million::VARCHAR,
+        owner_occupied_loans_million::VARCHAR, investment_loans_million::VARCHAR,
+        household_deposits_million::VARCHAR]) = 8 AS qualifies,
     MAP {
         'assets_million': assets_million::VARCHAR, 'loans_million': loans_million::VARCHAR,
         'deposits_million': deposits_million::VARCHAR, 'business_loans_million': business_loans_million::VARCHAR,

@@ -2,7 +2,8 @@ WITH sent AS (
     SELECT * FROM bank_deliveries WHERE qualifies
     QUALIFY row_number() OVER (PARTITION BY table_name, bank_code, report_date, loaded_at ORDER BY row_id DESC) = 1
 ), followed AS (
-    SELECT *, lag(content) OVER (PARTITION BY table_name, bank_code, report_date ORDER BY loaded_at) AS earlier FROM sent
+    SELECT *, lag(content) OVER (PARTITION BY table_name, bank_code, report_date ORDER BY loaded_at) AS earlier
+    FROM sent
 ), compared AS (
     SELECT *, list_sort([
         name FOR name IN map_keys(content) IF earlier IS NOT NULL AND content[name] IS DISTINCT FROM earlier[name]

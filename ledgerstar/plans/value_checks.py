@@ -81,7 +81,9 @@ def published_figures(blocks: DataFrame, mapping: DataFrame) -> DataFrame:
     quarterly_cells |= {ratio: to_number(ratio) for ratio in REPORTED_RATIOS}
     banks = mapping.select(cell_text("bank_abn").alias("abn"), "bank_code").dropna().distinct()
 
-    def cases_of(kind: str, headers: Mapping[str, str], cells: dict[str, Column], figures: dict[str, Column]) -> DataFrame:
+    def cases_of(
+        kind: str, headers: Mapping[str, str], cells: dict[str, Column], figures: dict[str, Column]
+    ) -> DataFrame:
         labels = {"abn": cell_text("abn"), "year_month": F.date_format(panel_date("period"), "yyyy-MM")}
         rows = panel_rows(blocks.where(F.col("kind") == kind), headers)
         typed = rows.select("file_name", "sheet", "row_no", parsed_once(labels | cells)).dropna(subset="year_month")
@@ -103,9 +105,13 @@ def check_cases(cases: DataFrame, model: Mapping[str, DataFrame], release: Relea
 
     Each distinct selection is evaluated once however many cases share it, and only for the measures that are named.
     """
-    filters = [(F.col(name) if name in cases.columns else F.lit(None)).cast(kind).alias(name) for name, kind in FILTERS.items()]
+    filters = [
+        (F.col(name) if name in cases.columns else F.lit(None)).cast(kind).alias(name) for name, kind in FILTERS.items()
+    ]
     selection_id = F.unhex(F.sha2(F.to_json(F.struct(*filters)), 256))
-    named = {measure for (measure,) in cases.where(F.col("measure").isin(MEASURES)).select("measure").distinct().collect()}
+    named = {
+        measure for (measure,) in cases.where(F.col("measure").isin(MEASURES)).select("measure").distinct().collect()
+    }
     selections = stored(cases.select(selection_id.alias("selection_id"), *filters).dropDuplicates(["selection_id"]))
     actuals = evaluate_measures(model, selections, named, release).toDF("_selection", "_measure", "actual_value")
 

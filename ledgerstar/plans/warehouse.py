@@ -272,7 +272,7 @@ def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFram
     """
     # One count per period end reaches Spark's driver, and valid dates have fewer than 100,000 of those.
     keys_per_date = dict(delivered.groupBy("report_date").count().collect())
-    current = mart.fact(fact.name, with_lineage=True).where(F.col("report_date").isin(list(keys_per_date))).drop("batch")
+    current = _stored_rows(mart, fact, delivered).where(F.col("report_date").isin(list(keys_per_date)))
 
     # A delivery is usually small beside the dates that it touches, which are then never shuffled.
     load, is_small = F.struct(*LOAD_ORDER), sum(keys_per_date.values()) <= MOST_BROADCAST_KEYS
@@ -392,7 +392,8 @@ def _loaded_between(since: datetime | None, until: datetime | None) -> Column:
 
 def build_snapshot(fact: BankFact, raw: DataFrame, mapping: DataFrame, warehouse: str, cutoff: datetime | None) -> None:
     """Stage the rows loaded before ``cutoff`` and build a bank fact from them, unless the warehouse has that fact."""
-    mart, path, in_time = Mart(raw.sparkSession, warehouse), f"{warehouse}/mart/{fact.name}", _loaded_between(None, cutoff)
+    mart, path = Mart(raw.sparkSession, warehouse), f"{warehouse}/mart/{fact.name}"
+    in_time = _loaded_between(None, cutoff)
     if not is_published(mart.spark, path):
         if not mart.has_staging(fact.staging):
             facts.stage_for_fact(fact, raw.where(in_time), mapping, f"{warehouse}/staging/{fact.staging}")
@@ -408,7 +409,10 @@ def build_model(spark: SparkSession, data_dir: str, warehouse: str, cutoff: date
     steps = [
         partial(build_dimensions, spark, mapping, warehouse, release),
         partial(build_unfinished, spark, f"{warehouse}/staging", staged_sheets),
-        *(partial(build_snapshot, fact, fact.read_raw(spark, data_dir), mapping, warehouse, cutoff) for fact in BANK_FACTS),
+        *(
+            partial(build_snapshot, fact, fact.read_raw(spark, data_dir), mapping, warehouse, cutoff)
+            for fact in BANK_FACTS
+        ),
     ]
     side_by_side(spark, steps)
     builders = {macro.name: partial(macro.build, spark, data_dir, warehouse) for macro in MACRO_FACTS}

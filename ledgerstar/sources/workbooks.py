@@ -393,7 +393,7 @@ def _holds_named_series(kind: str, ids: Mapping[str, str]) -> Column:
 
 
 def named_series_rows(blocks: DataFrame, kind: str, ids: Mapping[str, str]) -> DataFrame:
-    """The raw national table of a ``kind``: the rows of every such sheet that holds any of the ``ids``, by raw column."""
+    """The raw national table of a ``kind``: the rows of every such sheet that holds any of the ``ids``."""
     columns = {"period_raw": SERIES_DATE_HEADER, **ids}
     return panel_rows(blocks.where(_holds_named_series(kind, ids)), columns).select(*columns)
 
@@ -596,7 +596,9 @@ def workbooks_to_raw_tables(
     )
     outputs = {f"raw/{name}.parquet": rows for name, rows in tables.items()} | {"reports/loaded_entries": entries}
     # Jobs read a data folder as plain Parquet, so its tables are renamed into place on any file system.
-    builders = {path: partial(publish_table, rows, f"{warehouse}/{path}", by_rename=True) for path, rows in outputs.items()}
+    builders = {
+        path: partial(publish_table, rows, f"{warehouse}/{path}", by_rename=True) for path, rows in outputs.items()
+    }
     build_unfinished(spark, warehouse, builders)
     return read_table(spark, f"{warehouse}/reports/loaded_entries")
 

@@ -40,7 +40,9 @@ def rewritten(content, change):
 
 def test_nested_files_are_reported_and_loaded_and_no_task_lists_them_all(spark, tmp_path):
     root, content = tmp_path / "downloads", panel(MONTHLY_HEADERS, [monthly_row("A", "2026-07-31")])
-    names = ["top.xlsx", "_old/.a b/c%20/deep.xlsx", *(f"{year}/{n}.xlsx" for year in range(2000, 2016) for n in range(3))]
+    names = [
+        "top.xlsx", "_old/.a b/c%20/deep.xlsx", *(f"{year}/{n}.xlsx" for year in range(2000, 2016) for n in range(3))
+    ]
     for name in names:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
@@ -52,10 +54,14 @@ def test_nested_files_are_reported_and_loaded_and_no_task_lists_them_all(spark,
     # Each task stores what it has listed in a file of its own.
     assert max(spark.read.parquet(file).count() for file in listing.inputFiles()) < len(names) / 2
 
-    data = write_tables(tmp_path, source_manifest=[entry(names[1], "A1:M2", "bank_monthly", content), entry("deep.xlsx", "A1:B2")])
+    data = write_tables(
+        tmp_path, source_manifest=[entry(names[1], "A1:M2", "bank_monthly", content), entry("deep.xlsx", "A1:B2")]
+    )
     found = dict(workbooks.source_fingerprints(spark, data, str(root)).select("file_name", "status").collect())
     assert found == dict.fromkeys(names, "UNLISTED") | {names[1]: "MATCH", "deep.xlsx": "MISSING"}
-    assert [row.file_name for row in workbooks.load_monthly_workbooks(spark, data, downloads=str(root)).collect()] == [names[1]]
+    assert [
+        row.file_name for row in workbooks.load_monthly_workbooks(spark, data, downloads=str(root)).collect()
+    ] == [names[1]]
 
 
 def test_folder_on_another_file_system_is_listed_alike(tmp_path, monkeypatch):
@@ -82,7 +88,9 @@ def test_workbook_read_in_parts_equals_the_whole_and_damage_in_one_part_voids_it
     files = {
         "sound": sound,
         "unnumbered": rewritten(sound, lambda xml: re.sub(rb'<row r="[0-9]*7">', b"<row>", xml)),
-        "commented": rewritten(sound, lambda xml: xml.replace(b'<row r="900">', b'<!--</row><row r="1">--><row r="900">')),
+        "commented": rewritten(
+            sound, lambda xml: xml.replace(b'<row r="900">', b'<!--</row><row r="1">--><row r="900">')
+        ),
         "damaged": rewritten(sound, lambda xml: xml.replace(b'<c r="A3000">', b'<c r="A3000" t="s">')),
         "small": workbook({"Data": rows[:3]}),
     }
@@ -98,7 +106,9 @@ def test_workbook_read_in_parts_equals_the_whole_and_damage_in_one_part_voids_it
 
     whole = read()
     assert read(part_bytes=len(sound) // 3) == whole and len(whole) > 28
-    assert sorted(block.reason for block in whole if block.reason) == ["BAD_RANGE", "NOT_WORKBOOK", "NO_FILE", "NO_SHEET"]
+    assert sorted(block.reason for block in whole if block.reason) == [
+        "BAD_RANGE", "NOT_WORKBOOK", "NO_FILE", "NO_SHEET"
+    ]
 
 
 def test_only_the_wanted_sheet_of_a_download_is_fetched_and_a_storage_fault_is_no_finding(tmp_path, monkeypatch):
@@ -110,9 +120,13 @@ def test_only_the_wanted_sheet_of_a_download_is_fetched_and_a_storage_fault_is_n
     file = {"file_name": "book", "path": f"file:{tmp_path}/book", "entries": [{"sheet": "Data", **corners}]}
 
     monkeypatch.setattr(downloads._Ranges, "readinto", lambda *args: fetched.append(read(*args)) or fetched[-1])
-    assert [block["rows"] for block in workbooks._file_blocks(file, False, False)] == [[["1"]]] and sum(fetched) < 1 << 20
+    assert [
+        block["rows"] for block in workbooks._file_blocks(file, False, False)
+    ] == [[["1"]]] and sum(fetched) < 1 << 20
 
-    monkeypatch.setattr(downloads._Ranges, "readinto", lambda ranges, buffer: ranges.file.close() or read(ranges, buffer))
+    monkeypatch.setattr(
+        downloads._Ranges, "readinto", lambda ranges, buffer: ranges.file.close() or read(ranges, buffer)
+    )
     with pytest.raises(downloads.DownloadUnreachable):
         list(workbooks._file_blocks(file, False, False))
 
@@ -120,20 +134,29 @@ def test_only_the_wanted_sheet_of_a_download_is_fetched_and_a_storage_fault_is_n
 def test_pages_come_from_the_named_series_and_a_restart_opens_no_file(spark, tmp_path, stop_once):
     months = ["2026-01-31", "2026-02-28", "2026-03-31"]
     monthly = [monthly_row(code, day, assets="1500") for code in "AB" for day in [*months, "2027-01-31"]]
-    rates = [["Series ID", "T", "other", "I", "B", "T"], *([serial(day), str(n), "9", "2", "3", "8"] for n, day in enumerate(months))]
+    rates = [
+        ["Series ID", "T", "other", "I", "B", "T"],
+        *([serial(day), str(n), "9", "2", "3", "8"] for n, day in enumerate(months)),
+    ]
     files = {
         "2026/monthly": ("bank_monthly", "A1:M9", panel(MONTHLY_HEADERS, monthly)),
         "quarterly": ("bank_quarterly", "A1:O2", panel(QUARTERLY_HEADERS, [quarterly_row("A", "2026-03-31")])),
         "rates": ("rates", "A1:F4", workbook({"Data": rates})),
         "unnamed": ("rates", "A1:B2", workbook({"Data": [["Series ID", "t"], [serial(months[0]), "5"]]})),
         "cpi": ("cpi_monthly", "A1:B3", workbook({"Data": [["Series ID", "Y"], *[[serial("2026-01-01"), "2.5"]] * 2]})),
-        "prices": ("cpi_quarterly", "A1:C2", workbook({"Data": [["Series ID", "X", "Q"], [serial("2026-03-01"), "101", "1"]]})),
+        "prices": (
+            "cpi_quarterly", "A1:C2", workbook({"Data": [["Series ID", "X", "Q"], [serial("2026-03-01"), "101", "1"]]})
+        ),
     }
     (tmp_path / "downloads/2026").mkdir(parents=True)
     for name, (_, _, content) in (files | {"changed": files["rates"]}).items():
         (tmp_path / "downloads" / name).write_bytes(content)
     manifest = [entry(name, cell_range, kind, content) for name, (kind, cell_range, content) in files.items()]
-    data = write_tables(tmp_path, bank_mapping=mapping_rows("A", "B"), source_manifest=[*manifest, entry("changed", "A1:F4", content=b"x")])
+    data = write_tables(
+        tmp_path,
+        bank_mapping=mapping_rows("A", "B"),
+        source_manifest=[*manifest, entry("changed", "A1:F4", content=b"x")],
+    )
     series = {
         "rates": {"mm_target": "T", "mm_interbank": "I", "mm_bill_3m": "B"},
         "cpi_monthly": {"yoy_all": "Y"},
@@ -141,7 +164,9 @@ def test_pages_come_from_the_named_series_and_a_restart_opens_no_file(spark, tmp
     }
 
     def pages(folder, **options):
-        rows = pages_from_downloads.downloads_to_reports(spark, data, str(tmp_path), folder, series, **options).collect()
+        rows = pages_from_downloads.downloads_to_reports(
+            spark, data, str(tmp_path), folder, series, **options
+        ).collect()
         return {row[:-1]: row.value for row in rows}
 
     stop_once(facts, "fact_macro_monthly")
@@ -155,16 +180,22 @@ def test_pages_come_from_the_named_series_and_a_restart_opens_no_file(spark, tmp
     targets = {key[3]: value for key, value in found.items() if key[1::3] == ("trend", "cash_rate_target")}
     assert targets == {february: 0.01, march: 0.02}
     assert sorted(value for key, value in found.items() if key[0] == "fact_macro_quarterly") == [1, 1, 2, 3, 101]
-    assert pages("no such folder", month="2026-02", banks=["A"])["overview_report", "card", None, february, "total_assets"] == 1.5
+    assert pages("no such folder", month="2026-02", banks=["A"])[
+        "overview_report", "card", None, february, "total_assets"
+    ] == 1.5
 
     assert spark.read.parquet(f"{tmp_path}/reports/refused_entries").collect() == [("changed", "Data", "CHANGED")]
-    assert sorted(row.column_name for row in spark.read.parquet(f"{tmp_path}/reports/absent_series").collect()) == ["index_all", "mom_all"]
+    assert sorted(
+        row.column_name for row in spark.read.parquet(f"{tmp_path}/reports/absent_series").collect()
+    ) == ["index_all", "mom_all"]
     refused = read_quarantine(spark, f"{tmp_path}/mart/fact_macro_monthly")
     assert sorted(row.reason for row in refused.collect()) == ["NO_RATE_ROW", "REPEATED_PRICE_ROW"]
 
 
 def test_pages_of_the_sample_archive_equal_those_of_the_raw_tables_that_it_makes(spark, sample_dir, tmp_path):
-    found = pages_from_downloads.downloads_to_reports(spark, sample_dir, month=reports.REPORT_MONTH, quarter=reports.REPORT_QUARTER)
+    found = pages_from_downloads.downloads_to_reports(
+        spark, sample_dir, month=reports.REPORT_MONTH, quarter=reports.REPORT_QUARTER
+    )
     found = found.collect()
     workbooks.workbooks_to_raw_tables(spark, sample_dir, str(tmp_path), series=pages_from_downloads.REPORT_SERIES_IDS)
     for name in ["overview_report", "lending_report", "macro_report", "capital_report"]:
@@ -174,8 +205,14 @@ def test_pages_of_the_sample_archive_equal_those_of_the_raw_tables_that_it_makes
 
 
 def test_workbook_figures_pass_where_the_model_agrees_and_fail_only_their_own_row(spark, tmp_path):
-    loaded = [monthly_row("A", "2026-06-30", deposits="0"), monthly_row("A", "2026-07-31"), monthly_row("A", "2012-12-31")]
-    published = [loaded[0], loaded[1] | {"period": serial("2026-07-15"), "investment_loans": "100.0001", "assets": "n/a"}, loaded[2]]
+    loaded = [
+        monthly_row("A", "2026-06-30", deposits="0"), monthly_row("A", "2026-07-31"), monthly_row("A", "2012-12-31")
+    ]
+    published = [
+        loaded[0],
+        loaded[1] | {"period": serial("2026-07-15"), "investment_loans": "100.0001", "assets": "n/a"},
+        loaded[2],
+    ]
     published += [loaded[0] | {"period": "soon"}, loaded[0] | {"abn": "unmapped"}]
     quarter = quarterly_row("A", "2026-03-31", nsfr_ratio=None)
     data = write_tables(
@@ -191,7 +228,17 @@ def test_workbook_figures_pass_where_the_model_agrees_and_fail_only_their_own_ro
     )
     checked = value_checks.supplied_value_checks(spark, data)
     assert checked.columns == [
-        *("file_name", "sheet", "row_no", "bank_code", "year_month", "measure", "expected_value", "actual_value", "status")
+        *(
+            "file_name",
+            "sheet",
+            "row_no",
+            "bank_code",
+            "year_month",
+            "measure",
+            "expected_value",
+            "actual_value",
+            "status",
+        )
     ]
     rows = checked.collect()
     failed = {(row.file_name, row.row_no, row.measure): row[6:8] for row in rows if row.status == "FAIL"}
@@ -208,14 +255,20 @@ def test_all_seventeen_measures_take_literal_figures_under_any_selection(spark,
     figures = []
     for name in ["closing_balances", "assets_yoy", "macro_measures", "capital_balances", "single_bank_ratios"]:
         columns, rows = run_definition(name, messy_dir)
-        cells = ((row[0], column, value) for row in rows for (column, _), value in zip(columns, row) if column in MEASURES)
-        figures += [(selection, column, None if value is None else str(value), "PASS") for selection, column, value in cells]
+        cells = (
+            (row[0], column, value) for row in rows for (column, _), value in zip(columns, row) if column in MEASURES
+        )
+        figures += [
+            (selection, column, None if value is None else str(value), "PASS") for selection, column, value in cells
+        ]
     assert len({measure for _, measure, value, _ in figures if value}) == 17
     selection, measure, value, _ = next(figure for figure in figures if figure[2])
     faulty = [(measure, str(float(value) + 2e-8)), (measure, None), (measure, "n/a"), ("profit", None), (None, "1")]
     figures += [(selection, *case, "FAIL") for case in faulty]
 
     cases = spark.createDataFrame(figures, "selection_id long, measure string, expected_value string, due string")
-    cases.join(spark.read.parquet(f"{messy_dir}/report_selections.parquet"), "selection_id").write.parquet(f"{tmp_path}/cases")
+    cases.join(
+        spark.read.parquet(f"{messy_dir}/report_selections.parquet"), "selection_id"
+    ).write.parquet(f"{tmp_path}/cases")
     rows = value_checks.supplied_value_checks(spark, messy_dir, cases=f"{tmp_path}/cases").collect()
     assert len(rows) == len(figures) and [row for row in rows if row.status != row.due] == []

@@ -37,12 +37,18 @@ def test_late_row_turns_a_repeat_into_a_version_and_any_time_can_be_read_without
         return [(row.version_no, *span, row.changed_columns) for row, span in zip(rows, days)]
 
     monthly = [sent("2025-11-01"), sent("2025-12-01"), sent("2026-02-01", loans="1"), sent("2026-02-01", loans="2")]
-    quarterly = [quarterly_row("A", "2025-09-30", f"2026-0{n}-01", lcr_ratio=lcr) for n, lcr in [(1, None), (2, ""), (3, "1")]]
-    data = write_tables(tmp_path, bank_mapping=mapping_rows("A", "A"), raw_bank_monthly=monthly, raw_bank_quarterly=quarterly)
+    quarterly = [
+        quarterly_row("A", "2025-09-30", f"2026-0{n}-01", lcr_ratio=lcr) for n, lcr in [(1, None), (2, ""), (3, "1")]
+    ]
+    data = write_tables(
+        tmp_path, bank_mapping=mapping_rows("A", "A"), raw_bank_monthly=monthly, raw_bank_quarterly=quarterly
+    )
     ratios = [(1, "01-01", "03-01", ""), (2, "03-01", None, "lcr_ratio")]
     assert listed() == [(1, "11-01", "02-01", ""), (2, "02-01", None, "loans_million"), *ratios]
 
-    add_rows(data, "raw_bank_monthly", [sent("2025-11-15", deposits="7", assets="100.0001"), sent("2026-03-01", loans=None)])
+    add_rows(
+        data, "raw_bank_monthly", [sent("2025-11-15", deposits="7", assets="100.0001"), sent("2026-03-01", loans=None)]
+    )
     both = "assets_million,deposits_million"
     expected = [(1, "11-01", "11-15", ""), (2, "11-15", "12-01", both), (3, "12-01", "02-01", both)]
     assert listed() == [*expected, (4, "02-01", None, "loans_million"), *ratios] == listed()
@@ -71,13 +77,17 @@ def test_versions_of_a_flood_over_many_spans_equal_a_plain_walk(spark):
         expected += [(code, number, row[1], end) for number, (row, end) in enumerate(zip(starts, ends), start=1)]
 
     table = spark.createDataFrame(rows, "bank_code string, loaded_at timestamp, row_id long, value decimal(20,4)")
-    table = table.selectExpr("*", "DATE '2025-12-31' report_date", "'f' source_file", *[f"value {a}" for a in MONTHLY_AMOUNTS])
+    table = table.selectExpr(
+        "*", "DATE '2025-12-31' report_date", "'f' source_file", *[f"value {a}" for a in MONTHLY_AMOUNTS]
+    )
     numbered = history.number_versions(table, MONTHLY).dropna(subset="version_no")
     assert len(expected) > 50
     assert_same_rows(numbered.select("bank_code", "version_no", "row_id", "valid_to").collect(), expected)
 
 
-def test_history_staging_and_snapshots_are_those_of_the_raw_tables_after_streams_and_refreshes(spark, messy_dir, tmp_path):
+def test_history_staging_and_snapshots_are_those_of_the_raw_tables_after_streams_and_refreshes(
+    spark, messy_dir, tmp_path
+):
     tables = {name: pq.read_table(f"{messy_dir}/{name}.parquet").to_pylist() for name in RAW_TABLES}
     monthly, quarterly = tables.pop("raw_bank_monthly"), tables.pop("raw_bank_quarterly")
     random.Random(3).shuffle(monthly)
@@ -97,7 +107,9 @@ def test_history_staging_and_snapshots_are_those_of_the_raw_tables_after_streams
     empty = write_tables(tmp_path / "empty", report_selections=tables["report_selections"])
     jobs = [warehouse.snapshot_revisions, measures.measure_assertions, measures.report_value_checks]
     jobs += [loads.fact_as_of, loads.fact_version_history]
-    checks = [lambda job=job: assert_matches_definition(job(session, empty, folder), job.__name__, messy_dir) for job in jobs]
+    checks = [
+        lambda job=job: assert_matches_definition(job(session, empty, folder), job.__name__, messy_dir) for job in jobs
+    ]
     warehouse.side_by_side(session, checks)
     columns, expected = run_definition("stage_bank_monthly", messy_dir)
     staged = Mart(session, folder).staged("stage_bank_monthly").select(*dict(columns), "copies").collect()
@@ -114,7 +126,9 @@ def test_clean_model_that_is_rebuilt_and_then_refreshed_is_still_accepted(spark,
     add_rows(data, "raw_cpi_monthly", [{"period_raw": serial("2026-04-01"), "index_all": "100", "mom_all": "0"}])
     warehouse.refresh_analysis_model(spark, data, str(tmp_path), release=release)
 
-    spans = {name: Span(getattr(release, name).first, april, MONTH) for name in ("bank_months", "rate_months", "cpi_months")}
+    spans = {
+        name: Span(getattr(release, name).first, april, MONTH) for name in ("bank_months", "rate_months", "cpi_months")
+    }
     verdict = warehouse.model_acceptance_run(spark, data, str(tmp_path), replace(release, **spans)).collect()
     assert verdict and [row for row in verdict if row.status == "FAIL"] == []
     assert Mart(spark, str(tmp_path)).fact("fact_macro_monthly").count() == len(MONTHS) + 1
@@ -157,7 +171,9 @@ def test_each_load_is_seen_whole_and_accounted_for_and_a_changed_value_fails(spa
     assert reconcile() == expected | {(3, MONTHLY): (4, 2, 3, 1, 1, 1, "FAIL")}
 
 
-def test_changes_over_time_do_not_shuffle_a_clustered_fact_and_never_read_a_stale_copy(spark, messy_dir, tmp_path, capsys):
+def test_changes_over_time_do_not_shuffle_a_clustered_fact_and_never_read_a_stale_copy(
+    spark, messy_dir, tmp_path, capsys
+):
     folder = f"{tmp_path}/it's a warehouse"
     warehouse.build_model(spark, messy_dir, folder, None, RELEASE)
     loads.cluster_bank_facts(spark, messy_dir, folder)
@@ -168,6 +184,8 @@ def test_changes_over_time_do_not_shuffle_a_clustered_fact_and_never_read_a_stal
         plan = capsys.readouterr().out
         assert "Bucketed: true" in plan and "hashpartitioning(bank_code" not in plan
 
-    later = write_tables(tmp_path, bank_mapping=mapping_rows("new"), raw_bank_monthly=[monthly_row("new", "2026-07-31", "2026-08-01")])
+    later = write_tables(
+        tmp_path, bank_mapping=mapping_rows("new"), raw_bank_monthly=[monthly_row("new", "2026-07-31", "2026-08-01")]
+    )
     warehouse.refresh_monthly_fact(spark, later, folder)
     assert analysis.period_change(spark, later, folder).where("bank_code = 'new'").count() == 3

@@ -47,7 +47,9 @@ def test_comparison_by_digest_finds_the_same_differences(spark, shared, source,
 def test_equal_groups_are_settled_by_digest_and_the_least_change_or_a_moved_null_is_still_found(spark, capsys):
     rows = spark.range(1000).selectExpr("id % 10 day", "id", "if(id = 3, null, 1.0000) a", "if(id = 3, 1.0000, null) b")
     equal = compare_by_digest(rows.withColumn("copies", F.lit(2)), rows.union(rows), ["day"], F.col("copies"))
-    assert sorted(equal.select("day", "source_rows", "only_in_source").collect()) == [(day, 200, 0) for day in range(10)]
+    assert sorted(
+        equal.select("day", "source_rows", "only_in_source").collect()
+    ) == [(day, 200, 0) for day in range(10)]
     equal.explain()
     assert "Range" not in capsys.readouterr().out
 
