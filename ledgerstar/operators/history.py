@@ -8,6 +8,7 @@ between two of them and turn the second into a version, so without them the resu
 It has a folder per date, and loads revise it together with its fact.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -46,7 +47,7 @@ def extend_history(mart: Mart, name: str, qualified: DataFrame, folder: str) ->
     Only the delivered keys are numbered again, and only dates with something new are written. So repeating a load
     changes nothing. Intermediate tables go to ``folder``.
     """
-    sent = stored(_last_per_instant(qualified, name), folder)
+    sent = stored(_last_per_instant(qualified, name, ["row_id"]), folder)
     # Valid dates have fewer than 100,000 period ends, which bounds what reaches Spark's driver.
     known = _deliveries(mart, name).where(F.col("report_date").isin(_dates(sent)))
     earlier = stored(known.join(sent, BANK_KEY, "left_semi").drop(*VERSION_COLUMNS), folder)
@@ -60,11 +61,11 @@ def extend_history(mart: Mart, name: str, qualified: DataFrame, folder: str) ->
         mart.revise(_history_name(name), dates, untouched.unionByName(renumbered.hint("rebalance", "report_date")))
 
 
-def number_versions(qualified: DataFrame, name: str) -> DataFrame:
+def number_versions(qualified: DataFrame, name: str, precedence: Sequence[str] = ("row_id",)) -> DataFrame:
     """One row per bank, date and load time of rows that qualify for the named fact, with the ``VERSION_COLUMNS``.
 
-    Of rows with one load time, the greatest ``row_id`` counts. Null equals only null. ``changed_columns`` names the
-    columns that differ from the version before, sorted and joined by commas.
+    Of rows with one load time, the greatest in ``precedence`` counts. Null equals only null. ``changed_columns`` names
+    the columns that differ from the version before, sorted and joined by commas.
 
     No window holds all deliveries of a key. Each span of load time is compared within itself and summed up in one row,
     and these rows hand every span the values before it, the number of earlier versions and the start of the next one.
@@ -74,7 +75,7 @@ def number_versions(qualified: DataFrame, name: str) -> DataFrame:
     span_key = [*BANK_KEY, "span"]
     in_span, of_key = Window.partitionBy(*span_key), Window.partitionBy(*BANK_KEY)
     rows = (
-        _last_per_instant(qualified, name)
+        _last_per_instant(qualified, name, precedence)
         .withColumn("span", F.floor(F.unix_seconds(loaded_at) / SPAN_SECONDS))
         .withColumn("before", F.lag(values).over(in_span.orderBy(loaded_at)))
     )
@@ -137,18 +138,18 @@ def _first_deliveries(mart: Mart, name: str) -> DataFrame:
     if left_out is None:
         return fact.select(*columns, *only_version)
 
-    repeated = fact.where(F.col("staged_rows") > 1).select(*columns)
     # At the load time of the current row, the fact has already decided which row counts.
-    superseded = left_out.where(F.col("reason") == "SUPERSEDED").join(repeated, [*BANK_KEY, "loaded_at"], "left_anti")
-    numbered = number_versions(repeated.unionByName(superseded.select(*columns)), name)
+    repeated = fact.where(F.col("staged_rows") > 1).select(*columns, F.lit(True).alias("is_current"))
+    superseded = left_out.where(F.col("reason") == "SUPERSEDED").select(*columns, F.lit(False))
+    numbered = number_versions(repeated.union(superseded), name, ["is_current", "row_id"])
     return fact.where(F.col("staged_rows") == 1).select(*columns, *only_version).unionByName(numbered)
 
 
-def _last_per_instant(qualified: DataFrame, name: str) -> DataFrame:
+def _last_per_instant(qualified: DataFrame, name: str, precedence: Sequence[str]) -> DataFrame:
     """Of the rows of a bank and date that were loaded at one time, the last. Each task sends only its own last."""
     key = [*BANK_KEY, "loaded_at"]
     others = F.struct(*[column for column in [*FACT_COLUMNS[name], *LOAD_STAMPS] if column not in key])
-    return qualified.groupBy(*key).agg(F.max_by(others, "row_id").alias("last")).select(*key, "last.*")
+    return qualified.groupBy(*key).agg(F.max_by(others, F.struct(*precedence)).alias("last")).select(*key, "last.*")
 
 
 def _least_later(value: Column, group: WindowSpec, order: str) -> Column:

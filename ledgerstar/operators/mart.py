@@ -91,7 +91,7 @@ class Mart:
         folder = table_folder(self.spark, path)
         (buckets,) = partition_values(self.spark, folder, "buckets")
         files = full_uri(self.spark, f"{folder}/buckets={buckets}")
-        columns, table = self.spark.read.parquet(files).schema.toDDL(), _catalog_name(files)
+        columns, table = self.fact(name).schema.toDDL(), _catalog_name(files)
         location = files.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY (bank_code) "
