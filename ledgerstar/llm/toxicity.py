@@ -109,7 +109,8 @@ def fit_toxicity_model(
             bytes_left[row.toxic] -= row.size
             draws.append(row.draw)
     kept = spark.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
-    sample = drawn.join(F.broadcast(kept), "draw").toArrow().sort_by("draw")
+    sample = drawn.join(F.broadcast(kept), "draw")
+    sample = pa.concat_tables(sample.where(toxic == label).toArrow() for label in (0, 1)).sort_by("draw")
     toxic_share = (totals.get(1, 0) + 0.1) / (sum(totals.values()) + 1)
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
 
