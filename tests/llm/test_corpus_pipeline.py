@@ -123,3 +123,9 @@ def test_an_empty_corpus_gives_no_pieces(spark, sample_dir, tmp_path):
     for table in ("documents", "benchmark"):
         spark.read.parquet(f"{sample_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_language_stage_judges_each_text_once(spark, sample_dir, make_documents, capsys):
+    docs = make_documents([(1, "some words")]).withColumn("lang", F.lit("en"))
+    corpus_pipeline.keep_identified_languages(spark, docs, sample_dir).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
