@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.conversions import parsed_once
 from ledgerstar.llm import decontamination, language, near_duplicates, packing, repeats
 from ledgerstar.operators.publishing import is_published, publish_table, read_table, scratch_folder, stored
 
@@ -39,6 +40,7 @@ def keep_identified_languages(
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
+    judged = judged.select("document", parsed_once({name: F.col(name) for name in ("lang_pred", "score")}))
     is_wanted = (F.col("score") > LANGUAGE_MAJORITY) & F.col("lang_pred").isin(*(languages or model.languages))
     labelled = F.col("document").withField("lang", F.col("lang_pred"))
     return judged.where(is_wanted).select(labelled.alias("labelled")).select("labelled.*")
