@@ -74,6 +74,12 @@ def bounded_slices(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[slice
         yield slice(first, last)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would carry their peak into every later task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The Karp-Rabin hash, modulo 2**64, of every ``width`` consecutive word hashes."""
     count = len(hashes) - width + 1
