@@ -23,6 +23,8 @@ from ledgerstar.operators.publishing import is_published, publish_table, read_ta
 
 # A document's language must have more than this share of its words.
 LANGUAGE_MAJORITY = 0.5
+# By the last stage the executors' heaps have grown to their limit, which leaves their Python workers little room.
+TOKENIZED_BATCH_BYTES = 6 << 20
 
 
 def keep_identified_languages(
@@ -108,8 +110,8 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     each packed, pieces of equal length take their places in a fixed order, and other columns are dropped.
     """
     tokenizer_path = f"{os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}"
-    placed = packing.pack_pieces(packing.tokenize_into_pieces(docs, tokenizer_path, word_by_word=True))
-    return placed.select(
+    pieces = packing.tokenize_into_pieces(docs, tokenizer_path, word_by_word=True, batch_bytes=TOKENIZED_BATCH_BYTES)
+    return packing.pack_pieces(pieces).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 
