@@ -48,7 +48,7 @@ def tokenize_into_pieces(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
     word_by_word: bool = False,
-    batch_bytes: int = 64 << 20,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Tokenise every whole ``text``, close it with ``end_id``, and cut it into pieces of at most ``capacity`` tokens.
 
@@ -57,8 +57,8 @@ def tokenize_into_pieces(
     tokenised, also if it is repeated or has no id. Other columns are ignored, and no rows give no rows.
 
     ``word_by_word`` encodes each distinct word of a batch once, which is several times faster. It gives the same ids
-    only for a tokenizer that lower-cases, drops white space, and never merges letters with spaces or punctuation. A
-    batch has about ``batch_bytes`` of text at most; a smaller one takes less memory and more time, for the same ids.
+    only for a tokenizer that lower-cases, drops white space, and never merges letters with spaces or punctuation.
+    ``batch_bytes`` trades time for memory: batches are cut to about that size, and memory is handed back after each.
     """
     shared_definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
@@ -66,8 +66,7 @@ def tokenize_into_pieces(
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(shared_definition.value)
-        for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"], batch_bytes)):
-            release_memory()
+        for batch in batches:
             parts = [batch[part] for part in bounded_slices(batch["text"], 1 << 20)]
             encode = _encode_word_by_word if word_by_word else _encode_whole_texts
             for part, tokens in zip(parts, encode(tokenizer, [part["text"] for part in parts])):
@@ -88,12 +87,18 @@ def tokenize_into_pieces(
                     }
                 )
 
-    def tokenize_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from tokenize(batches)
+    def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"], batch_bytes)):
+            release_memory()
+            yield batch
+
+    def tokenize_sparingly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from tokenize(small_batches(batches))
         release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).fillna({"text": ""})
-    return texts.mapInArrow(tokenize_and_release, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return texts.mapInArrow(tokenize_sparingly if batch_bytes else tokenize, schema)
 
 
 def _encode_whole_texts(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
