@@ -5,6 +5,7 @@ and each shard fills one sequence after another with the multiset of its remaini
 the capacity (Gupta and Ho, 1999).
 """
 
+import codecs
 import os
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
@@ -27,9 +28,17 @@ END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 ID_BYTES = 4
 ID_LISTS = pa.list_(pa.uint32())
-WORDS_PER_CALL = 500
-# Words whose lower case is beyond doubt, with at most a closing stop or comma.
-PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+WORDS_PER_CALL = 5000
+# Letters whose lower case is beyond doubt, and punctuation that is part of no contraction or special token.
+LOWER_CASE = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+MARKS = '!"#$%&()*+,./:;=?@'
+PLAIN_WORD = f"^[A-ZÀ-ÖØ-Þ{LOWER_CASE}]+[{MARKS}]*$"
+PLAIN_RUN = f"^([{LOWER_CASE}]+|[{MARKS}]+)$"
+# A byte-level vocabulary spells a visible Latin-1 character as itself, and the other bytes as U+0100 and onwards.
+HIDDEN_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+BYTE_SPELLINGS = "".join(chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256))
+# A tokenizer that gives this text the same ids either way can be used word by word.
+PROBE_TEXT = "The  Café's 24 WORDS,\n(größer)... end?!"
 
 
 def packed_document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -56,11 +65,16 @@ def tokenize_into_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds ``end_id`` alone. Every row is
     tokenised, also if it is repeated or has no id. Other columns are ignored, and no rows give no rows.
 
-    ``word_by_word`` encodes each distinct word of a batch once, which is several times faster. It gives the same ids
-    only for a tokenizer that lower-cases, drops white space, and never merges letters with spaces or punctuation.
+    ``word_by_word`` encodes each distinct word of a batch once, which is several times faster. It needs a byte-level
+    tokenizer that lower-cases, drops white space, and parts letters from punctuation; another raises ``ValueError``.
     ``batch_bytes`` trades time for memory: batches are cut to about that size, and memory is handed back after each.
     """
-    shared_definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    if word_by_word:
+        probed = (Tokenizer.from_str(definition), [pa.array([PROBE_TEXT])])
+        if list(_encode_word_by_word(*probed)) != list(_encode_whole_texts(*probed)):
+            raise ValueError(f"{tokenizer_path} gives other ids word by word than for a whole text")
+    shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
@@ -109,8 +123,12 @@ def _encode_whole_texts(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator
 
 
 def _encode_word_by_word(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
-    """The same as ``_encode_whole_texts``, but the tokenizer sees each distinct word once, and "The," as "the ,"."""
-    marker = tokenizer.encode("\0", add_special_tokens=False).ids
+    """The same as ``_encode_whole_texts``, but the tokenizer sees each distinct word once, and "The," as "the ,".
+
+    A plain run of letters or of punctuation is left as it is by normalising and splitting, which take most of the
+    tokenizer's time. Such runs go straight to its merge model.
+    """
+    merge = tokenizer.model.tokenize
 
     def look_up(parts: list[pa.Array], encode: Callable[[pa.Array], Iterator[pa.ListArray]]) -> Iterator[pa.ListArray]:
         split = [pc.ascii_split_whitespace(texts) for texts in parts]
@@ -124,21 +142,19 @@ def _encode_word_by_word(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterato
             yield pa.ListArray.from_arrays(tokens.offsets.take(offsets), tokens.values)
 
     def encode_spellings(words: pa.Array) -> Iterator[pa.ListArray]:
-        respelled = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
+        lower = pc.utf8_lower(words)
+        respelled = pc.binary_join_element_wise(pc.ascii_rtrim(lower, MARKS), pc.utf8_ltrim(lower, LOWER_CASE), " ")
         return look_up([pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), respelled, words)], encode_words)
 
     def encode_words(words: pa.Array) -> Iterator[pa.ListArray]:
-        # One call for many words is cheaper than a call each. A marker tells them apart, unless a word holds it too.
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL]
-            [joined] = _encode_whole_texts(tokenizer, [pa.array([" \0 ".join([*some.to_numpy(False), ""])])])
-            ids = joined.values.to_numpy()
-            ends = np.flatnonzero(ids == marker[0]) if len(marker) == 1 else []
-            if len(ends) == len(some):
-                offsets = np.append(0, ends - np.arange(len(some))).astype(np.int32)
-                yield pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
-            else:
-                yield from _encode_whole_texts(tokenizer, [some])
+            is_plain = pc.match_substring_regex(some, PLAIN_RUN).to_numpy(False)
+            spelled, _ = codecs.charmap_decode(" ".join(some.filter(is_plain).tolist()).encode(), None, BYTE_SPELLINGS)
+            runs = spelled.split(BYTE_SPELLINGS[ord(" ")]) if spelled else []
+            merged = pa.array([[token.id for token in merge(run)] for run in runs], ID_LISTS)
+            encoded = pa.concat_arrays([merged, *_encode_whole_texts(tokenizer, [some.filter(~is_plain)])])
+            yield encoded.take(np.where(is_plain, np.cumsum(is_plain), len(runs) + np.cumsum(~is_plain)) - 1)
 
     return look_up(parts, encode_spellings)
 

@@ -1,8 +1,10 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerstar.llm.packing import (
+    _encode_word_by_word,
     assemble_sequences,
     minimum_slack_bins,
     pack_pieces,
@@ -71,6 +74,20 @@ def test_ids_of_awkward_texts_equal_those_of_the_tokenizer(make_documents, token
         assert found[doc_id] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_random_mixes_of_all_latin_characters_get_the_ids_of_the_tokenizer(tokenizer_path):
+    rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path)
+    scraps = [*map(chr, range(0x180)), *"theTHEéÉß.,!$  " * 40, "'s", "'LL", "\u0301", "<|endoftext|>"]
+    texts = ["".join(rng.choices(scraps, k=rng.randrange(30))) for _ in range(20_000)]
+    [found] = _encode_word_by_word(tokenizer, [pa.array(texts)])
+    assert found.to_pylist() == [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_tokenizer_that_keeps_spaces_is_refused_word_by_word(make_documents, tokenizer_path):
+    path = str(Path(tokenizer_path).with_name("byte_bpe_50k.json"))
+    with pytest.raises(ValueError, match="word by word"):
+        tokenize_into_pieces(make_documents([]), path, word_by_word=True)
+
+
 def test_repeated_and_unnamed_rows_are_all_placed_whatever_the_partitioning(make_documents, tokenizer_path):
     rows = [*((doc_id, "cat " * (doc_id % 45)) for doc_id in range(300)), *[(7, "dog")] * 5, (None, "dog")]
     pieces = tokenize_into_pieces(make_documents(rows), tokenizer_path, capacity=32, word_by_word=True)
