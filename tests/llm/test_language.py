@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.language import document_languages, fit_language_model, forward_backward, identify_languages
+from tests.llm.plain_models import language_shares
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,16 @@ def test_held_out_documents_get_their_language(spark, sample_dir, documents):
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.98
 
 
+def test_every_prediction_equals_that_of_a_plain_walk_over_the_words(spark, sample_dir, documents, sample_texts):
+    model = fit_language_model(documents.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
+    rows = [row for row in document_languages(spark, sample_dir).collect() if row.held_out and row.lang_pred != "und"]
+    assert len(rows) > 150
+    for row in rows:
+        shares = language_shares(sample_texts[row.doc_id], model)
+        assert row.lang_pred == max(shares, key=shares.get)
+        assert row.score == pytest.approx(shares[row.lang_pred], abs=1e-5)
+
+
 def test_words_of_code_switched_text_are_labelled(documents, model, make_documents):
     unseen = documents.where((F.col("doc_id") % 2 == 1) & (F.length("text") > 1500)).orderBy(F.hash("doc_id")).take(120)
     runs = [(re.findall(r"[^\W\d_]+", row.text)[100:112], row.lang) for row in unseen]

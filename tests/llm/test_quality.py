@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerstar.llm.quality import cumulative_link_gradient, document_quality, fit_quality_model, grade_documents
+from tests.llm.plain_models import grade_probabilities
 
 RATINGS = "doc_id long, grade int"
 
@@ -38,6 +39,19 @@ def test_five_ordered_grades_are_recovered_on_unseen_texts(spark, make_documents
         assert row.tail_probability == pytest.approx(sum(row.grade_probabilities[3:]))
 
 
+def test_every_grade_equals_that_of_a_plain_sum_over_the_features(spark, sample_dir, sample_texts):
+    documents, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    ratings = labels.selectExpr("doc_id", "quality + 1 - toxic AS grade")
+    model = fit_quality_model(documents.where("crc32(string(doc_id)) % 5 != 0"), ratings)
+    rows = document_quality(spark, sample_dir).collect()
+    assert len(rows) == len(sample_texts) and {row.kept for row in rows} == {True, False}
+    for row in rows:
+        expected = grade_probabilities(sample_texts[row.doc_id] or "", model)
+        assert row.grade_probabilities == pytest.approx(expected, abs=1e-6)
+        assert row.expected_grade == pytest.approx(np.dot(model.grades, expected), abs=1e-6)
+        assert row.kept == (expected[-1] >= 0.5)
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, sample_dir):
     data_dir = sample_dir.removesuffix("0.01") + "0.1"
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
