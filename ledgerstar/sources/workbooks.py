@@ -19,13 +19,15 @@ import re
 import sys
 import zipfile
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cached_property, partial, reduce
-from itertools import batched, groupby, islice
+from functools import cached_property, lru_cache, partial, reduce
+from itertools import batched, count, groupby, islice
 from tempfile import SpooledTemporaryFile
 from typing import Any, BinaryIO
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -76,6 +78,9 @@ CELLS_PER_BLOCK = 2_000
 BLOCKS_PER_BATCH = 256
 # Blocks wait until their sheet has proved intact; beyond this size they wait on the task's own disk.
 SPOOL_BYTES = 8 << 20
+# So do shared strings of more than that size. They are then parsed a page at a time, and recent pages are kept.
+STRINGS_PER_PAGE = 16
+CACHED_PAGES = 4096
 # The wanted manifest entries are broadcast to the archive if they take up no more than this.
 MOST_BROADCAST_BYTES = 32 << 20
 # Workbooks carry no load time, so of several rows for one key, the last in this order wins.
@@ -102,6 +107,7 @@ DAMAGE = (
     zlib.error,
     lzma.LZMAError,
     ElementTree.ParseError,
+    expat.ExpatError,
     EOFError,
     LookupError,
     OSError,
@@ -156,6 +162,42 @@ def _join_runs(string: ElementTree.Element, namespace: str) -> str:
     return "".join(run.findtext(f"{namespace}t", "") for run in (string, *string.findall(f"{namespace}r")))
 
 
+def _paged_strings(chunks: Iterable[bytes], namespace: str, spool: BinaryIO) -> Callable[[int], str]:
+    """A look-up of shared strings by number, for a table of them that is too large to hold or to parse in every task.
+
+    One quick pass checks the XML, copies it to ``spool`` and notes where each page of strings begins.
+    """
+    scanner, numbers, starts = expat.ParserCreate(namespace_separator="}"), count(), array("q")
+    string_tag = f"{namespace}si".removeprefix("{")
+
+    def note_start(tag: str, attributes: dict[str, str]) -> None:
+        if tag == string_tag and next(numbers) % STRINGS_PER_PAGE == 0:
+            starts.append(scanner.CurrentByteIndex)
+
+    scanner.StartElementHandler = note_start
+    spool.seek(0)
+    for chunk in chunks:
+        scanner.Parse(chunk)
+        spool.write(chunk)
+    scanner.Parse(b"", True)
+    starts.append(spool.tell())
+    spool.seek(0)
+    # What precedes the first string declares the encoding and the namespaces of every page.
+    opening, known = spool.read(starts[0]), range(next(numbers))
+
+    @lru_cache(CACHED_PAGES)
+    def page(number: int) -> list[str]:
+        spool.seek(starts[number])
+        strings = _stream_elements([opening + spool.read(starts[number + 1] - starts[number])], f"{namespace}si")
+        return [_join_runs(string, namespace) for string in islice(strings, STRINGS_PER_PAGE)]
+
+    def look_up(number: int) -> str:
+        page_no, place = divmod(known[number], STRINGS_PER_PAGE)
+        return page(page_no)[place]
+
+    return look_up
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:
@@ -166,8 +208,8 @@ def _column_number(letters: str) -> int:
 class _Workbook:
     """An opened workbook. A part is read only when it is needed, and its checksum is tested as it is read."""
 
-    def __init__(self, file: BinaryIO, test_all_parts: bool):
-        self.archive = zipfile.ZipFile(file)
+    def __init__(self, file: BinaryIO, spool: BinaryIO, test_all_parts: bool):
+        self.archive, self.spool = zipfile.ZipFile(file), spool
         if test_all_parts and self.archive.testzip():
             raise zipfile.BadZipFile("a part fails its checksum")
         book_part = _linked_parts(self.archive, "")["officeDocument"]
@@ -187,9 +229,12 @@ class _Workbook:
             yield from iter(partial(stream.read, XML_CHUNK_BYTES), b"")
 
     @cached_property
-    def shared(self) -> list[str]:
-        strings = _stream_elements(self.chunks(self.strings_part), f"{self.namespace}si")
-        return [_join_runs(string, self.namespace) for string in strings]
+    def shared_string(self) -> Callable[[int], str]:
+        """The look-up of a shared string by its number."""
+        chunks, namespace = self.chunks(self.strings_part), self.namespace
+        if self.archive.getinfo(self.strings_part).file_size > SPOOL_BYTES:
+            return _paged_strings(chunks, namespace, self.spool)
+        return [_join_runs(string, namespace) for string in _stream_elements(chunks, f"{namespace}si")].__getitem__
 
     def cells(self, sheet: str, is_wanted: Callable[[int], bool] | None) -> Iterator[tuple[int, int, str]]:
         """The row, column and stored text of every non-empty cell, or at least of those in the rows that are wanted.
@@ -203,7 +248,7 @@ class _Workbook:
                 column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
                 text = cell.findtext(f"{namespace}v")
                 if cell.get("t") == "s" and text:
-                    text = self.shared[int(text)]
+                    text = self.shared_string(int(text))
                 elif cell.get("t") == "inlineStr":
                     text = "".join(_join_runs(string, namespace) for string in cell.findall(f"{namespace}is"))
                 if text:
@@ -269,7 +314,8 @@ def _file_blocks(file: Mapping[str, Any], verify_digests: bool, headers_only: bo
         yield from ({**entry, "reason": "NO_FILE", "rows_before": 0} for entry in entries)
         return
 
-    with open_download(file["path"]) if file.get("path") else io.BytesIO(file["content"]) as stream:
+    stream = open_download(file["path"]) if file.get("path") else io.BytesIO(file["content"])
+    with stream, SpooledTemporaryFile(SPOOL_BYTES) as spool:
         digest = hashlib.file_digest(stream, "sha256").hexdigest() if verify_digests else None
         book, is_damaged = None, False
         for entry in entries:
@@ -278,7 +324,7 @@ def _file_blocks(file: Mapping[str, Any], verify_digests: bool, headers_only: bo
             else:
                 if not book and not is_damaged:
                     try:
-                        book = _Workbook(stream, test_all_parts=headers_only)
+                        book = _Workbook(stream, spool, test_all_parts=headers_only)
                     except DAMAGE:
                         is_damaged = True
                 reason = "NOT_WORKBOOK" if is_damaged else None

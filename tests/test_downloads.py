@@ -4,6 +4,7 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
 import zipfile
 from collections import Counter
 from datetime import date
@@ -111,6 +112,45 @@ def test_workbook_read_in_parts_equals_the_whole_and_damage_in_one_part_voids_it
     ]
 
 
+def read_column(content, rows, **part):
+    corners = {"header_row": 1, "last_row": rows, "first_column": 1, "last_column": 1}
+    file = {"file_name": "book", "content": content, "entries": [{"sheet": "Data", **corners}], **part}
+    return workbooks._file_blocks(file, False, False)
+
+
+@pytest.mark.parametrize(
+    ("change", "is_sound"),
+    [
+        (lambda xml: xml, True),
+        (lambda xml: xml.replace(b"<si><t>text 40 \xc3\xa9</t></si>", b"<!--<si>--><si/>"), True),
+        (lambda xml: re.sub(rb"<(/?)(?=\w)", rb"<\1x:", xml).replace(b"xmlns=", b"xmlns:x="), True),
+        (lambda xml: xml.decode().encode("utf-16"), True),
+        (lambda xml: xml.replace(b"</sst>", b"<si><t>unused</si></sst>"), False),
+        (lambda xml: xml[: xml.rindex(b"<si>")] + b"</sst>", False),
+    ],
+)
+@pytest.mark.parametrize("rows", [96, 100])
+def test_paged_shared_strings_read_as_those_in_memory(monkeypatch, change, is_sound, rows):
+    sound = workbook({"Data": [[f"text {n} é"] for n in range(1, rows + 1)]})
+    content = rewritten(sound, lambda xml: change(xml) if xml.startswith(b"<sst") else xml)
+    in_memory = list(read_column(content, rows))
+    assert [block.get("reason") for block in in_memory] == [None if is_sound else "NOT_WORKBOOK"]
+    monkeypatch.setattr(workbooks, "SPOOL_BYTES", 100)
+    monkeypatch.setattr(workbooks, "CACHED_PAGES", 1)
+    assert list(read_column(content, rows)) == in_memory
+
+
+def test_part_of_a_large_workbook_does_not_hold_all_its_shared_strings():
+    texts = [f"note {n} " * 300 for n in range(30_000)]
+    content = workbook({"Data": [[text] for text in texts]})
+    tracemalloc.start()
+    [block] = read_column(content, len(texts), part=3, parts=16)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert block["rows"] == [[text] for text in texts[block["rows_before"] + 1 :][:2001]]
+    assert peak < sum(map(len, texts)) / 3
+
+
 def test_only_the_wanted_sheet_of_a_download_is_fetched_and_a_storage_fault_is_no_finding(tmp_path, monkeypatch):
     content, fetched, read = io.BytesIO(workbook({"Data": [["H"], ["1"]]})), [], downloads._Ranges.readinto
     with zipfile.ZipFile(content, "a") as archive:
