@@ -9,7 +9,7 @@ staging and facts alike, or none of it::
     mart/revisions/batch=<n>/staging=<table>                 rows staged by load n
     mart/revisions/batch=<n>/fact=<table>/report_date=...    dates written anew by load n
     mart/adopted/batch=<n>                                   the index after load n; the highest is current
-    mart/by_bank/<fact>-<n>                                  a copy bucketed by bank, as load n left it
+    mart/by_bank/<fact>/batch=<n>                            a copy bucketed by bank, as load n left it
 """
 
 import hashlib
@@ -66,8 +66,7 @@ class Mart:
 
     def overlay(self, name: str, first_built: DataFrame) -> DataFrame:
         """A table as it was first built, with every revised date replaced, and the ``batch`` that each row is from."""
-        revised = {day: batch for (table, day), batch in self.batch_of.copy().items() if table == name}
-        rows = first_built.withColumn("batch", F.lit(FIRST_BUILD))
+        revised, rows = self._revised(name), first_built.withColumn("batch", F.lit(FIRST_BUILD))
         if revised:
             rows = rows.where(~F.col("report_date").isin(list(revised)))
         folders = [
@@ -81,14 +80,18 @@ class Mart:
         return rows.withColumn("report_date", F.col("report_date").cast("date"))
 
     def fact_by_bank(self, name: str) -> DataFrame:
-        """The current rows of a bank fact, from its bucketed copy if that is up to date.
+        """The current rows of a bank fact, from its latest bucketed copy if it has one.
 
-        A window or join by ``bank_code`` then needs no shuffle. Spark knows buckets only through its catalog, so the
-        copy is entered there as an external table.
+        A window or join by ``bank_code`` then shuffles only the dates that loads have revised since the copy was made.
+        These are dealt into a partition per bucket of the copy, and Spark unites the two partition by partition.
+        It knows buckets only through its catalog, so the copy is entered there as an external table.
         """
-        if not is_published(self.spark, path := self._by_bank_path(name)):
+        copies, latest = f"{self.warehouse}/mart/by_bank/{name}", self._latest_revision(name)
+        # A copy that is newer than this view holds rows that the view must not see.
+        copied = next((batch for batch in published_batches(self.spark, copies) if batch <= latest), None)
+        if copied is None:
             return self.fact(name)
-        folder = table_folder(self.spark, path)
+        folder = table_folder(self.spark, f"{copies}/batch={copied}")
         (buckets,) = partition_values(self.spark, folder, "buckets")
         files = full_uri(self.spark, f"{folder}/buckets={buckets}")
         columns, table = self.fact(name).schema.toDDL(), _catalog_name(files)
@@ -97,11 +100,18 @@ class Mart:
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY (bank_code) "
             f"SORTED BY (bank_code, report_date) INTO {int(buckets)} BUCKETS LOCATION '{location}'"
         )
-        return self.spark.table(table)
+        stale = [day for day, batch in self._revised(name).items() if batch is None or batch > copied]
+        if not stale:
+            return self.spark.table(table)
+        is_stale = F.col("report_date").isin(stale)
+        newer = self.fact(name).where(is_stale).repartition(int(buckets), "bank_code")
+        # Spark takes the two for partitioned alike only once the columns have lost the name of the catalog table.
+        return self.spark.table(table).where(~is_stale).toDF(*newer.columns).union(newer)
 
     def store_by_bank(self, name: str, buckets: int) -> None:
         """Store the current rows of a bank fact in ``buckets`` by bank, a file each, unless that has been done."""
-        if not is_published(self.spark, path := self._by_bank_path(name)):
+        path = f"{self.warehouse}/mart/by_bank/{name}/batch={self._latest_revision(name)}"
+        if not is_published(self.spark, path):
             with publication(self.spark, path) as draft:
                 # The rows of a bank are one per period end at most, so no bank can crowd its bucket.
                 writer = self.fact(name).repartition(buckets, "bank_code").write.bucketBy(buckets, "bank_code")
@@ -156,9 +166,11 @@ class Mart:
             index = self.spark.createDataFrame(list(self._index()), INDEX)
             publish_table(index.coalesce(1), f"{self.adopted}/batch={self.batch}")
 
-    def _by_bank_path(self, name: str) -> str:
-        revisions = [batch for (table, _), batch in self.batch_of.items() if table == name and batch is not None]
-        return f"{self.warehouse}/mart/by_bank/{name}-{max(revisions, default='first')}"
+    def _revised(self, name: str) -> dict[date, int | None]:
+        return {day: batch for (table, day), batch in self.batch_of.copy().items() if table == name}
+
+    def _latest_revision(self, name: str) -> int:
+        return max((batch for batch in self._revised(name).values() if batch is not None), default=FIRST_BUILD)
 
     def _index(self) -> set[tuple[str, date | None, int | None]]:
         staged = {(name, None, batch) for name, batches in self.staged_batches.items() for batch in batches}

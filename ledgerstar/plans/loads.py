@@ -90,8 +90,8 @@ def cluster_bank_facts(
     """Store a copy of both bank facts that is bucketed by bank, and count the rows and banks that each copy holds.
 
     The facts have a folder per date, which suits loads and report pages. Comparisons over time walk the history of
-    each bank instead, and read this copy without a shuffle. A later load makes it stale, and they then read the fact
-    itself until this job is run again. A warehouse without the facts first gets them from the raw panels.
+    each bank instead, and read this copy without a shuffle. After later loads they shuffle only the dates that these
+    have revised, until this job is run again. A warehouse without the facts first gets them from the raw panels.
     """
     mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
     mart, counts = Mart(spark, warehouse or scratch_folder(spark)), []
