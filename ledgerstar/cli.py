@@ -26,6 +26,7 @@ from ledgerstar.plans import (
     pages_from_downloads,
     prices,
     reports,
+    revisions,
     series_audits,
     staging,
     staging_checks,
@@ -45,6 +46,7 @@ MODULES = [
     fact_checks,
     warehouse,
     loads,
+    revisions,
     measures,
     value_checks,
     reports,
@@ -88,6 +90,9 @@ JOB_OPTIONS = {
         "help": "a TOML file that names the national series, with lines like rates.mm_target = 'ID'",
     },
     "cutoff": {"type": _instant, "help": "rows loaded before this time form the earlier snapshot"},
+    "as_of": {"type": _instant, "metavar": "TIME", "help": "use only what had been loaded before this time"},
+    "since": {"type": _instant, "metavar": "TIME", "help": "compare what had been loaded before this time"},
+    "until": {"type": _instant, "metavar": "TIME", "help": "with what had been loaded before this one, or by now"},
     "cutoffs": {"type": _instant, "nargs": "*", "metavar": "TIME", "help": "the times at which one load ends"},
     "cases": {"metavar": "TABLE", "help": "a Parquet table of measures, selections and the figures to expect"},
     "rows_per_bucket": {"type": int, "help": "about how many rows go into one file"},

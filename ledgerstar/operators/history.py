@@ -28,10 +28,28 @@ def versions(mart: Mart, name: str) -> DataFrame:
     return _deliveries(mart, name).where(F.isnotnull("version_no"))
 
 
-def as_of(mart: Mart, name: str, instant: datetime) -> DataFrame:
-    """A stored bank fact as it would have been built from the rows that were loaded before ``instant``."""
-    is_valid = (F.col("loaded_at") < instant) & (F.isnull("valid_to") | (F.col("valid_to") >= instant))
-    return versions(mart, name).where(is_valid).select(*FACT_COLUMNS[name])
+def as_of(mart: Mart, name: str, instant: datetime | None) -> DataFrame:
+    """A stored bank fact as it would have been built from the rows loaded before ``instant``, or as it is now."""
+    return versions(mart, name).where(_is_valid(instant)).select(*FACT_COLUMNS[name]) if instant else mart.fact(name)
+
+
+def changes(mart: Mart, name: str, since: datetime, until: datetime | None = None) -> DataFrame:
+    """The keys of a bank fact whose version just before ``until``, or now, is not the one just before ``since``.
+
+    ``before`` and ``after`` are those two versions, and ``before`` is null for a new key. The scan keeps only versions
+    that were valid at exactly one of the two times, so the shuffle has at most two rows per changed key.
+    """
+    if until and until < since:
+        raise ValueError(f"the comparison ends at {until}, before it begins at {since}")
+    was_valid, is_valid, rows = _is_valid(since), _is_valid(until), versions(mart, name)
+    version = F.struct(*rows.drop(*BANK_KEY).columns)
+    # Unlike a test for inequality, these comparisons reach the Parquet reader, which skips files by their statistics.
+    is_touched = (F.col("loaded_at") >= since) | (F.col("valid_to") >= since)
+    return (
+        rows.where(is_touched & (was_valid != is_valid))
+        .groupBy(*BANK_KEY)
+        .agg(F.max(F.when(was_valid, version)).alias("before"), F.max(F.when(is_valid, version)).alias("after"))
+    )
 
 
 def store_history(mart: Mart, name: str) -> None:
@@ -119,6 +137,12 @@ def number_versions(qualified: DataFrame, name: str, precedence: Sequence[str] =
     )
 
 
+def _is_valid(instant: datetime | None) -> Column:
+    """Whether a version was the current one just before ``instant``, or is so now."""
+    is_current = F.isnull("valid_to")
+    return (F.col("loaded_at") < instant) & (is_current | (F.col("valid_to") >= instant)) if instant else is_current
+
+
 def _deliveries(mart: Mart, name: str) -> DataFrame:
     """The current history. Until that of the first build is stored, it is derived where it is read."""
     path = f"{mart.warehouse}/mart/{_history_name(name)}"

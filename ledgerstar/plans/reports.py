@@ -6,12 +6,13 @@ and trends leave such points out; no other period ever stands in for a missing o
 with a row per month are broadcast.
 
 Each job reads the model stored in ``warehouse``. Without one, it derives the facts that it needs from the raw tables.
+The three bank pages can be reproduced ``as_of`` an earlier time, from only what had been loaded before it.
 """
 
 import re
 from calendar import monthrange
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from ledgerstar.layout import (
     REPORTED_RATIOS,
     Release,
 )
+from ledgerstar.operators import history
 from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import read_table
 from ledgerstar.plans.facts import (
@@ -60,6 +62,10 @@ def closing_day(label: str) -> date:
     return date(year, month, monthrange(year, month)[1])
 
 
+def _loaded_before(raw: DataFrame, instant: datetime | None) -> DataFrame:
+    return raw.where(F.col("loaded_at") < instant) if instant else raw
+
+
 def overview_report(
     spark: SparkSession,
     data_dir: str,
@@ -67,17 +73,18 @@ def overview_report(
     month: str = REPORT_MONTH,
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The overview page: five headline cards, assets and their growth by bank, and three balance trends.
 
     Balances are in billions and ratios are fractions. Without ``banks``, the page covers all of them.
     """
     if warehouse:
-        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
+        fact = history.as_of(Mart(spark, warehouse), "fact_bank_monthly", as_of)
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        fact = monthly_fact_rows(raw, mapping, list(TOTALS.values()))
+        fact = monthly_fact_rows(_loaded_before(raw, as_of), mapping, list(TOTALS.values()))
 
     day, month_end = F.col("report_date"), F.lit(closing_day(month))
     year_before = F.last_day(F.add_months(month_end, -12))
@@ -118,17 +125,18 @@ def lending_report(
     month: str = REPORT_MONTH,
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The loans and deposits page: housing loans, business loans and household deposits in all three views.
 
     Values are in billions. Housing loans are the owner-occupied and the investment ones together.
     """
     if warehouse:
-        fact = Mart(spark, warehouse).fact("fact_bank_monthly")
+        fact = history.as_of(Mart(spark, warehouse), "fact_bank_monthly", as_of)
     else:
         raw = spark.read.schema(RAW_BANK_MONTHLY).parquet(f"{data_dir}/raw_bank_monthly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        fact = monthly_fact_rows(raw, mapping)
+        fact = monthly_fact_rows(_loaded_before(raw, as_of), mapping)
 
     day, month_end = F.col("report_date"), F.lit(closing_day(month))
     fact = fact.where(day.between(release.calendar_start, release.calendar_end))
@@ -200,17 +208,18 @@ def capital_report(
     quarter: str = REPORT_QUARTER,
     banks: Sequence[str] | None = None,
     release: Release = RELEASE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The capital and liquidity page: two capital cards, and three published ratios by bank and over time.
 
     The ratios are only ever shown per bank. They cannot be summed, and are not recomputed from the amounts.
     """
     if warehouse:
-        fact = Mart(spark, warehouse).fact("fact_bank_quarterly")
+        fact = history.as_of(Mart(spark, warehouse), "fact_bank_quarterly", as_of)
     else:
         raw = spark.read.schema(RAW_BANK_QUARTERLY).parquet(f"{data_dir}/raw_bank_quarterly.parquet")
         mapping = spark.read.schema(BANK_MAPPING).parquet(f"{data_dir}/bank_mapping.parquet")
-        fact = quarterly_fact_rows(raw, mapping, [*CAPITAL.values(), *REPORTED_RATIOS])
+        fact = quarterly_fact_rows(_loaded_before(raw, as_of), mapping, [*CAPITAL.values(), *REPORTED_RATIOS])
 
     day, quarter_end = F.col("report_date"), F.lit(closing_day(quarter))
     fact = fact.where(day.between(release.calendar_start, release.calendar_end))

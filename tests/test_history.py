@@ -14,7 +14,7 @@ from ledgerstar.layout import MONTH, MONTHLY_AMOUNTS, Span
 from ledgerstar.operators import history, mart
 from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import PUBLISH_BY
-from ledgerstar.plans import analysis, loads, measures, warehouse
+from ledgerstar.plans import analysis, loads, measures, revisions, warehouse
 from ledgerstar.streaming import deliveries
 from tests.comparison import assert_matches_definition, assert_same_rows, run_definition
 from tests.tables import RAW_TABLES, add_rows, mapping_rows, monthly_row, quarterly_row, rate_row, serial, write_tables
@@ -106,7 +106,7 @@ def test_history_staging_and_snapshots_are_those_of_the_raw_tables_after_streams
     # Only the selections are left of the raw tables.
     empty = write_tables(tmp_path / "empty", report_selections=tables["report_selections"])
     jobs = [warehouse.snapshot_revisions, measures.measure_assertions, measures.report_value_checks]
-    jobs += [loads.fact_as_of, loads.fact_version_history]
+    jobs += [loads.fact_as_of, loads.fact_version_history, revisions.restatement_log, revisions.revision_triangle]
     checks = [
         lambda job=job: assert_matches_definition(job(session, empty, folder), job.__name__, messy_dir) for job in jobs
     ]
@@ -189,3 +189,28 @@ def test_changes_over_time_do_not_shuffle_a_clustered_fact_and_never_read_a_stal
     )
     warehouse.refresh_monthly_fact(spark, later, folder)
     assert analysis.period_change(spark, later, folder).where("bank_code = 'new'").count() == 3
+
+
+def test_after_loads_only_their_dates_are_shuffled_and_an_older_view_keeps_its_rows(spark, tmp_path, capsys):
+    months, folder = ["2025-09-30", "2025-10-31", "2025-11-30"], str(tmp_path)
+    codes = [f"B{number}" for number in range(40)]
+    first = [monthly_row(code, day, assets=str(n)) for code in codes for n, day in enumerate(months, start=1)]
+    data = write_tables(tmp_path, bank_mapping=mapping_rows(*codes), raw_bank_monthly=first)
+    loads.cluster_bank_facts(spark, data, folder, rows_per_bucket=11)
+    older = Mart(spark, folder)
+
+    def shuffles_by_bank():
+        result = analysis.period_change(spark, data, folder)
+        assert_matches_definition(result, "period_change", data)
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "Bucketed: true" in plan
+        return {line.split(", ")[-2] for line in plan.splitlines() if "hashpartitioning(bank_code" in line}
+
+    for day, loaded in [("2025-10-31", "2026-02-01"), ("2025-12-31", "2026-03-01")]:
+        add_rows(data, "raw_bank_monthly", [monthly_row(code, day, loaded, assets="7") for code in codes[::2]])
+        warehouse.refresh_monthly_fact(spark, data, folder)
+    assert shuffles_by_bank() == {"REPARTITION_BY_NUM"}
+    loads.cluster_bank_facts(spark, data, folder)
+    assert shuffles_by_bank() == set()
+    assert_same_rows(older.fact_by_bank(MONTHLY).collect(), older.fact(MONTHLY).collect())
