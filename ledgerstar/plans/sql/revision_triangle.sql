@@ -1,6 +1,7 @@
 -- The monthly fact is built anew for the end of every month in which a version of that report date began.
 WITH sent AS (
-    SELECT DISTINCT s.* EXCLUDE (bank_abn, bank_name), loaded_at, last_day(timezone('UTC', loaded_at)::DATE) AS load_month
+    SELECT DISTINCT s.* EXCLUDE (bank_abn, bank_name), loaded_at,
+        last_day(timezone('UTC', loaded_at)::DATE) AS load_month
     FROM stage_bank_monthly s JOIN raw_bank_monthly r USING (row_id)
     WHERE bank_code IS NOT NULL AND day(report_date + 1) = 1 AND COLUMNS('_million$') IS NOT NULL
 ), vintages AS (
