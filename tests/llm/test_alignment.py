@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import re
+from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate
 
@@ -38,7 +39,7 @@ def plain_alignment(ends_a, ends_b):
     """The token numbers of each group, and every pair of tokens whose ranges of bytes overlap."""
     common = sorted(set(ends_a) & set(ends_b))
     groups = [
-        [[number for number, end in enumerate(ends) if first < end <= last] for ends in (ends_a, ends_b)]
+        [range(bisect_right(ends, first), bisect_right(ends, last)) for ends in (ends_a, ends_b)]
         for first, last in zip([0, *common], common)
     ]
     starts_a, starts_b = [0, *ends_a], [0, *ends_b]
@@ -106,11 +107,10 @@ def test_odd_and_random_texts_equal_brute_force(make_documents, paths, plain_row
     assert Counter(map(tuple, scored.select(*columns).collect())) == Counter(plain_rows(texts))
 
 
-def test_sample_documents_equal_brute_force(spark, sample_texts, plain_rows, tmp_path):
-    texts = [(doc_id, text) for doc_id, text in sample_texts.items() if len(text) < 1200]
-    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+def test_sample_documents_equal_brute_force(spark, sample_dir, sample_texts, plain_rows):
+    texts = sample_texts.items()
     expected = [(*row, hashlib.sha256(text.encode()).hexdigest() if text else "") for *row, text in plain_rows(texts)]
-    assert sorted(map(tuple, document_alignments(spark, str(tmp_path)).collect())) == sorted(expected)
+    assert sorted(map(tuple, document_alignments(spark, sample_dir).collect())) == sorted(expected)
 
 
 def test_pairs_are_counted_once_per_document_and_a_long_text_is_aligned_whole(make_documents, paths):
