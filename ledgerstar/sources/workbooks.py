@@ -65,6 +65,8 @@ SERIES_KINDS = ["rates", "cpi_monthly", "cpi_quarterly", "cpi_detail"]
 SERIES_DATE_HEADER = "Series ID"
 
 RANGE_PATTERN = r"\A([A-Z]{1,3})([1-9][0-9]{0,6}):([A-Z]{1,3})([1-9][0-9]{0,6})\z"
+# No range can name a later row.
+LAST_SHEET_ROW = 9_999_999
 
 ROW_START = re.compile(rb'\s*<row\s(?:[^>]*?\s)?r="([0-9]{1,9})"[^>]*(?<!/)>')
 
@@ -198,7 +200,8 @@ def _paged_strings(chunks: Iterable[bytes], namespace: str, spool: BinaryIO) ->
     return look_up
 
 
-def _column_number(letters: str) -> int:
+def column_number(letters: str) -> int:
+    """The number of a column, from 1 for ``A``."""
     number = 0
     for letter in letters:
         number = number * 26 + ord(letter) - ord("@")
@@ -245,7 +248,7 @@ class _Workbook:
         for row in _stream_elements(_empty_other_rows(chunks, is_wanted) if is_wanted else chunks, f"{namespace}row"):
             row_no, column_no = int(row.get("r", row_no + 1)), 0
             for cell in row.findall(f"{namespace}c"):
-                column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
+                column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
                 text = cell.findtext(f"{namespace}v")
                 if cell.get("t") == "s" and text:
                     text = self.shared_string(int(text))
@@ -260,11 +263,13 @@ def _entry_blocks(
 ) -> Iterator[dict[str, Any]]:
     """The range of one manifest entry as blocks of rows, or one block with the reason why it cannot be read.
 
-    The blocks go to the ``parts`` in turn, so that each gets its share of the filled rows of a generous range.
+    The blocks go to the ``parts`` in turn, so that each gets its share of the filled rows of a generous range. An entry
+    that is ``open_ended`` is read to the end of its sheet, and beside its first block gives only those with a cell.
     """
     top, bottom, left, right = (entry[edge] for edge in ("header_row", "last_row", "first_column", "last_column"))
     well_formed = top is not None and top <= bottom and left <= right
-    bottom = top if headers_only else bottom
+    is_open = entry.get("open_ended")
+    bottom = top if headers_only else LAST_SHEET_ROW if is_open else bottom
     height = CELLS_PER_BLOCK // (right - left + 1) + 1 if well_formed else 1
 
     def is_wanted(row: int) -> bool:
@@ -299,15 +304,17 @@ def _entry_blocks(
             return filled
 
         headers = list(map(filled_rows(-1)[top].get, range(left, right + 1)))
-        for number, first in islice(enumerate(range(top + 1, max(bottom, top + 1) + 1, height)), part, None, parts):
+        numbers = sorted({0, *places} - {-1}) if is_open else range(max(bottom - top - 1, 0) // height + 1)
+        for number in (number for number in numbers if number % parts == part):
+            filled, first = filled_rows(number), top + 1 + number * height
+            last = max(filled, default=0) if is_open else min(first + height - 1, bottom)
             # A row ends at its last filled cell, so that a generous range costs next to nothing.
-            filled = filled_rows(number)
-            block = (filled.get(row, {}) for row in range(first, min(first + height, bottom + 1)))
+            block = (filled.get(row, {}) for row in range(first, last + 1))
             rows = [[cells.get(column) for column in range(left, max(cells, default=0) + 1)] for cells in block]
             yield {**entry, "headers": headers, "rows_before": first - top - 1, "rows": rows}
 
 
-def _file_blocks(file: Mapping[str, Any], verify_digests: bool, headers_only: bool) -> Iterator[dict[str, Any]]:
+def file_blocks(file: Mapping[str, Any], verify_digests: bool, headers_only: bool) -> Iterator[dict[str, Any]]:
     """The blocks of all the entries of one file, which is opened once, and unzipped only if an entry trusts it."""
     entries = [{"file_name": file["file_name"], **entry} for entry in file["entries"]]
     if not file.get("path") and file.get("content") is None:
@@ -351,13 +358,15 @@ def read_ranges(
     headers_only: bool = False,
     all_present: bool = False,
     part_bytes: int = PART_BYTES,
+    open_ended: bool = False,
 ) -> DataFrame:
     """Read every distinct manifest entry into blocks of ``rows`` below the range's ``headers``.
 
     An entry that cannot be read gives a single block with a ``reason``: NO_FILE, NOT_WORKBOOK, NO_SHEET or
     BAD_RANGE. With ``verify_digests``, a file is not even unzipped unless it matches the entry's pinned digest, and
     the reason is UNPINNED or CHANGED. With ``headers_only``, every entry gives one block, without rows, and every part
-    of its file is tested; otherwise only the parts that an entry needs are read.
+    of its file is tested; otherwise only the parts that an entry needs are read. With ``open_ended``, reading goes on
+    below the range to the end of the sheet, and empty rows may be left out.
 
     Downloads are matched by name and dealt out by size, and one of more than ``part_bytes`` is shared by several tasks.
     Archived files are matched where they are read, so their bytes are shuffled only if the manifest is too large to
@@ -370,7 +379,7 @@ def read_ranges(
         digits = [F.ascii(F.lpad(text, 3, "@").substr(place, 1)) - ord("@") for place in (1, 2, 3)]
         number = text.try_cast("int") if edge.endswith("_row") else (digits[0] * 26 + digits[1]) * 26 + digits[2]
         corners.append(number.alias(edge))
-    entry = F.struct("sheet", "kind", F.lower("sha256").alias("pin"), *corners)
+    entry = F.struct("sheet", "kind", F.lower("sha256").alias("pin"), *corners, F.lit(open_ended).alias("open_ended"))
     wanted = manifest.groupBy("file_name").agg(F.collect_set(entry).alias("entries"))
 
     entry_bytes, is_split = F.octet_length(F.concat_ws("", *manifest.columns)) + 100, False
@@ -388,7 +397,7 @@ def read_ranges(
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each_file = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-        blocks = (block for file in each_file for block in _file_blocks(file, verify_digests, headers_only))
+        blocks = (block for file in each_file for block in file_blocks(file, verify_digests, headers_only))
         for some_blocks in batched(blocks, BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some_blocks, ARROW_BLOCKS)
 
@@ -516,6 +525,34 @@ def workbook_schema_gate(spark: SparkSession, data_dir: str, downloads: Download
     )
 
 
+def pinned_range_audit(spark: SparkSession, data_dir: str, downloads: Downloads = None) -> DataFrame:
+    """Find the sheets that have outgrown their listed range, and whose last rows every load would leave out unseen.
+
+    Within the columns of the range, a row with several filled cells is data, and one with a single cell a note, such as
+    a footer. An entry is OUTGROWN if there is data below its range, and ``last_data_row`` is then where the range must
+    end. ``empty_rows`` counts those within the range. An entry that cannot be read has the reason as its ``status``.
+    """
+    files = workbook_files(spark, data_dir, downloads)
+    manifest = spark.read.schema(SOURCE_MANIFEST).parquet(f"{data_dir}/source_manifest.parquet")
+
+    blocks = read_ranges(files, manifest, open_ended=True)
+    rows = blocks.select("*", F.posexplode_outer("rows").alias("row_offset", "cells"))
+    row_no = F.col("header_row") + F.col("rows_before") + F.col("row_offset") + 1
+    n_filled, is_below = F.array_size(F.array_compact("cells")), row_no > F.col("last_row")
+    counts = {
+        "empty_rows": F.max(F.col("last_row") - F.col("header_row")) - F.count_if(~is_below & (n_filled > 0)),
+        "data_rows_below": F.count_if(is_below & (n_filled > 1)),
+        "note_rows_below": F.count_if(is_below & (n_filled == 1)),
+        "last_data_row": F.max(F.when(n_filled > 1, row_no)),
+    }
+    status = F.coalesce(F.max("reason"), F.when(counts["data_rows_below"] > 0, "OUTGROWN").otherwise("PASS"))
+    return rows.groupBy("file_name", "sheet").agg(
+        F.max("last_row").alias("last_listed_row"),
+        *[F.when(F.max("reason").isNull(), count).alias(name) for name, count in counts.items()],
+        status.alias("status"),
+    )
+
+
 # Loads
 
 

@@ -115,7 +115,7 @@ def test_workbook_read_in_parts_equals_the_whole_and_damage_in_one_part_voids_it
 def read_column(content, rows, **part):
     corners = {"header_row": 1, "last_row": rows, "first_column": 1, "last_column": 1}
     file = {"file_name": "book", "content": content, "entries": [{"sheet": "Data", **corners}], **part}
-    return workbooks._file_blocks(file, False, False)
+    return workbooks.file_blocks(file, False, False)
 
 
 @pytest.mark.parametrize(
@@ -161,14 +161,14 @@ def test_only_the_wanted_sheet_of_a_download_is_fetched_and_a_storage_fault_is_n
 
     monkeypatch.setattr(downloads._Ranges, "readinto", lambda *args: fetched.append(read(*args)) or fetched[-1])
     assert [
-        block["rows"] for block in workbooks._file_blocks(file, False, False)
+        block["rows"] for block in workbooks.file_blocks(file, False, False)
     ] == [[["1"]]] and sum(fetched) < 1 << 20
 
     monkeypatch.setattr(
         downloads._Ranges, "readinto", lambda ranges, buffer: ranges.file.close() or read(ranges, buffer)
     )
     with pytest.raises(downloads.DownloadUnreachable):
-        list(workbooks._file_blocks(file, False, False))
+        list(workbooks.file_blocks(file, False, False))
 
 
 def test_pages_come_from_the_named_series_and_a_restart_opens_no_file(spark, tmp_path, stop_once):
