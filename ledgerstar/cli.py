@@ -95,6 +95,7 @@ JOB_OPTIONS = {
     "until": {"type": _instant, "metavar": "TIME", "help": "with what had been loaded before this one, or by now"},
     "cutoffs": {"type": _instant, "nargs": "*", "metavar": "TIME", "help": "the times at which one load ends"},
     "cases": {"metavar": "TABLE", "help": "a Parquet table of measures, selections and the figures to expect"},
+    "load": {"type": int, "metavar": "NUMBER", "help": "a load under mart/adopted, or -1 for the first build"},
     "rows_per_bucket": {"type": int, "help": "about how many rows go into one file"},
     "table": {"help": "the bank fact to read"},
     "count": {"type": int, "help": "how many to list"},

@@ -10,6 +10,8 @@ staging and facts alike, or none of it::
     mart/revisions/batch=<n>/fact=<table>/report_date=...    dates written anew by load n
     mart/adopted/batch=<n>                                   the index after load n; the highest is current
     mart/by_bank/<fact>/batch=<n>                            a copy bucketed by bank, as load n left it
+
+Every index stays, so the model can be read as any load left it, and restored to that state without copying a row.
 """
 
 import hashlib
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerstar.layout import FACT_COLUMNS, LOAD_STAMPS, MODEL_KEYS
 from ledgerstar.operators.publishing import (
     REJECTION,
+    LoadRefused,
     full_uri,
     is_published,
     next_batch,
@@ -42,14 +45,20 @@ FIRST_BUILD = -1
 
 
 class Mart:
-    """One consistent view of the stored tables, as of its creation, together with whatever it has revised since."""
+    """One consistent view of the stored tables, together with whatever it has revised since its creation.
+
+    It shows them as they were then, or as an earlier ``load`` or the ``FIRST_BUILD`` left them. Unlike the history of a
+    fact, which rows that arrive late correct, that is exactly what readers saw at the time.
+    """
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    def __init__(self, spark: SparkSession, warehouse: str, load: int | None = None):
         self.spark, self.warehouse = spark, warehouse
         self.revisions, self.adopted = f"{warehouse}/mart/revisions", f"{warehouse}/mart/adopted"
-        latest = next(published_batches(spark, self.adopted), FIRST_BUILD)
+        self.load = self._latest_load() if load is None else load
+        if load not in (None, FIRST_BUILD) and not is_published(spark, f"{self.adopted}/batch={load}"):
+            raise ValueError(f"{warehouse} has no load {load}; its latest is {self._latest_load()}")
         # The index has a row per load and per period end of a table, and valid dates have fewer than 100,000 of those.
-        index = read_table(spark, f"{self.adopted}/batch={latest}", INDEX).collect() if latest >= 0 else []
+        index = read_table(spark, f"{self.adopted}/batch={self.load}", INDEX).collect() if self.load >= 0 else []
         self.batch_of = {(name, day): batch for name, day, batch in index if day}
         self.staged_batches = {}
         for name, _, batch in sorted(row for row in index if not row.report_date):
@@ -82,7 +91,7 @@ class Mart:
     def fact_by_bank(self, name: str) -> DataFrame:
         """The current rows of a bank fact, from its latest bucketed copy if it has one.
 
-        A window or join by ``bank_code`` then shuffles only the dates that loads have revised since the copy was made.
+        A window or join by ``bank_code`` then shuffles only the dates that were revised or restored since the copy.
         These are dealt into a partition per bucket of the copy, and Spark unites the two partition by partition.
         It knows buckets only through its catalog, so the copy is entered there as an external table.
         """
@@ -100,7 +109,7 @@ class Mart:
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY (bank_code) "
             f"SORTED BY (bank_code, report_date) INTO {int(buckets)} BUCKETS LOCATION '{location}'"
         )
-        stale = [day for day, batch in self._revised(name).items() if batch is None or batch > copied]
+        stale = self.differing_dates(Mart(self.spark, self.warehouse, copied), name)
         if not stale:
             return self.spark.table(table)
         is_stale = F.col("report_date").isin(stale)
@@ -160,12 +169,30 @@ class Mart:
         """The dates of a fact that this view has written anew."""
         return [day for (fact, day), batch in self.batch_of.items() if (fact, batch) == (name, self.batch)]
 
+    def differing_dates(self, other: "Mart", name: str) -> list[date]:
+        """The dates of a table that the two views read from different revisions. On all others they are equal."""
+        own, others = self._revised(name), other._revised(name)
+        return [day for day in own | others if own.get(day, FIRST_BUILD) != others.get(day, FIRST_BUILD)]
+
+    def restore(self, other: "Mart") -> None:
+        """Show staging, the facts and their histories as another view does. Only this view sees that until adopted."""
+        self.batch_of = dict(other.batch_of)
+        self.staged_batches = {name: list(batches) for name, batches in other.staged_batches.items()}
+
     def adopt(self) -> None:
-        """Make all revisions of this view current, in one step. A view that has revised nothing changes nothing."""
+        """Make all revisions of this view current, in one step. A view that has revised nothing changes nothing.
+
+        It is refused if a later load is there than the one that this view started from, which it would wipe out.
+        """
         if self._index() != self.adopted_index:
+            if (latest := self._latest_load()) != self.load:
+                raise LoadRefused(f"this load builds on load {self.load}, but load {latest} has been adopted since")
             index = self.spark.createDataFrame(list(self._index()), INDEX)
             publish_table(index.coalesce(1), f"{self.adopted}/batch={self.batch}")
 
+    def _latest_load(self) -> int:
+        return next(published_batches(self.spark, self.adopted), FIRST_BUILD)
+
     def _revised(self, name: str) -> dict[date, int | None]:
         return {day: batch for (table, day), batch in self.batch_of.copy().items() if table == name}
 

@@ -13,9 +13,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.layout import BANK_KEY, BANK_MAPPING, FACT_COLUMNS, RELEASE, SNAPSHOT_CUTOFF, Release
+from ledgerstar.layout import BANK_KEY, BANK_MAPPING, FACT_COLUMNS, MODEL_KEYS, RELEASE, SNAPSHOT_CUTOFF, Release
 from ledgerstar.operators import history
-from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.mart import FIRST_BUILD, Mart
 from ledgerstar.operators.publishing import (
     is_published,
     next_batch,
@@ -84,6 +84,54 @@ def fact_as_of(
     return history.as_of(Mart(spark, warehouse), table, cutoff)
 
 
+def restore_model(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    load: int | None = None,
+    release: Release = RELEASE,
+) -> DataFrame:
+    """Put a stored model back as an earlier ``load`` left it, and report per fact and date the rows that this changes.
+
+    This takes back a faulty delivery from staging, the facts and their histories in one step. It publishes the index of
+    that load as the latest, so it copies and deletes no row, can be repeated, and can itself be taken back. Load -1 is
+    the first build. Rows that stay in the raw tables return with the next refresh that covers their load time.
+
+    Without a ``warehouse``, it is a rehearsal on a scratch model: what would taking back all loads since the snapshot
+    cutoff do? Only dates that the two states read from different revisions are compared.
+    """
+    if not warehouse:
+        warehouse, load = scratch_folder(spark), FIRST_BUILD if load is None else load
+        build_model(spark, data_dir, warehouse, SNAPSHOT_CUTOFF, release)
+        merge_model(spark, data_dir, warehouse, since=SNAPSHOT_CUTOFF).adopt()
+    current = Mart(spark, warehouse)
+    if load is None:
+        raise ValueError(f"name the load to go back to; the latest is {current.load}")
+    wanted, changes, before, after = Mart(spark, warehouse, load), [], F.col("before"), F.col("after")
+
+    for name, columns in FACT_COLUMNS.items():
+        differs, row = F.col("report_date").isin(current.differing_dates(wanted, name)), F.struct(*columns)
+        now, then = (
+            view.fact(name).where(differs).select(*MODEL_KEYS[name], row.alias(side))
+            for view, side in [(current, "before"), (wanted, "after")]
+        )
+        dates = now.join(then, MODEL_KEYS[name], "full").groupBy(F.lit(name).alias("table_name"), "report_date")
+        counts = dates.agg(
+            F.count(before).alias("rows_before"),
+            F.count(after).alias("rows_after"),
+            F.count_if(after.isNull()).alias("removed_rows"),
+            F.count_if(before.isNull()).alias("added_rows"),
+            F.count_if(before != after).alias("changed_rows"),
+        )
+        changes.append(counts.where(F.greatest("removed_rows", "added_rows", "changed_rows") > 0))
+
+    reports = f"{warehouse}/reports/restores"
+    report = publish_table(reduce(DataFrame.unionByName, changes), f"{reports}/batch={next_batch(spark, reports)}")
+    current.restore(wanted)
+    current.adopt()
+    return report
+
+
 def cluster_bank_facts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:

@@ -1,24 +1,8 @@
-WITH fact_rows AS (
-    SELECT 'fact_bank_monthly' AS table_name, snapshot, report_date, bank_code,
-        list_value(UNPACK(COLUMNS(* EXCLUDE (snapshot))::VARCHAR)) AS cells
-    FROM monthly_snapshots
-    UNION ALL
-    SELECT 'fact_bank_quarterly', snapshot, report_date, bank_code,
-        list_value(UNPACK(COLUMNS(* EXCLUDE (snapshot))::VARCHAR))
-    FROM quarterly_snapshots
-    UNION ALL
-    SELECT 'fact_macro_monthly', snapshot, report_date, '', list_value(UNPACK(COLUMNS(m.*)::VARCHAR))
-    FROM fact_macro_monthly m JOIN (SELECT DISTINCT snapshot, report_date FROM monthly_snapshots) USING (report_date)
-    UNION ALL
-    SELECT 'fact_macro_quarterly', snapshot, report_date, '', list_value(UNPACK(COLUMNS(m.*)::VARCHAR))
-    FROM fact_macro_quarterly m
-    JOIN (SELECT DISTINCT snapshot, report_date FROM quarterly_snapshots) USING (report_date)
-)
 SELECT table_name, report_date, count(o.cells) AS rows_before, count(*) AS rows_after,
     count(*) - count(o.cells) AS inserted_rows,
     count(*) FILTER (o.cells IS NOT NULL AND o.cells IS DISTINCT FROM n.cells) AS updated_rows,
     coalesce(sum(len(o.cells) - list_count(o.cells)), 0)::BIGINT AS null_cells_before,
     sum(len(n.cells) - list_count(n.cells))::BIGINT AS null_cells_after
-FROM (SELECT * FROM fact_rows WHERE snapshot = 'current') n
-LEFT JOIN (SELECT * FROM fact_rows WHERE snapshot = 'pinned') o USING (table_name, report_date, bank_code)
+FROM (SELECT * FROM model_snapshots WHERE snapshot = 'current') n
+LEFT JOIN (SELECT * FROM model_snapshots WHERE snapshot = 'pinned') o USING (table_name, report_date, bank_code)
 GROUP BY ALL

@@ -23,7 +23,7 @@ from ledgerstar.layout import (
     SOURCE_MANIFEST,
     WORKBOOK_FILES,
 )
-from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.mart import FIRST_BUILD, Mart
 from ledgerstar.operators.publishing import (
     is_published,
     publish_table,
@@ -131,8 +131,8 @@ def stream_monthly_totals(
     """Keep the monthly fact and its all-bank totals current while deliveries and restatements stream in.
 
     The stored fact is the state. Each micro-batch is staged and merged into the fact and its history, so a restatement
-    wins whichever row arrives first, and every report sees it. Only the months that have been revised since the last
-    totals, by this stream or by any other load, are summed again. The last batch of ``mart/monthly_totals`` is current.
+    wins whichever row arrives first, and every report sees it. Only the months that this stream, another load or a
+    restore has changed since the last totals are summed again. The last batch of ``mart/monthly_totals`` is current.
     """
     warehouse = warehouse or scratch_folder(spark)
     totals_path = f"{warehouse}/mart/monthly_totals"
@@ -152,18 +152,20 @@ def stream_monthly_totals(
         merge_bank_rows(mart, MONTHLY_FACT, raw, mapping)
         mart.adopt()
 
-        fact = mart.fact(MONTHLY_FACT.name, with_lineage=True)
         earlier = read_table(session, f"{totals_path}/batch={batch - 1}") if batch else None
-        last_revision = earlier.agg(F.max("revision")).first()[0] if batch else None
-        if last_revision is not None:
-            fact = fact.where(F.col("batch") > last_revision)
+        # The totals have one row per month end, and each names the revision that it was summed from.
+        summed = earlier.select("report_date", "revision").collect() if batch else []
+        is_unchanged = F.col("report_date").isin(
+            [day for day, revision in summed if revision == mart.batch_of.get((MONTHLY_FACT.name, day), FIRST_BUILD)]
+        )
+        fact = mart.fact(MONTHLY_FACT.name, with_lineage=True).where(~is_unchanged)
         totals = fact.groupBy("report_date").agg(
             F.count("*").alias("bank_count"),
             *[F.sum(amount).cast(AMOUNT_TOTAL).alias(amount) for amount in TOTALLED],
             F.max("batch").alias("revision"),
         )
         if batch:
-            totals = totals.unionByName(earlier.join(totals, "report_date", "left_anti"))
+            totals = totals.unionByName(earlier.where(is_unchanged))
         publish_table(totals, f"{totals_path}/batch={batch}")
 
     query = (
