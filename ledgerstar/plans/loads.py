@@ -105,12 +105,15 @@ def restore_model(
         build_model(spark, data_dir, warehouse, SNAPSHOT_CUTOFF, release)
         merge_model(spark, data_dir, warehouse, since=SNAPSHOT_CUTOFF).adopt()
     current = Mart(spark, warehouse)
+    # A stream or an append makes a warehouse that has the monthly fact alone.
+    if not (names := [name for name in FACT_COLUMNS if is_published(spark, f"{warehouse}/mart/{name}")]):
+        raise FileNotFoundError(f"{warehouse} holds no fact")
     if load is None:
         raise ValueError(f"name the load to go back to; the latest is {current.load}")
     wanted, changes, before, after = Mart(spark, warehouse, load), [], F.col("before"), F.col("after")
 
-    for name, columns in FACT_COLUMNS.items():
-        differs, row = F.col("report_date").isin(current.differing_dates(wanted, name)), F.struct(*columns)
+    for name in names:
+        differs, row = F.col("report_date").isin(current.differing_dates(wanted, name)), F.struct(*FACT_COLUMNS[name])
         now, then = (
             view.fact(name).where(differs).select(*MODEL_KEYS[name], row.alias(side))
             for view, side in [(current, "before"), (wanted, "after")]
