@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerstar.llm import repeats
 from ledgerstar.llm.repeats import (
     document_repeat_digests,
     documents_without_repeated_lines,
@@ -137,8 +138,11 @@ def test_line_chunks_of_odd_rows(make_documents):
 
 def test_chunks_whose_hashes_collide_are_told_apart_by_their_bytes(make_documents, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda column: (F.hash(column) * 0).cast("long"))
-    cleaned = remove_repeated_line_chunks(make_documents([(1, "a\nb"), (2, "c\nd"), (3, "c\nd")]))
-    assert sorted(map(tuple, cleaned.select("doc_id", "text").collect())) == [(1, "a\nb"), (2, "c\nd"), (3, "")]
+    chunks_of = repeats.line_chunks
+    monkeypatch.setattr(repeats, "line_chunks", lambda *options: [(*chunk[:-1], 0) for chunk in chunks_of(*options)])
+    one, other = "the first line\nthe second line", "the third line\nthe fourth line"
+    cleaned = remove_repeated_line_chunks(make_documents([(1, one), (2, other), (3, other)]))
+    assert sorted(map(tuple, cleaned.select("doc_id", "text").collect())) == [(1, one), (2, other), (3, "")]
 
 
 def test_no_line_of_the_sample_is_lost_from_the_corpus_and_copies_vanish(spark, sample_dir, sample_texts):
