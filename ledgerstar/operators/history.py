@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerstar.layout import BANK_KEY, FACT_COLUMNS, LOAD_STAMPS
 from ledgerstar.operators.mart import Mart
 from ledgerstar.operators.publishing import is_published, publish_table, read_quarantine, read_table, stored
+from ledgerstar.operators.sieves import KeySieve
 
 VERSION_COLUMNS = ["version_no", "valid_to", "changed_columns"]
 # The deliveries of one key are ordered in spans of this much load time, so that a flood of them fills many tasks.
@@ -65,18 +66,24 @@ def extend_history(mart: Mart, name: str, qualified: DataFrame, folder: str) ->
     Only the delivered keys are numbered again, and only dates with something new are written. So repeating a load
     changes nothing. Intermediate tables go to ``folder``.
     """
-    sent = stored(_last_per_instant(qualified, name, ["row_id"]), folder)
+    sent, instant = qualified.select(*FACT_COLUMNS[name], *LOAD_STAMPS), [*BANK_KEY, "loaded_at"]
     # Valid dates have fewer than 100,000 period ends, which bounds what reaches Spark's driver.
     known = _deliveries(mart, name).where(F.col("report_date").isin(_dates(sent)))
-    earlier = stored(known.join(sent, BANK_KEY, "left_semi").drop(*VERSION_COLUMNS), folder)
-
-    same_instant = [sent[column] == earlier[column] for column in [*BANK_KEY, "loaded_at"]]
-    dates = _dates(sent.join(earlier, [*same_instant, sent["row_id"] <= earlier["row_id"]], "left_anti"))
-    if dates:
+    reached, untouched = KeySieve(sent.select(*BANK_KEY), folder).split(known)
+    sent_keys = sent.select(*BANK_KEY, F.lit(True).alias("is_sent")).distinct()
+    reached = stored(reached.join(sent_keys, BANK_KEY, "left"), folder)
+    earlier = reached.where("is_sent").drop("is_sent", *VERSION_COLUMNS)
+
+    last_sent = sent.groupBy(*instant).agg(F.max("row_id").alias("last_row_id")).alias("sent")
+    same_instant = [F.col(f"sent.{column}") == F.col(f"earlier.{column}") for column in instant]
+    is_known = [*same_instant, F.col("last_row_id") <= F.col("row_id")]
+    if dates := _dates(last_sent.join(earlier.alias("earlier"), is_known, "left_anti")):
         is_revised = F.col("report_date").isin(dates)
-        renumbered = number_versions(earlier.unionByName(sent).where(is_revised), name)
-        untouched = known.where(is_revised).join(sent, BANK_KEY, "left_anti")
-        mart.revise(_history_name(name), dates, untouched.unionByName(renumbered.hint("rebalance", "report_date")))
+        delivered = earlier.unionByName(sent).where(is_revised)
+        renumbered = number_versions(delivered, name)
+        merged = renumbered.unionByName(reached.where(is_revised & F.isnull("is_sent")).drop("is_sent"))
+        rows = untouched.where(is_revised).unionByName(merged.hint("rebalance", "report_date"))
+        mart.revise(_history_name(name), dates, rows)
 
 
 def number_versions(qualified: DataFrame, name: str, precedence: Sequence[str] = ("row_id",)) -> DataFrame:

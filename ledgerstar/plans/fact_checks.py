@@ -6,7 +6,7 @@ measure that fan-out from counts per key instead of producing it. Each reads the
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import mul, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,6 +51,7 @@ from ledgerstar.plans.facts import (
     qualify_rows,
     quarterly_fact_rows,
     quarterly_rate_means,
+    repeated_key_sieve,
     star_schema,
 )
 from ledgerstar.plans.staging import (
@@ -384,15 +385,28 @@ def fact_sources(staged: Mapping[str, DataFrame], facts: Mapping[str, DataFrame]
     return sources
 
 
+def _compare_bank_rows(fact: BankFact, staged: DataFrame, held: DataFrame) -> DataFrame:
+    """``compare_by_digest`` of a bank fact, with the rows that rightly differ in groups of their own.
+
+    Nearly every date has some restated or incomplete rows. Set apart, they do not spoil the digest of all the others.
+    """
+    sieve, is_incomplete = repeated_key_sieve(staged), reduce(or_, map(F.isnull, fact.required))
+    source, target = (sieve.mark(rows, "is_repeated").withColumn("has_null", is_incomplete) for rows in (staged, held))
+    return compare_by_digest(source, target, ["report_date", "is_repeated", "has_null"], F.col("copies"))
+
+
 def count_differences(sources: Mapping[str, DataFrame], facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact, the rows of its source and its own, and how many of each the other side lacks.
 
-    The bank facts are compared row by row only on the dates whose digests differ.
+    The bank facts are compared row by row only in the groups of a date whose digests differ.
     """
-    comparisons = []
+    comparisons, bank_facts = [], {fact.name: fact for fact in BANK_FACTS}
     for name, fact in facts.items():
-        compare = partial(compare_by_digest, by=["report_date"]) if "bank_code" in fact.columns else compare_rows
-        counts = compare(sources[name], fact, weight=F.col("copies")).agg(
+        if name in bank_facts:
+            compared = _compare_bank_rows(bank_facts[name], sources[name], fact)
+        else:
+            compared = compare_rows(sources[name], fact, weight=F.col("copies"))
+        counts = compared.agg(
             F.lit(name).alias("table_name"),
             F.sum("source_rows").alias("source_rows"),
             F.sum("target_rows").alias("fact_rows"),

@@ -50,6 +50,7 @@ from ledgerstar.operators.publishing import (
     scratch_folder,
     temporary_folder,
 )
+from ledgerstar.operators.sieves import KeySieve
 from ledgerstar.plans.staging import (
     TypedRows,
     type_bank_monthly,
@@ -220,6 +221,12 @@ def current_rows(qualified: DataFrame, columns: Sequence[str], order: Sequence[s
     return current.select(*BANK_KEY, "current.*")
 
 
+def repeated_key_sieve(staged: DataFrame, folder: str | None = None) -> KeySieve:
+    """A sieve for the banks and dates that have several staged rows or ``copies``. Only keys are shuffled for it."""
+    keys = staged.groupBy(*BANK_KEY).agg(F.sum("copies").alias("staged_rows"))
+    return KeySieve(keys.where(F.col("staged_rows") > 1).select(*BANK_KEY), folder)
+
+
 def monthly_fact_rows(raw: DataFrame, mapping: DataFrame, columns: Sequence[str] = MONTHLY_FACT_COLUMNS) -> DataFrame:
     """The monthly bank fact straight from the raw panel. Naming fewer ``columns`` makes its shuffle smaller."""
     staged = type_bank_monthly(raw, mapping.distinct()).accepted
@@ -263,18 +270,13 @@ def load_bank_fact(
     carried = list(dict.fromkeys([*fact.columns, *LOAD_STAMPS, *order]))
     qualified, unqualified = qualify_rows(staged.select(*carried, "copies"), fact.required, fact.grain)
     values, load = F.struct(*[column for column in carried if column not in BANK_KEY]), F.struct(*order)
-    winners = (
-        qualified.groupBy(*BANK_KEY)
-        .agg(F.max_by(values, load).alias("current"), F.sum("copies").alias("staged_rows"))
-        .select(*BANK_KEY, "current.*", "staged_rows")
-    )
 
     def left_out(written: DataFrame) -> DataFrame:
         # Only keys with several rows have any to give up. The fact takes one copy of the current row; its other
         # copies are superseded like the earlier rows.
         repeated_keys = written.where(F.col("staged_rows") > 1).select(*BANK_KEY, load.alias("current_load"))
         superseded = (
-            qualified.join(repeated_keys, BANK_KEY)
+            contested.join(repeated_keys, BANK_KEY)
             .groupBy(*carried)
             .agg((F.sum("copies") - F.max((load == F.col("current_load")).cast("int"))).alias("copies"))
             .where(F.col("copies") > 0)
@@ -283,16 +285,25 @@ def load_bank_fact(
         rejected = unqualified.unionByName(superseded)
         return rejected if unreadable is None else rejected.unionByName(unreadable, allowMissingColumns=True)
 
-    return publish_table(
-        winners.hint("rebalance", "report_date"),
-        path,
-        key=BANK_KEY,
-        required=fact.required,
-        checks={"period_end": F.col("report_date") == period_end("report_date", fact.grain)},
-        rejected=left_out,
-        partition_by="report_date",
-        strict=strict,
-    ).select(*fact.columns)
+    with temporary_folder(staged.sparkSession) as folder:
+        # The only row of a key is its current one, and is shuffled just once, into the folder of its date.
+        contested, sole = repeated_key_sieve(qualified, folder).split(qualified)
+        winners = (
+            contested.groupBy(*BANK_KEY)
+            .agg(F.max_by(values, load).alias("current"), F.sum("copies").alias("staged_rows"))
+            .select(*BANK_KEY, "current.*", "staged_rows")
+            .unionByName(sole.withColumnRenamed("copies", "staged_rows"))
+        )
+        return publish_table(
+            winners.hint("rebalance", "report_date"),
+            path,
+            key=BANK_KEY,
+            required=fact.required,
+            checks={"period_end": F.col("report_date") == period_end("report_date", fact.grain)},
+            rejected=left_out,
+            partition_by="report_date",
+            strict=strict,
+        ).select(*fact.columns)
 
 
 def stage_for_fact(fact: BankFact, raw: DataFrame, mapping: DataFrame, path: str) -> Load:

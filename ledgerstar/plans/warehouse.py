@@ -43,6 +43,7 @@ from ledgerstar.operators.publishing import (
     stored,
     temporary_folder,
 )
+from ledgerstar.operators.sieves import KeySieve
 from ledgerstar.plans import fact_checks, facts, staging, staging_checks
 from ledgerstar.plans.facts import BANK_FACTS, MACRO_FACTS, MONTHLY_FACT, BankFact, MacroFact
 
@@ -264,7 +265,7 @@ def _stage_new_rows(mart: Mart, fact: BankFact, staged: DataFrame, folder: str)
             mart.stage(fact.staging, new_rows)
 
 
-def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFrame) -> None:
+def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFrame, folder: str) -> None:
     """Revise the dates on which ``delivered``, a stored table with one row per key, has a new key or a later load.
 
     Only the delivered dates are read and only the changed ones written, so the cost does not depend on the rest of the
@@ -274,19 +275,21 @@ def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFram
     keys_per_date = dict(delivered.groupBy("report_date").count().collect())
     current = _stored_rows(mart, fact, delivered).where(F.col("report_date").isin(list(keys_per_date)))
 
-    # A delivery is usually small beside the dates that it touches, which are then never shuffled.
+    # A delivery is usually small beside the dates that it touches, whose other rows are copied without a shuffle.
+    reached, untouched = KeySieve(delivered.select(*BANK_KEY), folder).split(current)
     load, is_small = F.struct(*LOAD_ORDER), sum(keys_per_date.values()) <= MOST_BROADCAST_KEYS
     loads = delivered.select(*BANK_KEY, load.alias("delivered_load")).hint("broadcast" if is_small else "merge")
-    compared = current.join(loads, BANK_KEY, "left")
-    is_as_late = load >= F.col("delivered_load")
-    changes = delivered.join(compared.where(is_as_late), BANK_KEY, "left_anti")
+    is_as_late, is_undelivered = load >= F.col("delivered_load"), F.isnull("delivered_load")
+    kept = stored(reached.join(loads, BANK_KEY, "left").where(is_undelivered | is_as_late), folder)
+    changes = delivered.join(kept.where(~is_undelivered), BANK_KEY, "left_anti")
     dates = [day for (day,) in changes.select("report_date").distinct().collect()]
 
-    kept = compared.where(F.col("report_date").isin(dates) & (F.isnull("delivered_load") | is_as_late))
+    is_revised = F.col("report_date").isin(dates)
+    merged = kept.where(is_revised).drop("delivered_load").unionByName(changes)
     mart.revise(
         fact.name,
         dates,
-        kept.drop("delivered_load").unionByName(changes.hint("rebalance", "report_date")),
+        merged.hint("rebalance", "report_date").unionByName(untouched.where(is_revised)),
         required=fact.required,
         checks={"period_end": F.col("report_date") == period_end("report_date", fact.grain)},
         rejected=rejected,
@@ -301,7 +304,7 @@ def _merge_staged(mart: Mart, fact: BankFact, staged: DataFrame, turned_away: Da
     rejected = unqualified.unionByName(turned_away, allowMissingColumns=True)
     steps = [
         lambda: _stage_new_rows(mart, fact, staged, folder),
-        lambda: _upsert(mart, fact, stored(facts.current_rows(qualified, carried), folder), rejected),
+        lambda: _upsert(mart, fact, stored(facts.current_rows(qualified, carried), folder), rejected, folder),
         lambda: history.extend_history(mart, fact.name, qualified, folder),
     ]
     side_by_side(mart.spark, steps)
