@@ -5,6 +5,7 @@ Bloom filter of such keys, of bounded size. It parts the rows in their scan, so
 aggregate. It lets some other keys through too, and more as it fills up, which costs time and never changes a result.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,3 +46,14 @@ class KeySieve:
         """The rows whose key may be listed, and those whose key is not."""
         marked, is_listed = self.mark(rows, "is_listed"), F.col("is_listed")
         return marked.where(is_listed).drop("is_listed"), marked.where(~is_listed).drop("is_listed")
+
+
+def changed_key_sieve(before: DataFrame, after: DataFrame, key: Sequence[str]) -> KeySieve:
+    """A sieve for the keys whose row is not the same in two states of a table that has one row per key.
+
+    Only the key and a hash of each row are shuffled. A change escapes with a chance of about one in 2**64.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*before.columns, *map(F.isnull, before.columns))
+    digests = before.unionByName(after).groupBy(*key).agg(F.bit_xor(row_hash).alias("difference"))
+    return KeySieve(digests.where(F.col("difference") != 0).select(*key))

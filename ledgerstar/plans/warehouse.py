@@ -43,7 +43,7 @@ from ledgerstar.operators.publishing import (
     stored,
     temporary_folder,
 )
-from ledgerstar.operators.sieves import KeySieve
+from ledgerstar.operators.sieves import KeySieve, changed_key_sieve
 from ledgerstar.plans import fact_checks, facts, staging, staging_checks
 from ledgerstar.plans.facts import BANK_FACTS, MACRO_FACTS, MONTHLY_FACT, BankFact, MacroFact
 
@@ -500,17 +500,25 @@ def refresh_analysis_model(
     for name, columns in FACT_COLUMNS.items():
         before, after = earlier.fact(name), refreshed.fact(name)
         both = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
-        # Keys can only differ on revised dates. On all others, rows are just counted, without a shuffle by key.
-        is_revised = F.col("report_date").isin(refreshed.revised_dates(name))
-        row = F.when(is_revised, F.struct(*columns))
+        # Keys can only differ on revised dates. Rows that have not changed are just counted, without a shuffle by key.
+        is_revised, is_changed = F.col("report_date").isin(refreshed.revised_dates(name)), F.col("is_changed")
+        if "bank_code" not in columns:
+            both = both.withColumn("is_changed", is_revised)
+        else:
+            sieve = changed_key_sieve(before.where(is_revised), after.where(is_revised), BANK_KEY)
+            both = sieve.mark(both, "is_changed")
+        row = F.struct(*columns)
         null_cells = sum(F.isnull(column).cast("int") for column in columns)
-        keys = both.groupBy("report_date", F.when(is_revised, F.struct(*MODEL_KEYS[name]))).agg(
+        counts = [
             F.count_if(~is_after).alias("rows_before"),
             F.count_if(is_after).alias("rows_after"),
-            (F.min(row) != F.max(row)).alias("is_updated"),
             F.sum(F.when(is_after, 0).otherwise(null_cells)).alias("null_cells_before"),
             F.sum(F.when(is_after, null_cells).otherwise(0)).alias("null_cells_after"),
-        )
+        ]
+        is_updated = (F.min(row) != F.max(row)).alias("is_updated")
+        changed = both.where(is_changed).groupBy(*MODEL_KEYS[name]).agg(*counts, is_updated)
+        unchanged = both.where(~is_changed).groupBy("report_date").agg(*counts)
+        keys = changed.unionByName(unchanged, allowMissingColumns=True)
         dates = keys.groupBy(F.lit(name).alias("table_name"), "report_date").agg(
             F.sum("rows_before").alias("rows_before"),
             F.sum("rows_after").alias("rows_after"),
