@@ -24,6 +24,7 @@ from ledgerstar.operators.publishing import (
     read_table,
     scratch_folder,
 )
+from ledgerstar.operators.sieves import changed_key_sieve
 from ledgerstar.plans import fact_checks
 from ledgerstar.plans.facts import BANK_FACTS, MACRO_FACTS, BankFact, qualify_rows
 from ledgerstar.plans.warehouse import build_model, build_snapshot, merge_bank_rows, merge_model, side_by_side
@@ -110,21 +111,28 @@ def restore_model(
         raise FileNotFoundError(f"{warehouse} holds no fact")
     if load is None:
         raise ValueError(f"name the load to go back to; the latest is {current.load}")
-    wanted, changes, before, after = Mart(spark, warehouse, load), [], F.col("before"), F.col("after")
+    wanted, changes, is_after = Mart(spark, warehouse, load), [], F.col("is_after")
 
     for name in names:
         differs, row = F.col("report_date").isin(current.differing_dates(wanted, name)), F.struct(*FACT_COLUMNS[name])
-        now, then = (
-            view.fact(name).where(differs).select(*MODEL_KEYS[name], row.alias(side))
-            for view, side in [(current, "before"), (wanted, "after")]
-        )
-        dates = now.join(then, MODEL_KEYS[name], "full").groupBy(F.lit(name).alias("table_name"), "report_date")
-        counts = dates.agg(
-            F.count(before).alias("rows_before"),
-            F.count(after).alias("rows_after"),
-            F.count_if(after.isNull()).alias("removed_rows"),
-            F.count_if(before.isNull()).alias("added_rows"),
-            F.count_if(before != after).alias("changed_rows"),
+        states = [view.fact(name).where(differs) for view in (current, wanted)]
+        both = states[0].withColumn("is_after", F.lit(False)).union(states[1].withColumn("is_after", F.lit(True)))
+        # A row that both states hold is just counted. A macro fact has too few rows for that to pay.
+        if "bank_code" in both.columns:
+            both = changed_key_sieve(*states, BANK_KEY).mark(both, "is_changed")
+        else:
+            both = both.withColumn("is_changed", F.lit(True))
+        sizes = [F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after")]
+        differing = (F.min(row) != F.max(row)).alias("is_changed")
+        changed = both.where("is_changed").groupBy(*MODEL_KEYS[name]).agg(*sizes, differing)
+        unchanged = both.where("NOT is_changed").groupBy("report_date").agg(*sizes)
+        keys = changed.unionByName(unchanged, allowMissingColumns=True)
+        counts = keys.groupBy(F.lit(name).alias("table_name"), "report_date").agg(
+            F.sum("rows_before").alias("rows_before"),
+            F.sum("rows_after").alias("rows_after"),
+            F.count_if(F.col("rows_after") == 0).alias("removed_rows"),
+            F.count_if(F.col("rows_before") == 0).alias("added_rows"),
+            F.count_if("is_changed").alias("changed_rows"),
         )
         changes.append(counts.where(F.greatest("removed_rows", "added_rows", "changed_rows") > 0))
 
