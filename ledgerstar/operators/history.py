@@ -8,7 +8,7 @@ between two of them and turn the second into a version, so without them the resu
 It has a folder per date, and loads revise it together with its fact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,6 +22,8 @@ from ledgerstar.operators.sieves import KeySieve
 VERSION_COLUMNS = ["version_no", "valid_to", "changed_columns"]
 # The deliveries of one key are ordered in spans of this much load time, so that a flood of them fills many tasks.
 SPAN_SECONDS = 3600
+# So many deliveries of one key are no flood yet, and one window can hold them.
+MOST_WINDOW_ROWS = 10_000
 
 
 def versions(mart: Mart, name: str) -> DataFrame:
@@ -80,7 +82,7 @@ def extend_history(mart: Mart, name: str, qualified: DataFrame, folder: str) ->
     if dates := _dates(last_sent.join(earlier.alias("earlier"), is_known, "left_anti")):
         is_revised = F.col("report_date").isin(dates)
         delivered = earlier.unionByName(sent).where(is_revised)
-        renumbered = number_versions(delivered, name)
+        renumbered = _numbering_for(delivered)(delivered, name)
         merged = renumbered.unionByName(reached.where(is_revised & F.isnull("is_sent")).drop("is_sent"))
         rows = untouched.where(is_revised).unionByName(merged.hint("rebalance", "report_date"))
         mart.revise(_history_name(name), dates, rows)
@@ -130,17 +132,42 @@ def number_versions(qualified: DataFrame, name: str, precedence: Sequence[str] =
     starts = ~before.eqNullSafe(values)
     version_no = F.col("earlier_versions") + F.count_if(starts).over(in_span.orderBy(loaded_at))
     valid_to = F.coalesce(_least_later(F.when(starts, loaded_at), in_span, "loaded_at"), "next_start")
+    rows = rows.join(spans, span_key).withColumn("before", F.coalesce(before, "values_before"))
+    return _with_versions(rows, name, starts, version_no, valid_to)
+
+
+def _number_in_one_window(qualified: DataFrame, name: str, precedence: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The rows of ``number_versions`` from a single shuffle, for keys that have few deliveries each."""
+    values, loaded_at = F.struct(*sorted(set(FACT_COLUMNS[name]) - set(BANK_KEY))), F.col("loaded_at")
+    of_key = Window.partitionBy(*BANK_KEY)
+    in_order = of_key.orderBy(loaded_at, *precedence)
+    rows = (
+        qualified.where(loaded_at.isNotNull())
+        .withColumn("is_last", ~F.lead(loaded_at).over(in_order).eqNullSafe(loaded_at))
+        .where("is_last")
+        .withColumn("before", F.lag(values).over(in_order))
+    )
+    starts = ~F.col("before").eqNullSafe(values)
+    valid_to = _least_later(F.when(starts, loaded_at), of_key, "loaded_at")
+    return _with_versions(rows, name, starts, F.count_if(starts).over(in_order), valid_to)
+
+
+def _numbering_for(deliveries: DataFrame) -> Callable[..., DataFrame]:
+    """The way to number versions that suits these deliveries. Spans take several shuffles, and only pay in a flood."""
+    floods = deliveries.groupBy(*BANK_KEY).count().where(F.col("count") > MOST_WINDOW_ROWS)
+    return _number_in_one_window if floods.isEmpty() else number_versions
+
+
+def _with_versions(rows: DataFrame, name: str, starts: Column, version_no: Column, valid_to: Column) -> DataFrame:
+    """The columns of the history, from deliveries that each have the values ``before`` them."""
+    columns, before = sorted(set(FACT_COLUMNS[name]) - set(BANK_KEY)), F.col("before")
     changed = [F.when(before.isNotNull() & ~before[column].eqNullSafe(F.col(column)), column) for column in columns]
-    return (
-        rows.join(spans, span_key)
-        .withColumn("before", F.coalesce(before, "values_before"))
-        .select(
-            *FACT_COLUMNS[name],
-            *LOAD_STAMPS,
-            F.when(starts, version_no.cast("int")).alias("version_no"),
-            F.when(starts, valid_to).alias("valid_to"),
-            F.when(starts, F.concat_ws(",", *changed)).alias("changed_columns"),
-        )
+    return rows.select(
+        *FACT_COLUMNS[name],
+        *LOAD_STAMPS,
+        F.when(starts, version_no.cast("int")).alias("version_no"),
+        F.when(starts, valid_to).alias("valid_to"),
+        F.when(starts, F.concat_ws(",", *changed)).alias("changed_columns"),
     )
 
 
@@ -172,7 +199,7 @@ def _first_deliveries(mart: Mart, name: str) -> DataFrame:
     # At the load time of the current row, the fact has already decided which row counts.
     repeated = fact.where(F.col("staged_rows") > 1).select(*columns, F.lit(True).alias("is_current"))
     superseded = left_out.where(F.col("reason") == "SUPERSEDED").select(*columns, F.lit(False))
-    numbered = number_versions(repeated.union(superseded), name, ["is_current", "row_id"])
+    numbered = _numbering_for(superseded)(repeated.union(superseded), name, ["is_current", "row_id"])
     return fact.where(F.col("staged_rows") == 1).select(*columns, *only_version).unionByName(numbered)
 
 
