@@ -33,7 +33,7 @@ from ledgerstar.layout import (
 )
 from ledgerstar.operators import history
 from ledgerstar.operators.checks import compare_rows
-from ledgerstar.operators.mart import Mart
+from ledgerstar.operators.mart import FIRST_BUILD, Mart
 from ledgerstar.operators.publishing import (
     is_published,
     next_batch,
@@ -473,10 +473,13 @@ def refresh_monthly_fact(
     mart.adopt()
 
     amounts, snapshot = F.struct(*MONTHLY_AMOUNTS), F.col("snapshot")
-    first_built = read_table(spark, f"{warehouse}/mart/fact_bank_monthly").select(*BANK_KEY, amounts.alias("snapshot"))
+    first_built, merged = (view.fact(MONTHLY_FACT.name) for view in (Mart(spark, warehouse, FIRST_BUILD), mart))
+    sieve = changed_key_sieve(first_built, merged, BANK_KEY)
+    (earlier, _), (changed, unchanged) = sieve.split(first_built), sieve.split(merged)
     change_kind = F.when(snapshot.isNull(), "INSERTED").when(amounts != snapshot, "UPDATED").otherwise("UNCHANGED")
-    merged = mart.fact(MONTHLY_FACT.name).join(first_built, BANK_KEY, "left")
-    return merged.select(*MONTHLY_FACT_COLUMNS, change_kind.alias("change_kind"))
+    compared = changed.join(earlier.select(*BANK_KEY, amounts.alias("snapshot")), BANK_KEY, "left")
+    compared = compared.select(*MONTHLY_FACT_COLUMNS, change_kind.alias("change_kind"))
+    return compared.unionByName(unchanged.withColumn("change_kind", F.lit("UNCHANGED")))
 
 
 def refresh_analysis_model(
