@@ -260,13 +260,14 @@ def _stage_new_rows(mart: Mart, fact: BankFact, staged: DataFrame, folder: str)
     if first is not None and mart.has_staging(fact.staging):
         identity = F.struct(*LOAD_STAMPS, "bank_code")
         held = mart.staged(fact.staging).where(F.col("row_id").between(first, last)).select(identity.alias("held"))
-        new_rows = stored(staged.join(held, identity == F.col("held"), "left_anti"), folder)
+        is_held = identity == F.col("held")
+        new_rows = staged if held.isEmpty() else stored(staged.join(held, is_held, "left_anti"), folder)
         if not new_rows.isEmpty():
             mart.stage(fact.staging, new_rows)
 
 
 def _upsert(mart: Mart, fact: BankFact, delivered: DataFrame, rejected: DataFrame, folder: str) -> None:
-    """Revise the dates on which ``delivered``, a stored table with one row per key, has a new key or a later load.
+    """Revise the dates on which ``delivered``, stored rows with one for each key, has a new key or a later load.
 
     Only the delivered dates are read and only the changed ones written, so the cost does not depend on the rest of the
     fact or on the number of earlier loads. The order of loads does not matter, and repeating one revises nothing.
@@ -302,9 +303,15 @@ def _merge_staged(mart: Mart, fact: BankFact, staged: DataFrame, turned_away: Da
     carried = [*fact.columns, *LOAD_STAMPS]
     qualified, unqualified = facts.qualify_rows(staged.select(*carried, "copies"), fact.required, fact.grain)
     rejected = unqualified.unionByName(turned_away, allowMissingColumns=True)
+
+    def merge_fact() -> None:
+        contested, sole = facts.repeated_key_sieve(qualified, folder).split(qualified)
+        delivered = stored(facts.current_rows(contested, carried), folder).unionByName(sole.select(*carried))
+        _upsert(mart, fact, delivered, rejected, folder)
+
     steps = [
         lambda: _stage_new_rows(mart, fact, staged, folder),
-        lambda: _upsert(mart, fact, stored(facts.current_rows(qualified, carried), folder), rejected, folder),
+        merge_fact,
         lambda: history.extend_history(mart, fact.name, qualified, folder),
     ]
     side_by_side(mart.spark, steps)
