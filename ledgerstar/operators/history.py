@@ -59,7 +59,7 @@ def store_history(mart: Mart, name: str) -> None:
     """Store the history of a bank fact as it was first built, unless it is there already."""
     path = f"{mart.warehouse}/mart/{_history_name(name)}"
     if not is_published(mart.spark, path):
-        publish_table(_first_deliveries(mart, name).hint("rebalance", "report_date"), path, partition_by="report_date")
+        publish_table(_first_deliveries(mart, name, by_date=True), path, partition_by="report_date")
 
 
 def extend_history(mart: Mart, name: str, qualified: DataFrame, folder: str) -> None:
@@ -184,7 +184,7 @@ def _deliveries(mart: Mart, name: str) -> DataFrame:
     return mart.overlay(_history_name(name), first_built).select(*FACT_COLUMNS[name], *LOAD_STAMPS, *VERSION_COLUMNS)
 
 
-def _first_deliveries(mart: Mart, name: str) -> DataFrame:
+def _first_deliveries(mart: Mart, name: str, by_date: bool = False) -> DataFrame:
     """The history of a fact as first built, from its rows and the superseded ones in its quarantine.
 
     Most keys were delivered once. They are their own first version, and are not shuffled.
@@ -200,6 +200,8 @@ def _first_deliveries(mart: Mart, name: str) -> DataFrame:
     repeated = fact.where(F.col("staged_rows") > 1).select(*columns, F.lit(True).alias("is_current"))
     superseded = left_out.where(F.col("reason") == "SUPERSEDED").select(*columns, F.lit(False))
     numbered = _numbering_for(superseded)(repeated.union(superseded), name, ["is_current", "row_id"])
+    # The fact is already stored by date, so only the numbered rows have to be gathered for a write by date.
+    numbered = numbered.hint("rebalance", "report_date") if by_date else numbered
     return fact.where(F.col("staged_rows") == 1).select(*columns, *only_version).unionByName(numbered)
 
 
