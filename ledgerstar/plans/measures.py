@@ -416,9 +416,12 @@ def selection_trends(
     codes = F.array_sort(F.array_distinct("bank_codes"))
     lists = selections.groupBy(codes.alias("codes")).agg(F.min("selection_id").alias("list_id"))
     readers = selections.join(lists, codes.eqNullSafe(F.col("codes"))).select("selection_id", "list_id")
+    # The join deals rows by bank, so each of its tasks meets nearly every list. Summing there would hold a row for each
+    # list and month and merge hardly any, so the rows are first dealt by their sum, which has one per bank at most.
     trends = (
         _members(lists.withColumnRenamed("codes", "bank_codes"))
         .join(balances, F.col("member").eqNullSafe(F.col("bank_code")))
+        .repartition("list_id", "report_date")
         .groupBy("list_id", "report_date")
         .agg(*sums)
     )

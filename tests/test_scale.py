@@ -207,3 +207,9 @@ def test_only_wanted_downloads_are_opened_and_each_once(spark, sample_dir, tmp_p
     entries = {(row.file_name, row.sheet) for row in manifest.collect() if row.file_name in archive}
     assert opened.value == len({name for name, _ in entries}) < len(entries)
     assert not re.search("LocalTableScan|ExistingRDD", plan)
+
+
+def test_trends_are_not_summed_in_the_tasks_that_pair_lists_with_banks(cluster, skewed_dir, capsys):
+    plan = executed_plan(measures.selection_trends(cluster, skewed_dir), capsys)
+    below_partial_sum = re.split(r"Aggregate\(keys?=\[list_id#\w+, report_date#\w+\], functions=\[partial_.*", plan)[1]
+    assert re.search("Exchange|Join", below_partial_sum).group() == "Exchange"
