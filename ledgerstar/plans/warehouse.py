@@ -349,7 +349,8 @@ def checked_fact_append(spark: SparkSession, data_dir: str, warehouse: str | Non
     )
     owners = claims.groupBy(*BANK_KEY).agg(F.min_by("source_file", F.struct("rank", *LOAD_ORDER)).alias("source_file"))
     content = ["source_file", *MONTHLY_FACT_COLUMNS]
-    altered = current.join(staged.select(*content).distinct(), content, "left_anti")
+    resent, _ = KeySieve(current.select(*BANK_KEY), scratch).split(staged)
+    altered = current.join(resent.select(*content).distinct(), content, "left_anti")
 
     # Everything known about a delivery is stacked and counted in one go, which keeps those without staged rows.
     copies = F.col("copies")
