@@ -34,7 +34,7 @@ from ledgerstar.operators.publishing import (
     temporary_folder,
 )
 from ledgerstar.plans.facts import MONTHLY_FACT
-from ledgerstar.plans.warehouse import merge_bank_rows
+from ledgerstar.plans.warehouse import MOST_BROADCAST_KEYS, merge_bank_rows
 from ledgerstar.sources.workbooks import BLOCKS, range_rows, read_ranges
 
 FILES_PER_BATCH = 10_000
@@ -209,9 +209,14 @@ def stream_load_quality(
         panel_date("entity_quarter_end").alias("entity_date"),
         reduce(or_, is_bad).alias("has_bad_number"),
     )
-    # Adaptive execution is off in a stateful stream, so the join is salted against one institution's flood of rows.
     identifiers = mapping.select(cell_text("bank_abn").alias("abn"), F.lit(True).alias("is_mapped")).distinct()
-    salted = identifiers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(IDENTIFIER_SALTS - 1))))
+    if identifiers.count() <= MOST_BROADCAST_KEYS:
+        looked_up = rows.join(F.broadcast(identifiers), "abn", "left")
+    else:
+        # Adaptive execution is off in a stateful stream, so the join is salted against one institution's flood of rows.
+        # Spark's estimate of the size leaves out the salts, and without the hint it would broadcast them all.
+        salted = identifiers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(IDENTIFIER_SALTS - 1))))
+        looked_up = rows.join(salted.hint("merge"), ["abn", "salt"], "left")
     counts = {
         "row_count": F.count("*"),
         "unmapped_rows": F.count_if(F.isnull("is_mapped")),
@@ -219,11 +224,7 @@ def stream_load_quality(
         "bad_number_rows": F.count_if("has_bad_number"),
         "late_rows": F.count_if(F.datediff("load_date", "report_date") > LATE_AFTER_DAYS),
     }
-    daily = (
-        rows.join(salted, ["abn", "salt"], "left")
-        .groupBy("load_date")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
+    daily = looked_up.groupBy("load_date").agg(*[count.alias(name) for name, count in counts.items()])
 
     def store_counts(changed_days: DataFrame, batch: int) -> None:
         # A row per day fits one file. A replayed batch appends the same counts again, which changes no result.
