@@ -7,10 +7,11 @@ its id and never by its name, and since categories overlap, nothing is ever summ
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.conversions import period_end
+from ledgerstar.functions.conversions import period_end, period_number
 from ledgerstar.layout import QUARTER, RAW_CPI_DETAIL
 from ledgerstar.operators.checks import check_report, require_pass
 from ledgerstar.operators.publishing import REJECTION, is_published, publish_table, read_table, scratch_folder
+from ledgerstar.operators.sieves import KeySieve
 from ledgerstar.plans.series_audits import HEADLINE_CATEGORY
 from ledgerstar.plans.staging import series_catalog, stage_cpi_detail, type_cpi_detail
 
@@ -32,6 +33,20 @@ def _sole_observations(staged: DataFrame) -> DataFrame:
     )
 
 
+def _split_repeats(dated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of cells on quarter ends, those that may share their series and date with another, and those that do not.
+
+    Each cell sets the bit of its quarter in a run of 64, so a run has repeats exactly if it has more cells than bits.
+    That shuffles a row per run instead of one per cell.
+    """
+    quarter_no, key = period_number("report_date", QUARTER), ["workbook", "series_id", "run"]
+    cells = dated.withColumn("run", F.shiftright(quarter_no, 6))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), quarter_no.bitwiseAND(63).cast("int"))
+    runs = cells.groupBy(*key).agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("has_repeats"))
+    contested, sole = KeySieve(runs.where("has_repeats").select(*key)).split(cells)
+    return contested.drop("run"), sole.drop("run")
+
+
 def price_detail_mart(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the quarterly category price fact with its series dimension and calendar, and return it with both joined.
 
@@ -53,13 +68,15 @@ def price_detail_mart(spark: SparkSession, data_dir: str, warehouse: str | None
         staged, on_quarter_end = read_table(spark, staging_path).drop(REJECTION), day == period_end(day, QUARTER)
         misdated = staged.where(day.isNull() | ~on_quarter_end)
         misdated = misdated.withColumn("reason", F.when(day.isNull(), "UNDATED").otherwise("NOT_QUARTER_END"))
-        dated = staged.where(on_quarter_end).withColumn("reason", F.lit("REPEATED_KEY"))
+        contested, sole = _split_repeats(staged.where(on_quarter_end))
+        cleared = _sole_observations(contested)
+        repeated = contested.join(cleared, PRICE_KEY, "left_anti").withColumn("reason", F.lit("REPEATED_KEY"))
         publish_table(
-            _sole_observations(staged),
+            cleared.unionByName(sole.select(*cleared.columns)),
             fact_path,
             key=PRICE_KEY,
             checks={"quarter_end": on_quarter_end},
-            rejected=lambda written: dated.join(written, PRICE_KEY, "left_anti").unionByName(misdated),
+            rejected=repeated.unionByName(misdated),
         )
     fact = read_table(spark, fact_path)
 
@@ -79,19 +96,23 @@ def price_detail_mart(spark: SparkSession, data_dir: str, warehouse: str | None
         publish_table(quarters, calendar_path, key=["report_date"])
 
     # Valid dates fall in fewer than 33,000 quarters, whereas the series grow with the data.
-    linked = fact.join(read_table(spark, series_path), SERIES_KEY, "left").join(
-        F.broadcast(read_table(spark, calendar_path)), "report_date", "left"
-    )
+    series = read_table(spark, series_path)
+    dated = fact.join(F.broadcast(read_table(spark, calendar_path)), "report_date", "left")
     if not is_published(spark, f"{warehouse}/reports/price_links"):
-        counts = linked.agg(
-            F.abs(F.count("*") - fact.count()).alias("row_count_difference"),
-            F.count_if(F.isnull("column_no")).alias("unmatched_series_rows"),
-            F.count_if(F.isnull("year_quarter")).alias("unmatched_date_rows"),
+        # All rows of a series find the same partners, so they are counted before the lookup.
+        per_series = dated.groupBy(*SERIES_KEY).agg(
+            F.count("*").alias("rows"), F.count_if(F.isnull("year_quarter")).alias("undated_rows")
+        )
+        rows, zero = F.col("rows"), F.lit(0)
+        counts = per_series.join(series, SERIES_KEY, "left").agg(
+            F.abs(F.coalesce(F.sum(rows), zero) - fact.count()).alias("row_count_difference"),
+            F.coalesce(F.sum(F.when(F.isnull("column_no"), rows)), zero).alias("unmatched_series_rows"),
+            F.coalesce(F.sum("undated_rows"), zero).alias("unmatched_date_rows"),
         )
         publish_table(check_report(counts), f"{warehouse}/reports/price_links")
     require_pass(read_table(spark, f"{warehouse}/reports/price_links"))
     attributes = ["year_quarter", "source_sheet", "category_name", "place", "metric", "unit"]
-    return linked.select(*PRICE_KEY, *attributes, "metric_value")
+    return dated.join(series, SERIES_KEY, "left").select(*PRICE_KEY, *attributes, "metric_value")
 
 
 def category_inflation_ranking(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
