@@ -34,7 +34,8 @@ from ledgerstar.layout import (
 )
 from ledgerstar.operators.checks import audit_calendar, check_report, count_issues
 from ledgerstar.operators.mart import Mart
-from ledgerstar.operators.publishing import read_table
+from ledgerstar.operators.publishing import read_table, stored
+from ledgerstar.operators.sieves import KeySieve
 from ledgerstar.plans.facts import calendar_days, quarterly_rate_means
 from ledgerstar.plans.staging import (
     type_bank_monthly,
@@ -238,6 +239,61 @@ def check_stage_cpi_detail(
     return check_report(counts, keep=["workbook"], informational=list(described)).drop("expected_count")
 
 
+def _count_keys(table: DataFrame, entity: Sequence[str], grain: int) -> DataFrame:
+    """One row with the rows, the dates, and the repeated and invalid keys of a table keyed by ``entity`` and date."""
+    day, rows = F.col("report_date"), F.col("rows")
+    invalid = day.isNull() | (day != period_end(day, grain))
+    if "bank_code" in entity:
+        invalid |= cell_text("bank_code").isNull()
+    copies = F.col("copies") if "copies" in table.columns else F.lit(1)
+    keys = table.groupBy(*entity, day).agg(F.sum(copies).alias("rows"))
+    return keys.agg(
+        F.sum(rows).alias("row_count"),
+        F.count_distinct(day).alias("period_count"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.count_if(rows > 1).alias("duplicate_key_groups"),
+        F.sum(F.when(invalid, rows)).alias("invalid_key_rows"),
+    )
+
+
+def _count_series_keys(table: DataFrame, series: Sequence[str], grain: int) -> DataFrame:
+    """The counts of ``_count_keys`` for long series, without shuffling a row for every cell.
+
+    The dates of a series become bits, in blocks of 64 periods whose dates lie equally far from the period's end. A
+    block repeats a key exactly if it has more rows than bits, and only then are its keys counted one by one.
+    """
+    day, rows = F.col("report_date"), F.col("rows")
+    period = period_number(day, grain).cast("int")
+    place = {"days_early": F.datediff(period_end(day, grain), day), "block": F.shiftright(period, 6)}
+    copies = F.col("copies") if "copies" in table.columns else F.lit(1)
+    cells = table.select(*series, day, copies.alias("rows")).withColumns(place)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), period.bitwiseAND(63))
+    blocks = stored(
+        cells.groupBy(*series, *place).agg(
+            F.sum(rows).alias("rows"),
+            F.bit_or(bit).alias("periods"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+    )
+
+    # Rows without a date set no bit, and share one key.
+    crowded = blocks.where(rows > F.greatest(F.bit_count("periods"), F.lit(1))).select(*series, "block")
+    suspects = cells.limit(0) if crowded.isEmpty() else KeySieve(crowded).split(cells)[0]
+    keys = suspects.groupBy(*series, day).agg((F.sum(rows) > 1).alias("is_repeated"))
+
+    ends = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    dates = blocks.groupBy(*place).agg(F.sum(rows).alias("rows"), F.bit_or("periods").alias("periods"), *ends)
+    return dates.unionByName(keys, allowMissingColumns=True).agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.bit_count("periods")).alias("period_count"),
+        *ends,
+        F.count_if("is_repeated").alias("duplicate_key_groups"),
+        F.sum(F.when(~F.col("days_early").eqNullSafe(0), rows)).alias("invalid_key_rows"),
+    )
+
+
 def grain_audit(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, release: Release = RELEASE
 ) -> DataFrame:
@@ -274,24 +330,11 @@ def grain_audit(
             "stage_cpi_detail": type_cpi_detail(detail).accepted,
         }
 
-    day, rows = F.col("report_date"), F.col("rows")
     reports = []
     for name, table in staged.items():
         entity, span = expectations[name]
-        invalid = day.isNull() | (day != period_end(day, span.grain))
-        if "bank_code" in entity:
-            invalid |= cell_text("bank_code").isNull()
-        copies = F.col("copies") if "copies" in table.columns else F.lit(1)
-        keys = table.groupBy(*entity, day).agg(F.sum(copies).alias("rows"))
-        summary = keys.agg(
-            F.lit(name).alias("input_name"),
-            F.sum(rows).alias("row_count"),
-            F.count_distinct(day).alias("period_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-            F.count_if(rows > 1).alias("duplicate_key_groups"),
-            F.sum(F.when(invalid, rows)).alias("invalid_key_rows"),
-        ).fillna(0)
+        count_keys = _count_series_keys if "series_id" in entity else _count_keys
+        summary = count_keys(table, entity, span.grain).select(F.lit(name).alias("input_name"), "*").fillna(0)
         # With valid keys every date is a period end, so the right number between the right ends is the whole span.
         sound = (
             (F.greatest("duplicate_key_groups", "invalid_key_rows") == 0)
